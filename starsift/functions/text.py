@@ -29,8 +29,8 @@ def has_token(text: Column | str) -> Column:
 
 
 def phrases(token_list: Column | str) -> Column:
-    """Every two successive tokens of a non-empty list, joined by a blank."""
-    count = F.size(token_list) - 1
+    """Every two successive tokens of a list, joined by a blank."""
+    count = F.greatest(F.size(token_list) - 1, F.lit(0))
     return F.zip_with(
         F.slice(token_list, 1, count),
         F.slice(token_list, 2, count),

@@ -17,7 +17,6 @@ from starsift.session import broadcast_limit, parallelism
 from starsift.workspace import materialize, materialize_with, size_of
 
 _SLICES_PER_TASK = 4
-_MIN_SLICE_ROWS = 2_000
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 20_000_000
 _MAX_TASKS = 50_000
@@ -89,7 +88,6 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     """
     rows = materialize(rows)
     hot, tasks = _hot_keys(rows.groupBy(key).agg(F.count("*").alias("_work")))
-    tasks = min(tasks, 1 + size_of(rows).rows // _MIN_TASK_ROWS)
     place = [key]
     if hot is not None:
         rows = _with_slices(rows, hot, place).select(*rows.columns, _one_slice(rows).alias("_salt"))
@@ -107,6 +105,12 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         cached.unpersist()
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks should share this many rows: the whole cluster, unless that makes them tiny or huge."""
+    busy = min(parallelism(spark), math.ceil(rows / _MIN_TASK_ROWS))
+    return max(1, busy, min(math.ceil(rows / _MAX_TASK_ROWS), _MAX_TASKS))
+
+
 def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:
     """From the `_work` per key, the keys that need `_slices` (None if none do) and the tasks to use.
 
@@ -115,18 +119,14 @@ def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:
     """
     work, seen = materialize_with(work, {"total": F.sum("_work"), "heaviest": F.max("_work")})
     total, heaviest = seen["total"] or 0, seen["heaviest"] or 0
-    tasks = _tasks_for(work.sparkSession, total)
-    share = max(total / (tasks * _SLICES_PER_TASK), _MIN_SLICE_ROWS)
-    if heaviest <= share:
+    tasks = tasks_for(work.sparkSession, total)
+    share = total / (tasks * _SLICES_PER_TASK)
+    if tasks == 1 or heaviest <= share:
         return None, tasks
     hot = work.where(F.col("_work") > share).withColumn("_slices", F.ceil(F.col("_work") / share))
     return hot.drop("_work"), tasks
 
 
-def _tasks_for(spark: SparkSession, rows: float) -> int:
-    return max(parallelism(spark), min(math.ceil(rows / _MAX_TASK_ROWS), _MAX_TASKS))
-
-
 def _with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _null_safe_join(df, F.broadcast(hot), keys, "left")
 

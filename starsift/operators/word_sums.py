@@ -79,7 +79,7 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
     """Finish materialized `word_sums` over all documents of each group, those without the word included.
 
     Columns: by, word, occurrences, n (documents), n_with (those holding the word), mean_x, the centred
-    sums sxx and sxy, and the correlations r_xy, r_xc and r_cy, which are null for a constant variable.
+    sums sxx, sxy and sxc, and the correlations r_xy, r_xc and r_cy, which are null for a constant variable.
     """
     words = _words_only(sums) if vocab is None else lookup_join(sums, vocab, ["word"], "left_semi")
     zeros = F.expr("total * total / n * ((n_docs - n) / n_docs)")
@@ -99,6 +99,7 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
         F.expr("total / n_docs as mean_x"),
         "sxx",
         "sxy",
+        "sxc",
         pearson("sxy", "sxx", "syy").alias("r_xy"),
         pearson("sxc", "sxx", "scc").alias("r_xc"),
         pearson("scy", "scc", "syy").alias("r_cy"),

@@ -1 +1,35 @@
-"""Named queries."""
+"""Named queries over a warehouse folder (see `sources.tables`).
+
+Every public function of the `MODULES` takes a session and the folder, and returns a DataFrame. Those
+that store something also take an `output` folder. Where SQL can say what a query returns, a DuckDB
+statement of the same name stands in the `*_sql` module beside it.
+"""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "deliveries",
+    "ratings",
+    "recommendations",
+    "text",
+    "associations",
+    "payments",
+    "algebra",
+    "streams",
+    "models",
+)
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

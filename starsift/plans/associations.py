@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import associations, regression, word_vectors
-from starsift.operators.text import tokenize
-from starsift.plans.inputs import archive_corpus, target_products
-from starsift.sources.reviews import WORD_COLUMNS, parse_reviews
+from starsift.plans.inputs import archive_corpus, delivered_texts, target_products
+from starsift.sources.reviews import WORD_COLUMNS
 from starsift.sources.tables import load_table
 
 
@@ -70,12 +69,6 @@ def lexicon_review_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return associations.lexicon_scores(delivered_texts(spark, warehouse), "line_id", weights)
 
 
-def delivered_texts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The line_id and tokens of the newly delivered reviews that have any."""
-    reviews = parse_reviews(load_table(spark, warehouse, "review_lines", spread=True), ["review_text"])
-    return tokenize(reviews.select("line_id", "review_text"), "review_text")
-
-
 def product_rating_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """Test whether each product's ratings rise or fall over time, corrected for the products tested."""
     reviews = load_table(spark, warehouse, "reviews").where("asin is not null")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starsift.operators.associations import corpus
 from starsift.operators.ratings import rating_log, utility_matrix
 from starsift.operators.relational import require_fields
+from starsift.operators.text import relative_frequency, tokenize, top_vocabulary
 from starsift.sources.deliveries import write_deliveries
-from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS
+from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, parse_reviews
 from starsift.sources.tables import load_table
 from starsift.workspace import materialize, scratch_folder
 
@@ -35,6 +36,20 @@ def archive_corpus(spark: SparkSession, warehouse: str, keep: Sequence[str] = ()
     return corpus(load_table(spark, warehouse, "reviews", spread=True), *WORD_COLUMNS, keep)
 
 
+def review_features(spark: SparkSession, warehouse: str, key: str) -> DataFrame:
+    """The sparse features of one copy of each review, labelled with its `key` column."""
+    columns = dict.fromkeys(["review_id", key, *WORD_COLUMNS])
+    reviews = load_table(spark, warehouse, "reviews").select(*columns).distinct()
+    vocab = top_vocabulary(archive_corpus(spark, warehouse))
+    return relative_frequency(corpus(reviews, *WORD_COLUMNS, keep=[key]).select(key, "tokens"), vocab)
+
+
+def delivered_texts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The line_id and tokens of the newly delivered reviews that have any."""
+    reviews = parse_reviews(load_table(spark, warehouse, "review_lines", spread=True), ["review_text"])
+    return tokenize(reviews.select("line_id", "review_text"), "review_text")
+
+
 def target_products(spark: SparkSession, warehouse: str) -> DataFrame:
     """The products that callers asked about."""
     return load_table(spark, warehouse, "targets")

@@ -15,12 +15,12 @@ QUANTILE_LEVELS = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 def sample_users_exact(spark: SparkSession, warehouse: str) -> DataFrame:
     """Extract all payments of exactly 1% of the users."""
-    return sampling.sample_keys_exact(load_table(spark, warehouse, "transaction_log").drop("batch_no"), "user_id")
+    return sampling.sample_keys_exact(_whole_ledger(spark, warehouse), "user_id")
 
 
 def sample_users_hash(spark: SparkSession, warehouse: str) -> DataFrame:
     """Extract all payments of about 1% of the users, the same ones that any other table would give."""
-    return sampling.sample_keys_hash(load_table(spark, warehouse, "transaction_log").drop("batch_no"), "user_id")
+    return sampling.sample_keys_hash(_whole_ledger(spark, warehouse), "user_id")
 
 
 def delivery_amount_moments(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -63,5 +63,9 @@ def approx_amount_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
     return sketches.approx_quantiles(ledger_payments(spark, warehouse), "amount", QUANTILE_LEVELS, scopes)
 
 
+def _whole_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
+    return load_table(spark, warehouse, "transaction_log").select("txn_id", "user_id", "ts", "amount")
+
+
 def _user_names(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("n_keys", "n_users")

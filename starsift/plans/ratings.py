@@ -8,8 +8,7 @@ from starsift.operators import ratings, similarity
 from starsift.operators.moments import mean_center
 from starsift.operators.relational import latest_per_key, require_fields
 from starsift.operators.text_similarity import text_neighbors
-from starsift.plans.inputs import archive_log, archive_matrix, output_folder, target_products
-from starsift.plans.text import review_features
+from starsift.plans.inputs import archive_log, archive_matrix, output_folder, review_features, target_products
 from starsift.sources.reviews import RATING_COLUMNS, review_names
 from starsift.sources.sinks import write_result
 from starsift.sources.tables import load_table

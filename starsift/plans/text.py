@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import TOKEN_PATTERN
 from starsift.operators import custom, sketches, text
-from starsift.operators.associations import corpus
-from starsift.plans.inputs import archive_corpus, output_folder
-from starsift.sources.reviews import WORD_COLUMNS
+from starsift.plans.inputs import archive_corpus, output_folder, review_features
 from starsift.sources.sinks import write_result
 from starsift.sources.tables import load_table
 
@@ -56,14 +54,6 @@ def relative_frequency(spark: SparkSession, warehouse: str) -> DataFrame:
     return review_features(spark, warehouse, "review_id")
 
 
-def review_features(spark: SparkSession, warehouse: str, key: str) -> DataFrame:
-    """The sparse features of one copy of each review, labelled with its `key` column."""
-    columns = dict.fromkeys(["review_id", key, *WORD_COLUMNS])
-    reviews = load_table(spark, warehouse, "reviews").select(*columns).distinct()
-    vocab = text.top_vocabulary(archive_corpus(spark, warehouse))
-    return text.relative_frequency(corpus(reviews, *WORD_COLUMNS, keep=[key]), vocab)
-
-
 def custom_flat_map(spark: SparkSession, warehouse: str) -> DataFrame:
     """Pair every hashtag and mention with its review's rating, through a plain Python function."""
     reviews = load_table(spark, warehouse, "reviews", spread=True).select("review_id", "overall", "review_text")
