@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +87,10 @@ class _CountedLines:
         self.rows = self._parsed.observe(self._observation, *self._counts)
 
     def outcome(self, result: DataFrame) -> Outcome:
-        # Spark reports nothing for a stage that it prunes because it gave no rows.
-        counts = self._observation.get or self._parsed.agg(*self._counts).first().asDict()
+        try:
+            counts = self._observation.get
+        except Py4JJavaError:
+            # Spark loses the observation when it prunes a stage that gave no rows.
+            counts = self._parsed.agg(*self._counts).first().asDict()
         logger.info("read %(n_lines)d lines and skipped %(n_skipped)d", counts)
         return Outcome(result, **counts)

@@ -16,9 +16,9 @@ from pyspark.sql.types import NumericType, StringType
 from starsift.session import broadcast_limit, parallelism
 from starsift.workspace import materialize, materialize_with, size_of
 
-_SLICES_PER_TASK = 4
-_MIN_TASK_ROWS = 50_000
-_MAX_TASK_ROWS = 20_000_000
+_SLICES_PER_TASK = 8
+MIN_TASK_ROWS = 50_000
+MAX_TASK_ROWS = 20_000_000
 _MAX_TASKS = 50_000
 
 
@@ -36,10 +36,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
     hot, _ = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_work")))
     if hot is None:
-        return _null_safe_join(rows, lookup, keys, how)
+        return _null_safe_join(rows, lookup.hint("merge"), keys, how)
     scattered = _with_slices(rows, hot, keys).select(*rows.columns, _one_slice(rows).alias("_salt"))
     copied = _with_slices(lookup, hot, keys).select(*lookup.columns, _every_slice().alias("_salt"))
-    return _null_safe_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")
+    return _null_safe_join(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -107,8 +107,8 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """How many tasks should share this many rows: the whole cluster, unless that makes them tiny or huge."""
-    busy = min(parallelism(spark), math.ceil(rows / _MIN_TASK_ROWS))
-    return max(1, busy, min(math.ceil(rows / _MAX_TASK_ROWS), _MAX_TASKS))
+    busy = min(parallelism(spark), math.ceil(rows / MIN_TASK_ROWS))
+    return max(1, busy, min(math.ceil(rows / MAX_TASK_ROWS), _MAX_TASKS))
 
 
 def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:

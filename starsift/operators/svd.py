@@ -7,6 +7,7 @@ collected. MLlib's `computeSVD` would keep the right vectors in a single process
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ NEGLIGIBLE = 1e-6
 
 # Vectors beyond the wanted ones speed up convergence where singular values lie close together.
 _SPARE_VECTORS = 15
-_DEPENDENT = 1e-11
-_ROUNDING = 1e-13
+_DEPENDENT = 1e-8
+_ROUNDING = 1e-14
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -54,62 +55,83 @@ def truncated_svd(entries: DataFrame, k: int, tolerance: float = 1e-5, max_itera
             return _multiply(by_row, _multiply(by_column, vectors, "i", count), "j", count)
 
         guesses = cells.select("j").distinct().withColumn("cells", start)
-        squares, right = _leading_eigenpairs(times_gram, guesses, width, k, tolerance, max_iterations)
-        sigmas = np.sqrt(squares)
-        left = materialize(_multiply(by_column, _transform(right, np.diag(1 / sigmas)), "i", len(sigmas)))
+        right, rank = _leading_eigenvectors(times_gram, guesses, width, k, tolerance, max_iterations)
+        lengths = {"sigmas": F.array(*(F.sqrt(F.sum(F.pow(F.get("cells", column), 2))) for column in range(k)))}
+        images, measured = materialize_with(_multiply(by_column, right, "i", rank), lengths)
 
-    padded = np.pad(sigmas, (0, k - len(sigmas)))
-    values = small_table(entries.sparkSession, enumerate(padded, start=1), "rank int, sigma double")
+    sigmas = [sigma or 0.0 for sigma in measured["sigmas"]]
+    left = _coordinates(images).withColumn("v", F.col("v") / F.element_at(F.lit(sigmas), F.col("rank")))
+    values = small_table(entries.sparkSession, enumerate(sigmas, start=1), "rank int, sigma double")
     energy = F.try_divide(F.pow("sigma", 2), F.lit(seen["squares"] or 0.0))
-    return Svd(values.withColumn("energy", energy), _coordinates(left), _coordinates(right))
+    return Svd(values.withColumn("energy", energy), left, _coordinates(right))
 
 
-def _leading_eigenpairs(
+def _leading_eigenvectors(
     times_gram: Callable[[DataFrame, int], DataFrame],
     guesses: DataFrame,
     width: int,
     k: int,
     tolerance: float,
     max_iterations: int,
-) -> tuple[np.ndarray, DataFrame]:
-    """Up to `k` eigenvalues that are not negligible, and their vectors.
+) -> tuple[DataFrame, int]:
+    """The vectors of up to `k` eigenvalues that are not negligible, and their number.
 
-    The basis is [residuals, current vectors, their last moves]. Only the residuals are new in an
-    iteration, so only they are multiplied by G; the images of the others follow by recombination.
+    The basis is the `fresh` directions of the last residuals, followed by what is `kept`: the current
+    vectors and their last moves. Only fresh directions are multiplied by G; the images of the others
+    follow by recombination.
     """
-    rows, fresh, size, values = guesses, width, width, None
+    rows, fresh, kept, current = guesses, width, 0, 0
     for _ in range(max_iterations):
-        images = times_gram(rows.selectExpr("j", f"slice(cells, 1, {fresh}) as cells"), fresh).toDF("j", "images")
-        layout = f"concat(slice(cells, 1, {size}), images, slice(cells, {size + 1}, {size})) as cells"
+        size = fresh + kept
+        images = times_gram(_first_cells(rows, fresh), fresh).toDF("j", "images")
+        layout = f"concat(slice(cells, 1, {size}), images, slice(cells, {size + 1}, {kept})) as cells"
         basis = materialize(rows.join(images.hint("merge"), "j").selectExpr("j", layout), as_table=True)
-        inner = to_square(cross_products(basis, 2 * size), 2 * size)
-        residuals = np.sqrt(inner.diagonal()[: min(k, fresh)])
-        converged = values is not None and all(residuals <= tolerance * values[:k] + _ROUNDING * values[0])
-
-        values, vectors = _rayleigh_ritz(inner[:size, :size], inner[:size, size:], width)
-        if converged or not len(values):
-            rank = min(k, np.count_nonzero(values >= NEGLIGIBLE**2 * values.max(initial=0)))
-            return values[:rank], _transform(basis, np.pad(vectors[:, :rank], ((0, size), (0, 0))))
+        overlap, projected = np.hsplit(_inner_products(basis, 2 * size)[:size], 2)
 
+        axes = _orthonormal(np.eye(size), overlap)
+        values, vectors = np.linalg.eigh(axes.T @ projected @ axes)
+        values, vectors = values[::-1][:width], axes @ vectors[:, ::-1][:, :width]
         moves = vectors.copy()
-        moves[fresh : 2 * fresh] = 0
-        kept = np.hstack([vectors, moves]) if size > fresh else vectors
-        none = np.zeros_like(kept)
-        rows = _transform(basis, np.block([[-vectors * values, kept, none], [vectors, none, kept]]))
-        fresh, size = len(values), len(values) + kept.shape[1]
+        moves[fresh : fresh + current] = 0
+        keep = np.hstack([vectors, _orthonormal(moves, overlap, against=vectors)])
+        none = np.zeros_like(keep)
+        recombine = np.block([[-vectors * values, keep, none], [vectors, none, keep]])
+        current, kept = len(values), keep.shape[1]
+
+        # Residuals are small differences of large terms, so they are formed before they are measured.
+        overlap = _inner_products(_transform(basis, recombine[:, : current + kept]), current + kept)
+        residuals, others = np.hsplit(np.eye(current + kept), [current])
+        directions = _orthonormal(residuals, overlap, against=others)
+        fresh, largest = directions.shape[1], values.max(initial=0)
+        settled = np.sqrt(overlap.diagonal()[:current]) <= tolerance * values + _ROUNDING * largest
+        if settled[:k].all() or not fresh:
+            rank = np.count_nonzero(values[:k] >= NEGLIGIBLE**2 * largest)
+            return _transform(basis, recombine[:, current : current + rank]), rank
+        unchanged = np.eye(current + 2 * kept)[:, current:]
+        rows = _transform(basis, recombine, np.hstack([np.pad(directions, ((0, kept), (0, 0))), unchanged]))
     raise ArithmeticError(f"the singular vectors did not converge in {max_iterations} iterations")
 
 
-def _rayleigh_ritz(overlap: np.ndarray, projected: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best positive eigenvalues within a basis, descending, and their vectors as combinations of it."""
-    lengths = np.sqrt(overlap.diagonal())
-    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    spread, axes = np.linalg.eigh(overlap * np.outer(scale, scale))
+def _orthonormal(vectors: np.ndarray, overlap: np.ndarray, against: np.ndarray | None = None) -> np.ndarray:
+    """Orthonormal vectors for what `vectors` add to the orthonormal ones in `against`.
+
+    All vectors are combinations of a basis whose inner products are `overlap`.
+    """
+    lengths = np.sqrt(np.abs((vectors.T @ overlap @ vectors).diagonal()))
+    vectors = vectors[:, lengths > 0] / lengths[lengths > 0]
+    if against is not None:
+        vectors = vectors - against @ (against.T @ overlap @ vectors)
+    spread, axes = np.linalg.eigh(vectors.T @ overlap @ vectors)
     independent = spread > _DEPENDENT
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
-    values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
-    best = np.flatnonzero(values > 0)[::-1][:count]
-    return values[best], orthonormal @ vectors[:, best]
+    return vectors @ axes[:, independent] / np.sqrt(spread[independent])
+
+
+def _inner_products(vectors: DataFrame, count: int) -> np.ndarray:
+    return to_square(cross_products(vectors, count), count)
+
+
+def _first_cells(vectors: DataFrame, count: int) -> DataFrame:
+    return vectors.withColumn("cells", F.slice("cells", 1, count))
 
 
 def _multiply(join_cells: Join, vectors: DataFrame, index: str, count: int) -> DataFrame:
@@ -118,12 +140,13 @@ def _multiply(join_cells: Join, vectors: DataFrame, index: str, count: int) -> D
     return join_cells(vectors).groupBy(index).agg(F.expr(f"cast(array({sums}) as array<double>) as cells"))
 
 
-def _transform(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Multiply every row's cells by a small matrix."""
+def _transform(vectors: DataFrame, *matrices: np.ndarray) -> DataFrame:
+    """Multiply every row's cells by small matrices, one after the other."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"j": batch["j"], "cells": to_lists(to_matrix(batch["cells"], len(matrix)) @ matrix)})
+            cells = reduce(np.matmul, matrices, to_matrix(batch["cells"], len(matrices[0])))
+            yield pa.record_batch({"j": batch["j"], "cells": to_lists(cells)})
 
     return vectors.mapInArrow(multiply, f"j {vectors.schema['j'].dataType.simpleString()}, cells array<double>")
 

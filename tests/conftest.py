@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.operators import joins
 from starsift.session import start_session
 from tests.warehouses import write_awkward_warehouse, write_empty_warehouse
 
@@ -29,8 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every table too large to broadcast, as on a cluster."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the paths of large data: nothing fits a broadcast, and even a small hot key is salted."""
+    monkeypatch.setattr(joins, "MIN_TASK_ROWS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -49,3 +51,8 @@ def awkward_warehouse(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_warehouse(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["warehouse", "awkward_warehouse"])
+def any_warehouse(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

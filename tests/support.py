@@ -1,15 +1,23 @@
 """Helpers for building inputs and comparing results."""
 
+import io
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from starsift.plans.inputs_sql import corpus_of
 from starsift.sources.tables import SCHEMAS
+from starsift.sources.versioned import VersionedTable
 
 
 def run_sql(warehouse: str, statement: str) -> pa.Table:
@@ -24,6 +32,15 @@ def sql_frame(warehouse: str, statement: str) -> pd.DataFrame:
     return run_sql(warehouse, statement).to_pandas()
 
 
+def word_matrix(warehouse: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The archive as dense arrays: relative frequencies by review and word, ratings, and verified flags."""
+    docs = sql_frame(warehouse, f"with {corpus_of()} select tokens, overall, verified from docs")
+    words = sql_frame(warehouse, f"with {corpus_of()} from vocabulary").word
+    counts = pd.DataFrame([Counter(tokens) for tokens in docs.tokens], columns=words, dtype=float).fillna(0)
+    frequencies = counts.div([len(set(tokens)) for tokens in docs.tokens], axis=0)
+    return frequencies, docs.overall.to_numpy(), docs.verified.to_numpy(float)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """The rows as tuples, in an order that rounding errors do not affect."""
     if isinstance(result, DataFrame):
@@ -55,6 +72,12 @@ def assert_matches_sql(result: DataFrame, warehouse: str, statement: str) -> Non
     assert_rows(actual, expected)
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def deliver(landing: Path, batch_no: int, lines: Iterable[str]) -> str:
     """Put one delivery into a landing folder."""
     folder = landing / f"batch_no={batch_no}"
@@ -63,6 +86,27 @@ def deliver(landing: Path, batch_no: int, lines: Iterable[str]) -> str:
     return str(landing)
 
 
+def review_line(product: str = "p", user: str = "u", rating: float = 5, time: int = 1, text: str = "fine") -> str:
+    """A made-up line of a review file."""
+    review = {"asin": product, "reviewerID": user, "overall": rating, "unixReviewTime": time, "reviewText": text}
+    return json.dumps(review | {"verified": True})
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, table: str, after_commit: bool = False) -> None:
+    """Interrupt the next change to the table of this name, just before or just after it takes effect."""
+    commit = VersionedTable._commit
+
+    def interrupted(self: VersionedTable, manifest) -> None:
+        if Path(self.folder).name != table or not manifest.folders:
+            return commit(self, manifest)
+        monkeypatch.setattr(VersionedTable, "_commit", commit)
+        if after_commit:
+            commit(self, manifest)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(VersionedTable, "_commit", interrupted)
+
+
 def _same(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         floor = 1e-9 if a == 0 or b == 0 else 0
