@@ -40,7 +40,8 @@ def _associate(args: argparse.Namespace) -> None:
 def _sample(args: argparse.Namespace) -> None:
     """Show the mean and deviation of all amounts paid by a share of the users."""
     spark = start_session()
-    _report(analyses.sample_stats_from_files(spark, args.payments, args.fractions, args.user_field, args.method, args.seed))
+    options = {"key_index": args.user_field, "method": args.method, "seed": args.seed}
+    _report(analyses.sample_stats_from_files(spark, args.payments, args.fractions, **options))
 
 
 def _stream_sample(args: argparse.Namespace) -> None:

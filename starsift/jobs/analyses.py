@@ -4,21 +4,22 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import DEFAULT_SEED, exact_fraction
-from starsift.operators.associations import word_associations
+from starsift.functions.hashing import DEFAULT_SEED, exact_fraction, in_hash_sample
+from starsift.operators.associations import corpus, top_associations, word_tests
 from starsift.operators.prediction import recommend
-from starsift.operators.ratings import utility_matrix
+from starsift.operators.ratings import latest_ratings, rating_log, supported_ratings
 from starsift.operators.relational import Keys
 from starsift.operators.sampling import Sample, compare_samplers, describe_samples
+from starsift.operators.text import VOCABULARY_SIZE
+from starsift.operators.word_sums import most_frequent, word_sums
 from starsift.sources.deliveries import read_deliveries, read_lines
 from starsift.sources.payments import USER_FIELD, parse_payments
 from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, parse_reviews, review_names
 from starsift.sources.sinks import write_result
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -37,18 +38,21 @@ def recommend_from_files(
     """Write all observed and predicted ratings of the target products, sorted by product and reviewer."""
     if targets is None or (isinstance(targets, (list, tuple, set)) and not targets):
         raise ValueError("the list of target products is missing")
-    lines = _CountedLines(parse_reviews(read_lines(spark, reviews), RATING_COLUMNS, strict), ~F.col("well_formed"))
-    ratings = recommend(utility_matrix(lines.rows, *RATING_COLUMNS), targets)
-    return lines.outcome(write_result(review_names(ratings), output, format))
+    lines = _counted(parse_reviews(read_lines(spark, reviews), RATING_COLUMNS, strict), ~F.col("well_formed"))
+    ratings, counts = _materialize_counting(latest_ratings(rating_log(lines, *RATING_COLUMNS)).drop("time"), lines)
+    result = review_names(recommend(supported_ratings(ratings), targets))
+    return Outcome(write_result(result, output, format), **counts)
 
 
 def associations_from_files(
     spark: SparkSession, reviews: str, output: str, strict: bool = False, format: str = "parquet"
 ) -> Outcome:
     """Write the words most tied to high and low ratings, with and without control for verified purchase."""
-    lines = _CountedLines(parse_reviews(read_lines(spark, reviews), WORD_COLUMNS, strict), ~F.col("well_formed"))
-    lists = word_associations(lines.rows, *WORD_COLUMNS).sortWithinPartitions("model", "direction", "rank")
-    return lines.outcome(write_result(lists, output, format))
+    lines = _counted(parse_reviews(read_lines(spark, reviews), WORD_COLUMNS, strict), ~F.col("well_formed"))
+    all_sums = word_sums(corpus(lines, *WORD_COLUMNS), "overall", "verified")
+    sums, counts = _materialize_counting(most_frequent(all_sums, VOCABULARY_SIZE), lines)
+    lists = top_associations(word_tests(sums)).sortWithinPartitions("model", "direction", "rank")
+    return Outcome(write_result(lists, output, format), **counts)
 
 
 def sample_stats_from_files(
@@ -62,11 +66,14 @@ def sample_stats_from_files(
     """Describe the amounts paid by a share of the users: fraction, n_users (exact only), n, mean, stddev."""
     samples = [Sample(method, float(exact_fraction(fraction))) for fraction in fractions]
     parsed = parse_payments(read_lines(spark, payments), key_index).select("user_id", "amount")
-    lines = _CountedLines(parsed, F.col("amount").isNull())
+    lines = _counted(parsed, F.col("amount").isNull())
+    usable = lines.dropna()
+    if method == "hash":
+        usable = usable.where(F.array_max(F.array(*(in_hash_sample("user_id", share, seed) for share in fractions))))
     # An exact sample takes two passes, and two columns are cheaper to read again than the text.
-    rows = materialize(lines.rows) if method == "exact" else lines.rows
-    stats = materialize(describe_samples(rows, "user_id", "amount", samples, seed))
-    return lines.outcome(stats.selectExpr("fraction", "n_keys as n_users", "n", "mean", "stddev"))
+    rows, counts = _materialize_counting(usable, lines)
+    stats = describe_samples(rows, "user_id", "amount", samples, seed)
+    return Outcome(stats.selectExpr("fraction", "n_keys as n_users", "n", "mean", "stddev"), **counts)
 
 
 def compare_samplers_on_files(
@@ -77,20 +84,16 @@ def compare_samplers_on_files(
     return compare_samplers(materialize(payments), "user_id", "amount", fractions, ["batch_no"], seed)
 
 
-class _CountedLines:
-    """Counts parsed lines while the first action on `rows` runs, to save a pass over the files."""
+def _counted(parsed: DataFrame, skipped: Column) -> DataFrame:
+    """Have the lines counted as they pass, which saves reading the files again."""
+    return parsed.drop("line").observe("lines", F.count("*").alias("n_lines"), F.count_if(skipped).alias("n_skipped"))
 
-    def __init__(self, parsed: DataFrame, skipped: Column):
-        self._parsed = parsed.drop("line")
-        self._counts = [F.count("*").alias("n_lines"), F.count_if(skipped).alias("n_skipped")]
-        self._observation = Observation()
-        self.rows = self._parsed.observe(self._observation, *self._counts)
 
-    def outcome(self, result: DataFrame) -> Outcome:
-        try:
-            counts = self._observation.get
-        except Py4JJavaError:
-            # Spark loses the observation when it prunes a stage that gave no rows.
-            counts = self._parsed.agg(*self._counts).first().asDict()
-        logger.info("read %(n_lines)d lines and skipped %(n_skipped)d", counts)
-        return Outcome(result, **counts)
+def _materialize_counting(df: DataFrame, lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize a step that is built on `_counted` lines, and return their counts."""
+    df, counts = materialize_with(df)
+    if not counts:
+        # Spark forgets what it observed in a stage that gave no rows.
+        _, counts = materialize_with(lines.select(F.lit(True).alias("seen")))
+    logger.info("read %(n_lines)d lines and skipped %(n_skipped)d", counts)
+    return df, counts

@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import repeated_lookup
-from starsift.workspace import materialize
+from starsift.operators.joins import lookup_join, repeated_lookup
+from starsift.workspace import materialize, renamed
 
 
 class Biases(NamedTuple):
@@ -16,6 +16,13 @@ class Biases(NamedTuple):
     items: DataFrame
     users: DataFrame
 
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add `predicted` to rows with item and user_id. An unknown item or user counts as average."""
+        known = lookup_join(pairs, renamed(self.items, "item", "_n_raters", "_item_bias"), ["item"], "left")
+        known = lookup_join(known, renamed(self.users, "user_id", "_n_rated", "_user_bias"), ["user_id"], "left")
+        predicted = self.mean + F.expr("coalesce(_item_bias, 0) + coalesce(_user_bias, 0)")
+        return known.select(*pairs.columns, predicted.alias("predicted"))
+
 
 def fit_biases(matrix: DataFrame, iterations: int = 10, shrinkage: float = 10.0) -> Biases:
     """Set all item biases and then all user biases to their mean residual, `iterations` times.

@@ -45,7 +45,8 @@ class FactorModel(NamedTuple):
         spark = self.items.sparkSession
         write_result(self.items, f"{folder}/items")
         write_result(self.users, f"{folder}/users")
-        write_result(small_table(spark, [self[2:]], "rank int, mean double, low double, high double"), f"{folder}/scale")
+        scale = [(self.rank, self.mean, self.low, self.high)]
+        write_result(small_table(spark, scale, "rank int, mean double, low double, high double"), f"{folder}/scale")
         return self.load(spark, folder)
 
     @classmethod
@@ -88,7 +89,6 @@ def fit_factors(
         itemCol="item_no",
         userCol="user_id_no",
         ratingCol="residual",
-        checkpointInterval=5,
     ).fit(residuals)
 
     def side(clones: DataFrame, factors: DataFrame, key: str) -> DataFrame:
@@ -126,12 +126,12 @@ def best_unrated_items(model: FactorModel, matrix: DataFrame, k: int = 10) -> Da
         skip = rated.where(in_block).groupBy("user_id").agg(F.collect_list("place").alias("rated"))
         searched = _search_block(searching.join(skip, "user_id", "left"), block, model.rank + 1, k)
         is_open = F.element_at("scores", k) < F.col("length") * block["length"][-1].as_py()
-        searched, seen = materialize_with(searched, {"open": F.count_if(is_open)})
+        searched, seen = materialize_with(searched, open=F.count_if(is_open))
         finished, searching = finished.union(searched.where(~is_open)), searched.where(is_open)
         if not seen["open"]:
             break
 
-    lists = finished.union(searching).select("user_id", "bias", "scores", F.posexplode("places").alias("index", "place"))
+    lists = finished.union(searching).select("*", F.posexplode("places").alias("index", "place"))
     score = model.mean + F.col("bias") + F.get("scores", "index")
     listed = lists.select("user_id", (F.col("index") + 1).alias("rank"), "place", score.alias("score"))
     named = lookup_join(listed.where("score > double('-inf')"), items.select("item", "place"), ["place"])
@@ -163,7 +163,8 @@ def _search_block(users: DataFrame, block: pa.Table, width: int, k: int) -> Data
             for start in range(0, batch.num_rows, step):
                 some = batch.slice(start, step)
                 new = to_matrix(some["vector"], width) @ traits.value.T
-                new[pc.list_parent_indices(some["rated"]).to_numpy(), some["rated"].flatten().to_numpy() - first] = -np.inf
+                rater = pc.list_parent_indices(some["rated"]).to_numpy()
+                new[rater, some["rated"].flatten().to_numpy() - first] = -np.inf
                 old_places, old = (some[name].flatten().to_numpy().reshape(-1, k) for name in ("places", "scores"))
                 scores = np.hstack([old, new])
                 row = np.arange(some.num_rows)[:, None]

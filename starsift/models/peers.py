@@ -17,7 +17,7 @@ from starsift.operators.prediction import exclude_observed
 from starsift.operators.ratings import PAIR
 from starsift.operators.relational import Keys, select_keys
 from starsift.session import parallelism
-from starsift.workspace import materialize, renamed
+from starsift.workspace import materialize
 
 
 def peer_predictions(
@@ -31,13 +31,7 @@ def peer_predictions(
     matrix = materialize(matrix)
     low, high = matrix.agg(F.min("rating"), F.max("rating")).first()
     biases = fit_biases(matrix, iterations=2)
-
-    def with_baseline(pairs: DataFrame) -> DataFrame:
-        pairs = lookup_join(pairs, renamed(biases.items, "item", "n_raters", "item_bias"), ["item"])
-        pairs = lookup_join(pairs, renamed(biases.users, "user_id", "n_rated", "user_bias"), ["user_id"])
-        return pairs.withColumn("baseline", biases.mean + F.col("item_bias") + F.col("user_bias"))
-
-    surprises = materialize(with_baseline(matrix).selectExpr(*PAIR, "rating - baseline as surprise"))
+    surprises = materialize(biases.predict(matrix).selectExpr(*PAIR, "rating - predicted as surprise"))
     min_hashes = ", ".join(f"min(xxhash64(opinion, {number}))" for number in range(hashes))
     signatures = materialize(
         surprises.withColumn("opinion", F.xxhash64(F.lit(seed), "item", F.col("surprise") > 0))
@@ -59,6 +53,6 @@ def peer_predictions(
         .groupBy(*PAIR)
         .agg(F.sum("surprise").alias("surprise"), F.sum("evidence").alias("evidence"))
     )
-    predicted = F.col("baseline") + F.col("surprise") / (F.col("evidence") + shrinkage)
+    predicted = F.col("predicted") + F.col("surprise") / (F.col("evidence") + shrinkage)
     clipped = F.least(F.greatest(predicted, F.lit(low)), F.lit(high))
-    return with_baseline(exclude_observed(polled, observed)).select(*PAIR, clipped.alias("predicted"), "evidence")
+    return biases.predict(exclude_observed(polled, observed)).select(*PAIR, clipped.alias("predicted"), "evidence")

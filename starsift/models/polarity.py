@@ -1,11 +1,11 @@
-"""Telling favourable from unfavourable texts, by logistic regression on their tokens and token pairs.
+"""Telling favourable from unfavourable texts, by logistic regression on frequent tokens and token pairs.
 
-Pairs let the model learn negations. Terms are hashed, so there is no vocabulary to count or to store,
-and the model has the same size for any corpus.
+The pairs let the model learn negations.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,24 +19,26 @@ FAVORABLE = 4
 UNFAVORABLE = 2
 
 
-def fit_polarity(docs: DataFrame, rating: str, n_features: int = 2**18, prior_variance: float = 8.0) -> LogisticRegressionModel:
+def fit_polarity(docs: DataFrame, rating: str, n_terms: int = 5000, prior_variance: float = 0.25) -> PipelineModel:
     """Learn from tokenized documents. Weights have a normal prior, so the penalty fades as data grows."""
     label = F.when(F.col(rating) >= FAVORABLE, 1.0).when(F.col(rating) <= UNFAVORABLE, 0.0)
     examples = docs.where(is_finite(rating)).select("tokens", label.alias("label")).where("label is not null")
-    # One wordless example of each class keeps the intercept finite if a class is missing.
-    prior = small_table(docs.sparkSession, [([], 0.0), ([], 1.0)], "tokens array<string>, label double")
-    training = materialize(_with_features(examples.union(prior), n_features).drop("tokens"))
+    # One blank example of each class keeps the fit defined when a class is missing.
+    prior = small_table(docs.sparkSession, [([""], 0.0), ([""], 1.0)], "tokens array<string>, label double")
+    training = materialize(_with_terms(examples.union(prior.coalesce(1))))
     penalty = 1 / (prior_variance * size_of(training).rows)
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4).fit(training)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_terms, binary=True),
+        LogisticRegression(regParam=penalty, standardization=False, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(training)
 
 
-def favorable_probability(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def favorable_probability(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """Replace each document's tokens by `p_favorable`."""
-    scored = model.transform(_with_features(docs, model.numFeatures))
+    scored = model.transform(_with_terms(docs))
     return scored.select(*docs.drop("tokens").columns, vector_to_array("probability")[1].alias("p_favorable"))
 
 
-def _with_features(docs: DataFrame, n_features: int) -> DataFrame:
-    terms = docs.withColumn("_terms", F.concat("tokens", phrases("tokens")))
-    present = HashingTF(inputCol="_terms", outputCol="_present", numFeatures=n_features, binary=True).transform(terms)
-    return Normalizer(inputCol="_present", outputCol="features").transform(present).drop("_terms", "_present")
+def _with_terms(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("terms", F.concat("tokens", phrases("tokens"))).drop("tokens")

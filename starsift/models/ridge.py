@@ -1,5 +1,7 @@
 """One ridge regression of an outcome on all frequent words and a control at once."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import denoise
 from starsift.operators.joins import lookup_join, with_totals
 from starsift.operators.text import VOCABULARY_SIZE, term_frequencies
-from starsift.operators.word_sums import corpus_totals, frequent_words, word_correlations, word_sums
+from starsift.operators.word_sums import corpus_totals, most_frequent, word_correlations, word_sums
 from starsift.operators.word_vectors import MAX_PAIRED_WORDS, word_products
 from starsift.workspace import materialize, small_table
 
@@ -26,9 +28,9 @@ def fit_text_ridge(
     """
     if n_words > MAX_PAIRED_WORDS:
         raise ValueError(f"n_words must be at most {MAX_PAIRED_WORDS}")
-    sums = materialize(word_sums(docs, outcome, control))
+    sums = materialize(most_frequent(word_sums(docs, outcome, control), n_words))
     totals = corpus_totals(sums).fillna(0).first()
-    stats = word_correlations(sums, vocab=frequent_words(sums, n_words)).toArrow().sort_by("word")
+    stats = word_correlations(sums).toArrow().sort_by("word")
     words = stats["word"].to_pylist()
     mean_x, sxx, sxy, sxc = (stats[name].to_numpy() for name in ("mean_x", "sxx", "sxy", "sxc"))
 
@@ -47,14 +49,14 @@ def fit_text_ridge(
     return model.withColumn("beta", denoise("beta"))
 
 
-def predict_outcome(docs: DataFrame, key: str, control: str, model: DataFrame) -> DataFrame:
-    """Score tokenized documents that have a unique `key` on the outcome's own scale: key, predicted."""
+def predict_outcome(docs: DataFrame, keys: Sequence[str], control: str, model: DataFrame) -> DataFrame:
+    """Score tokenized documents on the outcome's own scale: keys (which tell them apart), predicted."""
     weight = F.coalesce(F.try_divide(F.col("beta") * F.col("outcome_stddev"), "stddev"), F.lit(0.0))
     intercept = model.agg((F.max("outcome_mean") - F.sum(weight * F.col("mean"))).alias("intercept"))
-    values = term_frequencies(docs, [key], extras={f"[{control}]": F.col(control).cast("double")})
+    values = term_frequencies(docs, keys, extras={f"[{control}]": F.col(control).cast("double")})
     weighted = lookup_join(values, model.select(F.col("feature").alias("word"), weight.alias("weight")), ["word"])
-    sums = weighted.groupBy(key).agg(F.expr("coalesce(sum(weight * rel_freq), 0d) as effect"))
-    return with_totals(sums, intercept).selectExpr(key, "intercept + effect as predicted")
+    sums = weighted.groupBy(*keys).agg(F.expr("coalesce(sum(weight * rel_freq), 0d) as effect"))
+    return with_totals(sums, intercept).selectExpr(*keys, "intercept + effect as predicted")
 
 
 def _standardized_ridge(scatter: np.ndarray, with_outcome: np.ndarray, syy: float, penalty: float) -> np.ndarray:

@@ -49,7 +49,8 @@ def topic_effects(
     mixtures = model.transform(bags).select(outcome, control, vector_to_array("topicDistribution").alias("shares"))
     mixtures = materialize(mixtures).where(F.array_max("shares") > 0)
     shares = mixtures.select(outcome, control, F.posexplode("shares").alias("topic", "share"))
-    fits = significance(grouped_ols_controlled(shares, "topic", "share", outcome, control), "t_textbook", n_tests=n_topics)
+    fits = grouped_ols_controlled(shares, "topic", "share", outcome, control)
+    fits = significance(fits, "t_textbook", n_tests=n_topics)
 
     # A topic is labelled by the words that are both frequent in it and its own.
     weights = model.topicsMatrix().toArray()

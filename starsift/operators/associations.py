@@ -19,7 +19,7 @@ from starsift.operators.ranking import top_k
 from starsift.operators.regression import false_discovery_rates, significance
 from starsift.operators.relational import Keys, key_table, require_fields
 from starsift.operators.text import VOCABULARY_SIZE, term_frequencies, tokenize, with_every_word, word_list
-from starsift.operators.word_sums import corpus_totals, frequent_words, word_correlations, word_sums
+from starsift.operators.word_sums import corpus_totals, frequent_words, most_frequent, word_correlations, word_sums
 from starsift.workspace import materialize
 
 LIST_LENGTH = 20
@@ -37,27 +37,25 @@ def word_associations(
     df: DataFrame, text: str, outcome: str, control: str, n_words: int = VOCABULARY_SIZE, k: int = LIST_LENGTH
 ) -> DataFrame:
     """From raw texts to four ranked lists: model, direction, rank, word, beta, t, p_bonferroni."""
-    tests = word_tests(corpus(df, text, outcome, control), outcome, control, n_words)
-    return top_associations(tests, k).select("model", "direction", "rank", "word", "beta", "t", "p_bonferroni")
+    sums = most_frequent(word_sums(corpus(df, text, outcome, control), outcome, control), n_words)
+    return top_associations(word_tests(sums, n_words), k)
 
 
-def word_tests(docs: DataFrame, outcome: str, control: str, n_words: int = VOCABULARY_SIZE) -> DataFrame:
-    """Fit a `plain` and a `controlled` model for each frequent word.
+def word_tests(sums: DataFrame, n_tests: int = VOCABULARY_SIZE) -> DataFrame:
+    """Fit a `plain` and a `controlled` model for each word of a `word_sums` table.
 
     Returns word, model, dof, beta, t, t_textbook, p and p_bonferroni. The correction always counts
-    `n_words` tests, even in a corpus with fewer words.
+    `n_tests`, even in a corpus with fewer words.
     """
-    sums = materialize(word_sums(docs, outcome, control))
     models = F.create_map(F.lit("plain"), _plain(), F.lit("controlled"), _controlled())
-    fits = word_correlations(sums, vocab=frequent_words(sums, n_words)).select(
-        "word", F.explode(models).alias("model", "fit")
-    )
-    return significance(fits.select("word", "model", "fit.*"), n_tests=n_words)
+    fits = word_correlations(materialize(sums)).select("word", F.explode(models).alias("model", "fit"))
+    return significance(fits.select("word", "model", "fit.*"), n_tests=n_tests)
 
 
 def top_associations(tests: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The `k` strongest words per model and `direction`, by |beta| and then |t|."""
-    return _strongest(tests, ["model"], k, ties=[rounded(F.abs("t")).desc_nulls_last()])
+    """The `k` strongest of the `word_tests` per model and direction, by |beta| and then |t|."""
+    best = _strongest(tests, ["model"], k, ties=[rounded(F.abs("t")).desc_nulls_last()])
+    return best.select("model", "direction", "rank", "word", "beta", "t", "p_bonferroni")
 
 
 def word_betas(sums: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -80,7 +78,8 @@ def word_betas(sums: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def vocabulary_changes(old: DataFrame, new: DataFrame, n_words: int = VOCABULARY_SIZE) -> DataFrame:
     """Compare two tables of `word_sums`: word, change (entered, left, kept), old_n, new_n, old_beta, new_beta."""
-    was, now = (frequent_words(sums, n_words).withColumn(flag, F.lit(True)) for sums, flag in [(old, "was"), (new, "now")])
+    was = frequent_words(old, n_words).withColumn("was", F.lit(True))
+    now = frequent_words(new, n_words).withColumn("now", F.lit(True))
     change = F.when(F.col("was").isNull(), "entered").when(F.col("now").isNull(), "left").otherwise("kept")
     vocab = materialize(was.join(now, "word", "full").select("word", change.alias("change")))
 
@@ -126,15 +125,13 @@ def phrase_associations(
     docs: DataFrame, outcome: str, n_phrases: int = VOCABULARY_SIZE, k: int = LIST_LENGTH
 ) -> DataFrame:
     """The strongest of the frequent two-token phrases: direction, rank, phrase, occurrences, beta."""
-    sums = materialize(word_sums(docs, outcome, terms=phrases("tokens")))
-    best = strongest_words(sums, n_phrases, k)
+    best = strongest_words(most_frequent(word_sums(docs, outcome, terms=phrases("tokens")), n_phrases), k)
     return best.select("direction", "rank", F.col("word").alias("phrase"), "occurrences", "beta")
 
 
-def strongest_words(sums: DataFrame, n_words: int, k: int) -> DataFrame:
-    """The `word_correlations` of the `k` strongest frequent words per direction, with rank and beta."""
-    fits = word_correlations(sums, vocab=frequent_words(sums, n_words))
-    return _strongest(fits.withColumn("beta", F.col("r_xy")), [], k)
+def strongest_words(sums: DataFrame, k: int) -> DataFrame:
+    """The `word_correlations` of the `k` strongest words per direction, with rank and beta."""
+    return _strongest(word_correlations(materialize(sums)).withColumn("beta", F.col("r_xy")), [], k)
 
 
 def within_group_associations(docs: DataFrame, outcome: str, key: str, n_words: int = VOCABULARY_SIZE) -> DataFrame:
@@ -149,7 +146,9 @@ def within_group_associations(docs: DataFrame, outcome: str, key: str, n_words:
     pooled = word_correlations(sums.where("_keyed"), vocab=vocab).select("word", denoise("r_xy").alias("beta_pooled"))
 
     grouped = materialize(word_sums(docs.where(keyed), outcome, by=[key], only=word_list(vocab)))
-    centred = word_correlations(grouped, [key]).groupBy("word").agg(F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy"))
+    centred = word_correlations(grouped, [key]).groupBy("word").agg(
+        F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy")
+    )
     within = with_totals(centred, corpus_totals(grouped, [key]).agg(F.sum("syy").alias("syy"))).select(
         "word", denoise(pearson("sxy", "sxx", "syy")).alias("beta_within")
     )
@@ -168,7 +167,7 @@ def sampled_associations(
     flagged = docs.withColumn("_sampled", in_hash_sample(key, fraction, seed).eqNullSafe(True))
     sums = materialize(word_sums(flagged, outcome, by=["_sampled"]))
     sample, rest = (sums.where(F.col("_sampled") == side).drop("_sampled") for side in (True, False))
-    full = materialize(merge_moments(sample, rest, ["word"]))
+    full = materialize(most_frequent(merge_moments(sample, rest, ["word"]), n_words))
     vocab = materialize(frequent_words(full, n_words))
     return (
         word_betas(full, vocab)

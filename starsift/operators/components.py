@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup_join
-from starsift.workspace import materialize, renamed, size_of
+from starsift.workspace import materialize, materialize_as_table, renamed, size_of
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,14 +14,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks to the edges between those representatives. That removes a constant share of the
     nodes even from a long chain, so the passes are logarithmic in number and ever cheaper.
     """
-    edges = materialize(edges.toDF("a", "b").dropna(), as_table=True)
+    edges = materialize_as_table(edges.toDF("a", "b").dropna())
     passes = []
     while not passes or size_of(edges).rows:
         representatives = materialize(_representatives(edges, seed=len(passes)))
         passes.append(representatives)
         contracted = _relabel(_relabel(edges, "a", representatives), "b", representatives)
         remaining = contracted.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-        edges = materialize(remaining, as_table=True)
+        edges = materialize_as_table(remaining)
 
     roots = passes.pop()
     for earlier in reversed(passes):

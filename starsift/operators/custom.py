@@ -6,7 +6,7 @@ integer stays exact. Use these only for logic that built-in expressions cannot s
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -120,8 +120,13 @@ def _mapped(batches: Iterator[pa.RecordBatch], mapper: Mapper) -> Iterator[tuple
 
 
 def _to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+    return chain.from_iterable(zip(*map(_to_values, batch.columns)) for batch in batches)
+
+
+def _to_values(column: pa.Array) -> list:
+    """NumPy converts many times faster, but is exact only for plain types without nulls."""
+    plain = pa.types.is_integer(column.type) or pa.types.is_floating(column.type) or pa.types.is_string(column.type)
+    return column.to_numpy(zero_copy_only=False).tolist() if plain and not column.null_count else column.to_pylist()
 
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -85,7 +85,8 @@ def least_squares(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     fits = [(kept[p + b] - a_width, kept[a], betas[a, b], r_squared[b], dof) for a, b in np.ndindex(toward.shape)]
     schema = "b_col long, a_col long, beta double, r_squared double, dof long"
-    return small_table(features.sparkSession, fits, schema).select("b_col", "a_col", *denoised("beta", "r_squared"), "dof")
+    table = small_table(features.sparkSession, fits, schema)
+    return table.select("b_col", "a_col", *denoised("beta", "r_squared"), "dof")
 
 
 def cross_products(matrix: DataFrame, width: int, center: np.ndarray | float = 0.0) -> DataFrame:
@@ -114,7 +115,7 @@ def to_square(products: DataFrame, width: int) -> np.ndarray:
 def _side_by_side(a: DataFrame, b: DataFrame) -> tuple[DataFrame, int, int]:
     """The cells `a` and `b` of the row numbers in both matrices, and the two widths."""
     joined = a.selectExpr("i", "cells as a").join(b.selectExpr("i", "cells as b"), "i").drop("i")
-    rows, widths = materialize_with(joined, {name: F.max(F.size(name)) for name in "ab"})
+    rows, widths = materialize_with(joined, a=F.max(F.size("a")), b=F.max(F.size("b")))
     return rows, _checked_width(widths["a"]), _checked_width(widths["b"])
 
 

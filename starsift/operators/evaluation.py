@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup_join, with_totals
 from starsift.operators.prediction import MIN_NEIGHBORS, pair_evidence, weighted_mean
 from starsift.operators.ranking import number_rows, top_k
-from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, latest_ratings, utility_matrix
+from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, item_means, latest_ratings, utility_matrix
 from starsift.operators.relational import select_keys
 from starsift.operators.similarity import catalogue_neighbors
 from starsift.workspace import materialize, small_table
@@ -27,8 +27,7 @@ def split_by_time(log: DataFrame, cutoff: int, min_raters: int = MIN_RATERS, min
     """Train on the ratings before `cutoff`; test on later, new pairs of the training items and users."""
     train = materialize(utility_matrix(log.where(F.col("time") < cutoff), min_raters=min_raters, min_items=min_items))
     later = latest_ratings(log.where(F.col("time") >= cutoff)).selectExpr(*PAIR, "rating as actual")
-    means = train.groupBy("item").agg(F.avg("rating").alias("item_mean"))
-    of_known_items = lookup_join(later.join(train, PAIR, "left_anti"), means, ["item"])
+    of_known_items = lookup_join(later.join(train, PAIR, "left_anti"), item_means(train), ["item"])
     return Split(train, materialize(select_keys(of_known_items, "user_id", train.select("user_id"))))
 
 
@@ -45,17 +44,23 @@ def holdout_error(split: Split, sizes: Sequence[int] = (5, 10, 20, 50)) -> DataF
         .agg(weighted_mean("rating").alias("predicted"), F.count("*").alias("n_neighbors"))
         .where(F.col("n_neighbors") >= MIN_NEIGHBORS)
     )
-    errors = predicted.groupBy("k").agg(
-        F.count("*").alias("n_predicted"),
-        F.expr("sqrt(avg(pow(predicted - actual, 2))) as rmse"),
-        F.expr("avg(abs(predicted - actual)) as mae"),
-        F.expr("sqrt(avg(pow(item_mean - actual, 2))) as baseline_rmse"),
-    )
+    errors = predicted.groupBy("k").agg(*_errors(), F.expr("sqrt(avg(pow(item_mean - actual, 2))) as baseline_rmse"))
     every_size = small_table(split.test.sparkSession, [(k,) for k in sizes], "k int")
     tested = with_totals(every_size, split.test.agg(F.count("*").alias("n_test")))
     return tested.join(errors, "k", "left").fillna(0, ["n_predicted"])
 
 
+def prediction_errors(predictions: Mapping[str, DataFrame], test: DataFrame) -> DataFrame:
+    """Score named tables of item, user_id and predicted: method, n_test, n_predicted, rmse, mae."""
+
+    def score(method: str, predicted: DataFrame) -> DataFrame:
+        return test.join(predicted.select(*PAIR, "predicted"), PAIR, "left").agg(
+            F.lit(method).alias("method"), F.count("*").alias("n_test"), *_errors()
+        )
+
+    return reduce(DataFrame.union, (score(method, predicted) for method, predicted in predictions.items()))
+
+
 def popular_items(matrix: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For each user in `ratings`, the `k` most-rated items of `matrix` they have not rated: user_id, rank, item.
 
@@ -97,3 +102,11 @@ def hit_rates(lists: Mapping[str, DataFrame], test: DataFrame) -> DataFrame:
         return with_totals(summary, listed.agg(F.count_distinct("item").alias("n_items")))
 
     return reduce(DataFrame.union, (score(method, listed) for method, listed in lists.items()))
+
+
+def _errors() -> list[Column]:
+    return [
+        F.expr("count(predicted) as n_predicted"),
+        F.expr("sqrt(avg(pow(predicted - actual, 2))) as rmse"),
+        F.expr("avg(abs(predicted - actual)) as mae"),
+    ]

@@ -117,7 +117,7 @@ def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:
     A hot key has over 1/s of all work, where s is the number of slices in the whole stage. So there
     are fewer than s hot keys however large the data is, which makes them safe to broadcast.
     """
-    work, seen = materialize_with(work, {"total": F.sum("_work"), "heaviest": F.max("_work")})
+    work, seen = materialize_with(work, total=F.sum("_work"), heaviest=F.max("_work"))
     total, heaviest = seen["total"] or 0, seen["heaviest"] or 0
     tasks = tasks_for(work.sparkSession, total)
     share = total / (tasks * _SLICES_PER_TASK)

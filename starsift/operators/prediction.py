@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import truncated
 from starsift.operators.joins import lookup_join
 from starsift.operators.ranking import top_k
-from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, supported_ratings
+from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, item_means, supported_ratings
 from starsift.operators.relational import Keys, key_table, select_keys
 from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, item_similarity, top_neighbors
 from starsift.session import parallelism
@@ -18,6 +18,8 @@ from starsift.workspace import materialize, renamed
 # A prediction needs the user's ratings of this many of the item's neighbours.
 MIN_NEIGHBORS = 2
 
+_FILTER_WORDS = 3
+
 
 def recommend(
     matrix: DataFrame,
@@ -27,7 +29,7 @@ def recommend(
     min_neighbors: int = MIN_NEIGHBORS,
 ) -> DataFrame:
     """Every observed and predicted rating of the targets, sorted: item, user_id, rating, is_predicted."""
-    matrix = materialize(matrix)
+    matrix, targets = materialize(matrix), key_table(matrix, "item", targets)
     neighbors = top_neighbors(item_similarity(matrix, targets, min_common), k)
     observed = select_keys(matrix, "item", targets)
     predicted = exclude_observed(predict_ratings(matrix, neighbors, min_neighbors), observed)
@@ -81,10 +83,22 @@ def weighted_mean(value: str) -> Column:
 def pair_evidence(pairs: DataFrame, matrix: DataFrame, neighbors: DataFrame) -> DataFrame:
     """For distinct pairs of item and user_id, one row per neighbour of the item that the user rated.
 
-    Adds rank, neighbor, sim and rating. Its cost follows the number of pairs, not of possible predictions.
+    Adds rank, neighbor, sim and rating. Most users have rated few of the neighbours, so a small Bloom
+    filter of each user's items rules out most of them before they would be shuffled.
     """
-    listed = lookup_join(pairs.withColumn("target", F.col("item")), neighbors, ["target"]).drop("target")
-    return listed.join(matrix.withColumnRenamed("item", "neighbor"), ["neighbor", "user_id"])
+    filters = [f"_filter_{number}" for number in range(_FILTER_WORDS)]
+
+    def bit(item: str, name: str) -> str:
+        return f"shiftleft(1L, hash({item}, '{name}') & 63)"
+
+    rated = matrix.groupBy("user_id").agg(*(F.expr(f"bit_or({bit('item', name)}) as {name}") for name in filters))
+    known = materialize(lookup_join(pairs, rated, ["user_id"]))
+    return (
+        lookup_join(known.withColumn("target", F.col("item")), neighbors, ["target"])
+        .where(" and ".join(f"{name} & {bit('neighbor', name)} != 0" for name in filters))
+        .drop("target", *filters)
+        .join(matrix.withColumnRenamed("item", "neighbor"), ["user_id", "neighbor"])
+    )
 
 
 def expected_ratings(
@@ -120,7 +134,7 @@ def baseline_adjusted(matrix: DataFrame, neighbors: DataFrame, min_neighbors: in
     """
     neighbors = materialize(neighbors)
     observed = target_ratings(matrix, neighbors)
-    means = materialize(matrix.groupBy("item").agg(F.avg("rating").alias("mean")))
+    means = item_means(matrix)
     for side in ("target", "neighbor"):
         neighbors = lookup_join(neighbors, renamed(means, side, f"{side}_mean"), [side])
     predicted = (
@@ -136,7 +150,10 @@ def baseline_adjusted(matrix: DataFrame, neighbors: DataFrame, min_neighbors: in
 
 
 def best_users(matrix: DataFrame, neighbors: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` users who should like each target most but have not rated it: item, rank, user_id, rating, n_neighbors."""
+    """The `k` users who should like each target most but have not rated it.
+
+    Returns item, rank, user_id, rating and n_neighbors.
+    """
     neighbors = materialize(neighbors)
     candidates = _unrated(predict_ratings(matrix, neighbors), target_ratings(matrix, neighbors))
     best = top_k(candidates, [F.desc("rating"), F.desc("n_neighbors"), "user_id"], k, by=["item"])
@@ -164,12 +181,12 @@ def target_coverage(
     Returns item, n_raters, n_observed, n_neighbors, n_predicted and status.
     """
     ratings = materialize(ratings)
-    wanted = materialize(key_table(ratings, "item", targets))
+    wanted = key_table(ratings, "item", targets)
     matrix = materialize(supported_ratings(ratings, min_raters, min_items))
     neighbors = materialize(top_neighbors(item_similarity(matrix, wanted)))
-    observed = lookup_join(matrix, wanted, ["item"], "left_semi")
+    observed = select_keys(matrix, "item", wanted)
     stages = {
-        "n_raters": lookup_join(ratings, wanted, ["item"], "left_semi"),
+        "n_raters": select_keys(ratings, "item", wanted),
         "n_observed": observed,
         "n_neighbors": neighbors.withColumnRenamed("target", "item"),
         "n_predicted": exclude_observed(predict_ratings(matrix, neighbors), observed),

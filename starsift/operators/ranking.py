@@ -1,6 +1,6 @@
-"""Top-k lists and row numbers that never sort a large table in one task."""
+"""Top-k lists, row numbers and running aggregates that never sort a large table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,3 +39,26 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
     return ranges.withColumn(name, first_numbers[range_no] + F.col(name) % (1 << _ROW_BITS))
+
+
+def running(
+    df: DataFrame, order: Sequence[Column | str], value: str, aggregate: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add the `aggregate` of `value` over all rows up to each one.
+
+    The aggregate must accept its own results, as sum and min do. Each range of the order then needs
+    only one extra row in front, which stands for all earlier ranges.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("_range")
+        .agg(aggregate(value).alias(value))
+        .select("_range", aggregate(value).over(earlier_ranges).alias(value), F.lit(True).alias("_carried"))
+    )
+    return (
+        ranges.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(value).over(Window.partitionBy("_range").orderBy(F.desc("_carried"), *order)))
+        .where(F.col("_carried").isNull())
+        .drop("_range", "_carried")
+    )

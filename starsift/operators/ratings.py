@@ -4,6 +4,8 @@ A *log* has the columns item, user_id, rating and time, and may rate a pair many
 the *matrix* have item, user_id and rating, with one row per pair.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def utility_matrix(
     return supported_ratings(ratings, min_raters, min_items)
 
 
+def item_means(ratings: DataFrame) -> DataFrame:
+    """Each item's mean rating, materialized: item, item_mean."""
+    return materialize(ratings.groupBy("item").agg(F.avg("rating").alias("item_mean")))
+
+
 def support_core(ratings: DataFrame, min_raters: int = MIN_RATERS, min_items: int = MIN_ITEMS) -> DataFrame:
     """Repeat the support filters until both thresholds hold at once."""
     ratings = materialize(ratings)
@@ -70,10 +77,8 @@ def filter_funnel(raw: DataFrame, min_raters: int = MIN_RATERS, min_items: int =
     stages["products"] = min_support(stages["latest"], "item", min_raters)
     stages["reviewers"] = min_support(stages["products"], "user_id", min_items)
 
-    rows = None
-    for name, stage in stages.items():
-        labelled = stage.select(F.lit(name).alias("stage"), *PAIR, finite_or_null("rating").alias("rating"))
-        rows = labelled if rows is None else rows.union(labelled)
+    labelled = (stage.select(F.lit(name).alias("stage"), *PAIR, "rating") for name, stage in stages.items())
+    rows = reduce(DataFrame.union, labelled).withColumn("rating", finite_or_null("rating"))
     per_item = rows.groupBy("stage", "item").agg(
         F.count("*").alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total")
     )

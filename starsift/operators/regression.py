@@ -1,15 +1,11 @@
 """One small regression per group, and corrections for running many tests at once."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import controlled_fit, correlation, plain_fit, student_tail
-from starsift.operators.joins import lookup_join
-from starsift.operators.ranking import number_rows
+from starsift.operators.ranking import number_rows, running
 from starsift.operators.relational import require_fields
-from starsift.session import parallelism
 from starsift.workspace import materialize, materialize_with, size_of
 
 
@@ -45,31 +41,20 @@ def significance(df: DataFrame, t: str = "t", dof: str = "dof", n_tests: int | N
     `n_tests` defaults to the number of rows that have a t value.
     """
     if n_tests is None:
-        df, seen = materialize_with(df, {"tests": F.count(t)})
+        df, seen = materialize_with(df, tests=F.count(t))
         n_tests = seen["tests"]
     return df.withColumn("p", student_tail(t, dof)).withColumn("p_bonferroni", F.col("p") * n_tests)
 
 
 def false_discovery_rates(tests: DataFrame, key: str, p: str = "p") -> DataFrame:
-    """Add the Benjamini-Hochberg `q` to tests that have a unique `key` and a p-value.
+    """Add the Benjamini-Hochberg `q` to m tests that have a unique `key` and a p-value.
 
-    q is the least p * m / position from a test's position in ascending p onward. That running minimum
-    is taken within blocks of positions, and then carried over from the minima of the later blocks.
+    With the tests in ascending p, q is the least p * m / position from a test's own position onward.
     """
     tests = materialize(tests)
-    m = size_of(tests).rows
-    block_size = max(1, math.ceil(m / parallelism(tests.sparkSession)))
-    ranked = number_rows(tests, [p, key], "_position").withColumns(
-        {"_bound": F.col(p) * m / F.col("_position"), "_block": F.expr(f"(_position - 1) div {block_size}")}
-    )
-    later_blocks = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranked.groupBy("_block")
-        .agg(F.min("_bound").alias("_least"))
-        .select("_block", F.min("_least").over(later_blocks).alias("_carried"))
-    )
-    onward = F.min("_bound").over(Window.partitionBy("_block").orderBy(F.desc("_position")))
-    return lookup_join(ranked, carried, ["_block"]).select(*tests.columns, F.least(onward, "_carried").alias("q"))
+    bound = F.col(p) * size_of(tests).rows / F.col("_position")
+    ranked = number_rows(tests, [p, key], "_position").withColumn("_bound", bound)
+    return running(ranked, [F.desc("_position")], "_bound", F.min, "q").drop("_position", "_bound")
 
 
 def _variables(df: DataFrame, key: str, **columns: str) -> DataFrame:

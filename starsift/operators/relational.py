@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from starsift.functions.numeric import is_finite
 from starsift.operators.joins import lookup_join
 from starsift.operators.ranking import number_rows
-from starsift.workspace import materialize, size_of, small_table
+from starsift.workspace import is_materialized, materialize, size_of, small_table
 
 Keys = DataFrame | Iterable
 """Key values, as a list or as the first column of a table."""
@@ -27,18 +27,20 @@ def require_fields(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
 
 
 def key_table(df: DataFrame, key: str, values: Keys) -> DataFrame:
-    """The distinct non-null `values`, as a table whose one column matches `key` of `df`."""
+    """The distinct non-null `values`, as a materialized table whose one column matches `key` of `df`."""
     if isinstance(values, str):
         raise TypeError("pass a list of keys, not one string")
     if not isinstance(values, DataFrame):
         schema = StructType([StructField(key, df.schema[key].dataType)])
         values = small_table(df.sparkSession, [(value,) for value in values], schema)
-    return values.select(F.col(values.columns[0]).alias(key)).dropna().distinct()
+    return materialize(values.select(F.col(values.columns[0]).alias(key)).dropna().distinct())
 
 
 def select_keys(df: DataFrame, key: str, targets: Keys) -> DataFrame:
     """The rows whose key is among `targets`. Repeated and null targets are ignored."""
-    return lookup_join(df, key_table(df, key, targets), [key], "left_semi")
+    ready = isinstance(targets, DataFrame) and is_materialized(targets) and targets.columns == [key]
+    wanted = targets if ready else key_table(df, key, targets)
+    return lookup_join(df.where(F.col(key).isNotNull()), wanted, [key], "left_semi")
 
 
 def min_support(df: DataFrame, key: str, n: int) -> DataFrame:

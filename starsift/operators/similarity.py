@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import denoise, rounded
 from starsift.operators.components import connected_components
 from starsift.operators.joins import fits_broadcast, lookup_join, tiled_join
-from starsift.operators.moments import mean_center
 from starsift.operators.ranking import top_k
+from starsift.operators.ratings import PAIR, item_means
 from starsift.operators.relational import Keys, select_keys
 from starsift.workspace import materialize, renamed, size_of
 
@@ -28,25 +28,22 @@ HEAVY_USER_ITEMS = 500
 _SUMS = ("ab", "aa", "bb", "n_common")
 
 
-def co_ratings(ratings: DataFrame, targets: Keys, value: str = "rating") -> DataFrame:
+def co_ratings(ratings: DataFrame, targets: Keys) -> DataFrame:
     """Link each target to the other items of its raters.
 
     Returns target, neighbor, user_id, target_rating and neighbor_rating. Targets are picked before
     the join, so a user yields (targets rated) x (items rated) rows.
     """
     ratings = materialize(ratings)
-    own = select_keys(ratings, "item", targets).selectExpr("item as target", "user_id", f"{value} as target_rating")
-    others = ratings.selectExpr("item as neighbor", "user_id", f"{value} as neighbor_rating")
-    own = materialize(own)
-    shared = lookup_join(others, own, ["user_id"]) if fits_broadcast(own) else tiled_join(others, own, "user_id")
-    return shared.where("target != neighbor").select("target", "neighbor", "user_id", "target_rating", "neighbor_rating")
+    return _link(select_keys(ratings, "item", targets), ratings)
 
 
 def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COMMON) -> DataFrame:
     """Score each target against every item with `min_common` shared raters: target, neighbor, sim, n_common."""
-    shared = co_ratings(_centered(ratings), targets, "centered")
-    sums = shared.groupBy("target", "neighbor").agg(*_sums("target_rating", "neighbor_rating"))
-    return _score(sums, min_common)
+    ratings = materialize(ratings)
+    means = item_means(ratings)
+    shared = _link(_centered(select_keys(ratings, "item", targets), means), _centered(ratings, means))
+    return _score(shared.groupBy("target", "neighbor").agg(*_sums("target_rating", "neighbor_rating")), min_common)
 
 
 def catalogue_similarity(
@@ -64,15 +61,16 @@ def catalogue_similarity(
     if not 0 <= withhold < min_common:
         raise ValueError("withhold must be less than min_common, or pairs would be lost")
     ratings = materialize(ratings)
-    centered = _centered(ratings)
+    centered = materialize(_centered(ratings, item_means(ratings)))
     heavy_users = materialize(ratings.groupBy("user_id").count().where(F.col("count") > heavy))
     if withhold == 0 or size_of(heavy_users).rows == 0:
         return _score(_pair_sums(centered), min_common)
 
     heaviest = top_k(lookup_join(ratings, heavy_users, ["user_id"]), [F.desc("count"), "user_id"], withhold, ["item"])
     withheld = materialize(heaviest.groupBy("item").agg(F.collect_list("user_id").alias("withheld")))
-    searchable = lookup_join(centered, withheld, ["item"], "left").where("array_contains(withheld, user_id) is not true")
-    met = materialize(_pair_sums(materialize(searchable.drop("withheld"))).where(F.col("n_common") + withhold >= min_common))
+    marked = lookup_join(centered, withheld, ["item"], "left")
+    searched = materialize(marked.where("array_contains(withheld, user_id) is not true").drop("withheld"))
+    met = materialize(_pair_sums(searched).where(F.col("n_common") + withhold >= min_common))
 
     rest = _withheld_sums(met.select("item_a", "item_b"), withheld, centered)
     sums = met.unionByName(rest).groupBy("item_a", "item_b").agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -117,8 +115,21 @@ def item_families(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.6
     )
 
 
-def _centered(ratings: DataFrame) -> DataFrame:
-    return materialize(mean_center(materialize(ratings), "rating", ["item"]).select("item", "user_id", "centered"))
+def _centered(ratings: DataFrame, means: DataFrame) -> DataFrame:
+    centered = denoise(F.col("rating") - F.col("item_mean"))
+    return lookup_join(ratings, means, ["item"]).select(*PAIR, centered.alias("rating"))
+
+
+def _link(of_targets: DataFrame, ratings: DataFrame) -> DataFrame:
+    own = materialize(of_targets.selectExpr("item as target", "user_id", "rating as target_rating"))
+    others = ratings.selectExpr("item as neighbor", "user_id", "rating as neighbor_rating")
+    if fits_broadcast(own):
+        shared = lookup_join(others, own, ["user_id"])
+    else:
+        shared = tiled_join(materialize(others), own, "user_id")
+    return shared.where("target != neighbor").select(
+        "target", "neighbor", "user_id", "target_rating", "neighbor_rating"
+    )
 
 
 def _sums(a: str, b: str) -> list[Column]:
@@ -132,7 +143,7 @@ def _score(sums: DataFrame, min_common: int) -> DataFrame:
 
 
 def _side(centered: DataFrame, name: str) -> DataFrame:
-    return centered.selectExpr(f"item as item_{name}", "user_id", f"centered as {name}")
+    return centered.selectExpr(f"item as item_{name}", "user_id", f"rating as {name}")
 
 
 def _pair_sums(centered: DataFrame) -> DataFrame:

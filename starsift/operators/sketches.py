@@ -5,13 +5,14 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.ranking import running
 from starsift.operators.text import VOCABULARY_SIZE
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
-_REGISTER_BITS = 14
+# A sketch of 2**14 hashes has a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def approx_top_tokens(docs: DataFrame, k: int = VOCABULARY_SIZE, counters: int = 100_000) -> DataFrame:
@@ -44,17 +45,17 @@ def approx_top_tokens(docs: DataFrame, k: int = VOCABULARY_SIZE, counters: int =
 def approx_distinct_keys(df: DataFrame, key: str, period: str) -> DataFrame:
     """Estimate the distinct non-null keys per period and up to it: period, n_rows, n_keys, n_keys_so_far.
 
-    The running union reads one sketch per period, such as a day or a delivery, and never the rows.
+    A theta sketch keeps the lowest hashes that it saw, so the estimates do not depend on row order.
     """
     # The sketch would skip an empty string, so keys are hashed first.
-    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
-    sketches = df.groupBy(period).agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"))
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy(period))
-    return sketches.select(
+    sketch = F.theta_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), _SKETCH_BITS)
+    periods = df.groupBy(period).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    unions = running(periods, [period], "sketch", lambda name: F.theta_union_agg(name, _SKETCH_BITS), "so_far")
+    return unions.select(
         period,
         "n_rows",
-        F.hll_sketch_estimate("sketch").alias("n_keys"),
-        F.hll_sketch_estimate(so_far).alias("n_keys_so_far"),
+        F.theta_sketch_estimate("sketch").alias("n_keys"),
+        F.theta_sketch_estimate("so_far").alias("n_keys_so_far"),
     )
 
 

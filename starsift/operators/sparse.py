@@ -54,7 +54,7 @@ def power_iteration(entries: DataFrame, iterations: int = 20, damping: float = 0
     with repeated_lookup(steps, "i") as join_steps:
         for _ in range(iterations):
             flows = join_steps(scores).groupBy("j").agg((damping * F.expr("sum(score * share)")).alias("inflow"))
-            flows, seen = materialize_with(flows, {"moved": F.sum("inflow")})
+            flows, seen = materialize_with(flows, moved=F.sum("inflow"))
             even_share = (1 - (seen["moved"] or 0)) / count
             scores = flows.select(F.col("j").alias("i"), (F.col("inflow") + even_share).alias("score"))
     return scores.withColumnRenamed("i", "idx")

@@ -19,7 +19,7 @@ from starsift.operators.arrays import to_lists, to_matrix
 from starsift.operators.dense import cross_products, to_square
 from starsift.operators.joins import repeated_lookup
 from starsift.operators.sparse import summed_cells
-from starsift.workspace import materialize, materialize_with, small_table
+from starsift.workspace import materialize_as_table, materialize_with, small_table
 
 # Singular values under this share of the largest count as 0.
 NEGLIGIBLE = 1e-6
@@ -46,7 +46,7 @@ def truncated_svd(entries: DataFrame, k: int, tolerance: float = 1e-5, max_itera
     A value's `energy` is its share of the sum of all squared cells. `tolerance` bounds the relative
     residual of each vector; the error of the values is about its square.
     """
-    cells, seen = materialize_with(summed_cells(entries).where("v != 0"), {"squares": F.expr("sum(v * v)")})
+    cells, seen = materialize_with(summed_cells(entries).where("v != 0"), squares=F.expr("sum(v * v)"))
     width = k + _SPARE_VECTORS
     start = F.expr(f"transform(sequence(1, {width}), c -> xxhash64(j, c) / pow(2, 63))")
     with repeated_lookup(cells, "j") as by_column, repeated_lookup(cells, "i") as by_row:
@@ -56,10 +56,10 @@ def truncated_svd(entries: DataFrame, k: int, tolerance: float = 1e-5, max_itera
 
         guesses = cells.select("j").distinct().withColumn("cells", start)
         right, rank = _leading_eigenvectors(times_gram, guesses, width, k, tolerance, max_iterations)
-        lengths = {"sigmas": F.array(*(F.sqrt(F.sum(F.pow(F.get("cells", column), 2))) for column in range(k)))}
-        images, measured = materialize_with(_multiply(by_column, right, "i", rank), lengths)
+        lengths = {f"sigma_{column}": F.expr(f"sqrt(sum(pow(get(cells, {column}), 2)))") for column in range(k)}
+        images, measured = materialize_with(_multiply(by_column, right, "i", rank), **lengths)
 
-    sigmas = [sigma or 0.0 for sigma in measured["sigmas"]]
+    sigmas = [measured[name] or 0.0 for name in lengths]
     left = _coordinates(images).withColumn("v", F.col("v") / F.element_at(F.lit(sigmas), F.col("rank")))
     values = small_table(entries.sparkSession, enumerate(sigmas, start=1), "rank int, sigma double")
     energy = F.try_divide(F.pow("sigma", 2), F.lit(seen["squares"] or 0.0))
@@ -85,7 +85,7 @@ def _leading_eigenvectors(
         size = fresh + kept
         images = times_gram(_first_cells(rows, fresh), fresh).toDF("j", "images")
         layout = f"concat(slice(cells, 1, {size}), images, slice(cells, {size + 1}, {kept})) as cells"
-        basis = materialize(rows.join(images.hint("merge"), "j").selectExpr("j", layout), as_table=True)
+        basis = materialize_as_table(rows.join(images.hint("merge"), "j").selectExpr("j", layout))
         overlap, projected = np.hsplit(_inner_products(basis, 2 * size)[:size], 2)
 
         axes = _orthonormal(np.eye(size), overlap)

@@ -24,7 +24,7 @@ CONTROL = "[control]"
 
 def word_sums(
     docs: DataFrame,
-    outcome: str,
+    outcome: str | None = None,
     control: str | None = None,
     by: Sequence[str] = (),
     terms: Column | None = None,
@@ -35,8 +35,8 @@ def word_sums(
     Columns: by, word, occurrences, the `summarize` columns of x over the documents that hold the word,
     sum_xy and sum_xc. `terms` is a list to use in place of the tokens; `only` restricts the words.
     """
-    c = F.col(control).cast("double") if control else F.lit(0.0)
-    docs = docs.withColumns({"_y": F.col(outcome).cast("double"), "_c": c})
+    y, c = (F.col(name).cast("double") if name else F.lit(0.0) for name in (outcome, control))
+    docs = docs.withColumns({"_y": y, "_c": c})
     rows = term_frequencies(docs, [*by, "_y", "_c"], terms, extras={OUTCOME: F.col("_y"), CONTROL: F.col("_c")})
     if only is not None:
         rows = rows.where(F.col("word").isin(*only, OUTCOME, CONTROL))
@@ -48,9 +48,14 @@ def word_sums(
     )
 
 
+def most_frequent(sums: DataFrame, k: int) -> DataFrame:
+    """Cut ungrouped sums down to the corpus totals and the `k` words with most occurrences."""
+    return sums.orderBy(_is_word(), F.desc("occurrences"), "word").limit(k + 2)
+
+
 def frequent_words(sums: DataFrame, k: int) -> DataFrame:
     """The `k` words with most occurrences over all groups; ties go to the lowest word."""
-    counts = _words_only(sums).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    counts = sums.where(_is_word()).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
     return counts.orderBy(F.desc("occurrences"), "word").limit(k).select("word")
 
 
@@ -62,7 +67,7 @@ def corpus_totals(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     mean = F.col("total") / F.col("n")
     return (
-        sums.where(F.col("word").isin(OUTCOME, CONTROL))
+        sums.where(~_is_word())
         .groupBy(*by)
         .agg(
             F.coalesce(F.max("n"), F.lit(0)).alias("n_docs"),
@@ -81,7 +86,7 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
     Columns: by, word, occurrences, n (documents), n_with (those holding the word), mean_x, the centred
     sums sxx, sxy and sxc, and the correlations r_xy, r_xc and r_cy, which are null for a constant variable.
     """
-    words = _words_only(sums) if vocab is None else lookup_join(sums, vocab, ["word"], "left_semi")
+    words = sums.where(_is_word()) if vocab is None else lookup_join(sums, vocab, ["word"], "left_semi")
     zeros = F.expr("total * total / n * ((n_docs - n) / n_docs)")
     centred = lookup_join(words, corpus_totals(sums, by), by).withColumns(
         {
@@ -106,8 +111,8 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
     )
 
 
-def _words_only(sums: DataFrame) -> DataFrame:
-    return sums.where(~F.col("word").isin(OUTCOME, CONTROL))
+def _is_word() -> Column:
+    return ~F.col("word").isin(OUTCOME, CONTROL)
 
 
 def _scatter() -> Column:

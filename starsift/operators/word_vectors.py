@@ -19,7 +19,7 @@ from starsift.functions.statistics import pearson
 from starsift.operators.associations import LIST_LENGTH, strongest_words
 from starsift.operators.joins import lookup_join
 from starsift.operators.text import VOCABULARY_SIZE, word_list
-from starsift.operators.word_sums import frequent_words, word_correlations, word_sums
+from starsift.operators.word_sums import most_frequent, word_correlations, word_sums
 from starsift.workspace import materialize, renamed
 
 # Every task holds two squares of this side, of 8 bytes per cell.
@@ -28,8 +28,8 @@ MAX_PAIRED_WORDS = 4096
 
 def cooccurrence(docs: DataFrame, n_words: int = VOCABULARY_SIZE) -> DataFrame:
     """Every two frequent words that share a document: word_a < word_b, n_both, and the correlation r."""
-    sums = materialize(word_sums(docs.withColumn("_none", F.lit(0)), "_none"))
-    stats = materialize(word_correlations(sums, vocab=frequent_words(sums, n_words)).select("word", "n", "mean_x", "sxx"))
+    sums = materialize(most_frequent(word_sums(docs), n_words))
+    stats = materialize(word_correlations(sums).select("word", "n", "mean_x", "sxx"))
     pairs = word_products(docs, word_list(stats, MAX_PAIRED_WORDS))
     for side in "ab":
         pairs = lookup_join(pairs, renamed(stats, *(f"{name}_{side}" for name in stats.columns)), [f"word_{side}"])
@@ -77,7 +77,7 @@ def bootstrap_errors(
     A resample takes each document a Poisson(1) number of times. That is drawing with replacement
     without fixing the total, and lets all resamples be summed in one pass with no coordination.
     """
-    strongest = materialize(strongest_words(materialize(word_sums(docs, outcome)), n_words, k))
+    strongest = materialize(strongest_words(most_frequent(word_sums(docs, outcome), n_words), k))
     vocabulary = pa.array(word_list(strongest), pa.string())
     width = len(vocabulary)
 

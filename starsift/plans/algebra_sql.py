@@ -15,16 +15,20 @@ SET_OVERLAP = f"""
 with {_MEMBERS},
 sets as (
     select label, coalesce(list(distinct element) filter (element is not null), []) as elements
-    from (select distinct label from labelled_sets where label is not null) left join members using (label) group by label
+    from (select distinct label from labelled_sets where label is not null) left join members using (label)
+    group by label
 )
 select a.label as left_label, b.label as right_label, len(list_intersect(a.elements, b.elements)) as n_both,
     len(a.elements) - n_both as n_left_only, len(b.elements) - n_both as n_right_only
 from sets a join sets b on a.label != b.label"""
 
 SPARSE_DOT = f"""
-with entries as (select pair_id, side = 0 as on_left, idx, sum(v) as v from vector_entries where isfinite(v) group by all),
+with entries as (
+    select pair_id, side = 0 as on_left, idx, sum(v) as v from vector_entries where isfinite(v) group by all
+),
 products as (
-    select pair_id, a.v * b.v as product from entries a join entries b using (pair_id, idx) where a.on_left and not b.on_left
+    select pair_id, a.v * b.v as product
+    from entries a join entries b using (pair_id, idx) where a.on_left and not b.on_left
 )
 select pair_id, {denoise("coalesce(sum(product), 0)")} as dot
 from (select distinct pair_id from vector_entries) left join products using (pair_id) group by pair_id"""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import associations, regression, word_vectors
+from starsift.operators.text import VOCABULARY_SIZE
+from starsift.operators.word_sums import most_frequent, word_sums
 from starsift.plans.inputs import archive_corpus, delivered_texts, target_products
 from starsift.sources.reviews import WORD_COLUMNS
 from starsift.sources.tables import load_table
@@ -11,7 +13,8 @@ from starsift.sources.tables import load_table
 
 def word_significance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Test every vocabulary word against ratings, with and without control for verified purchase."""
-    return associations.word_tests(archive_corpus(spark, warehouse), "overall", "verified").drop("t_textbook")
+    sums = word_sums(archive_corpus(spark, warehouse), "overall", "verified")
+    return associations.word_tests(most_frequent(sums, VOCABULARY_SIZE)).drop("t_textbook")
 
 
 def word_associations(spark: SparkSession, warehouse: str) -> DataFrame:

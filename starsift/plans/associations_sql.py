@@ -31,14 +31,18 @@ from yearly this left join yearly last on this.word = last.word and this.year =
 
 TARGET_WORD_ASSOCIATIONS = f"""
 with {corpus_of()},
-betas as (select asin, word, count(*) as n, {PLAIN_BETA} as beta from observations where asin in (from targets) group by all)
+betas as (
+    select asin, word, count(*) as n, {PLAIN_BETA} as beta from observations where asin in (from targets) group by all
+)
 select asin, {_DIRECTION},
     row_number() over (partition by asin, beta > 0 order by round(abs(beta), 9) desc, word)::int as rank, word, beta, n
 from betas where round(beta, 9) != 0 qualify rank <= 20"""
 
 PHRASE_ASSOCIATIONS = f"""
 with {corpus_of(terms="[tokens[i] || ' ' || tokens[i + 1] for i in range(1, len(tokens))]")},
-betas as (select word, sum(occurrences)::bigint as occurrences, {correlation("x", "y")} as beta from observations group by all)
+betas as (
+    select word, sum(occurrences)::bigint as occurrences, {correlation("x", "y")} as beta from observations group by all
+)
 select {_DIRECTION}, row_number() over (partition by beta > 0 order by round(abs(beta), 9) desc, word)::int as rank,
     word as phrase, occurrences, beta
 from betas where round(beta, 9) != 0 qualify rank <= 20"""
@@ -75,7 +79,8 @@ betas as materialized (
     where 1 - beta * beta >= 1e-9
 ),
 tests as materialized (
-    select word, beta, {student_tail("t", "dof", sides=2)} as p from (select *, beta * sqrt(dof / (1 - beta * beta)) as t from betas)
+    select word, beta, {student_tail("t", "dof", sides=2)} as p
+    from (select *, beta * sqrt(dof / (1 - beta * beta)) as t from betas)
 ),
 ranked as (select *, row_number() over (order by p) as position, count(*) over () as m from tests)
 select word, beta, p, min(p * m / position) over (order by position desc) as q, q <= 0.05 as discovered from ranked"""
@@ -83,7 +88,10 @@ select word, beta, p, min(p * m / position) over (order by position desc) as q,
 WORD_COOCCURRENCE = f"""
 with {corpus_of()},
 present as materialized (select doc, word, x from observations where x > 0),
-scales as (select word, count(*) as n, avg(x) as mean, if(min(x) < max(x), stddev_pop(x), null) as sd from observations group by all),
+scales as (
+    select word, count(*) as n, avg(x) as mean, if(min(x) < max(x), stddev_pop(x), null) as sd
+    from observations group by all
+),
 pairs as (
     select a.word as word_a, b.word as word_b, count(*) as n_both, sum(a.x * b.x) as product
     from present a join present b on a.doc = b.doc and a.word < b.word group by all

@@ -23,8 +23,12 @@ WORD_RATING_ASSOCIATIONS = f"with {PARSED_REVIEWS} from ({ranked_associations_of
 
 EXACT_SAMPLE_STATS = f"""
 with {PARSED_PAYMENTS}, {FRACTIONS},
-drawn as (select *, dense_rank() over (order by {digest()}, user_id) as place, count(distinct user_id) over () as users from new_payments)
-select fraction, count(distinct user_id) as n_users, count(amount) as n, avg(amount) as mean, stddev_pop(amount) as stddev
+drawn as (
+    select *, dense_rank() over (order by {digest()}, user_id) as place, count(distinct user_id) over () as users
+    from new_payments
+)
+select fraction, count(distinct user_id) as n_users, count(amount) as n, avg(amount) as mean,
+    stddev_pop(amount) as stddev
 from fractions left join drawn on place <= users * accepted // buckets group by fraction"""
 
 SAMPLER_COMPARISON = f"""
@@ -34,7 +38,10 @@ drawn as (
         count(distinct user_id) over (partition by batch_no) as users
     from parsed_payments
 ),
-samples as (select 'full' as method, 1::double as fraction union all by name select unnest(['exact', 'hash']) as method, * from fractions),
+samples as (
+    select 'full' as method, 1::double as fraction
+    union all by name select unnest(['exact', 'hash']) as method, * from fractions
+),
 sampled as (
     select batch_no, method, fraction, amount as any_amount, if(case method
         when 'exact' then place <= users * accepted // buckets
@@ -91,9 +98,11 @@ WORD_ASSOCIATION_REFRESH = f"""
 with {PARSED_REVIEWS},
 listed as materialized (
     select word, case when was.n is null then 'entered' when now.n is null then 'left' else 'kept' end as change
-    from (with {corpus_of()} from vocabulary) was full join (with {corpus_of(_ALL_REVIEWS)} from vocabulary) now using (word)
+    from (with {corpus_of()} from vocabulary) was
+        full join (with {corpus_of(_ALL_REVIEWS)} from vocabulary) now using (word)
 )
-select word, change, coalesce(was.n, 0) as old_n, coalesce(now.n, 0) as new_n, was.beta as old_beta, now.beta as new_beta
+select word, change, coalesce(was.n, 0) as old_n, coalesce(now.n, 0) as new_n,
+    was.beta as old_beta, now.beta as new_beta
 from listed left join ({_listed_word_figures("reviews")}) was using (word)
     left join ({_listed_word_figures(_ALL_REVIEWS)}) now using (word)"""
 

@@ -187,7 +187,9 @@ t_values as materialized (
     select *, beta * sqrt(if(1 - r_squared >= 1e-9 and dof >= 1, dof / (1 - r_squared), null)) as t
     from (select * replace (if(dof >= 1, {denoise("beta")}, null) as beta) from fits)
 ),
-word_tests as (select word, model, dof, beta, t, {student_tail("t", "dof")} as p, 1000 * p as p_bonferroni from t_values)"""
+word_tests as (
+    select word, model, dof, beta, t, {student_tail("t", "dof")} as p, 1000 * p as p_bonferroni from t_values
+)"""
 
 
 def ranked_associations_of(source: str) -> str:

@@ -1,6 +1,6 @@
 """Models fitted to the review archive and the payment ledger."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +9,14 @@ from starsift.models.biases import fit_biases
 from starsift.models.factors import best_unrated_items, fit_factors
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
-from starsift.models.ridge import fit_text_ridge
+from starsift.models.ridge import fit_text_ridge, predict_outcome
 from starsift.models.segments import spending_segments
 from starsift.models.topics import topic_effects
-from starsift.operators.evaluation import split_by_time
+from starsift.operators.associations import corpus
+from starsift.operators.evaluation import prediction_errors, split_by_time
+from starsift.operators.prediction import predict_ratings
+from starsift.operators.relational import key_table, select_keys
+from starsift.operators.similarity import item_similarity, top_neighbors
 from starsift.operators.text import tokenize
 from starsift.plans.inputs import (
     HOLDOUT_START,
@@ -24,9 +28,10 @@ from starsift.plans.inputs import (
     output_folder,
     target_products,
 )
-from starsift.sources.reviews import review_names
+from starsift.sources.reviews import WORD_COLUMNS, parse_reviews, review_names
 from starsift.sources.sinks import write_result
 from starsift.sources.tables import load_table
+from starsift.workspace import materialize
 
 
 def rating_bias_model(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -55,18 +60,42 @@ def user_based_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     return predicted.withColumnsRenamed({"item": "target", "user_id": "reviewer_id"})
 
 
+def recommender_comparison(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Compare the coverage and error of all five predictors on the targets' later ratings."""
+    train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
+    targets = key_table(train, "item", target_products(spark, warehouse))
+    test = materialize(select_keys(test, "item", targets))
+    predictions = {
+        "product_mean": test.withColumnRenamed("item_mean", "predicted"),
+        "biases": fit_biases(train).predict(test),
+        "similar_products": predict_ratings(train, top_neighbors(item_similarity(train, targets))),
+        "similar_reviewers": peer_predictions(train, targets),
+        "factors": fit_factors(train).predict(test),
+    }
+    return prediction_errors(predictions, test)
+
+
 def rating_text_model(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Store a regression of ratings on all vocabulary words at once, and show its coefficients."""
     model = fit_text_ridge(archive_corpus(spark, warehouse), "overall", "verified")
     return write_result(model, output_folder(spark, output)).select("feature", "beta")
 
 
+def text_rating_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Set each new review's rating beside the one that its words suggest, to spot slips and planted stars."""
+    model = fit_text_ridge(archive_corpus(spark, warehouse), "overall", "verified")
+    reviews = parse_reviews(load_table(spark, warehouse, "review_lines", spread=True), WORD_COLUMNS)
+    docs = corpus(reviews, *WORD_COLUMNS, keep=["line_id"])
+    predicted = predict_outcome(docs, ["line_id", "overall"], "verified", model)
+    return predicted.withColumn("gap", F.col("overall") - F.col("predicted"))
+
+
 def review_polarity_classifier(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Store a classifier of favourable texts learned from the archive, and score the new reviews with it."""
     folder = output_folder(spark, output)
     reviews = load_table(spark, warehouse, "reviews", spread=True).select("overall", "review_text")
     fit_polarity(tokenize(reviews, "review_text"), "overall").save(folder)
-    return favorable_probability(delivered_texts(spark, warehouse), LogisticRegressionModel.load(folder))
+    return favorable_probability(delivered_texts(spark, warehouse), PipelineModel.load(folder))
 
 
 def review_topics(spark: SparkSession, warehouse: str) -> DataFrame:

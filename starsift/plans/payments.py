@@ -23,6 +23,13 @@ def sample_users_hash(spark: SparkSession, warehouse: str) -> DataFrame:
     return sampling.sample_keys_hash(_whole_ledger(spark, warehouse), "user_id")
 
 
+def sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Estimate the ledger's mean and deviation from 1% of the users, by the exact and the hash sampler."""
+    samples = [sampling.Sample(method, 0.01) for method in ("exact", "hash")]
+    stats = sampling.describe_samples(ledger_payments(spark, warehouse), "user_id", "amount", samples)
+    return stats.select("method", "n", "mean", "stddev")
+
+
 def delivery_amount_moments(spark: SparkSession, warehouse: str) -> DataFrame:
     """Total and describe the amounts of each delivery, to reconcile the ledger with its files."""
     return moments(ledger_payments(spark, warehouse, ["batch_no"]), "amount", ["batch_no"])

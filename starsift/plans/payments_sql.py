@@ -11,6 +11,17 @@ select txn_id, user_id, ts, amount from transaction_log where user_id in (from c
 
 SAMPLE_USERS_HASH = f"select txn_id, user_id, ts, amount from transaction_log where {key_hash()} % 100 < 1"
 
+SAMPLE_STATS = f"""
+with {PAYMENTS},
+drawn as (
+    select amount, {key_hash()} % 100 < 1 as hash,
+        dense_rank() over (order by {digest()}, user_id) <= count(distinct user_id) over () // 100 as exact
+    from payments
+)
+select method, count(amount) as n, avg(amount) as mean, stddev_pop(amount) as stddev
+from (values ('exact'), ('hash')) methods(method) left join drawn on if(method = 'exact', exact, hash)
+group by method"""
+
 DELIVERY_AMOUNT_MOMENTS = f"""
 with {PAYMENTS}
 select batch_no, count(*) as n, sum(amount) as total, sum(amount * amount) as sum_sq, avg(amount) as mean,
@@ -34,7 +45,9 @@ users as (
     select fraction, user_id, sum(amount) as total, count(*) as k
     from payments join fractions on {key_hash()} % buckets < accepted group by all
 ),
-pooled as (select *, sum(total) over (partition by fraction) / sum(k) over (partition by fraction) as pooled_mean from users)
+pooled as (
+    select *, sum(total) over (partition by fraction) / sum(k) over (partition by fraction) as pooled_mean from users
+)
 select fraction, count(user_id) as n_users, coalesce(sum(k), 0)::bigint as n, min(pooled_mean) as mean,
     sqrt((1 - fraction) * n_users / nullif(n_users - 1, 0) * sum(pow(total - pooled_mean * k, 2))) / n as std_error,
     mean - 1.96 * std_error as ci_low, mean + 1.96 * std_error as ci_high

@@ -15,7 +15,8 @@ LATEST_REVIEWS = f"""
 select asin, reviewer_id, review_id, overall, verified, unix_review_time, review_text,
     count(distinct review_id) over (partition by asin, reviewer_id) as n_versions
 from reviews where {COMPLETE_RATING}
-qualify row_number() over (partition by asin, reviewer_id order by unix_review_time desc, overall desc, review_id desc) = 1"""
+qualify row_number() over (
+    partition by asin, reviewer_id order by unix_review_time desc, overall desc, review_id desc) = 1"""
 
 _COUNTS = """count(*) as n_rows, count(distinct asin) as n_products, count(distinct reviewer_id) as n_reviewers,
     avg(rating) filter (isfinite(rating)) as mean_rating"""
@@ -81,7 +82,8 @@ weights as materialized (
     from sums
 ),
 units as materialized (
-    select asin, word, weight / sqrt(sum(weight * weight) over (partition by asin)) as weight from weights where weight > 0
+    select asin, word, weight / sqrt(sum(weight * weight) over (partition by asin)) as weight
+    from weights where weight > 0
 ),
 sims as (
     select a.asin as target, b.asin as neighbor, sum(a.weight * b.weight) as sim

@@ -18,6 +18,12 @@ def recommend(spark: SparkSession, warehouse: str) -> DataFrame:
     return review_names(prediction.recommend(archive_matrix(spark, warehouse), target_products(spark, warehouse)))
 
 
+def neighbor_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List every rating of a target's neighbours, including those too few to make a prediction."""
+    rated = prediction.neighbor_ratings(*_target_model(spark, warehouse))
+    return review_names(rated.select("target", "user_id", "neighbor", "sim", "rating"))
+
+
 def predict_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
     """Predict target ratings from similar products, beside the real rating where there is one."""
     matrix, neighbors = _target_model(spark, warehouse)

@@ -8,7 +8,8 @@ candidates as (
     from matrix join neighbors on matrix.asin = target group by reviewer_id, neighbor having count(*) >= 2
 ),
 top_products as (
-    select reviewer_id, row_number() over (partition by reviewer_id order by score desc, n_sources desc, asin)::int as rank,
+    select reviewer_id,
+        row_number() over (partition by reviewer_id order by score desc, n_sources desc, asin)::int as rank,
         asin, score, n_sources
     from candidates anti join matrix using (asin, reviewer_id) qualify rank <= 10
 )"""
@@ -25,6 +26,8 @@ test as materialized (
 
 RECOMMEND = target_ratings_of("reviews")
 
+NEIGHBOR_RATINGS = f"with {model_of()} select target, reviewer_id, neighbor, sim, rating from evidence"
+
 PREDICT_RATINGS = f"with {model_of()} from predictions"
 
 PREDICTION_EVIDENCE = f"""
@@ -35,8 +38,10 @@ from evidence join predictions using (target, reviewer_id) where observed is nul
 BASELINE_ADJUSTED_PREDICTIONS = f"""
 with {model_of()},
 means as (select asin as target, avg(rating) as target_mean from matrix group by asin)
-select target, reviewer_id, min(target_mean) + sum(sim * centered) / sum(sim) as adjusted, predicted as plain, n_neighbors
-from evidence join predictions using (target, reviewer_id) join means using (target) where observed is null group by all"""
+select target, reviewer_id, min(target_mean) + sum(sim * centered) / sum(sim) as adjusted,
+    predicted as plain, n_neighbors
+from evidence join predictions using (target, reviewer_id) join means using (target)
+where observed is null group by all"""
 
 TOP_USERS_PER_TARGET = f"""
 with {model_of()}
@@ -82,7 +87,8 @@ with {_HOLDOUT}, {_TOP_PRODUCTS},
 scored as (select reviewer_id, count(*) as n_pairs from test group by all),
 popular as (
     select reviewer_id, asin
-    from (from scored, (select asin, count(*) as n from matrix group by asin)) anti join matrix using (asin, reviewer_id)
+    from (from scored, (select asin, count(*) as n from matrix group by asin))
+        anti join matrix using (asin, reviewer_id)
     qualify row_number() over (partition by reviewer_id order by n desc, asin) <= 10
 ),
 lists as materialized (

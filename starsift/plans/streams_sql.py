@@ -19,7 +19,8 @@ _DESCRIBE = "count(amount) as n, avg(amount) as mean, stddev_pop(amount) as stdd
 
 STREAM_SAMPLE_STATS = f"""
 with {PARSED_PAYMENTS}, {FRACTIONS}
-select fraction, {_DESCRIBE} from fractions left join new_payments on {key_hash()} % buckets < accepted group by fraction"""
+select fraction, {_DESCRIBE}
+from fractions left join new_payments on {key_hash()} % buckets < accepted group by fraction"""
 
 STREAM_TRANSACTION_INGEST = f"with {PARSED_PAYMENTS} select user_id, ts, amount from new_payments"
 

@@ -7,7 +7,7 @@ the deliveries applied so far, so data and bookkeeping cannot disagree. There is
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -41,7 +41,9 @@ class VersionedTable:
         self.spark, self.folder = spark, str(folder)
         self._manifests = Location(spark, f"{folder}/_versions")
         names = self._manifests.names() if self._manifests.exists() else []
-        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=1) - 1
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        # One short of the newest, which `_latest` then finds and reads like any later version.
+        self._version = max(versions, default=1) - 1
         self._manifest = _Manifest()
 
     @property
@@ -69,7 +71,8 @@ class VersionedTable:
         reader = self.spark.read.format(manifest.format).schema(schema)
         unmerged = manifest.keys and len(paths) > 1
         if unmerged:
-            rows = reduce(DataFrame.union, (reader.load(path).withColumn("_step", F.lit(i)) for i, path in enumerate(paths)))
+            steps = (reader.load(path).withColumn("_step", F.lit(step)) for step, path in enumerate(paths))
+            rows = reduce(DataFrame.union, steps)
         else:
             rows = reader.load(paths) if paths else small_table(self.spark, [], schema)
         if only is not None:
@@ -91,8 +94,7 @@ class VersionedTable:
 
     def append(self, df: DataFrame, **marks: Any) -> None:
         """Add rows."""
-        before = self._latest()
-        self._write(df, _Manifest(format=before.format, folders=before.folders, marks=marks))
+        self._write(df, replace(self._latest(), marks=marks))
 
     def upsert(self, df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **marks: Any) -> None:
         """Insert or replace rows, writing only `df`, which has one row per key.
@@ -101,8 +103,7 @@ class VersionedTable:
         """
         if len(self._latest().folders) >= MAX_UNMERGED:
             self.replace(self.read())
-        before = self._latest()
-        self._write(df, _Manifest(format=before.format, folders=before.folders, keys=keys, order=order, marks=marks))
+        self._write(df, replace(self._latest(), keys=keys, order=order, marks=marks))
 
     def _write(self, df: DataFrame, manifest: _Manifest) -> None:
         name = f"data-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"

@@ -1,7 +1,8 @@
 """Streams of payments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def start_sample_stats(
     home: StreamHome, folder: str, fractions: Sequence[float], key_index: int = USER_FIELD, seed: int = DEFAULT_SEED
 ) -> RunningStream:
     """Publish `stream_sample_stats` of the payment files in `folder` after every batch."""
-    stats = stream_sample_stats(stream_transactions(home.spark, folder, key_index), "user_id", "amount", fractions, seed)
+    payments = stream_transactions(home.spark, folder, key_index)
+    stats = stream_sample_stats(payments, "user_id", "amount", fractions, seed)
     home.pin(fractions=list(fractions), seed=seed, key_index=key_index)
     table = home.table(stats.schema)
     return home.start(stats, "complete", table, lambda estimate, _: table.replace(estimate))
@@ -65,6 +67,7 @@ def start_daily_sample_stats(
     usable = require_fields(payments, ["user_id", "ts", "amount"], keep=["txn_id"])
     days = (
         sample_keys_hash(usable, "user_id", fraction, seed)
+        .mapInArrow(_without_nearby_copies, usable.schema)
         .dropDuplicates(["txn_id"])
         .groupBy(F.col("ts").cast("date").alias("day"))
         .agg(*describe("amount"))
@@ -73,7 +76,9 @@ def start_daily_sample_stats(
     return home.start_upserts(days.select("day", "n", *denoised("mean", "stddev")), ["day"])
 
 
-def start_user_reservoir(home: StreamHome, payments: DataFrame, size: int = 100, seed: int = DEFAULT_SEED) -> RunningStream:
+def start_user_reservoir(
+    home: StreamHome, payments: DataFrame, size: int = 100, seed: int = DEFAULT_SEED
+) -> RunningStream:
     """Keep moments of the `size` users with the lowest lottery tickets; read them with `reservoir_stats`.
 
     The ticket needed to get in only ever falls, so a user who is in the sample has been in it since
@@ -102,3 +107,9 @@ def reservoir_stats(reservoir: DataFrame, size: int = 100, seed: int = DEFAULT_S
     """The table of `start_user_reservoir` as rank, user_id, n, mean and stddev."""
     ranked = top_k(finish_moments(reservoir), [lottery_ticket("user_id", seed)], size)
     return ranked.select("rank", "user_id", "n", *denoised("mean", "stddev"))
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch; on a stream, Spark would send all copies of a row to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -24,7 +24,9 @@ def start_latest_ratings(home: StreamHome, review_lines: DataFrame) -> RunningSt
     return home.start(reviews, "append", table, lambda batch, _: store_ratings(table, batch))
 
 
-def start_rating_checks(home: StreamHome, review_lines: DataFrame, matrix: DataFrame, neighbors: DataFrame) -> RunningStream:
+def start_rating_checks(
+    home: StreamHome, review_lines: DataFrame, matrix: DataFrame, neighbors: DataFrame
+) -> RunningStream:
     """Append each arriving rating, with the n_neighbors and `expected` rating of a stored model."""
     origin = [name for name in review_lines.columns if name != "line"]
     complete = require_fields(parse_reviews(review_lines, RATING_COLUMNS), RATING_COLUMNS, keep=origin)
@@ -41,9 +43,9 @@ def start_rating_checks(home: StreamHome, review_lines: DataFrame, matrix: DataF
 def start_product_support(home: StreamHome, reviews: DataFrame, min_raters: int = MIN_RATERS) -> RunningStream:
     """Keep each product's n_raters, mean_rating and the first batch_no at which it had `min_raters`.
 
-    A product also stores its `cohorts`: its raters and their ratings, summed by the delivery that each
-    rater first came in. A batch takes its pairs' old values out of those sums and puts the new ones
-    in, so even the hottest product is updated without regrouping its history.
+    A product also stores up to `min_raters` `cohorts`: its raters and their ratings, summed by the
+    delivery that each rater first came in. A batch takes its pairs' old values out of those sums and
+    puts the new ones in, so even the hottest product is updated without regrouping its history.
     """
     usable = require_fields(reviews, RATING_COLUMNS, keep=["batch_no"])
     home.pin(min_raters=min_raters)
@@ -74,16 +76,22 @@ def _pair_states(reviews: DataFrame) -> DataFrame:
 
 
 def _support(cohort_changes: DataFrame, min_raters: int) -> DataFrame:
-    cohorts = cohort_changes.groupBy("asin", "batch_no").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    so_far = F.sum("n").over(Window.partitionBy("asin").orderBy("batch_no"))
+    """Support can only move earlier, so later cohorts are folded into the one that reached it."""
+    sums = [F.sum("n").alias("n"), F.sum("total").alias("total")]
+    product = Window.partitionBy("asin")
     return (
-        cohorts.where("n > 0")
-        .withColumn("supported", so_far >= min_raters)
+        cohort_changes.groupBy("asin", "batch_no")
+        .agg(*sums)
+        .withColumn("supported", F.sum("n").over(product.orderBy("batch_no")) >= min_raters)
+        .withColumn("since", F.min(F.when(F.col("supported"), F.col("batch_no"))).over(product))
+        .groupBy("asin", "since", F.least("batch_no", "since").alias("batch_no"))
+        .agg(*sums)
+        .where("n > 0")
         .groupBy("asin")
         .agg(
             F.expr("sum(n) as n_raters"),
             F.expr("sum(total) / sum(n) as mean_rating"),
-            F.expr("min(batch_no) filter (where supported) as supported_since"),
+            F.expr("min(since) as supported_since"),
             F.expr("collect_list(struct(batch_no, n, total)) as cohorts"),
         )
     )

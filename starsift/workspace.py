@@ -8,10 +8,10 @@ from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 
 class Size(NamedTuple):
@@ -21,7 +21,7 @@ class Size(NamedTuple):
     bytes: int
 
 
-_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, Size | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,44 +45,52 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
-    """Compute `df` once, keep it in the shared folder and note its size. A second call is free.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once, checkpoint it in the shared folder and note its size. A second call is free."""
+    return df if is_materialized(df) else materialize_with(df)[0]
 
-    A checkpoint inherits the optimizer's size estimate, which grows without bound in a loop that
-    joins a result to itself. Such loops pass `as_table` to start afresh from a Parquet table.
+
+def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `df`, and evaluate numeric `aggregates` over all its rows in the same pass.
+
+    The values come back together with those of any named `observe` step that `df` was built on.
     """
-    return df if df in _sizes else materialize_with(df, {}, as_table)[0]
-
-
-def materialize_with(
-    df: DataFrame, aggregates: dict[str, Column], as_table: bool = False
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `df`, and evaluate `aggregates` over all its rows in the same pass."""
-    spark = df.sparkSession
-    observation = Observation()
-    metrics = aggregates | {"_rows": F.count("*"), "_bytes": F.expr(f"sum({_row_bytes(df.schema)})")}
-    observed = df.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    if as_table:
-        path = scratch_folder(spark, "table")
-        observed.write.parquet(path)
-        result = spark.read.schema(df.schema).parquet(path)
-    else:
-        shared_folder(spark)
-        result = observed.checkpoint()
-    values = observation.get
-    _sizes[result] = Size(values.pop("_rows"), values.pop("_bytes") or 0)
+    shared_folder(df.sparkSession)
+    metrics = [*_size_metrics(df.schema), *(metric.alias(name) for name, metric in aggregates.items())]
+    observed = df.observe("materialized", *metrics)
+    result = observed.checkpoint()
+    values = _observed_values(observed)
+    _sizes[result] = Size(values.pop("_rows"), values.pop("_bytes"))
     return result, values
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, through a Parquet table, for loops that join a result to itself.
+
+    A checkpoint inherits the optimizer's size estimate, whose digits would double with every iteration.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _sizes[result] = None
+    return result
+
+
+def is_materialized(df: DataFrame) -> bool:
+    return df in _sizes
+
+
 def size_of(df: DataFrame) -> Size:
-    """The size of a DataFrame that `materialize` returned."""
+    """The size of a materialized DataFrame."""
+    if _sizes[df] is None:
+        _sizes[df] = Size(*df.agg(*_size_metrics(df.schema)).first())
     return _sizes[df]
 
 
 def renamed(df: DataFrame, *names: str) -> DataFrame:
     """`df.toDF(*names)`, which still counts as materialized if `df` does."""
     result = df.toDF(*names)
-    if df in _sizes:
+    if is_materialized(df):
         _sizes[result] = _sizes[df]
     return result
 
@@ -94,11 +102,28 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the size of a row: one word per field, plus the contents of variable-length fields."""
-    contents = [
-        f"coalesce(octet_length(cast(`{field.name}` as string)), 0)"
-        for field in schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-    ]
-    return " + ".join([f"{8 * (len(schema) + 1)}L", *contents])
+def _size_metrics(schema: StructType) -> list[Column]:
+    """A row takes one word per field, plus the contents of its variable-length fields."""
+    parts = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        match field.dataType:
+            case ArrayType(elementType=NumericType()):
+                parts.append(f"8 * coalesce(array_size(`{field.name}`), 0)")
+            case StringType() | BinaryType():
+                parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
+            case ArrayType() | MapType() | StructType():
+                parts.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+    return [F.expr("count(*) as _rows"), F.expr(f"coalesce(sum({' + '.join(parts)}), 0) as _bytes")]
+
+
+def _observed_values(executed: DataFrame) -> dict[str, Any]:
+    """Read named observations from the finished query.
+
+    An `Observation` object would wait for a listener event that a busy cluster may drop, and in Spark 4.1
+    it leaves the session unserializable, which breaks the caller's MLlib models.
+    """
+    values, rows = {}, executed._jdf.queryExecution().observedMetrics().valuesIterator()
+    while rows.hasNext():
+        row = rows.next()
+        values |= {name: row.get(position) for position, name in enumerate(row.schema().fieldNames())}
+    return values

@@ -68,7 +68,7 @@ def assert_rows(actual, expected, tolerance: float = 1e-7) -> None:
 def assert_matches_sql(result: DataFrame, warehouse: str, statement: str) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB statement."""
     actual, expected = result.toArrow(), run_sql(warehouse, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, expected)
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from starsift.operators.dense import least_squares
@@ -10,7 +11,8 @@ from tests.support import assert_rows, sql_frame
 
 
 def dense_table(spark, rows):
-    return small_table(spark, [("M", i, list(row)) for i, row in enumerate(rows)], "label string, i long, cells array<double>")
+    numbered = [("M", i, list(row)) for i, row in enumerate(rows)]
+    return small_table(spark, numbered, "label string, i long, cells array<double>")
 
 
 def coordinates(spark, rows):
@@ -41,7 +43,7 @@ def test_stored_singular_vectors_match_numpy(spark, any_warehouse, tmp_path):
     values = algebra.matrix_singular_values(spark, any_warehouse, output=str(tmp_path))
     assert_rows(values, zip(range(1, 6), sigmas, sigmas**2 / (sigmas**2).sum()), tolerance=1e-9)
     left, right = (
-        spark.read.parquet(str(tmp_path / side)).toPandas().pivot_table("v", axis.name, "rank").reindex(axis, fill_value=0).to_numpy()
+        pd.read_parquet(tmp_path / side).pivot_table("v", axis.name, "rank").reindex(axis, fill_value=0).to_numpy()
         for side, axis in [("left", matrix.index), ("right", matrix.columns)]
     )
     np.testing.assert_allclose([left.T @ left, right.T @ right], [np.eye(5)] * 2, atol=1e-8)
@@ -67,7 +69,8 @@ def test_singular_values_of_hard_matrices(spark, matrix):
 
 
 def test_least_squares_matches_numpy(spark, any_warehouse):
-    both = "select a.cells as a, b.cells as b from dense_rows a join dense_rows b using (i) where a.label = 'A' and b.label = 'B'"
+    both = """select a.cells as a, b.cells as b from dense_rows a join dense_rows b using (i)
+        where a.label = 'A' and b.label = 'B'"""
     rows = sql_frame(any_warehouse, both)
 
     def standardized(lists):
@@ -80,7 +83,8 @@ def test_least_squares_matches_numpy(spark, any_warehouse):
     (a_cols, a), (b_cols, b) = standardized(rows.a), standardized(rows.b)
     betas, errors, *_ = np.linalg.lstsq(a, b)
     expected = [
-        (b_cols[j], a_cols[i], betas[i, j], 1 - errors[j] / len(a), len(a) - len(a_cols) - 1) for i, j in np.ndindex(betas.shape)
+        (b_cols[j], a_cols[i], betas[i, j], 1 - errors[j] / len(a), len(a) - len(a_cols) - 1)
+        for i, j in np.ndindex(betas.shape)
     ]
     assert_rows(algebra.least_squares_fit(spark, any_warehouse), expected)
 

@@ -13,7 +13,7 @@ from starsift.workspace import small_table
 
 
 def evaluate(spark, expression, values, kind):
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"v {kind}").select(expression).collect()]
+    return [row[0] for row in small_table(spark, zip(values), f"v {kind}").select(expression).collect()]
 
 
 def test_tokens(spark):
@@ -31,7 +31,7 @@ def test_tokens(spark):
 
 def test_words_and_strip_agree_with_python(spark):
     spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-    texts = [f"{space}Red,{space}{space}ΟΔΟΣ{space}İ{space}" for space in [*spaces, "​", "﻿", "\x00"]]
+    texts = [f"{space}Red,{space}{space}ΟΔΟΣ{space}İ{space}" for space in [*spaces, "\u200b", "\ufeff", "\x00"]]
     assert evaluate(spark, words("v"), texts, "string") == [text.lower().split() for text in texts]
     assert evaluate(spark, strip("v"), texts, "string") == [text.strip() for text in texts]
 
@@ -74,7 +74,8 @@ def test_hash_sample_keeps_every_digit_of_the_fraction(spark):
     keys = [str(number) for number in range(2000)]
     hashes = [int(hashlib.md5(f"7:{key}".encode()).hexdigest()[:8], 16) for key in keys]
     assert evaluate(spark, hash_bucket("v", 1000, seed=7), keys, "string") == [value % 1000 for value in hashes]
-    assert evaluate(spark, in_hash_sample("v", 0.025, seed=7), keys, "string") == [value % 1000 < 25 for value in hashes]
+    sampled = evaluate(spark, in_hash_sample("v", 0.025, seed=7), keys, "string")
+    assert sampled == [value % 1000 < 25 for value in hashes]
     assert evaluate(spark, in_hash_sample("v", 1.0), ["", None], "string") == [True, None]
 
 

@@ -78,7 +78,8 @@ def test_ingest_takes_each_delivery_once_and_makes_up_for_a_stop(spark, tmp_path
 def test_late_and_repeated_deliveries_leave_newer_ratings(spark, tmp_path):
     table = VersionedTable(spark, tmp_path / "ratings")
     for batch_no, rating, time in [(1, 2, 20), (2, 5, 10), (3, 3, 20), (4, 1, 20)]:
-        refresh.merge_rating_deliveries(table, deliver(tmp_path / "in", batch_no, [review_line(rating=rating, time=time)]))
+        landing = deliver(tmp_path / "in", batch_no, [review_line(rating=rating, time=time)])
+        refresh.merge_rating_deliveries(table, landing)
     refresh.merge_rating_deliveries(table, str(tmp_path / "in"))
     assert (table.version, table.read().collect()) == (4, [("p", "u", 3, 20)])
 
@@ -89,10 +90,12 @@ def test_a_refresh_without_news_leaves_the_published_table(spark, awkward_wareho
     refresh.publish_recommendations(published, ratings, ["p3", "p4"])
     refresh.merge_rating_deliveries(ratings, landing_folder(spark, awkward_warehouse, "review_lines"))
     changes = refresh.publish_recommendations(published, ratings, ["p3"])
-    assert_rows(published.read(), changes.where("change != 'removed'").select("item", "user_id", "new_rating", "new_predicted"))
+    remaining = changes.where("change != 'removed'")
+    assert_rows(published.read(), remaining.select("item", "user_id", "new_rating", "new_predicted"))
 
     version = published.version
-    assert refresh.publish_recommendations(published, ratings, ["p3"]).select("change").distinct().collect() == [("same",)]
+    again = refresh.publish_recommendations(published, ratings, ["p3"])
+    assert again.select("change").distinct().collect() == [("same",)]
     assert published.version == version
 
 
@@ -119,7 +122,8 @@ def test_user_moments_fold_in_each_delivery_once(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
 def test_a_new_export_replaces_the_old_one(spark, tmp_path, file_format):
-    matrix = small_table(spark, [("p", "b", 1), ("p", "a", 2), ("q", "a", 3)], "item string, user_id string, rating double")
+    ratings = [("p", "b", 1), ("p", "a", 2), ("q", "a", 3)]
+    matrix = small_table(spark, ratings, "item string, user_id string, rating double")
     export_matrix(matrix, str(tmp_path))
     folder = export_matrix(matrix.where("item = 'p'"), str(tmp_path), file_format)
     assert spark.read.load(folder, file_format).count() == 1
@@ -133,7 +137,8 @@ def test_command_line_samples_a_file(spark, tmp_path, capsys):
 
 
 def test_command_line_recommends_for_a_target_file(spark, awkward_warehouse, tmp_path):
-    reviews, targets = landing_folder(spark, awkward_warehouse, "review_lines"), deliver(tmp_path / "targets", 1, ["p3"])
+    reviews = landing_folder(spark, awkward_warehouse, "review_lines")
+    targets = deliver(tmp_path / "targets", 1, ["p3"])
     main(["recommend", reviews, "--targets-file", targets, "--output", f"{tmp_path}/out", "--format", "json"])
     rows = [json.loads(line) for file in tmp_path.glob("out/*.json") for line in file.read_text().splitlines()]
     assert {(row["asin"], row["is_predicted"]) for row in rows} == {("p3", False), ("p3", True)}
@@ -145,7 +150,9 @@ def test_command_line_stores_a_named_query(spark, warehouse, tmp_path, name):
     assert pq.read_table(tmp_path / "out").num_rows > 0
 
 
-@pytest.mark.parametrize("arguments", [[], ["recommend", "reviews", "--output", "out"], ["associate"], ["sample", "in", "1.5"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["recommend", "reviews", "--output", "out"], ["associate"], ["sample", "in", "1.5"]]
+)
 def test_command_line_stops_on_bad_arguments(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import fits_broadcast, lookup_join, repeated_lookup, tiled_join, with_totals
-from starsift.operators.ranking import number_rows, top_k
+from starsift.operators.ranking import number_rows, running, top_k
 from starsift.workspace import materialize, small_table
 from tests.support import assert_rows, plan_of
 
@@ -12,7 +12,8 @@ from tests.support import assert_rows, plan_of
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, a third of them with key 0, and some with a null key."""
-    return spark.range(30_000).selectExpr("id", "case when id % 3 = 0 then 0 when id % 100 != 1 then id % 5000 end as key")
+    key = "case when id % 3 = 0 then 0 when id % 100 != 1 then id % 5000 end as key"
+    return spark.range(30_000).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -32,7 +33,8 @@ def largest_share(df):
 def test_lookup_join_equals_a_null_safe_join(spark, skewed, how, large, request):
     if large:
         request.getfixturevalue("as_if_large")
-    lookup = small_table(spark, [(0, "hot"), (0, "hot again"), (2, "cold"), (None, "null"), (-1, "unused")], "key int, name string")
+    names = [(0, "hot"), (0, "hot again"), (2, "cold"), (None, "null"), (-1, "unused")]
+    lookup = small_table(spark, names, "key int, name string")
     plain = skewed.join(lookup.toDF("other", "name"), F.expr("key <=> other"), how).drop("other")
     assert_rows(lookup_join(skewed, lookup, ["key"], how), plain)
 
@@ -79,6 +81,11 @@ def test_rows_are_numbered_across_ranges(skewed, fixed_partitions):
     assert [row.position for row in numbered.orderBy(F.desc("key"), "id").collect()] == list(range(1, 30_001))
 
 
+def test_running_aggregates_carry_over_ranges(skewed, fixed_partitions):
+    sums = running(skewed.select("id"), ["id"], "id", F.sum, "total")
+    assert_rows(sums, [(number, number * (number + 1) // 2) for number in range(30_000)])
+
+
 def test_top_k_cuts_groups_before_the_shuffle(skewed):
     best = top_k(skewed, [F.desc("id")], 2, by=["key"])
     assert_rows(best.where("key = 0"), [(29_997, 0, 1), (29_994, 0, 2)])

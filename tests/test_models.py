@@ -15,7 +15,7 @@ from starsift.models.topics import topic_effects
 from starsift.operators.evaluation import split_by_time
 from starsift.plans import associations_sql, models, ratings_sql
 from starsift.plans.inputs import HOLDOUT_START, archive_corpus, archive_log, archive_matrix, target_products
-from starsift.plans.inputs_sql import PARSED_REVIEWS, PAYMENTS
+from starsift.plans.inputs_sql import PARSED_REVIEWS, PAYMENTS, corpus_of
 from starsift.workspace import small_table
 from tests.support import assert_rows, run_sql, sql_frame, word_matrix
 
@@ -76,7 +76,8 @@ def test_peers_improve_on_biases_for_later_ratings(spark, warehouse):
     train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     targets = target_products(spark, warehouse)
     with_peers, biases_only = (
-        peer_predictions(train, targets, **options).join(test, ["item", "user_id"]).toPandas() for options in ({}, {"shrinkage": 1e9})
+        peer_predictions(train, targets, **options).join(test, ["item", "user_id"]).toPandas()
+        for options in ({}, {"shrinkage": 1e9})
     )
     assert len(with_peers) >= 0.9 * test.join(targets.toDF("item"), "item", "left_semi").count()
     assert rmse(with_peers, "predicted") < 0.99 * rmse(biases_only, "predicted") < rmse(with_peers, "item_mean")
@@ -91,6 +92,15 @@ def test_peers_predict_only_unrated_targets(spark, awkward_warehouse, as_if_larg
     assert result.predicted.between(matrix.rating.min(), matrix.rating.max()).all()
 
 
+def test_comparison_scores_all_predictors_on_the_same_pairs(spark, warehouse):
+    report = models.recommender_comparison(spark, warehouse).toPandas().set_index("method")
+    test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START).test.toPandas()
+    test = test[test.item.isin(sql_frame(warehouse, "from targets").asin)]
+    assert set(report.n_test) == {len(test)} and report.n_predicted.between(1, len(test)).all()
+    assert report.rmse.product_mean == pytest.approx(rmse(test, "item_mean"))
+    assert report.rmse.factors < report.rmse.biases < report.rmse.product_mean
+
+
 def test_text_ridge_equals_a_dense_fit_and_scores_from_its_table(spark, any_warehouse, tmp_path):
     x, y, verified = word_matrix(any_warehouse)
     x = x.assign(**{"[verified]": verified})
@@ -100,16 +110,24 @@ def test_text_ridge_equals_a_dense_fit_and_scores_from_its_table(spark, any_ware
     folder = str(tmp_path / "model")
     assert_rows(models.rating_text_model(spark, any_warehouse, folder), zip(x.columns, betas))
     docs = archive_corpus(spark, any_warehouse).withColumn("doc", F.monotonically_increasing_id())
-    predicted = predict_outcome(docs, "doc", "verified", spark.read.parquet(folder)).toPandas().predicted
+    predicted = predict_outcome(docs, ["doc"], "verified", spark.read.parquet(folder)).toPandas().predicted
     np.testing.assert_allclose(np.sort(predicted), np.sort(y.mean() + y.std() * z @ betas))
 
 
+def test_words_explain_much_of_new_ratings(spark, warehouse):
+    gaps = models.text_rating_gaps(spark, warehouse).toPandas()
+    usable = sql_frame(warehouse, f"with {PARSED_REVIEWS}, {corpus_of('parsed_reviews')} select line_id from docs")
+    assert sorted(gaps.line_id) == sorted(usable.line_id)
+    assert (gaps.gap**2).mean() < 0.8 * gaps.overall.var()
+
+
 def test_polarity_ranks_as_well_as_the_lexicon_and_is_calibrated(spark, warehouse):
     lexicon = sql_frame(warehouse, associations_sql.LEXICON_REVIEW_SCORES)
     scores = models.review_polarity_classifier(spark, warehouse).toPandas()
     assert sorted(scores.line_id) == sorted(lexicon.line_id) and scores.p_favorable.between(0, 1).all()
 
-    labels = f"with {PARSED_REVIEWS} select line_id, overall >= 4 as good from parsed_reviews where overall <= 2 or overall >= 4"
+    labels = f"""with {PARSED_REVIEWS}
+        select line_id, overall >= 4 as good from parsed_reviews where overall <= 2 or overall >= 4"""
     judged = scores.merge(lexicon).merge(sql_frame(warehouse, labels))
 
     def area_under_curve(column):
@@ -151,7 +169,8 @@ def test_segments_are_stable_and_tighter_than_slices_by_mean(spark, any_warehous
     def distances(labels):
         return np.array([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(5)])
 
-    segments, slices, everyone = users.segment.to_numpy(), np.arange(len(users)) * 5 // len(users), np.arange(len(users))
+    everyone = np.arange(len(users))
+    segments, slices = users.segment.to_numpy(), everyone * 5 // len(users)
     assert set(segments) == set(range(5))
     assert (distances(segments).argmin(axis=0) == segments).mean() >= 0.99
     assert distances(segments)[segments, everyone].sum() <= distances(slices)[slices, everyone].sum()

@@ -57,12 +57,15 @@ def test_recommend_keeps_real_ratings_and_sorts(matrix):
 
 
 def test_ids_may_be_numbers_and_times_dates(log):
-    typed = log.selectExpr("ascii(item) as part", "int(right(user_id, 1)) as customer", "int(rating) as stars", "date_from_unix_date(time) as day")
+    typed = log.selectExpr("ascii(item)", "int(right(user_id, 1))", "int(rating)", "date_from_unix_date(time)")
+    typed = typed.toDF("part", "customer", "stars", "day")
     matrix = utility_matrix(typed, "part", "customer", "stars", "day", min_raters=3, min_items=2)
     assert recommend(matrix, [ord("T")]).collect()[-1] == (ord("T"), 4, 3.053, True)
 
 
-@pytest.mark.parametrize(("min_common", "withhold", "heavy"), [(2, 0, 0), (2, 1, 0), (2, 1, 12), (30, 29, 0), (30, 10, 11)])
+@pytest.mark.parametrize(
+    ("min_common", "withhold", "heavy"), [(2, 0, 0), (2, 1, 0), (2, 1, 12), (30, 29, 0), (30, 10, 11)]
+)
 def test_withholding_heavy_users_never_changes_a_score(spark, awkward_warehouse, min_common, withhold, heavy):
     matrix = archive_matrix(spark, awkward_warehouse)
     expected = item_similarity(matrix, matrix.select("item"), min_common).where("target < neighbor")
@@ -78,7 +81,8 @@ def test_a_user_who_rated_everything_pairs_nothing(spark, monkeypatch):
         return pair_sums(centered)
 
     monkeypatch.setattr(similarity, "_pair_sums", counting)
-    matrix = spark.range(20_000).selectExpr("id as item", "inline(array((-1L, 5d), (id div 2, 1d))) as (user_id, rating)")
+    raters = "inline(array((-1L, 5d), (id div 2, 1d))) as (user_id, rating)"
+    matrix = spark.range(20_000).selectExpr("id as item", raters)
     scores = catalogue_similarity(matrix).groupBy(F.round("sim", 9), "n_common").count()
     assert scores.collect() == [(1, 2, 10_000)]
     assert pairs_met == [10_000]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starsift.operators.associations import corpus, top_associations, within_group_associations, word_tests
 from starsift.operators.regression import false_discovery_rates, grouped_ols, grouped_ols_controlled
 from starsift.operators.text import relative_frequency, top_vocabulary
+from starsift.operators.word_sums import most_frequent, word_sums
 from starsift.plans import associations
 from starsift.plans.inputs import archive_corpus
 from starsift.workspace import small_table
@@ -25,7 +26,7 @@ UNUSABLE = [(None, "good", True), (1, None, True), (1, "good", None), (1, ":)",
 
 def fit_words(spark, reviews):
     table = small_table(spark, reviews, "y double, text string, c boolean")
-    return word_tests(corpus(table, "text", "y", "c"), "y", "c")
+    return word_tests(word_sums(corpus(table, "text", "y", "c"), "y", "c"))
 
 
 def test_word_tests_give_known_figures(spark):
@@ -53,17 +54,23 @@ def test_a_constant_control_voids_only_the_controlled_model(spark):
 
 
 def test_constant_perfect_and_collinear_words(spark):
-    tests = fit_words(spark, [(5, "it is good", True), (1, "it is bad", False)] * 7).select("word", "model", "beta", "t")
+    reviews = [(5, "it is good", True), (1, "it is bad", False)] * 7
+    tests = fit_words(spark, reviews).select("word", "model", "beta", "t")
     assert_rows(
         tests.where("word in ('it', 'good')"),
-        [("it", "plain", None, None), ("it", "controlled", None, None), ("good", "plain", 1.0, None), ("good", "controlled", None, None)],
+        [
+            ("it", "plain", None, None),
+            ("it", "controlled", None, None),
+            ("good", "plain", 1.0, None),
+            ("good", "controlled", None, None),
+        ],
     )
 
 
 def test_sparse_sums_equal_regressions_on_dense_features(spark, awkward_warehouse):
     docs = archive_corpus(spark, awkward_warehouse)
     dense = relative_frequency(docs, top_vocabulary(docs, 30), dense=True)
-    sparse = word_tests(docs, "overall", "verified", 30)
+    sparse = word_tests(most_frequent(word_sums(docs, "overall", "verified"), 30))
     plain = grouped_ols(dense, "word", "rel_freq", "overall").drop("n")
     controlled = grouped_ols_controlled(dense, "word", "rel_freq", "overall", "verified").drop("n")
     assert_rows(sparse.where("model = 'plain'").select(plain.columns), plain)
@@ -90,7 +97,8 @@ def test_false_discovery_rates_equal_the_serial_procedure(spark):
 def test_shifting_one_product_leaves_within_product_betas_alone(spark, awkward_warehouse):
     docs = archive_corpus(spark, awkward_warehouse, ["asin"])
     shifted = docs.withColumn("overall", F.expr("overall + if(asin = 'p0', 100, 0)"))
-    before, after = (within_group_associations(table, "overall", "asin").drop("beta_pooled") for table in (docs, shifted))
+    before = within_group_associations(docs, "overall", "asin").drop("beta_pooled")
+    after = within_group_associations(shifted, "overall", "asin").drop("beta_pooled")
     assert_rows(after, before)
 
 

@@ -19,7 +19,7 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def values(spark):
-    return small_table(spark, [("a", 1.0), ("a", 3.0), ("b", 0.1), ("b", 0.1), ("b", 0.1), (None, 2.0)], "key string, v double")
+    return small_table(spark, [("a", 1.0), ("a", 3.0), *[("b", 0.1)] * 3, (None, 2.0)], "key string, v double")
 
 
 def test_require_fields_treats_non_finite_numbers_as_missing(spark):
@@ -66,7 +66,7 @@ def test_moments_divide_by_n(values):
 
 def test_merged_moments_stay_precise_for_large_close_values(spark):
     amounts = 1e9 + np.random.default_rng(1).normal(size=100)
-    old, new = (partial_moments(small_table(spark, zip(part), "v double"), "v") for part in (amounts[:30], amounts[30:]))
+    old, new = (partial_moments(small_table(spark, zip(part), "v double"), "v") for part in np.split(amounts, [30]))
     assert finish_moments(merge_moments(old, new, [])).first().stddev == pytest.approx(amounts.std(), rel=1e-6)
 
 
@@ -92,5 +92,6 @@ def test_set_difference(spark):
 
 
 def test_overlaps_include_empty_sets(spark):
-    lists = small_table(spark, [("R", ["x", "x", None]), ("S", []), (None, ["x"])], "label string, elements array<string>")
+    rows = [("R", ["x", "x", None]), ("S", []), (None, ["x"])]
+    lists = small_table(spark, rows, "label string, elements array<string>")
     assert_rows(overlaps(memberships(lists)), [("R", "S", 0, 1, 0), ("S", "R", 0, 0, 1)])

@@ -52,7 +52,8 @@ def test_distinct_user_estimates(spark, any_warehouse):
     estimates = payments.approx_distinct_users(spark, any_warehouse).collect()
     assert {row.batch_no: row.n_rows for row in estimates} == log.groupby("batch_no").size().to_dict()
     for row in estimates:
-        for estimate, rows in [(row.users, log.batch_no == row.batch_no), (row.users_so_far, log.batch_no <= row.batch_no)]:
+        this, so_far = log.batch_no == row.batch_no, log.batch_no <= row.batch_no
+        for estimate, rows in [(row.users, this), (row.users_so_far, so_far)]:
             truth = log.user_id[rows].nunique()
             assert estimate == pytest.approx(truth, rel=0.05, abs=2 if truth else 0)
 

@@ -30,10 +30,12 @@ WELL_FORMED = {
     '{"s": {"twice": 1, "twice": 2}, "n": 1}': (None, None, 1, None),
 }
 MALFORMED = [
-    *["", "  ", "null", "5", '"text"', "[]", '[{"n": 1}]', '{"n": 1', "{'n': 1}", '{"n": 1,}', '{"n": 01}', '{"d": NaN}'],
+    *["", "  ", "null", "5", '"text"', "[]", '[{"n": 1}]'],
+    *['{"n": 1', "{'n': 1}", '{"n": 1,}', '{"n": 01}', '{"d": NaN}'],
     *['{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1}]}', '{"n": 1}],"more":[2'],
     *['{"d": [4,,], "n": 1}', '{"s": "\\u0", "n": 1}', '{"s": "raw\ttab"}', '{"other": "\\q", "n": 1}'],
 ]
+BAD_AMOUNTS = ["", "NaN", "1e999", "12d", "0x1p3", '"5"', "٥", "1 2"]
 
 
 def lines_table(spark, lines):
@@ -69,7 +71,7 @@ def test_payment_lines(spark):
         "1,2024-02-30 10:00:00,,-.5": ("loaded", "", None, -0.5),
         '1,2024-3-1 10:00:00,"a,b",5.': ("loaded", '"a', None, 5.0),
         **dict.fromkeys(["", "1,t,5"], ("too_few_fields", *rejected)),
-        **{f"1,t,u,{amount}": ("bad_amount", *rejected) for amount in ["", "NaN", "1e999", "12d", "0x1p3", '"5"', "٥", "1 2"]},
+        **{f"1,t,u,{amount}": ("bad_amount", *rejected) for amount in BAD_AMOUNTS},
     }
     assert_rows(parse_payments(lines_table(spark, cases)), [(line, *fields) for line, fields in cases.items()])
 
@@ -81,7 +83,8 @@ def test_the_user_field_can_be_anywhere(spark, tmp_path):
 
 def test_deliveries_round_trip(spark, tmp_path):
     rows = [(1, 1, ""), (2, 1, " tab\there "), (3, 10, "é😀 "), (4, 2, "x")]
-    landing = write_deliveries(small_table(spark, rows, "line_id long, batch_no int, line string"), f"{tmp_path}/in", True)
+    lines = small_table(spark, rows, "line_id long, batch_no int, line string")
+    landing = write_deliveries(lines, f"{tmp_path}/in", numbered=True)
     assert list_deliveries(spark, landing) == [1, 2, 10]
     assert_rows(read_deliveries(spark, landing, only=[1, 10], numbered=True), rows[:3])
 

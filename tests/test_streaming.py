@@ -91,13 +91,20 @@ def test_user_reservoir(spark, feed):
 
 
 def test_word_count(spark, feed):
-    result = feed.run("documents", lambda: text.start_word_count(feed.home, stream_table(spark, feed.tables, "documents")))
+    def start():
+        return text.start_word_count(feed.home, stream_table(spark, feed.tables, "documents"))
+
+    result = feed.run("documents", start)
     feed.check(result, streams_sql.STREAM_WORD_COUNT)
 
 
 def test_word_associations(spark, feed):
     vocab = top_vocabulary(archive_corpus(spark, feed.source))
-    result = feed.run("review_lines", lambda: text.start_word_associations(feed.home, stream_lines(spark, feed.files), vocab))
+
+    def start():
+        return text.start_word_associations(feed.home, stream_lines(spark, feed.files), vocab)
+
+    result = feed.run("review_lines", start)
     feed.check(result, streams_sql.STREAM_WORD_ASSOCIATIONS)
 
 

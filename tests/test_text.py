@@ -11,7 +11,8 @@ WORD_COUNTS = [("red", 3), ("fish,", 1), ("blue", 1), ("fish", 1)]
 
 @pytest.fixture
 def documents(spark):
-    return small_table(spark, [(1, "Red fish, blue fish"), (2, "  red\tRED "), (3, ""), (4, None)], "id long, text string")
+    rows = [(1, "Red fish, blue fish"), (2, "  red\tRED "), (3, ""), (4, None)]
+    return small_table(spark, rows, "id long, text string")
 
 
 def test_word_count(documents):
@@ -40,7 +41,8 @@ def test_relative_frequency_divides_by_distinct_tokens(spark, documents):
 
 
 def test_a_very_long_text_is_counted_to_its_end(spark):
-    text = spark.range(1).selectExpr("array_join(transform(sequence(1, 300000), i -> concat('w', i % 50000 + id)), ' ') as text")
+    text = small_table(spark, [(" ".join(f"w{number % 50_000}" for number in range(300_000)),)], "text string")
+    text = text.repartition(1)
     assert term_counts(tokenize(text, "text")).agg(F.count("*"), F.min("n"), F.max("n")).first() == (50_000, 6, 6)
 
 
@@ -78,4 +80,5 @@ def test_the_combiner_shrinks_a_hot_key_before_the_shuffle(spark):
         return len(values), sum(values)
 
     ones = spark.range(0, 100_000, 1, 4).selectExpr("'hot' as key", "1L as v")
-    assert_rows(reduce_by_key(ones, "key", count_values, "seen long, total long", lambda key, values: sum(values)), [(4, 100_000)])
+    reduced = reduce_by_key(ones, "key", count_values, "seen long, total long", lambda key, values: sum(values))
+    assert_rows(reduced, [(4, 100_000)])

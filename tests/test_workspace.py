@@ -4,15 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.session import byte_setting
-from starsift.workspace import materialize, materialize_with, scratch_folder, shared_folder, size_of
+from starsift.workspace import (
+    materialize,
+    materialize_as_table,
+    materialize_with,
+    scratch_folder,
+    shared_folder,
+    size_of,
+)
+
+
+@pytest.mark.parametrize("keep", [materialize, materialize_as_table])
+def test_materialized_tables_know_their_size(spark, keep):
+    table = keep(spark.range(100).selectExpr("id", "'abc' as name", "array(1d, 2d) as cells"))
+    assert size_of(table) == (100, 100 * (32 + 3 + 16))
+    assert materialize(table) is table
 
 
-@pytest.mark.parametrize("as_table", [False, True])
-def test_materializing_measures_in_the_same_pass(spark, as_table):
-    table, seen = materialize_with(spark.range(100).withColumn("name", F.lit("abc")), {"last": F.max("id")}, as_table)
-    assert seen == {"last": 99}
-    assert size_of(table) == (100, 2700)
-    assert materialize(table) is table
+def test_aggregates_and_earlier_observations_come_from_the_same_pass(spark):
+    numbers = spark.range(100).observe("input", F.count("*").alias("n_read"))
+    assert materialize_with(numbers.where("id < 10"), last=F.max("id"))[1] == {"last": 9, "n_read": 100}
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

@@ -39,8 +39,14 @@ _COLUMNS = {
 }
 
 _NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
-_ODD_TEXTS = [None, "", " \t\n", ":) ()", "naïve o'clock don’t", "İstanbul K", "a b c\x1fd\x85e", "😀 #Wow @Me!"]
-_PRODUCTS = ["p0", "P0", "p0 ", "", "é", "￮", "😀", *(f"p{number}" for number in range(1, 12))]
+_ODD_TEXTS = [
+    *[None, "", " \t\n", ":) ()"],
+    *["naïve o'clock don’t", "İstanbul K", "a b c\x1fd\x85e", "😀 #Wow @Me!"],
+]
+_ODD_JSON_VALUES = [7, "7", 7.5, True, [4], {"asin": "p1"}]
+_ODD_TIMES = ["2024-02-30 10:00:00", "2024-3-1 1:2:3", "2024-03-10 02:30:00", "2024-03-01T10:00:00", ""]
+_COPIED_REVIEW = (9999, 2, "p0", "u0", 5.0, True, 1_650_000_000, "Great!")
+_PRODUCTS = ["p0", "P0", "p0 ", "", "é", "\uffee", "😀", *(f"p{number}" for number in range(1, 12))]
 
 
 def write_empty_warehouse(folder: Path) -> str:
@@ -53,16 +59,18 @@ def write_awkward_warehouse(folder: Path) -> str:
     reviews = [(number, dice.randint(1, 6), *_review(dice)) for number in range(2400)]
     payments = [(number, dice.randint(1, 4), *_payment(dice)) for number in range(4000)]
     tables = {
-        "reviews": reviews + dice.sample(reviews, 50) + [(9999, 2, "p0", "u0", 5.0, True, 1_650_000_000, "Great!")] * 1200,
+        "reviews": reviews + dice.sample(reviews, 50) + [_COPIED_REVIEW] * 1200,
         "review_lines": [(number, dice.randint(1, 4), _review_line(dice)) for number in range(1800)] + [(5000, 9, "")],
         "targets": [(name,) for name in ["p0", "p0", "P0", "", "😀", "p3", "p3 ", "rare", "unknown", None]],
         "transaction_log": payments + dice.sample(payments, 300) + [(9999, 5, None, None, None)],
-        "transaction_lines": [(number, dice.randint(1, 3), _payment_line(dice)) for number in range(4000)] + [(5000, 9, "x")],
+        "transaction_lines": [(n, dice.randint(1, 3), _payment_line(dice)) for n in range(4000)] + [(5000, 9, "x")],
         "documents": [(number, _text(dice, 3)) for number in range(200)],
-        "labelled_sets": [_labelled_list(dice) for _ in range(60)] + [("empty", []), ("void", None), ("apart", ["alone"])],
+        "labelled_sets": [_labelled_list(dice) for _ in range(60)] + [("empty", []), ("void", None), ("apart", ["x"])],
         "dense_rows": [(i, label, _cells(dice, label)) for i in range(80) for label in "ABa" if dice.random() < 0.9],
         "matrix_entries": [(dice.choice("AABBa"), _index(dice), _index(dice), _number(dice)) for _ in range(600)],
-        "vector_entries": [(_index(dice), dice.choice([0, 0, 1, -3]), dice.randint(0, 5), _number(dice)) for _ in range(400)],
+        "vector_entries": [
+            (_index(dice), dice.choice([0, 0, 1, -3]), dice.randint(0, 5), _number(dice)) for _ in range(400)
+        ],
     }
     return _write(folder, tables)
 
@@ -92,7 +100,7 @@ def _cells(dice: random.Random, label: str) -> list:
 
 
 def _labelled_list(dice: random.Random) -> tuple:
-    odd = [None, "", " ", "0", "é", "é", "E1"]
+    odd = [None, "", " ", "0", "é", "e\u0301", "E1"]
     elements = [_mostly(dice, f"e{dice.randint(0, 150)}", odd, 0.2) for _ in range(dice.randint(0, 9))]
     return dice.choice(["R", "R", "R", "S", "T", "r", "", None]), elements
 
@@ -120,9 +128,11 @@ def _review(dice: random.Random) -> tuple:
 def _review_line(dice: random.Random) -> str:
     keys = ["asin", "reviewerID", "overall", "verified", "unixReviewTime", "reviewText"]
     values = (None if isinstance(value, float) and not math.isfinite(value) else value for value in _review(dice))
-    record = {key: _mostly(dice, value, [7, "7", 7.5, True, [4], {"asin": "p1"}], 0.02) for key, value in zip(keys, values)}
-    line = json.dumps({key: record[key] for key in dice.sample(keys, _mostly(dice, 6, [5]))}, ensure_ascii=dice.random() < 0.5)
-    return _mostly(dice, line, ["", "  ", "null", "[]", f"[{line}]", line[:-3], f"{line} x", line * 2, f" {line}\t"], 0.05)
+    record = {key: _mostly(dice, value, _ODD_JSON_VALUES, 0.02) for key, value in zip(keys, values)}
+    shuffled = {key: record[key] for key in dice.sample(keys, _mostly(dice, 6, [5]))}
+    line = json.dumps(shuffled, ensure_ascii=dice.random() < 0.5)
+    odd = ["", "  ", "null", "[]", f"[{line}]", line[:-3], f"{line} x", line * 2, f" {line}\t"]
+    return _mostly(dice, line, odd, 0.05)
 
 
 def _payment(dice: random.Random) -> tuple:
@@ -134,7 +144,7 @@ def _payment(dice: random.Random) -> tuple:
 
 def _payment_line(dice: random.Random) -> str:
     time, user, amount = _payment(dice)
-    time = _mostly(dice, time, ["2024-02-30 10:00:00", "2024-3-1 1:2:3", "2024-03-10 02:30:00", "2024-03-01T10:00:00", ""])
+    time = _mostly(dice, time, _ODD_TIMES)
     amount = _mostly(dice, amount, ["12d", "0x1p3", "1e999", "$5", '"5"', " +1.5e1\t", ".5", "5.", "", "٥"], 0.05)
     line = ",".join(["1", str(time), user or "", *["memo"] * dice.randint(0, 2), str(amount)])
     return _mostly(dice, line, ["", "1,2,3", "record,time,user,amount", f"  {line} ", f"{line},"])
