@@ -42,4 +42,4 @@ def rounded(value: Column | str) -> Column:
 def truncated(value: Column | str) -> Column:
     """Cut to 3 decimals toward zero, after rounding to 9 so that 2.9999999999999996 gives 3."""
     thousandths = F.rint(as_column(value) * 1e9) / 1e6
-    return (thousandths - thousandths % 1) / 1000
+    return F.nanvl((thousandths - thousandths % 1) / 1000, value)

@@ -18,8 +18,8 @@ class Biases(NamedTuple):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted` to rows with item and user_id. An unknown item or user counts as average."""
-        known = lookup_join(pairs, renamed(self.items, "item", "_n_raters", "_item_bias"), ["item"], "left")
-        known = lookup_join(known, renamed(self.users, "user_id", "_n_rated", "_user_bias"), ["user_id"], "left")
+        known = lookup_join(pairs, renamed(self.items, n="_n_raters", bias="_item_bias"), ["item"], "left")
+        known = lookup_join(known, renamed(self.users, n="_n_rated", bias="_user_bias"), ["user_id"], "left")
         predicted = self.mean + F.expr("coalesce(_item_bias, 0) + coalesce(_user_bias, 0)")
         return known.select(*pairs.columns, predicted.alias("predicted"))
 

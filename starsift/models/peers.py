@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED
 from starsift.models.biases import fit_biases
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import fanout_join, lookup_join
 from starsift.operators.prediction import exclude_observed
 from starsift.operators.ratings import PAIR
 from starsift.operators.relational import Keys, select_keys
@@ -49,7 +49,7 @@ def peer_predictions(
     # Every user fans out into hashes x targets rows, which their size in bytes does not tell Spark.
     members = signatures.repartition(parallelism(matrix.sparkSession), "user_id")
     polled = (
-        lookup_join(members.select("user_id", F.explode("buckets").alias("bucket")), votes, ["bucket"])
+        fanout_join(members.select("user_id", F.explode("buckets").alias("bucket")), votes, "bucket")
         .groupBy(*PAIR)
         .agg(F.sum("surprise").alias("surprise"), F.sum("evidence").alias("evidence"))
     )

@@ -38,5 +38,5 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their roots; nodes that `mapping` lacks stay."""
-    joined = lookup_join(df, renamed(mapping, column, "_root"), [column], "left")
+    joined = lookup_join(df, renamed(mapping, node=column, root="_root"), [column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

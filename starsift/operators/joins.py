@@ -16,57 +16,63 @@ from pyspark.sql.types import NumericType, StringType
 from starsift.session import broadcast_limit, parallelism
 from starsift.workspace import materialize, materialize_with, size_of
 
-_SLICES_PER_TASK = 8
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 20_000_000
 _MAX_TASKS = 50_000
+_SLICES_PER_TASK = 8
+
+GROUP_SIZE = "_group_size"
+
+
+def group_size() -> Column:
+    """Aggregate: add this to per-key statistics, and `lookup_join` knows their hot keys without counting."""
+    return F.count("*").alias(GROUP_SIZE)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that has one or a few rows per key. Null is a key like any other.
 
     The lookup table is measured, and broadcast only if it is within the session's limit. Beyond the
-    limit, `rows` is read once more to find its hot keys, which are then salted. `how` is inner, left,
+    limit, both sides are shuffled and the hot keys of `rows` are salted. `how` is inner, left,
     left_semi or left_anti. With no keys, the lookup table is one row that is added to every row.
     """
     if not keys:
-        return with_totals(rows, lookup)
+        return with_totals(rows, lookup.drop(GROUP_SIZE))
     lookup = materialize(lookup)
+    values = lookup.drop(GROUP_SIZE)
     if fits_broadcast(lookup):
-        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
-    hot, _ = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_work")))
+        return _null_safe_join(rows, F.broadcast(values), keys, how)
+
+    if GROUP_SIZE in lookup.columns:
+        hot, _ = _hot_keys(lookup.select(*keys, GROUP_SIZE))
+    else:
+        rows = materialize(rows)
+        hot, _ = _hot_keys(rows.groupBy(*keys).agg(group_size()))
     if hot is None:
-        return _null_safe_join(rows, lookup.hint("merge"), keys, how)
-    scattered = _with_slices(rows, hot, keys).select(*rows.columns, _one_slice(rows).alias("_salt"))
-    copied = _with_slices(lookup, hot, keys).select(*lookup.columns, _every_slice().alias("_salt"))
+        return _null_safe_join(rows, values.hint("merge"), keys, how)
+    scattered, copied = _scattered(rows, hot, keys), _copied(values, hot, keys)
     return _null_safe_join(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a materialized table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return size_of(table).bytes <= broadcast_limit(table.sparkSession)
-
-
-def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of a one-row table to every row, through a scalar subquery."""
-    packed = totals.select(F.struct(*totals.columns)).scalar()
-    return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
+def fanout_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Inner join to a table with any number of rows per key: broadcast if it is small enough, else tiled."""
+    other = materialize(other)
+    return rows.join(F.broadcast(other), key) if fits_broadcast(other) else tiled_join(rows, other, key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join for a key that may have many rows on both sides. Both sides are read twice.
+    """Inner join for a key that may have many rows on both sides.
 
-    Tasks are sized by the rows that they will produce. A key that produces more than its share has
-    its rows split on both sides, and each tile of that grid is joined on its own.
+    Tasks are sized by the rows that they read and produce. A key with more than its share has its
+    rows split on both sides, and each tile of that grid is joined on its own.
     """
-    sides = left.select(key, F.lit(1).alias("_left")).union(right.select(key, F.lit(0)))
-    counts = sides.dropna().groupBy(key).agg(
-        F.sum("_left").cast("double").alias("_left"), F.count_if(F.col("_left") == 0).alias("_right")
-    )
-    hot, tasks = _hot_keys(counts.withColumn("_work", F.col("_left") * F.col("_right")))
+    left, right = materialize(left), materialize(right)
+    sides = left.selectExpr(key, "1d as _left", "0d as _right").union(right.selectExpr(key, "0d", "1d"))
+    counts = sides.groupBy(key).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    hot, tasks = _hot_keys(counts.dropna().withColumn(GROUP_SIZE, F.expr("greatest(_left * _right, _left, _right)")))
     tile = [key]
     if hot is not None:
-        down = F.least(F.ceil(F.sqrt(F.col("_slices") * F.col("_left") / F.col("_right"))), F.col("_slices"))
+        down = F.expr("least(ceil(sqrt(_slices * (_left + 1) / (_right + 1))), _slices)")
         grid = hot.select(key, down.alias("_down"), F.ceil(F.col("_slices") / down).alias("_across"))
         left = _with_slices(left, grid, tile).select(
             *left.columns, _one_slice(left, "_down").alias("_row"), _every_slice("_across").alias("_column")
@@ -87,24 +93,35 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     vector, which has one row per key. Lost cache blocks are rebuilt from the shared folder.
     """
     rows = materialize(rows)
-    hot, tasks = _hot_keys(rows.groupBy(key).agg(F.count("*").alias("_work")))
-    place = [key]
+    hot, tasks = _hot_keys(rows.groupBy(key).agg(group_size()))
+    tasks, place = max(tasks, 2), [key]
     if hot is not None:
-        rows = _with_slices(rows, hot, place).select(*rows.columns, _one_slice(rows).alias("_salt"))
-        place = [key, "_salt"]
+        rows, place = _scattered(rows, hot, [key]), [key, "_salt"]
     cached = rows.repartition(tasks, *place).sortWithinPartitions(*place).persist()
 
     def join(vector: DataFrame) -> DataFrame:
-        if hot is not None:
-            vector = _with_slices(vector, hot, [key]).select(*vector.columns, _every_slice().alias("_salt"))
-        return cached.join(vector.hint("merge"), place).drop("_salt")
+        placed = vector if hot is None else _copied(vector, hot, [key])
+        return cached.join(placed.repartition(tasks, *place).hint("merge"), place).drop("_salt")
 
     try:
+        # Spark relies on a cache's layout only once it is filled, and never on a single partition.
+        cached.count()
         yield join
     finally:
         cached.unpersist()
 
 
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row, through a scalar subquery."""
+    packed = totals.select(F.struct(*totals.columns)).scalar()
+    return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return size_of(table).bytes <= broadcast_limit(table.sparkSession)
+
+
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """How many tasks should share this many rows: the whole cluster, unless that makes them tiny or huge."""
     busy = min(parallelism(spark), math.ceil(rows / MIN_TASK_ROWS))
@@ -112,26 +129,34 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
 
 
 def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:
-    """From the `_work` per key, the keys that need `_slices` (None if none do) and the tasks to use.
+    """From the work per key, as `GROUP_SIZE`: the keys that need `_slices` (None if none do), and the tasks to use.
 
     A hot key has over 1/s of all work, where s is the number of slices in the whole stage. So there
     are fewer than s hot keys however large the data is, which makes them safe to broadcast.
     """
-    work, seen = materialize_with(work, total=F.sum("_work"), heaviest=F.max("_work"))
+    work, seen = materialize_with(work, total=F.sum(GROUP_SIZE), heaviest=F.max(GROUP_SIZE))
     total, heaviest = seen["total"] or 0, seen["heaviest"] or 0
     tasks = tasks_for(work.sparkSession, total)
-    share = total / (tasks * _SLICES_PER_TASK)
+    share = max(1, total / (tasks * _SLICES_PER_TASK))
     if tasks == 1 or heaviest <= share:
         return None, tasks
-    hot = work.where(F.col("_work") > share).withColumn("_slices", F.ceil(F.col("_work") / share))
-    return hot.drop("_work"), tasks
+    hot = work.where(F.col(GROUP_SIZE) > share).withColumn("_slices", F.ceil(F.col(GROUP_SIZE) / share))
+    return materialize(hot.drop(GROUP_SIZE).hint("rebalance")), tasks
+
+
+def _scattered(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _with_slices(df, hot, keys).select(*df.columns, _one_slice(df, "_slices").alias("_salt"))
+
+
+def _copied(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _with_slices(df, hot, keys).select(*df.columns, _every_slice("_slices").alias("_salt"))
 
 
 def _with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _null_safe_join(df, F.broadcast(hot), keys, "left")
 
 
-def _one_slice(df: DataFrame, slices: str = "_slices") -> Column:
+def _one_slice(df: DataFrame, slices: str) -> Column:
     """A row's slice. It ignores row order, so a retried task sends each row to the same place.
 
     The input partition takes part so that copies of one row are spread too.
@@ -140,7 +165,7 @@ def _one_slice(df: DataFrame, slices: str = "_slices") -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.coalesce(slices, F.lit(1)))
 
 
-def _every_slice(slices: str = "_slices") -> Column:
+def _every_slice(slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import as_column, denoise
 from starsift.functions.statistics import deviation
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import group_size, lookup_join
 
 
 def moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -71,6 +71,7 @@ def zscore(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), prefix: s
     scales = df.groupBy(*by).agg(
         *(F.avg(name).alias(f"_mean_{name}") for name in cols),
         *(deviation(name).alias(f"_stddev_{name}") for name in cols),
+        group_size(),
     )
     scores = [
         denoise(F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_stddev_{name}")).alias(prefix + name)
@@ -81,5 +82,5 @@ def zscore(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), prefix: s
 
 def mean_center(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add the group's `mean`, and the value's distance from it as `centered`."""
-    means = df.groupBy(*by).agg(F.avg(value).alias("mean"))
+    means = df.groupBy(*by).agg(F.avg(value).alias("mean"), group_size())
     return lookup_join(df, means, by).withColumn("centered", denoise(F.col(value) - F.col("mean")))

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import truncated
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import fanout_join, lookup_join, tiled_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, item_means, supported_ratings
 from starsift.operators.relational import Keys, key_table, select_keys
 from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, item_similarity, top_neighbors
-from starsift.session import parallelism
 from starsift.workspace import materialize, renamed
 
 # A prediction needs the user's ratings of this many of the item's neighbours.
@@ -38,7 +37,7 @@ def recommend(
 
 def neighbor_ratings(ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Every rating of a listed neighbour: the columns of `neighbors`, user_id and rating."""
-    return lookup_join(ratings.withColumnRenamed("item", "neighbor"), neighbors, ["neighbor"])
+    return fanout_join(renamed(ratings, item="neighbor"), neighbors, "neighbor")
 
 
 def predict_ratings(ratings: DataFrame, neighbors: DataFrame, min_neighbors: int = MIN_NEIGHBORS) -> DataFrame:
@@ -46,12 +45,7 @@ def predict_ratings(ratings: DataFrame, neighbors: DataFrame, min_neighbors: int
 
     Returns item, user_id, predicted and n_neighbors, also for the pairs that are already rated.
     """
-    return (
-        neighbor_ratings(ratings, neighbors)
-        .groupBy(F.col("target").alias("item"), "user_id")
-        .agg(weighted_mean("rating").alias("predicted"), F.count("*").alias("n_neighbors"))
-        .where(F.col("n_neighbors") >= min_neighbors)
-    )
+    return _weigh(neighbor_ratings(ratings, neighbors), min_neighbors, predicted="rating")
 
 
 def target_ratings(matrix: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -92,11 +86,11 @@ def pair_evidence(pairs: DataFrame, matrix: DataFrame, neighbors: DataFrame) ->
         return f"shiftleft(1L, hash({item}, '{name}') & 63)"
 
     rated = matrix.groupBy("user_id").agg(*(F.expr(f"bit_or({bit('item', name)}) as {name}") for name in filters))
-    known = materialize(lookup_join(pairs, rated, ["user_id"]))
+    known = lookup_join(pairs, rated, ["user_id"])
     return (
-        lookup_join(known.withColumn("target", F.col("item")), neighbors, ["target"])
+        fanout_join(known, renamed(neighbors, target="item"), "item")
         .where(" and ".join(f"{name} & {bit('neighbor', name)} != 0" for name in filters))
-        .drop("target", *filters)
+        .drop(*filters)
         .join(matrix.withColumnRenamed("item", "neighbor"), ["user_id", "neighbor"])
     )
 
@@ -136,17 +130,10 @@ def baseline_adjusted(matrix: DataFrame, neighbors: DataFrame, min_neighbors: in
     observed = target_ratings(matrix, neighbors)
     means = item_means(matrix)
     for side in ("target", "neighbor"):
-        neighbors = lookup_join(neighbors, renamed(means, side, f"{side}_mean"), [side])
-    predicted = (
-        neighbor_ratings(matrix, neighbors)
-        .groupBy(F.col("target").alias("item"), "user_id")
-        .agg(
-            weighted_mean("rating - neighbor_mean + target_mean").alias("adjusted"),
-            weighted_mean("rating").alias("plain"),
-            F.count("*").alias("n_neighbors"),
-        )
-    )
-    return exclude_observed(predicted.where(F.col("n_neighbors") >= min_neighbors), observed)
+        neighbors = lookup_join(neighbors, renamed(means, item=side, item_mean=f"{side}_mean"), [side])
+    shifted = "rating - neighbor_mean + target_mean"
+    predicted = _weigh(neighbor_ratings(matrix, neighbors), min_neighbors, adjusted=shifted, plain="rating")
+    return exclude_observed(predicted, observed)
 
 
 def best_users(matrix: DataFrame, neighbors: DataFrame, k: int = 100) -> DataFrame:
@@ -165,10 +152,9 @@ def best_items(matrix: DataFrame, neighbors: DataFrame, k: int = 10) -> DataFram
 
     Returns user_id, rank, item, score and n_sources.
     """
-    suggested_by = neighbors.selectExpr("neighbor as target", "target as neighbor", "sim")
-    # Every rating fans out into a whole neighbour list, which its size in bytes does not tell Spark.
-    spread = matrix.repartition(parallelism(matrix.sparkSession), *PAIR)
-    candidates = _unrated(predict_ratings(spread, suggested_by), matrix)
+    matrix = materialize(matrix)
+    suggestions = tiled_join(matrix, neighbors.selectExpr("target as item", "neighbor as target", "sim"), "item")
+    candidates = _unrated(_weigh(suggestions, MIN_NEIGHBORS, predicted="rating"), matrix)
     best = top_k(candidates, [F.desc("rating"), F.desc("n_neighbors"), "item"], k, by=["user_id"])
     return best.selectExpr("user_id", "rank", "item", "rating as score", "n_neighbors as n_sources")
 
@@ -224,5 +210,12 @@ def recommendation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, PAIR, "full").withColumn("change", change)
 
 
+def _weigh(evidence: DataFrame, min_neighbors: int, **values: str) -> DataFrame:
+    """Per target (as item) and user with enough evidence: the weighted mean of each value, and n_neighbors."""
+    means = [weighted_mean(value).alias(name) for name, value in values.items()]
+    pairs = evidence.groupBy(F.col("target").alias("item"), "user_id")
+    return pairs.agg(*means, F.count("*").alias("n_neighbors")).where(F.col("n_neighbors") >= min_neighbors)
+
+
 def _unrated(predicted: DataFrame, observed: DataFrame) -> DataFrame:
     return exclude_observed(predicted, observed).withColumn("rating", truncated("predicted"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import finite_or_null
+from starsift.operators.joins import group_size
 from starsift.operators.relational import latest_per_key, min_support, require_fields
 from starsift.workspace import materialize, size_of, small_table
 
@@ -53,8 +54,8 @@ def utility_matrix(
 
 
 def item_means(ratings: DataFrame) -> DataFrame:
-    """Each item's mean rating, materialized: item, item_mean."""
-    return materialize(ratings.groupBy("item").agg(F.avg("rating").alias("item_mean")))
+    """Each item's mean rating, as a table of item and item_mean for `lookup_join`."""
+    return materialize(ratings.groupBy("item").agg(F.avg("rating").alias("item_mean"), group_size()))
 
 
 def support_core(ratings: DataFrame, min_raters: int = MIN_RATERS, min_items: int = MIN_ITEMS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from starsift.functions.numeric import is_finite
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import GROUP_SIZE, fits_broadcast, group_size, lookup_join
 from starsift.operators.ranking import number_rows
 from starsift.workspace import is_materialized, materialize, size_of, small_table
 
@@ -40,13 +40,17 @@ def select_keys(df: DataFrame, key: str, targets: Keys) -> DataFrame:
     """The rows whose key is among `targets`. Repeated and null targets are ignored."""
     ready = isinstance(targets, DataFrame) and is_materialized(targets) and targets.columns == [key]
     wanted = targets if ready else key_table(df, key, targets)
-    return lookup_join(df.where(F.col(key).isNotNull()), wanted, [key], "left_semi")
+    return lookup_join(df, wanted, [key], "left_semi").where(F.col(key).isNotNull())
 
 
 def min_support(df: DataFrame, key: str, n: int) -> DataFrame:
-    """All rows of the keys that have at least `n` rows. `df` is read twice."""
-    supported = df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= n)
-    return lookup_join(df, supported.select(key), [key], "left_semi")
+    """All rows of the keys that have at least `n` rows.
+
+    `df` is read twice. So that such filters can be chained, a result that took a shuffle is materialized.
+    """
+    supported = materialize(df.groupBy(key).agg(group_size()).where(F.col(GROUP_SIZE) >= n))
+    kept = lookup_join(df, supported, [key], "left_semi")
+    return kept if fits_broadcast(supported) else materialize(kept)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import denoise, rounded
 from starsift.operators.components import connected_components
-from starsift.operators.joins import fits_broadcast, lookup_join, tiled_join
+from starsift.operators.joins import fanout_join, lookup_join, tiled_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import PAIR, item_means
 from starsift.operators.relational import Keys, select_keys
@@ -25,8 +25,6 @@ EPSILON = 2.0**-52
 # Users with more items than this are kept out of the search for pairs wherever that loses nothing.
 HEAVY_USER_ITEMS = 500
 
-_SUMS = ("ab", "aa", "bb", "n_common")
-
 
 def co_ratings(ratings: DataFrame, targets: Keys) -> DataFrame:
     """Link each target to the other items of its raters.
@@ -42,8 +40,18 @@ def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COM
     """Score each target against every item with `min_common` shared raters: target, neighbor, sim, n_common."""
     ratings = materialize(ratings)
     means = item_means(ratings)
-    shared = _link(_centered(select_keys(ratings, "item", targets), means), _centered(ratings, means))
-    return _score(shared.groupBy("target", "neighbor").agg(*_sums("target_rating", "neighbor_rating")), min_common)
+    shared = _link(_centered(select_keys(ratings, "item", targets), means), ratings)
+    # Neighbours are centred only after equal ratings are pooled, which spares the matrix a join.
+    pooled = shared.groupBy("target", "neighbor", "neighbor_rating").agg(
+        F.expr("sum(target_rating) as a"), F.expr("sum(target_rating * target_rating) as aa"), F.expr("count(*) as n")
+    )
+    sums = (
+        lookup_join(pooled, renamed(means, item="neighbor"), ["neighbor"])
+        .withColumn("b", denoise(F.col("neighbor_rating") - F.col("item_mean")))
+        .groupBy("target", "neighbor")
+        .agg(*_sums("a * b", "aa", "n * b * b", "n"))
+    )
+    return _score(sums, min_common)
 
 
 def catalogue_similarity(
@@ -73,7 +81,7 @@ def catalogue_similarity(
     met = materialize(_pair_sums(searched).where(F.col("n_common") + withhold >= min_common))
 
     rest = _withheld_sums(met.select("item_a", "item_b"), withheld, centered)
-    sums = met.unionByName(rest).groupBy("item_a", "item_b").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = met.unionByName(rest).groupBy("item_a", "item_b").agg(*_sums("ab", "aa", "bb", "n_common"))
     return _score(sums, min_common)
 
 
@@ -121,20 +129,16 @@ def _centered(ratings: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def _link(of_targets: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = materialize(of_targets.selectExpr("item as target", "user_id", "rating as target_rating"))
-    others = ratings.selectExpr("item as neighbor", "user_id", "rating as neighbor_rating")
-    if fits_broadcast(own):
-        shared = lookup_join(others, own, ["user_id"])
-    else:
-        shared = tiled_join(materialize(others), own, "user_id")
-    return shared.where("target != neighbor").select(
-        "target", "neighbor", "user_id", "target_rating", "neighbor_rating"
-    )
+    own = renamed(of_targets, item="target", rating="target_rating")
+    others = renamed(ratings, item="neighbor", rating="neighbor_rating")
+    shared = fanout_join(others, own, "user_id").where("target != neighbor")
+    return shared.select("target", "neighbor", "user_id", "target_rating", "neighbor_rating")
 
 
-def _sums(a: str, b: str) -> list[Column]:
-    terms = [f"sum({a} * {b})", f"sum({a} * {a})", f"sum({b} * {b})", "count(*)"]
-    return [F.expr(term).alias(name) for term, name in zip(terms, _SUMS)]
+def _sums(ab: str = "a * b", aa: str = "a * a", bb: str = "b * b", n_common: str = "1") -> list[Column]:
+    """The four sums of a pair, from SQL expressions for their terms."""
+    terms = {"ab": ab, "aa": aa, "bb": bb, "n_common": n_common}
+    return [F.expr(f"sum({term}) as {name}") for name, term in terms.items()]
 
 
 def _score(sums: DataFrame, min_common: int) -> DataFrame:
@@ -143,24 +147,25 @@ def _score(sums: DataFrame, min_common: int) -> DataFrame:
 
 
 def _side(centered: DataFrame, name: str) -> DataFrame:
-    return centered.selectExpr(f"item as item_{name}", "user_id", f"rating as {name}")
+    return renamed(centered, item=f"item_{name}", rating=name)
 
 
 def _pair_sums(centered: DataFrame) -> DataFrame:
     """The upper triangle of the sparse product of the matrix with its transpose."""
     shared = tiled_join(_side(centered, "a"), _side(centered, "b"), "user_id").where("item_a < item_b")
-    return shared.groupBy("item_a", "item_b").agg(*_sums("a", "b"))
+    return shared.groupBy("item_a", "item_b").agg(*_sums())
 
 
 def _withheld_sums(pairs: DataFrame, withheld: DataFrame, centered: DataFrame) -> DataFrame:
     """What the raters withheld by either item add to the given pairs."""
     for name in "ab":
-        pairs = lookup_join(pairs, renamed(withheld, f"item_{name}", f"withheld_{name}"), [f"item_{name}"], "left")
+        of_side = renamed(withheld, item=f"item_{name}", withheld=f"withheld_{name}")
+        pairs = lookup_join(pairs, of_side, [f"item_{name}"], "left")
     users = F.expr("explode(array_union(coalesce(withheld_a, array()), coalesce(withheld_b, array())))")
     return (
         pairs.select("item_a", "item_b", users.alias("user_id"))
         .join(_side(centered, "a"), ["item_a", "user_id"])
         .join(_side(centered, "b"), ["item_b", "user_id"])
         .groupBy("item_a", "item_b")
-        .agg(*_sums("a", "b"))
+        .agg(*_sums())
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ranking import running
 from starsift.operators.text import VOCABULARY_SIZE
+from starsift.session import parallelism
 
 # A sketch of 2**14 hashes has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -49,7 +50,7 @@ def approx_distinct_keys(df: DataFrame, key: str, period: str) -> DataFrame:
     """
     # The sketch would skip an empty string, so keys are hashed first.
     sketch = F.theta_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), _SKETCH_BITS)
-    periods = df.groupBy(period).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    periods = _one_task_per_core(df).groupBy(period).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     unions = running(periods, [period], "sketch", lambda name: F.theta_union_agg(name, _SKETCH_BITS), "so_far")
     return unions.select(
         period,
@@ -76,8 +77,14 @@ def approx_quantiles(
         for name, condition in scopes.items()
     ]
     return (
-        df.agg(F.array(*summaries).alias("summaries"))
+        _one_task_per_core(df)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode(qs).alias("position", "q"))
         .select("scope", "q", "n", F.get("quantiles", "position").alias(value))
     )
+
+
+def _one_task_per_core(df: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number should follow the cluster, not the data."""
+    return df.coalesce(parallelism(df.sparkSession))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import denoise, finite_or_null, is_finite
-from starsift.operators.joins import lookup_join, repeated_lookup, tiled_join
+from starsift.operators.joins import group_size, lookup_join, repeated_lookup, tiled_join
 from starsift.workspace import materialize, materialize_with, size_of
 
 
@@ -32,8 +32,7 @@ def sparse_dot(df: DataFrame, key: str, side: str = "side", idx: str = "idx", va
 
 def sparse_matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """The product of two matrices. A cell has a row if some inner index reaches it, even if it cancels."""
-    left = materialize(summed_cells(a).toDF("i", "k", "a"))
-    right = materialize(summed_cells(b).toDF("k", "j", "b"))
+    left, right = summed_cells(a).toDF("i", "k", "a"), summed_cells(b).toDF("k", "j", "b")
     return tiled_join(left, right, "k").groupBy("i", "j").agg(denoise(F.expr("sum(a * b)")).alias("v"))
 
 
@@ -46,7 +45,7 @@ def power_iteration(entries: DataFrame, iterations: int = 20, damping: float = 0
     indices = materialize(cells.selectExpr("explode(array(i, j)) as i").distinct())
     count = max(size_of(indices).rows, 1)
     links = cells.where("v > 0")
-    shares = lookup_join(links, links.groupBy("i").agg(F.sum("v").alias("row_weight")), ["i"])
+    shares = lookup_join(links, links.groupBy("i").agg(F.sum("v").alias("row_weight"), group_size()), ["i"])
     # A weightless loop on every index keeps those that nothing flows into among the scores.
     steps = shares.selectExpr("i", "j", "v / row_weight as share").union(indices.selectExpr("i", "i", "0d"))
 

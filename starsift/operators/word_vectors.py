@@ -32,7 +32,8 @@ def cooccurrence(docs: DataFrame, n_words: int = VOCABULARY_SIZE) -> DataFrame:
     stats = materialize(word_correlations(sums).select("word", "n", "mean_x", "sxx"))
     pairs = word_products(docs, word_list(stats, MAX_PAIRED_WORDS))
     for side in "ab":
-        pairs = lookup_join(pairs, renamed(stats, *(f"{name}_{side}" for name in stats.columns)), [f"word_{side}"])
+        of_side = renamed(stats, **{name: f"{name}_{side}" for name in stats.columns})
+        pairs = lookup_join(pairs, of_side, [f"word_{side}"])
     r = pearson(F.expr("product - n_a * mean_x_a * mean_x_b"), "sxx_a", "sxx_b")
     return pairs.select("word_a", "word_b", "n_both", denoise(r).alias("r"))
 

@@ -87,9 +87,9 @@ def size_of(df: DataFrame) -> Size:
     return _sizes[df]
 
 
-def renamed(df: DataFrame, *names: str) -> DataFrame:
-    """`df.toDF(*names)`, which still counts as materialized if `df` does."""
-    result = df.toDF(*names)
+def renamed(df: DataFrame, **new_names: str) -> DataFrame:
+    """Rename columns, given as old="new". The result still counts as materialized if `df` does."""
+    result = df.toDF(*(new_names.get(name, name) for name in df.columns))
     if is_materialized(df):
         _sizes[result] = _sizes[df]
     return result

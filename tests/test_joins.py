@@ -60,6 +60,13 @@ def test_repeated_lookup_spreads_a_hot_key(spark, skewed, as_if_large, fixed_par
         assert largest_share(join(vector)) < 0.25
 
 
+@pytest.mark.parametrize("size", [100, 200_000])
+def test_repeated_lookup_shuffles_only_the_vector(spark, size):
+    with repeated_lookup(spark.range(size).selectExpr("id as key", "1d as v"), "key") as join:
+        plan = plan_of(join(spark.range(size).selectExpr("id * 2 as key").distinct()))
+    assert "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryTableScan")[0]
+
+
 @pytest.mark.parametrize(("left_hot", "right_hot"), [(300, 300), (3000, 20), (1, 4000)])
 def test_tiled_join_spreads_the_output_of_a_hot_key(spark, as_if_large, left_hot, right_hot):
     left = spark.range(left_hot + 200).selectExpr(f"greatest(id - {left_hot} + 1, 0) as key", "id as a")

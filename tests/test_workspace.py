@@ -27,7 +27,7 @@ def test_aggregates_and_earlier_observations_come_from_the_same_pass(spark):
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
+    assert spark.conf.get("spark.checkpoint.dir", "checkpoints") in scratch_folder(spark, "test")
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
 
 
