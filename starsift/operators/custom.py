@@ -106,7 +106,10 @@ class _Layout:
                 buffer[self.key(row)].append(self.value(row))
             if not buffer:
                 return
-            combined = (self.row(key, combiner(key, iter(values))) for key, values in buffer.items())
+            combined = (
+                self.row(key, combiner(key, iter(values)) if len(values) > 1 else values[0])
+                for key, values in buffer.items()
+            )
             yield from _to_batches(combined, self.arrow_schema)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from starsift.operators import joins
 from starsift.session import start_session
+from tests.support import plan_of
 from tests.warehouses import write_awkward_warehouse, write_empty_warehouse
 
 
@@ -38,6 +39,24 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def plans_run(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of everything that the test checkpoints, writes or fetches."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(df, *arguments):
+            plans.append(plan_of(df))
+            return action(df, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def warehouse() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -60,6 +60,13 @@ def test_repeated_lookup_spreads_a_hot_key(spark, skewed, as_if_large, fixed_par
         assert largest_share(join(vector)) < 0.25
 
 
+def test_repeated_lookup_survives_losing_its_cache(spark, skewed, as_if_large):
+    vector = spark.range(4000).selectExpr("id as key", "id * 2 as value")
+    with repeated_lookup(skewed, "key") as join:
+        spark.catalog.clearCache()
+        assert_rows(join(vector), skewed.join(vector, "key"))
+
+
 @pytest.mark.parametrize("size", [100, 200_000])
 def test_repeated_lookup_shuffles_only_the_vector(spark, size):
     with repeated_lookup(spark.range(size).selectExpr("id as key", "1d as v"), "key") as join:
