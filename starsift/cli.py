@@ -2,22 +2,29 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from starsift.functions.hashing import DEFAULT_SEED, exact_fraction
-from starsift.jobs import analyses, ingest
+from starsift.jobs import analyses, ingest, refresh
 from starsift.plans import catalogue
 from starsift.session import start_session
-from starsift.sources.deliveries import read_lines
+from starsift.sources.deliveries import read_lines, stream_lines
 from starsift.sources.payments import USER_FIELD
 from starsift.sources.sinks import write_result
-from starsift.streaming.payments import start_sample_stats
+from starsift.sources.versioned import VersionedTable
+from starsift.streaming.payments import start_ingest, start_sample_stats
+from starsift.streaming.ratings import start_latest_ratings
 from starsift.streaming.runner import StreamHome
 
 _FORMATS = ("parquet", "json", "csv", "orc")
 _PREVIEW_ROWS = 80
+_MERGES = {
+    "ratings": refresh.merge_rating_deliveries,
+    "word-sums": refresh.merge_word_deliveries,
+    "user-moments": refresh.merge_payment_deliveries,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,6 +57,17 @@ def _stream_sample(args: argparse.Namespace) -> None:
     _preview(start_sample_stats(home, args.payments, args.fractions, args.user_field, args.seed).result())
 
 
+def _stream_payments(args: argparse.Namespace) -> None:
+    """Append arriving payment files to a typed table and a quarantine."""
+    _preview(start_ingest(StreamHome(start_session(), args.output, args.interval), args.folder).result())
+
+
+def _stream_ratings(args: argparse.Namespace) -> None:
+    """Keep each reviewer's newest rating of each product as review files arrive."""
+    home = StreamHome(start_session(), args.output, args.interval)
+    _preview(start_latest_ratings(home, stream_lines(home.spark, args.folder)).result())
+
+
 def _validate(args: argparse.Namespace) -> None:
     """Show for each review delivery whether a strict read would accept it."""
     _preview(ingest.validate_reviews(start_session(), args.landing).orderBy("accepted", "batch_no"))
@@ -62,6 +80,13 @@ def _ingest(args: argparse.Namespace) -> None:
     print(f"{target.records.read().count()} records, {target.quarantine.read().count()} lines in quarantine")
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    """Merge new deliveries into a stored table of ratings, word sums or user moments."""
+    table = VersionedTable(start_session(), args.table)
+    _MERGES[args.kind](table, args.landing)
+    print(f"version {table.version} holds {len(table.marks.get('deliveries', []))} deliveries")
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a warehouse folder."""
     query, spark = catalogue()[args.name], start_session()
@@ -98,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
@@ -121,9 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     command("associate", _associate, of_reviews)
     command("sample", _sample, of_payments).add_argument("--method", choices=("exact", "hash"), default="exact")
 
-    stream_sample = command("stream-sample", _stream_sample, of_payments)
-    stream_sample.add_argument("--output", required=True, help="the stream's folder; use it again to resume")
-    stream_sample.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--output", required=True, help="the stream's folder; use it again to resume")
+    streaming.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    command("stream-sample", _stream_sample, of_payments, streaming)
+    command("stream-payments", _stream_payments, streaming).add_argument("folder", help="where the files arrive")
+    command("stream-ratings", _stream_ratings, streaming).add_argument("folder", help="where the files arrive")
 
     landing_help = "a folder of batch_no=<number> subfolders"
     command("validate", _validate).add_argument("landing", help=landing_help)
@@ -132,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("landing", help=landing_help)
     load.add_argument("--output", required=True, help="the folder of the two tables")
     load.add_argument("--numbered", action="store_true", help="each line starts with its id and a tab")
+    merge = command("refresh", _refresh)
+    merge.add_argument("kind", choices=_MERGES)
+    merge.add_argument("landing", help=landing_help)
+    merge.add_argument("--table", required=True, help="the table's folder")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalogue(), metavar="name")

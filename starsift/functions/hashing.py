@@ -3,6 +3,7 @@
 MD5 is used because every other system can reproduce it, and so pick the same keys.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -23,6 +24,12 @@ def exact_fraction(fraction: float) -> Decimal:
     return Decimal(str(fraction)).normalize()
 
 
+def fraction_list(fractions: float | Sequence[float]) -> list[float]:
+    """Accept one fraction or several, and check each."""
+    given = fractions if isinstance(fractions, Sequence) else [fractions]
+    return [float(exact_fraction(fraction)) for fraction in given]
+
+
 def lottery_ticket(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A string that puts keys in random order: the key's digest, then the key to break ties."""
     return F.concat(_digest(key, seed), as_column(key).cast("string"))

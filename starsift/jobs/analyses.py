@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import DEFAULT_SEED, exact_fraction, in_hash_sample
+from starsift.functions.hashing import DEFAULT_SEED, fraction_list, in_hash_sample
 from starsift.operators.associations import corpus, top_associations, word_tests
 from starsift.operators.prediction import recommend
 from starsift.operators.ratings import latest_ratings, rating_log, supported_ratings
@@ -58,21 +60,21 @@ def associations_from_files(
 def sample_stats_from_files(
     spark: SparkSession,
     payments: str,
-    fractions: Sequence[float],
+    fractions: float | Sequence[float],
     key_index: int = USER_FIELD,
     method: str = "exact",
     seed: int = DEFAULT_SEED,
 ) -> Outcome:
     """Describe the amounts paid by a share of the users: fraction, n_users (exact only), n, mean, stddev."""
-    samples = [Sample(method, float(exact_fraction(fraction))) for fraction in fractions]
+    fractions = fraction_list(fractions)
     parsed = parse_payments(read_lines(spark, payments), key_index).select("user_id", "amount")
     lines = _counted(parsed, F.col("amount").isNull())
     usable = lines.dropna()
+    # A hash sample can be cut at once. An exact one takes two passes, over two columns in place of the text.
     if method == "hash":
-        usable = usable.where(F.array_max(F.array(*(in_hash_sample("user_id", share, seed) for share in fractions))))
-    # An exact sample takes two passes, and two columns are cheaper to read again than the text.
+        usable = usable.where(reduce(or_, (in_hash_sample("user_id", share, seed) for share in fractions)))
     rows, counts = _materialize_counting(usable, lines)
-    stats = describe_samples(rows, "user_id", "amount", samples, seed)
+    stats = describe_samples(rows, "user_id", "amount", [Sample(method, share) for share in fractions], seed)
     return Outcome(stats.selectExpr("fraction", "n_keys as n_users", "n", "mean", "stddev"), **counts)
 
 

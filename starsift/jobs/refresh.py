@@ -1,7 +1,8 @@
 """Stored results that are brought up to date as deliveries arrive.
 
-Each `store_*` function starts a table from an archive. Each `merge_*` function applies the deliveries
-of a landing folder that the table has not seen, in one atomic change, so it is safe to run at any time.
+Each `store_*` function starts a table from an archive; without one, a table starts empty. Each
+`merge_*` function applies the deliveries of a landing folder that the table has not seen, in one atomic
+change, so it is safe to run at any time.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from starsift.sources.deliveries import list_deliveries, read_deliveries
 from starsift.sources.payments import USER_FIELD, parse_payments
 from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, parse_reviews
 from starsift.sources.versioned import VersionedTable
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_with
 
 
 def store_ratings(table: VersionedTable, reviews: DataFrame, **marks: object) -> None:
@@ -41,7 +42,8 @@ def publish_recommendations(published: VersionedTable, ratings: VersionedTable,
     """
     fresh = materialize(recommend(supported_ratings(ratings.read().drop("time")), targets))
     changes = recommendation_changes(published.create(fresh.schema).read(), fresh)
-    if not changes.where("change != 'same'").isEmpty():
+    changes, seen = materialize_with(changes, differences=F.count_if(F.col("change") != "same"))
+    if seen["differences"]:
         published.replace(fresh)
     return changes
 
@@ -56,7 +58,7 @@ def merge_word_deliveries(table: VersionedTable, landing: str) -> None:
     lines, deliveries = _news(table, landing)
     if lines is not None:
         arrived = _review_word_sums(parse_reviews(lines, WORD_COLUMNS))
-        table.replace(merge_moments(table.read(), arrived, ["word"]), deliveries=deliveries)
+        _fold_in(table, arrived, "word", deliveries)
 
 
 def store_user_moments(table: VersionedTable, payments: DataFrame) -> None:
@@ -69,7 +71,7 @@ def merge_payment_deliveries(table: VersionedTable, landing: str, key_index: int
     lines, deliveries = _news(table, landing)
     if lines is not None:
         arrived = _user_moments(parse_payments(lines, key_index)).withColumn("n_new", F.col("n"))
-        table.replace(merge_moments(table.read(), arrived, ["user_id"]), deliveries=deliveries)
+        _fold_in(table, arrived, "user_id", deliveries)
 
 
 def _news(table: VersionedTable, landing: str) -> tuple[DataFrame | None, list[int]]:
@@ -78,6 +80,11 @@ def _news(table: VersionedTable, landing: str) -> tuple[DataFrame | None, list[i
     return read_deliveries(table.spark, landing, new) if new else None, with_deliveries(table, new)
 
 
+def _fold_in(table: VersionedTable, arrived: DataFrame, key: str, deliveries: list[int]) -> None:
+    stored = table.create(arrived.schema).read()
+    table.replace(merge_moments(stored, arrived, [key]), deliveries=deliveries)
+
+
 def _review_word_sums(reviews: DataFrame) -> DataFrame:
     return word_sums(corpus(reviews, *WORD_COLUMNS), "overall", "verified")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import finite_or_null
 from starsift.operators.joins import group_size
 from starsift.operators.relational import latest_per_key, min_support, require_fields
-from starsift.workspace import materialize, size_of, small_table
+from starsift.workspace import materialize, materialize_as_table, size_of, small_table
 
 PAIR = ["item", "user_id"]
 
@@ -62,7 +62,7 @@ def support_core(ratings: DataFrame, min_raters: int = MIN_RATERS, min_items: in
     """Repeat the support filters until both thresholds hold at once."""
     ratings = materialize(ratings)
     while True:
-        kept = materialize(supported_ratings(ratings, min_raters, min_items))
+        kept = materialize_as_table(supported_ratings(ratings, min_raters, min_items))
         if size_of(kept).rows == size_of(ratings).rows:
             return kept
         ratings = kept

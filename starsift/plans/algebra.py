@@ -10,32 +10,50 @@ from starsift.sources.tables import load_table
 
 
 def set_difference(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Find the elements of set R that no other set has."""
+    """Find the elements of set R that no other set has.
+
+    Reads labelled_sets. Columns: element, occurrences, once_only.
+    """
     return sets.exclusive_elements(sets.memberships(load_table(spark, warehouse, "labelled_sets")), "R")
 
 
 def set_overlap(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Count what every two labelled sets share, and what each has alone."""
+    """Count what every two labelled sets share, and what each has alone.
+
+    Reads labelled_sets. Columns: left_label, right_label, n_both, n_left_only, n_right_only.
+    """
     return sets.overlaps(sets.memberships(load_table(spark, warehouse, "labelled_sets")))
 
 
 def sparse_dot(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Compute the dot product of each pair of sparse vectors."""
+    """Compute the dot product of each pair of sparse vectors.
+
+    Reads vector_entries. Columns: pair_id, dot.
+    """
     return sparse.sparse_dot(load_table(spark, warehouse, "vector_entries"), "pair_id")
 
 
 def sparse_matmul(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Multiply the sparse matrices A and B."""
+    """Multiply the sparse matrices A and B.
+
+    Reads matrix_entries. Columns: i, j, v.
+    """
     return sparse.sparse_matmul(*(labelled_matrix(spark, warehouse, "matrix_entries", label) for label in "AB"))
 
 
 def matrix_power_iteration(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rank the indices of the sparse matrix A by 20 damped matrix-vector products."""
+    """Rank the indices of the sparse matrix A by 20 damped matrix-vector products.
+
+    Reads matrix_entries. Columns: idx, score.
+    """
     return sparse.power_iteration(labelled_matrix(spark, warehouse, "matrix_entries", "A"))
 
 
 def matrix_singular_values(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Find the five leading singular values of the sparse matrix A, and store their vectors."""
+    """Find the five leading singular values of the sparse matrix A, and store their vectors.
+
+    Reads matrix_entries. Columns: rank, sigma, energy.
+    """
     folder = output_folder(spark, output)
     svd = truncated_svd(labelled_matrix(spark, warehouse, "matrix_entries", "A"), k=5)
     write_result(svd.left, f"{folder}/left")
@@ -44,20 +62,32 @@ def matrix_singular_values(spark: SparkSession, warehouse: str, output: str | No
 
 
 def dense_to_coordinates(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store the non-zero cells of the dense matrices as coordinates."""
+    """Store the non-zero cells of the dense matrices as coordinates.
+
+    Reads dense_rows. Columns: label, i, j, v.
+    """
     return write_result(sparse.to_coordinates(load_table(spark, warehouse, "dense_rows")), output_folder(spark, output))
 
 
 def dense_matrix_product(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Multiply the transposed feature matrix A by the outcome matrix B."""
+    """Multiply the transposed feature matrix A by the outcome matrix B.
+
+    Reads dense_rows. Columns: a_col, b_col, v, n_terms.
+    """
     return dense.transposed_product(*(labelled_matrix(spark, warehouse, "dense_rows", label) for label in "AB"))
 
 
 def column_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Correlate the columns of the feature matrix A, to spot collinear features."""
+    """Correlate the columns of the feature matrix A, to spot collinear features.
+
+    Reads dense_rows. Columns: col_a, col_b, n, covariance, r.
+    """
     return dense.column_correlations(labelled_matrix(spark, warehouse, "dense_rows", "A"))
 
 
 def least_squares_fit(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Regress each outcome in B on all the features in A."""
+    """Regress each outcome in B on all the features in A.
+
+    Reads dense_rows. Columns: b_col, a_col, beta, r_squared, dof.
+    """
     return dense.least_squares(*(labelled_matrix(spark, warehouse, "dense_rows", label) for label in "AB"))

@@ -12,74 +12,113 @@ from starsift.sources.tables import load_table
 
 
 def word_significance(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Test every vocabulary word against ratings, with and without control for verified purchase."""
+    """Test every vocabulary word against ratings, with and without control for verified purchase.
+
+    Reads reviews. Columns: word, model, dof, beta, t, p, p_bonferroni.
+    """
     sums = word_sums(archive_corpus(spark, warehouse), "overall", "verified")
     return associations.word_tests(most_frequent(sums, VOCABULARY_SIZE)).drop("t_textbook")
 
 
 def word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the archive's 20 most positive and most negative words under each of the two models."""
+    """List the archive's 20 most positive and most negative words under each of the two models.
+
+    Reads reviews. Columns: model, direction, rank, word, beta, t, p_bonferroni.
+    """
     return associations.word_associations(load_table(spark, warehouse, "reviews", spread=True), *WORD_COLUMNS)
 
 
 def word_association_drift(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Follow each vocabulary word's correlation with ratings from year to year."""
+    """Follow each vocabulary word's correlation with ratings from year to year.
+
+    Reads reviews. Columns: word, year, n, beta, change.
+    """
     docs = archive_corpus(spark, warehouse, ["unix_review_time"])
     return associations.yearly_drift(docs, "overall", "unix_review_time")
 
 
 def target_word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the words of each target product's own good and bad reviews."""
+    """List the words of each target product's own good and bad reviews.
+
+    Reads reviews and targets. Columns: asin, direction, rank, word, beta, n.
+    """
     docs = archive_corpus(spark, warehouse, ["asin"])
     return associations.associations_per_key(docs, "overall", "asin", target_products(spark, warehouse))
 
 
 def phrase_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the two-token phrases, such as negations, that go most with high and low ratings."""
+    """List the two-token phrases, such as negations, that go most with high and low ratings.
+
+    Reads reviews. Columns: direction, rank, phrase, occurrences, beta.
+    """
     return associations.phrase_associations(archive_corpus(spark, warehouse), "overall")
 
 
 def within_product_word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Tell words of opinion from words that only name well-rated products."""
+    """Tell words of opinion from words that only name well-rated products.
+
+    Reads reviews. Columns: word, beta_pooled, beta_within.
+    """
     return associations.within_group_associations(archive_corpus(spark, warehouse, ["asin"]), "overall", "asin")
 
 
 def sampled_word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Set each word's correlation in a 2% sample of reviewers beside that in the whole archive."""
+    """Set each word's correlation in a 2% sample of reviewers beside that in the whole archive.
+
+    Reads reviews. Columns: word, n_sample, beta_full, beta_sample.
+    """
     docs = archive_corpus(spark, warehouse, ["reviewer_id"])
     return associations.sampled_associations(docs, "overall", "reviewer_id")
 
 
 def word_false_discovery(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Test every token, however rare, and flag those that stand at a false discovery rate of 5%."""
+    """Test every token, however rare, and flag those that stand at a false discovery rate of 5%.
+
+    Reads reviews. Columns: word, beta, p, q, discovered.
+    """
     return associations.word_discoveries(archive_corpus(spark, warehouse), "overall")
 
 
 def word_association_bootstrap(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Put resampled error bars on the strongest word correlations."""
+    """Put resampled error bars on the strongest word correlations.
+
+    Reads reviews. Columns: word, beta, n_with, std_error.
+    """
     return word_vectors.bootstrap_errors(archive_corpus(spark, warehouse), "overall")
 
 
 def word_cooccurrence(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Correlate vocabulary words with each other, to show which of them carry the same signal."""
+    """Correlate vocabulary words with each other, to show which of them carry the same signal.
+
+    Reads reviews. Columns: word_a, word_b, n_both, r.
+    """
     return word_vectors.cooccurrence(archive_corpus(spark, warehouse))
 
 
 def lexicon_review_scores(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Score the tone of newly delivered reviews by the archive's word correlations."""
+    """Score the tone of newly delivered reviews by the archive's word correlations.
+
+    Reads reviews and review_lines. Columns: line_id, n_known, score.
+    """
     plain = word_significance(spark, warehouse).where("model = 'plain'")
     weights = plain.selectExpr("word", "beta as weight").dropna()
     return associations.lexicon_scores(delivered_texts(spark, warehouse), "line_id", weights)
 
 
 def product_rating_trend(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Test whether each product's ratings rise or fall over time, corrected for the products tested."""
+    """Test whether each product's ratings rise or fall over time, corrected for the products tested.
+
+    Reads reviews. Columns: asin, n, beta, t, p, p_bonferroni.
+    """
     reviews = load_table(spark, warehouse, "reviews").where("asin is not null")
     return regression.significance(regression.grouped_ols(reviews, "asin", "unix_review_time", "overall")).drop("dof")
 
 
 def product_length_effect(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Test whether longer reviews rate each product differently, with verified purchase held fixed."""
+    """Test whether longer reviews rate each product differently, with verified purchase held fixed.
+
+    Reads reviews. Columns: asin, n, beta, t, t_textbook.
+    """
     reviews = load_table(spark, warehouse, "reviews").where("asin is not null")
     measured = reviews.withColumn("length", F.length("review_text"))
     return regression.grouped_ols_controlled(measured, "asin", "length", "overall", "verified").drop("dof")

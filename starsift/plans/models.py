@@ -35,33 +35,48 @@ from starsift.workspace import materialize
 
 
 def rating_bias_model(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Separate how good each product is from how generous each reviewer is."""
+    """Separate how good each product is from how generous each reviewer is.
+
+    Reads reviews. Columns: kind, id, n, bias.
+    """
     biases = fit_biases(archive_matrix(spark, warehouse))
     products = biases.items.select(F.lit("product").alias("kind"), F.col("item").alias("id"), "n", *denoised("bias"))
     return products.union(biases.users.select(F.lit("reviewer"), "user_id", "n", *denoised("bias")))
 
 
 def rating_factor_model(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store latent factors learned from earlier ratings, and predict the later ones from them."""
+    """Store latent factors learned from earlier ratings, and predict the later ones from them.
+
+    Reads reviews. Columns: asin, reviewer_id, actual, product_mean, predicted.
+    """
     train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     model = fit_factors(train).save(output_folder(spark, output))
     return review_names(model.predict(test)).withColumnRenamed("item_mean", "product_mean")
 
 
 def factor_top_products(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Recommend ten unrated products to every reviewer from latent factors."""
+    """Recommend ten unrated products to every reviewer from latent factors.
+
+    Reads reviews. Columns: reviewer_id, rank, asin, score.
+    """
     matrix = archive_matrix(spark, warehouse)
     return review_names(best_unrated_items(fit_factors(matrix), matrix))
 
 
 def user_based_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Predict target ratings from reviewers of similar taste, as a second opinion beside similar products."""
+    """Predict target ratings from reviewers of similar taste, as a second opinion beside similar products.
+
+    Reads reviews and targets. Columns: target, reviewer_id, predicted, evidence.
+    """
     predicted = peer_predictions(archive_matrix(spark, warehouse), target_products(spark, warehouse))
     return predicted.withColumnsRenamed({"item": "target", "user_id": "reviewer_id"})
 
 
 def recommender_comparison(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Compare the coverage and error of all five predictors on the targets' later ratings."""
+    """Compare the coverage and error of all five predictors on the targets' later ratings.
+
+    Reads reviews and targets. Columns: method, n_test, n_predicted, rmse, mae.
+    """
     train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     targets = key_table(train, "item", target_products(spark, warehouse))
     test = materialize(select_keys(test, "item", targets))
@@ -76,13 +91,19 @@ def recommender_comparison(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def rating_text_model(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store a regression of ratings on all vocabulary words at once, and show its coefficients."""
+    """Store a regression of ratings on all vocabulary words at once, and show its coefficients.
+
+    Reads reviews. Columns: feature, beta.
+    """
     model = fit_text_ridge(archive_corpus(spark, warehouse), "overall", "verified")
     return write_result(model, output_folder(spark, output)).select("feature", "beta")
 
 
 def text_rating_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Set each new review's rating beside the one that its words suggest, to spot slips and planted stars."""
+    """Set each new review's rating beside the one that its words suggest, to spot slips and planted stars.
+
+    Reads reviews and review_lines. Columns: line_id, overall, predicted, gap.
+    """
     model = fit_text_ridge(archive_corpus(spark, warehouse), "overall", "verified")
     reviews = parse_reviews(load_table(spark, warehouse, "review_lines", spread=True), WORD_COLUMNS)
     docs = corpus(reviews, *WORD_COLUMNS, keep=["line_id"])
@@ -91,7 +112,10 @@ def text_rating_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def review_polarity_classifier(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store a classifier of favourable texts learned from the archive, and score the new reviews with it."""
+    """Store a classifier of favourable texts learned from the archive, and score the new reviews with it.
+
+    Reads reviews and review_lines. Columns: line_id, p_favorable.
+    """
     folder = output_folder(spark, output)
     reviews = load_table(spark, warehouse, "reviews", spread=True).select("overall", "review_text")
     fit_polarity(tokenize(reviews, "review_text"), "overall").save(folder)
@@ -99,10 +123,16 @@ def review_polarity_classifier(spark: SparkSession, warehouse: str, output: str
 
 
 def review_topics(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Learn what reviews are about, and how each topic goes with ratings once verified purchase is held fixed."""
+    """Learn what reviews are about, and how each topic goes with ratings once verified purchase is held fixed.
+
+    Reads reviews. Columns: topic, top_words, mean_share, n, beta, t, p_bonferroni.
+    """
     return topic_effects(archive_corpus(spark, warehouse), "overall", "verified")
 
 
 def user_spending_segments(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Group users into five segments by how often, how much and how evenly they pay."""
+    """Group users into five segments by how often, how much and how evenly they pay.
+
+    Reads transaction_log. Columns: user_id, n, mean, stddev, segment.
+    """
     return spending_segments(ledger_payments(spark, warehouse), "user_id", "amount")

@@ -14,58 +14,88 @@ QUANTILE_LEVELS = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def sample_users_exact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Extract all payments of exactly 1% of the users."""
+    """Extract all payments of exactly 1% of the users.
+
+    Reads transaction_log. Columns: txn_id, user_id, ts, amount.
+    """
     return sampling.sample_keys_exact(_whole_ledger(spark, warehouse), "user_id")
 
 
 def sample_users_hash(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Extract all payments of about 1% of the users, the same ones that any other table would give."""
+    """Extract all payments of about 1% of the users, the same ones that any other table would give.
+
+    Reads transaction_log. Columns: txn_id, user_id, ts, amount.
+    """
     return sampling.sample_keys_hash(_whole_ledger(spark, warehouse), "user_id")
 
 
 def sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Estimate the ledger's mean and deviation from 1% of the users, by the exact and the hash sampler."""
+    """Estimate the ledger's mean and deviation from 1% of the users, by the exact and the hash sampler.
+
+    Reads transaction_log. Columns: method, n, mean, stddev.
+    """
     samples = [sampling.Sample(method, 0.01) for method in ("exact", "hash")]
     stats = sampling.describe_samples(ledger_payments(spark, warehouse), "user_id", "amount", samples)
     return stats.select("method", "n", "mean", "stddev")
 
 
 def delivery_amount_moments(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Total and describe the amounts of each delivery, to reconcile the ledger with its files."""
+    """Total and describe the amounts of each delivery, to reconcile the ledger with its files.
+
+    Reads transaction_log. Columns: batch_no, n, total, sum_sq, mean, stddev.
+    """
     return moments(ledger_payments(spark, warehouse, ["batch_no"]), "amount", ["batch_no"])
 
 
 def amount_zscores(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Show how unusual each payment is among all payments and among its user's own."""
+    """Show how unusual each payment is among all payments and among its user's own.
+
+    Reads transaction_log. Columns: txn_id, user_id, amount, z_all, z_user.
+    """
     payments = materialize(ledger_payments(spark, warehouse, ["txn_id"]).distinct())
     scored = zscore(zscore(payments, ["amount"], prefix="all_"), ["amount"], ["user_id"], prefix="user_")
     return scored.withColumnsRenamed({"all_amount": "z_all", "user_amount": "z_user"})
 
 
 def sample_confidence_interval(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Put a 95% interval on the mean amount of a 2% and a 0.5% sample of users."""
+    """Put a 95% interval on the mean amount of a 2% and a 0.5% sample of users.
+
+    Reads transaction_log. Columns: fraction, n_users, n, mean, std_error, ci_low, ci_high.
+    """
     payments = ledger_payments(spark, warehouse)
     return _user_names(sampling.confidence_intervals(payments, "user_id", "amount", SAMPLE_FRACTIONS))
 
 
 def sample_replicates(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Split the users into 50 samples of 2%, to show how much such a sample can vary."""
+    """Split the users into 50 samples of 2%, to show how much such a sample can vary.
+
+    Reads transaction_log. Columns: replicate, n_users, n, mean, stddev, mean_error, stddev_error.
+    """
     return _user_names(sampling.replicate_samples(ledger_payments(spark, warehouse), "user_id", "amount"))
 
 
 def stratified_user_sample(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Sample 2% of the users at each level of activity, and estimate each level's total."""
+    """Sample 2% of the users at each level of activity, and estimate each level's total.
+
+    Reads transaction_log. Columns: stratum, n_users, n_sampled, n, mean, stddev, est_total.
+    """
     return _user_names(sampling.stratified_sample_stats(ledger_payments(spark, warehouse), "user_id", "amount"))
 
 
 def approx_distinct_users(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Estimate the users of each delivery, and of all deliveries up to it."""
+    """Estimate the users of each delivery, and of all deliveries up to it.
+
+    Reads transaction_log. Columns: batch_no, n_rows, users, users_so_far.
+    """
     estimates = sketches.approx_distinct_keys(load_table(spark, warehouse, "transaction_log"), "user_id", "batch_no")
     return estimates.toDF("batch_no", "n_rows", "users", "users_so_far")
 
 
 def approx_amount_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Estimate the quantiles of all amounts, and of those of a 2% sample of users."""
+    """Estimate the quantiles of all amounts, and of those of a 2% sample of users.
+
+    Reads transaction_log. Columns: scope, q, n, amount.
+    """
     scopes = {"all": F.lit(True), "sample": in_hash_sample("user_id", 0.02)}
     return sketches.approx_quantiles(ledger_payments(spark, warehouse), "amount", QUANTILE_LEVELS, scopes)
 

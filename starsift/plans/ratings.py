@@ -15,7 +15,10 @@ from starsift.sources.tables import load_table
 
 
 def utility_matrix(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store one rating per pair, for products with 25 raters and then reviewers with 5 such products."""
+    """Store one rating per pair, for products with 25 raters and then reviewers with 5 such products.
+
+    Reads reviews. Columns: asin, reviewer_id, rating.
+    """
     matrix = ratings.utility_matrix(load_table(spark, warehouse, "reviews"), *RATING_COLUMNS)
     return write_result(review_names(matrix), output_folder(spark, output))
 
@@ -23,14 +26,21 @@ def utility_matrix(spark: SparkSession, warehouse: str, output: str | None = Non
 def utility_matrix_export(
     spark: SparkSession, warehouse: str, output: str | None = None, format: str = "parquet"
 ) -> DataFrame:
-    """Export the matrix as one nested record per product, and show the export entry by entry."""
+    """Export the matrix as one nested record per product, and show the export entry by entry.
+
+    Reads reviews. Columns: asin, position, reviewer_id, rating, n_raters.
+    """
     folder = output_folder(spark, output)
     export_matrix(ratings.utility_matrix(archive_log(spark, warehouse)), folder, format)
     return read_matrix_export(spark, folder)
 
 
 def latest_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep each reviewer's newest whole review of each product, and count the versions it had."""
+    """Keep each reviewer's newest whole review of each product, and count the versions it had.
+
+    Reads reviews. Columns: asin, reviewer_id, review_id, overall, verified, unix_review_time, review_text,
+    n_versions.
+    """
     pair = ["asin", "reviewer_id"]
     table = load_table(spark, warehouse, "reviews")
     reviews = require_fields(table, RATING_COLUMNS, keep=["review_id", "verified", "review_text"])
@@ -42,54 +52,84 @@ def latest_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def rating_filter_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Count the ratings, products and reviewers that survive each stage of cleaning."""
+    """Count the ratings, products and reviewers that survive each stage of cleaning.
+
+    Reads reviews. Columns: stage, n_rows, n_products, n_reviewers, mean_rating.
+    """
     raw = load_table(spark, warehouse, "reviews").select(*RATING_COLUMNS).toDF(*ratings.PAIR, "rating", "time")
     return ratings.filter_funnel(raw).withColumnsRenamed({"n_items": "n_products", "n_users": "n_reviewers"})
 
 
 def support_core(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Find the largest set of ratings in which every product has 25 raters and every reviewer 5 products."""
+    """Find the largest set of ratings in which every product has 25 raters and every reviewer 5 products.
+
+    Reads reviews. Columns: asin, reviewer_id, rating.
+    """
     return review_names(ratings.support_core(ratings.latest_ratings(archive_log(spark, warehouse)).drop("time")))
 
 
 def centered_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Show each rating of the matrix relative to its product's mean."""
+    """Show each rating of the matrix relative to its product's mean.
+
+    Reads reviews. Columns: asin, reviewer_id, rating, product_mean, centered.
+    """
     centered = mean_center(archive_matrix(spark, warehouse), "rating", ["item"])
     return review_names(centered).withColumnRenamed("mean", "product_mean")
 
 
 def co_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the pairs of ratings that link each target to the other products of its raters."""
+    """List the pairs of ratings that link each target to the other products of its raters.
+
+    Reads reviews and targets. Columns: target, neighbor, reviewer_id, target_rating, neighbor_rating.
+    """
     return review_names(similarity.co_ratings(archive_matrix(spark, warehouse), target_products(spark, warehouse)))
 
 
 def item_similarity(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Score each target against every product with which it shares two raters."""
+    """Score each target against every product with which it shares two raters.
+
+    Reads reviews and targets. Columns: target, neighbor, sim, n_common.
+    """
     return similarity.item_similarity(archive_matrix(spark, warehouse), target_products(spark, warehouse))
 
 
 def top_neighbors(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rank each target's 50 most similar products."""
+    """Rank each target's 50 most similar products.
+
+    Reads reviews and targets. Columns: target, rank, neighbor, sim, n_common.
+    """
     return similarity.top_neighbors(item_similarity(spark, warehouse))
 
 
 def all_item_neighbors(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store the 50 most similar products of every product."""
+    """Store the 50 most similar products of every product.
+
+    Reads reviews. Columns: asin, rank, neighbor, sim, n_common.
+    """
     neighbors = similarity.catalogue_neighbors(archive_matrix(spark, warehouse))
     return write_result(neighbors.withColumnRenamed("target", "asin"), output_folder(spark, output))
 
 
 def approx_similar_products(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Find the product pairs with 10 shared raters and a similarity of 0.5, scoring only screened candidates."""
+    """Find the product pairs with 10 shared raters and a similarity of 0.5, scoring only screened candidates.
+
+    Reads reviews. Columns: asin_a, asin_b, sim_estimate.
+    """
     pairs = similarity.strong_pairs(archive_matrix(spark, warehouse))
     return pairs.selectExpr("item_a as asin_a", "item_b as asin_b", "sim as sim_estimate")
 
 
 def product_families(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Group products that chains of strong rating similarity connect."""
+    """Group products that chains of strong rating similarity connect.
+
+    Reads reviews. Columns: asin, family, family_size.
+    """
     return review_names(similarity.item_families(archive_matrix(spark, warehouse)))
 
 
 def product_text_neighbors(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rank the 10 products whose reviews are worded most like each target's."""
+    """Rank the 10 products whose reviews are worded most like each target's.
+
+    Reads reviews and targets. Columns: target, rank, neighbor, sim.
+    """
     return text_neighbors(review_features(spark, warehouse, "asin"), "asin", target_products(spark, warehouse))

@@ -14,57 +14,87 @@ _TARGET_NAMES = {"item": "target", "user_id": "reviewer_id"}
 
 
 def recommend(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List every observed and predicted rating of the targets, from the archive."""
+    """List every observed and predicted rating of the targets, from the archive.
+
+    Reads reviews and targets. Columns: asin, reviewer_id, rating, is_predicted.
+    """
     return review_names(prediction.recommend(archive_matrix(spark, warehouse), target_products(spark, warehouse)))
 
 
 def neighbor_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List every rating of a target's neighbours, including those too few to make a prediction."""
+    """List every rating of a target's neighbours, including those too few to make a prediction.
+
+    Reads reviews and targets. Columns: target, reviewer_id, neighbor, sim, rating.
+    """
     rated = prediction.neighbor_ratings(*_target_model(spark, warehouse))
     return review_names(rated.select("target", "user_id", "neighbor", "sim", "rating"))
 
 
 def predict_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Predict target ratings from similar products, beside the real rating where there is one."""
+    """Predict target ratings from similar products, beside the real rating where there is one.
+
+    Reads reviews and targets. Columns: target, reviewer_id, predicted, n_neighbors, observed.
+    """
     matrix, neighbors = _target_model(spark, warehouse)
     observed = prediction.target_ratings(matrix, neighbors).withColumnRenamed("rating", "observed")
     return prediction.predict_ratings(matrix, neighbors).join(observed, PAIR, "left").withColumnsRenamed(_TARGET_NAMES)
 
 
 def prediction_evidence(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Break each prediction down into the reviewer's ratings of similar products and their weights."""
+    """Break each prediction down into the reviewer's ratings of similar products and their weights.
+
+    Reads reviews and targets. Columns: target, reviewer_id, neighbor, sim, rating, weight.
+    """
     return prediction.prediction_evidence(*_target_model(spark, warehouse)).withColumnsRenamed(_TARGET_NAMES)
 
 
 def baseline_adjusted_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Predict around each target's own mean, so that well-liked or disliked neighbours do not tilt it."""
+    """Predict around each target's own mean, so that well-liked or disliked neighbours do not tilt it.
+
+    Reads reviews and targets. Columns: target, reviewer_id, adjusted, plain, n_neighbors.
+    """
     return prediction.baseline_adjusted(*_target_model(spark, warehouse)).withColumnsRenamed(_TARGET_NAMES)
 
 
 def top_users_per_target(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rank the 100 reviewers who should like each target most and have not rated it."""
+    """Rank the 100 reviewers who should like each target most and have not rated it.
+
+    Reads reviews and targets. Columns: target, rank, reviewer_id, rating, n_neighbors.
+    """
     return prediction.best_users(*_target_model(spark, warehouse)).withColumnsRenamed(_TARGET_NAMES)
 
 
 def target_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Say whether each target gets predictions, or at which stage it fell out."""
+    """Say whether each target gets predictions, or at which stage it fell out.
+
+    Reads reviews and targets. Columns: asin, n_raters, n_observed, n_neighbors, n_predicted, status.
+    """
     ratings = latest_ratings(archive_log(spark, warehouse)).drop("time")
     return review_names(prediction.target_coverage(ratings, target_products(spark, warehouse)))
 
 
 def top_products_per_user(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Recommend ten unrated products to every reviewer, from the neighbours of those they rated."""
+    """Recommend ten unrated products to every reviewer, from the neighbours of those they rated.
+
+    Reads reviews. Columns: reviewer_id, rank, asin, score, n_sources.
+    """
     matrix = archive_matrix(spark, warehouse)
     return review_names(prediction.best_items(matrix, catalogue_neighbors(matrix)))
 
 
 def recommender_holdout_error(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Measure coverage and error on later ratings, for 5, 10, 20 and 50 neighbours."""
+    """Measure coverage and error on later ratings, for 5, 10, 20 and 50 neighbours.
+
+    Reads reviews. Columns: k, n_test, n_predicted, rmse, mae, baseline_rmse.
+    """
     return evaluation.holdout_error(evaluation.split_by_time(archive_log(spark, warehouse), HOLDOUT_START))
 
 
 def recommender_hit_rate(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Check how often top-ten lists hold what reviewers rated later, against lists of the most-rated products."""
+    """Check how often top-ten lists hold what reviewers rated later, against lists of the most-rated products.
+
+    Reads reviews. Columns: method, n_reviewers, n_hits, hit_rate, recall, n_products.
+    """
     train, test = evaluation.split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     histories = materialize(select_keys(train, "user_id", test.select("user_id")))
     lists = {

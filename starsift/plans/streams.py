@@ -14,54 +14,81 @@ from starsift.workspace import materialize, scratch_folder
 
 
 def stream_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Estimate mean and deviation from 2% and 0.5% of the users as payment files arrive, keeping no rows."""
+    """Estimate mean and deviation from 2% and 0.5% of the users as payment files arrive, keeping no rows.
+
+    Reads transaction_lines. Columns: fraction, n, mean, stddev.
+    """
     folder = landing_folder(spark, warehouse, "transaction_lines")
     return payments.start_sample_stats(_new_home(spark), folder, SAMPLE_FRACTIONS).result()
 
 
 def stream_transaction_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Append arriving payment lines to a typed table, each exactly once."""
+    """Append arriving payment lines to a typed table, each exactly once.
+
+    Reads transaction_lines. Columns: user_id, ts, amount.
+    """
     return payments.start_ingest(_new_home(spark), landing_folder(spark, warehouse, "transaction_lines")).result()
 
 
 def stream_daily_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep daily amount statistics of 2% of the users right, despite late and repeated payments."""
+    """Keep daily amount statistics of 2% of the users right, despite late and repeated payments.
+
+    Reads transaction_log. Columns: day, n, mean, stddev.
+    """
     ledger = stream_table(spark, warehouse, "transaction_log")
     return payments.start_daily_sample_stats(_new_home(spark), ledger).result()
 
 
 def stream_fixed_size_user_sample(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep a uniform sample of 100 users, with statistics of all their payments, in constant space."""
+    """Keep a uniform sample of 100 users, with statistics of all their payments, in constant space.
+
+    Reads transaction_log. Columns: rank, user_id, n, mean, stddev.
+    """
     ledger = stream_table(spark, warehouse, "transaction_log")
     return payments.reservoir_stats(payments.start_user_reservoir(_new_home(spark), ledger).result())
 
 
 def stream_word_count(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep word counts current as documents arrive."""
+    """Keep word counts current as documents arrive.
+
+    Reads documents. Columns: word, n.
+    """
     return text.start_word_count(_new_home(spark), stream_table(spark, warehouse, "documents", spread=True)).result()
 
 
 def stream_word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep the rating coefficients of the archive's vocabulary current as new reviews arrive."""
+    """Keep the rating coefficients of the archive's vocabulary current as new reviews arrive.
+
+    Reads reviews and review_lines. Columns: word, n, n_with, beta_plain, beta_controlled.
+    """
     vocab = top_vocabulary(archive_corpus(spark, warehouse))
     lines = stream_table(spark, warehouse, "review_lines", spread=True)
     return text.start_word_associations(_new_home(spark), lines, vocab).result()
 
 
 def stream_latest_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Keep each reviewer's current rating of each product as review files arrive."""
+    """Keep each reviewer's current rating of each product as review files arrive.
+
+    Reads review_lines. Columns: asin, reviewer_id, rating, unix_review_time.
+    """
     lines = stream_lines(spark, landing_folder(spark, warehouse, "review_lines"))
     return review_names(ratings.start_latest_ratings(_new_home(spark), lines).result())
 
 
 def stream_product_support(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Track each product's raters and mean rating, and the delivery that gave it enough raters."""
+    """Track each product's raters and mean rating, and the delivery that gave it enough raters.
+
+    Reads reviews. Columns: asin, n_raters, mean_rating, supported_since.
+    """
     reviews = stream_table(spark, warehouse, "reviews")
     return ratings.start_product_support(_new_home(spark), reviews).result().drop("cohorts")
 
 
 def stream_rating_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Set each arriving rating beside what the archive's recommender expected."""
+    """Set each arriving rating beside what the archive's recommender expected.
+
+    Reads reviews and review_lines. Columns: line_id, asin, reviewer_id, rating, n_neighbors, expected.
+    """
     matrix = archive_matrix(spark, warehouse)
     neighbors = materialize(catalogue_neighbors(matrix))
     lines = stream_table(spark, warehouse, "review_lines", spread=True).drop("batch_no")

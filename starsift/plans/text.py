@@ -14,17 +14,26 @@ from starsift.sources.tables import load_table
 
 
 def word_count(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Count the documents' lower-cased words, as separated by white space."""
+    """Count the documents' lower-cased words, as separated by white space.
+
+    Reads documents. Columns: word, n.
+    """
     return text.word_count(load_table(spark, warehouse, "documents", spread=True))
 
 
 def letter_stats(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Sum up how often each letter from a to z occurs per document."""
+    """Sum up how often each letter from a to z occurs per document.
+
+    Reads documents. Columns: letter, count_sum, count_sq_sum, n, mean, stddev.
+    """
     return text.letter_stats(load_table(spark, warehouse, "documents", spread=True))
 
 
 def tokenize_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Show each review's words, hashtags, mentions and punctuation marks, joined by blanks."""
+    """Show each review's words, hashtags, mentions and punctuation marks, joined by blanks.
+
+    Reads reviews. Columns: review_id, tokens, n_tokens, n_distinct.
+    """
     reviews = load_table(spark, warehouse, "reviews").select("review_id", "review_text").distinct()
     return text.tokenize(reviews, "review_text").selectExpr(
         "review_id",
@@ -35,33 +44,51 @@ def tokenize_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Count each review token, and the reviews that hold it."""
+    """Count each review token, and the reviews that hold it.
+
+    Reads reviews. Columns: word, n, n_reviews.
+    """
     return text.term_counts(archive_corpus(spark, warehouse)).withColumnRenamed("n_docs", "n_reviews")
 
 
 def top_vocabulary(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store the 1000 commonest review tokens, with the share of the corpus that they cover."""
+    """Store the 1000 commonest review tokens, with the share of the corpus that they cover.
+
+    Reads reviews. Columns: rank, word, n, coverage.
+    """
     return write_result(text.top_vocabulary(archive_corpus(spark, warehouse)), output_folder(spark, output))
 
 
 def approx_top_vocabulary(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Estimate the 1000 commonest review tokens in bounded memory."""
+    """Estimate the 1000 commonest review tokens in bounded memory.
+
+    Reads reviews. Columns: word, n_estimate.
+    """
     return sketches.approx_top_tokens(archive_corpus(spark, warehouse))
 
 
 def relative_frequency(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Describe each review by the relative frequencies of its vocabulary words."""
+    """Describe each review by the relative frequencies of its vocabulary words.
+
+    Reads reviews. Columns: review_id, word, occurrences, rel_freq.
+    """
     return review_features(spark, warehouse, "review_id")
 
 
 def custom_flat_map(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Pair every hashtag and mention with its review's rating, through a plain Python function."""
+    """Pair every hashtag and mention with its review's rating, through a plain Python function.
+
+    Reads reviews. Columns: tag, review_id, position, overall.
+    """
     reviews = load_table(spark, warehouse, "reviews", spread=True).select("review_id", "overall", "review_text")
     return custom.flat_map(reviews, _tags, "tag string, review_id long, position long, overall double")
 
 
 def custom_map_reduce(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Index the words that recur across documents, through plain Python map, combine and reduce functions."""
+    """Index the words that recur across documents, through plain Python map, combine and reduce functions.
+
+    Reads documents. Columns: word, n_docs, first_doc, last_doc, n_extra.
+    """
     return custom.map_reduce(
         load_table(spark, warehouse, "documents", spread=True),
         mapper=_postings,

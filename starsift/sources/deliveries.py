@@ -67,5 +67,6 @@ def write_deliveries(lines: DataFrame, landing: str, numbered: bool = False) ->
     line = F.concat_ws("\t", "line_id", "line") if numbered else F.col("line")
     lines.select("batch_no", line).write.partitionBy("batch_no").text(landing)
     if not list_deliveries(lines.sparkSession, landing):
+        # Without any file, a stream would never run and so never publish its empty result.
         lines.select(line).limit(0).write.text(f"{landing}/batch_no=0")
     return landing

@@ -5,9 +5,9 @@ that stops in between leaves the previous version readable. The manifest also ca
 the deliveries applied so far, so data and bookkeeping cannot disagree. There is one writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -15,23 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import fits_broadcast
 from starsift.operators.relational import latest_per_key
 from starsift.sources.files import Location
-from starsift.workspace import small_table
+from starsift.workspace import materialize, small_table
 
 # Upserts are merged when the table is read, and folded into one folder once there are this many.
 MAX_UNMERGED = 12
 
 
-@dataclass
+@dataclasses.dataclass
 class _Manifest:
-    schema: dict = field(default_factory=dict)
+    schema: dict = dataclasses.field(default_factory=dict)
     format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
+    folders: list[str] = dataclasses.field(default_factory=list)
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
-    marks: dict[str, Any] = field(default_factory=dict)
+    marks: dict[str, Any] = dataclasses.field(default_factory=dict)
 
 
 class VersionedTable:
@@ -76,11 +76,12 @@ class VersionedTable:
         else:
             rows = reader.load(paths) if paths else small_table(self.spark, [], schema)
         if only is not None:
-            rows = lookup_join(rows, only, only.columns, "left_semi")
+            only = materialize(only)
+            rows = rows.join(F.broadcast(only) if fits_broadcast(only) else only, only.columns, "left_semi")
         if unmerged:
             first, *ties = [*manifest.order, "_step"]
-            rows = latest_per_key(rows, manifest.keys, first, ties).drop("_step")
-        return rows
+            rows = latest_per_key(rows, manifest.keys, first, ties)
+        return rows.select(*schema.names)
 
     def create(self, schema: StructType) -> "VersionedTable":
         """Make an empty table, unless it exists."""
@@ -94,7 +95,7 @@ class VersionedTable:
 
     def append(self, df: DataFrame, **marks: Any) -> None:
         """Add rows."""
-        self._write(df, replace(self._latest(), marks=marks))
+        self._write(df, dataclasses.replace(self._latest(), marks=marks))
 
     def upsert(self, df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **marks: Any) -> None:
         """Insert or replace rows, writing only `df`, which has one row per key.
@@ -102,8 +103,12 @@ class VersionedTable:
         Of a key's rows, the one with the greatest `order` columns wins, and then the last written.
         """
         if len(self._latest().folders) >= MAX_UNMERGED:
-            self.replace(self.read())
-        self._write(df, replace(self._latest(), keys=keys, order=order, marks=marks))
+            self.compact()
+        self._write(df, dataclasses.replace(self._latest(), keys=keys, order=order, marks=marks))
+
+    def compact(self) -> None:
+        """Rewrite the content as one folder, which any tool can read. Tables of appends need this now and then."""
+        self.replace(self.read(), self._latest().format)
 
     def _write(self, df: DataFrame, manifest: _Manifest) -> None:
         name = f"data-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -113,7 +118,7 @@ class VersionedTable:
 
     def _commit(self, manifest: _Manifest) -> None:
         manifest.marks = self._manifest.marks | manifest.marks
-        self._next_manifest().create_json(asdict(manifest))
+        self._next_manifest().create_json(dataclasses.asdict(manifest))
         self._version, self._manifest = self._version + 1, manifest
 
     def _latest(self) -> _Manifest:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import DEFAULT_SEED, lottery_ticket
+from starsift.functions.hashing import DEFAULT_SEED, fraction_list, lottery_ticket
 from starsift.functions.numeric import denoised
 from starsift.jobs.ingest import LoadTarget, parsed_once
 from starsift.operators.moments import describe, finish_moments, merge_moments, summarize
@@ -19,23 +19,27 @@ from starsift.streaming.runner import RunningStream, StreamHome, is_new_batch
 
 
 def stream_sample_stats(
-    stream: DataFrame, key: str, value: str, fractions: Sequence[float] = (0.01,), seed: int = DEFAULT_SEED
+    stream: DataFrame, key: str, value: str, fractions: float | Sequence[float] = 0.01, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A streaming aggregate over hash-sampled keys, for complete mode: fraction, n, mean, stddev.
 
     Its whole state is one row of a few numbers per fraction. No row and no key is kept.
     """
-    stats = describe_samples(stream, key, value, [Sample("hash", fraction) for fraction in fractions], seed)
-    return stats.select("fraction", "n", "mean", "stddev")
+    samples = [Sample("hash", fraction) for fraction in fraction_list(fractions)]
+    return describe_samples(stream, key, value, samples, seed).select("fraction", "n", "mean", "stddev")
 
 
 def start_sample_stats(
-    home: StreamHome, folder: str, fractions: Sequence[float], key_index: int = USER_FIELD, seed: int = DEFAULT_SEED
+    home: StreamHome,
+    folder: str,
+    fractions: float | Sequence[float],
+    key_index: int = USER_FIELD,
+    seed: int = DEFAULT_SEED,
 ) -> RunningStream:
     """Publish `stream_sample_stats` of the payment files in `folder` after every batch."""
     payments = stream_transactions(home.spark, folder, key_index)
     stats = stream_sample_stats(payments, "user_id", "amount", fractions, seed)
-    home.pin(fractions=list(fractions), seed=seed, key_index=key_index)
+    home.pin(fractions=fraction_list(fractions), seed=seed, key_index=key_index)
     table = home.table(stats.schema)
     return home.start(stats, "complete", table, lambda estimate, _: table.replace(estimate))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.refresh import store_ratings
 from starsift.operators.prediction import expected_ratings
 from starsift.operators.ratings import MIN_RATERS, PAIR, rating_log
-from starsift.operators.relational import require_fields
+from starsift.operators.relational import require_fields, select_keys
 from starsift.sources.reviews import RATING_COLUMNS, parse_reviews, review_names
 from starsift.streaming.runner import RunningStream, StreamHome, is_new_batch
 from starsift.workspace import materialize
@@ -35,7 +35,11 @@ def start_rating_checks(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(table, batch_id):
-            table.append(review_names(expected_ratings(materialize(batch), matrix, neighbors)), batch=batch_id)
+            # The model dwarfs a batch, so only the parts that the batch touches are joined.
+            batch = materialize(batch)
+            histories = materialize(select_keys(matrix, "user_id", batch.select("user_id")))
+            lists = select_keys(neighbors, "target", batch.select("item"))
+            table.append(review_names(expected_ratings(batch, histories, lists)), batch=batch_id)
 
     return home.start(ratings, "append", table, apply)
 

@@ -144,6 +144,29 @@ def test_command_line_recommends_for_a_target_file(spark, awkward_warehouse, tmp
     assert {(row["asin"], row["is_predicted"]) for row in rows} == {("p3", False), ("p3", True)}
 
 
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("associate {reviews} --output {output}", "read 2 lines, skipped 1"),
+        ("validate {reviews}", "false"),
+        ("ingest reviews {reviews} --output {output}", "1 records, 1 lines in quarantine"),
+        ("refresh ratings {reviews} --table {output}", "holds 1 deliveries"),
+        ("refresh word-sums {reviews} --table {output}", "holds 1 deliveries"),
+        ("refresh user-moments {payments} --table {output}", "holds 1 deliveries"),
+        ("sample {payments} 0.5 --method hash", "60.0"),
+        ("stream-sample {payments} 0.5 --output {output}", "60.0"),
+        ("stream-payments {payments} --output {output}", "70.0"),
+        ("stream-ratings {reviews} --output {output}", "5.0"),
+        ("list", "sparse_matmul"),
+    ],
+)
+def test_every_other_command_runs(spark, tmp_path, capsys, command, shown):
+    reviews = deliver(tmp_path / "reviews", 1, [review_line(), "{broken"])
+    paths = {"reviews": reviews, "payments": deliver(tmp_path / "payments", 1, PAYMENTS), "output": tmp_path / "out"}
+    main([word.format(**paths) for word in command.split()])
+    assert shown in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["sparse_dot", "dense_to_coordinates"])
 def test_command_line_stores_a_named_query(spark, warehouse, tmp_path, name):
     main(["query", name, warehouse, "--output", f"{tmp_path}/out"])

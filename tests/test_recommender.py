@@ -88,9 +88,9 @@ def test_a_user_who_rated_everything_pairs_nothing(spark, monkeypatch):
     assert pairs_met == [10_000]
 
 
-def test_support_core_follows_a_cascade_to_its_end(spark):
+def test_support_core_follows_a_cascade_to_its_end(spark, as_if_large):
     block = [(item, user) for item in (-1, -2) for user in (-1, -2)]
-    chain = [(item, user) for item in range(8) for user in (item - 1, item)]
+    chain = [(item, user) for item in range(16) for user in (item - 1, item)]
     ratings = small_table(spark, block + chain, "item int, user_id int")
     assert_rows(support_core(ratings, min_raters=2, min_items=2), block)
 

@@ -1,5 +1,8 @@
 """Parsing and storage. The broken lines here are made up for the tests."""
 
+import json
+import math
+import random
 from datetime import datetime
 
 import pytest
@@ -52,6 +55,31 @@ def test_a_line_must_be_exactly_one_standard_object(spark):
     assert_rows(parsed, [(line, False, None, None, None, None) for line in MALFORMED])
 
 
+def test_damaged_lines_are_judged_as_python_judges_them(spark):
+    dice = random.Random(11)
+    whole = '{"s": "a\\"b", "d": -1.5e2, "x": [1, {"n": null}], "n": 10, "b": false}'
+
+    def damaged(line):
+        for _ in range(dice.randint(1, 3)):
+            cut = dice.randrange(len(line) + 1)
+            line = line[:cut] + dice.choice(["", *'{}[]",:\\ 0e.-tu']) + line[cut + dice.randint(0, 2) :]
+        return line
+
+    def expected(line):
+        try:
+            record = json.loads(line)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return line, False, None, None, None, None
+        kinds = {"s": [str], "d": [int, float], "n": [int], "b": [bool]}
+        s, d, n, b = (record.get(key) if type(record.get(key)) in kinds[key] else None for key in kinds)
+        return line, True, s, float(d) if d is not None and math.isfinite(d) else None, n, b
+
+    lines = [damaged(whole) for _ in range(20_000)]
+    assert_rows(parse_json_lines(lines_table(spark, lines), SCHEMA), map(expected, lines))
+
+
 def test_a_strict_read_fails_even_if_filters_would_drop_the_line(spark, tmp_path):
     path = deliver(tmp_path, 1, ['{"n": 1}', "", '{"n": 2}'])
     assert read_jsonl(spark, path, "n long", strict=False).collect() == [(1,), (2,)]
