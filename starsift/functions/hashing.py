@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numeric import as_column
+from starsift.functions.columns import as_column
 
 DEFAULT_SEED = 42
 

@@ -5,15 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import as_column
+
 # Sums of doubles differ in their last digits between runs. Anything smaller than this is noise.
 NOISE = 1e-9
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf

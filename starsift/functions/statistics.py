@@ -6,7 +6,8 @@ Whatever is undefined comes out as null, never as NaN, which Spark would rank ab
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numeric import NOISE, as_column, denoise, finite_or_null
+from starsift.functions.columns import as_column
+from starsift.functions.numeric import NOISE, denoise, finite_or_null
 
 _SMALLEST_TAIL = 1e-300
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numeric import as_column, denoise
+from starsift.functions.columns import as_column
+from starsift.functions.numeric import denoise
 from starsift.functions.statistics import deviation
 from starsift.operators.joins import group_size, lookup_join
 

@@ -7,8 +7,6 @@ Null keys are never sampled.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +74,7 @@ def describe_samples(
     if fractions:
         rows = lookup_join(rows, _cutoffs(df.select(*by, key).distinct(), key, fractions, seed, by=by), by, "left")
 
-    members, results = [], []
+    results = []
     for method, fraction in samples:
         n_keys = F.lit(None)
         if method == "exact":
@@ -89,14 +87,11 @@ def describe_samples(
             member = F.col(key).isNotNull()
         else:
             raise ValueError(f"method must be exact, hash or full, got {method!r}")
-        sampled = f"_sampled_{len(members)}"
+        sampled = f"_sampled_{len(results)}"
         rows = rows.withColumn(sampled, F.when(member, F.col(value)))
-        members.append(member)
         label = [F.lit(method).alias("method"), F.lit(float(fraction)).alias("fraction")]
         results.append(F.struct(*label, n_keys.cast("long").alias("n_keys"), *describe(sampled)))
 
-    if not by:
-        rows = rows.where(reduce(or_, members))
     return rows.groupBy(*by).agg(F.array(*results).alias("_samples")).select(*by, F.inline("_samples"))
 
 

@@ -6,6 +6,7 @@ The usual layout is record number, time, user, any number of memo fields, amount
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import once
 from starsift.functions.numeric import is_finite
 from starsift.functions.text import WHITE_SPACE, strip
 from starsift.sources.deliveries import read_lines, stream_lines
@@ -45,10 +46,8 @@ def parse_payments(lines: DataFrame, key_index: int = USER_FIELD) -> DataFrame:
     """
     if key_index < 0:
         raise ValueError(f"the user field's position must not be negative, got {key_index}")
-    fields = F.split(strip("line"), ",")
-    number = F.regexp_extract(F.element_at(fields, -1), _AMOUNT, 1).try_cast("double")
-    # The generator keeps later filters from being pushed in, which would split a line once per condition.
-    split = lines.select("*", F.inline(F.array(F.struct(fields.alias("_fields"), number.alias("_number")))))
+    number = F.regexp_extract(F.element_at("_fields", -1), _AMOUNT, 1).try_cast("double")
+    split = lines.withColumn("_fields", once(F.split(strip("line"), ","))).withColumn("_number", once(number))
 
     complete = F.size("_fields") > key_index + 1
     loaded = complete & is_finite("_number")
