@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import denoised
 from starsift.models.biases import fit_biases
-from starsift.models.factors import best_unrated_items, fit_factors
+from starsift.models.factors import fit_factors
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import fit_text_ridge, predict_outcome
 from starsift.models.segments import spending_segments
+from starsift.models.top_items import best_unrated_items
 from starsift.models.topics import topic_effects
 from starsift.operators.associations import corpus
 from starsift.operators.evaluation import prediction_errors, split_by_time
 from starsift.operators.prediction import predict_ratings
-from starsift.operators.relational import key_table, select_keys
+from starsift.operators.ratings import MIN_RATERS, PAIR, latest_ratings
+from starsift.operators.relational import key_table, min_support, require_fields, select_keys
 from starsift.operators.similarity import item_similarity, top_neighbors
 from starsift.operators.text import tokenize
 from starsift.plans.inputs import (
@@ -55,12 +57,14 @@ def rating_factor_model(spark: SparkSession, warehouse: str, output: str | None
 
 
 def factor_top_products(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Recommend ten unrated products to every reviewer from latent factors.
+    """Recommend ten new products from latent factors to every reviewer, however few reviews they have.
 
     Reads reviews. Columns: reviewer_id, rank, asin, score.
     """
-    matrix = archive_matrix(spark, warehouse)
-    return review_names(best_unrated_items(fit_factors(matrix), matrix))
+    ratings = materialize(latest_ratings(archive_log(spark, warehouse)).drop("time"))
+    model = fit_factors(min_support(ratings, "item", MIN_RATERS))
+    reviewed = require_fields(load_table(spark, warehouse, "reviews"), ["asin", "reviewer_id"]).toDF(*PAIR)
+    return review_names(best_unrated_items(model, reviewed))
 
 
 def user_based_predictions(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.models import factors
-from starsift.models.factors import FactorModel, best_unrated_items, fit_factors
+from starsift.models import factors, top_items
+from starsift.models.factors import FactorModel, fit_factors
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import predict_outcome
 from starsift.models.segments import spending_segments
+from starsift.models.top_items import best_unrated_items
 from starsift.models.topics import topic_effects
 from starsift.operators.evaluation import split_by_time
 from starsift.plans import associations_sql, models, ratings_sql
@@ -60,7 +61,7 @@ def test_splitting_hot_products_into_clones_costs_no_accuracy(spark, warehouse,
 
 @pytest.mark.parametrize("block", [7, 1000])
 def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeypatch, block):
-    monkeypatch.setattr(factors, "ITEMS_PER_BLOCK", block)
+    monkeypatch.setattr(top_items, "FIRST_BLOCK_ITEMS", block)
     matrix = archive_matrix(spark, any_warehouse)
     model = fit_factors(matrix, iterations=3)
     rated, items = set(matrix.select("item", "user_id").collect()), model.items.collect()
@@ -72,6 +73,13 @@ def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeyp
     assert_rows(best_unrated_items(model, matrix), expected)
 
 
+def test_factor_lists_serve_every_reviewer_with_new_products(spark, warehouse):
+    lists = models.factor_top_products(spark, warehouse).toPandas()
+    reviewed = sql_frame(warehouse, "select asin, reviewer_id from reviews").dropna()
+    assert lists.groupby("reviewer_id").asin.nunique().to_dict() == dict.fromkeys(reviewed.reviewer_id, 10)
+    assert lists.merge(reviewed).empty
+
+
 def test_peers_improve_on_biases_for_later_ratings(spark, warehouse):
     train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     targets = target_products(spark, warehouse)
