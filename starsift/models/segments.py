@@ -5,19 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numeric import denoised
+from starsift.functions.numeric import denoised, rounded
 from starsift.operators.moments import describe, zscore
 from starsift.operators.ranking import number_rows
 from starsift.workspace import materialize, size_of
 
 Point = Sequence[float]
 
+_MAX_ITERATIONS = 500
+
 
 def spending_segments(payments: DataFrame, key: str, value: str, k: int = 5) -> DataFrame:
     """Cluster keys on their standardized ln(n), mean and deviation: key, n, mean, stddev, segment."""
     habits = materialize(payments.groupBy(key).agg(*describe(value)).select(key, "n", *denoised("mean", "stddev")))
-    features = ["z_activity", "z_mean", "z_stddev"]
-    points = zscore(habits.withColumn("activity", F.ln("n")), ["activity", "mean", "stddev"]).fillna(0.0, features)
+    measures = {"activity": F.ln("n"), "level": rounded("mean"), "spread": rounded("stddev")}
+    features = [f"z_{name}" for name in measures]
+    points = zscore(habits.withColumns(measures), list(measures)).fillna(0.0, features)
     return kmeans(points, features, k, start_order=["mean", key]).select(*habits.columns, "segment")
 
 
@@ -29,36 +32,41 @@ def kmeans(
     It starts from k equal slices of `start_order`. So unlike MLlib's random start, the result does
     not depend on partitioning, and is never worse than those slices. A segment that runs empty is
     restarted at the farthest point, so all k are used whenever there are k different points.
+    Features should be standardized: they are rounded to 9 decimals, or noise could move points forever.
     """
-    points = materialize(points)
+    points = materialize(points.withColumns({name: rounded(name) for name in features}))
     count = size_of(points).rows
     if not count:
         return points.withColumn("segment", F.lit(0))
-    centre = F.array(*(F.avg(name) for name in features)).alias("centre")
     slices = number_rows(points, start_order, "_position").groupBy(F.expr(f"(_position - 1) * {k} div {count}"))
-    centres = [row.centre for row in sorted(slices.agg(centre).collect())]
+    centres = [row.centre for row in sorted(slices.agg(_centre(features)).collect())]
 
-    earlier = F.lit(-1)
-    while True:
+    previous = unassigned = F.lit(-1)
+    for _ in range(_MAX_ITERATIONS):
         distances = _distances(features, centres)
-        segment = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        summaries = points.groupBy(segment).agg(
-            centre,
-            F.count_if(segment != earlier).alias("moved"),
-            F.max(F.array_min(distances)).alias("reach"),
+        distance = F.array_min(distances)
+        nearest = (F.array_position(distances, distance) - 1).cast("int")
+        summaries = points.groupBy(nearest).agg(
+            _centre(features),
+            F.count_if(nearest != previous).alias("moved"),
+            F.max(distance).alias("reach"),
             F.expr(" or ".join(f"min({name}) < max({name})" for name in features)).alias("divisible"),
         )
-        found = sorted(summaries.collect())
-        means = [row.centre for row in found]
-        reaches = [row.reach for row in found if row.divisible]
-        if len(found) < k and reaches:
-            means.append(points.where(F.array_min(distances) == max(reaches)).agg(F.max(F.array(*features))).first()[0])
-            earlier = F.lit(-1)
-        elif sum(row.moved for row in found) <= tolerance * count:
-            return points.withColumn("segment", earlier)
+        segments = sorted(summaries.collect())
+        centres = [segment.centre for segment in segments]
+        reaches = [segment.reach for segment in segments if segment.divisible]
+        if len(segments) < k and reaches:
+            farthest = points.where(distance == max(reaches)).agg(F.max(F.array(*features))).first()[0]
+            centres, previous = [*centres, farthest], unassigned
+        elif sum(segment.moved for segment in segments) > tolerance * count:
+            previous = nearest
         else:
-            earlier = segment
-        centres = means
+            return points.withColumn("segment", previous)
+    raise ArithmeticError(f"the segments did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _centre(features: Sequence[str]) -> Column:
+    return F.array(*(F.avg(name) for name in features)).alias("centre")
 
 
 def _distances(features: Sequence[str], centres: Sequence[Point]) -> Column:

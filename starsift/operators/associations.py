@@ -1,6 +1,6 @@
 """Which words go with high and low values of an outcome, such as a rating.
 
-Unless it takes a text column, each function takes documents from `corpus`. A word's `beta` is the
+`docs` are documents from `corpus`, and `sums` a table from `word_sums`. A word's `beta` is the
 standardized coefficient of its relative frequency; without a control it is their correlation.
 """
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import once
 from starsift.functions.hashing import DEFAULT_SEED, in_hash_sample
 from starsift.functions.numeric import denoise, rounded
 from starsift.functions.statistics import controlled_fit, pearson, plain_fit, student_tail
@@ -179,7 +180,8 @@ def sampled_associations(
 
 def word_discoveries(docs: DataFrame, outcome: str, rate: float = 0.05) -> DataFrame:
     """Test every token two-sidedly at a false discovery `rate`: word, beta, p, q, discovered."""
-    fits = word_correlations(materialize(word_sums(docs, outcome))).select("word", F.inline(F.array(_plain())))
+    correlations = word_correlations(materialize(word_sums(docs, outcome)))
+    fits = correlations.withColumn("fit", once(_plain())).select("word", "fit.*")
     tests = fits.where(F.col("t").isNotNull()).select("word", "beta", student_tail("t", "dof", sides=2).alias("p"))
     return false_discovery_rates(tests, "word").withColumn("discovered", F.col("q") <= rate)
 

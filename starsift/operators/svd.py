@@ -1,13 +1,12 @@
 """The leading singular values and vectors of a sparse matrix that may be large in both dimensions.
 
 The right vectors are eigenvectors of G = A'A, found by the locally optimal block conjugate gradient
-method (Knyazev, 2001). All vectors stay distributed, as one row per matrix column that holds that
-row of a basis S followed by that row of GS. Only the small square of their inner products is
-collected. MLlib's `computeSVD` would keep the right vectors in a single process.
+method (Knyazev, 2001). The search works in a thin basis S, held as one row per matrix column j with
+that row of S (`s`) and of GS (`gs`). Only the small square of their inner products is collected,
+whereas MLlib's `computeSVD` would keep the right vectors in a single process.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +25,12 @@ NEGLIGIBLE = 1e-6
 
 # Vectors beyond the wanted ones speed up convergence where singular values lie close together.
 _SPARE_VECTORS = 15
+
+# A unit vector with less than this squared length outside a basis adds nothing to it.
 _DEPENDENT = 1e-8
-_ROUNDING = 1e-14
 
-Join = Callable[[DataFrame], DataFrame]
+# A residual under this share of the largest eigenvalue is rounding error.
+_ROUNDING = 1e-14
 
 
 class Svd(NamedTuple):
@@ -47,15 +48,12 @@ def truncated_svd(entries: DataFrame, k: int, tolerance: float = 1e-5, max_itera
     residual of each vector; the error of the values is about its square.
     """
     cells, seen = materialize_with(summed_cells(entries).where("v != 0"), squares=F.expr("sum(v * v)"))
-    width = k + _SPARE_VECTORS
-    start = F.expr(f"transform(sequence(1, {width}), c -> xxhash64(j, c) / pow(2, 63))")
     with repeated_lookup(cells, "j") as by_column, repeated_lookup(cells, "i") as by_row:
 
         def times_gram(vectors: DataFrame, count: int) -> DataFrame:
             return _multiply(by_row, _multiply(by_column, vectors, "i", count), "j", count)
 
-        guesses = cells.select("j").distinct().withColumn("cells", start)
-        right, rank = _leading_eigenvectors(times_gram, guesses, width, k, tolerance, max_iterations)
+        right, rank = _leading_eigenvectors(times_gram, cells.select("j").distinct(), k, tolerance, max_iterations)
         lengths = {f"sigma_{column}": F.expr(f"sqrt(sum(pow(get(cells, {column}), 2)))") for column in range(k)}
         images, measured = materialize_with(_multiply(by_column, right, "i", rank), **lengths)
 
@@ -67,51 +65,55 @@ def truncated_svd(entries: DataFrame, k: int, tolerance: float = 1e-5, max_itera
 
 
 def _leading_eigenvectors(
-    times_gram: Callable[[DataFrame, int], DataFrame],
-    guesses: DataFrame,
-    width: int,
-    k: int,
-    tolerance: float,
-    max_iterations: int,
+    times_gram: Callable[[DataFrame, int], DataFrame], columns: DataFrame, k: int, tolerance: float, max_iterations: int
 ) -> tuple[DataFrame, int]:
     """The vectors of up to `k` eigenvalues that are not negligible, and their number.
 
-    The basis is the `fresh` directions of the last residuals, followed by what is `kept`: the current
-    vectors and their last moves. Only fresh directions are multiplied by G; the images of the others
-    follow by recombination.
+    Each iteration widens the basis by `fresh` directions, which alone have to be multiplied by G, and
+    narrows it again to the best vectors within it. Their residuals give the next fresh directions.
     """
-    rows, fresh, kept, current = guesses, width, 0, 0
+    width = k + _SPARE_VECTORS
+    guesses = f"transform(sequence(1, {width}), c -> xxhash64(j, c) / pow(2, 63))"
+    rows = columns.selectExpr("j", "array() as s", "array() as gs", f"{guesses} as fresh")
+    n_best, n_kept, n_fresh = 0, 0, width
     for _ in range(max_iterations):
-        size = fresh + kept
-        images = times_gram(_first_cells(rows, fresh), fresh).toDF("j", "images")
-        layout = f"concat(slice(cells, 1, {size}), images, slice(cells, {size + 1}, {kept})) as cells"
-        basis = materialize_as_table(rows.join(images.hint("merge"), "j").selectExpr("j", layout))
-        overlap, projected = np.hsplit(_inner_products(basis, 2 * size)[:size], 2)
-
-        axes = _orthonormal(np.eye(size), overlap)
-        values, vectors = np.linalg.eigh(axes.T @ projected @ axes)
-        values, vectors = values[::-1][:width], axes @ vectors[:, ::-1][:, :width]
-        moves = vectors.copy()
-        moves[fresh : fresh + current] = 0
-        keep = np.hstack([vectors, _orthonormal(moves, overlap, against=vectors)])
-        none = np.zeros_like(keep)
-        recombine = np.block([[-vectors * values, keep, none], [vectors, none, keep]])
-        current, kept = len(values), keep.shape[1]
+        images = times_gram(rows.selectExpr("j", "fresh as cells"), n_fresh).hint("merge")
+        widened = rows.join(images, "j").selectExpr("j", "concat(s, fresh) as s", "concat(gs, cells) as gs")
+        basis, size = materialize_as_table(widened), n_kept + n_fresh
+
+        inner = _inner_products(basis, ["s", "gs"], 2 * size)
+        values, kept = _best_in_basis(inner[:size, :size], inner[:size, size:], width, n_best)
+        n_best, n_kept = len(values), kept.shape[1]
 
         # Residuals are small differences of large terms, so they are formed before they are measured.
-        overlap = _inner_products(_transform(basis, recombine[:, : current + kept]), current + kept)
-        residuals, others = np.hsplit(np.eye(current + kept), [current])
-        directions = _orthonormal(residuals, overlap, against=others)
-        fresh, largest = directions.shape[1], values.max(initial=0)
-        settled = np.sqrt(overlap.diagonal()[:current]) <= tolerance * values + _ROUNDING * largest
-        if settled[:k].all() or not fresh:
+        narrowed = _narrow(basis, values, kept)
+        inner = _inner_products(narrowed, ["s", "fresh"], n_kept + n_best)
+        known, residuals = np.hsplit(np.eye(len(inner)), [n_kept])
+        directions = _orthonormal(residuals, inner, against=known)
+        n_fresh, largest = directions.shape[1], values.max(initial=0)
+        settled = np.sqrt(inner.diagonal()[n_kept:]) <= tolerance * values + _ROUNDING * largest
+        if settled[:k].all() or not n_fresh:
             rank = np.count_nonzero(values[:k] >= NEGLIGIBLE**2 * largest)
-            return _transform(basis, recombine[:, current : current + rank]), rank
-        unchanged = np.eye(current + 2 * kept)[:, current:]
-        rows = _transform(basis, recombine, np.hstack([np.pad(directions, ((0, kept), (0, 0))), unchanged]))
+            return narrowed.selectExpr("j", f"slice(s, 1, {rank}) as cells"), rank
+        rows = _narrow(basis, values, kept, directions)
     raise ArithmeticError(f"the singular vectors did not converge in {max_iterations} iterations")
 
 
+def _best_in_basis(
+    overlap: np.ndarray, projected: np.ndarray, count: int, n_previous: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` largest eigenvalues within a basis that starts with the `n_previous` best vectors.
+
+    Also returns the combinations of the basis to keep: those values' vectors, and then how they moved.
+    """
+    axes = _orthonormal(np.eye(len(overlap)), overlap)
+    values, vectors = np.linalg.eigh(axes.T @ projected @ axes)
+    best = axes @ vectors[:, ::-1][:, :count]
+    moves = best.copy()
+    moves[:n_previous] = 0
+    return values[::-1][:count], np.hstack([best, _orthonormal(moves, overlap, against=best)])
+
+
 def _orthonormal(vectors: np.ndarray, overlap: np.ndarray, against: np.ndarray | None = None) -> np.ndarray:
     """Orthonormal vectors for what `vectors` add to the orthonormal ones in `against`.
 
@@ -126,31 +128,29 @@ def _orthonormal(vectors: np.ndarray, overlap: np.ndarray, against: np.ndarray |
     return vectors @ axes[:, independent] / np.sqrt(spread[independent])
 
 
-def _inner_products(vectors: DataFrame, count: int) -> np.ndarray:
-    return to_square(cross_products(vectors, count), count)
+def _narrow(basis: DataFrame, values: np.ndarray, kept: np.ndarray, directions: np.ndarray | None = None) -> DataFrame:
+    """Cut the basis to the `kept` combinations. `fresh` holds their residuals, or the given `directions`."""
+
+    def recombine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            s, gs = (to_matrix(batch[name], len(kept)) @ kept for name in ("s", "gs"))
+            residuals = gs[:, : len(values)] - s[:, : len(values)] * values
+            fresh = residuals if directions is None else np.hstack([s, residuals]) @ directions
+            yield pa.record_batch({"j": batch["j"], "s": to_lists(s), "gs": to_lists(gs), "fresh": to_lists(fresh)})
 
+    return basis.mapInArrow(recombine, basis.withColumn("fresh", F.col("s")).schema)
 
-def _first_cells(vectors: DataFrame, count: int) -> DataFrame:
-    return vectors.withColumn("cells", F.slice("cells", 1, count))
 
+def _inner_products(vectors: DataFrame, arrays: list[str], count: int) -> np.ndarray:
+    return to_square(cross_products(vectors.select(F.concat(*arrays).alias("cells")), count), count)
 
-def _multiply(join_cells: Join, vectors: DataFrame, index: str, count: int) -> DataFrame:
+
+def _multiply(join_cells: Callable[[DataFrame], DataFrame], vectors: DataFrame, index: str, count: int) -> DataFrame:
     """The matrix, or its transpose, times `count` vectors; `index` is the one that remains."""
     sums = ", ".join(f"sum(v * cells[{column}])" for column in range(count))
     return join_cells(vectors).groupBy(index).agg(F.expr(f"cast(array({sums}) as array<double>) as cells"))
 
 
-def _transform(vectors: DataFrame, *matrices: np.ndarray) -> DataFrame:
-    """Multiply every row's cells by small matrices, one after the other."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = reduce(np.matmul, matrices, to_matrix(batch["cells"], len(matrices[0])))
-            yield pa.record_batch({"j": batch["j"], "cells": to_lists(cells)})
-
-    return vectors.mapInArrow(multiply, f"j {vectors.schema['j'].dataType.simpleString()}, cells array<double>")
-
-
 def _coordinates(vectors: DataFrame) -> DataFrame:
     index = vectors.columns[0]
     return vectors.select(index, F.posexplode("cells")).selectExpr("pos + 1 as rank", index, "col as v")

@@ -59,8 +59,9 @@ def test_stored_singular_vectors_match_numpy(spark, any_warehouse, tmp_path):
         np.diag([1e4, 1, 0.5, 0.1, 1e-3, *np.linspace(1e-5, 1e-4, 60)]),
         np.diag([1e5, *np.linspace(1, 2, 100)]),
         np.array([[3.0, -4.0]]),
+        np.random.default_rng(4).normal(size=(300, 300)),
     ],
-    ids=["repeated", "rank_one", "graded", "dominated", "one_row"],
+    ids=["repeated", "rank_one", "graded", "dominated", "one_row", "crowded"],
 )
 def test_singular_values_of_hard_matrices(spark, matrix):
     sigmas = np.pad(np.linalg.svdvals(matrix), (0, 5))[:5]

@@ -184,6 +184,12 @@ def test_segments_are_stable_and_tighter_than_slices_by_mean(spark, any_warehous
     assert distances(segments)[segments, everyone].sum() <= distances(slices)[slices, everyone].sum()
 
 
+def test_segments_end_when_points_differ_only_by_rounding(spark):
+    payments = spark.range(4000).selectExpr("id as user", "if(id < 2000, 0.1d, 7d) * (1 + id % 3 * 2.3e-16) as amount")
+    groups = spending_segments(payments, "user", "amount").groupBy("segment").agg(F.max("mean") - F.min("mean"))
+    assert all(spread < 1e-9 for _, spread in groups.collect())
+
+
 @pytest.mark.parametrize("different", [1, 3, 5])
 def test_segments_of_few_different_users(spark, different):
     payments = spark.range(300).selectExpr("id as user", f"0.1d * least(id + 1, {different}) as amount")
