@@ -1,11 +1,14 @@
 """Fitted models against brute-force versions and held-out ratings."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.models import factors, top_items
+from starsift.models.biases import fit_biases
 from starsift.models.factors import FactorModel, fit_factors
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
@@ -16,7 +19,7 @@ from starsift.models.topics import topic_effects
 from starsift.operators.evaluation import split_by_time
 from starsift.plans import associations_sql, models, ratings_sql
 from starsift.plans.inputs import HOLDOUT_START, archive_corpus, archive_log, archive_matrix, target_products
-from starsift.plans.inputs_sql import PARSED_REVIEWS, PAYMENTS, corpus_of
+from starsift.plans.inputs_sql import PARSED_REVIEWS, PAYMENTS, corpus_of, matrix_of
 from starsift.workspace import small_table
 from tests.support import assert_rows, run_sql, sql_frame, word_matrix
 
@@ -50,6 +53,14 @@ def test_factors_beat_product_means_on_later_ratings(spark, warehouse, tmp_path)
     assert len(stored.items.first().factors) == len(stored.users.first().factors) == stored.rank
 
 
+def test_factors_find_planted_tastes_among_awkward_rows(spark, awkward_warehouse):
+    result = models.rating_factor_model(spark, awkward_warehouse).toPandas()
+    train = split_by_time(archive_log(spark, awkward_warehouse), HOLDOUT_START).train.toPandas()
+    assert result.predicted.between(train.rating.min(), train.rating.max()).all()
+    assert list(result.product_mean) == pytest.approx(list(result.asin.map(train.groupby("item").rating.mean())))
+    assert rmse(result, "predicted") < 0.8 * rmse(result, "product_mean")
+
+
 def test_splitting_hot_products_into_clones_costs_no_accuracy(spark, warehouse, monkeypatch):
     train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
     whole = fit_factors(train).predict(test).toPandas()
@@ -73,10 +84,12 @@ def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeyp
     assert_rows(best_unrated_items(model, matrix), expected)
 
 
-def test_factor_lists_serve_every_reviewer_with_new_products(spark, warehouse):
-    lists = models.factor_top_products(spark, warehouse).toPandas()
-    reviewed = sql_frame(warehouse, "select asin, reviewer_id from reviews").dropna()
-    assert lists.groupby("reviewer_id").asin.nunique().to_dict() == dict.fromkeys(reviewed.reviewer_id, 10)
+def test_factor_lists_serve_every_reviewer_with_new_products(spark, any_warehouse):
+    lists = models.factor_top_products(spark, any_warehouse).toPandas()
+    reviewed = sql_frame(any_warehouse, "select asin, reviewer_id from reviews").dropna()
+    products = set(sql_frame(any_warehouse, f"with {matrix_of()} from of_rated_products").asin)
+    lengths = reviewed.groupby("reviewer_id").asin.agg(lambda own: min(10, len(products - set(own))))
+    assert lists.groupby("reviewer_id").asin.nunique().to_dict() == lengths[lengths > 0].to_dict()
     assert lists.merge(reviewed).empty
 
 
@@ -91,6 +104,25 @@ def test_peers_improve_on_biases_for_later_ratings(spark, warehouse):
     assert rmse(with_peers, "predicted") < 0.99 * rmse(biases_only, "predicted") < rmse(with_peers, "item_mean")
 
 
+def test_peer_buckets_approximate_weighing_every_user_by_jaccard(spark, awkward_warehouse):
+    matrix = archive_matrix(spark, awkward_warehouse)
+    biases = fit_biases(matrix, iterations=2)
+    rated = biases.predict(matrix).selectExpr("item", "user_id", "rating - predicted as surprise").collect()
+    tastes = defaultdict(set)
+    for item, user, surprise in rated:
+        tastes[user].add((item, surprise > 0))
+
+    estimates = peer_predictions(matrix, ["p3"], hashes=96).withColumnRenamed("predicted", "estimate")
+    errors = []
+    for row in biases.predict(estimates).collect():
+        own = tastes[row.user_id]
+        votes = [(len(own & tastes[user]) / len(own | tastes[user]), s) for item, user, s in rated if item == "p3"]
+        weights, surprises = np.array(votes).T
+        errors.append(row.estimate - row.predicted - weights @ surprises / (weights.sum() + 0.25))
+        assert row.evidence == pytest.approx(weights.sum(), rel=0.5)
+    assert len(errors) > 30 and np.abs(errors).mean() < 0.1
+
+
 def test_peers_predict_only_unrated_targets(spark, awkward_warehouse, as_if_large):
     result = models.user_based_predictions(spark, awkward_warehouse).toPandas()
     matrix = sql_frame(awkward_warehouse, ratings_sql.UTILITY_MATRIX)
@@ -121,6 +153,15 @@ def test_text_ridge_equals_a_dense_fit_and_scores_from_its_table(spark, any_ware
     predicted = predict_outcome(docs, ["doc"], "verified", spark.read.parquet(folder)).toPandas().predicted
     np.testing.assert_allclose(np.sort(predicted), np.sort(y.mean() + y.std() * z @ betas))
 
+    weights = y.std() * betas / x.std(ddof=0)
+    intercept, weights, expected = y.mean() - weights @ x.mean(), weights.to_dict(), []
+    new = f"with {PARSED_REVIEWS}, {corpus_of('parsed_reviews')} select line_id, overall, verified, tokens from docs"
+    for line_id, overall, verified, tokens in sql_frame(any_warehouse, new).itertuples(index=False):
+        words = sum(weights.get(token, 0) for token in tokens) / len(set(tokens))
+        guess = intercept + words + verified * weights["[verified]"]
+        expected.append((line_id, overall, guess, overall - guess))
+    assert_rows(models.text_rating_gaps(spark, any_warehouse), expected)
+
 
 def test_words_explain_much_of_new_ratings(spark, warehouse):
     gaps = models.text_rating_gaps(spark, warehouse).toPandas()
@@ -146,6 +187,15 @@ def test_polarity_ranks_as_well_as_the_lexicon_and_is_calibrated(spark, warehous
     assert ((judged.p_favorable - judged.good) ** 2).mean() < 0.8 * judged.good.var()
 
 
+def test_polarity_scores_awkward_lines_by_their_words_alone(spark, awkward_warehouse):
+    lines = sql_frame(awkward_warehouse, f"with {PARSED_REVIEWS} select line_id, review_text from parsed_reviews")
+    praise, blame = (lines.review_text.str.contains(word, na=False) for word in ("Great", "BAD"))
+    scored = models.review_polarity_classifier(spark, awkward_warehouse).toPandas()
+    scores = lines.merge(scored, how="left", validate="1:1").p_favorable
+    assert scores[praise].quantile(0.05) > scores[blame].quantile(0.95)
+    assert scores[lines.review_text.isna()].isna().all() and scores.groupby(lines.review_text).nunique().max() == 1
+
+
 def test_polarity_survives_a_missing_class(spark):
     docs = small_table(spark, [(["good"], 5), (["fine"], 4), (["odd"], None)], "tokens array<string>, rating double")
     assert all(0.5 < row.p_favorable < 1 for row in favorable_probability(docs, fit_polarity(docs, "rating")).collect())
@@ -165,6 +215,12 @@ def test_planted_topics_are_found_with_their_effects(spark):
     assert low.n == 600 and low.mean_share + high.mean_share == pytest.approx(1)
 
 
+def test_topic_shares_of_awkward_reviews_add_up(spark, awkward_warehouse):
+    topics = models.review_topics(spark, awkward_warehouse).toPandas()
+    assert sorted(topics.topic) == list(range(8)) and topics.mean_share.sum() == pytest.approx(1)
+    assert "great" in topics.top_words[topics.beta.idxmax()].split()
+
+
 def test_segments_are_stable_and_tighter_than_slices_by_mean(spark, any_warehouse):
     result = models.user_spending_segments(spark, any_warehouse)
     habits = f"with {PAYMENTS} select user_id, count(*), avg(amount), stddev_pop(amount) from payments group by all"
