@@ -47,7 +47,7 @@ def controlled_fit(n: Column, r_xy: Column, r_xc: Column, r_cy: Column) -> Colum
 def student_tail(t: Column | str, dof: Column | str, sides: int = 1) -> Column:
     """The probability that Student's t exceeds |t|, times `sides`; 0 when under 1e-300.
 
-    Far tails are computed directly, because 1 - cdf rounds to 0 long before they do. Near the
+    Far tails are computed directly, because 1 - cdf reaches 0 long before they do. Near the
     centre the complement is used, which stays accurate with billions of degrees of freedom.
     """
     square, dof, half = F.pow(t, 2), as_column(dof).cast("double"), F.lit(0.5)

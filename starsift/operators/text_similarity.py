@@ -16,7 +16,7 @@ from starsift.operators.relational import Keys, select_keys
 from starsift.workspace import materialize, size_of
 
 # Targets are compared in blocks of this many cells, which bounds each broadcast at 8 MB.
-_BLOCK_CELLS = 1_000_000
+BLOCK_CELLS = 1_000_000
 _MAX_WORDS = 100_000
 
 
@@ -35,7 +35,7 @@ def text_neighbors(features: DataFrame, key: str, targets: Keys, k: int = 10) ->
         raise ValueError(f"this needs a vocabulary of at most {_MAX_WORDS} words")
 
     wanted = materialize(select_keys(vectors, key, targets))
-    per_block = _BLOCK_CELLS // max(idf.num_rows, 1000)
+    per_block = BLOCK_CELLS // max(idf.num_rows, 1000)
     blocks = [wanted]
     if size_of(wanted).rows > per_block:
         numbered, count = number_rows(wanted, [key]), math.ceil(size_of(wanted).rows / per_block)
@@ -52,7 +52,7 @@ def _nearest(vectors: DataFrame, key: str, targets: pa.Table, idf: pa.Table, k:
     shared = vectors.sparkSession.sparkContext.broadcast(
         (targets[key].combine_chunks(), _unit_vectors(targets["entries"].combine_chunks(), idf))
     )
-    rows_per_slice = _BLOCK_CELLS // max(idf.num_rows, 1000)
+    rows_per_slice = BLOCK_CELLS // max(idf.num_rows, 1000)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, directions = shared.value

@@ -1,16 +1,19 @@
-"""The streaming jobs, run until they have caught up with the warehouse."""
+"""The streaming jobs, run until they have caught up with the warehouse.
+
+Those that follow a table take an `output` folder, and resume where they stopped when given it again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.similarity import catalogue_neighbors
 from starsift.operators.text import top_vocabulary
-from starsift.plans.inputs import SAMPLE_FRACTIONS, archive_corpus, archive_matrix, landing_folder
+from starsift.plans.inputs import SAMPLE_FRACTIONS, archive_corpus, archive_matrix, landing_folder, output_folder
 from starsift.sources.deliveries import stream_lines
 from starsift.sources.reviews import review_names
 from starsift.sources.tables import stream_table
 from starsift.streaming import payments, ratings, text
 from starsift.streaming.runner import StreamHome
-from starsift.workspace import materialize, scratch_folder
+from starsift.workspace import materialize
 
 
 def stream_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -19,7 +22,7 @@ def stream_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     Reads transaction_lines. Columns: fraction, n, mean, stddev.
     """
     folder = landing_folder(spark, warehouse, "transaction_lines")
-    return payments.start_sample_stats(_new_home(spark), folder, SAMPLE_FRACTIONS).result()
+    return payments.start_sample_stats(_home(spark), folder, SAMPLE_FRACTIONS).result()
 
 
 def stream_transaction_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -27,43 +30,44 @@ def stream_transaction_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Reads transaction_lines. Columns: user_id, ts, amount.
     """
-    return payments.start_ingest(_new_home(spark), landing_folder(spark, warehouse, "transaction_lines")).result()
+    return payments.start_ingest(_home(spark), landing_folder(spark, warehouse, "transaction_lines")).result()
 
 
-def stream_daily_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_daily_sample_stats(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Keep daily amount statistics of 2% of the users right, despite late and repeated payments.
 
     Reads transaction_log. Columns: day, n, mean, stddev.
     """
     ledger = stream_table(spark, warehouse, "transaction_log")
-    return payments.start_daily_sample_stats(_new_home(spark), ledger).result()
+    return payments.start_daily_sample_stats(_home(spark, output), ledger).result()
 
 
-def stream_fixed_size_user_sample(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_fixed_size_user_sample(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Keep a uniform sample of 100 users, with statistics of all their payments, in constant space.
 
     Reads transaction_log. Columns: rank, user_id, n, mean, stddev.
     """
     ledger = stream_table(spark, warehouse, "transaction_log")
-    return payments.reservoir_stats(payments.start_user_reservoir(_new_home(spark), ledger).result())
+    return payments.reservoir_stats(payments.start_user_reservoir(_home(spark, output), ledger).result())
 
 
-def stream_word_count(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Keep word counts current as documents arrive.
 
     Reads documents. Columns: word, n.
     """
-    return text.start_word_count(_new_home(spark), stream_table(spark, warehouse, "documents", spread=True)).result()
+    documents = stream_table(spark, warehouse, "documents", spread=True)
+    return text.start_word_count(_home(spark, output), documents).result()
 
 
-def stream_word_associations(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_word_associations(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Keep the rating coefficients of the archive's vocabulary current as new reviews arrive.
 
     Reads reviews and review_lines. Columns: word, n, n_with, beta_plain, beta_controlled.
     """
     vocab = top_vocabulary(archive_corpus(spark, warehouse))
     lines = stream_table(spark, warehouse, "review_lines", spread=True)
-    return text.start_word_associations(_new_home(spark), lines, vocab).result()
+    return text.start_word_associations(_home(spark, output), lines, vocab).result()
 
 
 def stream_latest_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -72,19 +76,19 @@ def stream_latest_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
     Reads review_lines. Columns: asin, reviewer_id, rating, unix_review_time.
     """
     lines = stream_lines(spark, landing_folder(spark, warehouse, "review_lines"))
-    return review_names(ratings.start_latest_ratings(_new_home(spark), lines).result())
+    return review_names(ratings.start_latest_ratings(_home(spark), lines).result())
 
 
-def stream_product_support(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_product_support(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Track each product's raters and mean rating, and the delivery that gave it enough raters.
 
     Reads reviews. Columns: asin, n_raters, mean_rating, supported_since.
     """
     reviews = stream_table(spark, warehouse, "reviews")
-    return ratings.start_product_support(_new_home(spark), reviews).result().drop("cohorts")
+    return ratings.start_product_support(_home(spark, output), reviews).result().drop("cohorts")
 
 
-def stream_rating_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
+def stream_rating_predictions(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Set each arriving rating beside what the archive's recommender expected.
 
     Reads reviews and review_lines. Columns: line_id, asin, reviewer_id, rating, n_neighbors, expected.
@@ -92,8 +96,8 @@ def stream_rating_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     matrix = archive_matrix(spark, warehouse)
     neighbors = materialize(catalogue_neighbors(matrix))
     lines = stream_table(spark, warehouse, "review_lines", spread=True).drop("batch_no")
-    return ratings.start_rating_checks(_new_home(spark), lines, matrix, neighbors).result()
+    return ratings.start_rating_checks(_home(spark, output), lines, matrix, neighbors).result()
 
 
-def _new_home(spark: SparkSession) -> StreamHome:
-    return StreamHome(spark, scratch_folder(spark, "stream"))
+def _home(spark: SparkSession, output: str | None = None) -> StreamHome:
+    return StreamHome(spark, output_folder(spark, output))

@@ -39,8 +39,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def list_deliveries(spark: SparkSession, landing: str) -> list[int]:
     """The numbers of the deliveries in a landing folder, ascending."""
-    matches = (re.fullmatch(r"batch_no=(-?\d+)", name) for name in Location(spark, landing).names())
-    return sorted(int(match[1]) for match in matches if match)
+    return sorted(set(_delivery_folders(spark, landing).values()))
 
 
 def read_deliveries(
@@ -50,10 +49,10 @@ def read_deliveries(
 
     In `numbered` files each line starts with its `line_id` and a tab, which become a column.
     """
-    batches = list_deliveries(spark, landing) if only is None else list(only)
-    if batches:
-        files = spark.read.schema("line string, batch_no int").text(str(landing))
-        lines = files.where(F.col("batch_no").isin(batches))
+    folders = _delivery_folders(spark, landing)
+    wanted = set(folders.values() if only is None else only)
+    if paths := [path for path, batch_no in folders.items() if batch_no in wanted]:
+        lines = spark.read.schema("line string, batch_no int").option("basePath", str(landing)).text(paths)
     else:
         lines = small_table(spark, [], "line string, batch_no int")
     if not numbered:
@@ -70,3 +69,8 @@ def write_deliveries(lines: DataFrame, landing: str, numbered: bool = False) ->
         # Without any file, a stream would never run and so never publish its empty result.
         lines.select(line).limit(0).write.text(f"{landing}/batch_no=0")
     return landing
+
+
+def _delivery_folders(spark: SparkSession, landing: str) -> dict[str, int]:
+    matches = (re.fullmatch(r"batch_no=(-?\d+)", name) for name in Location(spark, landing).names())
+    return {f"{landing}/{match[0]}": int(match[1]) for match in matches if match}
