@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.hashing import DEFAULT_SEED, exact_fraction
 from starsift.jobs import analyses, ingest, refresh
-from starsift.plans import catalogue
+from starsift.plans import named_queries
 from starsift.session import start_session
 from starsift.sources.deliveries import read_lines, stream_lines
 from starsift.sources.payments import USER_FIELD
@@ -89,7 +89,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a warehouse folder."""
-    query, spark = catalogue()[args.name], start_session()
+    query, spark = named_queries()[args.name], start_session()
     if "output" in inspect.signature(query).parameters:
         _preview(query(spark, args.warehouse, output=args.output))
     else:
@@ -99,7 +99,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in catalogue().items():
+    for name, query in named_queries().items():
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
@@ -166,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--table", required=True, help="the table's folder")
 
     query = command("query", _query)
-    query.add_argument("name", choices=catalogue(), metavar="name")
+    query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("warehouse", help="a folder of <table>.parquet files or folders")
     query.add_argument("--output", help="a new folder for what the query stores, or else for its result")
     command("list", _list)

@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.catalogue import catalogue_neighbors
 from starsift.operators.joins import lookup_join, with_totals
 from starsift.operators.prediction import MIN_NEIGHBORS, pair_evidence, weighted_mean
 from starsift.operators.ranking import number_rows, top_k
 from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, item_means, latest_ratings, utility_matrix
 from starsift.operators.relational import select_keys
-from starsift.operators.similarity import catalogue_neighbors
 from starsift.workspace import materialize, small_table
 
 

@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import denoise, rounded
-from starsift.operators.components import connected_components
-from starsift.operators.joins import fanout_join, lookup_join, tiled_join
+from starsift.operators.joins import fanout_join, lookup_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import PAIR, item_means
 from starsift.operators.relational import Keys, select_keys
-from starsift.workspace import materialize, renamed, size_of
+from starsift.workspace import materialize, renamed
 
 # The constants of the model: neighbours per item, shared raters per pair, and the guard against 0/0.
 NEIGHBORS = 50
 MIN_COMMON = 2
 EPSILON = 2.0**-52
 
-# Users with more items than this are kept out of the search for pairs wherever that loses nothing.
-HEAVY_USER_ITEMS = 500
-
 
 def co_ratings(ratings: DataFrame, targets: Keys) -> DataFrame:
     """Link each target to the other items of its raters.
@@ -40,7 +36,7 @@ def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COM
     """Score each target against every item with `min_common` shared raters: target, neighbor, sim, n_common."""
     ratings = materialize(ratings)
     means = item_means(ratings)
-    shared = _link(_centered(select_keys(ratings, "item", targets), means), ratings)
+    shared = _link(center(select_keys(ratings, "item", targets), means), ratings)
     # Neighbours are centred only after equal ratings are pooled, which spares the matrix a join.
     pooled = shared.groupBy("target", "neighbor", "neighbor_rating").agg(
         F.expr("sum(target_rating) as a"), F.expr("sum(target_rating * target_rating) as aa"), F.expr("count(*) as n")
@@ -49,40 +45,9 @@ def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COM
         lookup_join(pooled, renamed(means, item="neighbor"), ["neighbor"])
         .withColumn("b", denoise(F.col("neighbor_rating") - F.col("item_mean")))
         .groupBy("target", "neighbor")
-        .agg(*_sums("a * b", "aa", "n * b * b", "n"))
+        .agg(*pair_sums("a * b", "aa", "n * b * b", "n"))
     )
-    return _score(sums, min_common)
-
-
-def catalogue_similarity(
-    ratings: DataFrame, min_common: int = MIN_COMMON, withhold: int | None = None, heavy: int = HEAVY_USER_ITEMS
-) -> DataFrame:
-    """Score every two items with `min_common` shared raters, exactly: item_a < item_b, sim, n_common.
-
-    A user who rated most of the catalogue would pair everything with everything. So each item first
-    withholds up to `withhold` of its most active raters among those with over `heavy` items. As that is
-    fewer than `min_common`, every qualifying pair still meets through its other raters (the prefix
-    filter of Chaudhuri, Ganti and Kaushik, 2006). The withheld ratings are then looked up for the
-    pairs that did meet. The two parameters change only the cost, never the result.
-    """
-    withhold = min_common - 1 if withhold is None else withhold
-    if not 0 <= withhold < min_common:
-        raise ValueError("withhold must be less than min_common, or pairs would be lost")
-    ratings = materialize(ratings)
-    centered = materialize(_centered(ratings, item_means(ratings)))
-    heavy_users = materialize(ratings.groupBy("user_id").count().where(F.col("count") > heavy))
-    if withhold == 0 or size_of(heavy_users).rows == 0:
-        return _score(_pair_sums(centered), min_common)
-
-    heaviest = top_k(lookup_join(ratings, heavy_users, ["user_id"]), [F.desc("count"), "user_id"], withhold, ["item"])
-    withheld = materialize(heaviest.groupBy("item").agg(F.collect_list("user_id").alias("withheld")))
-    marked = lookup_join(centered, withheld, ["item"], "left")
-    searched = materialize(marked.where("array_contains(withheld, user_id) is not true").drop("withheld"))
-    met = materialize(_pair_sums(searched).where(F.col("n_common") + withhold >= min_common))
-
-    rest = _withheld_sums(met.select("item_a", "item_b"), withheld, centered)
-    sums = met.unionByName(rest).groupBy("item_a", "item_b").agg(*_sums("ab", "aa", "bb", "n_common"))
-    return _score(sums, min_common)
+    return score(sums, min_common)
 
 
 def top_neighbors(sims: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -94,78 +59,26 @@ def top_neighbors(sims: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     return best.select("target", "rank", "neighbor", "sim", "n_common")
 
 
-def catalogue_neighbors(ratings: DataFrame, k: int = NEIGHBORS, min_common: int = MIN_COMMON) -> DataFrame:
-    """`top_neighbors` with every item as a target. Each pair is scored once and listed both ways."""
-    both_ways = "stack(2, item_a, item_b, item_b, item_a) as (target, neighbor)"
-    return top_neighbors(catalogue_similarity(ratings, min_common).selectExpr(both_ways, "sim", "n_common"), k)
-
-
-def strong_pairs(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.5) -> DataFrame:
-    """The pairs with many shared raters and a high similarity: item_a, item_b, sim, n_common.
-
-    Few pairs have many shared raters, so it pays to screen them on each item's less active raters,
-    who make far fewer pairs, and to finish the score only for those that pass.
-    """
-    scored = catalogue_similarity(ratings, min_common, withhold=min_common // 2, heavy=0)
-    return scored.where(rounded("sim") >= min_sim)
-
-
-def item_families(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.6) -> DataFrame:
-    """Group items connected by chains of strong pairs: item, family (its lowest item), family_size."""
-    ratings = materialize(ratings)
-    links = catalogue_similarity(ratings, min_common).where(rounded("sim") >= min_sim)
-    linked = connected_components(links.select("item_a", "item_b")).toDF("item", "family", "family_size")
-    return (
-        ratings.select("item")
-        .distinct()
-        .join(linked, "item", "left")
-        .selectExpr("item", "coalesce(family, item) as family", "coalesce(family_size, 1) as family_size")
-    )
-
-
-def _centered(ratings: DataFrame, means: DataFrame) -> DataFrame:
+def center(ratings: DataFrame, means: DataFrame) -> DataFrame:
+    """Replace each rating by its distance from its item's mean, given the `item_means`."""
     centered = denoise(F.col("rating") - F.col("item_mean"))
     return lookup_join(ratings, means, ["item"]).select(*PAIR, centered.alias("rating"))
 
 
-def _link(of_targets: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = renamed(of_targets, item="target", rating="target_rating")
-    others = renamed(ratings, item="neighbor", rating="neighbor_rating")
-    shared = fanout_join(others, own, "user_id").where("target != neighbor")
-    return shared.select("target", "neighbor", "user_id", "target_rating", "neighbor_rating")
-
-
-def _sums(ab: str = "a * b", aa: str = "a * a", bb: str = "b * b", n_common: str = "1") -> list[Column]:
-    """The four sums of a pair, from SQL expressions for their terms."""
+def pair_sums(ab: str, aa: str, bb: str, n_common: str) -> list[Column]:
+    """Aggregates: the four sums of a pair, from SQL expressions for their terms."""
     terms = {"ab": ab, "aa": aa, "bb": bb, "n_common": n_common}
     return [F.expr(f"sum({term}) as {name}") for name, term in terms.items()]
 
 
-def _score(sums: DataFrame, min_common: int) -> DataFrame:
+def score(sums: DataFrame, min_common: int) -> DataFrame:
+    """Turn a table of two items and their `pair_sums` into the two items, sim and n_common."""
     sim = F.col("ab") / F.sqrt((F.col("aa") + EPSILON) * (F.col("bb") + EPSILON))
     return sums.where(F.col("n_common") >= min_common).select(*sums.columns[:2], denoise(sim).alias("sim"), "n_common")
 
 
-def _side(centered: DataFrame, name: str) -> DataFrame:
-    return renamed(centered, item=f"item_{name}", rating=name)
-
-
-def _pair_sums(centered: DataFrame) -> DataFrame:
-    """The upper triangle of the sparse product of the matrix with its transpose."""
-    shared = tiled_join(_side(centered, "a"), _side(centered, "b"), "user_id").where("item_a < item_b")
-    return shared.groupBy("item_a", "item_b").agg(*_sums())
-
-
-def _withheld_sums(pairs: DataFrame, withheld: DataFrame, centered: DataFrame) -> DataFrame:
-    """What the raters withheld by either item add to the given pairs."""
-    for name in "ab":
-        of_side = renamed(withheld, item=f"item_{name}", withheld=f"withheld_{name}")
-        pairs = lookup_join(pairs, of_side, [f"item_{name}"], "left")
-    users = F.expr("explode(array_union(coalesce(withheld_a, array()), coalesce(withheld_b, array())))")
-    return (
-        pairs.select("item_a", "item_b", users.alias("user_id"))
-        .join(_side(centered, "a"), ["item_a", "user_id"])
-        .join(_side(centered, "b"), ["item_b", "user_id"])
-        .groupBy("item_a", "item_b")
-        .agg(*_sums())
-    )
+def _link(of_targets: DataFrame, ratings: DataFrame) -> DataFrame:
+    own = renamed(of_targets, item="target", rating="target_rating")
+    others = renamed(ratings, item="neighbor", rating="neighbor_rating")
+    shared = fanout_join(others, own, "user_id").where("target != neighbor")
+    return shared.select("target", "neighbor", "user_id", "target_rating", "neighbor_rating")

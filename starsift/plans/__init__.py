@@ -24,7 +24,7 @@ MODULES = (
 )
 
 
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name."""
     modules = (importlib.import_module(f"{__name__}.{name}") for name in MODULES)
     return {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.export import export_matrix, read_matrix_export
-from starsift.operators import ratings, similarity
+from starsift.operators import catalogue, ratings, similarity
 from starsift.operators.moments import mean_center
 from starsift.operators.relational import latest_per_key, require_fields
 from starsift.operators.text_similarity import text_neighbors
@@ -106,7 +106,7 @@ def all_item_neighbors(spark: SparkSession, warehouse: str, output: str | None =
 
     Reads reviews. Columns: asin, rank, neighbor, sim, n_common.
     """
-    neighbors = similarity.catalogue_neighbors(archive_matrix(spark, warehouse))
+    neighbors = catalogue.catalogue_neighbors(archive_matrix(spark, warehouse))
     return write_result(neighbors.withColumnRenamed("target", "asin"), output_folder(spark, output))
 
 
@@ -115,7 +115,7 @@ def approx_similar_products(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Reads reviews. Columns: asin_a, asin_b, sim_estimate.
     """
-    pairs = similarity.strong_pairs(archive_matrix(spark, warehouse))
+    pairs = catalogue.strong_pairs(archive_matrix(spark, warehouse))
     return pairs.selectExpr("item_a as asin_a", "item_b as asin_b", "sim as sim_estimate")
 
 
@@ -124,7 +124,7 @@ def product_families(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Reads reviews. Columns: asin, family, family_size.
     """
-    return review_names(similarity.item_families(archive_matrix(spark, warehouse)))
+    return review_names(catalogue.item_families(archive_matrix(spark, warehouse)))
 
 
 def product_text_neighbors(spark: SparkSession, warehouse: str) -> DataFrame:

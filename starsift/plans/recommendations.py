@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import evaluation, prediction
+from starsift.operators.catalogue import catalogue_neighbors
 from starsift.operators.ratings import PAIR, latest_ratings
 from starsift.operators.relational import select_keys
-from starsift.operators.similarity import catalogue_neighbors, item_similarity, top_neighbors
+from starsift.operators.similarity import item_similarity, top_neighbors
 from starsift.plans.inputs import HOLDOUT_START, archive_log, archive_matrix, target_products
 from starsift.sources.reviews import review_names
 from starsift.workspace import materialize

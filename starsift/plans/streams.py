@@ -5,7 +5,7 @@ Those that follow a table take an `output` folder, and resume where they stopped
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.similarity import catalogue_neighbors
+from starsift.operators.catalogue import catalogue_neighbors
 from starsift.operators.text import top_vocabulary
 from starsift.plans.inputs import SAMPLE_FRACTIONS, archive_corpus, archive_matrix, landing_folder, output_folder
 from starsift.sources.deliveries import stream_lines

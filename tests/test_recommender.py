@@ -1,11 +1,14 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import similarity
+from starsift.operators import catalogue, hubs
+from starsift.operators.catalogue import catalogue_neighbors, catalogue_similarity
 from starsift.operators.components import connected_components
 from starsift.operators.prediction import neighbor_ratings, predict_ratings, recommend
 from starsift.operators.ratings import filter_funnel, support_core, utility_matrix
-from starsift.operators.similarity import catalogue_similarity, item_similarity, top_neighbors
+from starsift.operators.similarity import item_similarity, top_neighbors
 from starsift.plans.inputs import archive_matrix
 from starsift.workspace import small_table
 from tests.support import assert_rows
@@ -73,19 +76,39 @@ def test_withholding_heavy_users_never_changes_a_score(spark, awkward_warehouse,
     assert_rows(catalogue_similarity(matrix, min_common, withhold, heavy), expected)
 
 
-def test_a_user_who_rated_everything_pairs_nothing(spark, monkeypatch):
-    pairs_met = []
+@pytest.fixture
+def pairs_searched(monkeypatch):
+    """The number of pairs that each search through shared raters found."""
+    counts = []
+
+    def counting(centered, search=catalogue._search_pairs):
+        counts.append(search(centered).count())
+        return search(centered)
+
+    monkeypatch.setattr(catalogue, "_search_pairs", counting)
+    return counts
 
-    def counting(centered, pair_sums=similarity._pair_sums):
-        pairs_met.append(pair_sums(centered).count())
-        return pair_sums(centered)
 
-    monkeypatch.setattr(similarity, "_pair_sums", counting)
+def test_a_user_who_rated_everything_pairs_nothing(spark, pairs_searched):
     raters = "inline(array((-1L, 5d), (id div 2, 1d))) as (user_id, rating)"
     matrix = spark.range(20_000).selectExpr("id as item", raters)
     scores = catalogue_similarity(matrix).groupBy(F.round("sim", 9), "n_common").count()
     assert scores.collect() == [(1, 2, 10_000)]
-    assert pairs_met == [10_000]
+    assert pairs_searched == [10_000]
+
+
+@pytest.mark.parametrize(("tile", "k", "min_common"), [(1000, 50, 2), (40, 5, 2), (25, 3, 3), (6, 8, 2)])
+def test_several_hubs_give_exact_neighbors_without_pairing(spark, monkeypatch, pairs_searched, tile, k, min_common):
+    dice = random.Random(tile)
+    items = ["", "é", "\uffee", "😀", *(f"p{number}" for number in range(116))]
+    raters = {f"bot{number}": 95 for number in range(4)} | {f"u{number}": 4 for number in range(90)}
+    rows = [(item, user, dice.choice([3, 5])) for user, count in raters.items() for item in dice.sample(items, count)]
+    matrix = small_table(spark, rows, "item string, user_id string, rating double")
+
+    monkeypatch.setattr(hubs, "TILE_ITEMS", tile)
+    expected = top_neighbors(item_similarity(matrix, items, min_common), k)
+    assert_rows(catalogue_neighbors(matrix, k, min_common, heavy=10), expected)
+    assert len(pairs_searched) == 1 and pairs_searched[0] <= 90 * 6
 
 
 def test_support_core_follows_a_cascade_to_its_end(spark, as_if_large):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from starsift.operators.similarity import catalogue_neighbors
+from starsift.operators.catalogue import catalogue_neighbors
 from starsift.operators.text import top_vocabulary
 from starsift.plans import streams_sql
 from starsift.plans.inputs import SAMPLE_FRACTIONS, archive_corpus, archive_matrix
