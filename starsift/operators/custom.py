@@ -19,8 +19,11 @@ Mapper = Callable[..., Iterable[tuple] | None]
 Reducer = Callable[[Any, Iterator], tuple | None]
 Combiner = Callable[[Any, Iterator], Any]
 
+# These bound the memory of a combining task.
+COMBINER_KEYS = 400_000
+_COMBINED_AT_ONCE = 8
+
 _BATCH_ROWS = 10_000
-_COMBINER_BUFFER_ROWS = 500_000
 
 
 def flat_map(df: DataFrame, mapper: Mapper, schema: str | StructType) -> DataFrame:
@@ -99,11 +102,17 @@ class _Layout:
         return ((key,) if self.bare_key else key) + ((value,) if self.bare_value else tuple(value))
 
     def combine(self, rows: Iterator[tuple], combiner: Combiner) -> Iterator[pa.RecordBatch]:
-        """Combine one bounded buffer of rows after another."""
+        """Combine each key's values a few at a time, and pass them on whenever the buffer is full of keys."""
+        key_of, value_of = self.key, self.value
         while True:
             buffer = defaultdict(list)
-            for row in islice(rows, _COMBINER_BUFFER_ROWS):
-                buffer[self.key(row)].append(self.value(row))
+            for row in rows:
+                values = buffer[key := key_of(row)]
+                values.append(value_of(row))
+                if len(values) == _COMBINED_AT_ONCE:
+                    values[:] = [combiner(key, iter(values))]
+                elif len(buffer) == COMBINER_KEYS:
+                    break
             if not buffer:
                 return
             combined = (

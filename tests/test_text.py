@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import custom
 from starsift.operators.custom import flat_map, map_reduce, reduce_by_key
 from starsift.operators.text import letter_stats, relative_frequency, term_counts, tokenize, top_vocabulary, word_count
 from starsift.workspace import small_table
@@ -82,3 +83,10 @@ def test_the_combiner_shrinks_a_hot_key_before_the_shuffle(spark):
     ones = spark.range(0, 100_000, 1, 4).selectExpr("'hot' as key", "1L as v")
     reduced = reduce_by_key(ones, "key", count_values, "seen long, total long", lambda key, values: sum(values))
     assert_rows(reduced, [(4, 100_000)])
+
+
+def test_a_full_combiner_buffer_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(custom, "COMBINER_KEYS", 5)
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, id % 50, -1) as key", "id as v")
+    totals = reduce_by_key(rows, "key", lambda key, vs: (key, sum(vs)), "key long, v long", lambda key, vs: sum(vs))
+    assert_rows(totals, rows.groupBy("key").sum("v"))
