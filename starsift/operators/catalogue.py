@@ -17,7 +17,7 @@ from starsift.operators.joins import lookup_join, tiled_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import item_means
 from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, center, pair_sums, score, top_neighbors
-from starsift.workspace import materialize, renamed, size_of
+from starsift.workspace import materialize, materialize_with, renamed, size_of
 
 # Users with more items than this are withheld wherever that loses nothing.
 HEAVY_USER_ITEMS = 500
@@ -54,7 +54,7 @@ def catalogue_neighbors(
         return top_neighbors(sims.selectExpr(_BOTH_WAYS, "sim", "n_common"), k)
 
     of_hubs = centered.where(F.col("user_id").isin(hubs))
-    met = materialize(_sums_of_met_pairs(centered, of_hubs, min_meetings=1))
+    met = materialize(_sums_of_met_pairs(centered, of_hubs, min_common))
     others = hub_only_candidates(of_hubs, hubs, met.selectExpr(_BOTH_WAYS), k, min_common)
     return top_neighbors(score(met, min_common).selectExpr(_BOTH_WAYS, "sim", "n_common").union(others), k)
 
@@ -94,12 +94,17 @@ def _prefix_filtered(centered: DataFrame, heavy_users: DataFrame, min_common: in
         return score(_search_pairs(centered), min_common)
     of_heavy_users = lookup_join(centered, heavy_users, ["user_id"])
     withheld = top_k(of_heavy_users, [F.desc("n_items"), "user_id"], withhold, by=["item"])
-    return score(_sums_of_met_pairs(centered, withheld, min_meetings=min_common - withhold), min_common)
+    return score(_sums_of_met_pairs(centered, withheld, min_common), min_common)
 
 
-def _sums_of_met_pairs(centered: DataFrame, withheld: DataFrame, min_meetings: int) -> DataFrame:
-    """The complete sums of the pairs that meet `min_meetings` times without the few `withheld` ratings per item."""
-    lists = materialize(withheld.groupBy("item").agg(F.collect_list("user_id").alias("withheld")))
+def _sums_of_met_pairs(centered: DataFrame, withheld: DataFrame, min_common: int) -> DataFrame:
+    """The complete sums of the pairs that meet without the few `withheld` ratings of each item.
+
+    Pairs are left out if even those ratings could not bring them to `min_common`.
+    """
+    lists = withheld.groupBy("item").agg(F.collect_list("user_id").alias("withheld"))
+    lists, seen = materialize_with(lists, longest=F.max(F.size("withheld")))
+    min_meetings = min_common - seen["longest"]
     marked = lookup_join(centered, lists, ["item"], "left")
     searched = materialize(marked.where("array_contains(withheld, user_id) is not true").drop("withheld"))
     met = materialize(_search_pairs(searched).where(F.col("n_common") >= min_meetings))
