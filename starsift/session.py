@@ -1,6 +1,8 @@
 """Starting a Spark session and reading the settings that size our jobs."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,17 @@ def start_session(name: str = "starsift", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if earlier is None else spark.conf.set(name, earlier)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,12 +44,24 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new path in this folder, which is removed with its contents after the block."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
     def create_json(self, value: Any) -> None:
+        self.create(json.dumps(value).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

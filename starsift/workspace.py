@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from starsift.session import setting
+from starsift.sources.files import Location
+
 
 class Size(NamedTuple):
     """The measured size of a materialized table; `bytes` is its uncompressed size in memory."""
@@ -65,15 +69,19 @@ def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like `materialize`, through a Parquet table, for loops that join a result to itself.
+    """Like `materialize`, through a Parquet table: compressed, and readable column by column.
 
-    A checkpoint inherits the optimizer's size estimate, whose digits would double with every iteration.
+    Loops that join a result to itself need this form. A checkpoint inherits the optimizer's size
+    estimate, whose digits would double with every iteration.
     """
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    result = df.sparkSession.read.schema(df.schema).parquet(path)
-    _sizes[result] = None
-    return result
+    return _write_and_read(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize_as_table`, for a large table that is of no use after the block."""
+    with Location(df.sparkSession, shared_folder(df.sparkSession)).temporary_folder() as folder:
+        yield _write_and_read(df, str(folder))
 
 
 def is_materialized(df: DataFrame) -> bool:
@@ -102,6 +110,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Once the table is written nothing needs the shuffle files behind it, so Spark frees them right away."""
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _sizes[result] = None
+    return result
+
+
 def _size_metrics(schema: StructType) -> list[Column]:
     """A row takes one word per field, plus the contents of its variable-length fields."""
     parts = [f"{8 * (len(schema) + 1)}L"]
