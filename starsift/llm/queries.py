@@ -5,17 +5,27 @@ each as `<name>.parquet`. Long results such as token lists are reported by their
 runs can be compared row by row.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.bpe import decode, encode
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.jaccard import jaccard_components
+from starsift.llm.licenses import scan_licenses
+from starsift.llm.masked_lm import fit_masked_model, score_documents
+from starsift.llm.pii import find_pii, fit_pii_tagger
+from starsift.llm.pii_examples import labelled_passages
 from starsift.llm.rows import text_digest
 from starsift.llm.sharding import minimax_shards, text_size
+from starsift.llm.tagger import Tagger
 from starsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starsift.llm.vocabulary import Vocabulary
 from starsift.sources.tables import load_table
 
 SHARDS = 16
+VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def near_duplicate_components(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -26,6 +36,26 @@ def near_duplicate_components(spark: SparkSession, warehouse: str) -> DataFrame:
     return jaccard_components(_documents(spark, warehouse))
 
 
+def personal_data_spans(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Find the personal data in every document.
+
+    Columns: doc_id; n_email, n_ip, n_card and n_phone, the values in a standard form; base_sha256, of those
+    spans as `kind:start:end` joined by commas; and spans, that list with the tagger's additions.
+    """
+    docs = _documents(spark, warehouse)
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+    counts = (
+        F.expr(f"bigint(size(filter(pii.standard, span -> span.kind = '{kind}'))) as n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return find_pii(docs, corpus_tagger(docs)).select(
+        "doc_id", *counts, F.sha2(listed("pii.standard"), 256).alias("base_sha256"), listed("pii.spans").alias("spans")
+    )
+
+
 def toxicity_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     """Score every document, with a fifth of the labels held out so that the scores can be judged.
 
@@ -37,6 +67,42 @@ def toxicity_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "log_ratio")
 
 
+def document_licenses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Name the licences whose wording each document holds.
+
+    Columns: doc_id, n_licenses, licenses (sorted SPDX ids joined by commas), and of the matches the best
+    containment and the first_word, both null without one.
+    """
+    return scan_licenses(_documents(spark, warehouse)).select(
+        "doc_id",
+        F.size("licenses").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_max("matches.containment").alias("containment"),
+        F.array_min("matches.first_word").alias("first_word"),
+    )
+
+
+def pseudo_likelihoods(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Score every document by a masked model of the whole corpus, to find the text that is unlike the rest.
+
+    Columns: doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity.
+    """
+    docs = _documents(spark, warehouse)
+    return score_documents(docs, fit_masked_model(docs)).drop("text")
+
+
+def token_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Encode every document with the word vocabulary, and decode it again.
+
+    Columns: doc_id, n_tokens, ids_sha256 (of the ids joined by blanks), decoded_sha256.
+    """
+    vocabulary = word_vocabulary()
+    encoded = encode(_documents(spark, warehouse), vocabulary).selectExpr(
+        "*", "bigint(size(ids)) as n_tokens", "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256"
+    )
+    return decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count each document's words that lie in a run of ten words of a benchmark item.
 
@@ -76,6 +142,16 @@ def toxicity_model(docs: DataFrame, warehouse: str) -> ToxicityModel:
     return fit_toxicity(docs, read_table(docs.sparkSession, warehouse, "labels").where(~_held_out()))
 
 
+def corpus_tagger(docs: DataFrame) -> Tagger:
+    """A tagger of personal data that has learnt these documents' ordinary text."""
+    return fit_pii_tagger(labelled_passages(docs))
+
+
+def word_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The lower-casing vocabulary with word ends, from `folder` or else from the one that `TOKENIZER_DIR` names."""
+    return Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A table of the warehouse with all its stored columns."""
     return spark.read.parquet(f"{warehouse}/{name}.parquet")
