@@ -5,9 +5,9 @@ the labels say little about, so that the luck of a rare word does not drown a fe
 
 - Both back off to continuation counts pooled over the classes, so a rare expression is about as
   likely in one as in the other.
-- A word is a symbol of its own only if the classes differ in how many texts use it. Otherwise it
-  backs off to its stem, on the same terms, and then to one shared symbol. The words behind a symbol
-  have one distribution in both models, which cancels in the comparison.
+- A word is a symbol of its own only if the classes differ in how many texts use it, and more so than
+  for its stem. Otherwise it backs off to the stem, and then to one shared symbol. The words behind a
+  symbol have one distribution in both models, which cancels in the comparison.
 
 Spark gathers all counts. Only the two models, whose size `max_symbols` fixes, reach the coordinator.
 """
@@ -78,7 +78,7 @@ def fit_toxicity(
             return ToxicityModel(KeyMap.of(nothing, nothing), np.zeros((_FIRST_TERM, _FIRST_TERM)), 0.0, -1e-9)
         terms = _telling_terms(examples, sizes, min_evidence, max_symbols)
         symbols = KeyMap.of(terms, _FIRST_TERM + np.arange(len(terms)))
-        ordinary, toxic = kneser_ney(_bigram_counts(examples, symbols, _FIRST_TERM + len(terms)))
+        ordinary, toxic = kneser_ney(_bigram_counts(examples, symbols, _FIRST_TERM + len(terms)), pooled=[_SHARED])
         return _calibrated(ToxicityModel(symbols, np.log(toxic / ordinary)), examples, sizes)
 
 
@@ -97,14 +97,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return unpack(score_toxicity(pack(docs, text=F.col(text)), model).where(F.col("score") < threshold))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
+def kneser_ney(counts: np.ndarray, pooled: Sequence[int] = ()) -> np.ndarray:
     """P[class, previous, next] from bigram counts of that shape, by interpolated Kneser-Ney smoothing.
 
     The levels are: the class's bigrams, the class's continuation counts, the continuation counts of all
-    classes together, and the uniform distribution.
+    classes together, and the uniform distribution. A `pooled` symbol stands for ever different words, so
+    each of its occurrences counts as a new context.
     """
-    shared = _interpolate((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
-    continuation = _interpolate((counts > 0).sum(axis=1), shared)
+    most = np.where(np.isin(np.arange(counts.shape[1]), pooled), np.inf, 1)[:, None]
+    shared = _interpolate(np.minimum(counts.sum(axis=0), most).sum(axis=0), 1 / counts.shape[-1])
+    continuation = _interpolate(np.minimum(counts, most).sum(axis=1), shared)
     return _interpolate(counts, continuation[:, None, :])
 
 
@@ -115,7 +117,7 @@ def _interpolate(counts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
 
 
 def _telling_terms(examples: DataFrame, sizes: dict[int, int], min_evidence: float, limit: int) -> np.ndarray:
-    """The hashes of the words and stems whose use differs most between the classes."""
+    """The hashes of the words and stems whose use differs between the classes, the most telling first."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
@@ -131,7 +133,8 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], min_evidence: flo
     apart = _log_likelihood(F.col("ordinary"), sizes[0]) + _log_likelihood(F.col("toxic"), sizes[1])
     together = _log_likelihood(F.col("ordinary") + F.col("toxic"), sizes[0] + sizes[1])
     telling = counts.withColumn("evidence", 2 * (apart - together)).where(F.col("evidence") >= min_evidence)
-    return telling.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()["term"].to_numpy()
+    stems_first = F.col("term").bitwiseAND(1)
+    return telling.orderBy(F.desc("evidence"), stems_first, "term").limit(limit).toArrow()["term"].to_numpy()
 
 
 def _log_likelihood(users: Column, texts: int) -> Column:
@@ -151,12 +154,17 @@ def _bigram_counts(examples: DataFrame, symbols: KeyMap, size: int) -> np.ndarra
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]) -> ToxicityModel:
-    """Fit the logistic curve to a histogram of the examples' evidence, with Platt's smoothed targets."""
+    """Fit the logistic curve to a histogram of the examples' evidence, with Platt's smoothed targets.
+
+    Evidence beyond the median of its side counts as that median. A text of nothing but insults would
+    otherwise flatten the curve where the decisions are made.
+    """
     rounded = examples.select(F.round(_log_ratio("text", model), 3).alias("evidence"), "label")
     histogram = rounded.groupBy("evidence", "label").count().orderBy("evidence", "label").toArrow()
     evidence, labels, weights = (column.to_numpy() for column in histogram.columns)
     targets = np.where(labels == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
-    design, curve = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2)
+    medians = [np.quantile(evidence, 0.5, weights=weights * (labels == label), method="inverted_cdf") for label in (0, 1)]
+    design, curve = np.column_stack([evidence.clip(*sorted(medians)), np.ones(len(evidence))]), np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
         fitted = (1 + np.tanh(design @ curve / 2)) / 2
         curvature = design.T * (weights * np.maximum(fitted * (1 - fitted), 1e-4)) @ design
@@ -175,16 +183,18 @@ def _log_ratio(text: str, model: ToxicityModel) -> Column:
 def _bigrams(texts: pa.Array, symbols: KeyMap, size: int) -> Ragged:
     """For each word, `previous symbol * size + symbol`."""
     words, stems = _words_and_stems(texts)
-    current = symbols.get(words.values, symbols.get(stems.values, _SHARED))
+    current = np.minimum(symbols.get(words.values, size), symbols.get(stems.values, size))
+    current[current == size] = _SHARED
     previous = np.concatenate([[_BOUNDARY], current])
     previous[words.offsets] = _BOUNDARY
     return words.holding(previous[:-1] * size + current)
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    words = split_words(texts, LETTERS_AND_DIGITS)
-    stems = words.cut_to(STEM_BYTES).hashes()
-    return words.hashes(), stems.holding(mix(stems.values))
+    """Odd hashes of the words, and even ones of their stems."""
+    split = split_words(texts, LETTERS_AND_DIGITS)
+    words, stems = split.hashes(), split.cut_to(STEM_BYTES).hashes()
+    return words.holding(words.values | 1), stems.holding(stems.values << 1)
 
 
 def _smallest_shingle(texts: pa.Array) -> list[np.ndarray]:
