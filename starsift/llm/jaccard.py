@@ -296,7 +296,12 @@ def _prefix_candidates(corpus: _Corpus, sets: DataFrame) -> DataFrame:
     pairs = tiled_join(side("a", contested.where("star != largest")), side("b", contested), "shingle")
     may_link = _reaches(corpus.threshold, F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"))
     pairs = pairs.where(F.expr("in_largest_b or star_a < star_b") & may_link)
-    return pairs.select("a", "b", "star_a", "star_b").distinct()
+    return pairs.selectExpr(
+        "least(a, b) as a",
+        "greatest(a, b) as b",
+        "if(a < b, star_a, star_b) as star_a",
+        "if(a < b, star_b, star_a) as star_b",
+    ).distinct()
 
 
 def _verify(corpus: _Corpus, pairs: DataFrame) -> DataFrame:
