@@ -16,15 +16,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starsift.plans.inputs_sql import corpus_of
-from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import VersionedTable
 
 
 def run_sql(warehouse: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a warehouse."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"create view {name} as from '{warehouse}/{name}.parquet'")
+        for table in Path(warehouse).glob("*.parquet"):
+            connection.execute(f"create view {table.stem} as from '{table}'")
         return pa.table(connection.sql(statement))
 
 
