@@ -51,14 +51,16 @@ def fit_toxicity(
     max_examples: int = 200_000,
     max_symbols: int = 1024,
     min_evidence: float = 15.0,
+    min_ratio: float = 3.0,
     id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` labelled ids, which a hash of the id picks.
 
-    A word or stem gets a symbol if its G statistic, on the texts per class that use it, reaches
-    `min_evidence`; 15 is about p = 0.0001. The strongest `max_symbols` do, and all others share one.
+    A word or stem gets a symbol if the texts of one class use it `min_ratio` times as often as those of
+    the other, with a G statistic of `min_evidence`; 15 is about p = 0.0001. Without the ratio, enough
+    examples would make any word significant. The strongest `max_symbols` stay, and all others share one.
 
     Labels are 0 or 1. Rows with a null id or label teach nothing, an id with both labels is toxic, and
     copies and most near copies of a text count once. Without examples of both classes, nothing is learnt
@@ -76,7 +78,7 @@ def fit_toxicity(
         if len(sizes) < 2:
             nothing = np.zeros(0, np.int64)
             return ToxicityModel(KeyMap.of(nothing, nothing), np.zeros((_FIRST_TERM, _FIRST_TERM)), 0.0, -1e-9)
-        terms = _telling_terms(examples, sizes, min_evidence, max_symbols)
+        terms = _telling_terms(examples, sizes, min_evidence, min_ratio, max_symbols)
         symbols = KeyMap.of(terms, _FIRST_TERM + np.arange(len(terms)))
         ordinary, toxic = kneser_ney(_bigram_counts(examples, symbols, _FIRST_TERM + len(terms)), pooled=[_SHARED])
         return _calibrated(ToxicityModel(symbols, np.log(toxic / ordinary)), examples, sizes)
@@ -116,7 +118,9 @@ def _interpolate(counts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
     return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int], min_evidence: float, limit: int) -> np.ndarray:
+def _telling_terms(
+    examples: DataFrame, sizes: dict[int, int], min_evidence: float, min_ratio: float, limit: int
+) -> np.ndarray:
     """The hashes of the words and stems whose use differs between the classes, the most telling first."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -132,7 +136,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], min_evidence: flo
     counts = counts.groupBy("term").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     apart = _log_likelihood(F.col("ordinary"), sizes[0]) + _log_likelihood(F.col("toxic"), sizes[1])
     together = _log_likelihood(F.col("ordinary") + F.col("toxic"), sizes[0] + sizes[1])
-    telling = counts.withColumn("evidence", 2 * (apart - together)).where(F.col("evidence") >= min_evidence)
+    rates = F.col("ordinary") / sizes[0], F.col("toxic") / sizes[1]
+    lopsided = counts.where(F.greatest(*rates) >= min_ratio * F.least(*rates))
+    telling = lopsided.withColumn("evidence", 2 * (apart - together)).where(F.col("evidence") >= min_evidence)
     stems_first = F.col("term").bitwiseAND(1)
     return telling.orderBy(F.desc("evidence"), stems_first, "term").limit(limit).toArrow()["term"].to_numpy()
 
@@ -144,10 +150,12 @@ def _log_likelihood(users: Column, texts: int) -> Column:
 
 def _bigram_counts(examples: DataFrame, symbols: KeyMap, size: int) -> np.ndarray:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        counts = np.zeros(2 * size * size, np.int64)
         for chunk in chunks:
             bigrams = _bigrams(chunk["text"], symbols, size)
             labels = np.repeat(chunk["label"].to_numpy().astype(np.int64), bigrams.sizes)
-            yield np.unique(labels * size * size + bigrams.values, return_counts=True)
+            np.add.at(counts, labels * size * size + bigrams.values, 1)
+        yield np.flatnonzero(counts), counts[counts > 0]
 
     cells = map_chunks(examples, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 2 * size * size).reshape(2, size, size)
