@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import KeyMap, Ragged, mix
 from starsift.llm.batches import map_chunks
+from starsift.llm.bounded import most_frequent
 from starsift.llm.rows import ROW, pack, unpack
 from starsift.llm.words import text_shingles
 from starsift.operators.components import connected_components
 from starsift.operators.joins import GROUP_SIZE, group_size, lookup_join, tiled_join
 from starsift.session import parallelism
-from starsift.workspace import materialize, materialize_as_table, materialize_with, renamed
+from starsift.workspace import materialize, materialize_as_table, materialize_with, renamed, temporary_table
 
 SLICE_SHINGLES = 1_000_000
 MAX_COMMON_SHINGLES = 250_000
@@ -189,9 +190,9 @@ def _without_clashes(members: DataFrame) -> tuple[DataFrame, list[int]]:
 
 def _common_shingles(census: DataFrame) -> KeyMap:
     """The frequencies of the at most `MAX_COMMON_SHINGLES` shingles that could overload one task."""
-    totals = census.where("n is null").groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
-    top = totals.orderBy(F.desc("frequency"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()
-    return KeyMap.of(top["shingle"].to_numpy(), top["frequency"].to_numpy())
+    with temporary_table(census.where("n is null").groupBy("shingle").agg(F.sum("frequency").alias("n"))) as totals:
+        top = most_frequent(totals, MAX_COMMON_SHINGLES)
+    return KeyMap.of(top["shingle"].to_numpy(), top["n"].to_numpy())
 
 
 def _shared_shingles(texts: DataFrame, width: int, slices: int, common: KeyMap, clashes: list[int]) -> DataFrame:

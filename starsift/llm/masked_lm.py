@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import KeyMap, Ragged, ranges
 from starsift.llm.batches import map_chunks, per_text
+from starsift.llm.bounded import most_frequent
 from starsift.llm.rows import with_fields
 from starsift.llm.training import Adam
 from starsift.llm.words import WITH_PUNCTUATION, split_words
@@ -75,7 +76,7 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count all tokens, and train on all documents with `radius` neighbours on either side.
 
-    The `max_tokens` most frequent tokens keep their own counts, and all others share those of `buckets`
+    Up to `max_tokens` frequent tokens keep their own counts, and all others share those of `buckets`
     hash buckets. In an epoch the windows tile every text, so each token takes part once, and the next
     epoch moves them on by one. An epoch goes through the corpus in `parts`: all tasks train on their
     share of a part from the same weights, which then move by the tasks' mean change. So the weights
@@ -169,7 +170,7 @@ def _count_tokens(texts: DataFrame, max_tokens: int, buckets: int) -> tuple[Toke
 
     counted = map_chunks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     with temporary_table(counted) as counts:
-        top = counts.orderBy(F.desc("n"), "token").limit(max_tokens).toArrow()
+        top = most_frequent(counts, max_tokens)
         hashed = counts.groupBy(F.pmod("token", F.lit(buckets))).agg(F.sum("n"), F.count("*")).toArrow()
     frequent, own = (column.to_numpy() for column in top.columns)
     bucket, occurrences, kinds = (column.to_numpy() for column in hashed.columns)

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import KeyMap, Ragged, mix
+from starsift.llm.arrays import KeyMap, Ragged
 from starsift.llm.batches import map_chunks, per_text
+from starsift.llm.bounded import among_lowest
 from starsift.llm.rows import pack, unpack
 from starsift.llm.words import LETTERS_AND_DIGITS, split_words, text_shingles
 from starsift.workspace import materialize, temporary_table
@@ -68,7 +69,8 @@ def fit_toxicity(
     """
     known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
     known = known.where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-    sample = materialize(known.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    likely = known.where(among_lowest(F.xxhash64("id"), max_examples, known.count()))
+    sample = materialize(likely.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     labelled = docs.select(F.col(text).alias("text"), F.col(id).alias("id")).join(F.broadcast(sample), "id")
     families = labelled.withColumn("family", per_text("text", _smallest_shingle, "family long")["family"])
     distinct = families.groupBy("family", "label").agg(F.min("text").alias("text")).select("text", "label")

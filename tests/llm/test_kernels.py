@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift.llm import batches
 from starsift.llm.arrays import KeyMap, mix
+from starsift.llm.bounded import among_lowest, most_frequent
 from starsift.llm.words import BETWEEN_BLANKS, LETTERS_AND_DIGITS, split_words, text_shingles
 from tests.llm.corpora import documents
 
@@ -43,3 +45,14 @@ def test_kernels_see_small_chunks_and_every_row(spark, monkeypatch):
     seen = batches.per_text("text", lambda texts: [texts, [len(texts)] * len(texts)], "echo string, rows int")
     rows = docs.select("text", seen.alias("seen")).collect()
     assert all(row.text == row.seen.echo and row.seen.rows < 8 for row in rows) and len(rows) == 60
+
+
+def test_most_frequent_takes_equal_counts_together(spark):
+    counts = spark.createDataFrame([("d", 1), ("c", 5), ("b", 5), ("a", 9)], "word string, n long")
+    taken = [most_frequent(counts, limit)["word"].to_pylist() for limit in (0, 2, 3, 9)]
+    assert taken == [[], ["a"], ["a", "b", "c"], ["a", "b", "c", "d"]]
+
+
+def test_the_hash_cut_off_keeps_a_few_times_the_sample(spark):
+    assert 100 < spark.range(100_000).where(among_lowest(F.xxhash64("id"), 100, 100_000)).count() < 600
+    assert spark.range(50).where(among_lowest(F.xxhash64("id"), 100, 50)).count() == 50
