@@ -23,6 +23,7 @@ SCHEMA = "s string, d double, n long, b boolean"
 WELL_FORMED = {
     '{"b": true, "n": -7, "d": 5, "s": "caf\\u00e9\\n"}': ("café\n", 5.0, -7, True),
     ' {"s": ""}\t': ("", None, None, None),
+    '\f\v{"n": 1}\u00a0\u2003': (None, None, 1, None),
     "{}": (None, None, None, None),
     '{"s": 7, "d": "5", "n": "7", "b": "true"}': (None, None, None, None),
     '{"s": ["x"], "d": true, "n": 7.0, "b": 1}': (None, None, None, None),
@@ -37,6 +38,7 @@ MALFORMED = [
     *['{"n": 1', "{'n': 1}", '{"n": 1,}', '{"n": 01}', '{"d": NaN}'],
     *['{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1}]}', '{"n": 1}],"more":[2'],
     *['{"d": [4,,], "n": 1}', '{"s": "\\u0", "n": 1}', '{"s": "raw\ttab"}', '{"other": "\\q", "n": 1}'],
+    *['{"n": 1},{"_end_mark":true}]} junk', '{"n": 1}],"_frame":[{"n": 2}'],
 ]
 BAD_AMOUNTS = ["", "NaN", "1e999", "12d", "0x1p3", '"5"', "٥", "1 2"]
 
@@ -55,6 +57,11 @@ def test_a_line_must_be_exactly_one_standard_object(spark):
     assert_rows(parsed, [(line, False, None, None, None, None) for line in MALFORMED])
 
 
+def test_a_line_that_imitates_an_end_mark_fails_a_strict_read(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="malformed"):
+        read_jsonl(spark, deliver(tmp_path, 1, [MALFORMED[-2]]), SCHEMA).collect()
+
+
 def test_damaged_lines_are_judged_as_python_judges_them(spark):
     dice = random.Random(11)
     whole = '{"s": "a\\"b", "d": -1.5e2, "x": [1, {"n": null}], "n": 10, "b": false}'
