@@ -7,13 +7,13 @@ integer stays exact. Use these only for logic that built-in expressions cannot s
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 Mapper = Callable[..., Iterable[tuple] | None]
 Reducer = Callable[[Any, Iterator], tuple | None]
@@ -24,6 +24,7 @@ COMBINER_KEYS = 400_000
 _COMBINED_AT_ONCE = 8
 
 _BATCH_ROWS = 10_000
+_AWKWARD_KEYS = (FloatType, DoubleType, ArrayType, StructType)
 
 
 def flat_map(df: DataFrame, mapper: Mapper, schema: str | StructType) -> DataFrame:
@@ -44,7 +45,7 @@ def reduce_by_key(
 
     A value is made of the columns outside the key. Keys and values of several columns are tuples, and
     those of one column are bare. Values come in no particular order, from an iterator over sorted rows,
-    so a group never has to fit in memory.
+    so a group never has to fit in memory. Keys are equal as in `groupBy`, so NaN, lists and structs work.
 
     `combiner(key, values)` merges some of a key's values into one value, and must be associative and
     commutative. It runs before the shuffle, and is what spreads the work of a hot key over all tasks;
@@ -60,8 +61,8 @@ def reduce_by_key(
     arrow_schema = to_arrow_schema(schema)
 
     def reduce_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_to_rows(batches), layout.key)
-        results = (reducer(group_key, map(layout.value, rows)) for group_key, rows in groups)
+        groups = groupby(_to_rows(batches), layout.group)
+        results = (reducer(layout.key_of(group), map(layout.value, rows)) for group, rows in groups)
         return _to_batches((row for row in results if row is not None), arrow_schema)
 
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_groups, schema)
@@ -89,13 +90,35 @@ def map_reduce(
     return reduce_by_key(pairs, pair_schema.names[:key_width], reducer, schema)
 
 
+class _Group:
+    """A key that Python cannot hash, or would compare otherwise than Spark does."""
+
+    def __init__(self, key: Any):
+        self.key, self._canonical = key, _canonical(key)
+
+    def __hash__(self) -> int:
+        return hash(self._canonical)
+
+    def __eq__(self, other: object) -> bool:
+        return self._canonical == other._canonical
+
+
+def _canonical(value: Any) -> Any:
+    if isinstance(value, (list, tuple, dict)):
+        return tuple(map(_canonical, value.values() if isinstance(value, dict) else value))
+    return "NaN" if value != value else value
+
+
 class _Layout:
     """Splits rows into a key and a value, and puts them back together."""
 
     def __init__(self, schema: StructType, key_width: int):
         self.arrow_schema = to_arrow_schema(schema.toNullable())
         self.bare_key, self.bare_value = key_width == 1, len(schema) - key_width == 1
-        self.key = itemgetter(0 if self.bare_key else slice(key_width))
+        key = itemgetter(0 if self.bare_key else slice(key_width))
+        awkward = any(isinstance(field.dataType, _AWKWARD_KEYS) for field in schema.fields[:key_width])
+        self.group = (lambda row: _Group(key(row))) if awkward else key
+        self.key_of = attrgetter("key") if awkward else lambda group: group
         self.value = itemgetter(key_width if self.bare_value else slice(key_width, None))
 
     def row(self, key: Any, value: Any) -> tuple:
@@ -103,21 +126,21 @@ class _Layout:
 
     def combine(self, rows: Iterator[tuple], combiner: Combiner) -> Iterator[pa.RecordBatch]:
         """Combine each key's values a few at a time, and pass them on whenever the buffer is full of keys."""
-        key_of, value_of = self.key, self.value
+        group_of, key_of, value_of = self.group, self.key_of, self.value
         while True:
             buffer = defaultdict(list)
             for row in rows:
-                values = buffer[key := key_of(row)]
+                values = buffer[group := group_of(row)]
                 values.append(value_of(row))
                 if len(values) == _COMBINED_AT_ONCE:
-                    values[:] = [combiner(key, iter(values))]
+                    values[:] = [combiner(key_of(group), iter(values))]
                 elif len(buffer) == COMBINER_KEYS:
                     break
             if not buffer:
                 return
             combined = (
                 self.row(key, combiner(key, iter(values)) if len(values) > 1 else values[0])
-                for key, values in buffer.items()
+                for key, values in zip(map(key_of, buffer), buffer.values())
             )
             yield from _to_batches(combined, self.arrow_schema)
 

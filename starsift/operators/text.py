@@ -1,22 +1,19 @@
 """Counting the words, letters and tokens of a corpus. Texts are never shuffled, only their counts."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import once
 from starsift.functions.text import has_token, tokens, words
 from starsift.operators.joins import lookup_join, with_totals
 from starsift.operators.ranking import top_k
-from starsift.workspace import materialize, small_table
+from starsift.workspace import materialize
 
 VOCABULARY_SIZE = 1000
 
-_LETTER_SUMS = "letter string, count_sum long, count_sq_sum long, n long"
-
 
 def word_count(df: DataFrame, text: str = "text") -> DataFrame:
     """Count the lower-cased words between white space: word, n. `df` may be a stream."""
@@ -28,14 +25,12 @@ def letter_stats(df: DataFrame, text: str = "text") -> DataFrame:
 
     Always 26 rows of letter, count_sum, count_sq_sum, n, mean and stddev, the last two to 3 decimals.
     """
-    texts = df.where(F.col(text).isNotNull()).select(F.lower(text).cast("binary"))
-    zeros = small_table(df.sparkSession, [(letter, 0, 0, 0) for letter in ascii_lowercase], _LETTER_SUMS)
-    sums = (
-        texts.mapInArrow(_count_letters, _LETTER_SUMS)
-        .union(zeros)
-        .groupBy("letter")
-        .agg(*(F.sum(name).alias(name) for name in ("count_sum", "count_sq_sum", "n")))
-    )
+    only_letters = once(F.regexp_replace(F.lower(text), "[^a-z]+", ""))
+    texts = df.where(F.col(text).isNotNull()).select(only_letters.alias("letters"))
+    occurrences = "bigint(octet_length(letters) - octet_length(replace(letters, '{0}'))) as {0}"
+    counts = texts.selectExpr(*map(occurrences.format, ascii_lowercase))
+    rows = (f"'{one}', coalesce(sum({one}), 0), coalesce(sum({one} * {one}), 0), count(*)" for one in ascii_lowercase)
+    sums = counts.selectExpr(f"stack(26, {', '.join(rows)}) as (letter, count_sum, count_sq_sum, n)")
     n, total, squares = (F.col(name).cast("decimal(38, 0)") for name in ("n", "count_sum", "count_sq_sum"))
     return sums.withColumns(
         {
@@ -122,20 +117,3 @@ def word_list(vocab: DataFrame, limit: int = 100_000) -> list[str]:
     if len(found) > limit:
         raise ValueError(f"this needs a vocabulary of at most {limit} words")
     return sorted(found)
-
-
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One histogram of UTF-8 bytes per text, where string functions would make 26 passes over it."""
-    first = ord("a")
-    for batch in batches:
-        counts = np.zeros((batch.num_rows, 26), np.int64)
-        for row, text in enumerate(batch.column(0)):
-            counts[row] = np.bincount(np.frombuffer(text.as_py(), np.uint8), minlength=256)[first : first + 26]
-        yield pa.record_batch(
-            {
-                "letter": list(ascii_lowercase),
-                "count_sum": counts.sum(axis=0),
-                "count_sq_sum": (counts * counts).sum(axis=0),
-                "n": np.full(26, batch.num_rows),
-            }
-        )

@@ -25,6 +25,7 @@ def test_letter_stats_count_texts_without_the_letter(documents):
     assert stats.count() == 26
     expected = [("e", 4, 8, 3, 1.333, 0.943), ("r", 3, 5, 3, 1.0, 0.816), ("z", 0, 0, 3, 0.0, 0.0)]
     assert_rows(stats.where("letter in ('e', 'r', 'z')"), expected)
+    assert "Arrow" not in plan_of(stats) and "Python" not in plan_of(stats)
 
 
 def test_vocabulary_breaks_ties_by_word(documents):
@@ -66,6 +67,16 @@ def test_custom_functions_see_nulls_and_exact_integers(spark):
     assert_rows(flat_map(table, lambda *row: [row, row], table.schema), rows * 2)
 
 
+@pytest.mark.parametrize("combiner", [None, lambda key, values: sum(values)], ids=["plain", "combined"])
+@pytest.mark.parametrize("key", ["x", "array(string(x), null)", "struct(array(x) as xs, id % 2 as odd)"])
+def test_custom_keys_are_equal_as_in_group_by(spark, key, combiner):
+    numbers = "array(double('nan'), 0d, -0d, 1.5d, null)[id % 5] as x"
+    rows = spark.range(400).selectExpr("id", numbers).selectExpr(f"{key} as key", "id as v")
+    totals = reduce_by_key(rows, "key", lambda key, values: (key, sum(values)), rows.schema.toNullable(), combiner)
+    assert_rows(totals.select("v"), rows.groupBy("key").sum("v").drop("key"))
+    assert totals.subtract(rows.groupBy("key").sum("v")).isEmpty()
+
+
 def test_only_none_drops_a_key(spark):
     table = small_table(spark, [("a", 1, 0), ("a", 2, 5), (None, 1, 0), (None, 1, 0)], "name string, part int, v int")
 
