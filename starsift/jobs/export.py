@@ -1,26 +1,45 @@
 """Handing the rating matrix to other tools, as one nested record per product."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.operators.relational import collect_by_key, flatten_entries
+from starsift.sources.files import Location
 from starsift.sources.reviews import review_names
-from starsift.sources.versioned import VersionedTable
 
 NESTED_FORMATS = ("parquet", "json", "orc")
 
+# Readers of all three formats skip files whose names start with an underscore.
+_DESCRIPTION = "_export.json"
+
 
-def export_matrix(matrix: DataFrame, folder: str, format: str = "parquet") -> str:
-    """Write each product's sorted list of (reviewer_id, rating), and return the folder of the new files.
+def export_matrix(matrix: DataFrame, folder: str, format: str = "parquet", split_at: int | None = None) -> None:
+    """Write each product's sorted list of (reviewer_id, rating) as plain files in `folder`.
 
-    A rerun replaces the earlier export once it is complete. See `collect_by_key` for the record layout.
+    A rerun writes beside the folder and swaps the two once it is complete. The earlier export is kept as
+    `_<name>.earlier-<id>`. A folder with other content is refused. See `collect_by_key` for the record
+    layout and `split_at`.
     """
     if format not in NESTED_FORMATS:
         raise ValueError(f"format must be one of {', '.join(NESTED_FORMATS)}, got {format!r}")
-    table = VersionedTable(matrix.sparkSession, folder)
-    table.replace(collect_by_key(review_names(matrix), "asin", ["reviewer_id", "rating"]), format)
-    return table.data_folders()[0]
+    target, run = Location(matrix.sparkSession, folder), uuid.uuid4().hex[:8]
+    is_rerun = target.exists() and bool(target.names())
+    if is_rerun and not (target / _DESCRIPTION).exists():
+        raise FileExistsError(f"{folder} holds something other than an export")
+
+    records = collect_by_key(review_names(matrix), "asin", ["reviewer_id", "rating"], split_at)
+    written = target.beside(f"new-{run}") if is_rerun else target
+    (written / _DESCRIPTION).create_json({"format": format, "schema": records.schema.jsonValue()})
+    records.write.save(str(written), format, "append")
+    if is_rerun:
+        target.rename(target.beside(f"earlier-{run}"))
+        written.rename(target)
 
 
 def read_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest export, flattened: asin, position, reviewer_id, rating, n_raters."""
-    return flatten_entries(VersionedTable(spark, folder).read(), "asin").withColumnRenamed("n_entries", "n_raters")
+    """The export, flattened: asin, position, reviewer_id, rating, n_raters."""
+    description = (Location(spark, folder) / _DESCRIPTION).read_json()
+    records = spark.read.load(str(folder), description["format"], StructType.fromJson(description["schema"]))
+    return flatten_entries(records, "asin").withColumnRenamed("n_entries", "n_raters")

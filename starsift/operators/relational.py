@@ -9,7 +9,11 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from starsift.functions.numeric import is_finite
 from starsift.operators.joins import GROUP_SIZE, fits_broadcast, group_size, lookup_join
 from starsift.operators.ranking import number_rows
-from starsift.workspace import is_materialized, materialize, size_of, small_table
+from starsift.workspace import is_materialized, materialize, materialize_with, size_of, small_table
+
+# One task sorts at most this many entries of a list, and Spark's rows end at 2 GiB.
+PIECE_ENTRIES = 1_000_000
+MAX_RECORD_BYTES = 2**31
 
 Keys = DataFrame | Iterable
 """Key values, as a list or as the first column of a table."""
@@ -28,12 +32,17 @@ def require_fields(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
 
 def key_table(df: DataFrame, key: str, values: Keys) -> DataFrame:
     """The distinct non-null `values`, as a materialized table whose one column matches `key` of `df`."""
+    return materialize(key_column(df, key, values).dropna().distinct())
+
+
+def key_column(df: DataFrame, key: str, values: Keys) -> DataFrame:
+    """The `values` as they are, in one column that matches `key` of `df`."""
     if isinstance(values, str):
         raise TypeError("pass a list of keys, not one string")
     if not isinstance(values, DataFrame):
         schema = StructType([StructField(key, df.schema[key].dataType)])
         values = small_table(df.sparkSession, [(value,) for value in values], schema)
-    return materialize(values.select(F.col(values.columns[0]).alias(key)).dropna().distinct())
+    return values.select(F.col(values.columns[0]).alias(key))
 
 
 def select_keys(df: DataFrame, key: str, targets: Keys) -> DataFrame:
@@ -64,33 +73,50 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], time: str, ties: Sequence
     return newest.select(*keys, "_newest.*").select(*df.columns)
 
 
-def collect_by_key(df: DataFrame, key: str, cols: Sequence[str], max_entries: int = 1_000_000) -> DataFrame:
+def drop_repeats(df: DataFrame, key: str) -> DataFrame:
+    """One copy of each row, where rows with the same `key` are equal.
+
+    Repeats are found on the key alone. If they are few enough to broadcast, only their rows are shuffled.
+    """
+    repeated = materialize(df.groupBy(key).agg(group_size()).where(F.col(GROUP_SIZE) > 1))
+    if not fits_broadcast(repeated):
+        return df.distinct()
+    return lookup_join(df, repeated, [key], "left_anti").union(lookup_join(df, repeated, [key], "left_semi").distinct())
+
+
+def collect_by_key(df: DataFrame, key: str, cols: Sequence[str], split_at: int | None = None) -> DataFrame:
     """Nest `cols` under their key as a sorted list: key, n_entries, first_position, entries.
 
-    A key has one record unless it has more than `max_entries` rows, which no single record could be
-    trusted to hold. Its list then continues in further records; `first_position` says where each starts.
+    Each key is one record. A long list is sorted in pieces by many tasks and then put together, and one
+    that no record can hold is an error. For such data pass `split_at`: a list then continues in a
+    further record after that many entries, and `first_position` says where each record starts.
     """
-    rows = materialize(df.select(key, *cols))
+    rows, piece_entries = materialize(df.select(key, *cols)), split_at or PIECE_ENTRIES
     entries = F.sort_array(F.collect_list(F.struct(*cols))).alias("entries")
     counts = rows.groupBy(key).agg(F.count("*").alias("n_entries"))
-    oversized = materialize(counts.where(F.col("n_entries") > max_entries))
-    whole = (
-        lookup_join(rows, oversized, [key], "left_anti")
+    long, seen = materialize_with(counts.where(F.col("n_entries") > piece_entries), longest=F.max("n_entries"))
+    short = (
+        lookup_join(rows, long, [key], "left_anti")
         .groupBy(key)
         .agg(F.count("*").alias("n_entries"), F.lit(1).cast("long").alias("first_position"), entries)
     )
-    if size_of(oversized).rows == 0:
-        return whole
+    if not seen["longest"]:
+        return short
+    if not split_at and seen["longest"] * size_of(rows).bytes / size_of(rows).rows > MAX_RECORD_BYTES:
+        raise ValueError(f"a list of {seen['longest']} entries does not fit in one record; pass split_at")
 
-    numbered = number_rows(lookup_join(rows, oversized, [key]), [key, *cols], "_number")
+    numbered = number_rows(lookup_join(rows, long, [key]), [key, *cols], "_number")
     starts = numbered.groupBy(key).agg(F.min("_number").alias("_start"))
     offset = F.col("_number") - F.col("_start")
-    continued = (
+    pieces = (
         lookup_join(numbered, starts, [key])
-        .groupBy(key, "n_entries", (offset - offset % max_entries + 1).alias("first_position"))
+        .groupBy(key, "n_entries", (offset - offset % piece_entries + 1).alias("first_position"))
         .agg(entries)
     )
-    return whole.unionByName(continued)
+    if not split_at:
+        in_order = F.sort_array(F.collect_list(F.struct("first_position", "entries")))
+        pieces = pieces.groupBy(key, "n_entries").agg(F.min("first_position"), F.flatten(in_order["entries"]))
+    return short.union(pieces)
 
 
 def flatten_entries(records: DataFrame, key: str) -> DataFrame:

@@ -23,6 +23,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def beside(self, suffix: str) -> "Location":
+        """A path in the same folder, `_<name>.<suffix>`, which readers of that folder skip."""
+        parent = self._fs.makeQualified(self._path).getParent().toString().rstrip("/")
+        return Location(self._spark, f"{parent}/_{self._path.getName()}.{suffix}")
+
+    def rename(self, target: "Location") -> None:
+        """Move this file or folder to a path that does not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {target}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

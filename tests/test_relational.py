@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from starsift.operators import relational
 from starsift.operators.moments import finish_moments, mean_center, merge_moments, moments, partial_moments, zscore
 from starsift.operators.relational import (
     collect_by_key,
+    drop_repeats,
     flatten_entries,
     latest_per_key,
     min_support,
@@ -47,15 +49,35 @@ def test_latest_per_key_keeps_one_whole_row(spark):
     assert_rows(latest_per_key(table, ["key"], "time", ties=["rating"]), [rows[2], rows[4]])
 
 
-def test_oversized_lists_continue_in_further_records(spark):
-    table = spark.range(30).selectExpr("if(id < 25, 'hot', 'cold') as key", "-id as v")
-    records = collect_by_key(table, "key", ["v"], max_entries=10)
+@pytest.mark.parametrize("large", [False, True])
+def test_drop_repeats_keeps_one_copy(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = [(1, "a"), (2, None), (None, "c")]
+    assert_rows(drop_repeats(small_table(spark, rows + rows[1:] * 2, "id int, v string"), "id"), rows)
+
+
+@pytest.fixture
+def long_list(spark):
+    return spark.range(30).selectExpr("if(id < 25, 'hot', 'cold') as key", "-id as v")
+
+
+def test_a_list_sorted_in_pieces_is_still_one_record(long_list, monkeypatch):
+    monkeypatch.setattr(relational, "PIECE_ENTRIES", 4)
+    records = collect_by_key(long_list, "key", ["v"]).selectExpr("key", "n_entries", "first_position", "entries.v")
+    assert_rows(records, [("cold", 5, 1, list(range(-29, -24))), ("hot", 25, 1, list(range(-24, 1)))])
+    monkeypatch.setattr(relational, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="split_at"):
+        collect_by_key(long_list, "key", ["v"])
+
+
+def test_lists_continue_in_further_records_on_request(long_list):
+    records = collect_by_key(long_list, "key", ["v"], split_at=10)
     assert_rows(
         records.selectExpr("key", "n_entries", "first_position", "size(entries)"),
         [("cold", 5, 1, 5), ("hot", 25, 1, 10), ("hot", 25, 11, 10), ("hot", 25, 21, 5)],
     )
-    assert collect_by_key(table, "key", ["v"]).count() == 2
-    assert_rows(flatten_entries(records, "key"), flatten_entries(collect_by_key(table, "key", ["v"]), "key"))
+    assert_rows(flatten_entries(records, "key"), flatten_entries(collect_by_key(long_list, "key", ["v"]), "key"))
 
 
 def test_moments_divide_by_n(values):
