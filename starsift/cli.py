@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.hashing import DEFAULT_SEED, exact_fraction
 from starsift.jobs import analyses, ingest, refresh
+from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS
+from starsift.operators.similarity import NEIGHBORS
+from starsift.operators.text import VOCABULARY_SIZE
 from starsift.plans import named_queries
 from starsift.session import start_session
 from starsift.sources.deliveries import read_lines, stream_lines
@@ -36,12 +39,14 @@ def _recommend(args: argparse.Namespace) -> None:
     """Write every observed and predicted rating of the target products."""
     spark = start_session()
     targets = args.targets or read_lines(spark, args.targets_file)
-    _report(analyses.recommend_from_files(spark, args.reviews, targets, args.output, args.strict, args.format))
+    model = {"min_raters": args.min_raters, "min_items": args.min_products, "neighbors": args.neighbors}
+    _report(analyses.recommend_from_files(spark, args.reviews, targets, args.output, args.strict, args.format, **model))
 
 
 def _associate(args: argparse.Namespace) -> None:
     """Write the common words that go most with high and low ratings."""
-    _report(analyses.associations_from_files(start_session(), args.reviews, args.output, args.strict, args.format))
+    spark = start_session()
+    _report(analyses.associations_from_files(spark, args.reviews, args.output, args.strict, args.format, args.words))
 
 
 def _sample(args: argparse.Namespace) -> None:
@@ -140,10 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     of_payments.add_argument("--user-field", type=int, default=USER_FIELD, help="the user's position, from 0")
     of_payments.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    targets = command("recommend", _recommend, of_reviews).add_mutually_exclusive_group(required=True)
+    recommend = command("recommend", _recommend, of_reviews)
+    recommend.add_argument("--min-raters", type=int, default=MIN_RATERS, help="raters that a product needs")
+    recommend.add_argument("--min-products", type=int, default=MIN_ITEMS, help="such products that a reviewer needs")
+    recommend.add_argument("--neighbors", type=int, default=NEIGHBORS, help="similar products kept per target")
+    targets = recommend.add_mutually_exclusive_group(required=True)
     targets.add_argument("--targets", nargs="+", metavar="ASIN")
     targets.add_argument("--targets-file", help="text files with one product per line")
-    command("associate", _associate, of_reviews)
+    associate = command("associate", _associate, of_reviews)
+    associate.add_argument("--words", type=int, default=VOCABULARY_SIZE, help="how many common words to test")
     command("sample", _sample, of_payments).add_argument("--method", choices=("exact", "hash"), default="exact")
 
     streaming = argparse.ArgumentParser(add_help=False)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from starsift.functions.hashing import DEFAULT_SEED, fraction_list, in_hash_sample
 from starsift.operators.associations import corpus, top_associations, word_tests
 from starsift.operators.prediction import recommend
-from starsift.operators.ratings import latest_ratings, rating_log, supported_ratings
+from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, latest_ratings, rating_log, supported_ratings
 from starsift.operators.relational import Keys
 from starsift.operators.sampling import Sample, compare_samplers, describe_samples
+from starsift.operators.similarity import NEIGHBORS
 from starsift.operators.text import VOCABULARY_SIZE
 from starsift.operators.word_sums import most_frequent, word_sums
 from starsift.sources.deliveries import read_deliveries, read_lines
@@ -35,25 +36,44 @@ class Outcome(NamedTuple):
 
 
 def recommend_from_files(
-    spark: SparkSession, reviews: str, targets: Keys, output: str, strict: bool = False, format: str = "parquet"
+    spark: SparkSession,
+    reviews: str,
+    targets: Keys,
+    output: str,
+    strict: bool = False,
+    format: str = "parquet",
+    min_raters: int = MIN_RATERS,
+    min_items: int = MIN_ITEMS,
+    neighbors: int = NEIGHBORS,
 ) -> Outcome:
-    """Write all observed and predicted ratings of the target products, sorted by product and reviewer."""
+    """Write all observed and predicted ratings of the target products, sorted by product and reviewer.
+
+    Products need `min_raters`, reviewers then `min_items` products, and each target uses its best `neighbors`.
+    """
     if targets is None or (isinstance(targets, (list, tuple, set)) and not targets):
         raise ValueError("the list of target products is missing")
     lines = _counted(parse_reviews(read_lines(spark, reviews), RATING_COLUMNS, strict), ~F.col("well_formed"))
     ratings, counts = _materialize_counting(latest_ratings(rating_log(lines, *RATING_COLUMNS)).drop("time"), lines)
-    result = review_names(recommend(supported_ratings(ratings), targets))
+    result = review_names(recommend(supported_ratings(ratings, min_raters, min_items), targets, neighbors))
     return Outcome(write_result(result, output, format), **counts)
 
 
 def associations_from_files(
-    spark: SparkSession, reviews: str, output: str, strict: bool = False, format: str = "parquet"
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    strict: bool = False,
+    format: str = "parquet",
+    n_words: int = VOCABULARY_SIZE,
 ) -> Outcome:
-    """Write the words most tied to high and low ratings, with and without control for verified purchase."""
+    """Of the `n_words` commonest words, write those most tied to high and low ratings.
+
+    They are listed with and without control for verified purchase.
+    """
     lines = _counted(parse_reviews(read_lines(spark, reviews), WORD_COLUMNS, strict), ~F.col("well_formed"))
     all_sums = word_sums(corpus(lines, *WORD_COLUMNS), "overall", "verified")
-    sums, counts = _materialize_counting(most_frequent(all_sums, VOCABULARY_SIZE), lines)
-    lists = top_associations(word_tests(sums)).sortWithinPartitions("model", "direction", "rank")
+    sums, counts = _materialize_counting(most_frequent(all_sums, n_words), lines)
+    lists = top_associations(word_tests(sums, n_words)).sortWithinPartitions("model", "direction", "rank")
     return Outcome(write_result(lists, output, format), **counts)
 
 

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -120,14 +121,37 @@ def test_user_moments_fold_in_each_delivery_once(spark, tmp_path):
     assert finish_moments(table.read()).select("n", "n_new", "mean", "stddev").collect() == [(2, 1, 2, 1)]
 
 
-@pytest.mark.parametrize("file_format", ["json", "orc"])
-def test_a_new_export_replaces_the_old_one(spark, tmp_path, file_format):
-    ratings = [("p", "b", 1), ("p", "a", 2), ("q", "a", 3)]
-    matrix = small_table(spark, ratings, "item string, user_id string, rating double")
-    export_matrix(matrix, str(tmp_path))
-    folder = export_matrix(matrix.where("item = 'p'"), str(tmp_path), file_format)
-    assert spark.read.load(folder, file_format).count() == 1
-    assert_rows(read_matrix_export(spark, str(tmp_path)), [("p", 1, "a", 2.0, 2), ("p", 2, "b", 1.0, 2)])
+@pytest.fixture
+def matrix(spark):
+    return small_table(
+        spark, [("p", "b", 1), ("p", "a", 2), ("q", "a", 3)], "item string, user_id string, rating double"
+    )
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])
+def test_a_new_export_replaces_the_old_one_for_any_reader(spark, matrix, tmp_path, file_format):
+    folder = str(tmp_path / "export")
+    export_matrix(matrix, folder)
+    export_matrix(matrix.where("item = 'p'"), folder, file_format)
+    assert [row.asin for row in spark.read.load(folder, file_format).collect()] == ["p"]
+    assert ds.dataset(folder, format=file_format).to_table()["asin"].to_pylist() == ["p"]
+    assert_rows(read_matrix_export(spark, folder), [("p", 1, "a", 2.0, 2), ("p", 2, "b", 1.0, 2)])
+
+
+def test_an_export_never_replaces_other_files(matrix, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_matrix(matrix, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_command_line_passes_on_the_model_settings(spark, tmp_path):
+    lines = [review_line(user=str(stars), rating=stars, text="good " * stars + "bad") for stars in (1, 2, 5, 5)]
+    reviews = deliver(tmp_path / "in", 1, lines)
+    main(["recommend", reviews, "--targets", "p", "--min-raters", "3", "--min-products", "1", "--output", f"{tmp_path}/a"])
+    main(["associate", reviews, "--words", "1", "--output", f"{tmp_path}/b"])
+    assert pq.read_table(tmp_path / "a").num_rows == 3
+    assert pq.read_table(tmp_path / "b")["word"].to_pylist() == ["good"]
 
 
 def test_command_line_samples_a_file(spark, tmp_path, capsys):
