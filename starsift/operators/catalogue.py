@@ -1,78 +1,74 @@
 """Exact `similarity` across the whole catalogue.
 
 Two items meet through a user who rated both, so a very active user would pair everything with
-everything. Such users are *withheld* from the search for pairs, and their ratings are looked up
-afterwards for the pairs that met without them. If each item withholds fewer than `min_common` of its
-raters, the most active ones, no qualifying pair is missed (the prefix filter of Chaudhuri, Ganti and
-Kaushik, 2006).
+everything. Such *hubs* are withheld from the search for pairs, which therefore makes a bounded number
+of rows per rating. Their ratings are looked up afterwards for the pairs that met without them, and
+`hubs` scores the pairs that only they connect.
+
+An item can also withhold its most active other raters. While those are fewer than `min_common`, no
+qualifying pair is missed (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numeric import rounded
+from starsift.functions.numeric import denoise, rounded
+from starsift.operators import hubs
 from starsift.operators.components import connected_components
-from starsift.operators.hubs import find_hubs, hub_only_candidates
-from starsift.operators.joins import lookup_join, tiled_join
+from starsift.operators.joins import fanout_join, group_size, lookup_join, tiled_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import item_means
 from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, center, pair_sums, score, top_neighbors
-from starsift.workspace import materialize, materialize_with, renamed, size_of
+from starsift.workspace import materialize, materialize_with, renamed
 
-# Users with more items than this are withheld wherever that loses nothing.
+# A user with more items than this, each of whose ratings would make as many pairs, is a hub.
 HEAVY_USER_ITEMS = 500
 
 _BOTH_WAYS = "stack(2, item_a, item_b, item_b, item_a) as (target, neighbor)"
 
 
 def catalogue_similarity(
-    ratings: DataFrame, min_common: int = MIN_COMMON, withhold: int | None = None, heavy: int = HEAVY_USER_ITEMS
+    ratings: DataFrame,
+    min_common: int = MIN_COMMON,
+    withhold: int = 0,
+    heavy: int = HEAVY_USER_ITEMS,
+    min_sim: float = -1.0,
 ) -> DataFrame:
-    """Score every two items with `min_common` shared raters: item_a < item_b, sim, n_common.
+    """Score every two items with `min_common` shared raters and at least `min_sim`: item_a < item_b, sim, n_common.
 
-    Each item withholds up to `withhold` raters with over `heavy` items. These two parameters change
-    only the cost, never the result.
+    Users with over `heavy` items are hubs, and each item withholds at least its `withhold` most active
+    raters. These two parameters change only the cost, never the result.
     """
-    withhold = min_common - 1 if withhold is None else withhold
-    if not 0 <= withhold < min_common:
-        raise ValueError("withhold must be less than min_common, or pairs would be lost")
-    return _prefix_filtered(*_prepare(ratings, heavy), min_common, withhold)
+    met, hub_only = _scores(ratings, min_common, withhold, heavy, hubs.at_least(min_sim))
+    return met.where(rounded("sim") >= min_sim).union(hub_only)
 
 
 def catalogue_neighbors(
     ratings: DataFrame, k: int = NEIGHBORS, min_common: int = MIN_COMMON, heavy: int = HEAVY_USER_ITEMS
 ) -> DataFrame:
-    """`top_neighbors` with every item as a target.
-
-    If enough users are hubs to make nearly every pair qualify, all of them are withheld, and the best
-    of the pairs that only they connect are found separately.
-    """
-    centered, heavy_users = _prepare(ratings, heavy)
-    hubs = find_hubs(heavy_users, centered) if size_of(heavy_users).rows >= min_common else []
-    if len(hubs) < min_common:
-        sims = _prefix_filtered(centered, heavy_users, min_common, withhold=min_common - 1)
-        return top_neighbors(sims.selectExpr(_BOTH_WAYS, "sim", "n_common"), k)
+    """`top_neighbors` with every item as a target."""
+    met, hub_only = _scores(ratings, min_common, 0, heavy, hubs.best_per_item(k))
+    return top_neighbors(met.selectExpr(_BOTH_WAYS, "sim", "n_common").union(hub_only), k)
 
-    of_hubs = centered.where(F.col("user_id").isin(hubs))
-    met = materialize(_sums_of_met_pairs(centered, of_hubs, min_common))
-    others = hub_only_candidates(of_hubs, hubs, met.selectExpr(_BOTH_WAYS), k, min_common)
-    return top_neighbors(score(met, min_common).selectExpr(_BOTH_WAYS, "sim", "n_common").union(others), k)
 
-
-def strong_pairs(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.5) -> DataFrame:
+def strong_pairs(
+    ratings: DataFrame, min_common: int = 10, min_sim: float = 0.5, heavy: int = HEAVY_USER_ITEMS
+) -> DataFrame:
     """The pairs with many shared raters and a high similarity: item_a, item_b, sim, n_common.
 
     Few pairs have many shared raters. So pairs are screened on each item's less active raters, who
     make fewer of them, and the score is finished only for those that pass.
     """
-    scored = catalogue_similarity(ratings, min_common, withhold=min_common // 2, heavy=0)
-    return scored.where(rounded("sim") >= min_sim)
+    return catalogue_similarity(ratings, min_common, min_common // 2, heavy, min_sim)
 
 
-def item_families(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.6) -> DataFrame:
+def item_families(
+    ratings: DataFrame, min_common: int = 10, min_sim: float = 0.6, heavy: int = HEAVY_USER_ITEMS
+) -> DataFrame:
     """Group items connected by chains of strong pairs: item, family (its lowest item), family_size."""
     ratings = materialize(ratings)
-    links = catalogue_similarity(ratings, min_common).where(rounded("sim") >= min_sim)
+    met, hub_only = _scores(ratings, min_common, 0, heavy, hubs.connecting(min_sim))
+    links = met.where(rounded("sim") >= min_sim).union(hub_only)
     linked = connected_components(links.select("item_a", "item_b")).toDF("item", "family", "family_size")
     return (
         ratings.select("item")
@@ -82,45 +78,59 @@ def item_families(ratings: DataFrame, min_common: int = 10, min_sim: float = 0.6
     )
 
 
-def _prepare(ratings: DataFrame, heavy: int) -> tuple[DataFrame, DataFrame]:
-    """The centred ratings, and the heavy users with their n_items."""
+def _scores(
+    ratings: DataFrame, min_common: int, withhold: int, heavy: int, select: hubs.Selection
+) -> tuple[DataFrame, DataFrame]:
+    """The scores of all pairs that share a rater who is no hub, and the selected ones of the other pairs."""
+    if not 0 <= withhold < min_common:
+        raise ValueError("withhold must be less than min_common, or pairs would be lost")
     ratings = materialize(ratings)
-    activity = ratings.groupBy("user_id").agg(F.count("*").alias("n_items"))
-    return materialize(center(ratings, item_means(ratings))), materialize(activity.where(F.col("n_items") > heavy))
-
-
-def _prefix_filtered(centered: DataFrame, heavy_users: DataFrame, min_common: int, withhold: int) -> DataFrame:
-    if withhold == 0 or size_of(heavy_users).rows == 0:
-        return score(_search_pairs(centered), min_common)
-    of_heavy_users = lookup_join(centered, heavy_users, ["user_id"])
-    withheld = top_k(of_heavy_users, [F.desc("n_items"), "user_id"], withhold, by=["item"])
-    return score(_sums_of_met_pairs(centered, withheld, min_common), min_common)
-
-
-def _sums_of_met_pairs(centered: DataFrame, withheld: DataFrame, min_common: int) -> DataFrame:
-    """The complete sums of the pairs that meet without the few `withheld` ratings of each item.
-
-    Pairs are left out if even those ratings could not bring them to `min_common`.
+    centered = materialize(center(ratings, item_means(ratings)))
+    activity = ratings.groupBy("user_id").agg(F.count("*").alias("n_items"), group_size())
+    is_hub = F.col("n_items") > heavy
+    activity, seen = materialize_with(activity, hubs=F.count_if(is_hub))
+    if not withhold and not seen["hubs"]:
+        met = score(_search_pairs(centered), min_common)
+        return met, met.limit(0)
+
+    rated = materialize(lookup_join(centered, activity, ["user_id"]))
+    most_active = top_k(rated, [F.desc("n_items"), F.desc("user_id")], withhold, by=["item"]).drop("rank")
+    withheld = materialize(rated.where(is_hub).union(most_active.where(~is_hub)))
+    searched = materialize(centered.join(withheld, ["item", "user_id"], "left_anti"))
+    met = score(_completed(_search_pairs(searched), withheld, centered, min_common, heavy), min_common)
+    if (seen["hubs"] or 0) < min_common:
+        return met, met.limit(0)
+    met = materialize(met)
+    hub_only = hubs.hub_only_pairs(rated.where(is_hub), met.selectExpr(_BOTH_WAYS), min_common, select)
+    return met, hub_only.withColumn("sim", denoise(F.col("sim")))
+
+
+def _completed(met: DataFrame, withheld: DataFrame, centered: DataFrame, min_common: int, heavy: int) -> DataFrame:
+    """Add the withheld raters to the sums of the pairs that met, unless even they could not bring `min_common`.
+
+    An item withholds all its raters from some place in the order of activity on. So the shared raters that
+    a pair still lacks are all withheld by the item whose place comes first. If both withhold only hubs, the
+    shorter list is taken.
     """
-    lists = withheld.groupBy("item").agg(F.collect_list("user_id").alias("withheld"))
-    lists, seen = materialize_with(lists, longest=F.max(F.size("withheld")))
-    min_meetings = min_common - seen["longest"]
-    marked = lookup_join(centered, lists, ["item"], "left")
-    searched = materialize(marked.where("array_contains(withheld, user_id) is not true").drop("withheld"))
-    met = materialize(_search_pairs(searched).where(F.col("n_common") >= min_meetings))
-
-    pairs = met.select("item_a", "item_b")
+    place = F.struct(F.least("n_items", F.lit(heavy + 1)), F.when(F.col("n_items") <= heavy, F.col("user_id")))
+    lists = withheld.groupBy("item").agg(F.struct(F.min(place).alias("place"), F.count("*").alias("n")).alias("list"))
+    pairs, lists = met, materialize(lists)
     for side in "ab":
-        of_side = renamed(lists, item=f"item_{side}", withheld=f"withheld_{side}")
-        pairs = lookup_join(pairs, of_side, [f"item_{side}"], "left")
-    users = "explode(array_union(coalesce(withheld_a, array()), coalesce(withheld_b, array()))) as user_id"
-    rest = (
-        pairs.selectExpr("item_a", "item_b", users)
-        .join(_side(centered, "a"), ["item_a", "user_id"])
-        .join(_side(centered, "b"), ["item_b", "user_id"])
-        .selectExpr("item_a", "item_b", "a * b", "a * a", "b * b", "1")
+        pairs = lookup_join(pairs, renamed(lists, item=f"item_{side}", list=f"list_{side}"), [f"item_{side}"], "left")
+    pairs = materialize(pairs.where(f"n_common + greatest(list_a.n, list_b.n, 0) >= {min_common}"))
+
+    lacking = pairs.where("list_a is not null and list_b is not null").selectExpr(
+        "if(list_a <= list_b, item_a, item_b) as item", "if(list_a <= list_b, item_b, item_a) as item_other"
+    )
+    shared = lookup_join(fanout_join(lacking, withheld, "item"), _side(centered, "other"), ["item_other", "user_id"])
+    ordered = shared.selectExpr(
+        "least(item, item_other) as item_a",
+        "greatest(item, item_other) as item_b",
+        "if(item < item_other, rating, other) as a",
+        "if(item < item_other, other, rating) as b",
     )
-    return met.union(rest).groupBy("item_a", "item_b").agg(*pair_sums("ab", "aa", "bb", "n_common"))
+    terms = pairs.select(*met.columns).union(ordered.selectExpr("item_a", "item_b", "a * b", "a * a", "b * b", "1"))
+    return terms.groupBy("item_a", "item_b").agg(*pair_sums("ab", "aa", "bb", "n_common"))
 
 
 def _search_pairs(centered: DataFrame) -> DataFrame:

@@ -1,97 +1,159 @@
-"""Hubs: users who rated a large part of the catalogue, such as bots or placeholder ids.
+"""Pairs of items that only hubs connect: users with very many ratings, such as bots or placeholder ids.
 
-Two hubs are enough to give nearly every two items a similarity, and top lists stay exact only if all
-of those are considered. They never become rows, though. Each task scores a tile of them by small
-matrix products, and passes on only the best few per item.
+Two hubs give a similarity to every two items that both rated, and results stay exact only if all of
+those are considered. They never become rows, though. Items that share a hub are cut into tiles, a task
+scores a tile by matrix products, and it passes on only the pairs that a `Selection` wants.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.arrays import to_matrix
-from starsift.operators.joins import tasks_for
+from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join, tasks_for
+from starsift.operators.ranking import top_k
+from starsift.operators.relational import min_support
 from starsift.operators.similarity import EPSILON
-from starsift.workspace import materialize, size_of
+from starsift.workspace import materialize, materialize_with, renamed, size_of, small_table
 
-# A hub has rated this share of all items. Any beyond the most active `_MAX_HUBS` are joined like other users.
-HUB_SHARE = 0.1
-_MAX_HUBS = 64
+# A tile has about this many items on each side, and is scored this many pairs at a time.
+TILE_ITEMS = 4000
+_STRIP_CELLS = 1_000_000
 
-# A tile has about this many items on each side.
-TILE_ITEMS = 1500
 
+class Scores(NamedTuple):
+    """Pairs of a tile, as places in its sorted items. Pairs that do not qualify have a `sim` of -inf."""
 
-def find_hubs(activity: DataFrame, ratings: DataFrame) -> list:
-    """The ids of the hubs in a table of user_id and n_items."""
-    catalogue_size = ratings.agg(F.count_distinct("item")).scalar()
-    hubs = activity.where(F.col("n_items") >= HUB_SHARE * catalogue_size).orderBy(F.desc("n_items"), "user_id")
-    return [row.user_id for row in hubs.limit(_MAX_HUBS).collect()]
+    target: np.ndarray
+    neighbor: np.ndarray
+    sim: np.ndarray
+    n_common: np.ndarray
 
+    def at(self, *index: np.ndarray) -> "Scores":
+        return Scores(*(np.broadcast_to(part, self.sim.shape)[index] for part in self))
 
-def hub_only_candidates(centered: DataFrame, hubs: Sequence, known: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Scores that include each item's best `k` outside the `known` pairs: target, neighbor, sim, n_common.
 
-    `centered` holds the hubs' centred ratings, and `known` the target and neighbor of all pairs that
-    share any other rater.
+Selection = Callable[[Iterator[Scores], int], Iterator[Scores]]
+"""Takes a tile in strips of whole targets, and its number of items; yields the pairs to pass on."""
+
+
+def best_per_item(k: int) -> Selection:
+    """Each target's best `k`, in the order of `top_neighbors`."""
+
+    def select(strips: Iterator[Scores], _: int) -> Iterator[Scores]:
+        for strip in strips:
+            sim, width = np.rint(np.maximum(strip.sim, 0) * 1e9).astype(np.int64), strip.sim.shape[1]
+            merit = sim << 32 | strip.n_common
+            bar = np.partition(merit, -min(k, width), axis=1)[:, [-min(k, width)]]
+            better, tied = merit > bar, merit == bar
+            lowest_tied = tied & (np.cumsum(tied, axis=1) <= k - better.sum(axis=1, keepdims=True))
+            yield strip.at((better | lowest_tied) & (sim > 0))
+
+    return select
+
+
+def at_least(min_sim: float) -> Selection:
+    """Every pair, once, whose rounded similarity reaches `min_sim`."""
+    return lambda strips, _: (one.at((one.sim.round(9) >= min_sim) & (one.target < one.neighbor)) for one in strips)
+
+
+def connecting(min_sim: float) -> Selection:
+    """Just enough of the pairs of `at_least` to connect the same items."""
+
+    def select(strips: Iterator[Scores], items: int) -> Iterator[Scores]:
+        root = np.arange(items)
+        for links in at_least(min_sim)(strips, items):
+            while len((links := links.at(root[links.target] != root[links.neighbor])).sim):
+                low, high = np.sort([root[links.target], root[links.neighbor]], axis=0)
+                joining, chosen = np.unique(high, return_index=True)
+                yield links.at(chosen)
+                root[joining] = low[chosen]
+                while (root != root[root]).any():
+                    root = root[root]
+
+    return select
+
+
+def hub_only_pairs(of_hubs: DataFrame, known: DataFrame, min_common: int, select: Selection) -> DataFrame:
+    """The selected scores outside the `known` pairs: target, neighbor, sim, n_common.
+
+    `of_hubs` holds the hubs' centred ratings, each with its user's n_items, and there may be any number of
+    hubs. `known` holds the target and neighbor of all qualifying pairs that share any other rater.
     """
-    by_hub = F.array(*(F.max(F.when(F.col("user_id") == hub, F.col("rating"))) for hub in hubs))
-    profiles = centered.groupBy("item").agg(by_hub.alias("ratings"), F.count("*").alias("n_hubs"))
-    profiles = materialize(profiles.where(F.col("n_hubs") >= min_common))
-    n_items, width = size_of(profiles).rows, len(hubs)
-    n_blocks = max(1, math.ceil(n_items / TILE_ITEMS))
-
-    def block(item: str) -> Column:
-        return F.pmod(F.hash(item), F.lit(n_blocks))
-
-    members = (
-        profiles.withColumn("own", block("item"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .selectExpr("item", "ratings", "stack(2, own, other, true, other, own, false) as (down, across, is_target)")
-    )
-    skipped = known.withColumns({"down": block("target"), "across": block("neighbor")})
-    tasks = tasks_for(centered.sparkSession, n_items**2)
-    members, skipped = (df.repartition(tasks, "down", "across").groupBy("down", "across") for df in (members, skipped))
-
-    def score_tile(items: pa.Table, pairs: pa.Table) -> pa.Table:
-        return _best_in_tile(items, pairs, width, k, min_common)
-
-    item_type = centered.schema["item"].dataType.simpleString()
+    item_type = of_hubs.schema["item"].dataType.simpleString()
     schema = f"target {item_type}, neighbor {item_type}, sim double, n_common long"
-    return members.cogroup(skipped).applyInArrow(score_tile, schema)
-
-
-def _best_in_tile(items: pa.Table, skipped: pa.Table, width: int, k: int, min_common: int) -> pa.Table:
-    targets, a, has_a = _unpack(items.filter(pc.field("is_target")), width)
-    neighbors, b, has_b = _unpack(items.filter(~pc.field("is_target")), width)
-    n_common = has_a @ has_b.T
-    sim = a @ b.T / np.sqrt(((a * a) @ has_b.T + EPSILON) * (has_a @ (b * b).T + EPSILON))
-
-    # One number in the order of `top_neighbors`: rounded similarity, shared raters, lowest item.
-    merit = (np.rint(sim * 1e9) * (width + 1) + n_common) * len(b) - np.arange(len(b))
-    merit[n_common < min_common] = -np.inf
-    row, column = (
-        pc.index_in(skipped[name], ids).fill_null(-1).to_numpy()
-        for name, ids in [("target", targets), ("neighbor", neighbors)]
-    )
-    here = (row >= 0) & (column >= 0)
-    merit[row[here], column[here]] = -np.inf
-    if items["down"][:1] == items["across"][:1]:
-        np.fill_diagonal(merit, -np.inf)
-
-    bar = np.partition(merit, -k, axis=1)[:, [-k]] if len(b) > k else -np.inf
-    row, column = np.nonzero((merit >= bar) & (merit > 0))
-    found = [targets.take(row), neighbors.take(column), sim[row, column], n_common[row, column].astype(np.int64)]
-    return pa.table(found, ["target", "neighbor", "sim", "n_common"])
-
-
-def _unpack(items: pa.Table, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The items in ascending order, their rating by each hub (0 if none), and 1 where there is one."""
-    ids, ratings = (column.combine_chunks() for column in items.select(["item", "ratings"]).sort_by("item").columns)
-    rated = ratings.flatten().is_valid().to_numpy(zero_copy_only=False).reshape(-1, width)
-    return ids, to_matrix(ratings, width), rated.astype(float)
+    ratings = materialize(min_support(of_hubs, "item", min_common))
+    if not size_of(ratings).rows:
+        return small_table(of_hubs.sparkSession, [], schema)
+
+    members, cells = _circles(ratings, min_common)
+    copies = fanout_join(ratings, members, "item").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    on_both_sides = "stack(2, block, other, true, other, block, false) as (down, across, is_target)"
+    entries = copies.selectExpr("circle", on_both_sides, "item", "user_id", "rating")
+    skipped = fanout_join(known, renamed(members, item="target", block="down"), "target").drop("blocks")
+    skipped = lookup_join(skipped, renamed(members, item="neighbor", block="across"), ["neighbor", "circle"])
+
+    def score_tile(entries: pa.Table, skipped: pa.Table) -> pa.Table:
+        items = pc.unique(entries["item"]).sort()
+        nothing = Scores(*(np.zeros(0, kind) for kind in (int, int, float, int)))
+        selected = select(_strips(items, entries, skipped, min_common), len(items))
+        target, neighbor, sim, n_common = map(np.concatenate, zip(nothing, *selected))
+        return pa.table([items.take(target), items.take(neighbor), sim, n_common], Scores._fields)
+
+    tile, tasks = ("circle", "down", "across"), tasks_for(of_hubs.sparkSession, cells)
+    entries, skipped = (df.repartition(tasks, *tile).groupBy(*tile) for df in (entries, materialize(skipped)))
+    return entries.cogroup(skipped).applyInArrow(score_tile, schema).dropDuplicates(["target", "neighbor"])
+
+
+def _circles(ratings: DataFrame, min_common: int) -> tuple[DataFrame, float]:
+    """Sets of items such that every qualifying pair lies in one: item, circle, block, blocks; and their pairs.
+
+    A hub's circle holds its items, except those for which it is among the `min_common - 1` most active
+    hubs. Where these circles overlap so much that they hold more pairs than their union, that is used.
+    """
+    most_active = top_k(ratings, [F.desc("n_items"), "user_id"], min_common - 1, by=["item"])
+    others = ratings.join(most_active, ["item", "user_id"], "left_anti")
+    members = materialize(others.select("item", F.xxhash64("user_id").alias("circle")).distinct())
+    union = materialize(members.select("item").distinct().withColumn("circle", F.lit(0).cast("long")))
+
+    sizes, seen = materialize_with(members.groupBy("circle").agg(group_size()), cells=F.sum(F.pow(GROUP_SIZE, 2)))
+    if seen["cells"] > size_of(union).rows ** 2:
+        members, sizes = union, union.groupBy("circle").agg(group_size())
+    blocks = sizes.withColumn("blocks", F.ceil(F.col(GROUP_SIZE) / TILE_ITEMS))
+    placed = lookup_join(members, blocks, ["circle"]).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    return materialize(placed), min(seen["cells"], size_of(union).rows ** 2)
+
+
+def _strips(items: pa.Array, entries: pa.Table, skipped: pa.Table, min_common: int) -> Iterator[Scores]:
+    """Score a tile, a few targets at a time."""
+    item, rating = pc.index_in(entries["item"], items).to_numpy(), entries["rating"].to_numpy()
+    hub = pc.index_in(entries["user_id"], pc.unique(entries["user_id"])).to_numpy()
+    is_target = entries["is_target"].to_numpy()
+    targets, neighbors = np.unique(item[is_target]), np.unique(item[~is_target])
+    skip_target, skip_neighbor = (pc.index_in(skipped[side], items).to_numpy() for side in ("target", "neighbor"))
+
+    def dense(side: np.ndarray, rows: np.ndarray, hubs: np.ndarray) -> np.ndarray:
+        """The ratings of these items by these hubs, their squares, and 1 where there is one."""
+        own, cells = side & np.isin(hub, hubs), np.zeros((3, len(rows), len(hubs)))
+        cells[:, np.searchsorted(rows, item[own]), np.searchsorted(hubs, hub[own])] = rating[own] ** [[1], [2], [0]]
+        return cells
+
+    step = max(1, _STRIP_CELLS // len(items))
+    for first in range(0, len(targets) if len(neighbors) else 0, step):
+        some = targets[first : first + step]
+        in_strip = is_target & np.isin(item, some)
+        shared, sums = np.intersect1d(hub[in_strip], hub[~is_target]), np.zeros((4, len(some), len(neighbors)))
+        for hubs in np.split(shared, range(step, len(shared), step)):
+            (a, aa, has_a), (b, bb, has_b) = dense(in_strip, some, hubs), dense(~is_target, neighbors, hubs)
+            for total, left, right in zip(sums, (a, aa, has_a, has_a), (b, has_b, bb, has_b)):
+                total += left @ right.T
+        ab, aa, bb, n_common = sums
+        sim = ab / np.sqrt((aa + EPSILON) * (bb + EPSILON))
+        sim[(n_common < min_common) | (some[:, None] == neighbors)] = -np.inf
+        here = np.isin(skip_target, some)
+        sim[np.searchsorted(some, skip_target[here]), np.searchsorted(neighbors, skip_neighbor[here])] = -np.inf
+        yield Scores(some[:, None], neighbors, sim, n_common.astype(np.int64))

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import catalogue, hubs
-from starsift.operators.catalogue import catalogue_neighbors, catalogue_similarity
+from starsift.operators.catalogue import catalogue_neighbors, catalogue_similarity, item_families, strong_pairs
 from starsift.operators.components import connected_components
 from starsift.operators.prediction import neighbor_ratings, predict_ratings, recommend
 from starsift.operators.ratings import filter_funnel, support_core, utility_matrix
 from starsift.operators.similarity import item_similarity, top_neighbors
 from starsift.plans.inputs import archive_matrix
-from starsift.workspace import small_table
+from starsift.workspace import materialize, small_table
 from tests.support import assert_rows
 
 RATINGS = {
@@ -67,7 +67,8 @@ def test_ids_may_be_numbers_and_times_dates(log):
 
 
 @pytest.mark.parametrize(
-    ("min_common", "withhold", "heavy"), [(2, 0, 0), (2, 1, 0), (2, 1, 12), (30, 29, 0), (30, 10, 11)]
+    ("min_common", "withhold", "heavy"),
+    [(2, 0, 0), (2, 1, 0), (2, 1, 12), (30, 29, 0), (30, 10, 11), (30, 29, 500), (5, 3, 14)],
 )
 def test_withholding_heavy_users_never_changes_a_score(spark, awkward_warehouse, min_common, withhold, heavy):
     matrix = archive_matrix(spark, awkward_warehouse)
@@ -111,6 +112,48 @@ def test_several_hubs_give_exact_neighbors_without_pairing(spark, monkeypatch, p
     assert len(pairs_searched) == 1 and pairs_searched[0] <= 90 * 6
 
 
+def with_hubs(spark, items, hubs, hub_items):
+    """Each two items share one ordinary rater, and each hub rated about `hub_items` of them."""
+    ordinary = spark.range(items).selectExpr("id as item", "id div 2 as user_id")
+    heavy = spark.range(items * hubs).selectExpr(f"id div {hubs} as item", f"-1 - id % {hubs} as user_id")
+    pairs = ordinary.union(heavy.where(f"pmod(xxhash64(item, user_id), {items}) < {hub_items}"))
+    return pairs.withColumn("rating", F.expr("double(1 + pmod(hash(item, user_id), 5))"))
+
+
+@pytest.mark.parametrize(
+    ("search", "items", "n_hubs", "hub_items", "rows_per_item"),
+    [
+        (catalogue_neighbors, 100_000, 3, 9_000, 3),
+        (strong_pairs, 20_000, 6, 20_000, 1),
+        (item_families, 20_000, 10, 20_000, 10),
+    ],
+)
+def test_hubs_make_few_rows_in_a_large_catalogue(
+    spark, monkeypatch, pairs_searched, search, items, n_hubs, hub_items, rows_per_item
+):
+    def counting(*arguments, tiles=hubs.hub_only_pairs):
+        passed_on = materialize(tiles(*arguments))
+        pairs_searched.append(passed_on.count())
+        return passed_on
+
+    monkeypatch.setattr(hubs, "hub_only_pairs", counting)
+    search(with_hubs(spark, items, n_hubs, hub_items)).count()
+    assert pairs_searched[0] <= items / 2 and sum(pairs_searched) <= rows_per_item * items
+
+
+@pytest.mark.parametrize(("n_hubs", "hub_items", "min_common"), [(3, 40, 2), (10, 200, 10), (70, 14, 2), (70, 80, 8)])
+def test_any_number_of_hubs_gives_the_results_of_brute_force(spark, monkeypatch, n_hubs, hub_items, min_common):
+    monkeypatch.setattr(hubs, "TILE_ITEMS", 60)
+    matrix = materialize(with_hubs(spark, 200, n_hubs, hub_items))
+    every = materialize(item_similarity(matrix, list(range(200)), min_common))
+    strong = every.where("target < neighbor and round(sim, 9) >= 0.8")
+    assert strong.count() > 10
+    assert_rows(catalogue_neighbors(matrix, 5, min_common, heavy=4), top_neighbors(every, 5))
+    assert_rows(strong_pairs(matrix, min_common, 0.8, heavy=4), strong)
+    families = item_families(matrix, min_common, 0.8, heavy=4).where("family_size > 1")
+    assert_rows(families, connected_components(strong.select("target", "neighbor")))
+
+
 def test_support_core_follows_a_cascade_to_its_end(spark, as_if_large):
     block = [(item, user) for item in (-1, -2) for user in (-1, -2)]
     chain = [(item, user) for item in range(16) for user in (item - 1, item)]
