@@ -1,21 +1,20 @@
 """Latent tastes of users and traits of items: rating = mean + the two biases + tastes . traits."""
 
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED
 from starsift.models.biases import fit_biases
-from starsift.operators.joins import lookup_join, tasks_for
-from starsift.operators.ranking import number_rows
+from starsift.operators.arrays import to_lists, to_matrix
+from starsift.operators.joins import lookup_join, repeated_lookup
 from starsift.sources.sinks import write_result
 from starsift.workspace import materialize, size_of, small_table
 
-# ALS solves each item or user in one task, so one with more ratings than this is split into clones.
-MAX_RATINGS_PER_CLONE = 200_000
-
 
 class FactorModel(NamedTuple):
     """`items` has item, bias and factors, and `users` has user_id, bias and factors.
@@ -61,44 +60,75 @@ def fit_factors(
     matrix = materialize(matrix)
     low, high = matrix.agg(F.min("rating"), F.max("rating")).first()
     biases = fit_biases(matrix, iterations=2)
-    if not size_of(matrix).rows:
-        empty = (side.drop("n").withColumn("factors", F.array(F.lit(0.0))) for side in (biases.items, biases.users))
-        return FactorModel(*empty, rank, biases.mean, low, high)
-
-    rows, item_clones = _with_clone_ids(matrix, biases.items, "item", "user_id")
-    rows, user_clones = _with_clone_ids(rows, biases.users, "user_id", "item")
-    residuals = materialize(rows.select("item_no", "user_id_no", (F.col("rating") - biases.mean).alias("residual")))
-    blocks = tasks_for(matrix.sparkSession, size_of(matrix).rows)
-    fitted = ALS(
-        rank=rank,
-        regParam=regularization,
-        maxIter=iterations,
-        seed=seed,
-        numItemBlocks=blocks,
-        numUserBlocks=blocks,
-        itemCol="item_no",
-        userCol="user_id_no",
-        ratingCol="residual",
-    ).fit(residuals)
-
-    def side(clones: DataFrame, factors: DataFrame, key: str) -> DataFrame:
-        averages = F.array(*(F.avg(F.col("features")[i]) for i in range(rank)))
-        joined = clones.join(factors.withColumnRenamed("id", f"{key}_no"), f"{key}_no")
-        return materialize(joined.groupBy(key, "bias").agg(averages.alias("factors")))
-
-    items, users = side(item_clones, fitted.itemFactors, "item"), side(user_clones, fitted.userFactors, "user_id")
+    residuals = biases.predict(matrix).selectExpr("item", "user_id", "rating - predicted as target")
+    items, users = _alternate(residuals, rank, iterations, seed, regularization)
+    items = materialize(biases.items.drop("n").join(items, "item"))
+    users = materialize(biases.users.drop("n").join(users, "user_id"))
     return FactorModel(items, users, rank, biases.mean, low, high)
 
 
-def _with_clone_ids(rows: DataFrame, biases: DataFrame, key: str, other: str) -> tuple[DataFrame, DataFrame]:
-    """Take the key's bias off each rating and add `<key>_no`, the integer id that ALS needs.
+def fit_interest(
+    pairs: DataFrame,
+    rank: int = 8,
+    regularization: float = 0.5,
+    absence_weight: float = 0.1,
+    iterations: int = 6,
+    seed: int = DEFAULT_SEED,
+) -> FactorModel:
+    """Factors that predict which items a user will rate at all (Hu, Koren and Volinsky, 2008).
 
-    A hot key gets several ids, each with a random part of its ratings; their factors are averaged later.
+    Each of the distinct `pairs` of item and user_id should score 1, and with the small `absence_weight`
+    every possible pair should score 0. Unlike predicted ratings, these scores suit top lists.
     """
-    sized = materialize(biases.select(key, "bias", F.ceil(F.col("n") / MAX_RATINGS_PER_CLONE).alias("clones")))
-    clones = sized.select(key, "bias", F.expr("explode(sequence(0L, clones - 1)) as clone"))
-    clones = materialize(number_rows(clones, [key, "clone"], f"{key}_no"))
-    split = lookup_join(rows, sized.where("clones > 1").drop("bias"), [key], "left")
-    split = split.withColumn("clone", F.pmod(F.xxhash64(other), F.coalesce("clones", F.lit(1))))
-    numbered = lookup_join(split, clones, [key, "clone"]).withColumn("rating", F.col("rating") - F.col("bias"))
-    return numbered.select(*rows.columns, f"{key}_no"), clones
+    observed = pairs.selectExpr("item", "user_id", "1d as target")
+    sides = _alternate(observed, rank, iterations, seed, regularization, absence_weight)
+    items, users = (side.selectExpr(side.columns[0], "0d as bias", "factors") for side in sides)
+    return FactorModel(items, users, rank, mean=0.0, low=0.0, high=1.0)
+
+
+def least_squares_factors(
+    rows: DataFrame, key: str, rank: int, regularization: float, background: np.ndarray | float = 0.0
+) -> DataFrame:
+    """For each key, the `factors` that best predict its rows' `target` from the other side's `factors`.
+
+    The normal equations are sums, so any number of tasks share a hot key and it is still solved once and
+    exactly. The penalty grows with a key's rows. `background` is added to every key's sums of products.
+    """
+
+    @F.arrow_udf("array<double>")
+    def solve(counts: pa.Array, products: pa.Array, moments: pa.Array) -> pa.Array:
+        (down, across), gram = np.triu_indices(rank), np.zeros((len(counts), rank, rank))
+        gram[:, down, across] = gram[:, across, down] = to_matrix(products, len(down)) + background
+        gram += regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
+        return to_lists(np.linalg.solve(gram, to_matrix(moments, rank)[:, :, None])[:, :, 0])
+
+    moments = F.expr(f"array({', '.join(f'sum(target * factors[{i}])' for i in range(rank))})")
+    sums = rows.groupBy(key).agg(F.count("*").alias("n"), _products(rank).alias("products"), moments.alias("moments"))
+    return sums.select(key, solve("n", "products", "moments").alias("factors"))
+
+
+def _alternate(
+    rows: DataFrame, rank: int, iterations: int, seed: int, regularization: float, absence_weight: float = 0.0
+) -> tuple[DataFrame, DataFrame]:
+    """The factors of the items and of the users, from rows of item, user_id and target."""
+    rows = materialize(rows)
+    start = F.array(*(F.xxhash64("user_id", F.lit(seed), F.lit(i)) / 2.0**63 for i in range(rank)))
+    users = rows.select("user_id").distinct().withColumn("factors", start)
+    if not size_of(rows).rows:
+        return rows.select("item", start.alias("factors")), users
+
+    def solved(key: str, joined: DataFrame, other: DataFrame) -> DataFrame:
+        background = absence_weight and absence_weight * np.array(other.agg(_products(rank)).first()[0])
+        return materialize(least_squares_factors(joined, key, rank, regularization, background))
+
+    with repeated_lookup(rows, "item") as by_item, repeated_lookup(rows, "user_id") as by_user:
+        for _ in range(iterations):
+            items = solved("item", by_user(users), users)
+            users = solved("user_id", by_item(items), items)
+    return items, users
+
+
+def _products(rank: int) -> Column:
+    """Aggregate: the upper triangle of the sum of `factors` times its transpose."""
+    pairs = combinations_with_replacement(range(rank), 2)
+    return F.expr(f"array({', '.join(f'sum(factors[{i}] * factors[{j}])' for i, j in pairs)})")

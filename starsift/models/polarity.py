@@ -1,11 +1,11 @@
-"""Telling favourable from unfavourable texts, by logistic regression on frequent tokens and token pairs.
+"""Telling favourable from unfavourable texts, by logistic regression on tokens and token pairs.
 
 The pairs let the model learn negations.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,13 @@ FAVORABLE = 4
 UNFAVORABLE = 2
 
 
-def fit_polarity(docs: DataFrame, rating: str, n_terms: int = 5000, prior_variance: float = 0.25) -> PipelineModel:
-    """Learn from tokenized documents. Weights have a normal prior, so the penalty fades as data grows."""
+def fit_polarity(
+    docs: DataFrame, rating: str, n_terms: int = 5000, n_buckets: int = 4096, prior_variance: float = 0.25
+) -> PipelineModel:
+    """Learn from tokenized documents. Weights have a normal prior, so the penalty fades as data grows.
+
+    Every term counts through one of `n_buckets` shared weights, and the `n_terms` most frequent also have their own.
+    """
     label = F.when(F.col(rating) >= FAVORABLE, 1.0).when(F.col(rating) <= UNFAVORABLE, 0.0)
     examples = docs.where(is_finite(rating)).select("tokens", label.alias("label")).where("label is not null")
     # One blank example of each class keeps the fit defined when a class is missing.
@@ -28,7 +33,9 @@ def fit_polarity(docs: DataFrame, rating: str, n_terms: int = 5000, prior_varian
     training = materialize(_with_terms(examples.union(prior.coalesce(1))))
     penalty = 1 / (prior_variance * size_of(training).rows)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_terms, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="own", vocabSize=n_terms, binary=True),
+        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=n_buckets, binary=True),
+        VectorAssembler(inputCols=["own", "hashed"], outputCol="features"),
         LogisticRegression(regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(training)

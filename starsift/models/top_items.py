@@ -1,98 +1,95 @@
 """Exact top lists from a factor model, without scoring every user against every item.
 
-Items are searched in blocks, longest vector first. An inner product cannot exceed the product of the
-two lengths, so a user is finished once their k-th best score beats what the next item could reach
-(after LEMP: Teflioudi, Gemulla and Mykytiuk, 2015).
+Items are lined up by the length and direction of their factors, and runs of them form the nodes of a
+tree. A node's bounding box limits what a user can score on any item below it. Each user first scores
+the few longest vectors, which sets a bar, and then descends only into nodes that could beat that bar.
+Every level of the tree is one join, so no factor leaves the executors.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.factors import FactorModel
-from starsift.operators.arrays import to_lists, to_matrix
-from starsift.operators.joins import lookup_join
-from starsift.operators.ranking import number_rows
-from starsift.session import parallelism
-from starsift.workspace import materialize, materialize_with, size_of
-
-# Most users are finished after a small first block. Later ones grow, up to a size that bounds each broadcast.
-FIRST_BLOCK_ITEMS = 1_000
-MAX_BLOCK_ITEMS = 64_000
+from starsift.operators.joins import fanout_join, lookup_join, with_totals
+from starsift.operators.ranking import number_rows, top_k
+from starsift.workspace import materialize, size_of
 
-_SCORES_PER_STEP = 1_000_000
-_LENGTH = "sqrt(aggregate(vector, 0d, (total, x) -> total + x * x)) as length"
+# The unrated items, beyond the length of the list, on which a user's bar is set.
+FIRST_ITEMS = 30
+FAN_OUT = 8
 
 
 def best_unrated_items(model: FactorModel, rated: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best other items for every user in `rated`, a table of item and user_id.
 
-    Returns user_id, rank, item and score, the predicted rating before clipping. A user whom the model
-    does not know counts as average, and gets the items that are liked best overall.
+    Returns user_id, rank, item and score, the model's prediction before clipping. A user whom the model
+    does not know gets the mean tastes of those it knows.
     """
-    items = model.items.selectExpr("item", "array_append(factors, bias) as vector").selectExpr("*", _LENGTH)
-    items = materialize(number_rows(items, [F.desc("length"), "item"], "place"))
-    places = materialize(items.select("item", "place"))
-    taken = materialize(lookup_join(rated, places, ["item"]).select("user_id", "place"))
+    items = _lined_up(model)
+    placed = lookup_join(rated.select("item", "user_id"), items, ["item"])
+    taken = materialize(placed.select("user_id", "place").distinct())
+    mean_tastes = F.array(*(F.avg(F.col("factors")[i]) for i in range(model.rank))).alias("mean_tastes")
     users = rated.select("user_id").distinct().join(model.users, "user_id", "left")
-    searching = users.selectExpr(
-        "user_id",
-        "coalesce(bias, 0d) as bias",
-        f"array_append(coalesce(factors, array_repeat(0d, {model.rank})), 1d) as vector",
-        f"array_repeat(0L, {k}) as places",
-        f"array_repeat(double('-inf'), {k}) as scores",
-    ).selectExpr("*", _LENGTH)
-
-    finished, first, size = searching.limit(0), 1, FIRST_BLOCK_ITEMS
-    while first <= size_of(items).rows:
-        in_block = F.col("place").between(first, first + size - 1)
-        block = items.where(in_block).toArrow().sort_by("place")
-        skipped = taken.where(in_block).groupBy("user_id").agg(F.collect_set("place").alias("skipped"))
-        searched = _search_block(searching.join(skipped, "user_id", "left"), block, model.rank + 1)
-        is_open = F.element_at("scores", k) < F.col("length") * block["length"][-1].as_py()
-        searched, seen = materialize_with(searched, open=F.count_if(is_open))
-        finished, searching = finished.union(searched.where(~is_open)), searched.where(is_open)
-        if not seen["open"]:
-            break
-        first, size = first + size, min(8 * size, MAX_BLOCK_ITEMS)
-
-    lists = finished.union(searching).select("*", F.posexplode("places").alias("index", "place"))
-    score = model.mean + F.col("bias") + F.get("scores", "index")
-    listed = lists.select("user_id", (F.col("index") + 1).alias("rank"), "place", score.alias("score"))
-    named = lookup_join(listed.where("score > double('-inf')"), places, ["place"])
-    return named.select("user_id", "rank", "item", "score")
-
-
-def _search_block(users: DataFrame, block: pa.Table, width: int) -> DataFrame:
-    """Improve each user's best `places` and `scores` with the items of one block, except the `skipped` ones."""
-    spark, schema = users.sparkSession, users.drop("skipped").schema
-    first = block["place"][0].as_py()
-    vectors = spark.sparkContext.broadcast(to_matrix(block["vector"].combine_chunks(), width))
-    step = _SCORES_PER_STEP // block.num_rows
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                some = batch.slice(start, step)
-                improved = _improve(some, vectors.value, first)
-                yield pa.record_batch({name: improved.get(name, some[name]) for name in schema.names})
-
-    # Scoring costs far more than a user's bytes suggest, so Spark must not merge these tasks.
-    return users.repartition(parallelism(spark), "user_id").mapInArrow(search, schema.toNullable())
-
-
-def _improve(users: pa.RecordBatch, items: np.ndarray, first_place: int) -> dict[str, pa.Array]:
-    new = to_matrix(users["vector"], items.shape[1]) @ items.T
-    skipper = pc.list_parent_indices(users["skipped"]).to_numpy()
-    new[skipper, users["skipped"].flatten().to_numpy() - first_place] = -np.inf
-
-    old_places, old = (users[name].flatten().to_numpy().reshape(len(new), -1) for name in ("places", "scores"))
-    k, row, scores = old.shape[1], np.arange(len(new))[:, None], np.hstack([old, new])
-    best = np.argpartition(scores, -k, axis=1)[:, -k:]
-    best = best[row, np.argsort(-scores[row, best], axis=1)]
-    places = np.where(best < k, old_places[row, best % k], first_place + best - k)
-    return {"places": to_lists(places), "scores": to_lists(scores[row, best])}
+    users = with_totals(users.join(taken.groupBy("user_id").count(), "user_id", "left"), model.users.agg(mean_tastes))
+    users = materialize(
+        users.selectExpr(
+            "user_id",
+            "coalesce(bias, 0d) as user_bias",
+            "coalesce(factors, mean_tastes) as tastes",
+            f"coalesce(count, 0) + {k + FIRST_ITEMS} as n_first",
+        )
+    )
+    match = F.expr(" + ".join(["bias", *(f"tastes[{i}] * factors[{i}]" for i in range(model.rank))]))
+
+    def unrated(scored: DataFrame) -> DataFrame:
+        listed = scored.select("user_id", "place", "item", "user_bias", match.alias("match"))
+        return listed.join(taken, ["user_id", "place"], "left_anti")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_k(scored, [F.desc("match"), "place"], k, by=["user_id"])
+
+    openers = users.withColumn("place", F.expr("explode(sequence(0, n_first - 1))"))
+    first = materialize(best(unrated(lookup_join(openers, items, ["place"]))))
+    searching = users.join(first.where(F.col("rank") == k).selectExpr("user_id", "match as bar"), "user_id")
+    better = _promising_items(searching, items, model.rank).where((match > F.col("bar")) & F.expr("place >= n_first"))
+    lists = best(first.drop("rank").unionByName(unrated(better)))
+    return lists.select("user_id", "rank", "item", (model.mean + F.col("user_bias") + F.col("match")).alias("score"))
+
+
+def _lined_up(model: FactorModel) -> DataFrame:
+    """The items with a `place` from 0: in ever larger bands of falling promise, and within a band by direction."""
+    items = model.items.selectExpr("*", f"{_length('factors')} as length")
+    ranked = number_rows(items, [F.expr("length + bias").desc(), "item"], "promise")
+    band = F.floor(F.log2(F.ceil(F.col("promise") / FAN_OUT)))
+    placed = number_rows(ranked, [band, F.expr("transform(factors, x -> x > 0)"), "promise"], "place")
+    return materialize(placed.withColumn("place", F.col("place") - 1).drop("promise"))
+
+
+def _promising_items(users: DataFrame, items: DataFrame, rank: int) -> DataFrame:
+    """Join each user to the items whose nodes, from the root down, could all beat the user's `bar`."""
+
+    def corner(extreme) -> Column:
+        return F.array(*(extreme(F.col("factors")[i]) for i in range(rank)))
+
+    in_box = " + ".join(f"greatest(tastes[{i}] * low[{i}], tastes[{i}] * high[{i}])" for i in range(rank))
+    could_beat = f"top_bias + least({in_box}, reach * longest) + 1e-12 > bar"
+
+    span = 1
+    while span * FAN_OUT < size_of(items).rows:
+        span *= FAN_OUT
+    frontier = users.selectExpr("*", f"{_length('tastes')} as reach", "0L as parent")
+    while span > 1:
+        nodes = items.groupBy(F.expr(f"place div {span} as node")).agg(
+            corner(F.min).alias("low"),
+            corner(F.max).alias("high"),
+            F.max("length").alias("longest"),
+            F.max("bias").alias("top_bias"),
+        )
+        visited = fanout_join(frontier, nodes.selectExpr("*", f"node div {FAN_OUT} as parent"), "parent")
+        frontier = visited.where(f"(node + 1) * {span} > n_first and {could_beat}")
+        frontier, span = frontier.selectExpr(*users.columns, "reach", "node as parent"), span // FAN_OUT
+    return fanout_join(frontier, items.selectExpr("*", f"place div {FAN_OUT} as parent"), "parent")
+
+
+def _length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 0d, (total, x) -> total + x * x))"

@@ -1,21 +1,28 @@
-"""Topics of a corpus by latent Dirichlet allocation, and how each goes with an outcome."""
+"""Topics of a corpus by latent Dirichlet allocation, and how each goes with an outcome.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+The fit is batch variational Bayes (Blei, Ng and Jordan, 2003): every pass reads every document.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED
+from starsift.operators.arrays import to_lists
 from starsift.operators.regression import grouped_ols_controlled, significance
 from starsift.operators.text import VOCABULARY_SIZE, word_list
 from starsift.operators.word_sums import word_correlations, word_sums
-from starsift.workspace import materialize, size_of, small_table
+from starsift.workspace import materialize, small_table
 
 TOPIC_SCHEMA = "topic int, top_words string, mean_share double, n long, beta double, t double, p_bonferroni double"
 
 _TOP_WORDS = 10
-_MIN_DOCS_PER_STEP = 5_000
+_STEPS_PER_DOCUMENT = 10
 
 
 def topic_effects(
@@ -24,40 +31,89 @@ def topic_effects(
     control: str,
     n_topics: int = 8,
     n_words: int = VOCABULARY_SIZE,
+    n_buckets: int = 1024,
     max_doc_share: float = 0.5,
-    steps: int = 20,
+    passes: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn topics, and regress the outcome on each topic's share of a document with the control held fixed.
 
-    Returns a `TOPIC_SCHEMA` table, whose t allows for the share's correlation with the control.
-    Punctuation, stop words and words in over `max_doc_share` of the documents say nothing about topics
-    and are left out, as are documents with no other word. The online fit reads `steps` mini-batches.
+    Returns a `TOPIC_SCHEMA` table, whose t allows for the share's correlation with the control. The `n_words`
+    most frequent words are terms of their own, and all rarer ones are hashed into `n_buckets` more.
+    Punctuation, stop words and words in over `max_doc_share` of the documents say nothing about topics; a
+    document with no other word has equal shares.
     """
-    counted = word_correlations(materialize(word_sums(docs, outcome)))
-    telling = counted.where(F.col("word").rlike("[a-z]") & (F.col("n_with") <= max_doc_share * F.col("n")))
-    telling = telling.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    words = word_list(telling.orderBy(F.desc("occurrences"), "word").limit(n_words))
+    counted = word_correlations(materialize(word_sums(docs, outcome))).where(F.col("word").rlike("[a-z]"))
+    ignored = word_list(counted.where(F.col("n_with") > max_doc_share * F.col("n")))
+    ignored += StopWordsRemover.loadDefaultStopWords("english")
+    words = word_list(counted.where(~F.col("word").isin(ignored)).orderBy(F.desc("occurrences"), "word").limit(n_words))
     if len(words) < 2:
         return small_table(docs.sparkSession, [], TOPIC_SCHEMA)
 
-    counts = CountVectorizerModel.from_vocabulary(words, "tokens", "features").transform(docs)
-    bags = materialize(counts.select(outcome, control, "features"))
-    batch_share = min(1.0, max(1 / steps, _MIN_DOCS_PER_STEP / size_of(bags).rows))
-    model = LDA(k=n_topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(bags)
+    bags = materialize(_with_terms(docs.select(outcome, control, "tokens"), words, ignored, n_buckets))
+    weights = fit_topics(bags, n_topics, len(words) + n_buckets, passes, seed)
 
-    mixtures = model.transform(bags).select(outcome, control, vector_to_array("topicDistribution").alias("shares"))
-    mixtures = materialize(mixtures).where(F.array_max("shares") > 0)
+    @F.arrow_udf("array<double>")
+    def mixture(terms: pa.Array) -> pa.Array:
+        return to_lists(_infer(terms, weights)[0])
+
+    mixtures = materialize(bags.select(outcome, control, mixture("terms").alias("shares")))
     shares = mixtures.select(outcome, control, F.posexplode("shares").alias("topic", "share"))
     fits = grouped_ols_controlled(shares, "topic", "share", outcome, control)
     fits = significance(fits, "t_textbook", n_tests=n_topics)
 
     # A topic is labelled by the words that are both frequent in it and its own.
-    weights = model.topicsMatrix().toArray()
-    strongest = (-weights * weights / weights.sum(axis=1, keepdims=True)).argsort(axis=0)[:_TOP_WORDS].T
+    named = weights[:, : len(words)]
+    strongest = (-named * named / named.sum(axis=0)).argsort(axis=1)[:, :_TOP_WORDS]
     labels = [(topic, " ".join(words[index] for index in indices)) for topic, indices in enumerate(strongest)]
     return (
         small_table(docs.sparkSession, labels, "topic int, top_words string")
         .join(shares.groupBy("topic").agg(F.avg("share").alias("mean_share")), "topic")
         .join(fits.selectExpr("topic", "n", "beta", "t_textbook as t", "p_bonferroni"), "topic")
     )
+
+
+def fit_topics(bags: DataFrame, n_topics: int, n_terms: int, passes: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+    """From lists of term numbers in `terms`: each topic's expected count of each term, plus a prior of 1 / n_topics."""
+    weights = np.random.default_rng(seed).gamma(100, 0.01, (n_topics, n_terms))
+
+    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((_infer(batch["terms"], weights)[1] for batch in batches), np.zeros_like(weights)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts != 0]})
+
+    for _ in range(passes):
+        counts = bags.select("terms").mapInArrow(expected_counts, "cell long, n double")
+        cells, sums = (column.to_numpy() for column in counts.groupBy("cell").sum("n").toArrow().columns)
+        weights = 1 / n_topics + np.bincount(cells, sums, weights.size).reshape(weights.shape)
+    return weights
+
+
+def _with_terms(docs: DataFrame, words: list[str], ignored: list[str], n_buckets: int) -> DataFrame:
+    """Replace the tokens by `terms`: a word's place in `words`, or else its bucket's place after them."""
+
+    @F.arrow_udf("array<int>")
+    def numbered(tokens: pa.Array, buckets: pa.Array) -> pa.Array:
+        terms = pc.coalesce(pc.index_in(tokens.flatten(), pa.array(words)), buckets.flatten())
+        return pa.ListArray.from_arrays(tokens.offsets, terms)
+
+    telling = docs.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(ignored) & token.rlike("[a-z]")))
+    buckets = F.transform("tokens", lambda token: len(words) + F.pmod(F.hash(token), F.lit(n_buckets)))
+    return telling.withColumn("terms", numbered("tokens", buckets)).drop("tokens")
+
+
+def _infer(bags: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's topic shares, and the counts by topic and term that these documents are expected to have."""
+    terms, sizes, prior = bags.flatten().to_numpy(), bags.value_lengths().to_numpy(), 1 / len(weights)
+    filled = np.flatnonzero(sizes)
+    affinity = (_exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True))).take(terms, axis=1)
+    mixtures = np.ones((len(weights), len(sizes)))
+    for _ in range(_STEPS_PER_DOCUMENT):
+        claims = affinity * np.repeat(_exp_digamma(mixtures), sizes, axis=1)
+        claims /= claims.sum(axis=0) + 1e-300
+        mixtures[:, filled] = prior + np.add.reduceat(claims, (np.cumsum(sizes) - sizes)[filled], axis=1)
+    return (mixtures / mixtures.sum(axis=0)).T, np.array([np.bincount(terms, own, weights.shape[1]) for own in claims])
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By the recurrence up to x + 3, and from there by the asymptotic series."""
+    return (x + 2.5 + 1 / (24 * (x + 2.5))) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import denoised
 from starsift.models.biases import fit_biases
-from starsift.models.factors import fit_factors
+from starsift.models.factors import fit_factors, fit_interest
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import fit_text_ridge, predict_outcome
@@ -59,10 +59,12 @@ def rating_factor_model(spark: SparkSession, warehouse: str, output: str | None
 def factor_top_products(spark: SparkSession, warehouse: str) -> DataFrame:
     """Recommend ten new products from latent factors to every reviewer, however few reviews they have.
 
+    The score says how likely the reviewer is to take the product up, not how they would rate it.
+
     Reads reviews. Columns: reviewer_id, rank, asin, score.
     """
     ratings = materialize(latest_ratings(archive_log(spark, warehouse)).drop("time"))
-    model = fit_factors(min_support(ratings, "item", MIN_RATERS))
+    model = fit_interest(min_support(ratings, "item", MIN_RATERS))
     reviewed = require_fields(load_table(spark, warehouse, "reviews"), ["asin", "reviewer_id"]).toDF(*PAIR)
     return review_names(best_unrated_items(model, reviewed))
 

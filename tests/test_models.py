@@ -1,22 +1,23 @@
 """Fitted models against brute-force versions and held-out ratings."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.models import factors, top_items
+from starsift.models import top_items
 from starsift.models.biases import fit_biases
-from starsift.models.factors import FactorModel, fit_factors
+from starsift.models.factors import FactorModel, fit_factors, fit_interest, least_squares_factors
 from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import predict_outcome
 from starsift.models.segments import spending_segments
 from starsift.models.top_items import best_unrated_items
-from starsift.models.topics import topic_effects
-from starsift.operators.evaluation import split_by_time
+from starsift.models.topics import fit_topics, topic_effects
+from starsift.operators.evaluation import hit_rates, popular_items, split_by_time
 from starsift.plans import associations_sql, models, ratings_sql
 from starsift.plans.inputs import HOLDOUT_START, archive_corpus, archive_log, archive_matrix, target_products
 from starsift.plans.inputs_sql import PARSED_REVIEWS, PAYMENTS, corpus_of, matrix_of
@@ -61,18 +62,21 @@ def test_factors_find_planted_tastes_among_awkward_rows(spark, awkward_warehouse
     assert rmse(result, "predicted") < 0.8 * rmse(result, "product_mean")
 
 
-def test_splitting_hot_products_into_clones_costs_no_accuracy(spark, warehouse, monkeypatch):
-    train, test = split_by_time(archive_log(spark, warehouse), HOLDOUT_START)
-    whole = fit_factors(train).predict(test).toPandas()
-    monkeypatch.setattr(factors, "MAX_RATINGS_PER_CLONE", 100)
-    assert train.groupBy("item").count().agg(F.max("count")).first()[0] > 200
-    split = fit_factors(train).predict(test).toPandas()
-    assert len(split) == len(whole) and rmse(split, "predicted") == pytest.approx(rmse(whole, "predicted"), rel=0.02)
+def test_a_hot_key_spread_over_tasks_gets_the_factors_of_one_solve(spark):
+    columns = [
+        "if(id % 3 = 0, 0, id % 7) as key", "sin(id) as target", "array(cos(id), sin(id) + id % 2, 1d) as factors"
+    ]
+    rows = spark.range(0, 30_000, 1, 16).selectExpr(*columns)
+    solved = dict(least_squares_factors(rows, "key", 3, 0.25).collect())
+    for key, own in rows.toPandas().groupby("key"):
+        x = np.stack(own.factors)
+        assert solved[key] == pytest.approx(np.linalg.solve(x.T @ x + 0.25 * len(x) * np.eye(3), x.T @ own.target))
 
 
-@pytest.mark.parametrize("block", [7, 1000])
-def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeypatch, block):
-    monkeypatch.setattr(top_items, "FIRST_BLOCK_ITEMS", block)
+@pytest.mark.parametrize(("first_items", "fan_out"), [(0, 2), (30, 8)])
+def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeypatch, first_items, fan_out):
+    monkeypatch.setattr(top_items, "FIRST_ITEMS", first_items)
+    monkeypatch.setattr(top_items, "FAN_OUT", fan_out)
     matrix = archive_matrix(spark, any_warehouse)
     model = fit_factors(matrix, iterations=3)
     rated, items = set(matrix.select("item", "user_id").collect()), model.items.collect()
@@ -84,6 +88,35 @@ def test_factor_top_lists_equal_scoring_every_pair(spark, any_warehouse, monkeyp
     assert_rows(best_unrated_items(model, matrix), expected)
 
 
+def test_the_items_scored_per_user_hardly_grow_with_the_catalogue(spark, monkeypatch):
+    scored = []
+
+    def counting(*arguments, search=top_items._promising_items):
+        pairs = search(*arguments)
+        scored.append(pairs.count() / 50)
+        return pairs
+
+    def vectors(key, count, length):
+        cells = ", ".join(f"{length} * xxhash64('{key}', id, {i}) / 9e18" for i in range(8))
+        return spark.range(count).selectExpr(f"id as {key}", "0d as bias", f"array({cells}) as factors")
+
+    monkeypatch.setattr(top_items, "_promising_items", counting)
+    for size in (2_000, 100_000):
+        # Like popularity, the length of an item's factors has a long tail.
+        model = FactorModel(vectors("item", size, "pow(id + 1, -0.5)"), vectors("user_id", 50, 1), 8, 0.0, 0.0, 1.0)
+        assert best_unrated_items(model, spark.range(50).selectExpr("id as item", "id as user_id")).count() == 500
+    assert scored[1] < 2 * scored[0] and scored[1] < 100_000 / 100
+
+
+def test_interest_factors_rival_the_most_rated_products_on_later_ratings(spark, warehouse):
+    train, test = split_by_time(archive_log(spark, str(Path(warehouse).with_name("sf0.1"))), HOLDOUT_START)
+    of_tested = train.join(test, "user_id", "left_semi")
+    lists = {"factors": best_unrated_items(fit_interest(train), of_tested), "popular": popular_items(train, of_tested)}
+    report = hit_rates(lists, test).toPandas().set_index("method")
+    assert report.recall.factors > 10 * (10 / train.select("item").distinct().count())
+    assert report.hit_rate.factors > 0.9 * report.hit_rate.popular
+
+
 def test_factor_lists_serve_every_reviewer_with_new_products(spark, any_warehouse):
     lists = models.factor_top_products(spark, any_warehouse).toPandas()
     reviewed = sql_frame(any_warehouse, "select asin, reviewer_id from reviews").dropna()
@@ -201,6 +234,12 @@ def test_polarity_survives_a_missing_class(spark):
     assert all(0.5 < row.p_favorable < 1 for row in favorable_probability(docs, fit_polarity(docs, "rating")).collect())
 
 
+def test_polarity_learns_from_terms_beyond_the_frequent_ones(spark):
+    docs = small_table(spark, [(["it", "shines"], 5), (["it", "rusts"], 1)] * 30, "tokens array<string>, rating double")
+    scored = favorable_probability(docs, fit_polarity(docs, "rating", n_terms=1)).collect()
+    assert all(row.p_favorable > 0.7 if row.rating == 5 else row.p_favorable < 0.3 for row in scored)
+
+
 def test_planted_topics_are_found_with_their_effects(spark):
     dice = np.random.default_rng(2)
     themes = {"ship": 2, "cook": 4}
@@ -212,7 +251,14 @@ def test_planted_topics_are_found_with_their_effects(spark):
     low, high = topic_effects(docs, "y", "c", n_topics=2).orderBy("beta").collect()
     assert (low.top_words.count("ship"), high.top_words.count("cook")) == (10, 10)
     assert low.beta < -0.6 and high.beta > 0.6 and high.p_bonferroni < 1e-9
-    assert low.n == 600 and low.mean_share + high.mean_share == pytest.approx(1)
+    assert low.n == 601 and low.mean_share + high.mean_share == pytest.approx(1)
+    mostly_hashed = topic_effects(docs, "y", "c", n_topics=2, n_words=2).orderBy("beta").first()
+    assert mostly_hashed.beta == pytest.approx(low.beta, abs=0.01) and mostly_hashed.n == 601
+
+
+def test_every_review_enters_the_topic_fit(spark):
+    own_term_each = spark.range(12_000).selectExpr("array(int(id)) as terms")
+    assert fit_topics(own_term_each, 2, 12_000, passes=2).sum(axis=0) == pytest.approx(np.full(12_000, 1 + 2 / 2))
 
 
 def test_topic_shares_of_awkward_reviews_add_up(spark, awkward_warehouse):
