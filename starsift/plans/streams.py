@@ -13,7 +13,6 @@ from starsift.sources.reviews import review_names
 from starsift.sources.tables import stream_table
 from starsift.streaming import payments, ratings, text
 from starsift.streaming.runner import StreamHome
-from starsift.workspace import materialize
 
 
 def stream_sample_stats(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -91,12 +90,15 @@ def stream_product_support(spark: SparkSession, warehouse: str, output: str | No
 def stream_rating_predictions(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Set each arriving rating beside what the archive's recommender expected.
 
+    The model is stored at the first start, and a resumed stream keeps it whatever became of the archive.
+
     Reads reviews and review_lines. Columns: line_id, asin, reviewer_id, rating, n_neighbors, expected.
     """
-    matrix = archive_matrix(spark, warehouse)
-    neighbors = materialize(catalogue_neighbors(matrix))
+    home = _home(spark, output)
+    matrix = home.fixed("matrix", lambda: archive_matrix(spark, warehouse))
+    neighbors = home.fixed("neighbors", lambda: catalogue_neighbors(matrix))
     lines = stream_table(spark, warehouse, "review_lines", spread=True).drop("batch_no")
-    return ratings.start_rating_checks(_home(spark, output), lines, matrix, neighbors).result()
+    return ratings.start_rating_checks(home, lines, matrix, neighbors).result()
 
 
 def _home(spark: SparkSession, output: str | None = None) -> StreamHome:

@@ -1,4 +1,4 @@
-"""Streams of ratings. What is known per pair lives in stored tables, which other jobs can read too."""
+"""Streams of ratings, which publish to stored tables that other jobs can read."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,36 +47,32 @@ def start_rating_checks(
 def start_product_support(home: StreamHome, reviews: DataFrame, min_raters: int = MIN_RATERS) -> RunningStream:
     """Keep each product's n_raters, mean_rating and the first batch_no at which it had `min_raters`.
 
-    A product also stores up to `min_raters` `cohorts`: its raters and their ratings, summed by the
-    delivery that each rater first came in. A batch takes its pairs' old values out of those sums and
-    puts the new ones in, so even the hottest product is updated without regrouping its history.
+    Each pair's few versions live in the state store, so a batch touches only its own pairs. A product
+    also stores up to `min_raters` `cohorts`: its raters and their ratings, summed by the delivery that
+    each rater first came in. A batch takes its pairs' old values out of those sums and puts the new ones
+    in, so even the hottest product is updated without regrouping its history.
     """
-    usable = require_fields(reviews, RATING_COLUMNS, keep=["batch_no"])
     home.pin(min_raters=min_raters)
-    pairs, products = home.table(_pair_states(usable).schema, "pairs"), home.table(_PRODUCT_SUPPORT)
+    products = home.table(_PRODUCT_SUPPORT)
+    # In a stream, current_timestamp is the batch's own time, which a repeated batch keeps.
+    usable = require_fields(reviews, RATING_COLUMNS, keep=["batch_no"]).withColumn("arrived", F.current_timestamp())
+    versions = F.collect_set(F.struct("unix_review_time", "overall", "batch_no", "arrived"))
+    pairs = usable.groupBy("asin", "reviewer_id").agg(versions.alias("after"))
+    pairs = pairs.withColumn("before", F.expr("filter(after, version -> version.arrived != current_timestamp())"))
+    changes = (
+        pairs.selectExpr("asin", "stack(2, -1L, before, 1L, after) as (n, versions)")
+        .where("size(versions) > 0")
+        .selectExpr("asin", "array_min(versions.batch_no) as batch_no", "n", "n * array_max(versions).overall as total")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not is_new_batch(pairs, batch_id):
-            return
-        arrived = materialize(_pair_states(batch))
-        before = materialize(pairs.read(only=arrived.select("asin", "reviewer_id")))
-        after = materialize(_pair_states(before.unionByName(arrived)))
-        # Products go first: until the pairs are written, a repeated batch finds the same old values.
+        # A repeated batch must run too, because that is what stores its state.
+        batch = materialize(batch.groupBy("asin", "batch_no").sum("n", "total"))
         if is_new_batch(products, batch_id):
-            stored = products.read(only=arrived.select("asin").distinct()).select("asin", F.inline("cohorts"))
-            leaving = before.selectExpr("asin", "batch_no", "-1L", "-overall")
-            entering = after.selectExpr("asin", "batch_no", "1L", "overall")
-            products.upsert(_support(stored.union(leaving).union(entering), min_raters), ["asin"], batch=batch_id)
-        pairs.upsert(after, ["asin", "reviewer_id"], batch=batch_id)
-
-    return home.start(usable, "append", products, apply)
-
+            stored = products.read(only=batch.select("asin").distinct()).select("asin", F.inline("cohorts"))
+            products.upsert(_support(stored.union(batch), min_raters), ["asin"], batch=batch_id)
 
-def _pair_states(reviews: DataFrame) -> DataFrame:
-    """Each pair's first delivery and newest rating."""
-    newest = F.max(F.struct("unix_review_time", "overall")).alias("newest")
-    states = reviews.groupBy("asin", "reviewer_id").agg(F.min("batch_no").alias("batch_no"), newest)
-    return states.select("asin", "reviewer_id", "batch_no", "newest.*")
+    return home.start(changes, "update", products, apply)
 
 
 def _support(cohort_changes: DataFrame, min_raters: int) -> DataFrame:

@@ -38,6 +38,13 @@ class StreamHome:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return VersionedTable(self.spark, f"{self.folder}/{name}").create(schema)
 
+    def fixed(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A table, such as a model, that is computed at the job's first start and read back at every later one."""
+        table = VersionedTable(self.spark, f"{self.folder}/{name}")
+        if not table.version:
+            table.replace(compute())
+        return table.read()
+
     def pin(self, **settings: Any) -> None:
         """Record the settings that give the job's state its meaning, and refuse to resume with others."""
         file = Location(self.spark, f"{self.folder}/settings.json")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starsift.operators.catalogue import catalogue_neighbors
 from starsift.operators.text import top_vocabulary
-from starsift.plans import streams_sql
+from starsift.plans import streams, streams_sql
 from starsift.plans.inputs import SAMPLE_FRACTIONS, archive_corpus, archive_matrix
 from starsift.sources.deliveries import stream_lines
 from starsift.sources.reviews import review_names
@@ -113,12 +113,11 @@ def test_latest_ratings(spark, feed):
     feed.check(review_names(result), streams_sql.STREAM_LATEST_RATINGS)
 
 
-@pytest.mark.parametrize("crash_in", ["table", "pairs"])
-def test_product_support(spark, feed, crash_in):
+def test_product_support(spark, feed):
     def start():
         return ratings.start_product_support(feed.home, stream_table(spark, feed.tables, "reviews"))
 
-    feed.check(feed.run("reviews", start, crash_in).drop("cohorts"), streams_sql.STREAM_PRODUCT_SUPPORT)
+    feed.check(feed.run("reviews", start).drop("cohorts"), streams_sql.STREAM_PRODUCT_SUPPORT)
 
 
 def test_rating_checks(spark, feed):
@@ -132,6 +131,30 @@ def test_rating_checks(spark, feed):
     feed.check(feed.run("review_lines", start), streams_sql.STREAM_RATING_PREDICTIONS)
 
 
+def test_product_support_touches_only_the_pairs_of_its_batch(spark, awkward_warehouse, tmp_path):
+    history = pq.read_table(f"{awkward_warehouse}/reviews.parquet")
+    (tmp_path / "reviews.parquet").mkdir()
+    for step, rows in enumerate([history, history.drop_null()[:1]]):
+        pq.write_table(rows, tmp_path / "reviews.parquet" / f"{step}.parquet")
+        stream = ratings.start_product_support(
+            StreamHome(spark, tmp_path / "job"), stream_table(spark, tmp_path, "reviews")
+        )
+        stream.result()
+    (state,) = stream.query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.numRowsTotal > 100 and "rocksdbGetCount" in state.customMetrics
+    assert spark.read.parquet(stream.table.data_folders()[-1]).count() == 1
+
+
+def test_resumed_rating_checks_keep_their_model_when_the_archive_changes(spark, awkward_warehouse, tmp_path):
+    archive, lines = (pq.read_table(f"{awkward_warehouse}/{name}.parquet") for name in ("reviews", "review_lines"))
+    (tmp_path / "review_lines.parquet").mkdir()
+    for step, (reviews, arrived) in enumerate([(archive, lines[:10]), (archive[:0], lines[10:])]):
+        pq.write_table(reviews, tmp_path / "reviews.parquet")
+        pq.write_table(arrived, tmp_path / "review_lines.parquet" / f"{step}.parquet")
+        result = streams.stream_rating_predictions(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_matches_sql(result, awkward_warehouse, streams_sql.STREAM_RATING_PREDICTIONS)
+
+
 def test_a_running_sample_publishes_as_files_arrive_and_keeps_one_row(spark, tmp_path):
     folder = deliver(tmp_path / "in", 1, ["1,t,u1,10"])
     query, table = payments.start_sample_stats(StreamHome(spark, tmp_path / "job", "100 milliseconds"), folder, [1.0])
