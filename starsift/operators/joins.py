@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from starsift.session import broadcast_limit, parallelism
-from starsift.workspace import materialize, materialize_with, size_of
+from starsift.workspace import is_materialized, materialize, materialize_with, size_of
 
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 20_000_000
@@ -44,12 +44,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return _null_safe_join(rows, F.broadcast(values), keys, how)
 
     if GROUP_SIZE in lookup.columns:
-        hot, _ = _hot_keys(lookup.select(*keys, GROUP_SIZE))
+        hot, _ = _hot_keys(lookup)
     else:
         rows = materialize(rows)
         hot, _ = _hot_keys(rows.groupBy(*keys).agg(group_size()))
     if hot is None:
         return _null_safe_join(rows, values.hint("merge"), keys, how)
+    hot = hot.select(*keys, "_slices")
     scattered, copied = _scattered(rows, hot, keys), _copied(values, hot, keys)
     return _null_safe_join(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -134,14 +135,18 @@ def _hot_keys(work: DataFrame) -> tuple[DataFrame | None, int]:
     A hot key has over 1/s of all work, where s is the number of slices in the whole stage. So there
     are fewer than s hot keys however large the data is, which makes them safe to broadcast.
     """
-    work, seen = materialize_with(work, total=F.sum(GROUP_SIZE), heaviest=F.max(GROUP_SIZE))
+    measures = {"total": F.sum(GROUP_SIZE), "heaviest": F.max(GROUP_SIZE)}
+    if is_materialized(work):
+        seen = dict(zip(measures, work.agg(*measures.values()).first()))
+    else:
+        work, seen = materialize_with(work, **measures)
     total, heaviest = seen["total"] or 0, seen["heaviest"] or 0
     tasks = tasks_for(work.sparkSession, total)
     share = max(1, total / (tasks * _SLICES_PER_TASK))
     if tasks == 1 or heaviest <= share:
         return None, tasks
     hot = work.where(F.col(GROUP_SIZE) > share).withColumn("_slices", F.ceil(F.col(GROUP_SIZE) / share))
-    return materialize(hot.drop(GROUP_SIZE).hint("rebalance")), tasks
+    return hot.drop(GROUP_SIZE), tasks
 
 
 def _scattered(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.operators.joins import fanout_join, lookup_join, tiled_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, PAIR, item_means, supported_ratings
 from starsift.operators.relational import Keys, key_table, select_keys
-from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, item_similarity, top_neighbors
+from starsift.operators.similarity import MIN_COMMON, NEIGHBORS, item_similarity, observed_and_similar, top_neighbors
 from starsift.workspace import materialize, renamed
 
 # A prediction needs the user's ratings of this many of the item's neighbours.
@@ -28,10 +28,9 @@ def recommend(
     min_neighbors: int = MIN_NEIGHBORS,
 ) -> DataFrame:
     """Every observed and predicted rating of the targets, sorted: item, user_id, rating, is_predicted."""
-    matrix, targets = materialize(matrix), key_table(matrix, "item", targets)
-    neighbors = top_neighbors(item_similarity(matrix, targets, min_common), k)
-    observed = select_keys(matrix, "item", targets)
-    predicted = exclude_observed(predict_ratings(matrix, neighbors, min_neighbors), observed)
+    matrix = materialize(matrix)
+    observed, sims = observed_and_similar(matrix, targets, min_common)
+    predicted = exclude_observed(predict_ratings(matrix, top_neighbors(sims, k), min_neighbors), observed)
     return sort_ratings(merge_ratings(predicted, observed))
 
 

@@ -13,7 +13,7 @@ from starsift.functions.numeric import denoise, rounded
 from starsift.operators.joins import fanout_join, lookup_join
 from starsift.operators.ranking import top_k
 from starsift.operators.ratings import PAIR, item_means
-from starsift.operators.relational import Keys, select_keys
+from starsift.operators.relational import Keys, key_column, select_keys
 from starsift.workspace import materialize, renamed
 
 # The constants of the model: neighbours per item, shared raters per pair, and the guard against 0/0.
@@ -34,9 +34,18 @@ def co_ratings(ratings: DataFrame, targets: Keys) -> DataFrame:
 
 def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COMMON) -> DataFrame:
     """Score each target against every item with `min_common` shared raters: target, neighbor, sim, n_common."""
+    return observed_and_similar(ratings, targets, min_common)[1]
+
+
+def observed_and_similar(ratings: DataFrame, targets: Keys, min_common: int) -> tuple[DataFrame, DataFrame]:
+    """The targets' own ratings, and their `item_similarity`. The first is a by-product of the second."""
     ratings = materialize(ratings)
     means = item_means(ratings)
-    shared = _link(center(select_keys(ratings, "item", targets), means), ratings)
+    # The means know each item's size, so picking the targets through them needs no count of its own.
+    of_targets = lookup_join(ratings, means.join(key_column(ratings, "item", targets), "item", "left_semi"), ["item"])
+    centered = denoise(F.col("rating") - F.col("item_mean"))
+    of_targets = materialize(of_targets.select(*PAIR, centered.alias("rating"), F.col("rating").alias("observed")))
+    shared = _link(of_targets, ratings)
     # Neighbours are centred only after equal ratings are pooled, which spares the matrix a join.
     pooled = shared.groupBy("target", "neighbor", "neighbor_rating").agg(
         F.expr("sum(target_rating) as a"), F.expr("sum(target_rating * target_rating) as aa"), F.expr("count(*) as n")
@@ -47,7 +56,7 @@ def item_similarity(ratings: DataFrame, targets: Keys, min_common: int = MIN_COM
         .groupBy("target", "neighbor")
         .agg(*pair_sums("a * b", "aa", "n * b * b", "n"))
     )
-    return score(sums, min_common)
+    return of_targets.selectExpr(*PAIR, "observed as rating"), score(sums, min_common)
 
 
 def top_neighbors(sims: DataFrame, k: int = NEIGHBORS) -> DataFrame:

@@ -50,7 +50,11 @@ def approx_distinct_keys(df: DataFrame, key: str, period: str) -> DataFrame:
     """
     # The sketch would skip an empty string, so keys are hashed first.
     sketch = F.theta_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), _SKETCH_BITS)
-    periods = _one_task_per_core(df).groupBy(period).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    # The tasks' sketches are merged in two levels, so that no task has to merge one from every other.
+    lane = F.spark_partition_id() % parallelism(df.sparkSession)
+    lanes = df.withColumn("_lane", lane).groupBy(period, "_lane").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    merged = F.theta_union_agg("sketch", _SKETCH_BITS)
+    periods = lanes.groupBy(period).agg(F.sum("n").alias("n_rows"), merged.alias("sketch"))
     unions = running(periods, [period], "sketch", lambda name: F.theta_union_agg(name, _SKETCH_BITS), "so_far")
     return unions.select(
         period,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.associations import corpus
 from starsift.operators.ratings import rating_log, utility_matrix
-from starsift.operators.relational import require_fields
+from starsift.operators.relational import drop_repeats, require_fields
 from starsift.operators.text import relative_frequency, tokenize, top_vocabulary
 from starsift.sources.deliveries import write_deliveries
 from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, parse_reviews
@@ -39,7 +39,7 @@ def archive_corpus(spark: SparkSession, warehouse: str, keep: Sequence[str] = ()
 def review_features(spark: SparkSession, warehouse: str, key: str) -> DataFrame:
     """The sparse features of one copy of each review, labelled with its `key` column."""
     columns = dict.fromkeys(["review_id", key, *WORD_COLUMNS])
-    reviews = load_table(spark, warehouse, "reviews").select(*columns).distinct()
+    reviews = drop_repeats(load_table(spark, warehouse, "reviews", spread=True).select(*columns), "review_id")
     vocab = top_vocabulary(archive_corpus(spark, warehouse))
     return relative_frequency(corpus(reviews, *WORD_COLUMNS, keep=[key]).select(key, "tokens"), vocab)
 

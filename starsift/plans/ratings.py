@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.export import export_matrix, read_matrix_export
 from starsift.operators import catalogue, ratings, similarity
 from starsift.operators.moments import mean_center
-from starsift.operators.relational import latest_per_key, require_fields
+from starsift.operators.relational import require_fields
 from starsift.operators.text_similarity import text_neighbors
 from starsift.plans.inputs import archive_log, archive_matrix, output_folder, review_features, target_products
 from starsift.sources.reviews import RATING_COLUMNS, review_names
@@ -44,9 +44,9 @@ def latest_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
     pair = ["asin", "reviewer_id"]
     table = load_table(spark, warehouse, "reviews")
     reviews = require_fields(table, RATING_COLUMNS, keep=["review_id", "verified", "review_text"])
-    newest = latest_per_key(reviews, pair, "unix_review_time", ties=["overall", "review_id"])
-    versions = reviews.groupBy(*pair).agg(F.count_distinct("review_id").alias("n_versions"))
-    return newest.join(versions, pair).select(
+    newest = F.max(F.struct("unix_review_time", "overall", "review_id", "verified", "review_text"))
+    latest = reviews.groupBy(*pair).agg(newest.alias("newest"), F.count_distinct("review_id").alias("n_versions"))
+    return latest.select("*", "newest.*").select(
         *pair, "review_id", "overall", "verified", "unix_review_time", "review_text", "n_versions"
     )
 

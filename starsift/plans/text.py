@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import TOKEN_PATTERN
 from starsift.operators import custom, sketches, text
+from starsift.operators.relational import drop_repeats
 from starsift.plans.inputs import archive_corpus, output_folder, review_features
 from starsift.sources.sinks import write_result
 from starsift.sources.tables import load_table
@@ -34,8 +35,8 @@ def tokenize_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Reads reviews. Columns: review_id, tokens, n_tokens, n_distinct.
     """
-    reviews = load_table(spark, warehouse, "reviews").select("review_id", "review_text").distinct()
-    return text.tokenize(reviews, "review_text").selectExpr(
+    reviews = load_table(spark, warehouse, "reviews", spread=True).select("review_id", "review_text")
+    return text.tokenize(drop_repeats(reviews, "review_id"), "review_text").selectExpr(
         "review_id",
         "array_join(tokens, ' ') as tokens",
         "bigint(size(tokens)) as n_tokens",
