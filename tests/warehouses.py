@@ -50,7 +50,7 @@ _PRODUCTS = ["p0", "P0", "p0 ", "", "é", "\uffee", "😀", *(f"p{number}" for n
 
 
 def write_empty_warehouse(folder: Path) -> str:
-    return _write(folder, {name: [] for name in _COLUMNS})
+    return write_warehouse(folder, {name: [] for name in _COLUMNS})
 
 
 def write_awkward_warehouse(folder: Path) -> str:
@@ -72,10 +72,10 @@ def write_awkward_warehouse(folder: Path) -> str:
             (_index(dice), dice.choice([0, 0, 1, -3]), dice.randint(0, 5), _number(dice)) for _ in range(400)
         ],
     }
-    return _write(folder, tables)
+    return write_warehouse(folder, tables)
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_warehouse(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         schema = pa.schema(_COLUMNS[name])
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
