@@ -1,13 +1,13 @@
 """Byte-pair encoding and decoding of a corpus, through a lexicon of its frequent words.
 
-Spark counts the words of the whole corpus and encodes the most frequent ones. These are compiled into
+Spark counts the words of the whole corpus. The most frequent ones and their ids are compiled into
 a minimal transducer, which every executor fetches once and memory-maps. Encoding then walks the
 transducer, and runs the vocabulary's merges only for the words that it lacks. The ids are the same
 either way, so the lexicon decides the speed and never the result.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from posixpath import basename
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from starsift.llm.arrays import Ragged, offsets_of
 from starsift.llm.batches import map_chunks
+from starsift.llm.bounded import most_frequent
 from starsift.llm.lexicon import Lexicon
 from starsift.llm.rows import ROW, pack, unpack
 from starsift.llm.vocabulary import BYTE_CHARACTERS, SHORT_WORD_BYTES, Vocabulary
 from starsift.sources.files import Location
-from starsift.workspace import shared_folder
+from starsift.workspace import shared_folder, temporary_table
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000, text: str = "text") -> str:
@@ -38,14 +39,11 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 10
             distinct, occurrences = _distinct_words(vocabulary, chunk.column(0))
             yield distinct, np.bincount(occurrences.values, minlength=len(distinct))
 
-    def merge(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in chunks:
-            yield chunk["word"].cast(pa.binary()), vocabulary.merge(_bytes_of(chunk["word"])).to_arrow()
-
-    counts = map_chunks(docs.select(text), count, "word string, n long").where(f"octet_length(word) <= {SHORT_WORD_BYTES}")
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(max_words)
-    encoded = map_chunks(frequent, merge, "word binary, ids array<int>").toArrow()
-    entries = dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist()))
+    partial = map_chunks(docs.select(text), count, "word string, n long").where(F.octet_length("word") <= SHORT_WORD_BYTES)
+    with temporary_table(partial.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
+        words = most_frequent(counts, max_words)["word"].to_pylist()
+    ids = vocabulary.merge(_bytes_of(pa.array(words, pa.string())))
+    entries = dict(zip(map(str.encode, words), ids.to_arrow().to_pylist()))
     entries |= {token.encode(): [id] for token, id in vocabulary.special.items()}
 
     file = Location(docs.sparkSession, shared_folder(docs.sparkSession)) / f"lexicon-{uuid.uuid4().hex}.bin"
@@ -60,17 +58,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None,
     `docs`. Special tokens in a text get their ids. Nothing is truncated, and a null or empty text has
     no ids. All rows and other columns stay, but a column named `ids` is replaced.
     """
-    lexicon = lexicon or compile_lexicon(docs, vocabulary, text=text)
-    docs.sparkSession.sparkContext.addFile(lexicon)
-
-    def encode_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        transducer = Lexicon.memory_map(SparkFiles.get(basename(lexicon)))
-        for chunk in chunks:
-            distinct, occurrences = _distinct_words(vocabulary, chunk["text"])
-            ids = _encode_words(vocabulary, transducer, _bytes_of(distinct)).take(occurrences.values)
-            yield Ragged(ids.values, ids.offsets[occurrences.offsets]).to_arrow(), chunk[ROW]
-
-    return _replace_column(docs, text, "text", encode_chunks, "ids array<int>")
+    encoder = _encoder(docs, vocabulary, lexicon, text)
+    return _replace_column(docs, text, lambda texts: [encoder(texts)], "ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
@@ -80,30 +69,53 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
     Null and unknown ids are skipped, and a null list gives the empty text. All rows and other columns
     stay, but a column named `decoded` is replaced.
     """
+    decoder = _decoder(vocabulary)
+    return _replace_column(encoded, ids, lambda lists: [decoder(lists)], "decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None, text: str = "text") -> DataFrame:
+    """Replace the text by the `ids` of `encode` and their `decoded` text, in one Python worker instead of two."""
+    encoder, decoder = _encoder(docs, vocabulary, lexicon, text), _decoder(vocabulary)
+    return _replace_column(docs, text, lambda texts: [ids := encoder(texts), decoder(ids)], "ids array<int>, decoded string")
+
+
+def _encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None, text: str) -> Callable[[pa.Array], pa.Array]:
+    lexicon = lexicon or compile_lexicon(docs, vocabulary, text=text)
+    docs.sparkSession.sparkContext.addFile(lexicon)
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        transducer = Lexicon.memory_map(SparkFiles.get(basename(lexicon)))
+        distinct, occurrences = _distinct_words(vocabulary, texts)
+        ids = _encode_words(vocabulary, transducer, _bytes_of(distinct)).take(occurrences.values)
+        return Ragged(ids.values, ids.offsets[occurrences.offsets]).to_arrow()
+
+    return encode_texts
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
     byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
     separator = b"" if vocabulary.decodes_bytes else b" "
     spellings = pa.array(
-        bytes(map(byte_of.get, token)) if vocabulary.decodes_bytes and token not in vocabulary.special else token.encode()
+        token.encode() if separator or token in vocabulary.special else bytes(map(byte_of.get, token))
         for token in vocabulary.tokens
     )
 
-    def decode_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in chunks:
-            lengths = chunk["ids"].value_lengths().fill_null(0).to_numpy()
-            lists = Ragged(chunk["ids"].flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
-            lists = lists.where((lists.values >= 0) & (lists.values < len(spellings)))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spellings.take(lists.values)), separator)
-            yield [text.decode(errors="replace") for text in joined.to_pylist()], chunk[ROW]
+    def decode_lists(lists: pa.Array) -> list[str]:
+        ids = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        ids = ids.where((ids.values >= 0) & (ids.values < len(spellings)))
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), separator)
+        return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    return _replace_column(encoded, ids, "ids", decode_chunks, "decoded string")
+    return decode_lists
 
 
-def _replace_column(df: DataFrame, column: str, alias: str, kernel, result: str) -> DataFrame:
-    """Hand `column` to the kernel and take `result` back in its place, one chunk at a time."""
-    rows = pack(df, **{alias: F.col(column)})
-    rows = rows.withColumn(ROW, F.col(ROW).withField(column, F.lit(False)))
-    schema = StructType.fromDDL(result).add(rows.schema[ROW])
-    return unpack(map_chunks(rows, kernel, schema), schema.names[:1]).drop(*{column} - {schema.names[0]})
+def _replace_column(df: DataFrame, column: str, kernel: Callable[[pa.Array], Sequence], results: str) -> DataFrame:
+    """Replace `column` by the kernel's `results`. They outweigh their input, so they leave Python chunk by chunk."""
+    rows = pack(df, source=F.col(column)).withColumn(ROW, F.col(ROW).withField(column, F.lit(False)))
+    fields = StructType.fromDDL(results)
+    schema = StructType([*fields, rows.schema[ROW]])
+    mapped = map_chunks(rows, lambda chunks: ([*kernel(chunk["source"]), chunk[ROW]] for chunk in chunks), schema)
+    return unpack(mapped, fields.names).drop(*{column} - {*fields.names})
 
 
 def _distinct_words(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, Ragged]:

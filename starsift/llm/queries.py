@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.bpe import decode, encode
+from starsift.llm.bpe import round_trip
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.licenses import scan_licenses
@@ -96,11 +96,12 @@ def token_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Columns: doc_id, n_tokens, ids_sha256 (of the ids joined by blanks), decoded_sha256.
     """
-    vocabulary = word_vocabulary()
-    encoded = encode(_documents(spark, warehouse), vocabulary).selectExpr(
-        "*", "bigint(size(ids)) as n_tokens", "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256"
+    return round_trip(_documents(spark, warehouse), word_vocabulary()).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) as n_tokens",
+        "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
     )
-    return decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
