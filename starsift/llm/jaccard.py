@@ -278,8 +278,11 @@ def _prefix_candidates(corpus: _Corpus, sets: DataFrame) -> DataFrame:
     """a, b, star_a and star_b, for all nodes of different stars that the prefix filter cannot tell apart.
 
     The first shingle that two linked nodes have in common is in both prefixes, and their overlap is at
-    most what remains of either set from there on. Each shingle's largest star stands on one side of
-    the join only, so its members never meet each other.
+    most what remains of either set from there on. Two kinds of pairs do not even meet in the join:
+
+    - Members of a shingle's largest star, which stands on one side only.
+    - Nodes of which neither is *close*, with enough left to link with a set of its own size. The smaller of
+      two linked sets always is. This spares the many pages that are mostly one template.
     """
     prefix = F.slice("shared", 1, (F.col("n_shared") - _least_overlap(corpus.threshold) + 1).cast("int"))
     postings = sets.select("node", "star", "n", "n_shared", F.posexplode(prefix).alias("place", "shingle"))
@@ -290,13 +293,16 @@ def _prefix_candidates(corpus: _Corpus, sets: DataFrame) -> DataFrame:
     )
     contested = materialize_as_table(lookup_join(postings, per_shingle.where("stars > 1"), ["shingle"]))
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        columns = (f"{column} as {column}_{name}" for column in ("star", "n", "rest"))
-        return rows.selectExpr("shingle", f"node as {name}", *columns, f"star = largest as in_largest_{name}")
+    def side(name: str, rows: DataFrame, if_close: list[int], if_not: list[int]) -> DataFrame:
+        is_close = _reaches(corpus.threshold, F.col("rest"), 2 * F.col("n"))
+        rows = rows.withColumn("lane", F.explode(F.when(is_close, F.lit(if_close)).otherwise(F.lit(if_not))))
+        columns = (f"{column} as {column}_{name}" for column in ("star", "n", "rest", "largest"))
+        return rows.selectExpr("shingle ^ lane as meeting", f"node as {name}", *columns)
 
-    pairs = tiled_join(side("a", contested.where("star != largest")), side("b", contested), "shingle")
+    others = contested.where("star != largest")
+    pairs = tiled_join(side("a", others, [0], [1]), side("b", contested, [0, 1], [0]), "meeting")
     may_link = _reaches(corpus.threshold, F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"))
-    pairs = pairs.where(F.expr("in_largest_b or star_a < star_b") & may_link)
+    pairs = pairs.where(F.expr("star_b = largest_b or star_a < star_b") & may_link)
     return pairs.selectExpr(
         "least(a, b) as a",
         "greatest(a, b) as b",

@@ -81,6 +81,18 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 4 * len(texts)
 
 
+def test_pages_that_are_mostly_one_template_never_meet(spark, monkeypatch):
+    met, join = [], jaccard.tiled_join
+
+    def counting(*arguments):
+        met.append((pairs := join(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "tiled_join", counting)
+    pages = [prose(1, 174) + [f"own{page}x{place}" for place in range(30)] for page in range(500)]
+    assert jaccard_links(documents(spark, pages)).links.isEmpty() and met == [0]
+
+
 def test_sets_whose_digests_clash_stay_apart(spark):
     rows = [(1, 0, 7, 70, 3), (2, 0, 7, 71, 3), (3, 0, 7, 70, 3), (4, 0, 8, 80, 3)]
     members, clashes = jaccard._without_clashes(table(spark, rows, "doc_id long, text_hash long, node long, spare long, n long"))
