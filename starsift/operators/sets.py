@@ -50,10 +50,11 @@ def overlaps(members: DataFrame) -> DataFrame:
     by_label = regions.select(F.explode("labels").alias("label"), "n")
     sizes = by_label.groupBy("label").agg(F.sum("n").alias("size"))
 
-    # An empty region inside every set gives disjoint sets their rows too.
+    # An empty region inside every set gives disjoint sets their rows too. All tasks share the spelling out.
     shared = (
         regions.union(by_label.agg(labels, F.lit(0)))
         .withColumn("left_label", F.explode("labels"))
+        .hint("rebalance")
         .withColumn("right_label", F.explode("labels"))
         .where(F.col("left_label") != F.col("right_label"))
         .groupBy("left_label", "right_label")

@@ -7,6 +7,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from starsift.operators.ranking import number_rows, top_k
 from starsift.operators.relational import Keys, select_keys
 from starsift.workspace import materialize, size_of
 
-# Targets are compared in blocks of this many cells, which bounds each broadcast at 8 MB.
+# Targets are compared one block of this many cells at a time, so at most 8 MB are ever broadcast.
 BLOCK_CELLS = 1_000_000
 _MAX_WORDS = 100_000
 
@@ -41,17 +42,19 @@ def text_neighbors(features: DataFrame, key: str, targets: Keys, k: int = 10) ->
         numbered, count = number_rows(wanted, [key]), math.ceil(size_of(wanted).rows / per_block)
         blocks = [numbered.where(F.col("position") % count == block) for block in range(count)]
 
-    candidates = reduce(DataFrame.union, (_nearest(vectors, key, block.toArrow(), idf, k) for block in blocks))
-    related = candidates.where("target != neighbor").where(rounded("sim") > 0)
-    best = top_k(related, [rounded("sim").desc(), "neighbor"], k, by=["target"])
-    return best.select("target", "rank", "neighbor", "sim")
+    lists = []
+    for block in map(DataFrame.toArrow, blocks):
+        shared = vectors.sparkSession.sparkContext.broadcast(
+            (block[key].combine_chunks(), _unit_vectors(block["entries"].combine_chunks(), idf))
+        )
+        related = _nearest(vectors, key, shared, idf, k).where("target != neighbor").where(rounded("sim") > 0)
+        lists.append(materialize(top_k(related, [rounded("sim").desc(), "neighbor"], k, by=["target"])))
+        shared.destroy()
+    return reduce(DataFrame.union, lists).select("target", "rank", "neighbor", "sim")
 
 
-def _nearest(vectors: DataFrame, key: str, targets: pa.Table, idf: pa.Table, k: int) -> DataFrame:
-    """From each slice of `vectors`, those that could be among a target's best `k` besides itself."""
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (targets[key].combine_chunks(), _unit_vectors(targets["entries"].combine_chunks(), idf))
-    )
+def _nearest(vectors: DataFrame, key: str, shared: Broadcast, idf: pa.Table, k: int) -> DataFrame:
+    """From each slice of `vectors`, those that could be among the best `k` of a `shared` target besides itself."""
     rows_per_slice = BLOCK_CELLS // max(idf.num_rows, 1000)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
