@@ -39,8 +39,9 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 10
             distinct, occurrences = _distinct_words(vocabulary, chunk.column(0))
             yield distinct, np.bincount(occurrences.values, minlength=len(distinct))
 
-    partial = map_chunks(docs.select(text), count, "word string, n long").where(F.octet_length("word") <= SHORT_WORD_BYTES)
-    with temporary_table(partial.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
+    partial = map_chunks(docs.select(text), count, "word string, n long")
+    short = partial.where(F.octet_length("word") <= SHORT_WORD_BYTES)
+    with temporary_table(short.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
         words = most_frequent(counts, max_words)["word"].to_pylist()
     ids = vocabulary.merge(_bytes_of(pa.array(words, pa.string())))
     entries = dict(zip(map(str.encode, words), ids.to_arrow().to_pylist()))
@@ -56,7 +57,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None,
 
     `lexicon` is a path from `compile_lexicon` for the same vocabulary; without it, one is compiled from
     `docs`. Special tokens in a text get their ids. Nothing is truncated, and a null or empty text has
-    no ids. All rows and other columns stay, but a column named `ids` is replaced.
+    no ids. All rows stay, repeated ones too, and all other columns but one named `ids`. An empty table
+    stays empty.
     """
     encoder = _encoder(docs, vocabulary, lexicon, text)
     return _replace_column(docs, text, lambda texts: [encoder(texts)], "ids array<int>")
@@ -76,7 +78,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None, text: str = "text") -> DataFrame:
     """Replace the text by the `ids` of `encode` and their `decoded` text, in one Python worker instead of two."""
     encoder, decoder = _encoder(docs, vocabulary, lexicon, text), _decoder(vocabulary)
-    return _replace_column(docs, text, lambda texts: [ids := encoder(texts), decoder(ids)], "ids array<int>, decoded string")
+    return _replace_column(
+        docs, text, lambda texts: [ids := encoder(texts), decoder(ids)], "ids array<int>, decoded string"
+    )
 
 
 def _encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None, text: str) -> Callable[[pa.Array], pa.Array]:
@@ -101,7 +105,8 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
     )
 
     def decode_lists(lists: pa.Array) -> list[str]:
-        ids = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        ids = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
         ids = ids.where((ids.values >= 0) & (ids.values < len(spellings)))
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]

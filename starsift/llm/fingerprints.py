@@ -23,7 +23,10 @@ _WORD_BITS = 32
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", bins: int = 256, bits: int = 4, width: int = 5) -> DataFrame:
-    """Add each row's `fingerprint`, replacing a column of that name. All rows and other columns stay."""
+    """Add each row's `fingerprint`, replacing a column of that name.
+
+    All rows stay, repeated ones too, and other columns are not looked at. An empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint(text, bins, bits, width))
 
 

@@ -35,7 +35,8 @@ class Lexicon(NamedTuple):
             """The state that reads these words from `depth` on, and the ids that are written before it."""
             branches = []
             for label, branch in groupby(words, lambda entry: entry[0][depth] if depth < len(entry[0]) else _END):
-                branches.append((label, *((0, next(branch)[1]) if label == _END else state_for(list(branch), depth + 1))))
+                target, ids = (0, next(branch)[1]) if label == _END else state_for(list(branch), depth + 1)
+                branches.append((label, target, ids))
             certain = commonprefix([ids for _, _, ids in branches]) if depth else ()
             arcs = tuple((label, target, ids[len(certain) :]) for label, target, ids in branches)
             return states.setdefault(arcs, len(states)), certain
@@ -43,11 +44,11 @@ class Lexicon(NamedTuple):
         start, _ = state_for(sorted((word, tuple(ids)) for word, ids in entries), 0)
         arcs = [(start - state, *arc) for own, state in states.items() for arc in own]
         keys = np.array([state << _LABEL_BITS | label for state, label, _, _ in arcs], np.int64)
-        written = [ids for *_, ids in arcs]
+        written = np.array([id for *_, ids in arcs for id in ids], np.int32)
         return cls(
             KeyMap.of(mix(keys), np.arange(len(arcs))),
             np.array([start - target for _, _, target, _ in arcs], np.int64),
-            Ragged(np.array([id for ids in written for id in ids], np.int32), offsets_of([len(ids) for ids in written])),
+            Ragged(written, offsets_of([len(ids) for *_, ids in arcs])),
         )
 
     def to_bytes(self) -> bytes:

@@ -23,6 +23,7 @@ _GNU = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
+_GNU_NOTICE = "under the terms of the {} as published by the Free Software Foundation, either version {}"
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -61,10 +62,7 @@ TEMPLATES = (
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     *(Template(id, f"under the {name}, version {version}") for id, (name, version) in _GNU.items()),
-    *(
-        Template(id, f"under the terms of the {name} as published by the Free Software Foundation, either version {version}")
-        for id, (name, version) in _GNU.items()
-    ),
+    *(Template(id, _GNU_NOTICE.format(name, version)) for id, (name, version) in _GNU.items()),
     *(Template(f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *(Template(f"CC-{terms}-4.0", f"Creative Commons {name} 4.0") for terms, name in _CREATIVE_COMMONS.items()),
 )

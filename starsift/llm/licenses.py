@@ -56,7 +56,7 @@ def scan_licenses(
 
     Null and empty texts have no licence. Rows with the same id, null included, are parts of one document
     and get the same result. Other columns are ignored. Templates are indexed in blocks of
-    `MAX_INDEX_WORDS`, each for one scan, and need at least three words.
+    `MAX_INDEX_WORDS`, each for one scan, and need at least three words. An empty table gives an empty result.
     """
     if not (0.5 < containment <= 1 and 0 < recall < 1 and templates):
         raise ValueError("there must be a template, a containment in (0.5, 1] and a recall in (0, 1)")
@@ -114,7 +114,9 @@ def _matches(texts: DataFrame, block: list[tuple[int, Template]], containment: f
     """doc_id, template, license, first_word, length and containment, for each verified collision."""
     templates, bands = _template_table(texts.sparkSession, block, containment, recall)
     own_windows = templates.withColumn("start", F.expr("explode(sequence(0, size(shingles) - width))"))
-    index = _with_bands(own_windows).groupBy("band", "template", F.expr("start div 8")).agg(F.min("start").alias("place"))
+    # Neighbouring windows often share a band, and one of them is enough to place the template.
+    vicinity = F.expr("start div width")
+    index = _with_bands(own_windows).groupBy("band", "template", vicinity).agg(F.min("start").alias("place"))
     wording = templates.selectExpr("template", "license", "size(shingles) + 1 as length", "shingles as wording")
     wording = wording.withColumn("wanted", F.array_distinct("wording"))
 
@@ -167,7 +169,9 @@ def _with_bands(windows: DataFrame) -> DataFrame:
 
     A band hashes each shingle once, and its rows order the shingles by separate bits of that hash.
     """
-    members = {f"member_{place}": F.expr(f"get(shingles, start + least({place}, width - 1))") for place in range(WIDE.width)}
+    members = {
+        f"member_{place}": F.expr(f"get(shingles, start + least({place}, width - 1))") for place in range(WIDE.width)
+    }
     numbered = windows.withColumns(members).withColumn("band_no", F.explode("bands"))
     hashed = numbered.withColumns({name: F.xxhash64(F.col(name).bitwiseXOR(F.col("band_no"))) for name in members})
     shifts = (row * (64 // ROWS_PER_BAND) for row in range(ROWS_PER_BAND))

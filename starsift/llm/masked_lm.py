@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 A small network predicts each token from the tokens on both sides of it, and a document's score is the
-sum of these conditional log-probabilities. Text unlike the corpus, such as junk or shuffled words,
-scores low per token.
+sum of these conditional log-probabilities. Both ends of the scale deserve a look: garbled or foreign
+text is hard to predict, and repetitive junk much easier than prose.
 
 The prediction has two factors, so that its cost does not depend on the vocabulary:
 P(token | neighbours) = P(class | neighbours) * P(token | class). The network gives the first, over
@@ -108,8 +108,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     """Add n_tokens, pseudo_log_likelihood (natural, summed over all tokens) and pseudo_perplexity.
 
     A null or empty text has no tokens, a likelihood of 0 and a null perplexity. Tokens that the model
-    never saw get a small share of the rarest class. All rows stay, and input columns of those three
-    names are replaced.
+    never saw get a small share of the rarest class. All rows stay, repeated ones too, and input columns of
+    those three names are replaced. An empty table stays empty.
     """
 
     def score(texts: pa.Array) -> list:
@@ -123,7 +123,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
         sums, sizes = entries.holding(log_p).sums(), entries.sizes
         return [sizes, sums, pa.array(np.exp(-sums / np.maximum(sizes, 1)), mask=sizes == 0)]
 
-    return with_fields(docs, per_text(text, score, "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"))
+    schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
+    return with_fields(docs, per_text(text, score, schema))
 
 
 def gradient(network: Network, windows: np.ndarray, classes: np.ndarray) -> Network:
@@ -166,7 +167,8 @@ def _count_tokens(texts: DataFrame, max_tokens: int, buckets: int) -> tuple[Toke
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
-            yield np.unique(split_words(chunk["text"], WITH_PUNCTUATION).hashes().values.view(np.int64), return_counts=True)
+            hashes = split_words(chunk["text"], WITH_PUNCTUATION).hashes()
+            yield np.unique(hashes.values.view(np.int64), return_counts=True)
 
     counted = map_chunks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     with temporary_table(counted) as counts:
@@ -184,9 +186,11 @@ def _count_tokens(texts: DataFrame, max_tokens: int, buckets: int) -> tuple[Toke
     symbol = (1 + token_class).astype(np.int16)
     symbol[buckets : buckets + EMBEDDED_TOKENS] = 1 + CLASSES + np.arange(min(len(own), EMBEDDED_TOKENS))
     entries = KeyMap.of(frequent, buckets + np.arange(len(own)))
+    tokens = Tokens(entries, buckets, symbol, token_class.astype(np.int8), log_share)
 
+    # For the class itself, all those unseen tokens together count as one occurrence.
     class_size[-1] -= buckets - 1
-    return Tokens(entries, buckets, symbol, token_class.astype(np.int8), log_share), np.log(class_size / class_size.sum())
+    return tokens, np.log(class_size / class_size.sum())
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:

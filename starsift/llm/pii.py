@@ -58,8 +58,8 @@ def find_pii(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     Positions count code points, without the end. Spans are ordered by kind, as in `KINDS`, then by start.
     The tagger's spans are added where they hold a valid value and touch no standard span.
 
-    A text's spans depend on nothing but itself, and null has none. All rows stay, and an input column
-    named `pii` is replaced.
+    A text's spans depend on nothing but itself, however long it is, and null has none. All rows stay,
+    repeated ones too, and an input column named `pii` is replaced. An empty table stays empty.
     """
 
     def find(texts: pa.Array) -> Sequence:

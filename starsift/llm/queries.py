@@ -135,7 +135,9 @@ def document_shards(spark: SparkSession, warehouse: str) -> DataFrame:
         text_digest("text").alias("digest"),
     )
     placed = minimax_shards(sized, SHARDS, group="digest", size="size", order="doc_id")
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+    )
 
 
 def toxicity_model(docs: DataFrame, warehouse: str) -> ToxicityModel:

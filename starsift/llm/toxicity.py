@@ -89,8 +89,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `log_ratio`, the evidence per word, and `score`, the probability that the text is toxic.
 
-    Only the text counts, and all of it. Null scores like the empty text. Every row stays, and input
-    columns of those two names are replaced.
+    Only the text counts, and all of it. Null scores like the empty text. Every row stays, repeated ones
+    too, and input columns of those two names are replaced. An empty table stays empty.
     """
     scored = docs.withColumn("log_ratio", _log_ratio(text, model))
     return scored.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept)))
@@ -173,7 +173,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]
     histogram = rounded.groupBy("evidence", "label").count().orderBy("evidence", "label").toArrow()
     evidence, labels, weights = (column.to_numpy() for column in histogram.columns)
     targets = np.where(labels == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
-    medians = [np.quantile(evidence, 0.5, weights=weights * (labels == label), method="inverted_cdf") for label in (0, 1)]
+    medians = [
+        np.quantile(evidence, 0.5, weights=weights * (labels == label), method="inverted_cdf") for label in (0, 1)
+    ]
     design, curve = np.column_stack([evidence.clip(*sorted(medians)), np.ones(len(evidence))]), np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
         fitted = (1 + np.tanh(design @ curve / 2)) / 2

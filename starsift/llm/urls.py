@@ -80,7 +80,8 @@ def filter_urls(
 
     `rule` names the longest site rule that fits, as host and path, and its verdict holds. Otherwise the
     most confident mined rule decides, and otherwise `default`. Among equals, block comes before allow.
-    All rows stay, repeated ones too, and input columns of those six names are replaced.
+    All rows stay, repeated ones too, and input columns of those six names are replaced. An empty table
+    stays empty.
     """
     rows = pack(pages, host=url_host(url), path=_url_part(url, 2), basket=F.array_join(url_tokens(url), " "))
     baskets = materialize(rows.groupBy("basket").agg(group_size()))

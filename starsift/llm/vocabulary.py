@@ -1,4 +1,8 @@
-"""A trained byte-pair vocabulary: how it cuts texts into words, and how it merges a word's bytes."""
+"""A trained byte-pair vocabulary: how it cuts texts into words, and how it merges a word's bytes.
+
+Character classes and normalization follow the Unicode versions of Python and `regex`. Results can differ
+from those of the `tokenizers` library on the few code points that only one of the two knows.
+"""
 
 import heapq
 import json

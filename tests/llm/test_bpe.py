@@ -27,9 +27,12 @@ def hard_texts():
     return [*ODD_TEXTS, *noise, " ".join(prose(0, 20_000)), "".join(prose(1, 3000)), "=" * 1001]
 
 
-@pytest.mark.parametrize("name, max_words", [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500)])
+@pytest.mark.parametrize(
+    "name, max_words", [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500)]
+)
 def test_ids_and_decoded_texts_equal_the_tokenizers_library(spark, name, max_words):
-    vocabulary, library, texts = Vocabulary.load(vocabulary_path(name)), Tokenizer.from_file(vocabulary_path(name)), hard_texts()
+    vocabulary, library = Vocabulary.load(vocabulary_path(name)), Tokenizer.from_file(vocabulary_path(name))
+    texts = hard_texts()
     docs = documents(spark, texts)
     encoded = encode(docs, vocabulary, compile_lexicon(docs, vocabulary, max_words))
     rows = decode(encoded.selectExpr("*", "ids as kept"), vocabulary).collect()
@@ -47,7 +50,9 @@ def test_the_lexicon_shares_endings_and_survives_its_file(tmp_path):
     assert len(lexicon.targets) == len("tw" + "alk" + "ing" + "ed") + 2
 
     words = [*entries, b"tal", b"talks", b"x", b"walkingg"]
-    known, ids = lexicon.look_up(Ragged(np.frombuffer(b"".join(words), np.uint8), offsets_of([len(word) for word in words])))
+    known, ids = lexicon.look_up(
+        Ragged(np.frombuffer(b"".join(words), np.uint8), offsets_of([len(word) for word in words]))
+    )
     assert known.tolist() == [word in entries for word in words]
     assert ids.to_arrow().to_pylist() == list(entries.values())
 

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents
 def test_likeness_estimates_jaccard_without_bias_with_and_without_empty_bins(spark, bits, shingles):
     texts = [prose(seed, shingles * 4 // 3 + 4) for seed in range(60)]
     pairs = [(" ".join(words[: shingles + 4]), " ".join(words[-shingles - 4 :])) for words in texts]
-    prints = table(spark, pairs, "a string, b string").select(*(fingerprint(side, bits=bits).alias(side) for side in "ab"))
+    prints = table(spark, pairs, "a string, b string").select(
+        *(fingerprint(side, bits=bits).alias(side) for side in "ab")
+    )
     estimates = np.array(prints.select(likeness("a", "b", bits)).collect())
     assert estimates.mean() == pytest.approx(0.5, abs=0.025) and estimates.std() < 0.08
 

@@ -95,7 +95,9 @@ def test_pages_that_are_mostly_one_template_never_meet(spark, monkeypatch):
 
 def test_sets_whose_digests_clash_stay_apart(spark):
     rows = [(1, 0, 7, 70, 3), (2, 0, 7, 71, 3), (3, 0, 7, 70, 3), (4, 0, 8, 80, 3)]
-    members, clashes = jaccard._without_clashes(table(spark, rows, "doc_id long, text_hash long, node long, spare long, n long"))
+    members, clashes = jaccard._without_clashes(
+        table(spark, rows, "doc_id long, text_hash long, node long, spare long, n long")
+    )
     assert clashes == [7]
     assert_rows(members.select("doc_id", "node"), [(1, 70), (2, 71), (3, 70), (4, 8)])
 

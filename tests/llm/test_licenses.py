@@ -12,7 +12,9 @@ from tests.support import assert_rows, plan_of
 def test_every_template_is_found_at_its_place_and_told_from_its_relatives(spark):
     texts = [prose(at, at) + [template.text.upper()] + prose(at, at % 3) for at, template in enumerate(TEMPLATES)]
     found = scan_licenses(documents(spark, texts))
-    assert_rows(found.selectExpr("doc_id", "inline(matches)"), [(at, at, one.license, 1.0) for at, one in enumerate(TEMPLATES)])
+    assert_rows(
+        found.selectExpr("doc_id", "inline(matches)"), [(at, at, one.license, 1.0) for at, one in enumerate(TEMPLATES)]
+    )
     assert "Python" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
@@ -30,8 +32,12 @@ def test_edited_wording_matches_exactly_when_brute_force_says_so(spark, monkeypa
         for at, text in enumerate(texts)
         for number, pairs in enumerate(wanted)
     )
-    found = scan_licenses(documents(spark, texts), [Template(str(at), " ".join(words)) for at, words in enumerate(wordings)])
-    assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("first_word"), [one for one in shares if one[2] >= 0.8])
+    found = scan_licenses(
+        documents(spark, texts), [Template(str(at), " ".join(words)) for at, words in enumerate(wordings)]
+    )
+    assert_rows(
+        found.selectExpr("doc_id", "inline(matches)").drop("first_word"), [one for one in shares if one[2] >= 0.8]
+    )
 
 
 def test_band_settings_reach_the_wanted_collision_probability():
@@ -49,7 +55,9 @@ def test_odd_rows_long_texts_and_scattered_wording(spark):
     ]
     assert_rows(
         scan_licenses(with_clashing_columns(table(spark, rows))).drop("matches"),
-        [(9, [])] * len(ODD_TEXTS) + [(1, []), (2, ["LicenseRef-All-Rights-Reserved", "MIT"])] + [(None, ["CC-BY-NC-4.0"])] * 2,
+        [(9, [])] * len(ODD_TEXTS)
+        + [(1, []), (2, ["LicenseRef-All-Rights-Reserved", "MIT"])]
+        + [(None, ["CC-BY-NC-4.0"])] * 2,
     )
 
 

@@ -40,7 +40,8 @@ def model(spark):
 def test_held_out_text_scores_near_its_entropy_and_far_above_its_shuffle(spark, model):
     fresh = sentences(-1)
     texts = [fresh, random.Random(0).sample(fresh, len(fresh)), ["unseen", "words"] * 9]
-    natural, shuffled, unseen = (row.pseudo_perplexity for row in score_documents(documents(spark, texts), model).sort("doc_id").collect())
+    scored = score_documents(documents(spark, texts), model).sort("doc_id").collect()
+    natural, shuffled, unseen = (row.pseudo_perplexity for row in scored)
     assert natural < 1.1 * np.prod([len(choices) for choices in GRAMMAR]) ** (1 / len(GRAMMAR))
     assert 5 * natural < shuffled < unseen
 
@@ -76,7 +77,9 @@ def test_the_gradient_matches_finite_differences(model):
 
 def test_odd_rows_and_an_empty_corpus(spark):
     blank = fit_masked_model(documents(spark, []), parts=1)
-    docs = with_clashing_columns(table(spark, [(None, text) for text in ODD_TEXTS] * 2)).selectExpr("*", "'old' as n_tokens")
+    docs = with_clashing_columns(table(spark, [(None, text) for text in ODD_TEXTS] * 2)).selectExpr(
+        "*", "'old' as n_tokens"
+    )
     scored = score_documents(docs, blank)
     assert_clashing_columns_kept(scored)
     for row in scored.collect():

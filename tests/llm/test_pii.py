@@ -19,7 +19,9 @@ from tests.support import assert_rows
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return fit_pii_tagger(labelled_passages(documents(spark, [prose(seed, 80) for seed in range(100)] + ODD_TEXTS), 100))
+    return fit_pii_tagger(
+        labelled_passages(documents(spark, [prose(seed, 80) for seed in range(100)] + ODD_TEXTS), 100)
+    )
 
 
 def test_standard_forms_and_their_checks():
@@ -35,7 +37,9 @@ def test_standard_forms_and_their_checks():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["a", "_", "@b.c", "@", ".", "1", "1.2.", "007", "300", " "]), max_size=14).map("".join))
+@given(
+    st.lists(st.sampled_from(["a", "_", "@b.c", "@", ".", "1", "1.2.", "007", "300", " "]), max_size=14).map("".join)
+)
 def test_the_linear_searches_find_what_the_plain_patterns_do(text):
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
     ips = (ip for ip in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if max(map(int, ip[0].split("."))) <= 255)
@@ -88,7 +92,7 @@ def test_a_span_is_found_wherever_it_meets_a_window_boundary(tagger):
 
 def test_masking_covers_the_whole_text_and_spares_lookalikes(spark, tagger):
     filler = " ".join(prose(8, 30_000))
-    text = f"{filler} kalo jo.doe@mail.example.org mika 415-555-0134 lo 4111111111111112 tu 2024-03-01 an 078-05-1120 or"
+    text = f"{filler} kalo jo.doe@example.org mika 415-555-0134 lo 4111111111111112 tu 2024-03-01 an 078-05-1120 or"
     masked = redact_pii(documents(spark, [text]), tagger).first().text
     assert masked == f"{filler} kalo [EMAIL] mika [PHONE] lo 4111111111111112 tu 2024-03-01 an [SSN] or"
 

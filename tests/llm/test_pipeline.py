@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
         current = materialize_as_table(stage(spark, current, warehouse))
         for id in removed:
             left.remove(id)
-        assert sorted((row.doc_id for row in current.select("doc_id").collect()), key=str) == sorted(left, key=str), name
+        assert Counter(row.doc_id for row in current.select("doc_id").collect()) == Counter(left), name
 
     assert_clashing_columns_kept(current)
     masked = decode(current.where("doc_id = 504"), word_vocabulary()).first()

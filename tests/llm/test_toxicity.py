@@ -23,7 +23,9 @@ def labelled_text(number):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(number, int(number % 4 == 0)) for number in range(300)] * 2 + [(None, 1), (1, None), (0, 0), (999, 1)]
-    return fit_toxicity(with_clashing_columns(documents(spark, map(labelled_text, range(300)))), table(spark, labels, LABELS))
+    return fit_toxicity(
+        with_clashing_columns(documents(spark, map(labelled_text, range(300)))), table(spark, labels, LABELS)
+    )
 
 
 def test_kneser_ney_by_hand():
@@ -43,7 +45,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 def test_an_unseen_form_backs_off_to_its_stem_and_the_end_of_a_text_counts(spark, model):
     texts = [prose(1, 30) + ["Grumpkins!", "snivveted"], prose(2, 30_000) + INSULTS * 600, prose(2, 30_000)]
-    assert [row.score > 0.5 for row in score_toxicity(documents(spark, texts), model).sort("doc_id").collect()] == [1, 1, 0]
+    scored = score_toxicity(documents(spark, texts), model).sort("doc_id").collect()
+    assert [row.score > 0.5 for row in scored] == [True, True, False]
 
 
 def test_odd_rows_score_as_clean_and_keep_their_columns(spark, model):

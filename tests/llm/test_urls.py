@@ -25,7 +25,9 @@ def labelled_urls():
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [(url, verdict) for url, (_, verdict) in labelled_urls().items()]
-    return mine_url_rules(table(spark, rows + rows[:50] + [(None, "block"), ("x://y", None)], LABELLED), min_support=0.02)
+    return mine_url_rules(
+        table(spark, rows + rows[:50] + [(None, "block"), ("x://y", None)], LABELLED), min_support=0.02
+    )
 
 
 def test_mined_rules_equal_brute_force(mined):
@@ -39,7 +41,9 @@ def test_mined_rules_equal_brute_force(mined):
     for tokens in (tokens for size in (1, 2, 3) for tokens in combinations(vocabulary, size)):
         for verdict in ("allow", "block"):
             confidence, support = rule(tokens, verdict)
-            simpler = max(rule(fewer, verdict)[0] for size in range(len(tokens)) for fewer in combinations(tokens, size))
+            simpler = max(
+                rule(fewer, verdict)[0] for size in range(len(tokens)) for fewer in combinations(tokens, size)
+            )
             if support >= 8 and confidence >= 0.9 and confidence > simpler:
                 expected.append((list(tokens), verdict, confidence, support))
     assert_rows(mined.drop("anchor"), expected)
@@ -57,7 +61,12 @@ def test_a_rule_fits_only_with_all_its_tokens(spark, mined, as_if_large):
 
 
 def test_the_longest_site_rule_overrides_the_mined_ones(spark, mined):
-    rules = [SiteRule("block", "net"), SiteRule("allow", "site.net", "/en/"), SiteRule("allow", "org"), SiteRule("block", "org")]
+    rules = [
+        SiteRule("block", "net"),
+        SiteRule("allow", "site.net", "/en/"),
+        SiteRule("allow", "org"),
+        SiteRule("block", "org"),
+    ]
     expected = [
         ("http://Malware.SITE.net/en/A?b#c", "malware.site.net", "/en/A", "site.net/en/", "allow"),
         ("http://offsite.net/en/", "offsite.net", "/en/", "net/", "block"),
@@ -68,7 +77,9 @@ def test_the_longest_site_rule_overrides_the_mined_ones(spark, mined):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashing_columns(table(spark, [row[:1] for row in expected], "url string")).selectExpr("*", "1 as host")
+    pages = with_clashing_columns(table(spark, [row[:1] for row in expected], "url string")).selectExpr(
+        "*", "1 as host"
+    )
     judged = filter_urls(pages, mined, rules)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert_clashing_columns_kept(judged)
