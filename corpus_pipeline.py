@@ -8,6 +8,8 @@ Null, empty and very long texts pass through every stage, as do null ids and any
 text without words is never a duplicate or contaminated. An empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starsift.llm.jaccard import drop_near_duplicates
 from starsift.llm.pii import redact_pii
 from starsift.llm.queries import corpus_tagger, read_table, toxicity_model, word_vocabulary
 from starsift.llm.toxicity import drop_toxic
+from starsift.session import start_session
 from starsift.workspace import materialize_as_table
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("warehouse", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(start_session("corpus-pipeline"), arguments.warehouse).write.parquet(arguments.output)
