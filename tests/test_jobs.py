@@ -148,7 +148,8 @@ def test_an_export_never_replaces_other_files(matrix, tmp_path):
 def test_command_line_passes_on_the_model_settings(spark, tmp_path):
     lines = [review_line(user=str(stars), rating=stars, text="good " * stars + "bad") for stars in (1, 2, 5, 5)]
     reviews = deliver(tmp_path / "in", 1, lines)
-    main(["recommend", reviews, "--targets", "p", "--min-raters", "3", "--min-products", "1", "--output", f"{tmp_path}/a"])
+    support = ["--min-raters", "3", "--min-products", "1"]
+    main(["recommend", reviews, "--targets", "p", *support, "--output", f"{tmp_path}/a"])
     main(["associate", reviews, "--words", "1", "--output", f"{tmp_path}/b"])
     assert pq.read_table(tmp_path / "a").num_rows == 3
     assert pq.read_table(tmp_path / "b")["word"].to_pylist() == ["good"]
