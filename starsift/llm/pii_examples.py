@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import map_chunks
+from starsift.llm.bounded import among_lowest
 from starsift.llm.pii_patterns import KINDS, Span, luhn_sum, standard_spans
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -20,7 +21,9 @@ FORMS = {
         "~ [at] ~ [dot] com", "~.~(at)~.org", "~[at]~.~",
     ],
     "ip": ["%.%.%.%", "%.%.%.%", "2001:&:&:&:&:&:&:&", "2001:&:&::&:&"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"],
+    "card": [
+        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"
+    ],
     "phone": [
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####",
         "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0###/#######",
@@ -45,8 +48,11 @@ def labelled_passages(docs: DataFrame, passages: int = 1000, examples: int = 400
     form that stand there already are left out. Null and empty texts give no passage.
     """
     hashed = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("seed")).where("text != ''")
+    different = hashed.agg(F.approx_count_distinct("seed")).first()[0]
     place = f"int(pmod(seed, greatest(length(text) - {_PASSAGE_CHARS}, 1))) + 1"
-    picked = hashed.selectExpr(f"substr(text, {place}, {_PASSAGE_CHARS}) as text", "seed").orderBy("seed").limit(passages)
+    likely = hashed.where(among_lowest(F.col("seed"), passages, different))
+    picked = likely.selectExpr(f"substr(text, {place}, {_PASSAGE_CHARS}) as text", "seed").distinct()
+    picked = picked.orderBy("seed").limit(passages)
     repeats = -(-examples // passages)
 
     def label(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -66,7 +72,9 @@ def labelled_example(words: Sequence[str], chance: random.Random, values: int =
     text, spans = "", []
     for _ in range(values):
         first = chance.randrange(len(words))
-        text += " ".join(words[first : first + chance.randint(1, 7)]) + chance.choice([" "] * 6 + ["\n", ": ", " <", ". "])
+        text += " ".join(words[first : first + chance.randint(1, 7)]) + chance.choice(
+            [" "] * 6 + ["\n", ": ", " <", ". "]
+        )
         kind = chance.choice([*KINDS, "email", "phone", None, None, None, None, None])
         value = _invented(chance.choice(FORMS.get(kind, LOOKALIKES)), chance)
         if kind == "card":
