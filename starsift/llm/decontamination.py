@@ -13,7 +13,6 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z l
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +24,14 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import once
 from starsift.llm.arrays import Ragged
 from starsift.llm.batches import map_chunks, per_text
-from starsift.llm.rows import pack, text_digest, unpack
+from starsift.llm.bloom import bloom_filter, may_contain, screen
+from starsift.llm.rows import ROW, pack, text_digest, unpack
 from starsift.llm.words import LETTERS_AND_DIGITS, shingle_hashes, split_words
 from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join
-from starsift.workspace import materialize, materialize_as_table, size_of
+from starsift.workspace import materialize, materialize_as_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
-MAX_FILTER_CELLS = 1 << 22
-
-# A shingle sets four bits in one 64-bit cell of the Bloom filter; these bits of its hash name them.
-_FILTER_SHIFTS = (32, 38, 44, 50)
 
 
 def find_contamination(
@@ -73,8 +69,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
     _, findings = _search(docs.select(F.lit(0), F.col(text)), benchmark, window, containment)
-    judged = lookup_join(pack(docs, digest=text_digest(text)), findings, ["digest"], "left")
-    return unpack(judged.where("n_hit is null"))
+    findings = materialize(findings.select("digest", "n_hit", GROUP_SIZE))
+    clean, suspects = screen(pack(docs, digest=text_digest(text)), materialize(findings.where("n_hit > 0")), ["digest"])
+    cleared = lookup_join(suspects, findings, ["digest"], "left").where("n_hit is null")
+    return unpack(clean.select(ROW).union(cleared.select(ROW)))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, containment: float) -> tuple[DataFrame, DataFrame]:
@@ -88,13 +86,13 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, containment: flo
     shingles = materialize(_window_shingles(benchmark, window, containment))
     widths = [row.width for row in shingles.select("width").distinct().collect()] or [SHINGLE_WORDS]
 
-    frequencies = _corpus_frequencies(docs, _bloom_filter(shingles), widths)
+    frequencies = _corpus_frequencies(docs, bloom_filter(shingles, F.col("shingle")), widths)
     by_rarity = Window.partitionBy("item_id", "words").orderBy(F.asc_nulls_first("frequency"), "place")
     ranked = lookup_join(shingles, frequencies, ["shingle"], "left").withColumn("rank", F.row_number().over(by_rarity))
     # A prefix shingle that the corpus lacks can match nothing.
     prefixes = materialize(ranked.where("rank <= n_shingles - needed + 1 and frequency > 0").drop("rank", "frequency"))
 
-    scan = _probes("text", _bloom_filter(prefixes), widths, window)
+    scan = _probes("text", bloom_filter(prefixes, F.col("shingle")), widths, window)
     scanned = docs.select("doc_id", text_digest("text").alias("digest"), scan.alias("scan"))
     scanned = materialize_as_table(scanned.select("doc_id", "digest", "scan.*"))
     texts = scanned.where("size(probes) > 0").drop("doc_id").dropDuplicates(["digest"])
@@ -182,23 +180,12 @@ def _summarize(occurrences: DataFrame) -> DataFrame:
     return per_text.selectExpr("digest", "size(hits) as n_hit", f"{spans} as spans", "item_ids")
 
 
-def _bloom_filter(shingles: DataFrame) -> Broadcast:
-    """A filter of the `shingle` column, in at most `MAX_FILTER_CELLS` cells. Overfilling it only costs time."""
-    cells = min(1 << (16 * size_of(shingles).rows).bit_length(), MAX_FILTER_CELLS)
-    mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = shingles.groupBy(F.expr(f"shingle & {cells - 1}")).agg(F.expr(f"bit_or({mask})")).toArrow()
-    bloom = np.zeros(cells, np.int64)
-    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-    return shingles.sparkSession.sparkContext.broadcast(bloom.view(np.uint64))
-
-
 def _filtered(words: Ragged, bloom: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all widths that pass the filter, in text order: their first words and their hashes."""
     found = []
     for width in widths:
         shingles, offsets = shingle_hashes(words, width)
-        mask = reduce(np.bitwise_or, (np.uint64(1) << (shingles >> shift & 63) for shift in _FILTER_SHIFTS))
-        passed = np.flatnonzero(bloom[shingles.view(np.int64) & (len(bloom) - 1)] & mask == mask)
+        passed = np.flatnonzero(may_contain(bloom, shingles))
         row = np.searchsorted(offsets, passed, side="right") - 1
         found.append([passed - offsets[row] + words.offsets[row], shingles[passed].view(np.int64)])
     at, hashes = np.concatenate(found, axis=1)

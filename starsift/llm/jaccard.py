@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import KeyMap, Ragged, mix
 from starsift.llm.batches import map_chunks
+from starsift.llm.bloom import screen
 from starsift.llm.bounded import most_frequent
 from starsift.llm.rows import ROW, pack, unpack
 from starsift.llm.words import text_shingles
@@ -117,10 +118,10 @@ def drop_near_duplicates(
     verdicts = contested.groupBy(*keys).agg(F.expr("any(rank <=> best) as stays"), group_size())
     surplus, seen = materialize_with(verdicts.where(f"not stays or {GROUP_SIZE} > 1"), repeated=F.count_if("stays"))
 
-    rows = pack(docs, doc_id=F.col(id), text_hash=F.xxhash64(text))
-    kept = lookup_join(rows, surplus, keys, "left_anti")
+    clear, suspects = screen(pack(docs, doc_id=F.col(id).cast("long"), text_hash=F.xxhash64(text)), surplus, keys)
+    kept = clear.union(lookup_join(suspects, surplus, keys, "left_anti"))
     if seen["repeated"]:
-        copies = lookup_join(rows, surplus.where("stays"), keys, "left_semi")
+        copies = lookup_join(suspects, surplus.where("stays"), keys, "left_semi")
         kept = kept.unionByName(copies.groupBy(*keys).agg(F.min_by(ROW, F.col(ROW).cast("string")).alias(ROW)))
     return unpack(kept)
 

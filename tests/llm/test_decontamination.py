@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from starsift.llm import decontamination
+from starsift.llm import bloom
 from starsift.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -61,7 +61,7 @@ def test_hits_equal_brute_force(spark, containment):
 
 
 def test_a_benchmark_too_large_for_filter_and_broadcast_gives_the_same_hits(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(bloom, "MAX_CELLS", 1)
     texts, items = corpus_and_items()
     found = find_contamination(documents(spark, texts), table(spark, items, ITEMS))
     assert_rows(found.drop("spans"), [(at, *brute_force(text, items, 1.0)) for at, text in enumerate(texts)])
@@ -73,6 +73,14 @@ def test_spans_are_the_runs_of_hit_words_whatever_the_ids(spark):
     assert sorted([tuple(span) for span in row.spans] for row in found) == [[], [(0, 3), (4, 6)], [(1, 3)]]
 
 
+def test_dropping_through_an_overfull_filter_loses_no_clean_row(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_CELLS", 1)
+    texts = [f"{'leak' if number % 2 else 'fine'} {number}" for number in range(200)]
+    assert_rows(
+        drop_contaminated(documents(spark, texts), table(spark, [(1, "leak")], ITEMS)), [*enumerate(texts)][::2]
+    )
+
+
 def test_dropping_keeps_clean_rows_whole(spark):
     docs = with_clashing_columns(table(spark, [(1, "a b"), (1, "clean"), (1, "clean"), (None, None)]))
     kept = drop_contaminated(docs, table(spark, [(1, "A, b!")], ITEMS))
