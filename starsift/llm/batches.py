@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 256
 
 
@@ -46,12 +46,16 @@ def map_chunks(
     return df.mapInArrow(compute, fields)
 
 
-def _chunks(column: pa.Array) -> list[slice]:
-    """Runs of whole rows with about `CHUNK_BYTES` each, plus at most one long row."""
+def _chunks(column: pa.Array) -> Iterator[slice]:
+    """Runs of whole rows with about `CHUNK_BYTES` each, plus at most one long row.
+
+    Workers outlive their tasks, so after the last run Arrow hands its spare memory back to the system.
+    """
     if pa.types.is_list(column.type):
         sizes = 4 * column.value_lengths().fill_null(0).to_numpy()
     else:
         sizes = pc.binary_length(column).fill_null(0).to_numpy()
     chunk_no = np.cumsum(sizes + _BYTES_PER_ROW, dtype=np.int64) // CHUNK_BYTES
     cuts = (np.flatnonzero(np.diff(chunk_no)) + 1).tolist()
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(column)])]
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts, len(column)]))
+    pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from starsift.llm.training import Adam
 CORE, MARGIN = 288, 32
 
 _ALPHABET, _EMBEDDING, _HIDDEN = 128, 7, 10
-_WINDOWS_AT_ONCE = 1300
+_WINDOWS_AT_ONCE = 600
 _FILLER = "\n"
 
 
