@@ -23,8 +23,16 @@ from starsift.session import start_session
 from starsift.workspace import materialize_as_table
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 4 MB at a time; executors keep the buffers off-heap."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, "4m")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the warehouse's `labels` finds more likely toxic than not."""
+    _limit_arrow_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
