@@ -22,32 +22,39 @@ from starsift.llm.toxicity import drop_toxic
 from starsift.session import start_session
 from starsift.workspace import materialize_as_table
 
+# Executors keep these buffers outside the heap. With vectored reads, each I/O thread holds on to one as large
+# as a whole column chunk of texts.
+BUFFER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "parquet.hadoop.vectored.io.enabled": "false"}
 
-def _limit_arrow_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send texts to Python 4 MB at a time; executors keep the buffers off-heap."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, "4m")
+
+def _limit_buffers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, read texts and send them to Python a few MB at a time."""
+    for name, value in BUFFER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the warehouse's `labels` finds more likely toxic than not."""
-    _limit_arrow_batches(spark)
+    _limit_buffers(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of copies and near copies; a repeated row stays once."""
+    _limit_buffers(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of an item of `benchmark`, or all of a shorter one."""
+    _limit_buffers(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]`. `n_chars`, if there, becomes the new length."""
+    _limit_buffers(spark)
     masked = redact_pii(docs, corpus_tagger(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -56,6 +63,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its `ids` and their number, `n_tokens`. `starsift.llm.bpe.decode` reads them back."""
+    _limit_buffers(spark)
     return encode(docs, word_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
