@@ -1,7 +1,8 @@
 """All sites here are made up for the tests."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
@@ -30,25 +31,47 @@ def mined(spark):
     )
 
 
+def brute_force_rules(baskets, least):
+    supports = Counter(
+        (tokens, verdict)
+        for basket, verdict in baskets
+        for size in range(4)
+        for tokens in combinations(sorted(basket), size)
+    )
+
+    def confidence(tokens, verdict):
+        return supports[tokens, verdict] / (supports[tokens, "allow"] + supports[tokens, "block"])
+
+    for (tokens, verdict), support in supports.items():
+        own = confidence(tokens, verdict)
+        simpler = (confidence(fewer, verdict) for size in range(len(tokens)) for fewer in combinations(tokens, size))
+        if tokens and support >= least and own >= 0.9 and own > max(simpler):
+            yield list(tokens), verdict, own, support
+
+
 def test_mined_rules_equal_brute_force(mined):
-    baskets = list(labelled_urls().values())
-
-    def rule(tokens, verdict):
-        fitting = [own for basket, own in baskets if basket >= set(tokens)]
-        return fitting.count(verdict) / max(len(fitting), 1), fitting.count(verdict)
-
-    vocabulary, expected = sorted(set().union(*(basket for basket, _ in baskets))), []
-    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations(vocabulary, size)):
-        for verdict in ("allow", "block"):
-            confidence, support = rule(tokens, verdict)
-            simpler = max(
-                rule(fewer, verdict)[0] for size in range(len(tokens)) for fewer in combinations(tokens, size)
-            )
-            if support >= 8 and confidence >= 0.9 and confidence > simpler:
-                expected.append((list(tokens), verdict, confidence, support))
+    assert_rows(mined.drop("anchor"), list(brute_force_rules(labelled_urls().values(), least=8)))
+
+
+def test_urls_that_share_forty_tokens_are_mined_exactly(spark, as_if_large):
+    chance, urls = random.Random(1), labelled_urls()
+    names = ["".join(letters) for letters in product("abcdefg", repeat=2)][:43]
+    for number in range(30):
+        query = chance.sample(names, 40 if number < 20 else 5) + ["x" * (number + 3)]
+        basket = {"host:free", "host:test", *(f"query:{name}" for name in query)}
+        urls[f"https://free.test/?{'&'.join(query)}"] = (basket, "block" if number % 5 else "allow")
+    mined = mine_url_rules(table(spark, [(url, verdict) for url, (_, verdict) in urls.items()], LABELLED), min_urls=12)
+    expected = list(brute_force_rules(urls.values(), least=12))
+    assert sum(tokens[-1].startswith("query:") for tokens, *_ in expected) > 5
     assert_rows(mined.drop("anchor"), expected)
 
 
+def test_a_very_long_labelled_url_counts_like_any_other(spark):
+    path = "/".join("".join(letters) for letters in product("abcdefghij", repeat=4))
+    rows = [(f"a://bad/{path}", "block"), ("a://bad/", "block"), ("a://good/", "allow")]
+    assert_rows(mine_url_rules(table(spark, rows, LABELLED)), [(["host:bad"], "block", 1.0, 2, "host:bad")])
+
+
 def test_a_rule_fits_only_with_all_its_tokens(spark, mined, as_if_large):
     verdicts = {
         "http://my-free.other/Spins.html": "block",
