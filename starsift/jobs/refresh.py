@@ -81,8 +81,10 @@ def _news(table: VersionedTable, landing: str) -> tuple[DataFrame | None, list[i
 
 
 def _fold_in(table: VersionedTable, arrived: DataFrame, key: str, deliveries: list[int]) -> None:
-    stored = table.create(arrived.schema).read()
-    table.replace(merge_moments(stored, arrived, [key]), deliveries=deliveries)
+    """Only the keys that arrived are merged and written."""
+    arrived = materialize(arrived)
+    stored = table.create(arrived.schema).read(only=arrived.select(key))
+    table.upsert(merge_moments(stored, arrived, [key]), [key], deliveries=deliveries)
 
 
 def _review_word_sums(reviews: DataFrame) -> DataFrame:

@@ -121,6 +121,16 @@ def test_user_moments_fold_in_each_delivery_once(spark, tmp_path):
     assert finish_moments(table.read()).select("n", "n_new", "mean", "stddev").collect() == [(2, 1, 2, 1)]
 
 
+def test_a_merge_writes_only_the_users_that_it_touches(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path / "moments")
+    refresh.store_user_moments(table, small_table(spark, [("idle", 7), ("u", 1)], "user_id string, amount double"))
+    for batch_no, lines in enumerate([["1,t,u,2", "2,t,new,5"], ["3,t,u,6"]]):
+        refresh.merge_payment_deliveries(table, deliver(tmp_path / "in", batch_no, lines))
+    assert pq.read_table(table.data_folders()[-1])["user_id"].to_pylist() == ["u"]
+    merged = finish_moments(table.read()).select("user_id", "n", "n_new", "mean")
+    assert_rows(merged, [("idle", 1, 0, 7.0), ("new", 1, 1, 5.0), ("u", 3, 2, 3.0)])
+
+
 @pytest.fixture
 def matrix(spark):
     return small_table(
