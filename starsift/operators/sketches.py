@@ -1,5 +1,6 @@
 """Estimates from summaries whose size does not grow with the data."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -65,30 +66,27 @@ def approx_distinct_keys(df: DataFrame, key: str, period: str) -> DataFrame:
 
 
 def approx_quantiles(
-    df: DataFrame, value: str, levels: Sequence[float], scopes: Mapping[str, Column], accuracy: int = 10_000
+    df: DataFrame, value: str, levels: Sequence[float], scopes: Mapping[str, Column], accuracy: int = 16_384
 ) -> DataFrame:
-    """Quantiles of the rows that meet each named condition, in one pass: scope, q, n and the value.
+    """Quantiles of the rows that meet each named condition, by KLL sketches in one pass: scope, q, n and the value.
 
-    Each result is a value that occurs, within n/accuracy positions of the true quantile.
+    Each result is a value that occurs. With 99% confidence it lies within 3 n / accuracy positions of the true
+    quantile, and runs may differ by as much. Sketches are merged in two levels, so that no task merges them all.
     """
-    qs = F.lit([float(level) for level in levels])
-    summaries = [
-        F.struct(
-            F.lit(name).alias("scope"),
-            F.count(F.when(condition, F.col(value))).alias("n"),
-            F.percentile_approx(F.when(condition, F.col(value)), qs, accuracy).alias("quantiles"),
-        )
-        for name, condition in scopes.items()
-    ]
+    qs, lanes = F.lit([float(level) for level in levels]), math.isqrt(parallelism(df.sparkSession))
+    sketches, merged = [], []
+    for place, (name, condition) in enumerate(scopes.items()):
+        numbers, sketch = F.when(condition, F.col(value).cast("double")), f"_sketch_{place}"
+        sketches.append(F.kll_sketch_agg_double(numbers, accuracy).alias(sketch))
+        merged.append(F.struct(F.lit(name).alias("scope"), F.kll_merge_agg_double(sketch, accuracy).alias("sketch")))
     return (
-        _one_task_per_core(df)
-        .agg(F.array(*summaries).alias("summaries"))
+        df.withColumn("_lane", F.spark_partition_id() % lanes)
+        .groupBy("_lane")
+        .agg(*sketches)
+        .agg(F.array(*merged).alias("summaries"))
         .select(F.inline("summaries"))
-        .select("*", F.posexplode(qs).alias("position", "q"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("quantiles", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", qs)))
+        .select("scope", "n", "quantiles", F.posexplode(qs).alias("position", "q"))
         .select("scope", "q", "n", F.get("quantiles", "position").alias(value))
     )
-
-
-def _one_task_per_core(df: DataFrame) -> DataFrame:
-    """One task merges the sketches of all others, so their number should follow the cluster, not the data."""
-    return df.coalesce(parallelism(df.sparkSession))

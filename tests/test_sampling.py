@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.sampling import sample_keys_exact, sample_keys_hash, sample_stats
-from starsift.operators.sketches import approx_top_tokens
+from starsift.operators.sketches import approx_quantiles, approx_top_tokens
 from starsift.plans import payments, text, text_sql
 from starsift.plans.inputs_sql import PAYMENTS, key_hash
 from starsift.workspace import small_table
@@ -66,6 +66,14 @@ def test_quantile_estimates(spark, any_warehouse):
         assert n == len(scopes[scope]) and np.abs(positions - q * n).min() <= 0.001 * n + 1
 
 
+def test_quantiles_of_many_tasks_keep_their_error_bound(spark):
+    scopes = {"all": F.lit(True), "none": F.col("id") < 0}
+    estimates = approx_quantiles(spark.range(0, 2_000_000, 1, 40), "id", [0.01, 0.5, 0.99], scopes)
+    assert "Coalesce" not in plan_of(estimates) and estimates.count() == 6
+    for scope, q, n, value in estimates.collect():
+        assert (n, value) == ((2_000_000, pytest.approx(q * n, abs=0.001 * n)) if scope == "all" else (0, None))
+
+
 def test_vocabulary_estimates(spark, any_warehouse):
     truth = sql_frame(any_warehouse, text_sql.TERM_COUNTS).set_index("word").n
     estimates = text.approx_top_vocabulary(spark, any_warehouse).toPandas().set_index("word").n_estimate
