@@ -23,31 +23,35 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import KeyMap, Ragged, ranges
 from starsift.llm.batches import map_chunks, per_text
 from starsift.llm.bounded import most_frequent
-from starsift.llm.rows import with_fields
+from starsift.llm.rows import unpack
 from starsift.llm.training import Adam
+from starsift.llm.weights import with_weight_sums
 from starsift.llm.words import WITH_PUNCTUATION, split_words
 from starsift.session import parallelism
-from starsift.workspace import temporary_table
+from starsift.workspace import materialize_as_table
 
 CLASSES, EMBEDDED_TOKENS, EMBEDDING, HIDDEN = 64, 2048, 16, 32
 TRAINING_BATCH, LEARNING_RATE = 512, 0.01
+UNSEEN_COUNT = 0.5
 
 _SCORING_BATCH = 2048
 _OUTSIDE = 0
+_RARE = 0
 
 
 class Tokens(NamedTuple):
-    """The vocabulary. A frequent token has an entry of its own, and every other one that of its hash bucket."""
+    """The vocabulary. A frequent token has an entry of its own, and the counts of all others stay in Spark."""
 
     frequent: KeyMap
-    buckets: int
     symbol: np.ndarray  # by entry: the embedding that stands for it as a neighbour
     token_class: np.ndarray  # by entry
-    log_share: np.ndarray  # by entry: log P(token | class)
+    log_share: np.ndarray  # by entry: log P(token | class), for the rare ones that of an unseen token
 
     def entries(self, texts: pa.Array) -> Ragged:
-        hashes = split_words(texts, WITH_PUNCTUATION).hashes()
-        return hashes.holding(self.frequent.get(hashes.values, hashes.values.view(np.int64) % self.buckets))
+        return self.entries_of(split_words(texts, WITH_PUNCTUATION).hashes())
+
+    def entries_of(self, hashes: Ragged) -> Ragged:
+        return hashes.holding(self.frequent.get(hashes.values, _RARE))
 
 
 class Network(NamedTuple):
@@ -62,6 +66,7 @@ class MaskedModel(NamedTuple):
     tokens: Tokens
     network: Network
     radius: int
+    rare: DataFrame  # key, weight: a token without an entry, and the log of its count over `UNSEEN_COUNT`
 
 
 def fit_masked_model(
@@ -70,14 +75,13 @@ def fit_masked_model(
     epochs: int = 1,
     parts: int = 3,
     max_tokens: int = 1 << 18,
-    buckets: int = 1 << 18,
     seed: int = 0,
     text: str = "text",
 ) -> MaskedModel:
     """Count all tokens, and train on all documents with `radius` neighbours on either side.
 
-    Up to `max_tokens` frequent tokens keep their own counts, and all others share those of `buckets`
-    hash buckets. In an epoch the windows tile every text, so each token takes part once, and the next
+    Every token keeps its exact count. Up to `max_tokens` frequent ones go to all tasks, and the others
+    are looked up by a join. In an epoch the windows tile every text, so each token takes part once, and the next
     epoch moves them on by one. An epoch goes through the corpus in `parts`: all tasks train on their
     share of a part from the same weights, which then move by the tasks' mean change. So the weights
     depend slightly on how the input is partitioned.
@@ -85,7 +89,7 @@ def fit_masked_model(
     Null and empty texts add nothing, and repeated rows count as often as they come.
     """
     texts = docs.select(F.col(text).alias("text"))
-    tokens, log_prior = _count_tokens(texts, max_tokens, buckets)
+    tokens, rare, log_prior = _count_tokens(texts, max_tokens)
     random, inputs = np.random.default_rng(seed), 2 * radius * EMBEDDING
     weights = (
         random.normal(0, 0.3, (1 + CLASSES + EMBEDDED_TOKENS, EMBEDDING)),
@@ -94,7 +98,7 @@ def fit_masked_model(
         random.normal(0, 0.02, (CLASSES, HIDDEN)),
         log_prior[:, None],
     )
-    model = MaskedModel(tokens, Network(*(part.astype(np.float32) for part in weights)), radius)
+    model = MaskedModel(tokens, Network(*(part.astype(np.float32) for part in weights)), radius, rare)
     for epoch in range(epochs):
         for part in range(parts):
             change = _mean_change(model, texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part), epoch)
@@ -111,20 +115,24 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     never saw get a small share of the rarest class. All rows stay, repeated ones too, and input columns of
     those three names are replaced. An empty table stays empty.
     """
+    tokens, network, radius, rare = model
 
     def score(texts: pa.Array) -> list:
-        entries = model.tokens.entries(texts)
-        windows, classes = _windows(model, entries), model.tokens.token_class[entries.values]
-        log_p = model.tokens.log_share[entries.values].astype(np.float64)
+        hashes = split_words(texts, WITH_PUNCTUATION).hashes()
+        entries = tokens.entries_of(hashes)
+        windows, classes = _windows(tokens, radius, entries), tokens.token_class[entries.values]
+        log_p = tokens.log_share[entries.values].astype(np.float64)
         for first in range(0, len(log_p), _SCORING_BATCH):
             some = slice(first, first + _SCORING_BATCH)
-            logits = _forward(model.network, windows[some])[2]
+            logits = _forward(network, windows[some])[2]
             log_p[some] += logits[classes[some], np.arange(logits.shape[1])] - np.log(np.exp(logits).sum(axis=0))
-        sums, sizes = entries.holding(log_p).sums(), entries.sizes
-        return [sizes, sums, pa.array(np.exp(-sums / np.maximum(sizes, 1)), mask=sizes == 0)]
+        others = hashes.holding(hashes.values.view(np.int64)).where(entries.values == _RARE)
+        return [entries.sizes, entries.holding(log_p).sums(), others.to_arrow()]
 
-    schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return with_fields(docs, per_text(text, score, schema))
+    scored = with_weight_sums(docs, text, score, "n_tokens long, log_p double", rare)
+    total = F.col("log_p") + F.col("weight")
+    results = {"pseudo_log_likelihood": total, "pseudo_perplexity": F.exp(F.try_divide(-total, "n_tokens"))}
+    return unpack(scored.withColumns(results), ["n_tokens", *results])
 
 
 def gradient(network: Network, windows: np.ndarray, classes: np.ndarray) -> Network:
@@ -154,16 +162,15 @@ def _forward(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return inputs, hidden, logits
 
 
-def _windows(model: MaskedModel, entries: Ragged) -> np.ndarray:
+def _windows(tokens: Tokens, radius: int, entries: Ragged) -> np.ndarray:
     """For each token, the symbols of its neighbours. The token itself is left out."""
-    radius = model.radius
-    padded = np.insert(model.tokens.symbol[entries.values], np.repeat(entries.offsets, radius), _OUTSIDE)
+    padded = np.insert(tokens.symbol[entries.values], np.repeat(entries.offsets, radius), _OUTSIDE)
     centres = np.arange(len(entries.values)) + radius * (entries.rows + 1)
     return np.column_stack([padded[centres + step] for step in range(-radius, radius + 1) if step])
 
 
-def _count_tokens(texts: DataFrame, max_tokens: int, buckets: int) -> tuple[Tokens, np.ndarray]:
-    """The vocabulary, and the log-probability of each class."""
+def _count_tokens(texts: DataFrame, max_tokens: int) -> tuple[Tokens, DataFrame, np.ndarray]:
+    """The frequent tokens, the table of all others, and the log-probability of each class."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
@@ -171,26 +178,19 @@ def _count_tokens(texts: DataFrame, max_tokens: int, buckets: int) -> tuple[Toke
             yield np.unique(hashes.values.view(np.int64), return_counts=True)
 
     counted = map_chunks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    with temporary_table(counted) as counts:
-        top = most_frequent(counts, max_tokens)
-        hashed = counts.groupBy(F.pmod("token", F.lit(buckets))).agg(F.sum("n"), F.count("*")).toArrow()
-    frequent, own = (column.to_numpy() for column in top.columns)
-    bucket, occurrences, kinds = (column.to_numpy() for column in hashed.columns)
-    # Every bucket also holds one occurrence of one token that the corpus lacks.
-    pooled = 1 + np.bincount(bucket, occurrences, buckets) - np.bincount(frequent % buckets, own, buckets)
-    sharers = 1 + np.bincount(bucket, kinds, buckets) - np.bincount(frequent % buckets, minlength=buckets)
-
-    token_class = np.concatenate([np.full(buckets, CLASSES - 1), _frequency_classes(own)])
-    class_size = np.maximum(np.bincount(token_class, np.concatenate([pooled, own]), CLASSES), 1e-3)
-    log_share = np.log(np.concatenate([pooled / sharers, own]) / class_size[token_class]).astype(np.float32)
+    counts = materialize_as_table(counted)
+    frequent, own = (column.to_numpy() for column in most_frequent(counts, max_tokens).columns)
+    rare = counts.where(F.col("n") < int(own[-1])) if len(own) else counts
+    pooled = UNSEEN_COUNT + (rare.agg(F.sum("n")).first()[0] or 0)
+
+    token_class = np.append(CLASSES - 1, _frequency_classes(own))
+    class_size = np.maximum(np.bincount(token_class, np.append(pooled, own), CLASSES), 1e-3)
+    log_share = np.log(np.append(UNSEEN_COUNT, own) / class_size[token_class]).astype(np.float32)
     symbol = (1 + token_class).astype(np.int16)
-    symbol[buckets : buckets + EMBEDDED_TOKENS] = 1 + CLASSES + np.arange(min(len(own), EMBEDDED_TOKENS))
-    entries = KeyMap.of(frequent, buckets + np.arange(len(own)))
-    tokens = Tokens(entries, buckets, symbol, token_class.astype(np.int8), log_share)
-
-    # For the class itself, all those unseen tokens together count as one occurrence.
-    class_size[-1] -= buckets - 1
-    return tokens, np.log(class_size / class_size.sum())
+    symbol[1 : 1 + EMBEDDED_TOKENS] = 1 + CLASSES + np.arange(min(len(own), EMBEDDED_TOKENS))
+    tokens = Tokens(KeyMap.of(frequent, 1 + np.arange(len(own))), symbol, token_class.astype(np.int8), log_share)
+    weights = rare.select(F.col("token").alias("key"), F.log(F.col("n") / UNSEEN_COUNT).alias("weight"))
+    return tokens, weights, np.log(class_size / class_size.sum())
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
@@ -204,16 +204,17 @@ def _frequency_classes(counts: np.ndarray) -> np.ndarray:
 
 def _mean_change(model: MaskedModel, texts: DataFrame, epoch: int) -> np.ndarray:
     """Train in every task, and average the changes of the weights by the windows that each task saw."""
-    start, span = np.concatenate([weights.ravel() for weights in model.network]), 2 * model.radius + 1
+    tokens, initial, radius, _ = model
+    start, span = np.concatenate([weights.ravel() for weights in initial]), 2 * radius + 1
 
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        network = Network(*(weights.copy() for weights in model.network))
+        network = Network(*(weights.copy() for weights in initial))
         optimizer, random, seen = Adam(network), np.random.default_rng(epoch), 0
         for chunk in chunks:
-            entries = model.tokens.entries(chunk["text"])
+            entries = tokens.entries(chunk["text"])
             # A text's length shifts its tiling, so that first and last tokens are masked as often as the others.
             masked = random.permutation(np.flatnonzero(ranges(entries.sizes + epoch, entries.sizes) % span == 0))
-            windows, classes = _windows(model, entries)[masked], model.tokens.token_class[entries.values[masked]]
+            windows, classes = _windows(tokens, radius, entries)[masked], tokens.token_class[entries.values[masked]]
             for first in range(0, len(masked), TRAINING_BATCH):
                 some = slice(first, first + TRAINING_BATCH)
                 rate = LEARNING_RATE / math.sqrt(1 + optimizer.steps / 50)

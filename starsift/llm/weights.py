@@ -1,0 +1,32 @@
+"""Scoring texts against a table of weights that stays in Spark, however large it is."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starsift.llm.batches import per_text
+from starsift.llm.rows import pack, text_digest
+from starsift.operators.joins import group_size, lookup_join
+from starsift.workspace import materialize_as_table, temporary_table
+
+
+def with_weight_sums(
+    docs: DataFrame, text: str, kernel: Callable[[pa.Array], Sequence], schema: str, weights: DataFrame
+) -> DataFrame:
+    """The packed rows with the fields of `schema`, and `weight`: the summed weights of their text's keys.
+
+    The kernel maps texts to one array per field, followed by their lists of keys. `weights` is a stored
+    table (key, weight). A key counts as often as it is listed, and as 0 if the table lacks it.
+    """
+    fields = per_text(text, kernel, f"{schema}, keys array<long>")
+    read = docs.select(text_digest(text).alias("digest"), fields.alias("fields"))
+    with temporary_table(read.select(F.monotonically_increasing_id().alias("row_no"), "digest", "fields.*")) as rows:
+        # Both sides are plain scans and no row multiplies, so adaptive execution can split the hot keys.
+        found = rows.select("row_no", F.explode("keys").alias("key")).join(weights.hint("merge"), "key")
+        sums = rows.join(found.groupBy("row_no").agg(F.sum("weight").alias("weight")), "row_no", "left")
+        results = (F.min(name).alias(name) for name in [*StructType.fromDDL(schema).names, "weight"])
+        by_text = materialize_as_table(sums.fillna(0, "weight").groupBy("digest").agg(*results, group_size()))
+    return lookup_join(pack(docs, digest=text_digest(text)), by_text, ["digest"], "left").drop("digest")

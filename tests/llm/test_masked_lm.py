@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starsift.llm import masked_lm
 from starsift.llm.masked_lm import Network, fit_masked_model, gradient, score_documents
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, table, with_clashing_columns
 
@@ -56,9 +55,13 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
 
 
 def test_tokens_beyond_the_frequent_ones_keep_their_counts(spark):
-    tokens, _ = masked_lm._count_tokens(documents(spark, ["a " * 9 + "b " * 5 + "c"]).select("text"), 1, 64)
-    shares = np.exp(tokens.log_share[tokens.entries(pa.array(["a b c z"])).values])
-    assert shares == pytest.approx([1, 3 / 70, 1 / 70, 1 / 70])
+    model = fit_masked_model(documents(spark, ["a " * 9 + "b " * 5 + "c"]), epochs=0, max_tokens=1)
+    unigram = model._replace(network=model.network._replace(output=0 * model.network.output))
+    counts, texts = {"a": 9, "b": 5, "c": 1, "z": 0.5}, ["a", "b", "c", "z", "b a b c z", "b a b c z"]
+    scored = score_documents(documents(spark, texts), unigram).sort("doc_id").collect()
+    total = sum(counts.values()) + 62e-3  # Each of the 62 empty classes holds a thousandth.
+    expected = [sum(np.log(counts[token] / total) for token in text.split()) for text in texts]
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_gradient_matches_finite_differences(model):
