@@ -3,45 +3,60 @@
 A text's evidence is its toxic minus its ordinary log-likelihood, per word. The two models share what
 the labels say little about, so that the luck of a rare word does not drown a few real insults:
 
-- Both back off to continuation counts pooled over the classes, so a rare expression is about as
-  likely in one as in the other.
-- A word is a symbol of its own only if the classes differ in how many texts use it, and more so than
-  for its stem. Otherwise it backs off to the stem, and then to one shared symbol. The words behind a
-  symbol have one distribution in both models, which cancels in the comparison.
-
-Spark gathers all counts. Only the two models, whose size `max_symbols` fixes, reach the coordinator.
+- Both divide one interpolated Kneser-Ney model between them, which counts every word and bigram of
+  the examples. A class gets its share of each probability, and is then normalized for every context.
+- That share backs off too: from a bigram to its last word, from there to the stem, and then to the
+  class's share of all texts. Each level moves it as far as its own counts justify, so a rare
+  expression weighs little, but none is left out.
+
+The counts and the model stay in Spark tables. Only the most frequent weights go to all tasks, and the
+others are looked up by a join.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import KeyMap, Ragged
 from starsift.llm.batches import map_chunks, per_text
-from starsift.llm.bounded import among_lowest
+from starsift.llm.bloom import bloom_filter, may_contain
+from starsift.llm.bounded import among_lowest, most_frequent
 from starsift.llm.rows import pack, unpack
+from starsift.llm.weights import with_weight_sums
 from starsift.llm.words import LETTERS_AND_DIGITS, split_words, text_shingles
-from starsift.workspace import materialize, temporary_table
+from starsift.operators.joins import GROUP_SIZE, lookup_join
+from starsift.workspace import materialize, materialize_as_table, small_table, temporary_table
 
 STEM_BYTES = 5
 DISCOUNT = 0.75
-
-_BOUNDARY, _SHARED, _FIRST_TERM = 0, 1, 2
+# An expression may move the log-odds of the level below by one of these steps. Few do, so the priors are small.
+SHIFTS = (-6, -3, 3, 6)
+WORD_PRIOR, BIGRAM_PRIOR = 1e-3, 1e-4
+# How many weights need no join. No score depends on it.
+LOCAL_WEIGHTS = 1 << 20
+
+_BOUNDARY = 1
+_BIGRAM_SHIFT = 7
 _CALIBRATION_STEPS = 200
 
 
 class ToxicityModel(NamedTuple):
-    """`log_ratio[a, b]` is log P(b | a) of the toxic model minus that of the ordinary one.
+    """log P(word | previous) of the toxic model minus that of the ordinary one, as a sum.
 
-    `slope` and `intercept` turn a text's mean of it into a probability.
+    Its parts are `per_word` and the weights of the stem, the word, the context and the bigram. `slope`
+    and `intercept` turn a text's mean of it into a probability.
     """
 
-    symbols: KeyMap
-    log_ratio: np.ndarray
+    rare: DataFrame  # key, weight
+    frequent: KeyMap
+    known: Broadcast  # a Bloom filter of all keys
+    per_word: float
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -50,19 +65,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_symbols: int = 1024,
-    min_evidence: float = 15.0,
-    min_ratio: float = 3.0,
     id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` labelled ids, which a hash of the id picks.
 
-    A word or stem gets a symbol if the texts of one class use it `min_ratio` times as often as those of
-    the other, with a G statistic of `min_evidence`; 15 is about p = 0.0001. Without the ratio, enough
-    examples would make any word significant. The strongest `max_symbols` stay, and all others share one.
-
     Labels are 0 or 1. Rows with a null id or label teach nothing, an id with both labels is toxic, and
     copies and most near copies of a text count once. Without examples of both classes, nothing is learnt
     and every text scores just below 0.5.
@@ -78,12 +86,11 @@ def fit_toxicity(
     with temporary_table(distinct) as examples:
         sizes = dict(examples.groupBy("label").count().collect())
         if len(sizes) < 2:
-            nothing = np.zeros(0, np.int64)
-            return ToxicityModel(KeyMap.of(nothing, nothing), np.zeros((_FIRST_TERM, _FIRST_TERM)), 0.0, -1e-9)
-        terms = _telling_terms(examples, sizes, min_evidence, min_ratio, max_symbols)
-        symbols = KeyMap.of(terms, _FIRST_TERM + np.arange(len(terms)))
-        ordinary, toxic = kneser_ney(_bigram_counts(examples, symbols, _FIRST_TERM + len(terms)), pooled=[_SHARED])
-        return _calibrated(ToxicityModel(symbols, np.log(toxic / ordinary)), examples, sizes)
+            nothing = materialize(small_table(docs.sparkSession, [], "key long, weight float, n long"))
+            return _model_of(nothing, 0.0)._replace(slope=0.0, intercept=-1e-9)
+        with temporary_table(_term_counts(examples)) as terms, temporary_table(_bigram_counts(examples)) as bigrams:
+            weights, per_word = kneser_ney(terms, bigrams, math.log(sizes[1] / sizes[0]))
+        return _calibrated(_model_of(weights, per_word), examples, sizes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -92,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Only the text counts, and all of it. Null scores like the empty text. Every row stays, repeated ones
     too, and input columns of those two names are replaced. An empty table stays empty.
     """
-    scored = docs.withColumn("log_ratio", _log_ratio(text, model))
+    scored = _with_log_ratio(docs, model, text)
     return scored.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept)))
 
 
@@ -101,66 +108,114 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return unpack(score_toxicity(pack(docs, text=F.col(text)), model).where(F.col("score") < threshold))
 
 
-def kneser_ney(counts: np.ndarray, pooled: Sequence[int] = ()) -> np.ndarray:
-    """P[class, previous, next] from bigram counts of that shape, by interpolated Kneser-Ney smoothing.
+def kneser_ney(terms: DataFrame, bigrams: DataFrame, log_odds: float) -> tuple[DataFrame, float]:
+    """The table (key, weight, n) and the constant that add up to the two models' log-ratio.
 
-    The levels are: the class's bigrams, the class's continuation counts, the continuation counts of all
-    classes together, and the uniform distribution. A `pooled` symbol stands for ever different words, so
-    each of its occurrences counts as a new context.
+    `terms` has term, stem (null for the stems themselves), texts and toxic: how many texts use it, and how
+    many toxic ones. `bigrams` has previous, word, the same two counts, and n, its occurrences. `log_odds`
+    are those of any text being toxic.
     """
-    most = np.where(np.isin(np.arange(counts.shape[1]), pooled), np.inf, 1)[:, None]
-    shared = _interpolate(np.minimum(counts.sum(axis=0), most).sum(axis=0), 1 / counts.shape[-1])
-    continuation = _interpolate(np.minimum(counts, most).sum(axis=1), shared)
-    return _interpolate(counts, continuation[:, None, :])
-
+    stems = terms.where("stem is null").select(
+        F.col("term").alias("stem"), _shift(F.lit(log_odds), WORD_PRIOR).alias("stem_shift"), F.col("texts").alias("n")
+    )
+    ends = bigrams.selectExpr("stack(2, word, 1, 0, previous, 0, 1) as (term, before, after)")
+    kinds = ends.groupBy("term").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    shifted = terms.join(stems.drop("n"), "stem").withColumn("own", _shift(log_odds + F.col("stem_shift"), WORD_PRIOR))
+    unigrams = kinds.join(shifted, "term", "left").withColumns(
+        {
+            "shift": F.coalesce(F.col("stem_shift") + F.col("own"), F.lit(0)).cast("float"),
+            "continuation": (F.greatest(F.col("before") - DISCOUNT, F.lit(0)) / max(bigrams.count(), 1)).cast("float"),
+        }
+    )
+    with temporary_table(unigrams.drop("stem", "stem_shift")) as words:
+        # Unseen words are divided like the texts, so only the seen ones move the toxic part of the lower level.
+        moved = F.col("continuation") * (_share(log_odds + F.col("shift")) - _share(F.lit(log_odds)))
+        toxic_part = 1 / (1 + math.exp(-log_odds)) + (words.agg(F.sum(moved)).first()[0] or 0)
+        lower_odds = math.log(toxic_part / (1 - toxic_part))
+
+        with temporary_table(_divided(bigrams, words, log_odds)) as divided:
+            freed, toxic = DISCOUNT * F.count("*"), F.sum((F.col("n") - DISCOUNT) * _share(F.col("odds")))
+            ordinary = F.sum((F.col("n") - DISCOUNT) * _share(-F.col("odds")))
+            norm = F.log((toxic + freed * toxic_part) / (ordinary + freed * (1 - toxic_part)))
+            contexts = divided.groupBy(F.bitwise_not("previous")).agg(lower_odds - norm, F.sum("n"))
+            weights = divided.selectExpr(f"shiftleft(previous, {_BIGRAM_SHIFT}) ^ word as key", "weight", "n")
+            for level in (contexts, words.where("before > 0").select("term", "own", "texts"), stems):
+                weights = weights.union(level)
+            stored = materialize_as_table(weights.withColumn("weight", F.col("weight").cast("float")))
+    return stored, log_odds - lower_odds
+
+
+def _divided(bigrams: DataFrame, words: DataFrame, log_odds: float) -> DataFrame:
+    """Each bigram with the `odds` that divide its discounted count, and the `weight` that it adds to its word's."""
+    last = words.selectExpr("term as word", "shift", "continuation", f"before as {GROUP_SIZE}")
+    first = words.selectExpr("term as previous", "shift as context_shift", "after", f"after as {GROUP_SIZE}")
+    joined = lookup_join(lookup_join(bigrams, last, ["word"]), first, ["previous"])
+    lower, odds = log_odds + F.col("shift"), F.col("odds")
+    # A bigram is credited only with what its two words do not explain.
+    joined = joined.withColumn("odds", lower + _shift(lower + F.col("context_shift"), BIGRAM_PRIOR))
+    kept, backoff = F.col("n") - DISCOUNT, DISCOUNT * F.col("after") * F.col("continuation")
+    toxic, ordinary = (kept * _share(sign * odds) + backoff * _share(sign * lower) for sign in (1, -1))
+    weight = F.log(toxic / ordinary) - lower
+    return joined.select("previous", "word", "n", odds.cast("float"), weight.cast("float").alias("weight"))
+
+
+def _shift(log_odds: Column, prior: float) -> Column:
+    """The posterior mean of the step from `log_odds`, given that `toxic` of `texts` texts are toxic."""
+    fits = [
+        math.log(prior / (1 - prior) / len(SHIFTS))
+        + step * F.col("toxic")
+        - F.col("texts") * F.log1p(math.expm1(step) * _share(log_odds))
+        for step in SHIFTS
+    ]
+    best = F.greatest(F.lit(0.0), *fits)
+    chances = [F.exp(fit - best) for fit in fits]
+    return sum(step * chance for step, chance in zip(SHIFTS, chances)) / (F.exp(-best) + sum(chances))
 
-def _interpolate(counts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-    """Discount every count, and hand the freed mass to the next level."""
-    kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
 
+def _share(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
-def _telling_terms(
-    examples: DataFrame, sizes: dict[int, int], min_evidence: float, min_ratio: float, limit: int
-) -> np.ndarray:
-    """The hashes of the words and stems whose use differs between the classes, the most telling first."""
 
+def _term_counts(examples: DataFrame) -> DataFrame:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
-            for terms in _words_and_stems(chunk["text"]):
-                used = terms.distinct()
-                for label in (0, 1):
-                    own = used.take(np.flatnonzero(chunk["label"].to_numpy() == label))
-                    hashes, texts = np.unique(own.values.view(np.int64), return_counts=True)
-                    yield hashes, texts * (1 - label), texts * label
-
-    counts = map_chunks(examples, count, "term long, ordinary long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    apart = _log_likelihood(F.col("ordinary"), sizes[0]) + _log_likelihood(F.col("toxic"), sizes[1])
-    together = _log_likelihood(F.col("ordinary") + F.col("toxic"), sizes[0] + sizes[1])
-    rates = F.col("ordinary") / sizes[0], F.col("toxic") / sizes[1]
-    lopsided = counts.where(F.greatest(*rates) >= min_ratio * F.least(*rates))
-    telling = lopsided.withColumn("evidence", 2 * (apart - together)).where(F.col("evidence") >= min_evidence)
-    stems_first = F.col("term").bitwiseAND(1)
-    return telling.orderBy(F.desc("evidence"), stems_first, "term").limit(limit).toArrow()["term"].to_numpy()
-
-
-def _log_likelihood(users: Column, texts: int) -> Column:
-    """Of `users` among `texts`, at the rate that fits them best."""
-    return sum(F.coalesce(part * F.log(part / texts), F.lit(0.0)) for part in (users, texts - users))
-
-
-def _bigram_counts(examples: DataFrame, symbols: KeyMap, size: int) -> np.ndarray:
+            words, stems = _words_and_stems(chunk["text"])
+            at, _, *users = _tally(words, chunk["label"])
+            yield words.values[at].view(np.int64), stems.values[at].view(np.int64), *users
+            at, _, *users = _tally(stems, chunk["label"])
+            yield stems.values[at].view(np.int64), pa.nulls(len(at), pa.int64()), *users
+
+    counts = map_chunks(examples, count, "term long, stem long, texts long, toxic long")
+    return counts.groupBy("term", "stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
+
+
+def _bigram_counts(examples: DataFrame) -> DataFrame:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        counts = np.zeros(2 * size * size, np.int64)
         for chunk in chunks:
-            bigrams = _bigrams(chunk["text"], symbols, size)
-            labels = np.repeat(chunk["label"].to_numpy().astype(np.int64), bigrams.sizes)
-            np.add.at(counts, labels * size * size + bigrams.values, 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
+            words, _ = _words_and_stems(chunk["text"])
+            previous, bigrams = _bigrams(words)
+            at, *counts = _tally(words.holding(bigrams), chunk["label"])
+            yield previous[at].view(np.int64), words.values[at].view(np.int64), *counts
+
+    counts = map_chunks(examples, count, "previous long, word long, n long, texts long, toxic long")
+    return counts.groupBy("previous", "word").agg(*(F.sum(name).alias(name) for name in ("n", "texts", "toxic")))
+
 
-    cells = map_chunks(examples, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
-    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 2 * size * size).reshape(2, size, size)
+def _tally(keys: Ragged, labels: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each distinct key: one of its places, its occurrences, the texts that use it, and the toxic ones."""
+    _, kind, occurrences = np.unique(keys.values, return_inverse=True, return_counts=True)
+    place = np.zeros(len(occurrences), np.int64)
+    place[kind] = np.arange(len(kind))
+    used = keys.holding(kind).distinct()
+    toxic = used.take(np.flatnonzero(labels.to_numpy()))
+    return place, occurrences, *(np.bincount(texts.values, minlength=len(place)) for texts in (used, toxic))
+
+
+def _model_of(weights: DataFrame, per_word: float) -> ToxicityModel:
+    top = most_frequent(weights, LOCAL_WEIGHTS)
+    frequent = KeyMap.of(top["key"].to_numpy(), top["weight"].to_numpy())
+    others = weights.where(F.col("n") < top["n"][-1].as_py()) if len(top) else weights
+    return ToxicityModel(others.drop("n"), frequent, bloom_filter(weights, F.col("key")), per_word)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]) -> ToxicityModel:
@@ -169,7 +224,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]
     Evidence beyond the median of its side counts as that median. A text of nothing but insults would
     otherwise flatten the curve where the decisions are made.
     """
-    rounded = examples.select(F.round(_log_ratio("text", model), 3).alias("evidence"), "label")
+    rounded = _with_log_ratio(examples, model, "text").select(F.round("log_ratio", 3).alias("evidence"), "label")
     histogram = rounded.groupBy("evidence", "label").count().orderBy("evidence", "label").toArrow()
     evidence, labels, weights = (column.to_numpy() for column in histogram.columns)
     targets = np.where(labels == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
@@ -184,22 +239,30 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]
     return model._replace(slope=float(curve[0]), intercept=float(curve[1]))
 
 
-def _log_ratio(text: str, model: ToxicityModel) -> Column:
-    def compare(texts: pa.Array) -> list[np.ndarray]:
-        bigrams = _bigrams(texts, model.symbols, len(model.log_ratio))
-        return [bigrams.holding(model.log_ratio.ravel()[bigrams.values]).sums() / np.maximum(bigrams.sizes, 1)]
+def _with_log_ratio(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    frequent, known = model.frequent, model.known
+
+    def compare(texts: pa.Array) -> list:
+        words, stems = _words_and_stems(texts)
+        previous, bigrams = _bigrams(words)
+        keys = Ragged(np.column_stack([stems.values, words.values, ~previous, bigrams]).ravel(), 4 * words.offsets)
+        weights = frequent.get(keys.values, np.nan).astype(np.float64)
+        missing = np.isnan(weights)
+        weights[missing] = 0
+        others = keys.where(missing)
+        asked = others.holding(others.values.view(np.int64)).where(may_contain(known.value, others.values))
+        return [words.sizes, keys.holding(weights).sums(), asked.to_arrow()]
 
-    return per_text(text, compare, "log_ratio double")["log_ratio"]
+    summed = with_weight_sums(docs, text, compare, "words long, frequent double", model.rare)
+    mean = model.per_word + F.try_divide(F.col("frequent") + F.col("weight"), "words")
+    return unpack(summed.withColumn("log_ratio", F.coalesce(mean, F.lit(0.0))), ["log_ratio"])
 
 
-def _bigrams(texts: pa.Array, symbols: KeyMap, size: int) -> Ragged:
-    """For each word, `previous symbol * size + symbol`."""
-    words, stems = _words_and_stems(texts)
-    current = np.minimum(symbols.get(words.values, size), symbols.get(stems.values, size))
-    current[current == size] = _SHARED
-    previous = np.concatenate([[_BOUNDARY], current])
+def _bigrams(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of the one before it and that of the pair."""
+    previous = np.insert(words.values, 0, _BOUNDARY)
     previous[words.offsets] = _BOUNDARY
-    return words.holding(previous[:-1] * size + current)
+    return previous[:-1], previous[:-1] << _BIGRAM_SHIFT ^ words.values
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[Ragged, Ragged]:

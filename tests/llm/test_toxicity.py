@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.toxicity import drop_toxic, fit_toxicity, kneser_ney, score_toxicity
+from starsift.llm import toxicity
+from starsift.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -28,14 +29,62 @@ def model(spark):
     )
 
 
-def test_kneser_ney_by_hand():
-    counts = np.array([[[3, 1], [0, 0]], [[0, 0], [0, 2]]])
-    shared = np.array([(0.25 + 0.75) / 3, (1.25 + 0.75) / 3])
-    continuation = 0.25 / 2 + 0.75 * shared
-    probabilities = kneser_ney(counts)
-    assert probabilities[0, 0] == pytest.approx(np.array([2.25, 0.25]) / 4 + 1.5 / 4 * continuation)
-    assert probabilities[0, 1] == pytest.approx(continuation)
-    assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 2))) and (probabilities > 0).all()
+def shift(log_odds, toxic, ordinary, prior):
+    steps = np.array([0, *toxicity.SHIFTS])
+    shares = 1 / (1 + np.exp(-log_odds - steps))
+    return np.average(steps, weights=np.where(steps, prior / 4, 1 - prior) * shares**toxic * (1 - shares) ** ordinary)
+
+
+@pytest.mark.parametrize("local_weights", [3, 100])
+def test_kneser_ney_by_hand(spark, monkeypatch, as_if_large, local_weights):
+    monkeypatch.setattr(toxicity, "LOCAL_WEIGHTS", local_weights)
+    model = fit_toxicity(documents(spark, ["a a a b", "b b", "b"]), table(spark, [(0, 1), (1, 0), (2, 0)], LABELS))
+
+    # Rows are the contexts a, b and the start; columns are a, b and all unseen words.
+    counts = np.array([[2, 1, 0], [0, 1, 0], [1, 2, 0]])
+    toxic, ordinary = np.array([[1, 1, 0], [0, 0, 0], [1, 0, 0]]), np.array([[0, 0, 0], [0, 1, 0], [0, 2, 0]])
+    base, shifts = np.log(1 / 2), np.vectorize(shift)
+    words = np.full(3, base)
+    for _ in ("stem", "word"):
+        words += shifts(words, [1, 1, 0], [0, 2, 0], toxicity.WORD_PRIOR)
+    pairs = words + shifts(words + words[:, None] - base, toxic, ordinary, toxicity.BIGRAM_PRIOR)
+    backoff = 0.75 * np.array([[2], [1], [2]]) * np.array([1.25, 2.25, 1.5]) / 5
+    kept = np.maximum(counts - 0.75, 0)
+    assert (kept + backoff).sum(axis=1) == pytest.approx(counts.sum(axis=1))
+    parts = [kept / (1 + np.exp(sign * pairs)) + backoff / (1 + np.exp(sign * words)) for sign in (-1, 1)]
+    ratio = np.log(np.divide(*(part / part.sum(axis=1, keepdims=True) for part in parts)))
+
+    texts = ["a", "b", "z", *(f"{first} {second}" for first in "ab" for second in "abz")]
+    expected = [*ratio[2], *((ratio[2, :2, None] + ratio[:2]) / 2).ravel()]
+    scored = score_toxicity(documents(spark, texts), model).sort("doc_id").collect()
+    assert [row.log_ratio for row in scored] == pytest.approx(expected, abs=1e-6)
+
+
+def test_rare_insults_and_very_many_insults_all_count(spark):
+    # Made-up insults: 1,200 common ones and a rare one.
+    many = [f"q{number:04}" for number in range(1200)]
+    toxic = [random.Random(seed).sample(many, len(many)) for seed in range(12)]
+    toxic += [[f"t{number}", "zurp"] for number in range(3)]
+    clean = [[f"c{number}", "sock", "wet"] for number in range(100)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = fit_toxicity(documents(spark, toxic + clean), table(spark, labels, LABELS))
+
+    scored = score_toxicity(documents(spark, [*many, "zurp", "unseen"]), model).collect()
+    evidence = {row.text: row.log_ratio for row in scored}
+    assert min(evidence[word] for word in many) > evidence["unseen"] + 1
+    assert evidence["zurp"] > evidence["unseen"] + 0.1
+
+
+def test_a_phrase_of_ordinary_words_is_toxic(spark):
+    def text(number):
+        # A made-up insult, whose words all other texts use in the other order.
+        phrase = ["wet", "sock"] if number % 4 == 0 else ["sock", "wet"]
+        return prose(number, 10) + phrase + prose(number + 1000, 10)
+
+    labels = table(spark, [(number, int(number % 4 == 0)) for number in range(200)], LABELS)
+    model = fit_toxicity(documents(spark, map(text, range(200))), labels)
+    scored = score_toxicity(documents(spark, map(text, range(200, 240))), model).collect()
+    assert len(scored) == 40 and all((row.score > 0.5) == (row.doc_id % 4 == 0) for row in scored)
 
 
 def test_held_out_texts_are_told_apart(spark, model):
