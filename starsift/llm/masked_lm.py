@@ -4,9 +4,11 @@ A small network predicts each token from the tokens on both sides of it, and a d
 sum of these conditional log-probabilities. Both ends of the scale deserve a look: garbled or foreign
 text is hard to predict, and repetitive junk much easier than prose.
 
-The prediction has two factors, so that its cost does not depend on the vocabulary:
-P(token | neighbours) = P(class | neighbours) * P(token | class). The network gives the first, over
-classes of tokens of like frequency. The second comes from exact counts of all tokens of the corpus.
+The prediction is factored, so that its cost does not depend on the vocabulary: P(token | neighbours) =
+P(class | neighbours) * P(group | class, neighbours) * P(token | class, group). The network gives the first
+two, over classes of tokens of like frequency and the groups of each class. Tokens that share a group
+divide it by their exact counts in the corpus. As neighbours, the most frequent tokens have embeddings of
+their own, and all others hashed ones.
 
 Tokens are the runs of letters and digits and the runs of other marks, with A-Z lower-cased.
 """
@@ -31,27 +33,29 @@ from starsift.session import parallelism
 from starsift.workspace import materialize_as_table
 
 CLASSES, EMBEDDED_TOKENS, EMBEDDING, HIDDEN = 64, 2048, 16, 32
-TRAINING_BATCH, LEARNING_RATE = 512, 0.01
+# These have no common divisor, so that the tokens of one group seldom share an embedding too.
+GROUPS, HASHED_EMBEDDINGS = 64, 32_749
+TRAINING_BATCH, LEARNING_RATE, EMBEDDING_RATE = 512, 0.01, 0.1
 UNSEEN_COUNT = 0.5
 
 _SCORING_BATCH = 2048
 _OUTSIDE = 0
-_RARE = 0
+_RARE_ENTRIES = 1 << 18
 
 
 class Tokens(NamedTuple):
-    """The vocabulary. A frequent token has an entry of its own, and the counts of all others stay in Spark."""
+    """The vocabulary. A frequent token has an entry of its own; the others get one by hash, without their counts."""
 
     frequent: KeyMap
     symbol: np.ndarray  # by entry: the embedding that stands for it as a neighbour
-    token_class: np.ndarray  # by entry
-    log_share: np.ndarray  # by entry: log P(token | class), for the rare ones that of an unseen token
+    target: np.ndarray  # by entry: class * GROUPS + group
+    log_share: np.ndarray  # by entry: log P(token | class, group), for the rare ones that of an unseen token
 
     def entries(self, texts: pa.Array) -> Ragged:
         return self.entries_of(split_words(texts, WITH_PUNCTUATION).hashes())
 
     def entries_of(self, hashes: Ragged) -> Ragged:
-        return hashes.holding(self.frequent.get(hashes.values, _RARE))
+        return hashes.holding(self.frequent.get(hashes.values, hashes.values.view(np.int64) & (_RARE_ENTRIES - 1)))
 
 
 class Network(NamedTuple):
@@ -60,6 +64,9 @@ class Network(NamedTuple):
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    gate: np.ndarray  # [unit, class]: how the second level weighs the hidden units
+    group_output: np.ndarray
+    group_bias: np.ndarray  # [group, class]
 
 
 class MaskedModel(NamedTuple):
@@ -89,14 +96,19 @@ def fit_masked_model(
     Null and empty texts add nothing, and repeated rows count as often as they come.
     """
     texts = docs.select(F.col(text).alias("text"))
-    tokens, rare, log_prior = _count_tokens(texts, max_tokens)
+    tokens, rare, sizes = _count_tokens(texts, max_tokens)
     random, inputs = np.random.default_rng(seed), 2 * radius * EMBEDDING
+    spread = np.repeat([0.3, 0.03], [1 + EMBEDDED_TOKENS, HASHED_EMBEDDINGS])
+    class_sizes = sizes.sum(axis=1, keepdims=True)
     weights = (
-        random.normal(0, 0.3, (1 + CLASSES + EMBEDDED_TOKENS, EMBEDDING)),
+        random.normal(0, spread[:, None], (len(spread), EMBEDDING)),
         random.normal(0, inputs**-0.5, (HIDDEN, inputs)),
         np.zeros((HIDDEN, 1)),
         random.normal(0, 0.02, (CLASSES, HIDDEN)),
-        log_prior[:, None],
+        np.log(class_sizes / sizes.sum()),
+        random.normal(0, 1, (HIDDEN, CLASSES)),
+        random.normal(0, 0.02, (GROUPS, HIDDEN)),
+        np.log(sizes / class_sizes).T.copy(),
     )
     model = MaskedModel(tokens, Network(*(part.astype(np.float32) for part in weights)), radius, rare)
     for epoch in range(epochs):
@@ -120,13 +132,14 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     def score(texts: pa.Array) -> list:
         hashes = split_words(texts, WITH_PUNCTUATION).hashes()
         entries = tokens.entries_of(hashes)
-        windows, classes = _windows(tokens, radius, entries), tokens.token_class[entries.values]
+        windows, targets = _windows(tokens, radius, entries), tokens.target[entries.values]
         log_p = tokens.log_share[entries.values].astype(np.float64)
         for first in range(0, len(log_p), _SCORING_BATCH):
             some = slice(first, first + _SCORING_BATCH)
-            logits = _forward(network, windows[some])[2]
-            log_p[some] += logits[classes[some], np.arange(logits.shape[1])] - np.log(np.exp(logits).sum(axis=0))
-        others = hashes.holding(hashes.values.view(np.int64)).where(entries.values == _RARE)
+            wanted = np.divmod(targets[some], GROUPS)
+            for logits, right in zip(_forward(network, windows[some], wanted[0])[2:], wanted):
+                log_p[some] += logits[right, np.arange(len(right))] - np.log(np.exp(logits).sum(axis=0))
+        others = hashes.holding(hashes.values.view(np.int64)).where(entries.values < _RARE_ENTRIES)
         return [entries.sizes, entries.holding(log_p).sums(), others.to_arrow()]
 
     scored = with_weight_sums(docs, text, score, "n_tokens long, log_p double", rare)
@@ -135,31 +148,43 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     return unpack(scored.withColumns(results), ["n_tokens", *results])
 
 
-def gradient(network: Network, windows: np.ndarray, classes: np.ndarray) -> Network:
-    """Of the summed cross-entropy of predicting `classes` from `windows`."""
-    inputs, hidden, logits = _forward(network, windows)
-    d_logits = np.exp(logits)
-    d_logits /= d_logits.sum(axis=0)
-    d_logits[classes, np.arange(len(classes))] -= 1
-    d_hidden = network.output.T @ d_logits * (hidden > 0)
+def gradient(network: Network, windows: np.ndarray, targets: np.ndarray) -> Network:
+    """Of the summed cross-entropy of predicting the classes and groups of `targets` from `windows`."""
+    (classes, groups), each = np.divmod(targets, GROUPS), np.arange(len(targets))
+    inputs, hidden, d_class, d_group = _forward(network, windows, classes)
+    for d_logits, right in ((d_class, classes), (d_group, groups)):
+        np.exp(d_logits, out=d_logits)
+        d_logits *= 1 / d_logits.sum(axis=0)
+        d_logits[right, each] -= 1
+    of_class = np.eye(CLASSES, dtype=inputs.dtype).take(classes, axis=0)
+    gates, d_gated = network.gate.take(classes, axis=1), network.group_output.T @ d_group
+    d_hidden = (network.output.T @ d_class + d_gated * gates) * (hidden > 0)
     cells = (windows.astype(np.int64).reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)).ravel()
     d_embedding = np.bincount(cells, (d_hidden.T @ network.hidden).ravel(), network.embedding.size)
     return Network(
         d_embedding.astype(inputs.dtype).reshape(network.embedding.shape),
         d_hidden @ inputs,
         d_hidden.sum(axis=1, keepdims=True),
-        d_logits @ hidden.T,
-        d_logits.sum(axis=1, keepdims=True),
+        d_class @ hidden.T,
+        d_class.sum(axis=1, keepdims=True),
+        (d_gated * hidden) @ of_class,
+        d_group @ (hidden * gates).T,
+        d_group @ of_class,
     )
 
 
-def _forward(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs [window, feature], hidden units [unit, window], and logits [class, window] whose largest is 0."""
+def _forward(network: Network, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Inputs [window, feature], hidden units [unit, window], and two sets of logits whose largest is 0.
+
+    These are [class, window], and [group, window] within each window's one of `classes`.
+    """
     inputs = network.embedding.take(windows, axis=0).reshape(len(windows), -1)
     hidden = np.maximum(network.hidden @ inputs.T + network.hidden_bias, 0)
-    logits = network.output @ hidden + network.output_bias
-    logits -= logits.max(axis=0)
-    return inputs, hidden, logits
+    first, second = network.output @ hidden, network.group_output @ (hidden * network.gate.take(classes, axis=1))
+    for logits, bias in ((first, network.output_bias), (second, network.group_bias.take(classes, axis=1))):
+        logits += bias
+        logits -= logits.max(axis=0)
+    return inputs, hidden, first, second
 
 
 def _windows(tokens: Tokens, radius: int, entries: Ragged) -> np.ndarray:
@@ -170,7 +195,7 @@ def _windows(tokens: Tokens, radius: int, entries: Ragged) -> np.ndarray:
 
 
 def _count_tokens(texts: DataFrame, max_tokens: int) -> tuple[Tokens, DataFrame, np.ndarray]:
-    """The frequent tokens, the table of all others, and the log-probability of each class."""
+    """The frequent tokens, the table of all others, and the occurrences by [class, group]."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
@@ -181,16 +206,19 @@ def _count_tokens(texts: DataFrame, max_tokens: int) -> tuple[Tokens, DataFrame,
     counts = materialize_as_table(counted)
     frequent, own = (column.to_numpy() for column in most_frequent(counts, max_tokens).columns)
     rare = counts.where(F.col("n") < int(own[-1])) if len(own) else counts
-    pooled = UNSEEN_COUNT + (rare.agg(F.sum("n")).first()[0] or 0)
-
-    token_class = np.append(CLASSES - 1, _frequency_classes(own))
-    class_size = np.maximum(np.bincount(token_class, np.append(pooled, own), CLASSES), 1e-3)
-    log_share = np.log(np.append(UNSEEN_COUNT, own) / class_size[token_class]).astype(np.float32)
-    symbol = (1 + token_class).astype(np.int16)
-    symbol[1 : 1 + EMBEDDED_TOKENS] = 1 + CLASSES + np.arange(min(len(own), EMBEDDED_TOKENS))
-    tokens = Tokens(KeyMap.of(frequent, 1 + np.arange(len(own))), symbol, token_class.astype(np.int8), log_share)
+    pooled = dict(rare.groupBy(F.pmod("token", F.lit(GROUPS))).sum("n").collect())
+
+    entry = np.arange(_RARE_ENTRIES + len(own))
+    target = np.append(np.full(_RARE_ENTRIES, CLASSES - 1), _frequency_classes(own)) * GROUPS + entry % GROUPS
+    sizes = np.bincount(target[_RARE_ENTRIES:], own, CLASSES * GROUPS).astype(np.float64)
+    # Every group of the rarest class also holds one token that the corpus lacks.
+    sizes[-GROUPS:] = [UNSEEN_COUNT + pooled.get(group, 0) for group in range(GROUPS)]
+    log_share = np.log(np.append(np.full(_RARE_ENTRIES, UNSEEN_COUNT), own) / sizes[target]).astype(np.float32)
+    symbol = (1 + EMBEDDED_TOKENS + entry % HASHED_EMBEDDINGS).astype(np.int32)
+    symbol[_RARE_ENTRIES : _RARE_ENTRIES + EMBEDDED_TOKENS] = 1 + np.arange(min(len(own), EMBEDDED_TOKENS))
+    tokens = Tokens(KeyMap.of(frequent, entry[_RARE_ENTRIES:]), symbol, target.astype(np.int16), log_share)
     weights = rare.select(F.col("token").alias("key"), F.log(F.col("n") / UNSEEN_COUNT).alias("weight"))
-    return tokens, weights, np.log(class_size / class_size.sum())
+    return tokens, weights, np.maximum(sizes, 1e-13 * sizes.sum()).reshape(CLASSES, GROUPS)
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
@@ -202,6 +230,16 @@ def _frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(firsts, np.arange(len(counts)), side="right") - 1
 
 
+def _step(network: Network, optimizer: Adam, squares: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> None:
+    """Move the layers by Adam, and just the embeddings in use by AdaGrad, which sums their gradients' `squares`."""
+    used, places = np.unique(windows, return_inverse=True)
+    embedding = network.embedding.take(used, axis=0)
+    d_embedding, *d_layers = gradient(network._replace(embedding=embedding), places.reshape(windows.shape), targets)
+    optimizer.step(d_layers, LEARNING_RATE / math.sqrt(1 + optimizer.steps / 50))
+    squares[used] += np.einsum("ij,ij->i", d_embedding, d_embedding) / EMBEDDING
+    network.embedding[used] = embedding - d_embedding * (EMBEDDING_RATE / np.sqrt(squares[used]))[:, None]
+
+
 def _mean_change(model: MaskedModel, texts: DataFrame, epoch: int) -> np.ndarray:
     """Train in every task, and average the changes of the weights by the windows that each task saw."""
     tokens, initial, radius, _ = model
@@ -209,16 +247,16 @@ def _mean_change(model: MaskedModel, texts: DataFrame, epoch: int) -> np.ndarray
 
     def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         network = Network(*(weights.copy() for weights in initial))
-        optimizer, random, seen = Adam(network), np.random.default_rng(epoch), 0
+        optimizer, random, seen = Adam(network[1:]), np.random.default_rng(epoch), 0
+        squares = np.full(len(network.embedding), 0.1, np.float32)
         for chunk in chunks:
             entries = tokens.entries(chunk["text"])
             # A text's length shifts its tiling, so that first and last tokens are masked as often as the others.
             masked = random.permutation(np.flatnonzero(ranges(entries.sizes + epoch, entries.sizes) % span == 0))
-            windows, classes = _windows(tokens, radius, entries)[masked], tokens.token_class[entries.values[masked]]
+            windows, targets = _windows(tokens, radius, entries)[masked], tokens.target[entries.values[masked]]
             for first in range(0, len(masked), TRAINING_BATCH):
                 some = slice(first, first + TRAINING_BATCH)
-                rate = LEARNING_RATE / math.sqrt(1 + optimizer.steps / 50)
-                optimizer.step(gradient(network, windows[some], classes[some]), rate)
+                _step(network, optimizer, squares, windows[some], targets[some])
             seen += len(masked)
         change = np.concatenate([weights.ravel() for weights in network]) - start
         yield [[seen * np.append(change, np.float32(1))]]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starsift.llm.masked_lm import Network, fit_masked_model, gradient, score_documents
+from starsift.llm.masked_lm import GROUPS, Network, fit_masked_model, gradient, score_documents
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, table, with_clashing_columns
 
 GRAMMAR = [["the", "a"], ["old", "red", "shy"], ["cat", "fox", "owl", "bee"], ["sees", "likes"], ["us", "them"], ["."]]
@@ -20,15 +20,17 @@ def log_probability(model, tokens, place):
     entries = [model.tokens.entries(pa.array([token])).values[0] for token in tokens]
     around = [place + step for step in range(-model.radius, model.radius + 1) if step]
     symbols = [model.tokens.symbol[entries[at]] if 0 <= at < len(tokens) else 0 for at in around]
-    return class_log_probabilities(model.network, symbols)[model.tokens.token_class[entries[place]]] + float(
+    return target_log_probability(model.network, symbols, model.tokens.target[entries[place]]) + float(
         model.tokens.log_share[entries[place]]
     )
 
 
-def class_log_probabilities(network, symbols):
+def target_log_probability(network, symbols, target):
+    token_class, group = divmod(target, GROUPS)
     hidden = np.maximum(network.hidden @ network.embedding[symbols].ravel() + network.hidden_bias[:, 0], 0)
-    logits = network.output @ hidden + network.output_bias[:, 0]
-    return logits - np.log(np.exp(logits).sum())
+    first = network.output @ hidden + network.output_bias[:, 0]
+    second = network.group_output @ (hidden * network.gate[:, token_class]) + network.group_bias[:, token_class]
+    return first[token_class] - np.log(np.exp(first).sum()) + second[group] - np.log(np.exp(second).sum())
 
 
 @pytest.fixture(scope="module")
@@ -56,23 +58,33 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
 
 def test_tokens_beyond_the_frequent_ones_keep_their_counts(spark):
     model = fit_masked_model(documents(spark, ["a " * 9 + "b " * 5 + "c"]), epochs=0, max_tokens=1)
-    unigram = model._replace(network=model.network._replace(output=0 * model.network.output))
+    silent = model.network._replace(output=0 * model.network.output, gate=0 * model.network.gate)
+    unigram = model._replace(network=silent)
     counts, texts = {"a": 9, "b": 5, "c": 1, "z": 0.5}, ["a", "b", "c", "z", "b a b c z", "b a b c z"]
     scored = score_documents(documents(spark, texts), unigram).sort("doc_id").collect()
-    total = sum(counts.values()) + 62e-3  # Each of the 62 empty classes holds a thousandth.
+    total = 15 + GROUPS * counts["z"]
     expected = [sum(np.log(counts[token] / total) for token in text.split()) for text in texts]
     assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
+def test_rarer_tokens_of_one_class_are_told_apart_by_their_context(spark):
+    common = [f"w{number}" for number in range(2100)]
+    model = fit_masked_model(documents(spark, [common] * 101 + ["ping pong", "tick tock"] * 100), epochs=3, parts=1)
+    assert len(set(model.tokens.target[model.tokens.entries(pa.array(["ping pong tick tock"])).values] // GROUPS)) == 1
+    scored = score_documents(documents(spark, ["ping pong", "tick tock", "ping tock", "tick pong"]), model)
+    likelihoods = [row.pseudo_log_likelihood for row in scored.sort("doc_id").collect()]
+    assert sum(likelihoods[:2]) > sum(likelihoods[2:]) + 1
+
+
 def test_the_gradient_matches_finite_differences(model):
     chance = np.random.default_rng(0)
     network = Network(*(part.astype(float) for part in model.network))
-    windows, classes = chance.integers(90, size=(20, 4)), chance.integers(10, size=20)
+    windows, targets = chance.integers(90, size=(20, 4)), chance.integers(10 * GROUPS, size=20)
 
     def loss(network):
-        return -sum(class_log_probabilities(network, symbols)[wanted] for symbols, wanted in zip(windows, classes))
+        return -sum(target_log_probability(network, symbols, wanted) for symbols, wanted in zip(windows, targets))
 
-    for name, slope in gradient(network, windows, classes)._asdict().items():
+    for name, slope in gradient(network, windows, targets)._asdict().items():
         step = 1e-7 * chance.normal(size=slope.shape)
         above, below = (loss(network._replace(**{name: getattr(network, name) + sign * step})) for sign in (1, -1))
         assert (above - below) / 2 == pytest.approx((slope * step).sum(), rel=1e-4), name
