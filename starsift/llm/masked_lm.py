@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import KeyMap, Ragged, ranges
+from starsift.llm.arrays import KeyMap, Ragged
 from starsift.llm.batches import map_chunks, per_text
 from starsift.llm.bounded import most_frequent
 from starsift.llm.rows import unpack
@@ -88,10 +88,9 @@ def fit_masked_model(
     """Count all tokens, and train on all documents with `radius` neighbours on either side.
 
     Every token keeps its exact count. Up to `max_tokens` frequent ones go to all tasks, and the others
-    are looked up by a join. In an epoch the windows tile every text, so each token takes part once, and the next
-    epoch moves them on by one. An epoch goes through the corpus in `parts`: all tasks train on their
-    share of a part from the same weights, which then move by the tasks' mean change. So the weights
-    depend slightly on how the input is partitioned.
+    are looked up by a join. An epoch masks every token of every text once, and goes through the corpus
+    in `parts`: all tasks train on their share of a part from the same weights, which then move by the
+    tasks' mean change. So the weights depend slightly on how the input is partitioned.
 
     Null and empty texts add nothing, and repeated rows count as often as they come.
     """
@@ -251,8 +250,7 @@ def _mean_change(model: MaskedModel, texts: DataFrame, epoch: int) -> np.ndarray
         squares = np.full(len(network.embedding), 0.1, np.float32)
         for chunk in chunks:
             entries = tokens.entries(chunk["text"])
-            # A text's length shifts its tiling, so that first and last tokens are masked as often as the others.
-            masked = random.permutation(np.flatnonzero(ranges(entries.sizes + epoch, entries.sizes) % span == 0))
+            masked = random.permutation(len(entries.values))
             windows, targets = _windows(tokens, radius, entries)[masked], tokens.target[entries.values[masked]]
             for first in range(0, len(masked), TRAINING_BATCH):
                 some = slice(first, first + TRAINING_BATCH)

@@ -76,6 +76,12 @@ def test_rarer_tokens_of_one_class_are_told_apart_by_their_context(spark):
     assert sum(likelihoods[:2]) > sum(likelihoods[2:]) + 1
 
 
+def test_one_epoch_trains_on_every_position_even_of_the_shortest_texts(spark):
+    texts = ["ping pong", "tick tock"]
+    model = fit_masked_model(documents(spark, texts * 20_000), parts=1)
+    assert all(row.pseudo_perplexity < 1.2 for row in score_documents(documents(spark, texts), model).collect())
+
+
 def test_the_gradient_matches_finite_differences(model):
     chance = np.random.default_rng(0)
     network = Network(*(part.astype(float) for part in model.network))
