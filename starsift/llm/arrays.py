@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Ragged(NamedTuple):
@@ -13,6 +14,12 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """From an Arrow column of lists. A null list is empty."""
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return cls(pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+NUMBERS_PER_ADDER = 1 << 22
 _BYTES_PER_ROW = 256
 
 
@@ -46,6 +47,29 @@ def map_chunks(
     return df.mapInArrow(compute, fields)
 
 
+def sum_of_vectors(
+    df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, tasks: int
+) -> np.ndarray:
+    """Add up the vectors of `size` numbers to which the kernel reduces each of about `tasks` partitions.
+
+    The vectors are cut into pieces, and each piece is summed on an executor, so the driver gets one vector
+    however many tasks there are. Whole numbers add up exactly, in any order.
+    """
+    pieces = min(size, 1 + size * tasks // NUMBERS_PER_ADDER)
+
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        vector = kernel(chunks)
+        yield range(pieces), [vector.dtype.str] * pieces, [piece.tobytes() for piece in np.array_split(vector, pieces)]
+
+    def add(parts: pa.Table) -> pa.Table:
+        terms = (np.frombuffer(part["numbers"], part["type"]).astype(np.float64) for part in parts.to_pylist())
+        return pa.table({"piece": parts["piece"][:1], "numbers": [sum(terms).tobytes()]})
+
+    parts = map_chunks(df, cut, "piece long, type string, numbers binary")
+    sums = parts.groupBy("piece").applyInArrow(add, "piece long, numbers binary").toArrow().sort_by("piece")
+    return np.frombuffer(b"".join(sums["numbers"].to_pylist())) if len(sums) else np.zeros(size)
+
+
 def _chunks(column: pa.Array) -> Iterator[slice]:
     """Runs of whole rows with about `CHUNK_BYTES` each, plus at most one long row.
 
