@@ -15,6 +15,7 @@ from starsift.llm.decontamination import find_contamination
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.masked_lm import fit_masked_model, score_documents
+from starsift.llm.minhash import minhash_duplicates
 from starsift.llm.pii import find_pii, fit_pii_tagger
 from starsift.llm.pii_examples import labelled_passages
 from starsift.llm.rows import text_digest
@@ -36,6 +37,14 @@ def near_duplicate_components(spark: SparkSession, warehouse: str) -> DataFrame:
     return jaccard_components(_documents(spark, warehouse))
 
 
+def minhash_components(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.85, found through MinHash.
+
+    Columns: doc_id, n_shingles, component_id, kept (true on each group's smallest id), component_size.
+    """
+    return minhash_duplicates(_documents(spark, warehouse), threshold=0.85, width=3)
+
+
 def personal_data_spans(spark: SparkSession, warehouse: str) -> DataFrame:
     """Find the personal data in every document.
 

@@ -2,10 +2,14 @@
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_DUPLICATE_COMPONENTS = rf"""
+
+def _components(width: int, percent: int) -> str:
+    """The groups that links of this Jaccard similarity connect, on shingles of `width` words."""
+    return rf"""
 with recursive split as (select doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') as words from documents),
 shingles as (
-    select distinct doc_id, unnest([words[i : i + 4] for i in range(1, greatest(len(words) - 3, 2))]) as shingle
+    select distinct doc_id,
+        unnest([words[i : i + {width - 1}] for i in range(1, greatest(len(words) - {width - 2}, 2))]) as shingle
     from split where len(words) > 0
 ),
 sizes as (select doc_id, count(shingle) as n from documents left join shingles using (doc_id) group by all),
@@ -14,7 +18,7 @@ overlaps_of as (
 ),
 links as (
     select a, b from overlaps_of join sizes x on a = x.doc_id join sizes y on b = y.doc_id
-    where 100 * shared >= 80 * (x.n + y.n - shared)
+    where 100 * shared >= {percent} * (x.n + y.n - shared)
 ),
 reach as (
     select doc_id, doc_id as other from documents
@@ -25,6 +29,13 @@ select doc_id, n as n_shingles, min(other) as component_id, count(*) as componen
 from reach join sizes using (doc_id) group by all
 """
 
+
+NEAR_DUPLICATE_COMPONENTS = _components(5, 80)
+
+MINHASH_COMPONENTS = f"""
+select doc_id, n_shingles, component_id, doc_id = component_id as kept, component_size from ({_components(3, 85)})
+"""
+
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""

@@ -23,7 +23,7 @@ def with_documents(result, warehouse):
     return joined
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_components", "benchmark_contamination"])
+@pytest.mark.parametrize("name", ["near_duplicate_components", "minhash_components", "benchmark_contamination"])
 def test_query_matches_its_statement(spark, warehouse, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):

@@ -23,10 +23,10 @@ def shingle_set(text, width=5):
     return frozenset(tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words))))
 
 
-def brute_force_components(texts):
-    sets, groups = [shingle_set(text) for text in texts], [{number} for number in range(len(texts))]
+def brute_force_components(texts, width=5, percent=80):
+    sets, groups = [shingle_set(text, width) for text in texts], [{number} for number in range(len(texts))]
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             merged = groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
