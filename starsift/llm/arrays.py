@@ -75,8 +75,9 @@ class KeyMap(NamedTuple):
     def of(cls, keys: np.ndarray, values: np.ndarray) -> "KeyMap":
         keys = keys.view(np.uint64)
         order, bits = np.argsort(keys), len(keys).bit_length() + 1
-        directory = np.searchsorted(keys[order], np.arange(1 << bits, dtype=np.uint64) << (64 - bits))
-        return cls(np.append(keys[order], ~np.uint64(0)), np.append(values[order], 0), directory.astype(np.int32))
+        keys, directory = np.append(keys[order], ~np.uint64(0)), np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(directory[1:], (keys[:-1] >> (64 - bits)).view(np.int64), np.int32(1))
+        return cls(keys, np.pad(values[order], (0, 1)), np.cumsum(directory[:-1], dtype=np.int32))
 
     def get(self, keys: np.ndarray, default: int | np.ndarray) -> np.ndarray:
         at = self.directory[(keys >> (65 - len(self.directory).bit_length())).view(np.int64)].astype(np.int64)

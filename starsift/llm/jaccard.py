@@ -2,22 +2,25 @@
 
 Shingles are ordered by their hash, and that order is cut into fragments of equal width. A document
 has one segment in each fragment. The overlap of two documents is counted fragment by fragment, and
-summed per pair. Three steps keep the pairs few, and none of them loses a link:
+summed per pair. Four steps keep the work small, and none of them loses a link:
 
 - Documents with equal sets are one node, so a group of copies costs as much as one text.
 - A shingle that only one node has adds to no overlap. It leaves the segments, and a node with too
   many such shingles leaves the join.
-- Two nodes are compared only if they share one of their rarest shingles (the prefix filter), so a
-  passage that many documents quote pairs nobody.
+- Two nodes must share one of their rarest shingles (the prefix filter), so a passage that many
+  documents quote pairs nobody.
+- Nodes that do are compared in the tiles of `linking`. A task sums the fragments' overlaps for its whole
+  tile at once, so near misses never become rows, and near copies are not compared pair by pair.
 
 Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words than a
 shingle is one shingle. A null or wordless text has an empty set and links with nothing. Shingles
 are compared by their 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,20 +28,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import KeyMap, Ragged, mix
+from starsift.llm.arrays import KeyMap, Ragged
 from starsift.llm.batches import map_chunks
 from starsift.llm.bloom import screen
 from starsift.llm.bounded import most_frequent
+from starsift.llm.linking import Comparison, linked_components, linked_pairs
 from starsift.llm.rows import ROW, pack, unpack
+from starsift.llm.shingle_sets import (
+    component_ids,
+    digests,
+    exact_threshold,
+    linking_overlaps,
+    new_sets,
+    overlaps,
+    with_components,
+    without_clashes,
+)
 from starsift.llm.words import text_shingles
-from starsift.operators.components import connected_components
-from starsift.operators.joins import GROUP_SIZE, group_size, lookup_join, tiled_join
+from starsift.operators.joins import GROUP_SIZE, group_size, lookup_join
 from starsift.session import parallelism
-from starsift.workspace import materialize, materialize_as_table, materialize_with, renamed, temporary_table
+from starsift.workspace import materialize_as_table, materialize_with, temporary_table
 
 SLICE_SHINGLES = 1_000_000
 MAX_COMMON_SHINGLES = 250_000
+# A chunk of shingles is dealt into at most this many blocks. With more slices, it is dealt again.
+MAX_FAN_OUT = 512
 _COMMON_IN_CHUNK = 3
+_SLICES_PER_TASK = 2
 
 
 class JaccardLinks(NamedTuple):
@@ -58,10 +74,8 @@ class _Corpus(NamedTuple):
 
     members: DataFrame  # doc_id, text_hash, node, n: one row per document
     nodes: DataFrame  # node, n, class_id: one row per distinct set
-    sets: DataFrame  # node, n, n_shared, shared: the nodes that may link, rarest shingle first
-    segments: DataFrame  # node, fragment, n, n_shared, segment
-    fragments: int
-    threshold: Fraction
+    sets: DataFrame  # the nodes that may link, as `linking` needs them, with their `shared` shingles
+    compare: Comparison
 
 
 def jaccard_links(
@@ -71,16 +85,23 @@ def jaccard_links(
 
     Near copies of one text all link with each other, so this result can be quadratic by definition.
     `jaccard_components` finds the groups without listing those pairs.
+
+    Ids may be null or repeated, and `class_id` is null only if all its ids are. A text without words is a class
+    of its own. Other columns are ignored, and an empty table gives two empty ones.
     """
     corpus = _prepare(docs, threshold, width, fragments, id, text)
-    links = _verify(corpus, _prefix_candidates(corpus, corpus.sets.withColumn("star", F.col("node"))))
+    links = linked_pairs(corpus.sets, corpus.compare)
     for side in "ab":
-        links = lookup_join(links, corpus.nodes.selectExpr(f"node as {side}", f"class_id as id_{side}"), [side])
+        named = corpus.nodes.selectExpr(f"node as {side}", f"class_id as id_{side}", f"n as n_{side}")
+        links = lookup_join(links, named, [side])
     classes = lookup_join(corpus.members, corpus.nodes.drop("n"), ["node"])
     return JaccardLinks(
         classes.selectExpr("doc_id", "n as n_shingles", "if(n = 0, doc_id, class_id) as class_id"),
         links.selectExpr(
-            "if(id_b < id_a, id_b, id_a) as class_a", "if(id_b < id_a, id_a, id_b) as class_b", "overlap", "jaccard"
+            "if(id_b < id_a, id_b, id_a) as class_a",
+            "if(id_b < id_a, id_a, id_b) as class_b",
+            "overlap",
+            "overlap / (n_a + n_b - overlap) as jaccard",
         ),
     )
 
@@ -95,11 +116,7 @@ def jaccard_components(
     repeated; `component_id` is null only if all its ids are. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    members = _with_components(_prepare(docs, threshold, width, fragments, id, text))
-    groups = members.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"), group_size())
-    return lookup_join(members, groups, ["component"]).selectExpr(
-        "doc_id", "n as n_shingles", "if(n = 0, doc_id, first) as component_id", "if(n = 0, 1, size) as component_size"
-    )
+    return component_ids(_with_components(_prepare(docs, threshold, width, fragments, id, text)))
 
 
 def drop_near_duplicates(
@@ -127,13 +144,13 @@ def drop_near_duplicates(
 
 
 def _prepare(docs: DataFrame, threshold: float, width: int, fragments: int, id: str, text: str) -> _Corpus:
-    if not 0 < threshold <= 1 or width < 1 or fragments < 1:
-        raise ValueError("the threshold must be in (0, 1], and width and fragments at least 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    if width < 1 or fragments < 1:
+        raise ValueError("width and fragments must be at least 1")
+    ratio = exact_threshold(threshold)
     texts = docs.select(F.col(text).alias("text"), F.col(id).cast("long").alias("doc_id"))
 
     census = materialize_as_table(_census(texts.withColumn("text_hash", F.xxhash64("text")), width))
-    members, clashes = _without_clashes(census.where("n is not null"))
+    members, clashes = without_clashes(census.where("n is not null").drop("shingle", "frequency"))
     nodes, seen = materialize_with(
         members.groupBy("node").agg(F.max("n").alias("n"), F.min("doc_id").alias("class_id"), group_size()),
         shingles=F.sum("n"),
@@ -141,18 +158,19 @@ def _prepare(docs: DataFrame, threshold: float, width: int, fragments: int, id:
     slices = max(parallelism(docs.sparkSession), (seen["shingles"] or 0) // SLICE_SHINGLES)
     shared = _shared_shingles(texts.select("text"), width, slices, _common_shingles(census), clashes)
 
+    # The first shingle that two linked nodes have in common is in both prefixes. The smaller of them has so
+    # much left from there on that it could link with a set of its own size, which makes that key close.
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
-    sets = materialize_as_table(
+    prefix, close = (F.size("shared") - _share_of_n(share) + 1 for share in (ratio, 2 * ratio / (1 + ratio)))
+    sets = (
         shared.repartition("node")
         .groupBy("node")
-        .agg(F.count("*").alias("n_shared"), rarest_first.alias("shared"))
+        .agg(rarest_first.alias("shared"))
         .join(nodes.select("node", "n"), "node")
-        .where(F.col("n_shared") >= _least_overlap(ratio))
+        .where(prefix > 0)
+        .withColumns({"keys": F.slice("shared", 1, prefix), "n_close": close, "centrality": F.expr("size(shared) / n")})
     )
-    in_fragment = f"shiftrightunsigned(shingle, 32) * {fragments} div {1 << 32} = fragment"
-    cut = f"transform(sequence(0, {fragments - 1}), fragment -> filter(shared, shingle -> {in_fragment}))"
-    segments = sets.selectExpr("node", "n", "n_shared", f"posexplode({cut}) as (fragment, segment)")
-    return _Corpus(members, nodes, sets, materialize_as_table(segments.where("size(segment) > 0")), fragments, ratio)
+    return _Corpus(members, nodes, materialize_as_table(sets), partial(_compare, fragments, ratio))
 
 
 def _census(texts: DataFrame, width: int) -> DataFrame:
@@ -162,7 +180,7 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
     def take_census(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
             sets = text_shingles(chunk["text"], width).distinct()
-            node, spare = _digests(sets)
+            node, spare = digests(sets)
             yield chunk["doc_id"], chunk["text_hash"], node, spare, sets.sizes, *[pa.nulls(len(chunk))] * 2
 
             distinct = sets.take(np.unique(node, return_index=True)[1])
@@ -173,22 +191,6 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
     return map_chunks(texts, take_census, schema)
 
 
-def _digests(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit digests of each set."""
-    return sets.sums().view(np.int64), sets.holding(mix(sets.values)).sums().view(np.int64)
-
-
-def _without_clashes(members: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Name a set by its spare digest where two sets have the same first one.
-
-    Ten billion sets have about three such clashes, so the list of them is tiny.
-    """
-    spares = members.groupBy("node").agg((F.min("spare") != F.max("spare")).alias("differ"))
-    clashes = [row.node for row in spares.where("differ").collect()]
-    node = F.when(F.col("node").isin(clashes), F.col("spare")).otherwise(F.col("node"))
-    return members.select("doc_id", "text_hash", node.alias("node"), "n"), clashes
-
-
 def _common_shingles(census: DataFrame) -> KeyMap:
     """The frequencies of the at most `MAX_COMMON_SHINGLES` shingles that could overload one task."""
     with temporary_table(census.where("n is null").groupBy("shingle").agg(F.sum("frequency").alias("n"))) as totals:
@@ -203,31 +205,26 @@ def _shared_shingles(texts: DataFrame, width: int, slices: int, common: KeyMap,
     shingle is known already, so its holders are salted over all slices instead.
     """
 
-    def deal(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        dealt = set()
-        for chunk in chunks:
-            sets = text_shingles(chunk["text"], width).distinct()
-            node, spare = _digests(sets)
-            node = np.where(np.isin(node, clashes), spare, node)
-            new = {name: row for row, name in enumerate(node.tolist()) if name not in dealt}
-            dealt.update(new)
-            rows = np.fromiter(new.values(), np.int64)
-            shingles, holders = sets.take(rows).values, np.repeat(node[rows], sets.sizes[rows])
-
-            by = np.where(common.get(shingles, 0) > 0, holders.view(np.uint64), shingles)
-            slice_no = (by % slices).astype(np.min_scalar_type(slices))
-            order = np.argsort(slice_no, kind="stable")
-            starts = np.flatnonzero(np.diff(slice_no[order], prepend=-1))
-            blocks = [order[start:stop] for start, stop in pairwise([*starts, len(order)])]
-            yield (
-                slice_no[order[starts]].astype(np.int64),
-                [holders[block].tobytes() for block in blocks],
-                [shingles[block].tobytes() for block in blocks],
-            )
+    def dealt(holders: np.ndarray, shingles: np.ndarray, span: int) -> Sequence:
+        """One block for each run of `span` slices that gets any."""
+        by = np.where(common.get(shingles, 0) > 0, holders.view(np.uint64), shingles)
+        run = (by % slices // span).astype(np.min_scalar_type(slices // span))
+        order = np.argsort(run, kind="stable")
+        starts = np.flatnonzero(np.diff(run[order], prepend=-1))
+        offsets = pa.py_buffer(8 * np.append(starts, len(order)).astype(np.int32))
+        packed = ([None, offsets, pa.py_buffer(numbers[order])] for numbers in (holders, shingles))
+        blocks = (pa.Array.from_buffers(pa.binary(), len(starts), buffers) for buffers in packed)
+        return run[order[starts]].astype(np.int64), *blocks
+
+    def deal(span: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for node, sets in new_sets(chunks, width, clashes):
+            yield dealt(np.repeat(node, sets.sizes), sets.values, span)
+
+    def deal_again(span: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        return (dealt(*_unpacked(chunk), span) for chunk in chunks)
 
     def count(blocks: pa.Table) -> pa.Table:
-        holders = np.frombuffer(b"".join(blocks["holders"].to_pylist()), np.int64)
-        shingles = np.frombuffer(b"".join(blocks["shingles"].to_pylist()), np.uint64)
+        holders, shingles = _unpacked(blocks)
         # Copies that different tasks dealt out count once, so the first count only narrows the rows to sort.
         rows = np.flatnonzero(_frequencies(shingles, common) > 1)
         rows = rows[np.lexsort((shingles[rows], holders[rows]))]
@@ -236,8 +233,22 @@ def _shared_shingles(texts: DataFrame, width: int, slices: int, common: KeyMap,
         counted = pa.table({"node": holders[rows], "shingle": shingles[rows].view(np.int64), "frequency": frequency})
         return counted.filter(frequency > 1)
 
-    blocks = map_chunks(texts, deal, "slice long, holders binary, shingles binary")
-    return blocks.groupBy("slice").applyInArrow(count, "node long, shingle long, frequency long")
+    span, tasks = 1, max(parallelism(texts.sparkSession), slices // _SLICES_PER_TASK)
+    while span * MAX_FAN_OUT < slices:
+        span *= MAX_FAN_OUT
+    blocks = map_chunks(texts, partial(deal, span), "run long, holders binary, shingles binary")
+    while span > 1:
+        salt = F.pmod(F.xxhash64("shingles"), F.lit(math.ceil(span / _SLICES_PER_TASK)))
+        by_run = blocks.repartition(tasks, "run", salt).sortWithinPartitions("run").drop("run")
+        span //= MAX_FAN_OUT
+        blocks = map_chunks(by_run, partial(deal_again, span), blocks.schema)
+    in_slices = blocks.repartition(tasks, "run").groupBy("run")
+    return in_slices.applyInArrow(count, "node long, shingle long, frequency long")
+
+
+def _unpacked(blocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    holders, shingles = (b"".join(blocks[name].to_pylist()) for name in ("holders", "shingles"))
+    return np.frombuffer(holders, np.int64), np.frombuffer(shingles, np.uint64)
 
 
 def _frequencies(shingles: np.ndarray, common: KeyMap) -> np.ndarray:
@@ -246,97 +257,20 @@ def _frequencies(shingles: np.ndarray, common: KeyMap) -> np.ndarray:
 
 
 def _with_components(corpus: _Corpus) -> DataFrame:
-    """The members with their `component`, which is one of its nodes.
-
-    First each node is compared with a few likely centres, which gathers a group of near copies into
-    one star at linear cost. A link inside a star connects nothing new, so the full candidate search
-    then only pairs nodes of different stars.
-    """
-    best_centre = F.max(F.struct("centrality", "b"))["b"]
-    spokes = _verify(corpus, _centre_candidates(corpus)).groupBy(F.col("a").alias("node"))
-    stars = materialize(spokes.agg(best_centre.alias("star")))
-    in_stars = corpus.sets.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
-
-    bridges = _verify(corpus, _prefix_candidates(corpus, in_stars)).select("star_a", "star_b")
-    nested = stars.join(stars.selectExpr("star as node").distinct(), "node")
-    merged = connected_components(bridges.union(nested).distinct()).selectExpr("node as star", "component as root")
-
-    nodes = corpus.nodes.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
-    rooted = lookup_join(nodes.selectExpr("node", "star", f"{GROUP_SIZE} as copies"), merged, ["star"], "left")
-    components = rooted.selectExpr("node", "coalesce(root, star) as component", f"copies as {GROUP_SIZE}")
-    return materialize_as_table(lookup_join(corpus.members, components, ["node"]))
-
-
-def _centre_candidates(corpus: _Corpus) -> DataFrame:
-    """Pair each node `a` with the most central node `b` whose segment starts with the same shingle."""
-    heads = corpus.segments.select("node", F.array_min("segment").alias("head"), _centrality())
-    centres = heads.groupBy("head").agg(F.max(F.struct("centrality", "node"))["node"].alias("b"), group_size())
-    paired = lookup_join(heads, centres.where(F.col(GROUP_SIZE) > 1), ["head"])
-    return paired.selectExpr("node as a", "b").where("a != b").distinct()
-
-
-def _prefix_candidates(corpus: _Corpus, sets: DataFrame) -> DataFrame:
-    """a, b, star_a and star_b, for all nodes of different stars that the prefix filter cannot tell apart.
-
-    The first shingle that two linked nodes have in common is in both prefixes, and their overlap is at
-    most what remains of either set from there on. Two kinds of pairs do not even meet in the join:
-
-    - Members of a shingle's largest star, which stands on one side only.
-    - Nodes of which neither is *close*, with enough left to link with a set of its own size. The smaller of
-      two linked sets always is. This spares the many pages that are mostly one template.
-    """
-    prefix = F.slice("shared", 1, (F.col("n_shared") - _least_overlap(corpus.threshold) + 1).cast("int"))
-    postings = sets.select("node", "star", "n", "n_shared", F.posexplode(prefix).alias("place", "shingle"))
-    postings = materialize_as_table(postings.selectExpr("shingle", "node", "star", "n", "n_shared - place as rest"))
-    per_star = postings.groupBy("shingle", "star").count()
-    per_shingle = per_star.groupBy("shingle").agg(
-        F.max_by("star", "count").alias("largest"), F.count("*").alias("stars"), F.sum("count").alias(GROUP_SIZE)
-    )
-    contested = materialize_as_table(lookup_join(postings, per_shingle.where("stars > 1"), ["shingle"]))
-
-    def side(name: str, rows: DataFrame, if_close: list[int], if_not: list[int]) -> DataFrame:
-        is_close = _reaches(corpus.threshold, F.col("rest"), 2 * F.col("n"))
-        rows = rows.withColumn("lane", F.explode(F.when(is_close, F.lit(if_close)).otherwise(F.lit(if_not))))
-        columns = (f"{column} as {column}_{name}" for column in ("star", "n", "rest", "largest"))
-        return rows.selectExpr("shingle ^ lane as meeting", f"node as {name}", *columns)
-
-    others = contested.where("star != largest")
-    pairs = tiled_join(side("a", others, [0], [1]), side("b", contested, [0, 1], [0]), "meeting")
-    may_link = _reaches(corpus.threshold, F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"))
-    pairs = pairs.where(F.expr("star_b = largest_b or star_a < star_b") & may_link)
-    return pairs.selectExpr(
-        "least(a, b) as a",
-        "greatest(a, b) as b",
-        "if(a < b, star_a, star_b) as star_a",
-        "if(a < b, star_b, star_a) as star_b",
-    ).distinct()
-
-
-def _verify(corpus: _Corpus, pairs: DataFrame) -> DataFrame:
-    """The pairs of nodes `a` and `b` that link, with their overlap, jaccard and the centrality of `b`."""
-    parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(corpus.fragments - 1))))
-    left = renamed(corpus.segments, node="a", n="n_a", n_shared="n_shared_a", segment="segment_a")
-    parts = lookup_join(parts, left, ["a", "fragment"])
-    parts = lookup_join(parts, renamed(corpus.segments, node="b"), ["b", "fragment"])
-    summed = parts.groupBy(*pairs.columns).agg(
-        F.sum(F.size(F.array_intersect("segment_a", "segment"))).alias("overlap"),
-        F.max(F.col("n_a") + F.col("n")).alias("sizes"),
-        F.max(_centrality()).alias("centrality"),
-    )
-    linked = summed.where(_reaches(corpus.threshold, F.col("overlap"), F.col("sizes")))
-    return linked.withColumn("jaccard", F.expr("overlap / (sizes - overlap)"))
+    return materialize_as_table(with_components(corpus.members, linked_components(corpus.sets, corpus.compare)))
 
 
-def _centrality() -> Column:
-    """The share of a node's shingles that others have too. Among near copies it is highest for the least edited."""
-    return (F.col("n_shared") / F.col("n")).alias("centrality")
+def _compare(fragments: int, threshold: Fraction, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Count the overlaps of all pairs in each fragment on its own, and add them up."""
 
+    def segments(nodes: pa.Table) -> Iterator[Ragged]:
+        sets = Ragged.of(nodes["shared"])
+        fragment_of = (sets.values.view(np.uint64) >> 32) * fragments >> 32
+        return (sets.where(fragment_of == fragment) for fragment in range(fragments))
 
-def _least_overlap(threshold: Fraction) -> Column:
-    """The overlap that a set of `n` shingles needs with any partner."""
-    return F.expr(f"(n * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
+    return linking_overlaps(sum(map(overlaps, segments(left), segments(right))), left, right, threshold)
 
 
-def _reaches(threshold: Fraction, overlap: Column, sizes: Column) -> Column:
-    """Whether this overlap links two sets whose sizes add up to `sizes`, in whole numbers."""
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+def _share_of_n(share: Fraction) -> Column:
+    """This share of a set's `n` shingles, rounded up."""
+    return F.expr(f"int((n * {share.numerator} + {share.denominator - 1}) div {share.denominator})")

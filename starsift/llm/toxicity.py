@@ -1,280 +1,144 @@
-"""Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
+"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text (see `kneser_ney`).
 
-A text's evidence is its toxic minus its ordinary log-likelihood, per word. The two models share what
-the labels say little about, so that the luck of a rare word does not drown a few real insults:
-
-- Both divide one interpolated Kneser-Ney model between them, which counts every word and bigram of
-  the examples. A class gets its share of each probability, and is then normalized for every context.
-- That share backs off too: from a bigram to its last word, from there to the stem, and then to the
-  class's share of all texts. Each level moves it as far as its own counts justify, so a rare
-  expression weighs little, but none is left out.
-
-The counts and the model stay in Spark tables. Only the most frequent weights go to all tasks, and the
-others are looked up by a join.
+A text's evidence is its toxic minus its ordinary log-likelihood, per word. The models learn from a bounded
+sample of labelled texts, so they fit every task and scoring a corpus shuffles nothing.
 """
 
-import math
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import KeyMap, Ragged
-from starsift.llm.batches import map_chunks, per_text
-from starsift.llm.bloom import bloom_filter, may_contain
-from starsift.llm.bounded import among_lowest, most_frequent
-from starsift.llm.rows import pack, unpack
-from starsift.llm.weights import with_weight_sums
-from starsift.llm.words import LETTERS_AND_DIGITS, split_words, text_shingles
-from starsift.operators.joins import GROUP_SIZE, lookup_join
-from starsift.workspace import materialize, materialize_as_table, small_table, temporary_table
-
-STEM_BYTES = 5
-DISCOUNT = 0.75
-# An expression may move the log-odds of the level below by one of these steps. Few do, so the priors are small.
-SHIFTS = (-6, -3, 3, 6)
-WORD_PRIOR, BIGRAM_PRIOR = 1e-3, 1e-4
-# How many weights need no join. No score depends on it.
-LOCAL_WEIGHTS = 1 << 20
+from starsift.llm.batches import per_text
+from starsift.llm.bounded import among_lowest
+from starsift.llm.kneser_ney import count_bigrams, estimate
+from starsift.llm.rows import pack, text_digest, unpack, with_fields
+from starsift.workspace import materialize, materialize_as_table, temporary_table
 
-_BOUNDARY = 1
-_BIGRAM_SHIFT = 7
 _CALIBRATION_STEPS = 200
 
 
 class ToxicityModel(NamedTuple):
-    """log P(word | previous) of the toxic model minus that of the ordinary one, as a sum.
-
-    Its parts are `per_word` and the weights of the stem, the word, the context and the bigram. `slope`
-    and `intercept` turn a text's mean of it into a probability.
-    """
-
-    rare: DataFrame  # key, weight
-    frequent: KeyMap
-    known: Broadcast  # a Bloom filter of all keys
-    per_word: float
-    slope: float = 1.0
-    intercept: float = 0.0
+    classes: Broadcast  # the `ClassModels` of ordinary and toxic text
+    examples: tuple[int, int]  # the texts from which each has learnt
+    # These turn a text's evidence into the log-odds that it is toxic.
+    slope: float
+    intercept: float
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
+    max_bytes: int = 16_000_000,
     id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most `max_examples` labelled ids, which a hash of the id picks.
+    """Learn from whole labelled texts: those of at most `max_examples` ids, up to `max_bytes` in each class.
 
-    Labels are 0 or 1. Rows with a null id or label teach nothing, an id with both labels is toxic, and
-    copies and most near copies of a text count once. Without examples of both classes, nothing is learnt
-    and every text scores just below 0.5.
+    Hashes pick both samples, and the second bounds the size of the model. Labels are 0 or 1. Rows with a null id
+    or label teach nothing, an id with both labels is toxic, and equal texts of one class are one example. Without
+    examples of both classes, nothing is learnt and every text scores just below 0.5.
     """
-    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
-    known = known.where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-    likely = known.where(among_lowest(F.xxhash64("id"), max_examples, known.count()))
-    sample = materialize(likely.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    labelled = docs.select(F.col(text).alias("text"), F.col(id).alias("id")).join(F.broadcast(sample), "id")
-    families = labelled.withColumn("family", per_text("text", _smallest_shingle, "family long")["family"])
-    distinct = families.groupBy("family", "label").agg(F.min("text").alias("text")).select("text", "label")
-
-    with temporary_table(distinct) as examples:
-        sizes = dict(examples.groupBy("label").count().collect())
-        if len(sizes) < 2:
-            nothing = materialize(small_table(docs.sparkSession, [], "key long, weight float, n long"))
-            return _model_of(nothing, 0.0)._replace(slope=0.0, intercept=-1e-9)
-        with temporary_table(_term_counts(examples)) as terms, temporary_table(_bigram_counts(examples)) as bigrams:
-            weights, per_word = kneser_ney(terms, bigrams, math.log(sizes[1] / sizes[0]))
-        return _calibrated(_model_of(weights, per_word), examples, sizes)
+    examples, labelled = _sample(docs, labels, max_examples, max_bytes, id, text, label)
+    sizes = np.zeros((2, 2), int)
+    for half, kind, count in examples.groupBy("half", "label").count().collect():
+        sizes[half, kind] = count
+    # Group 2 * half + label is one bit of these masks.
+    selections = {"n0": 0b0101, "n1": 0b1010, "first0": 0b0001, "first1": 0b0010, "second0": 0b0100, "second1": 0b1000}
+    grouped = examples.selectExpr("text", "2 * half + label as group")
+
+    with temporary_table(count_bigrams(grouped, **selections)) as bigrams:
+
+        def fitted(counts: str, texts: np.ndarray) -> Broadcast:
+            own = bigrams.selectExpr("previous", "word", "stem", f"{counts}0 as n0", f"{counts}1 as n1")
+            return docs.sparkSession.sparkContext.broadcast(estimate(own, texts))
+
+        # A model knows its own examples too well, so each half's evidence comes from a model of the other.
+        curve, histograms = (0.0, -1e-9), []
+        if sizes.sum(axis=0).all():
+            for half, counts in enumerate(("first", "second")):
+                classes = fitted(counts, sizes[half])
+                evidence = F.round(_log_ratio("text", classes)["log_ratio"], 3).alias("evidence")
+                unseen = examples.where(F.col("half") != half).select(evidence, "label")
+                histograms.append(unseen.groupBy("evidence", "label").count().toArrow())
+                classes.destroy()
+            curve = _calibration(pa.concat_tables(histograms), labelled)
+        return ToxicityModel(fitted("n", sizes.sum(axis=0)), tuple(sizes.sum(axis=0).tolist()), *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `log_ratio`, the evidence per word, and `score`, the probability that the text is toxic.
 
-    Only the text counts, and all of it. Null scores like the empty text. Every row stays, repeated ones
-    too, and input columns of those two names are replaced. An empty table stays empty.
+    Only the text counts, and all of it. A null or wordless text has no evidence and scores 0. Every row stays,
+    repeated ones too, and input columns of those two names are replaced. An empty table stays empty.
     """
-    scored = _with_log_ratio(docs, model, text)
-    return scored.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept)))
+    return with_fields(docs, _log_ratio(text, model.classes, model.slope, model.intercept))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose score is below `threshold`."""
+    """The rows, with all their columns, whose `score_toxicity` is below `threshold`."""
     return unpack(score_toxicity(pack(docs, text=F.col(text)), model).where(F.col("score") < threshold))
 
 
-def kneser_ney(terms: DataFrame, bigrams: DataFrame, log_odds: float) -> tuple[DataFrame, float]:
-    """The table (key, weight, n) and the constant that add up to the two models' log-ratio.
-
-    `terms` has term, stem (null for the stems themselves), texts and toxic: how many texts use it, and how
-    many toxic ones. `bigrams` has previous, word, the same two counts, and n, its occurrences. `log_odds`
-    are those of any text being toxic.
-    """
-    stems = terms.where("stem is null").select(
-        F.col("term").alias("stem"), _shift(F.lit(log_odds), WORD_PRIOR).alias("stem_shift"), F.col("texts").alias("n")
-    )
-    ends = bigrams.selectExpr("stack(2, word, 1, 0, previous, 0, 1) as (term, before, after)")
-    kinds = ends.groupBy("term").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    shifted = terms.join(stems.drop("n"), "stem").withColumn("own", _shift(log_odds + F.col("stem_shift"), WORD_PRIOR))
-    unigrams = kinds.join(shifted, "term", "left").withColumns(
-        {
-            "shift": F.coalesce(F.col("stem_shift") + F.col("own"), F.lit(0)).cast("float"),
-            "continuation": (F.greatest(F.col("before") - DISCOUNT, F.lit(0)) / max(bigrams.count(), 1)).cast("float"),
-        }
-    )
-    with temporary_table(unigrams.drop("stem", "stem_shift")) as words:
-        # Unseen words are divided like the texts, so only the seen ones move the toxic part of the lower level.
-        moved = F.col("continuation") * (_share(log_odds + F.col("shift")) - _share(F.lit(log_odds)))
-        toxic_part = 1 / (1 + math.exp(-log_odds)) + (words.agg(F.sum(moved)).first()[0] or 0)
-        lower_odds = math.log(toxic_part / (1 - toxic_part))
-
-        with temporary_table(_divided(bigrams, words, log_odds)) as divided:
-            freed, toxic = DISCOUNT * F.count("*"), F.sum((F.col("n") - DISCOUNT) * _share(F.col("odds")))
-            ordinary = F.sum((F.col("n") - DISCOUNT) * _share(-F.col("odds")))
-            norm = F.log((toxic + freed * toxic_part) / (ordinary + freed * (1 - toxic_part)))
-            contexts = divided.groupBy(F.bitwise_not("previous")).agg(lower_odds - norm, F.sum("n"))
-            weights = divided.selectExpr(f"shiftleft(previous, {_BIGRAM_SHIFT}) ^ word as key", "weight", "n")
-            for level in (contexts, words.where("before > 0").select("term", "own", "texts"), stems):
-                weights = weights.union(level)
-            stored = materialize_as_table(weights.withColumn("weight", F.col("weight").cast("float")))
-    return stored, log_odds - lower_odds
-
-
-def _divided(bigrams: DataFrame, words: DataFrame, log_odds: float) -> DataFrame:
-    """Each bigram with the `odds` that divide its discounted count, and the `weight` that it adds to its word's."""
-    last = words.selectExpr("term as word", "shift", "continuation", f"before as {GROUP_SIZE}")
-    first = words.selectExpr("term as previous", "shift as context_shift", "after", f"after as {GROUP_SIZE}")
-    joined = lookup_join(lookup_join(bigrams, last, ["word"]), first, ["previous"])
-    lower, odds = log_odds + F.col("shift"), F.col("odds")
-    # A bigram is credited only with what its two words do not explain.
-    joined = joined.withColumn("odds", lower + _shift(lower + F.col("context_shift"), BIGRAM_PRIOR))
-    kept, backoff = F.col("n") - DISCOUNT, DISCOUNT * F.col("after") * F.col("continuation")
-    toxic, ordinary = (kept * _share(sign * odds) + backoff * _share(sign * lower) for sign in (1, -1))
-    weight = F.log(toxic / ordinary) - lower
-    return joined.select("previous", "word", "n", odds.cast("float"), weight.cast("float").alias("weight"))
-
-
-def _shift(log_odds: Column, prior: float) -> Column:
-    """The posterior mean of the step from `log_odds`, given that `toxic` of `texts` texts are toxic."""
-    fits = [
-        math.log(prior / (1 - prior) / len(SHIFTS))
-        + step * F.col("toxic")
-        - F.col("texts") * F.log1p(math.expm1(step) * _share(log_odds))
-        for step in SHIFTS
-    ]
-    best = F.greatest(F.lit(0.0), *fits)
-    chances = [F.exp(fit - best) for fit in fits]
-    return sum(step * chance for step, chance in zip(SHIFTS, chances)) / (F.exp(-best) + sum(chances))
-
-
-def _share(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _term_counts(examples: DataFrame) -> DataFrame:
-    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in chunks:
-            words, stems = _words_and_stems(chunk["text"])
-            at, _, *users = _tally(words, chunk["label"])
-            yield words.values[at].view(np.int64), stems.values[at].view(np.int64), *users
-            at, _, *users = _tally(stems, chunk["label"])
-            yield stems.values[at].view(np.int64), pa.nulls(len(at), pa.int64()), *users
-
-    counts = map_chunks(examples, count, "term long, stem long, texts long, toxic long")
-    return counts.groupBy("term", "stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
-
-
-def _bigram_counts(examples: DataFrame) -> DataFrame:
-    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in chunks:
-            words, _ = _words_and_stems(chunk["text"])
-            previous, bigrams = _bigrams(words)
-            at, *counts = _tally(words.holding(bigrams), chunk["label"])
-            yield previous[at].view(np.int64), words.values[at].view(np.int64), *counts
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, id: str, text: str, label: str
+) -> tuple[DataFrame, np.ndarray]:
+    """The stored examples (text, label, half), and how many different texts each class had before its bytes ran out."""
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
+    known = known.where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    likely = known.where(among_lowest(F.xxhash64("id"), max_examples, known.count()))
+    picked = materialize(likely.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    texts = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.col(id).alias("id"))
+    measures = {"digest": text_digest("text"), "bytes": F.octet_length("text")}
+    texts = texts.join(F.broadcast(picked), "id").drop("id").withColumns(measures)
 
-    counts = map_chunks(examples, count, "previous long, word long, n long, texts long, toxic long")
-    return counts.groupBy("previous", "word").agg(*(F.sum(name).alias(name) for name in ("n", "texts", "toxic")))
+    with temporary_table(texts.where(F.col("bytes") <= max_bytes)) as texts:
+        in_turn = Window.partitionBy("label").orderBy("digest")
+        turns = {"used": F.sum("bytes").over(in_turn), "half": F.row_number().over(in_turn) % 2}
+        distinct = materialize(texts.drop("text").distinct().withColumns(turns))
+        chosen = distinct.where(F.col("used") <= max_bytes).select("label", "digest", "half")
+        examples = texts.join(F.broadcast(chosen), ["label", "digest"]).dropDuplicates(["label", "digest"])
+        labelled = distinct.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        return materialize_as_table(examples.select("text", "label", "half")), np.array(labelled)
 
 
-def _tally(keys: Ragged, labels: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each distinct key: one of its places, its occurrences, the texts that use it, and the toxic ones."""
-    _, kind, occurrences = np.unique(keys.values, return_inverse=True, return_counts=True)
-    place = np.zeros(len(occurrences), np.int64)
-    place[kind] = np.arange(len(kind))
-    used = keys.holding(kind).distinct()
-    toxic = used.take(np.flatnonzero(labels.to_numpy()))
-    return place, occurrences, *(np.bincount(texts.values, minlength=len(place)) for texts in (used, toxic))
+def _log_ratio(text: str, classes: Broadcast, slope: float = 1.0, intercept: float = 0.0) -> Column:
+    """A struct of each text's log_ratio and score."""
 
+    def compare(texts: pa.Array) -> list[np.ndarray]:
+        words, probabilities = classes.value.probabilities(texts)
+        ordinary, toxic = (words.holding(np.log(own, dtype=np.float64)).sums() for own in probabilities.T)
+        log_ratio = (toxic - ordinary) / np.maximum(words.sizes, 1)
+        return [log_ratio, _logistic(slope * log_ratio + intercept) * (words.sizes > 0)]
 
-def _model_of(weights: DataFrame, per_word: float) -> ToxicityModel:
-    top = most_frequent(weights, LOCAL_WEIGHTS)
-    frequent = KeyMap.of(top["key"].to_numpy(), top["weight"].to_numpy())
-    others = weights.where(F.col("n") < top["n"][-1].as_py()) if len(top) else weights
-    return ToxicityModel(others.drop("n"), frequent, bloom_filter(weights, F.col("key")), per_word)
+    return per_text(text, compare, "log_ratio double, score double")
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, sizes: dict[int, int]) -> ToxicityModel:
-    """Fit the logistic curve to a histogram of the examples' evidence, with Platt's smoothed targets.
+def _calibration(histogram: pa.Table, labelled: np.ndarray) -> tuple[float, float]:
+    """Fit the logistic curve to counts of evidence and label, with Platt's smoothed targets.
 
-    Evidence beyond the median of its side counts as that median. A text of nothing but insults would
-    otherwise flatten the curve where the decisions are made.
+    The classes are weighted as the `labelled` texts were. Evidence beyond the median of its side counts as that
+    median. A text of nothing but insults would otherwise flatten the curve where the decisions are made.
     """
-    rounded = _with_log_ratio(examples, model, "text").select(F.round("log_ratio", 3).alias("evidence"), "label")
-    histogram = rounded.groupBy("evidence", "label").count().orderBy("evidence", "label").toArrow()
-    evidence, labels, weights = (column.to_numpy() for column in histogram.columns)
-    targets = np.where(labels == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
+    ordered = histogram.sort_by([(name, "ascending") for name in histogram.column_names])
+    evidence, labels, counts = map(np.asarray, ordered)
+    sizes = np.bincount(labels, counts)
+    weights, targets = counts * (labelled / sizes)[labels], (labels * sizes[labels] + 1) / (sizes[labels] + 2)
     medians = [
         np.quantile(evidence, 0.5, weights=weights * (labels == label), method="inverted_cdf") for label in (0, 1)
     ]
     design, curve = np.column_stack([evidence.clip(*sorted(medians)), np.ones(len(evidence))]), np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
-        fitted = (1 + np.tanh(design @ curve / 2)) / 2
+        fitted = _logistic(design @ curve)
         curvature = design.T * (weights * np.maximum(fitted * (1 - fitted), 1e-4)) @ design
         curve += 0.5 * np.linalg.lstsq(curvature, design.T @ (weights * (targets - fitted)))[0]
-    return model._replace(slope=float(curve[0]), intercept=float(curve[1]))
-
-
-def _with_log_ratio(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    frequent, known = model.frequent, model.known
-
-    def compare(texts: pa.Array) -> list:
-        words, stems = _words_and_stems(texts)
-        previous, bigrams = _bigrams(words)
-        keys = Ragged(np.column_stack([stems.values, words.values, ~previous, bigrams]).ravel(), 4 * words.offsets)
-        weights = frequent.get(keys.values, np.nan).astype(np.float64)
-        missing = np.isnan(weights)
-        weights[missing] = 0
-        others = keys.where(missing)
-        asked = others.holding(others.values.view(np.int64)).where(may_contain(known.value, others.values))
-        return [words.sizes, keys.holding(weights).sums(), asked.to_arrow()]
-
-    summed = with_weight_sums(docs, text, compare, "words long, frequent double", model.rare)
-    mean = model.per_word + F.try_divide(F.col("frequent") + F.col("weight"), "words")
-    return unpack(summed.withColumn("log_ratio", F.coalesce(mean, F.lit(0.0))), ["log_ratio"])
-
-
-def _bigrams(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the hash of the one before it and that of the pair."""
-    previous = np.insert(words.values, 0, _BOUNDARY)
-    previous[words.offsets] = _BOUNDARY
-    return previous[:-1], previous[:-1] << _BIGRAM_SHIFT ^ words.values
-
-
-def _words_and_stems(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Odd hashes of the words, and even ones of their stems."""
-    split = split_words(texts, LETTERS_AND_DIGITS)
-    words, stems = split.hashes(), split.cut_to(STEM_BYTES).hashes()
-    return words.holding(words.values | 1), stems.holding(stems.values << 1)
+    return float(curve[0]), float(curve[1])
 
 
-def _smallest_shingle(texts: pa.Array) -> list[np.ndarray]:
-    """A MinHash value, which most near copies of a text share."""
-    shingles = text_shingles(texts, 5)
-    smallest, filled = np.zeros(len(texts), np.uint64), shingles.sizes > 0
-    smallest[filled] = np.minimum.reduceat(shingles.values, shingles.offsets[:-1][filled])
-    return [smallest.view(np.int64)]
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

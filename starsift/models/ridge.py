@@ -42,7 +42,7 @@ def fit_text_ridge(
     np.fill_diagonal(among_words, sxx)
 
     scatter = np.block([[among_words, sxc[:, None]], [sxc, totals.scc]])
-    betas = _standardized_ridge(scatter, np.append(sxy, totals.scy), totals.syy, penalty)
+    betas = standardized_ridge(scatter, np.append(sxy, totals.scy), totals.syy, penalty)
     *stddevs, outcome_stddev = np.sqrt(np.append(scatter.diagonal(), totals.syy) / max(totals.n_docs, 1))
     features = zip([*words, f"[{control}]"], betas, [*mean_x, totals.mean_c], stddevs)
     model = small_table(docs.sparkSession, [(*row, totals.mean_y, outcome_stddev) for row in features], MODEL_SCHEMA)
@@ -59,7 +59,7 @@ def predict_outcome(docs: DataFrame, keys: Sequence[str], control: str, model: D
     return with_totals(sums, intercept).selectExpr(*keys, "intercept + effect as predicted")
 
 
-def _standardized_ridge(scatter: np.ndarray, with_outcome: np.ndarray, syy: float, penalty: float) -> np.ndarray:
+def standardized_ridge(scatter: np.ndarray, with_outcome: np.ndarray, syy: float, penalty: float) -> np.ndarray:
     """Solve from centred sums of products. A constant variable has no correlations, and so gets 0."""
     lengths = np.sqrt(np.append(scatter.diagonal(), syy))
     *scale, outcome_scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)

@@ -1,8 +1,10 @@
 """Pairs of items that only hubs connect: users with very many ratings, such as bots or placeholder ids.
 
-Two hubs give a similarity to every two items that both rated, and results stay exact only if all of
-those are considered. They never become rows, though. Items that share a hub are cut into tiles, a task
-scores a tile by matrix products, and it passes on only the pairs that a `Selection` wants.
+Two hubs give a similarity to every two items that both rated. Results stay exact, but few of those pairs are
+scored and fewer become rows. Items are put in blocks by the direction of their ratings (see `directions`).
+Each item first visits its nearest block, where a task scores it by matrix products. What it finds there
+sets its bar, and it then visits only the blocks whose upper bound clears that bar. Tasks pass on only
+the pairs that a `Selection` wants.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,17 +13,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join, tasks_for
+from starsift.functions.numeric import NOISE, rounded
+from starsift.operators.components import connected_components
+from starsift.operators.directions import in_blocks, promising_blocks
+from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join, tasks_for, with_totals
 from starsift.operators.ranking import top_k
 from starsift.operators.relational import min_support
-from starsift.operators.similarity import EPSILON
-from starsift.workspace import materialize, materialize_with, renamed, size_of, small_table
+from starsift.operators.similarity import EPSILON, top_neighbors
+from starsift.workspace import materialize, renamed, size_of, small_table
 
-# A tile has about this many items on each side, and is scored this many pairs at a time.
-TILE_ITEMS = 4000
+# A block has this many items. A task scores it against up to twice as many, this many pairs at a time.
+TILE_ITEMS = 1500
 _STRIP_CELLS = 1_000_000
 
 
@@ -37,14 +42,19 @@ class Scores(NamedTuple):
         return Scores(*(np.broadcast_to(part, self.sim.shape)[index] for part in self))
 
 
-Selection = Callable[[Iterator[Scores], int], Iterator[Scores]]
-"""Takes a tile in strips of whole targets, and its number of items; yields the pairs to pass on."""
+class Selection(NamedTuple):
+    """Which pairs a search is after."""
+
+    # Takes a tile in strips of whole targets, and its number of items; yields the pairs to pass on.
+    pick: Callable[[Iterator[Scores], int], Iterator[Scores]]
+    # Takes the items and the pairs from their nearest blocks; returns the arguments of `promising_blocks`.
+    aim: Callable[[DataFrame, DataFrame], tuple[DataFrame, Column]]
 
 
 def best_per_item(k: int) -> Selection:
-    """Each target's best `k`, in the order of `top_neighbors`."""
+    """Each target's best `k`, in the order of `top_neighbors`. Its k-th best so far is its bar."""
 
-    def select(strips: Iterator[Scores], _: int) -> Iterator[Scores]:
+    def pick(strips: Iterator[Scores], _: int) -> Iterator[Scores]:
         for strip in strips:
             sim, width = np.rint(np.maximum(strip.sim, 0) * 1e9).astype(np.int64), strip.sim.shape[1]
             merit = sim << 32 | strip.n_common
@@ -53,20 +63,39 @@ def best_per_item(k: int) -> Selection:
             lowest_tied = tied & (np.cumsum(tied, axis=1) <= k - better.sum(axis=1, keepdims=True))
             yield strip.at((better | lowest_tied) & (sim > 0))
 
-    return select
+    def aim(items: DataFrame, found: DataFrame) -> tuple[DataFrame, Column]:
+        last = top_neighbors(found, k).where(F.col("rank") == k)
+        bars = last.select(F.col("target").alias("item"), rounded("sim").alias("bar"), "n_common", "neighbor")
+        wins_tie = "max_common > n_common or max_common = n_common and lowest < neighbor"
+        clears = F.expr(f"if(bar is null, max_sim >= {NOISE}, max_sim > bar or max_sim = bar and ({wins_tie}))")
+        return items.join(bars, "item", "left").withColumn("label", F.col("item")), clears
+
+    return Selection(pick, aim)
 
 
 def at_least(min_sim: float) -> Selection:
     """Every pair, once, whose rounded similarity reaches `min_sim`."""
-    return lambda strips, _: (one.at((one.sim.round(9) >= min_sim) & (one.target < one.neighbor)) for one in strips)
+
+    def pick(strips: Iterator[Scores], _: int) -> Iterator[Scores]:
+        return (strip.at((strip.sim.round(9) >= min_sim) & (strip.target < strip.neighbor)) for strip in strips)
+
+    def aim(items: DataFrame, _: DataFrame) -> tuple[DataFrame, Column]:
+        return items.withColumn("label", F.col("item")), (F.col("max_sim") >= min_sim) & F.expr("item < highest")
+
+    return Selection(pick, aim)
 
 
 def connecting(min_sim: float) -> Selection:
-    """Just enough of the pairs of `at_least` to connect the same items."""
+    """Just enough of the pairs of `at_least` to connect the same items.
 
-    def select(strips: Iterator[Scores], items: int) -> Iterator[Scores]:
+    A link that the nearest blocks missed joins two of their families. So nobody visits a node of their own
+    family, and the largest family need not look at all.
+    """
+
+    def pick(strips: Iterator[Scores], items: int) -> Iterator[Scores]:
         root = np.arange(items)
-        for links in at_least(min_sim)(strips, items):
+        for strip in strips:
+            links = strip.at((strip.sim.round(9) >= min_sim) & (root[strip.target] != root[strip.neighbor]))
             while len((links := links.at(root[links.target] != root[links.neighbor])).sim):
                 low, high = np.sort([root[links.target], root[links.neighbor]], axis=0)
                 joining, chosen = np.unique(high, return_index=True)
@@ -75,7 +104,14 @@ def connecting(min_sim: float) -> Selection:
                 while (root != root[root]).any():
                     root = root[root]
 
-    return select
+    def aim(items: DataFrame, found: DataFrame) -> tuple[DataFrame, Column]:
+        families = materialize(connected_components(found.select("target", "neighbor")).toDF("item", "family", "size"))
+        labelled = items.join(families, "item", "left").withColumn("label", F.coalesce("family", "item"))
+        is_foreign = F.expr("not label <=> largest and (lowest != label or highest != label)")
+        largest = families.agg(F.max(F.struct("size", "family"))["family"].alias("largest"))
+        return with_totals(labelled, largest), (F.col("max_sim") >= min_sim) & is_foreign
+
+    return Selection(pick, aim)
 
 
 def hub_only_pairs(of_hubs: DataFrame, known: DataFrame, min_common: int, select: Selection) -> DataFrame:
@@ -84,33 +120,26 @@ def hub_only_pairs(of_hubs: DataFrame, known: DataFrame, min_common: int, select
     `of_hubs` holds the hubs' centred ratings, each with its user's n_items, and there may be any number of
     hubs. `known` holds the target and neighbor of all qualifying pairs that share any other rater.
     """
-    item_type = of_hubs.schema["item"].dataType.simpleString()
-    schema = f"target {item_type}, neighbor {item_type}, sim double, n_common long"
     ratings = materialize(min_support(of_hubs, "item", min_common))
     if not size_of(ratings).rows:
-        return small_table(of_hubs.sparkSession, [], schema)
+        return small_table(of_hubs.sparkSession, [], _pair_schema(of_hubs))
 
-    members, cells = _circles(ratings, min_common)
-    copies = fanout_join(ratings, members, "item").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    on_both_sides = "stack(2, block, other, true, other, block, false) as (down, across, is_target)"
-    entries = copies.selectExpr("circle", on_both_sides, "item", "user_id", "rating")
-    skipped = fanout_join(known, renamed(members, item="target", block="down"), "target").drop("blocks")
-    skipped = lookup_join(skipped, renamed(members, item="neighbor", block="across"), ["neighbor", "circle"])
+    vectors = ratings.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("user_id", "rating"))).alias("rated"))
+    vectors = vectors.selectExpr("item", "rated.user_id as hubs", "rated.rating as ratings")
+    items = in_blocks(_circles(ratings, min_common).join(vectors, "item"), TILE_ITEMS)
+    known = materialize(fanout_join(known, items.selectExpr("item as neighbor", "circle", "block"), "neighbor"))
 
-    def score_tile(entries: pa.Table, skipped: pa.Table) -> pa.Table:
-        items = pc.unique(entries["item"]).sort()
-        nothing = Scores(*(np.zeros(0, kind) for kind in (int, int, float, int)))
-        selected = select(_strips(items, entries, skipped, min_common), len(items))
-        target, neighbor, sim, n_common = map(np.concatenate, zip(nothing, *selected))
-        return pa.table([items.take(target), items.take(neighbor), sim, n_common], Scores._fields)
+    def scored(visits: DataFrame) -> DataFrame:
+        return _scored(items, materialize(visits), known, min_common, select.pick)
 
-    tile, tasks = ("circle", "down", "across"), tasks_for(of_hubs.sparkSession, cells)
-    entries, skipped = (df.repartition(tasks, *tile).groupBy(*tile) for df in (entries, materialize(skipped)))
-    return entries.cogroup(skipped).applyInArrow(score_tile, schema).dropDuplicates(["target", "neighbor"])
+    found = materialize(scored(items.withColumn("block", F.explode("nearest"))).dropDuplicates(["target", "neighbor"]))
+    aiming, wanted = select.aim(items, found)
+    further = promising_blocks(materialize(aiming), wanted & (F.col("max_common") >= min_common))
+    return found.union(scored(further)).dropDuplicates(["target", "neighbor"])
 
 
-def _circles(ratings: DataFrame, min_common: int) -> tuple[DataFrame, float]:
-    """Sets of items such that every qualifying pair lies in one: item, circle, block, blocks; and their pairs.
+def _circles(ratings: DataFrame, min_common: int) -> DataFrame:
+    """Sets of items such that every qualifying pair lies in one: item, circle.
 
     A hub's circle holds its items, except those for which it is among the `min_common - 1` most active
     hubs. Where these circles overlap so much that they hold more pairs than their union, that is used.
@@ -119,20 +148,45 @@ def _circles(ratings: DataFrame, min_common: int) -> tuple[DataFrame, float]:
     others = ratings.join(most_active, ["item", "user_id"], "left_anti")
     members = materialize(others.select("item", F.xxhash64("user_id").alias("circle")).distinct())
     union = materialize(members.select("item").distinct().withColumn("circle", F.lit(0).cast("long")))
+    pairs = members.groupBy("circle").count().agg(F.sum(F.pow("count", 2))).first()[0]
+    return union if pairs > size_of(union).rows ** 2 else members
+
+
+def _scored(items: DataFrame, visits: DataFrame, known: DataFrame, min_common: int, pick: Callable) -> DataFrame:
+    """Score each visiting item against a `block`. A block with many visitors is copied to several tiles."""
+    if not size_of(visits).rows:
+        return small_table(items.sparkSession, [], _pair_schema(items))
+    block, tile, vector = ["circle", "block"], ["circle", "block", "part"], ["item", "hubs", "ratings"]
+    crowds = visits.groupBy(*block).agg(group_size()).withColumn("parts", F.ceil(F.col(GROUP_SIZE) / (2 * TILE_ITEMS)))
+    crowds = materialize(crowds)
+    targets = lookup_join(visits, crowds, block).withColumn("part", F.pmod(F.xxhash64("item"), "parts"))
+    targets = materialize(targets.select(*tile, *vector, F.lit(True).alias("is_target")))
+    hosts = items.join(crowds, block).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    entries = targets.union(hosts.select(*tile, *vector, F.lit(False)))
+    skipped = known.join(targets.selectExpr("item as target", *tile), ["target", *block])
+
+    def score_tile(entries: pa.Table, skipped: pa.Table) -> pa.Table:
+        members = pc.unique(entries["item"]).sort()
+        nothing = Scores(*(np.zeros(0, kind) for kind in (int, int, float, int)))
+        selected = pick(_strips(members, entries, skipped, min_common), len(members))
+        target, neighbor, sim, n_common = map(np.concatenate, zip(nothing, *selected))
+        return pa.table([members.take(target), members.take(neighbor), sim, n_common], Scores._fields)
+
+    tasks = tasks_for(items.sparkSession, size_of(visits).rows * TILE_ITEMS)
+    entries, skipped = (df.repartition(tasks, *tile).groupBy(*tile) for df in (entries, materialize(skipped)))
+    return entries.cogroup(skipped).applyInArrow(score_tile, _pair_schema(items))
+
 
-    sizes, seen = materialize_with(members.groupBy("circle").agg(group_size()), cells=F.sum(F.pow(GROUP_SIZE, 2)))
-    if seen["cells"] > size_of(union).rows ** 2:
-        members, sizes = union, union.groupBy("circle").agg(group_size())
-    blocks = sizes.withColumn("blocks", F.ceil(F.col(GROUP_SIZE) / TILE_ITEMS))
-    placed = lookup_join(members, blocks, ["circle"]).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    return materialize(placed), min(seen["cells"], size_of(union).rows ** 2)
+def _pair_schema(items: DataFrame) -> str:
+    item_type = items.schema["item"].dataType.simpleString()
+    return f"target {item_type}, neighbor {item_type}, sim double, n_common long"
 
 
 def _strips(items: pa.Array, entries: pa.Table, skipped: pa.Table, min_common: int) -> Iterator[Scores]:
     """Score a tile, a few targets at a time."""
-    item, rating = pc.index_in(entries["item"], items).to_numpy(), entries["rating"].to_numpy()
-    hub = pc.index_in(entries["user_id"], pc.unique(entries["user_id"])).to_numpy()
-    is_target = entries["is_target"].to_numpy()
+    entry, raters = pc.list_parent_indices(entries["hubs"]).to_numpy(), pc.list_flatten(entries["hubs"])
+    item, rating = pc.index_in(entries["item"], items).to_numpy()[entry], pc.list_flatten(entries["ratings"]).to_numpy()
+    hub, is_target = pc.index_in(raters, pc.unique(raters)).to_numpy(), entries["is_target"].to_numpy()[entry]
     targets, neighbors = np.unique(item[is_target]), np.unique(item[~is_target])
     skip_target, skip_neighbor = (pc.index_in(skipped[side], items).to_numpy() for side in ("target", "neighbor"))
 

@@ -62,3 +62,23 @@ def running(
         .where(F.col("_carried").isNull())
         .drop("_range", "_carried")
     )
+
+
+def preceding(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **aggregates: Callable[[str], Column]
+) -> DataFrame:
+    """Replace each named column by its aggregate over the group's earlier rows, which is null on the first.
+
+    As in `running`, the aggregates must accept their own results. A large group spans many ranges, and so many tasks.
+    """
+
+    def over_earlier(rows: DataFrame, groups: Sequence[str], *order: Column | str) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
+
+    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*by, "_range").agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+    carried = over_earlier(totals, by, "_range").dropna("all", subset=list(aggregates))
+    both = ranges.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+    aggregated = over_earlier(both, ["_range", *by], F.desc("_carried"), *order)
+    return aggregated.where(F.col("_carried").isNull()).drop("_range", "_carried")

@@ -45,14 +45,9 @@ def word_products(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, counts = np.zeros(width * width), np.zeros(width * width, np.int64)
         for batch in batches:
-            doc, word, x = _sparse_rows(batch, vocabulary)
-            row_end = np.searchsorted(doc, doc, side="right")
-            entry, step = np.arange(len(doc)), 1
-            while len(entry := entry[entry + step < row_end[entry]]):
-                cell = word[entry] * width + word[entry + step]
-                np.add.at(products, cell, x[entry] * x[entry + step])
-                np.add.at(counts, cell, 1)
-                step += 1
+            for _, a, b, product in _word_pairs(batch, vocabulary):
+                np.add.at(products, a * width + b, product)
+                np.add.at(counts, a * width + b, 1)
         cell = counts.nonzero()[0]
         word_a, word_b = (vocabulary.take(index) for index in np.divmod(cell, width))
         yield pa.record_batch({"word_a": word_a, "word_b": word_b, "n": counts[cell], "product": products[cell]})
@@ -65,6 +60,27 @@ def word_products(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
+def word_products_by_fold(docs: DataFrame, words: Sequence[str], folds: int) -> DataFrame:
+    """The products of `word_products` for each `fold` from 0: fold, the words' places a < b, product."""
+    vocabulary = pa.array(words, pa.string())
+    column_starts = np.cumsum(np.arange(-1, len(words))) + 1
+    cells = max(column_starts[-1], 1)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangles = np.zeros(folds * cells)
+        for batch in batches:
+            fold_starts = batch["fold"].to_numpy() * cells
+            for doc, a, b, product in _word_pairs(batch, vocabulary):
+                np.add.at(triangles, fold_starts[doc] + column_starts[b] + a, product)
+        filled = np.flatnonzero(triangles)
+        fold, cell = np.divmod(filled, cells)
+        b = np.searchsorted(column_starts, cell, side="right") - 1
+        yield pa.record_batch({"fold": fold, "a": cell - column_starts[b], "b": b, "product": triangles[filled]})
+
+    partial = _with_n_distinct(docs, F.col("fold")).mapInArrow(multiply, "fold long, a long, b long, product double")
+    return partial.groupBy("fold", "a", "b").agg(F.sum("product").alias("product"))
+
+
 def bootstrap_errors(
     docs: DataFrame,
     outcome: str,
@@ -116,6 +132,16 @@ def _with_n_distinct(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("tokens", F.size(F.array_distinct("tokens")).alias("n_distinct"), *more)
 
 
+def _word_pairs(batch: pa.RecordBatch, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every two vocabulary words of each row, some at a time: row, their places a < b, and their product."""
+    doc, word, x = _sparse_rows(batch, vocabulary)
+    row_end = np.searchsorted(doc, doc, side="right")
+    entry, step = np.arange(len(doc)), 1
+    while len(entry := entry[entry + step < row_end[entry]]):
+        yield doc[entry], word[entry], word[entry + step], x[entry] * x[entry + step]
+        step += 1
+
+
 def _sparse_rows(batch: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The batch as coordinates sorted by row and word: row, place in `vocabulary`, relative frequency."""
     tokens = batch["tokens"]

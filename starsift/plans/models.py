@@ -1,9 +1,12 @@
 """Models fitted to the review archive and the payment ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import hash_bucket
 from starsift.functions.numeric import denoised
 from starsift.models.biases import fit_biases
 from starsift.models.factors import fit_factors, fit_interest
@@ -11,6 +14,7 @@ from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import fit_text_ridge, predict_outcome
 from starsift.models.segments import spending_segments
+from starsift.models.selection import FOLDS, PENALTIES, VOCABULARY_SIZES, select_text_ridge
 from starsift.models.top_items import best_unrated_items
 from starsift.models.topics import topic_effects
 from starsift.operators.associations import corpus
@@ -105,6 +109,24 @@ def rating_text_model(spark: SparkSession, warehouse: str, output: str | None =
     return write_result(model, output_folder(spark, output)).select("feature", "beta")
 
 
+def text_model_selection(
+    spark: SparkSession,
+    warehouse: str,
+    output: str | None = None,
+    vocabulary_sizes: Sequence[int] = VOCABULARY_SIZES,
+    penalties: Sequence[float] = PENALTIES,
+) -> DataFrame:
+    """Choose the text regression's vocabulary size and penalty on unseen reviewers, and store the winning model.
+
+    Reads reviews. Columns: n_words, penalty, n, rmse, baseline_rmse, chosen.
+    """
+    docs = archive_corpus(spark, warehouse, keep=["reviewer_id"])
+    fold = hash_bucket(F.coalesce("reviewer_id", F.lit("")), FOLDS)
+    errors, model = select_text_ridge(docs, "overall", "verified", fold, FOLDS, vocabulary_sizes, penalties)
+    write_result(model, output_folder(spark, output))
+    return errors
+
+
 def text_rating_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
     """Set each new review's rating beside the one that its words suggest, to spot slips and planted stars.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.export import export_matrix, read_matrix_export
-from starsift.operators import catalogue, ratings, similarity
+from starsift.operators import bundles, catalogue, history, lockstep, ratings, similarity
 from starsift.operators.moments import mean_center
 from starsift.operators.relational import require_fields
 from starsift.operators.text_similarity import text_neighbors
@@ -51,6 +51,18 @@ def latest_reviews(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def rating_history(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Store every rating with its period of validity, and how its product and reviewer stood just before it.
+
+    Reads reviews. Columns: asin, reviewer_id, valid_from, valid_to, rating, product_raters, product_mean,
+    reviewer_products, reviewer_mean.
+    """
+    standing = {"item_n": "product_raters", "item_mean": "product_mean"}
+    standing |= {"user_n": "reviewer_products", "user_mean": "reviewer_mean"}
+    periods = review_names(history.rating_history(archive_log(spark, warehouse))).withColumnsRenamed(standing)
+    return write_result(periods, output_folder(spark, output))
+
+
 def rating_filter_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count the ratings, products and reviewers that survive each stage of cleaning.
 
@@ -127,6 +139,24 @@ def product_families(spark: SparkSession, warehouse: str) -> DataFrame:
     return review_names(catalogue.item_families(archive_matrix(spark, warehouse)))
 
 
+def product_bundles(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Find the sets of products that 25 reviewers all rated, and how well the rest of each points to each member.
+
+    Reads reviews. Columns: bundle, asin, n_products, n_reviewers, confidence, lift.
+    """
+    rules = bundles.bundle_rules(archive_matrix(spark, warehouse)).withColumn("bundle", F.array_join("bundle", ","))
+    return review_names(rules).withColumnsRenamed({"n_items": "n_products", "n_users": "n_reviewers"})
+
+
+def lockstep_reviewer_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Group reviewers who gave three products the same ratings within 30 days, to screen for planted ratings.
+
+    Reads reviews. Columns: reviewer_id, group_id, group_size, n_links, n_products.
+    """
+    groups = lockstep.lockstep_groups(ratings.latest_ratings(archive_log(spark, warehouse)))
+    return review_names(groups).withColumnRenamed("n_items", "n_products")
+
+
 def product_text_neighbors(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rank the 10 products whose reviews are worded most like each target's.
 

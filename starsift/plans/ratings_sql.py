@@ -18,6 +18,24 @@ from reviews where {COMPLETE_RATING}
 qualify row_number() over (
     partition by asin, reviewer_id order by unix_review_time desc, overall desc, review_id desc) = 1"""
 
+_IN_FORCE = "old.valid_from < now.valid_from and coalesce(old.valid_to >= now.valid_from, true)"
+
+RATING_HISTORY = f"""
+with periods as materialized (
+    select asin, reviewer_id, unix_review_time as valid_from,
+        lead(unix_review_time) over (partition by asin, reviewer_id order by unix_review_time) as valid_to,
+        max(overall) as rating
+    from reviews where {COMPLETE_RATING} group by asin, reviewer_id, unix_review_time
+)
+select now.* replace ({denoise("now.rating")} as rating), product.*, reviewer.*
+from periods now, (
+    select count(*) as product_raters, {denoise("avg(old.rating)")} as product_mean
+    from periods old where old.asin = now.asin and {_IN_FORCE}
+) product, (
+    select count(*) as reviewer_products, {denoise("avg(old.rating)")} as reviewer_mean
+    from periods old where old.reviewer_id = now.reviewer_id and {_IN_FORCE}
+) reviewer"""
+
 _COUNTS = """count(*) as n_rows, count(distinct asin) as n_products, count(distinct reviewer_id) as n_reviewers,
     avg(rating) filter (isfinite(rating)) as mean_rating"""
 
@@ -71,6 +89,44 @@ reach(asin, member) as (
 )
 select asin, min(member) as family, count(*) as family_size from reach group by asin"""
 
+PRODUCT_BUNDLES = f"""
+with recursive {matrix_of()},
+products as materialized (select asin, list(reviewer_id) as raters from matrix group by asin),
+frequent(members, reviewers) as (
+    select [asin], raters from products where len(raters) >= 25
+    union all
+    select list_append(members, asin), list_intersect(reviewers, raters) as both_rated
+    from frequent join products on asin > members[-1] where len(both_rated) >= 25
+),
+closed as (
+    select members, len(reviewers) as support, unnest(members) as asin from frequent own
+    where len(members) >= 2 and not exists (
+        from products where not list_contains(own.members, asin) and list_has_all(raters, own.reviewers))
+)
+select array_to_string(closed.members, ',') as bundle, asin, len(closed.members) as n_products, support as n_reviewers,
+    support / len(others.reviewers) as confidence,
+    confidence / (len(raters) / (select count(distinct reviewer_id) from matrix)) as lift
+from closed join products using (asin)
+    join frequent others on others.members = [member for member in closed.members if member != asin]"""
+
+LOCKSTEP_REVIEWER_GROUPS = f"""
+with recursive {matrix_of()},
+coincidences as materialized (
+    select a.reviewer_id, b.reviewer_id as other, asin
+    from latest a join latest b using (asin, rating)
+    where a.reviewer_id != b.reviewer_id and abs(a.unix_review_time::hugeint - b.unix_review_time) <= 2592000
+    qualify count(*) over (partition by a.reviewer_id, b.reviewer_id) >= 3
+),
+reach(reviewer_id, member) as (
+    select distinct reviewer_id, reviewer_id from coincidences
+    union
+    select reach.reviewer_id, other from reach join coincidences on member = coincidences.reviewer_id
+)
+from (select reviewer_id, min(member) as group_id, count(*) as group_size from reach group by all) join (
+    select reviewer_id, count(distinct other) as n_links, count(distinct asin) as n_products
+    from coincidences group by all
+) using (reviewer_id)"""
+
 PRODUCT_TEXT_NEIGHBORS = f"""
 with sums as materialized (
     select asin, word, sum(rel_freq) as total

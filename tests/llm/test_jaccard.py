@@ -4,8 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from starsift.llm import jaccard
+from starsift.llm import jaccard, linking
 from starsift.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
+from starsift.llm.shingle_sets import without_clashes
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -53,11 +54,14 @@ def test_components_equal_brute_force(spark):
 def test_components_do_not_depend_on_the_plan(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard, "SLICE_SHINGLES", 2000)
     monkeypatch.setattr(jaccard, "MAX_COMMON_SHINGLES", 20)
+    monkeypatch.setattr(jaccard, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(linking, "BLOCK_NODES", 4)
     texts = tangled_corpus()
     assert_rows(jaccard_components(documents(spark, texts), fragments=3), brute_force_components(texts))
 
 
-def test_links_are_all_pairs_of_different_sets(spark):
+def test_links_are_all_pairs_of_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_NODES", 10)
     texts = tangled_corpus()
     sets = [shingle_set(text, 3) for text in texts]
     classes = sorted({sets.index(own) for own in sets if own})
@@ -68,36 +72,29 @@ def test_links_are_all_pairs_of_different_sets(spark):
     assert_rows(members, [(number, len(own), sets.index(own) if own else number) for number, own in enumerate(sets)])
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard._verify
-
-    def counting(corpus, pairs):
-        compared.append(pairs.count())
-        return verify(corpus, pairs)
-
-    monkeypatch.setattr(jaccard, "_verify", counting)
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch, tile_work):
+    monkeypatch.setattr(linking, "BLOCK_NODES", 100)
     texts = [edited(prose(1, 200), seed, 1) for seed in range(1500)]
     assert_rows(jaccard_components(documents(spark, texts)).select("component_id").distinct(), [(0,)])
-    assert sum(compared) < 4 * len(texts)
+    assert max(sum(tile_work.rows), tile_work.pairs.value) < 2 * len(texts)
 
 
-def test_pages_that_are_mostly_one_template_never_meet(spark, monkeypatch):
-    met, join = [], jaccard.tiled_join
+def test_pages_that_are_mostly_one_template_never_meet(spark, tile_work):
+    pages = [prose(1, 174) + [f"own{page}x{place}" for place in range(30)] for page in range(500)]
+    assert jaccard_links(documents(spark, pages)).links.isEmpty() and tile_work.rows == [0]
 
-    def counting(*arguments):
-        met.append((pairs := join(*arguments)).count())
-        return pairs
 
-    monkeypatch.setattr(jaccard, "tiled_join", counting)
-    pages = [prose(1, 174) + [f"own{page}x{place}" for place in range(30)] for page in range(500)]
-    assert jaccard_links(documents(spark, pages)).links.isEmpty() and met == [0]
+def test_near_misses_are_compared_without_a_row_per_pair(spark, tile_work):
+    pages = [" ".join(edited(prose(1, 400), page, 7 if page % 40 else 3)) for page in range(400)]
+    expected = brute_force_components(pages)
+    assert 300 < len({row[2] for row in expected}) < 395
+    assert_rows(jaccard_components(documents(spark, pages)), expected)
+    assert sum(tile_work.rows) <= 8 * len(pages)
 
 
 def test_sets_whose_digests_clash_stay_apart(spark):
     rows = [(1, 0, 7, 70, 3), (2, 0, 7, 71, 3), (3, 0, 7, 70, 3), (4, 0, 8, 80, 3)]
-    members, clashes = jaccard._without_clashes(
-        table(spark, rows, "doc_id long, text_hash long, node long, spare long, n long")
-    )
+    members, clashes = without_clashes(table(spark, rows, "doc_id long, text_hash long, node long, spare long, n long"))
     assert clashes == [7]
     assert_rows(members.select("doc_id", "node"), [(1, 70), (2, 71), (3, 70), (4, 8)])
 

@@ -1,12 +1,23 @@
 import random
+from collections import Counter
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import toxicity
+from starsift.llm import kneser_ney
 from starsift.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    edited,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults.
@@ -29,35 +40,92 @@ def model(spark):
     )
 
 
-def shift(log_odds, toxic, ordinary, prior):
-    steps = np.array([0, *toxicity.SHIFTS])
-    shares = 1 / (1 + np.exp(-log_odds - steps))
-    return np.average(steps, weights=np.where(steps, prior / 4, 1 - prior) * shares**toxic * (1 - shares) ** ordinary)
-
-
-@pytest.mark.parametrize("local_weights", [3, 100])
-def test_kneser_ney_by_hand(spark, monkeypatch, as_if_large, local_weights):
-    monkeypatch.setattr(toxicity, "LOCAL_WEIGHTS", local_weights)
-    model = fit_toxicity(documents(spark, ["a a a b", "b b", "b"]), table(spark, [(0, 1), (1, 0), (2, 0)], LABELS))
-
-    # Rows are the contexts a, b and the start; columns are a, b and all unseen words.
-    counts = np.array([[2, 1, 0], [0, 1, 0], [1, 2, 0]])
-    toxic, ordinary = np.array([[1, 1, 0], [0, 0, 0], [1, 0, 0]]), np.array([[0, 0, 0], [0, 1, 0], [0, 2, 0]])
-    base, shifts = np.log(1 / 2), np.vectorize(shift)
-    words = np.full(3, base)
-    for _ in ("stem", "word"):
-        words += shifts(words, [1, 1, 0], [0, 2, 0], toxicity.WORD_PRIOR)
-    pairs = words + shifts(words + words[:, None] - base, toxic, ordinary, toxicity.BIGRAM_PRIOR)
-    backoff = 0.75 * np.array([[2], [1], [2]]) * np.array([1.25, 2.25, 1.5]) / 5
-    kept = np.maximum(counts - 0.75, 0)
-    assert (kept + backoff).sum(axis=1) == pytest.approx(counts.sum(axis=1))
-    parts = [kept / (1 + np.exp(sign * pairs)) + backoff / (1 + np.exp(sign * words)) for sign in (-1, 1)]
-    ratio = np.log(np.divide(*(part / part.sum(axis=1, keepdims=True) for part in parts)))
-
-    texts = ["a", "b", "z", *(f"{first} {second}" for first in "ab" for second in "abz")]
-    expected = [*ratio[2], *((ratio[2, :2, None] + ratio[:2]) / 2).ravel()]
+def plain_models(texts, labels):
+    """P(word | previous) in each class, from dictionaries of words."""
+    sizes = [labels.count(label) for label in (0, 1)]
+
+    def discounted(counts, discount):
+        totals = [sum(own.values()) for own in counts]
+        for own, other in ((0, 1), (1, 0)):
+            absolute = discount * max(sizes[own] / sizes[other], 1)
+            explained = kneser_ney.EXPLAINED_RATIO * totals[own] / totals[other]
+            yield Counter({key: min(n, absolute + explained * counts[other][key]) for key, n in counts[own].items()})
+
+    def summed(counts, by):
+        sums = Counter()
+        for key, n in counts.items():
+            sums[by(key)] += n
+        return sums
+
+    def stem(word):
+        return word.encode()[: kneser_ney.STEM_BYTES]
+
+    trigrams = [set(), set()]
+    for words, label in zip(texts, labels):
+        trigrams[label] |= set(zip([None, None, *words], [None, *words], words))
+    bigrams = [Counter(trigram[1:] for trigram in own) for own in trigrams]
+    freed_bigrams = list(discounted(bigrams, kneser_ney.BIGRAM_DISCOUNT))
+    contexts, freed_contexts = ([summed(own, itemgetter(0)) for own in counts] for counts in (bigrams, freed_bigrams))
+    words = [summed(own, itemgetter(1)) for own in freed_bigrams]
+    freed_words = list(discounted(words, kneser_ney.WORD_DISCOUNT))
+    stems = [summed(own, stem) for own in freed_words]
+    freed_stems = list(discounted(stems, kneser_ney.WORD_DISCOUNT))
+    shared_words, shared_by_stem, shared_stems = (a + b for a, b in (freed_words, stems, freed_stems))
+    n_words, n_stems, n_freed = ([own.total() for own in counts] for counts in (words, stems, freed_stems))
+
+    def probability(c, previous, word):
+        start = stem(word)
+        shared = shared_stems.get(start, 1) / (sum(n_freed) + 1)
+        of_stem = (stems[c][start] - freed_stems[c][start] + n_freed[c] * shared) / n_stems[c]
+        in_stem = shared_words.get(word, 1) / (shared_by_stem[start] + 1)
+        of_word = (words[c][word] - freed_words[c][word] + n_stems[c] * of_stem * in_stem) / n_words[c]
+        if previous not in contexts[c]:
+            return of_word
+        kept = bigrams[c][previous, word] - freed_bigrams[c][previous, word]
+        return (kept + freed_contexts[c][previous] * of_word) / contexts[c][previous]
+
+    return probability
+
+
+def test_log_ratios_equal_those_of_plain_dictionaries(spark, as_if_large):
+    def text(number):
+        # Made-up phrases that belong to one class each.
+        return labelled_text(number) + (["wet", "sock"] if number % 4 == 0 else ["dry", "hat"] * (number % 3))
+
+    labels = [int(number % 4 == 0) for number in range(300)]
+    texts = [text(number) for number in range(300)]
+    model = fit_toxicity(documents(spark, texts), table(spark, enumerate(labels), LABELS))
+    probability = plain_models(texts, labels)
+
+    texts = [*map(text, range(250, 350)), ["grumpkins", "wet", "hat", "dry", "unseen", "sock"]]
+    pairs = (zip([None, *words], words) for words in texts)
+    expected = [np.mean([np.log(probability(1, *pair) / probability(0, *pair)) for pair in own]) for own in pairs]
     scored = score_toxicity(documents(spark, texts), model).sort("doc_id").collect()
-    assert [row.log_ratio for row in scored] == pytest.approx(expected, abs=1e-6)
+    assert [row.log_ratio for row in scored] == pytest.approx(expected, abs=1e-5)
+
+    # One unseen word for each stem, and one for all unseen stems, complete the vocabulary.
+    models = model.classes.value
+    vocabulary = {word for number in range(300) for word in text(number)}
+    after_wet = models.probabilities(pa.array([f"wet {word}" for word in [*vocabulary, "unseen"]]))[1][1::2]
+    unseen = after_wet[-1] * models.stems.numbers.sum(axis=0) / models.stems.numbers[-1]
+    assert after_wet[:-1].sum(axis=0) + unseen == pytest.approx([1, 1], abs=1e-3)
+
+
+def test_a_shared_footer_and_a_flood_of_near_copies_cost_no_example(spark):
+    def text(number):
+        return labelled_text(number) + prose(-1, 30)
+
+    flood = [edited(text(0), seed, 1) for seed in range(60)]
+    labels = [(number, int(number % 4 == 0 or number >= 300)) for number in range(360)]
+    model = fit_toxicity(documents(spark, [*map(text, range(300)), *flood]), table(spark, labels, LABELS))
+    scored = score_toxicity(documents(spark, map(text, range(400, 600))), model).collect()
+    assert model.examples == (225, 135) and sum((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in scored) >= 198
+
+
+def test_each_class_keeps_to_its_bytes_and_copies_count_once(spark):
+    texts = [f"clean {number:04}" for number in range(50)] + ["blorg 0001"] * 9 + ["blorg 0002", "blorg " * 20]
+    labels = table(spark, [(number, int(number >= 50)) for number in range(len(texts))], LABELS)
+    assert fit_toxicity(documents(spark, texts), labels, max_bytes=105).examples == (10, 2)
 
 
 def test_rare_insults_and_very_many_insults_all_count(spark):

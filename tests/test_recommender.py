@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,54 @@ def test_any_number_of_hubs_gives_the_results_of_brute_force(spark, monkeypatch,
     assert_rows(families, connected_components(strong.select("target", "neighbor")))
 
 
+@pytest.fixture
+def hub_work(spark, monkeypatch):
+    """Counts the `cells` that tiles score, and the `visits` of items to blocks, which are what is shuffled."""
+    work = SimpleNamespace(cells=spark.sparkContext.accumulator(0), visits=spark.sparkContext.accumulator(0))
+    strips, cells, visits = hubs._strips, work.cells, work.visits
+
+    def counting(*arguments):
+        for strip in strips(*arguments):
+            cells.add(strip.sim.size)
+            visits.add(len(strip.sim))
+            yield strip
+
+    monkeypatch.setattr(hubs, "_strips", counting)
+    return work
+
+
+def with_fine_ratings(matrix, alike=0):
+    """Ratings that point in all directions, except that this many items in three are rated exactly alike."""
+    unique = F.expr("1 + pmod(xxhash64(user_id, item), 4000000) / 1e6")
+    return matrix.withColumn("rating", F.when(F.col("item") % 3 >= alike, unique).otherwise(F.expr("least(user_id, 0)")))
+
+
+@pytest.mark.parametrize("alike", [0, 1])
+def test_work_for_two_hubs_who_rated_everything_grows_in_proportion(spark, monkeypatch, hub_work, alike):
+    monkeypatch.setattr(hubs, "TILE_ITEMS", 200)
+    for items in (2_000, 20_000):
+        hub_work.cells.value = hub_work.visits.value = 0
+        matrix = with_fine_ratings(with_hubs(spark, items, 2, items), alike)
+        assert catalogue_neighbors(matrix, k=10).count() == 10 * items
+        assert hub_work.visits.value <= 1.5 * items and hub_work.cells.value <= 1.5 * items * 200
+
+
+def test_two_opposed_families_of_hub_rated_items_cost_linear_work(spark, monkeypatch, hub_work):
+    monkeypatch.setattr(hubs, "TILE_ITEMS", 200)
+    opinion = F.expr("if(user_id >= 0, 3, 1 + 4 * (item % 2) + pmod(hash(item, user_id), 100) / 1000)")
+    families = item_families(with_hubs(spark, 10_000, 3, 10_000).withColumn("rating", opinion), min_common=3)
+    assert_rows(families.drop("item").distinct(), [(0, 5000), (1, 5000)])
+    assert hub_work.visits.value <= 2.5 * 10_000
+
+
+@pytest.mark.parametrize(("n_hubs", "hub_items", "min_common"), [(2, 400, 2), (4, 300, 2), (3, 250, 1), (16, 380, 12)])
+def test_skipping_blocks_loses_no_neighbor(spark, as_if_large, monkeypatch, n_hubs, hub_items, min_common):
+    monkeypatch.setattr(hubs, "TILE_ITEMS", 12)
+    matrix = materialize(with_fine_ratings(with_hubs(spark, 400, n_hubs, hub_items), alike=1))
+    expected = top_neighbors(item_similarity(matrix, list(range(400)), min_common), 4)
+    assert_rows(catalogue_neighbors(matrix, 4, min_common, heavy=4), expected)
+
+
 def test_support_core_follows_a_cascade_to_its_end(spark, as_if_large):
     block = [(item, user) for item in (-1, -2) for user in (-1, -2)]
     chain = [(item, user) for item in range(16) for user in (item - 1, item)]
