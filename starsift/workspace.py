@@ -78,10 +78,13 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize_as_table`, for a large table that is of no use after the block."""
+def temporary_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize_as_table`, for a large table that is of no use after the block.
+
+    A filter on the columns of `partition_by` reads only its own part of the table.
+    """
     with Location(df.sparkSession, shared_folder(df.sparkSession)).temporary_folder() as folder:
-        yield _write_and_read(df, str(folder))
+        yield _write_and_read(df, str(folder), partition_by)
 
 
 def is_materialized(df: DataFrame) -> bool:
@@ -110,10 +113,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Once the table is written nothing needs the shuffle files behind it, so Spark frees them right away."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
     result = df.sparkSession.read.schema(df.schema).parquet(path)
     _sizes[result] = None
     return result
