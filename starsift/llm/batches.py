@@ -58,8 +58,8 @@ def sum_of_vectors(
     pieces = min(size, 1 + size * tasks // NUMBERS_PER_ADDER)
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        vector = kernel(chunks)
-        yield range(pieces), [vector.dtype.str] * pieces, [piece.tobytes() for piece in np.array_split(vector, pieces)]
+        if (vector := kernel(chunks)).any():
+            yield range(pieces), [vector.dtype.str] * pieces, [one.tobytes() for one in np.array_split(vector, pieces)]
 
     def add(parts: pa.Table) -> pa.Table:
         terms = (np.frombuffer(part["numbers"], part["type"]).astype(np.float64) for part in parts.to_pylist())

@@ -1,269 +1,211 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-A small network predicts each token from the tokens on both sides of it, and a document's score is the
-sum of these conditional log-probabilities. Both ends of the scale deserve a look: garbled or foreign
-text is hard to predict, and repetitive junk much easier than prose.
+A small network (see `window_network`) predicts each token from the tokens on both sides of it, and a document's
+score is the sum of these conditional log-probabilities. Both ends of the scale deserve a look: garbled or
+foreign text is hard to predict, and repetitive junk much easier than prose.
 
-The prediction is factored, so that its cost does not depend on the vocabulary: P(token | neighbours) =
-P(class | neighbours) * P(group | class, neighbours) * P(token | class, group). The network gives the first
-two, over classes of tokens of like frequency and the groups of each class. Tokens that share a group
-divide it by their exact counts in the corpus. As neighbours, the most frequent tokens have embeddings of
-their own, and all others hashed ones.
+The vocabulary holds every token of the corpus, and stays in Spark. Texts are dealt to *shards* by their content,
+and each shard is sent the ranks of its own rare tokens. So neither the partitioning of the input nor the size of
+the cluster or of a broadcast changes a score.
 
 Tokens are the runs of letters and digits and the runs of other marks, with A-Z lower-cased.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import KeyMap, Ragged
-from starsift.llm.batches import map_chunks, per_text
-from starsift.llm.bounded import most_frequent
-from starsift.llm.rows import unpack
-from starsift.llm.training import Adam
-from starsift.llm.weights import with_weight_sums
+from starsift.llm.arrays import KeyMap, Ragged, offsets_of
+from starsift.llm.batches import map_chunks, sum_of_vectors
+from starsift.llm.rows import pack, text_digest, unpack
+from starsift.llm.window_network import Network, log_probabilities, neighbours, trained
 from starsift.llm.words import WITH_PUNCTUATION, split_words
+from starsift.operators.joins import GROUP_SIZE, lookup_join
+from starsift.operators.ranking import number_rows
 from starsift.session import parallelism
-from starsift.workspace import materialize_as_table
+from starsift.workspace import materialize_as_table, temporary_table
 
-CLASSES, EMBEDDED_TOKENS, EMBEDDING, HIDDEN = 64, 2048, 16, 32
-# These have no common divisor, so that the tokens of one group seldom share an embedding too.
-GROUPS, HASHED_EMBEDDINGS = 64, 32_749
-TRAINING_BATCH, LEARNING_RATE, EMBEDDING_RATE = 512, 0.01, 0.1
+SHARD_TOKENS, MIN_SHARDS = 1 << 19, 4
+# The counts of one class differ by less than this root of 2.
+CLASSES_PER_OCTAVE = 2
 UNSEEN_COUNT = 0.5
 
-_SCORING_BATCH = 2048
-_OUTSIDE = 0
-_RARE_ENTRIES = 1 << 18
+_RARE = -1
+# Changes of the weights are whole multiples of this, so they add up alike in any order.
+_RESOLUTION = 2.0**-20
 
 
 class Tokens(NamedTuple):
-    """The vocabulary. A frequent token has an entry of its own; the others get one by hash, without their counts."""
+    """The vocabulary, ranked from 0 by falling count."""
 
-    frequent: KeyMap
-    symbol: np.ndarray  # by entry: the embedding that stands for it as a neighbour
-    target: np.ndarray  # by entry: class * GROUPS + group
-    log_share: np.ndarray  # by entry: log P(token | class, group), for the rare ones that of an unseen token
-
-    def entries(self, texts: pa.Array) -> Ragged:
-        return self.entries_of(split_words(texts, WITH_PUNCTUATION).hashes())
-
-    def entries_of(self, hashes: Ragged) -> Ragged:
-        return hashes.holding(self.frequent.get(hashes.values, hashes.values.view(np.int64) & (_RARE_ENTRIES - 1)))
-
-
-class Network(NamedTuple):
-    embedding: np.ndarray
-    hidden: np.ndarray
-    hidden_bias: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
-    gate: np.ndarray  # [unit, class]: how the second level weighs the hidden units
-    group_output: np.ndarray
-    group_bias: np.ndarray  # [group, class]
+    frequent: Broadcast  # a `KeyMap` from token to rank
+    rare: DataFrame  # token and rank of all others
+    starts: np.ndarray  # the first rank of each class, and then the number of tokens
+    occurrences: np.ndarray  # by class
 
 
 class MaskedModel(NamedTuple):
     tokens: Tokens
     network: Network
-    radius: int
-    rare: DataFrame  # key, weight: a token without an entry, and the log of its count over `UNSEEN_COUNT`
 
 
 def fit_masked_model(
-    docs: DataFrame,
-    radius: int = 2,
-    epochs: int = 1,
-    parts: int = 3,
-    max_tokens: int = 1 << 18,
-    seed: int = 0,
-    text: str = "text",
+    docs: DataFrame, radius: int = 2, epochs: int = 1, max_tokens: int = 1 << 18, seed: int = 0, text: str = "text"
 ) -> MaskedModel:
     """Count all tokens, and train on all documents with `radius` neighbours on either side.
 
-    Every token keeps its exact count. Up to `max_tokens` frequent ones go to all tasks, and the others
-    are looked up by a join. An epoch masks every token of every text once, and goes through the corpus
-    in `parts`: all tasks train on their share of a part from the same weights, which then move by the
-    tasks' mean change. So the weights depend slightly on how the input is partitioned.
+    An epoch masks every token of every text once, in rounds that each take twice as many shards as the one before.
+    The shards of a round are trained from the same weights, which then move by their mean change. The ranks of
+    `max_tokens` frequent tokens are broadcast and the others joined, which changes only the cost.
 
-    Null and empty texts add nothing, and repeated rows count as often as they come.
+    Null and empty texts add nothing, repeated rows count as often as they come, and other columns are ignored.
+    An empty table gives a model to which every token is unseen.
     """
+    if radius < 1:
+        raise ValueError("radius must be at least 1")
     texts = docs.select(F.col(text).alias("text"))
-    tokens, rare, sizes = _count_tokens(texts, max_tokens)
-    random, inputs = np.random.default_rng(seed), 2 * radius * EMBEDDING
-    spread = np.repeat([0.3, 0.03], [1 + EMBEDDED_TOKENS, HASHED_EMBEDDINGS])
-    class_sizes = sizes.sum(axis=1, keepdims=True)
-    weights = (
-        random.normal(0, spread[:, None], (len(spread), EMBEDDING)),
-        random.normal(0, inputs**-0.5, (HIDDEN, inputs)),
-        np.zeros((HIDDEN, 1)),
-        random.normal(0, 0.02, (CLASSES, HIDDEN)),
-        np.log(class_sizes / sizes.sum()),
-        random.normal(0, 1, (HIDDEN, CLASSES)),
-        random.normal(0, 0.02, (GROUPS, HIDDEN)),
-        np.log(sizes / class_sizes).T.copy(),
-    )
-    model = MaskedModel(tokens, Network(*(part.astype(np.float32) for part in weights)), radius, rare)
-    for epoch in range(epochs):
-        for part in range(parts):
-            change = _mean_change(model, texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part), epoch)
-            pieces = np.split(change, np.cumsum([weights.size for weights in model.network])[:-1])
-            moved = (weights + piece.reshape(weights.shape) for weights, piece in zip(model.network, pieces))
-            model = model._replace(network=Network(*moved))
+    tokens = _rank_tokens(texts, max_tokens)
+    model, total = MaskedModel(tokens, Network.untrained(tokens.occurrences, radius, seed)), tokens.occurrences.sum()
+    if not (total and epochs):
+        return model
+
+    # The copies of a text go round the shards, so that a large group of them overloads none.
+    shards = _shards_for(total)
+    turns = _distinct_texts(texts, tokens).selectExpr("*", f"explode(sequence(0, least(copies, {shards}) - 1)) as turn")
+    share = {
+        "shard": F.expr(f"(pmod(xxhash64(digest), {shards}) + turn) % {shards}"),
+        "copies": F.expr(f"(copies - turn + {shards - 1}) div {shards}"),
+    }
+    dealt = turns.withColumns(share).withColumn("rounds_left", F.expr(f"length(bin({shards} div (shard + 1))) - 1"))
+    with (
+        temporary_table(dealt, partition_by=["rounds_left"]) as dealt,
+        temporary_table(_rare_ranks(dealt, tokens, "rounds_left"), partition_by=["rounds_left"]) as rare,
+    ):
+        for done, (_, left) in enumerate(product(range(epochs), reversed(range(shards.bit_length())))):
+            now = (table.where(F.col("rounds_left") == left) for table in (dealt, rare))
+            model = _after_round(model, *now, (shards >> left) - (shards >> left + 1), total / shards, (seed, done))
     return model
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add n_tokens, pseudo_log_likelihood (natural, summed over all tokens) and pseudo_perplexity.
 
-    A null or empty text has no tokens, a likelihood of 0 and a null perplexity. Tokens that the model
-    never saw get a small share of the rarest class. All rows stay, repeated ones too, and input columns of
-    those three names are replaced. An empty table stays empty.
+    A null or empty text has no tokens, a likelihood of 0 and a null perplexity. A token that the model never
+    saw is as likely as `UNSEEN_COUNT` occurrences, in any context. All rows stay, repeated ones too, and input
+    columns of those three names are replaced. An empty table stays empty.
     """
-    tokens, network, radius, rare = model
-
-    def score(texts: pa.Array) -> list:
-        hashes = split_words(texts, WITH_PUNCTUATION).hashes()
-        entries = tokens.entries_of(hashes)
-        windows, targets = _windows(tokens, radius, entries), tokens.target[entries.values]
-        log_p = tokens.log_share[entries.values].astype(np.float64)
-        for first in range(0, len(log_p), _SCORING_BATCH):
-            some = slice(first, first + _SCORING_BATCH)
-            wanted = np.divmod(targets[some], GROUPS)
-            for logits, right in zip(_forward(network, windows[some], wanted[0])[2:], wanted):
-                log_p[some] += logits[right, np.arange(len(right))] - np.log(np.exp(logits).sum(axis=0))
-        others = hashes.holding(hashes.values.view(np.int64)).where(entries.values < _RARE_ENTRIES)
-        return [entries.sizes, entries.holding(log_p).sums(), others.to_arrow()]
-
-    scored = with_weight_sums(docs, text, score, "n_tokens long, log_p double", rare)
-    total = F.col("log_p") + F.col("weight")
-    results = {"pseudo_log_likelihood": total, "pseudo_perplexity": F.exp(F.try_divide(-total, "n_tokens"))}
-    return unpack(scored.withColumns(results), ["n_tokens", *results])
-
-
-def gradient(network: Network, windows: np.ndarray, targets: np.ndarray) -> Network:
-    """Of the summed cross-entropy of predicting the classes and groups of `targets` from `windows`."""
-    (classes, groups), each = np.divmod(targets, GROUPS), np.arange(len(targets))
-    inputs, hidden, d_class, d_group = _forward(network, windows, classes)
-    for d_logits, right in ((d_class, classes), (d_group, groups)):
-        np.exp(d_logits, out=d_logits)
-        d_logits *= 1 / d_logits.sum(axis=0)
-        d_logits[right, each] -= 1
-    of_class = np.eye(CLASSES, dtype=inputs.dtype).take(classes, axis=0)
-    gates, d_gated = network.gate.take(classes, axis=1), network.group_output.T @ d_group
-    d_hidden = (network.output.T @ d_class + d_gated * gates) * (hidden > 0)
-    cells = (windows.astype(np.int64).reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)).ravel()
-    d_embedding = np.bincount(cells, (d_hidden.T @ network.hidden).ravel(), network.embedding.size)
-    return Network(
-        d_embedding.astype(inputs.dtype).reshape(network.embedding.shape),
-        d_hidden @ inputs,
-        d_hidden.sum(axis=1, keepdims=True),
-        d_class @ hidden.T,
-        d_class.sum(axis=1, keepdims=True),
-        (d_gated * hidden) @ of_class,
-        d_group @ (hidden * gates).T,
-        d_group @ of_class,
-    )
-
-
-def _forward(network: Network, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs [window, feature], hidden units [unit, window], and two sets of logits whose largest is 0.
-
-    These are [class, window], and [group, window] within each window's one of `classes`.
-    """
-    inputs = network.embedding.take(windows, axis=0).reshape(len(windows), -1)
-    hidden = np.maximum(network.hidden @ inputs.T + network.hidden_bias, 0)
-    first, second = network.output @ hidden, network.group_output @ (hidden * network.gate.take(classes, axis=1))
-    for logits, bias in ((first, network.output_bias), (second, network.group_bias.take(classes, axis=1))):
-        logits += bias
-        logits -= logits.max(axis=0)
-    return inputs, hidden, first, second
-
-
-def _windows(tokens: Tokens, radius: int, entries: Ragged) -> np.ndarray:
-    """For each token, the symbols of its neighbours. The token itself is left out."""
-    padded = np.insert(tokens.symbol[entries.values], np.repeat(entries.offsets, radius), _OUTSIDE)
-    centres = np.arange(len(entries.values)) + radius * (entries.rows + 1)
-    return np.column_stack([padded[centres + step] for step in range(-radius, radius + 1) if step])
-
-
-def _count_tokens(texts: DataFrame, max_tokens: int) -> tuple[Tokens, DataFrame, np.ndarray]:
-    """The frequent tokens, the table of all others, and the occurrences by [class, group]."""
-
+    network, starts = model.network, model.tokens.starts
+    unseen = UNSEEN_COUNT / (model.tokens.occurrences.sum() + 1)
+
+    def score(texts: pa.Table, ranks: Ragged) -> pa.Table:
+        known, log_p = np.flatnonzero(ranks.values < starts[-1]), np.full(len(ranks.values), math.log(unseen))
+        windows = neighbours(ranks, network.radius).take(known, axis=0)
+        log_p[known] = log_probabilities(network, starts, windows, ranks.values[known]) + math.log1p(-unseen)
+        scores = {"pseudo_log_likelihood": ranks.holding(log_p).sums(), GROUP_SIZE: texts["copies"]}
+        return pa.table({"digest": texts["digest"], "n_tokens": texts["n_tokens"], **scores})
+
+    with temporary_table(_distinct_texts(docs.select(F.col(text).alias("text")), model.tokens)) as texts:
+        shards = _shards_for(texts.agg(F.sum("n_tokens")).first()[0] or 0)
+        dealt = texts.withColumn("shard", F.expr(f"pmod(xxhash64(digest), {shards})"))
+        schema = f"digest binary, n_tokens long, pseudo_log_likelihood double, {GROUP_SIZE} long"
+        scores = materialize_as_table(_per_shard(dealt, _rare_ranks(dealt, model.tokens), starts, shards, score, schema))
+    scored = lookup_join(pack(docs, digest=text_digest(text)), scores, ["digest"])
+    scored = scored.withColumn("pseudo_perplexity", F.exp(F.try_divide(-F.col("pseudo_log_likelihood"), "n_tokens")))
+    return unpack(scored, ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"])
+
+
+def _rank_tokens(texts: DataFrame, max_tokens: int) -> Tokens:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
             hashes = split_words(chunk["text"], WITH_PUNCTUATION).hashes()
             yield np.unique(hashes.values.view(np.int64), return_counts=True)
 
     counted = map_chunks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = materialize_as_table(counted)
-    frequent, own = (column.to_numpy() for column in most_frequent(counts, max_tokens).columns)
-    rare = counts.where(F.col("n") < int(own[-1])) if len(own) else counts
-    pooled = dict(rare.groupBy(F.pmod("token", F.lit(GROUPS))).sum("n").collect())
-
-    entry = np.arange(_RARE_ENTRIES + len(own))
-    target = np.append(np.full(_RARE_ENTRIES, CLASSES - 1), _frequency_classes(own)) * GROUPS + entry % GROUPS
-    sizes = np.bincount(target[_RARE_ENTRIES:], own, CLASSES * GROUPS).astype(np.float64)
-    # Every group of the rarest class also holds one token that the corpus lacks.
-    sizes[-GROUPS:] = [UNSEEN_COUNT + pooled.get(group, 0) for group in range(GROUPS)]
-    log_share = np.log(np.append(np.full(_RARE_ENTRIES, UNSEEN_COUNT), own) / sizes[target]).astype(np.float32)
-    symbol = (1 + EMBEDDED_TOKENS + entry % HASHED_EMBEDDINGS).astype(np.int32)
-    symbol[_RARE_ENTRIES : _RARE_ENTRIES + EMBEDDED_TOKENS] = 1 + np.arange(min(len(own), EMBEDDED_TOKENS))
-    tokens = Tokens(KeyMap.of(frequent, entry[_RARE_ENTRIES:]), symbol, target.astype(np.int16), log_share)
-    weights = rare.select(F.col("token").alias("key"), F.log(F.col("n") / UNSEEN_COUNT).alias("weight"))
-    return tokens, weights, np.maximum(sizes, 1e-13 * sizes.sum()).reshape(CLASSES, GROUPS)
-
-
-def _frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """Cut descending counts into runs of about equal sum, so that the most frequent tokens are classes of their own."""
-    ends, firsts = np.concatenate([[0], np.cumsum(counts)]), [0]
-    for left in range(CLASSES - 1, 1, -1):
-        done = ends[firsts[-1]]
-        firsts.append(np.searchsorted(ends, done + (ends[-1] - done) / left))
-    return np.searchsorted(firsts, np.arange(len(counts)), side="right") - 1
-
-
-def _step(network: Network, optimizer: Adam, squares: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> None:
-    """Move the layers by Adam, and just the embeddings in use by AdaGrad, which sums their gradients' `squares`."""
-    used, places = np.unique(windows, return_inverse=True)
-    embedding = network.embedding.take(used, axis=0)
-    d_embedding, *d_layers = gradient(network._replace(embedding=embedding), places.reshape(windows.shape), targets)
-    optimizer.step(d_layers, LEARNING_RATE / math.sqrt(1 + optimizer.steps / 50))
-    squares[used] += np.einsum("ij,ij->i", d_embedding, d_embedding) / EMBEDDING
-    network.embedding[used] = embedding - d_embedding * (EMBEDDING_RATE / np.sqrt(squares[used]))[:, None]
-
-
-def _mean_change(model: MaskedModel, texts: DataFrame, epoch: int) -> np.ndarray:
-    """Train in every task, and average the changes of the weights by the windows that each task saw."""
-    tokens, initial, radius, _ = model
-    start, span = np.concatenate([weights.ravel() for weights in initial]), 2 * radius + 1
-
-    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        network = Network(*(weights.copy() for weights in initial))
-        optimizer, random, seen = Adam(network[1:]), np.random.default_rng(epoch), 0
-        squares = np.full(len(network.embedding), 0.1, np.float32)
+    with temporary_table(counted) as counts:
+        ranks = number_rows(counts, [F.desc("n"), "token"]).selectExpr("token", "position - 1 as rank")
+        classes = counts.groupBy(F.floor(CLASSES_PER_OCTAVE * F.log2("n")).alias("level"))
+        _, sizes, occurrences = classes.agg(F.count("*"), F.sum("n")).toArrow().sort_by([("level", "descending")])
+    frequent = KeyMap.of(*map(np.asarray, ranks.where(F.col("rank") < max_tokens).toArrow()))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    return Tokens(shared, ranks.where(F.col("rank") >= max_tokens), offsets_of(sizes), occurrences.to_numpy())
+
+
+def _distinct_texts(texts: DataFrame, tokens: Tokens) -> DataFrame:
+    """digest, n_tokens, copies, the packed `ranks` of the frequent tokens, and the `rare` tokens of the gaps."""
+    frequent = tokens.frequent
+
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
-            entries = tokens.entries(chunk["text"])
-            masked = random.permutation(len(entries.values))
-            windows, targets = _windows(tokens, radius, entries)[masked], tokens.target[entries.values[masked]]
-            for first in range(0, len(masked), TRAINING_BATCH):
-                some = slice(first, first + TRAINING_BATCH)
-                _step(network, optimizer, squares, windows[some], targets[some])
-            seen += len(masked)
-        change = np.concatenate([weights.ravel() for weights in network]) - start
-        yield [[seen * np.append(change, np.float32(1))]]
-
-    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        sums = (chunk["change"].flatten().to_numpy().reshape(len(chunk), -1).sum(axis=0) for chunk in chunks)
-        yield [[sum(sums, np.zeros(len(start) + 1))]]
-
-    adders = math.isqrt(parallelism(texts.sparkSession))
-    changes = map_chunks(texts, train, "change array<float>").repartition(adders)
-    total = np.sum(map_chunks(changes, add_up, "change array<double>").toArrow()["change"].to_numpy(), axis=0)
-    return (total[:-1] / max(total[-1], 1) if np.ndim(total) else 0 * start).astype(np.float32)
+            hashes = split_words(chunk["text"], WITH_PUNCTUATION).hashes()
+            ranks = frequent.value.get(hashes.values, _RARE).astype(np.int32)
+            buffers = [None, pa.py_buffer(ranks.itemsize * hashes.offsets.astype(np.int32)), pa.py_buffer(ranks)]
+            rare = hashes.holding(hashes.values.view(np.int64)).where(ranks == _RARE)
+            yield chunk["digest"], hashes.sizes, pa.Array.from_buffers(pa.binary(), len(chunk), buffers), rare.to_arrow()
+
+    schema = "digest binary, n_tokens long, ranks binary, rare array<long>"
+    rows = map_chunks(texts.withColumn("digest", text_digest("text")), read, schema)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _shards_for(tokens: int) -> int:
+    return max(math.ceil(tokens / SHARD_TOKENS), MIN_SHARDS)
+
+
+def _rare_ranks(dealt: DataFrame, tokens: Tokens, *carried: str) -> DataFrame:
+    """The part of the vocabulary that each shard needs. No token can be a hot key, as it comes once per shard."""
+    return dealt.select("shard", F.explode("rare").alias("token"), *carried).distinct().join(tokens.rare, "token")
+
+
+def _per_shard(
+    dealt: DataFrame,
+    rare: DataFrame,
+    starts: np.ndarray,
+    shards: int,
+    kernel: Callable[[pa.Table, Ragged], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Give a kernel each shard's texts, in a fixed order, and their ranks. Unseen tokens rank after all others."""
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        texts, lookup = texts.sort_by("digest"), KeyMap.of(known["token"].to_numpy(), known["rank"].to_numpy())
+        ranks = np.frombuffer(b"".join(texts["ranks"].to_pylist()), np.int32).astype(np.int64)
+        ranks[ranks == _RARE] = lookup.get(Ragged.of(texts["rare"]).values.view(np.uint64), starts[-1])
+        return kernel(texts, Ragged(ranks, offsets_of(texts["n_tokens"].to_numpy())))
+
+    tasks, asked = _tasks(dealt, shards), rare.selectExpr("shard as asker", "token", "rank")
+    texts, known = (df.repartition(tasks, key).groupBy(key) for df, key in ((dealt, "shard"), (asked, "asker")))
+    return texts.cogroup(known).applyInArrow(run, schema)
+
+
+def _after_round(
+    model: MaskedModel, dealt: DataFrame, rare: DataFrame, shards: int, shard_tokens: float, step: tuple[int, int]
+) -> MaskedModel:
+    """Train on each of some shards, and average their changes by their tokens. `step` is the seed and round."""
+    network, starts = model.network, model.tokens.starts
+    size = len(network.flat()) + 1
+
+    def train(texts: pa.Table, ranks: Ragged) -> pa.Table:
+        examples = ranks.take(np.repeat(np.arange(len(texts)), texts["copies"].to_numpy()))
+        after = trained(network, starts, examples, int(step[1] * shard_tokens), np.random.default_rng(step))
+        weight = np.float32(len(examples.values) / shard_tokens / _RESOLUTION)
+        change = np.rint(weight * np.append(after.flat() - network.flat(), np.float32(1)))
+        return pa.table({"change": [change.tobytes()]})
+
+    def add_up(chunks: Iterator[pa.RecordBatch]) -> np.ndarray:
+        changes = (np.frombuffer(one.as_buffer(), np.float32) for chunk in chunks for one in chunk["change"])
+        return sum(changes, np.zeros(size))
+
+    changes = _per_shard(dealt, rare, starts, shards, train, "change binary")
+    total = sum_of_vectors(changes, add_up, size, _tasks(dealt, shards))
+    return model._replace(network=network.moved(total[:-1] / max(total[-1], 1)))
+
+
+def _tasks(df: DataFrame, shards: int) -> int:
+    return min(shards, parallelism(df.sparkSession))

@@ -1,11 +1,17 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from starsift.llm.masked_lm import GROUPS, Network, fit_masked_model, gradient, score_documents
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, table, with_clashing_columns
+from starsift.llm import masked_lm
+from starsift.llm.masked_lm import UNSEEN_COUNT, fit_masked_model, score_documents
+from starsift.llm.window_network import BRANCHES, OWN_ROWS, SHARED_ROWS, Network, gradient, log_probabilities, paths
+from starsift.llm.words import WITH_PUNCTUATION, split_words
+from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
 
 GRAMMAR = [["the", "a"], ["old", "red", "shy"], ["cat", "fox", "owl", "bee"], ["sees", "likes"], ["us", "them"], ["."]]
 
@@ -15,27 +21,48 @@ def sentences(seed, count=40):
     return [chance.choice(choices) for _ in range(count) for choices in GRAMMAR]
 
 
-def log_probability(model, tokens, place):
-    """One token's, worked out without the batched code."""
-    entries = [model.tokens.entries(pa.array([token])).values[0] for token in tokens]
-    around = [place + step for step in range(-model.radius, model.radius + 1) if step]
-    symbols = [model.tokens.symbol[entries[at]] if 0 <= at < len(tokens) else 0 for at in around]
-    return target_log_probability(model.network, symbols, model.tokens.target[entries[place]]) + float(
-        model.tokens.log_share[entries[place]]
-    )
+def ranks_of(model, tokens):
+    hashes = split_words(pa.array([" ".join(tokens)]), WITH_PUNCTUATION).hashes().values
+    return model.tokens.frequent.value.get(hashes, model.tokens.starts[-1]).tolist()
+
+
+def row_of(number):
+    return number if number < OWN_ROWS else OWN_ROWS + (number - OWN_ROWS) % SHARED_ROWS
 
 
-def target_log_probability(network, symbols, target):
-    token_class, group = divmod(target, GROUPS)
-    hidden = np.maximum(network.hidden @ network.embedding[symbols].ravel() + network.hidden_bias[:, 0], 0)
-    first = network.output @ hidden + network.output_bias[:, 0]
-    second = network.group_output @ (hidden * network.gate[:, token_class]) + network.group_bias[:, token_class]
-    return first[token_class] - np.log(np.exp(first).sum()) + second[group] - np.log(np.exp(second).sum())
+def log_probability(model, tokens, place):
+    """One token's, worked out without the batched code."""
+    ranks, starts = ranks_of(model, tokens), model.tokens.starts
+    unseen = UNSEEN_COUNT / (model.tokens.occurrences.sum() + 1)
+    if ranks[place] == starts[-1]:
+        return np.log(unseen)
+    around = [place + step for step in range(-model.network.radius, model.network.radius + 1) if step]
+    window = [row_of(ranks[at] + 1) if 0 <= at < len(tokens) else 0 for at in around]
+    return np.log(1 - unseen) + leaf_log_probability(model.network, starts, window, ranks[place])
+
+
+def leaf_log_probability(network, starts, window, rank):
+    """Walk down the tree, with the tokens that are still possible in hand."""
+    hidden = np.maximum(network.embedding[window].ravel() @ network.hidden + network.hidden_bias, 0).astype(float)
+    fork = sum(start <= rank for start in starts) - 1
+    logits = network.output @ hidden + network.output_bias[:, 0]
+    total, possible = logits[fork] - np.log(np.exp(logits).sum()), range(starts[fork], starts[fork + 1])
+    while len(possible) > 1:
+        digit = possible.index(int(rank)) % BRANCHES
+        logits = (network.branch @ (hidden * network.gate[row_of(fork)]))[: len(possible)]
+        total += logits[digit] - np.log(np.exp(logits).sum())
+        fork, possible = len(starts) + fork * BRANCHES + digit, possible[digit::BRANCHES]
+    return total
+
+
+def random_network(classes):
+    chance = np.random.default_rng(0)
+    return Network(*(chance.normal(0, 0.3, part.shape) for part in Network.untrained(np.ones(classes), 2, 0)))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_masked_model(documents(spark, [*map(sentences, range(3000)), *ODD_TEXTS]), parts=2)
+    return fit_masked_model(documents(spark, [*map(sentences, range(3000)), *ODD_TEXTS]))
 
 
 def test_held_out_text_scores_near_its_entropy_and_far_above_its_shuffle(spark, model):
@@ -56,21 +83,55 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model):
         assert row.pseudo_log_likelihood == pytest.approx(sum(log_probability(model, *one) for one in nearby), rel=1e-4)
 
 
+def test_the_whole_vocabulary_shares_a_probability_of_one_and_no_two_tokens_are_tied():
+    starts = np.array([0, 1, 3, 35, 68, 1200, 40_000])
+    network, ranks = random_network(len(starts) - 1), np.arange(starts[-1])
+    here, there = (log_probabilities(network, starts, np.full((len(ranks), 4), row), ranks) for row in (1, 2))
+    assert np.exp(here).sum() == pytest.approx(1) and np.exp(there).sum() == pytest.approx(1)
+    assert len(np.unique((here - there).round(12))) == len(ranks)
+
+
 def test_tokens_beyond_the_frequent_ones_keep_their_counts(spark):
-    model = fit_masked_model(documents(spark, ["a " * 9 + "b " * 5 + "c"]), epochs=0, max_tokens=1)
-    silent = model.network._replace(output=0 * model.network.output, gate=0 * model.network.gate)
-    unigram = model._replace(network=silent)
-    counts, texts = {"a": 9, "b": 5, "c": 1, "z": 0.5}, ["a", "b", "c", "z", "b a b c z", "b a b c z"]
+    unigram = fit_masked_model(documents(spark, ["a " * 9 + "b " * 5 + "c"]), epochs=0, max_tokens=1)
+    unseen, texts = UNSEEN_COUNT / 16, ["a", "b", "c", "z", "b a b c z", "b a b c z"]
+    chances = {token: count / 15 * (1 - unseen) for token, count in {"a": 9, "b": 5, "c": 1}.items()} | {"z": unseen}
     scored = score_documents(documents(spark, texts), unigram).sort("doc_id").collect()
-    total = 15 + GROUPS * counts["z"]
-    expected = [sum(np.log(counts[token] / total) for token in text.split()) for text in texts]
+    expected = [sum(np.log(chances[token]) for token in text.split()) for text in texts]
     assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
+def test_scores_depend_neither_on_the_partitions_nor_on_what_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "SHARD_TOKENS", 4000)
+    docs = documents(spark, [prose(seed, 100) for seed in range(300)] + [sentences(0, 20)] * 150 + ODD_TEXTS)
+
+    def scores(partitions, max_tokens):
+        dealt = docs.repartition(partitions)
+        scored = score_documents(dealt, fit_masked_model(dealt, max_tokens=max_tokens)).sort("doc_id")
+        return [row.pseudo_log_likelihood for row in scored.collect()]
+
+    expected = scores(2, 1 << 18)
+    assert scores(32, 1 << 18) == expected and scores(2, 10) == expected
+
+
+def test_held_out_documents_are_far_likelier_than_under_a_unigram_model(spark, warehouse):
+    docs = spark.read.parquet(f"{warehouse}/documents.parquet")
+    scored = score_documents(docs.where("doc_id % 5 = 0"), fit_masked_model(docs.where("doc_id % 5 != 0"))).toPandas()
+
+    def tokens(text):
+        return re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", text.encode().lower())
+
+    known = pd.read_parquet(f"{warehouse}/documents.parquet").query("doc_id % 5 != 0")
+    counts = Counter(token for text in known.text for token in tokens(text))
+    held_out = [counts.get(token, UNSEEN_COUNT) for text in scored.text for token in tokens(text)]
+    unigram = np.exp(-np.log(np.array(held_out) / counts.total()).mean())
+    assert scored.n_tokens.sum() == len(held_out)
+    assert np.exp(-scored.pseudo_log_likelihood.sum() / len(held_out)) < 0.7 * unigram
+
+
 def test_rarer_tokens_of_one_class_are_told_apart_by_their_context(spark):
     common = [f"w{number}" for number in range(2100)]
-    model = fit_masked_model(documents(spark, [common] * 101 + ["ping pong", "tick tock"] * 100), epochs=3, parts=1)
-    assert len(set(model.tokens.target[model.tokens.entries(pa.array(["ping pong tick tock"])).values] // GROUPS)) == 1
+    model = fit_masked_model(documents(spark, [common] * 101 + ["ping pong", "tick tock"] * 100), epochs=3)
+    assert len(set(paths(model.tokens.starts, np.array(ranks_of(model, ["ping pong tick tock"])))[0])) == 1
     scored = score_documents(documents(spark, ["ping pong", "tick tock", "ping tock", "tick pong"]), model)
     likelihoods = [row.pseudo_log_likelihood for row in scored.sort("doc_id").collect()]
     assert sum(likelihoods[:2]) > sum(likelihoods[2:]) + 1
@@ -78,26 +139,26 @@ def test_rarer_tokens_of_one_class_are_told_apart_by_their_context(spark):
 
 def test_one_epoch_trains_on_every_position_even_of_the_shortest_texts(spark):
     texts = ["ping pong", "tick tock"]
-    model = fit_masked_model(documents(spark, texts * 20_000), parts=1)
+    model = fit_masked_model(documents(spark, texts * 20_000))
     assert all(row.pseudo_perplexity < 1.2 for row in score_documents(documents(spark, texts), model).collect())
 
 
-def test_the_gradient_matches_finite_differences(model):
-    chance = np.random.default_rng(0)
-    network = Network(*(part.astype(float) for part in model.network))
-    windows, targets = chance.integers(90, size=(20, 4)), chance.integers(10 * GROUPS, size=20)
+def test_the_gradient_matches_finite_differences():
+    chance, starts = np.random.default_rng(0), np.array([0, 1, 3, 40, 50_000])
+    network, windows = random_network(len(starts) - 1), chance.integers(90, size=(20, 4))
+    ranks = np.append([0, 1, 2, 3, 35, 39], chance.integers(starts[-1], size=14))
 
     def loss(network):
-        return -sum(target_log_probability(network, symbols, wanted) for symbols, wanted in zip(windows, targets))
+        return -sum(leaf_log_probability(network, starts, window, rank) for window, rank in zip(windows, ranks))
 
-    for name, slope in gradient(network, windows, targets)._asdict().items():
+    for name, slope in gradient(network, windows, *paths(starts, ranks))._asdict().items():
         step = 1e-7 * chance.normal(size=slope.shape)
         above, below = (loss(network._replace(**{name: getattr(network, name) + sign * step})) for sign in (1, -1))
         assert (above - below) / 2 == pytest.approx((slope * step).sum(), rel=1e-4), name
 
 
 def test_odd_rows_and_an_empty_corpus(spark):
-    blank = fit_masked_model(documents(spark, []), parts=1)
+    blank = fit_masked_model(documents(spark, []))
     docs = with_clashing_columns(table(spark, [(None, text) for text in ODD_TEXTS] * 2)).selectExpr(
         "*", "'old' as n_tokens"
     )
