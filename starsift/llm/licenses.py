@@ -8,13 +8,14 @@ stage that reads the texts; only verified matches are shuffled.
 Words are the lower-cased runs of letters and digits, so case, punctuation and line breaks do not matter.
 """
 
+import json
 import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import once
@@ -50,13 +51,15 @@ def scan_licenses(
     """One row per input row: doc_id, its sorted `licenses`, and `matches` (first_word, license, containment).
 
     A template matches where a stretch of about its length holds the share `containment` of its distinct
-    shingles. Such a stretch is retrieved with a probability of at least `recall` if words were replaced,
-    and with certainty if none were. Each template reports its best place. Of overlapping matches only
-    the closest counts, then the longest, which tells apart licences that differ in one word.
+    shingles, and all those of its essential phrases, so an unknown version is not taken for a known one. Such
+    a stretch is retrieved with a probability of at least `recall` if words were replaced, and with certainty if
+    none were. Each template reports its best place. Of overlapping matches only the closest counts, then the
+    longest.
 
     Null and empty texts have no licence. Rows with the same id, null included, are parts of one document
     and get the same result. Other columns are ignored. Templates are indexed in blocks of
-    `MAX_INDEX_WORDS`, each for one scan, and need at least three words. An empty table gives an empty result.
+    `MAX_INDEX_WORDS`, each for one scan. They need at least three words, and an essential phrase two. An empty
+    table gives an empty result.
     """
     if not (0.5 < containment <= 1 and 0 < recall < 1 and templates):
         raise ValueError("there must be a template, a containment in (0.5, 1] and a recall in (0, 1)")
@@ -99,7 +102,9 @@ def _blocks(templates: Sequence[Template]) -> Iterator[list[tuple[int, Template]
     """Numbered templates, in runs whose index is small enough to broadcast."""
     block, words = [], 0
     for number, template in enumerate(templates):
-        own = _count_words(template)
+        own = _count_words(template.text)
+        if any(_count_words(phrase) < 2 for phrase in template.essential):
+            raise ValueError(f"an essential phrase of {template.license} has fewer than two words")
         if not 3 <= own <= MAX_INDEX_WORDS:
             raise ValueError(f"a template of {template.license} has {own} words, not 3 to {MAX_INDEX_WORDS}")
         if words + own > MAX_INDEX_WORDS:
@@ -117,8 +122,8 @@ def _matches(texts: DataFrame, block: list[tuple[int, Template]], containment: f
     # Neighbouring windows often share a band, and one of them is enough to place the template.
     vicinity = F.expr("start div width")
     index = _with_bands(own_windows).groupBy("band", "template", vicinity).agg(F.min("start").alias("place"))
-    wording = templates.selectExpr("template", "license", "size(shingles) + 1 as length", "shingles as wording")
-    wording = wording.withColumn("wanted", F.array_distinct("wording"))
+    wording = templates.selectExpr("template", "license", "essential", "shingles as wording")
+    wording = wording.withColumns({"length": F.size("wording") + 1, "wanted": F.array_distinct("wording")})
 
     scales = ", ".join(f"struct({width}, {stride}, sequence(1, {count}))" for (width, stride), count in bands.items())
     starts = "if(size(shingles) < width, array(), sequence(0, size(shingles) - width, stride))"
@@ -130,10 +135,10 @@ def _matches(texts: DataFrame, block: list[tuple[int, Template]], containment: f
     slack = f"(int(length * {_SLACK}) + width)"
     first = f"greatest(start - place - {slack}, 0)"
     stretch = f"slice(shingles, {first} + 1, length + 2 * {slack})"
-    share = F.expr(f"size(array_intersect(wanted, {stretch})) / size(wanted)")
-    verified = collisions.withColumn("containment", once(share)).where(F.col("containment") >= containment)
-    opening = f"array_intersect(wanted, {stretch})[0]"
-    first_word = f"{first} + array_position({stretch}, {opening}) - array_position(wording, {opening})"
+    counted = collisions.withColumn("held", once(F.expr(f"array_intersect(wanted, {stretch})")))
+    verified = counted.withColumn("containment", F.expr("size(held) / size(wanted)"))
+    verified = verified.where(F.col("containment") >= containment).where("size(array_except(essential, held)) = 0")
+    first_word = f"{first} + array_position({stretch}, held[0]) - array_position(wording, held[0])"
     return verified.selectExpr(
         "doc_id", "template", "license", f"int(greatest({first_word}, 0)) as first_word", "length", "containment"
     )
@@ -148,20 +153,32 @@ def _template_table(
     """
     chosen, bands = {}, {}
     for number, template in block:
-        needs = {kind: bands_needed(_count_words(template) - 1, kind, containment, recall) for kind in (WIDE, NARROW)}
+        shingles = _count_words(template.text) - 1
+        needs = {kind: bands_needed(shingles, kind, containment, recall) for kind in (WIDE, NARROW)}
         chosen[number] = kind = WIDE if needs[WIDE] <= MAX_WIDE_BANDS else NARROW
         bands[kind] = max(bands.get(kind, 1), needs[kind])
-    rows = ((number, *template, chosen[number].width, bands[chosen[number]]) for number, template in block)
-    literals = F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows)))
-    table = spark.range(1, numPartitions=1).select(literals).toDF("template", "license", "text", "width", "bands")
-    return _with_shingles(table.withColumn("bands", F.expr("sequence(1, bands)"))), bands
+    rows = [
+        {"template": number, **template._asdict(), "width": chosen[number].width, "bands": bands[chosen[number]]}
+        for number, template in block
+    ]
+    fields = "template int, license string, text string, essential array<string>, width int, bands int"
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(literal))
+    essential = F.flatten(F.transform(F.transform("essential", _words), _pairs))
+    return _with_shingles(table.withColumns({"bands": F.expr("sequence(1, bands)"), "essential": essential})), bands
 
 
 def _with_shingles(df: DataFrame) -> DataFrame:
     """Replace `text` by `shingles`, the hash of each two neighbouring words."""
-    words = df.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
-    return words.withColumn("shingles", F.expr(pairs)).drop("text", "words")
+    return df.withColumn("words", _words("text")).withColumn("shingles", _pairs(F.col("words"))).drop("text", "words")
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
 
 
 def _with_bands(windows: DataFrame) -> DataFrame:
@@ -179,5 +196,5 @@ def _with_bands(windows: DataFrame) -> DataFrame:
     return hashed.withColumn("band", F.xxhash64("width", *minima)).drop("band_no", *members)
 
 
-def _count_words(template: Template) -> int:
-    return len(re.findall(r"[^\W_]+", template.text))
+def _count_words(text: str) -> int:
+    return len(re.findall(r"[^\W_]+", text))

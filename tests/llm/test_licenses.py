@@ -40,6 +40,24 @@ def test_edited_wording_matches_exactly_when_brute_force_says_so(spark, monkeypa
     )
 
 
+def test_versions_and_short_forms_are_told_apart_and_unknown_ones_not_guessed(spark):
+    expected = {
+        "Released under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Released under the GNU General Public License, version 4.": [],
+        "Released under the GNU Affero General Public License, version 1.": [],
+        "Covered by the GNU General Public License, version 2.": ["GPL-2.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "# SPDX-License-Identifier: BSD-4-Clause": [],
+        "MIT License\n\nCopyright (c) 2020": ["MIT"],
+        "CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "CC BY-SA 2.1": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": [],
+    }
+    found = scan_licenses(documents(spark, expected))
+    assert_rows(found.drop("matches"), list(enumerate(expected.values())))
+
+
 def test_band_settings_reach_the_wanted_collision_probability():
     bands = bands_needed(100, WIDE, 0.8, 0.999)
     assert 1 - (1 - (7 / 9) ** 3) ** bands >= 0.999 > 1 - (1 - (7 / 9) ** 3) ** (bands - 1)
@@ -65,3 +83,5 @@ def test_an_empty_table_and_a_template_that_is_too_short(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         scan_licenses(documents(spark, []), [Template("x", "two words")])
+    with pytest.raises(ValueError):
+        scan_licenses(documents(spark, []), [Template("x", "three whole words", ("whole",))])
