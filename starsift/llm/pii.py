@@ -1,8 +1,9 @@
 """Finding and masking personal data with a character-level BiLSTM-CRF.
 
 The tagger reads every character of every text. It finds what fixed patterns miss: national phone
-formats, spelled-out e-mail addresses, IPv6 addresses, 15-digit and dotted card numbers and social
-security numbers. Values in a standard form are always reported as well, whatever the tagger thinks.
+formats, spelled-out e-mail addresses, IPv6 addresses, 15-digit and dotted card numbers, social security
+numbers, and secrets such as access tokens. Values in a standard form are always reported as well, whatever
+the tagger thinks.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import per_text
 from starsift.llm.pii_examples import SPANS
-from starsift.llm.pii_patterns import KINDS, Span, is_valid, standard_spans
+from starsift.llm.pii_patterns import KINDS, Span, completed, is_valid, standard_spans
 from starsift.llm.tagger import Tagger, encode, tag_spans, train
 
 TRAINING_WINDOW = 72
@@ -87,8 +88,12 @@ def _detect(tagger: Tagger, texts: list[str]) -> tuple[list[list[Span]], list[li
         taken = bytearray(len(text))
         for _, start, end in known:
             taken[start:end] = b"\1" * (end - start)
-        added = [Span(KINDS[tag - 1], start, end) for tag, start, end in tagged if not any(taken[start:end])]
-        valid = [span for span in added if is_valid(span.kind, text[span.start : span.end]) and _is_whole(text, span)]
+        added = []
+        for tag, start, end in tagged:
+            if not added or added[-1].end <= start:
+                added.append(completed(text, Span(KINDS[tag - 1], start, end)))
+        free = (span for span in added if not any(taken[span.start : span.end]))
+        valid = [span for span in free if is_valid(text, span) and _is_whole(text, span)]
         every.append(sorted(known + valid, key=lambda span: (KINDS.index(span.kind), span.start)))
     return standard, every
 

@@ -14,7 +14,8 @@ from starsift.llm.pii_patterns import KINDS, Span, luhn_sum, standard_spans
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
-# Written forms. "#" stands for a digit, "%" for a number up to 255, "&" for a hexadecimal group, "~" for a word.
+# Written forms. "#" stands for a digit, "%" for a number up to 255, "&" for a hexadecimal group, "~" for a word,
+# and "*" for a digit among three random letters or digits.
 FORMS = {
     "email": [
         "~@~.com", "~.~@~.~.org", "~.##@~#.~.~", "~_~#@~-~.net", "~+~@~.co.uk",
@@ -29,12 +30,18 @@ FORMS = {
         "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0###/#######",
     ],
     "ssn": ["###-##-####"],
+    "secret": ["&&&&&&&&", "&&&&&&&&&&", "&&&&&&&&&&", "******", "********"],
 }
+# The settings in which a secret stands, as the text before and after it.
+SECRET_SETTINGS = [
+    ('token = "', '"'), ('API_KEY="', '"'), ("secret = '", "'"), ('"access_token": "', '"'), ("api_key=", ""),
+    ("password: ", ""), ("Bearer ", ""),
+]
 # Forms that resemble those above and are not personal.
 LOOKALIKES = [
     "####-##-##", "##/##/####", "##.##.####", "##:##", "####-##-## ##:##:##", "#.#.", "#.##.#", "#.", "##", "####",
     "######", "##########", "#,###,###.##", "$##.##", "####-####", "(####)", "[#]", "@~", "~@", "~.com", "~.~",
-    "https://~.~.com/~/####", "~_~#", '~ = "&&&&&&&&"', "&&&&", "(~)", "[~]", "~-~", "~: ~", "+##", "#.######",
+    "https://~.~.com/~/####", "~_~#", '~ = "~"', "&", "(~)", "[~]", "~-~", "~: ~", "+##", "#.######",
 ]
 
 _PASSAGE_CHARS = 400
@@ -80,9 +87,11 @@ def labelled_example(words: Sequence[str], chance: random.Random, values: int =
         if kind == "card":
             digits = "".join(filter(str.isdigit, value))
             value = value[:-1] + str(-luhn_sum(digits[:-1] + "0") % 10)
+        before, after = chance.choice(SECRET_SETTINGS) if kind == "secret" else ("", "")
+        text += before + value
         if kind:
-            spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value + chance.choice([" "] * 5 + ["\n", ", ", ". ", ".\n", "> ", "\n" * 20, "!! ", "%%% ", "### "])
+            spans.append(Span(kind, len(text) - len(value), len(text)))
+        text += after + chance.choice([" "] * 5 + ["\n", ", ", ". ", ".\n", "> ", "\n" * 20, "!! ", "%%% ", "### "])
     return text, spans
 
 

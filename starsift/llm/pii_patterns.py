@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "ssn")
+KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # The look-behinds change no match. They keep a search from starting anew at every character of a long run.
@@ -14,6 +14,9 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_SECRET = re.compile(r"[A-Za-z0-9_+/-]{16,}")
+_SECRET_NAME = re.compile(r"""(?i)(?:(?:token|key|secret|password|passwd)["']?\s*[:=]\s*["']?|bearer )\Z""")
+_NAME_CHARS = 40
 
 
 class Span(NamedTuple):
@@ -34,8 +37,9 @@ def standard_spans(text: str) -> list[Span]:
     return spans
 
 
-def is_valid(kind: str, value: str) -> bool:
-    """The checks of counts and sums that a tagger of shapes cannot make, for a value in any written form."""
+def is_valid(text: str, span: Span) -> bool:
+    """The checks of counts, sums and names that a tagger of shapes cannot make, for a value in any written form."""
+    kind, value = span.kind, text[span.start : span.end]
     digits = len(_digits(value))
     match kind:
         case "email":
@@ -46,10 +50,19 @@ def is_valid(kind: str, value: str) -> bool:
             return _is_number(value) and _is_card(value, 15)
         case "phone":
             return _is_number(value) and 10 <= digits <= 15 and digits < len(value) and not _IP.search(value)
+        case "secret":
+            is_named = _SECRET_NAME.search(text, max(span.start - _NAME_CHARS, 0), span.start)
+            return bool(is_named and _SECRET.fullmatch(value)) and 0 < digits < len(value)
         case _:
             return _is_number(value) and digits == 9 and len(value) == 11
 
 
+def completed(text: str, span: Span) -> Span:
+    """Run a secret on to the last of its characters. It has no shape by which to tell its end, and no part may stay."""
+    whole = _SECRET.match(text, span.start) if span.kind == "secret" else None
+    return span._replace(end=whole.end()) if whole else span
+
+
 def luhn_sum(digits: str) -> int:
     """The Luhn checksum, which is 0 for a valid card number."""
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10

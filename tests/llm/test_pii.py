@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All addresses, numbers and secrets here are made up for the tests."""
 
 import random
 import re
@@ -24,6 +24,25 @@ def tagger(spark):
     )
 
 
+def plain_spans(text):
+    """The values in a standard form, by the plain patterns and the checks spelt out."""
+
+    def digits(value):
+        return [int(mark) for mark in value if mark in "0123456789"]
+
+    def is_card(value):
+        doubled = "".join(str(digit * 2) for digit in digits(value)[-2::-2])
+        return 16 <= len(digits(value)) <= 19 and (sum(digits(doubled)) + sum(digits(value)[::-2])) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", is_card),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
+    ]
+    return [(kind, *one.span()) for kind, pattern, holds in kinds for one in re.finditer(pattern, text) if holds(one[0])]
+
+
 def test_standard_forms_and_their_checks():
     text = "😀 a@b.c_d@e.f 1.2.3.4.5 1.2.3.256, 4111 1111-1111 1111, 4111111111111112 +1 (555) 010-0199. +1234567"
     assert [(kind, text[start:end]) for kind, start, end in standard_spans(text)] == [
@@ -47,6 +66,16 @@ def test_the_linear_searches_find_what_the_plain_patterns_do(text):
     assert found == [match.span() for match in (*emails, *ips)]
 
 
+def test_all_standard_forms_equal_the_plain_patterns():
+    chance = random.Random(0)
+    pieces = ["4111", "1111", "0005", "26", "7", "7", " ", "-", ".", ".1.", "+", "+4", "(", ")", "a", "@b.c", "٣"]
+    weights = [9, 9, 9, *[2] * (len(pieces) - 3)]
+    texts = ["".join(chance.choices(pieces, weights, k=30)) for _ in range(4000)] + ["1.2.3.4 1.2.3.256"]
+    expected = list(map(plain_spans, texts))
+    assert {span[0] for spans in expected for span in spans} == set(KINDS[:4])
+    assert list(map(standard_spans, texts)) == expected
+
+
 def test_the_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     symbols, tags = chance.integers(128, size=(9, 4)), chance.integers(3, size=(9, 4))
@@ -97,6 +126,17 @@ def test_masking_covers_the_whole_text_and_spares_lookalikes(spark, tagger):
     assert masked == f"{filler} kalo [EMAIL] mika [PHONE] lo 4111111111111112 tu 2024-03-01 an [SSN] or"
 
 
+def test_named_secrets_are_masked_whole_and_other_digests_stay(spark, tagger):
+    chance, filler = random.Random(0), " ".join(prose(9, 12))
+    values = [chance.randbytes(size).hex() for size in (16, 20, 32, 500) for _ in range(10)]
+    settings = ['token = "{}"', "api_key={}", "Authorization: Bearer {}"]
+    secrets = [(f"{filler} {setting} {filler}", value, "[SECRET]") for setting in settings for value in values]
+    harmless = [(f"{filler} commit {{}} {filler}", value, value) for value in values]
+    harmless.append(('token = "{}"', *["replace_me_with_your_own"] * 2))
+    masked = redact_pii(documents(spark, [text.format(value) for text, value, _ in secrets + harmless]), tagger)
+    assert_rows(masked, [(number, text.format(left)) for number, (text, _, left) in enumerate(secrets + harmless)])
+
+
 def test_odd_rows_pass_unchanged_and_overlaps_become_one_mark(spark, tagger):
     rows = [(None, text) for text in ODD_TEXTS] * 2
     docs = with_clashing_columns(table(spark, [*rows, (1, "root@10.0.0.1")]))
