@@ -1,8 +1,8 @@
 """The corpus operators applied to a warehouse folder, with their production settings.
 
-The folder holds `documents` (doc_id, text), `labels` (doc_id, toxic) and `benchmark` (item_id, text),
-each as `<name>.parquet`. Long results such as token lists are reported by their SHA-256, so that two
-runs can be compared row by row.
+The folder holds `documents` (doc_id, text), `labels` (doc_id, toxic), `benchmark` (item_id, text) and `pages`
+(page_id, url, html), each as `<name>.parquet`. Long results such as token lists are reported by their SHA-256,
+so that two runs can be compared row by row.
 """
 
 import os
@@ -10,23 +10,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import as_column
 from starsift.llm.bpe import round_trip
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.masked_lm import fit_masked_model, score_documents
 from starsift.llm.minhash import minhash_duplicates
+from starsift.llm.page_labels import label_pages
 from starsift.llm.pii import find_pii, fit_pii_tagger
 from starsift.llm.pii_examples import labelled_passages
 from starsift.llm.rows import text_digest
 from starsift.llm.sharding import minimax_shards, text_size
 from starsift.llm.tagger import Tagger
 from starsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starsift.llm.urls import SiteRule, filter_urls, mine_url_rules, url_host
 from starsift.llm.vocabulary import Vocabulary
 from starsift.sources.tables import load_table
+from starsift.workspace import materialize_as_table
 
 SHARDS = 16
 VOCABULARY_FILE = "word_bpe_49k.json"
+SITE_RULES = (
+    SiteRule("block", "net", "/"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
 
 
 def near_duplicate_components(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -100,6 +110,23 @@ def pseudo_likelihoods(spark: SparkSession, warehouse: str) -> DataFrame:
     return score_documents(docs, fit_masked_model(docs)).drop("text")
 
 
+def url_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Judge every page's URL for an English corpus: by `SITE_RULES`, and where none fits by mined rules.
+
+    The rules learn from what the pages turned out to hold. A fifth of the hosts is held out, so that they can be
+    judged on sites that they never saw.
+
+    Columns: page_id; label and reason, from the page's content; held_out; host, path, rule and verdict; and the
+    mined_tokens and mined_confidence of the best mined rule that fits.
+    """
+    labelled = label_pages(read_table(spark, warehouse, "pages").select("page_id", "url", "html"))
+    pages = materialize_as_table(labelled.drop("html").withColumn("held_out", _held_out(url_host("url"))))
+    judged = filter_urls(
+        pages.withColumnRenamed("verdict", "label"), mine_url_rules(pages.where("not held_out")), SITE_RULES
+    )
+    return judged.withColumn("mined_tokens", F.array_join("mined_tokens", " ")).drop("url")
+
+
 def token_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
     """Encode every document with the word vocabulary, and decode it again.
 
@@ -173,5 +200,5 @@ def _documents(spark: SparkSession, warehouse: str) -> DataFrame:
     return load_table(spark, warehouse, "documents", spread=True)
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def _held_out(key: Column | str = "doc_id") -> Column:
+    return (F.crc32(as_column(key).cast("string")) % 5).eqNullSafe(0)

@@ -1,30 +1,23 @@
 """Allowing and blocking URLs, by explicit site rules and by association rules mined from labelled URLs.
 
-A URL is a basket of tokens, such as `host:casino`, `path:de` and `query:ref`. FP-growth finds the
-combinations that come with a label. The rules that survive pruning are matched through an inverted
-index from token to rule, so a URL only meets rules with which it shares their rarest token.
-
-FP-growth lists all subsets of a frequent combination, which for 40 shared tokens are a trillion. So the
-combinations in a basket of very many frequent tokens are counted through the index too, with the same result.
+A URL is a basket of tokens, such as `host:casino`, `path:de` and `query:ref`. FP-growth finds the combinations
+that come with a label (see `itemsets`). The rules that survive pruning are matched through an inverted index
+from token to rule, so a URL only meets rules with which it shares their rarest token.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.itemsets import frequent_combinations
 from starsift.llm.rows import pack, text_digest, unpack
 from starsift.operators.joins import fanout_join, group_size, lookup_join
-from starsift.workspace import materialize, materialize_with, size_of, small_table
-
-MAX_GROWN_TOKENS = 16
+from starsift.workspace import materialize, materialize_with, size_of
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
-_LABEL = "label:"
 
 
 class SiteRule(NamedTuple):
@@ -43,7 +36,8 @@ def mine_url_rules(
     A rule has at most `max_tokens` tokens. Its `support`, the distinct labelled URLs that it gets right, is
     at least `min_urls` and the share `min_support` of all. It is right on the share `min_confidence` of
     those that it fits, and more often than a rule of fewer of its tokens, or of none. `anchor` is its
-    rarest token. Repeated rows count once, and rows with a null or another verdict not at all.
+    rarest token. URLs count whole, however long. Repeated rows count once, rows with a null or another verdict
+    not at all, and other columns are ignored. An empty table gives no rules.
     """
     known = labelled.select("url", "verdict").where("url is not null and verdict in ('allow', 'block')").distinct()
     baskets = known.select(text_digest("url").alias("url"), "verdict", url_tokens("url").alias("basket"))
@@ -53,8 +47,10 @@ def mine_url_rules(
     counts = baskets.selectExpr("explode(basket) as token").groupBy("token").agg(F.count("*").alias("n"), group_size())
     frequent = materialize(counts.where(F.col("n") >= least))
 
-    supported = _supported(_trimmed(baskets, frequent), frequent, least, max_tokens)
-    rules = supported.selectExpr("tokens", "verdict", "support / fits as confidence", "support")
+    counted = materialize(frequent_combinations(_trimmed(baskets, frequent), least, max_tokens))
+    fitting = counted.where("label is null").selectExpr("tokens", "n as fits")
+    supported = counted.where("label is not null").join(fitting, "tokens")
+    rules = supported.selectExpr("tokens", "label as verdict", "n / fits as confidence", "n as support")
     blocked = seen["blocked"] or 0
     base_rate = F.when(F.col("verdict") == "block", blocked).otherwise(urls - blocked) / urls
     rules = rules.where((F.col("confidence") >= min_confidence) & (F.col("confidence") > base_rate))
@@ -109,63 +105,11 @@ def _url_part(url: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 
 
-def _is_crowded() -> Column:
-    return F.size("basket") > MAX_GROWN_TOKENS
-
-
 def _trimmed(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Cut long baskets down to their frequent tokens, as no rule can hold another."""
-    tokens = baskets.where(_is_crowded()).select("url", "verdict", F.explode("basket").alias("token"))
-    kept = lookup_join(tokens, frequent, ["token"], "left_semi").groupBy("url", "verdict")
-    return baskets.where(~_is_crowded()).union(kept.agg(F.sort_array(F.collect_list("token")))).drop("url")
-
-
-def _supported(baskets: DataFrame, frequent: DataFrame, least: int, max_tokens: int) -> DataFrame:
-    """tokens, verdict, support and fits (the URLs of either verdict), for all combinations of `least` support."""
-    baskets, seen = materialize_with(baskets, crowded=F.count_if(_is_crowded()))
-    ordinary = size_of(baskets).rows - (seen["crowded"] or 0)
-    grown = _grown(baskets.where(~_is_crowded()), ordinary, least, max_tokens)
-    if not seen["crowded"]:
-        return grown
-
-    candidates = materialize(_combinations(baskets.where(_is_crowded()), max_tokens))
-    postings = baskets.groupBy("basket", "verdict").count().withColumn("anchor", F.explode("basket"))
-    fitting = fanout_join(postings, _anchored(candidates, frequent), "anchor")
-    recounted = (
-        fitting.where("size(array_except(tokens, basket)) = 0")
-        .groupBy("tokens", "verdict")
-        .agg(F.sum("count").alias("support"))
-        .withColumn("fits", F.sum("support").over(Window.partitionBy("tokens")))
-    )
-    return grown.join(candidates, "tokens", "left_anti").unionByName(recounted.where(F.col("support") >= least))
-
-
-def _grown(baskets: DataFrame, rows: int, least: int, max_tokens: int) -> DataFrame:
-    """The columns of `_supported` by FP-growth, in which a basket's verdict is one more item."""
-    if rows < least:
-        return small_table(baskets.sparkSession, [], "tokens array<string>, verdict string, support long, fits long")
-    items = baskets.select(F.array_append("basket", F.concat(F.lit(_LABEL), "verdict")).alias("items"))
-    itemsets = FPGrowth(minSupport=(least - 0.5) / rows).fit(items).freqItemsets
-    itemsets = materialize(
-        itemsets.selectExpr(
-            f"array_sort(filter(items, item -> not startswith(item, '{_LABEL}'))) as tokens",
-            f"filter(items, item -> startswith(item, '{_LABEL}')) as labels",
-            "freq",
-        ).where(f"size(tokens) between 1 and {max_tokens}")
-    )
-    fitting = itemsets.where("size(labels) = 0").selectExpr("tokens", "freq as fits")
-    labelled = itemsets.where("size(labels) = 1").join(fitting, "tokens")
-    return labelled.selectExpr("tokens", f"replace(labels[0], '{_LABEL}') as verdict", "freq as support", "fits")
-
-
-def _combinations(baskets: DataFrame, max_tokens: int) -> DataFrame:
-    """The distinct sorted lists of up to `max_tokens` `tokens` that some basket holds."""
-    chosen, levels = baskets.selectExpr("slice(basket, 1, 0) as tokens", "basket as rest"), []
-    for _ in range(max_tokens):
-        longer = chosen.distinct().select("*", F.posexplode("rest").alias("place", "token"))
-        chosen = longer.selectExpr("array_append(tokens, token) tokens", "slice(rest, place + 2, size(rest)) rest")
-        levels.append(chosen.select("tokens"))
-    return reduce(DataFrame.union, levels).distinct()
+    """The labelled baskets with only their frequent tokens, as no rule can hold another."""
+    tokens = baskets.select("url", F.col("verdict").alias("label"), F.explode("basket").alias("token"))
+    kept = lookup_join(tokens, frequent, ["token"], "left_semi").groupBy("url", "label")
+    return materialize(kept.agg(F.collect_list("token").alias("basket")).drop("url"))
 
 
 def _anchored(rules: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starsift.llm import queries, queries_sql
+from tests.llm.test_pii import plain_spans
 from tests.support import assert_rows
 
 
@@ -47,7 +48,14 @@ def test_personal_data_is_listed_and_texts_without_any_are_left_alone(spark, war
     found = with_documents(queries.personal_data_spans(spark, warehouse), warehouse)
     assert (found.n_email > 0).tolist() == found.text.str.contains(r"[a-z0-9]@\w+\.\w", case=False).tolist()
     assert (found.spans[~found.text.str.contains(r"[0-9@]")] == "").all()
-    assert (found.spans.map(sha256) == found.base_sha256).mean() > 0.99
+    has_secret = found.text.str.contains(r'(?i)token = "[0-9a-f]{16}')
+    assert found.spans.str.contains("secret").tolist() == has_secret.tolist() and has_secret.any()
+    assert (found.spans.map(sha256) == found.base_sha256)[~has_secret].mean() > 0.99
+    for row in found.itertuples():
+        spans = plain_spans(row.text)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == counts
+        assert row.base_sha256 == sha256(",".join(":".join(map(str, span)) for span in spans))
 
 
 def test_licence_lines_are_named(spark, warehouse):
@@ -63,6 +71,21 @@ def test_low_quality_documents_stand_out_in_perplexity(spark, warehouse):
     assert (scored.pseudo_log_likelihood < 0).all() and distance[0] > distance[1]
 
 
+def test_site_rules_come_first_and_mined_rules_hold_on_unseen_hosts(spark, warehouse):
+    larger = os.path.join(os.path.dirname(warehouse), "sf0.1")
+    pages = queries.url_verdicts(spark, larger).toPandas().merge(pd.read_parquet(f"{larger}/pages.parquet"), how="outer")
+    rules = {"example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "net/": "block"}
+    for page in pages.itertuples():
+        host, slash, path = (page.url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        fitting = (rule for rule in rules if f".{rule}" in f".{host}/{path[: len(rule.partition('/')[2])]}")
+        rule = next(fitting, None)
+        assert (page.host, page.path, page.rule) == (host, slash + path, rule)
+        assert page.verdict == rules.get(rule, page.verdict) and page.held_out == (zlib.crc32(host.encode()) % 5 == 0)
+    unseen = pages[pages.held_out & pages.rule.isna()]
+    blocked, unwanted = unseen.verdict == "block", unseen.label == "block"
+    assert (blocked & unwanted).sum() > 0.9 * max(blocked.sum(), unwanted.sum(), 20)
+
+
 def test_token_digests_equal_those_of_the_tokenizers_library(spark, warehouse):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
     for row in with_documents(queries.token_round_trip(spark, warehouse), warehouse).itertuples():

@@ -6,6 +6,8 @@ from itertools import combinations, product
 
 import pytest
 
+from starsift.llm import itemsets
+from starsift.llm.page_labels import label_pages
 from starsift.llm.urls import SiteRule, filter_urls, mine_url_rules
 from tests.llm.corpora import assert_clashing_columns_kept, table, with_clashing_columns
 from tests.support import assert_rows
@@ -31,11 +33,11 @@ def mined(spark):
     )
 
 
-def brute_force_rules(baskets, least):
+def brute_force_rules(baskets, least, max_tokens=3):
     supports = Counter(
         (tokens, verdict)
         for basket, verdict in baskets
-        for size in range(4)
+        for size in range(max_tokens + 1)
         for tokens in combinations(sorted(basket), size)
     )
 
@@ -66,6 +68,34 @@ def test_urls_that_share_forty_tokens_are_mined_exactly(spark, as_if_large):
     assert_rows(mined.drop("anchor"), expected)
 
 
+@pytest.mark.parametrize("max_tokens, most_itemsets", [(1, 3000), (2, 30_000), (3, 300_000)])
+def test_long_urls_make_far_fewer_itemsets_than_they_have_subsets(spark, monkeypatch, max_tokens, most_itemsets):
+    grown, listed, urls = itemsets._grown, [], {}
+    monkeypatch.setattr(itemsets, "_grown", lambda *arguments: listed.append(grown(*arguments)) or listed[0])
+    for site, number in product("abcdefghij", range(5)):
+        names = [site + letter for letter in "abcdefghijklmnop"]
+        urls[f"a://{'.'.join(names)}/{number}"] = ({f"host:{name}" for name in names}, "block" if site < "d" else "allow")
+    rows = [(url, verdict) for url, (_, verdict) in urls.items()]
+    mined = mine_url_rules(table(spark, rows, LABELLED), max_tokens=max_tokens)
+    assert_rows(mined.drop("anchor"), list(brute_force_rules(urls.values(), 2, max_tokens)))
+    assert listed[0].count() < most_itemsets < 10 * 2**17 / 4
+
+
+def test_combinations_of_long_and_short_baskets_equal_brute_force(spark):
+    chance, names = random.Random(2), ["token", "label", "with blank", *map(str, range(22))]
+    rows = [(chance.sample(names, chance.choice([0, 1, 2, 6, 20])), chance.choice("ab")) for _ in range(60)]
+    counts = Counter(
+        (tokens, counted)
+        for basket, label in rows
+        for size in (1, 2, 3)
+        for tokens in combinations(sorted(basket), size)
+        for counted in (label, None)
+    )
+    assert itemsets.groups_for(8, 3) == 3 < itemsets.groups_for(20, 3)
+    found = itemsets.frequent_combinations(table(spark, rows, "basket array<string>, label string"), 4, 3)
+    assert_rows(found, [(list(tokens), label, n) for (tokens, label), n in counts.items() if n >= 4])
+
+
 def test_a_very_long_labelled_url_counts_like_any_other(spark):
     path = "/".join("".join(letters) for letters in product("abcdefghij", repeat=4))
     rows = [(f"a://bad/{path}", "block"), ("a://bad/", "block"), ("a://good/", "allow")]
@@ -112,3 +142,20 @@ def test_without_labels_the_default_decides(spark):
     nothing = mine_url_rules(table(spark, [], LABELLED))
     assert filter_urls(table(spark, [("a://b",)], "url string"), nothing, default="block").first().verdict == "block"
     assert filter_urls(table(spark, [], "url string"), nothing).collect() == []
+
+
+def test_pages_are_labelled_by_what_a_reader_sees(spark):
+    expected = [
+        ('<html lang="en-GB"><script>casino("</p>")</script><!-- > poker --><a href="/xxx">Casinos</a>', "allow", None),
+        ("<HTML dir=ltr LANG=de><p>Hallo", "block", "language"),
+        (f"<html lang='fr'>{'<p>mot</p>' * 50_000}<b>Casino</b>!", "block", "spam"),
+        ('<html><meta content="noai" name="robots">jackpot', "block", "opted_out"),
+        ("no markup, no robots and noindex", "allow", None),
+        ("<script " * 30_000, "allow", None),
+        *[(blank, None, None) for blank in (None, "", " \n", "")],
+    ]
+    pages = with_clashing_columns(table(spark, [row[:1] for row in expected], "html string"))
+    labelled = label_pages(pages.selectExpr("*", "1 as page", "2 as verdict"))
+    assert_rows(labelled.select("html", "verdict", "reason"), expected)
+    assert_clashing_columns_kept(labelled)
+    assert label_pages(pages.limit(0), spam_words=()).collect() == []
