@@ -12,6 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starsift.llm.bpe import encode
 from starsift.llm.decontamination import drop_contaminated
@@ -53,16 +54,24 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. `n_chars`, if there, becomes the new length."""
+    """Replace personal data and secrets by marks such as `[EMAIL]`.
+
+    A column `n_chars` of whole numbers becomes the new length, unless the text is null or the length does not
+    fit its type. Any other column of that name is left alone.
+    """
     _limit_buffers(spark)
     masked = redact_pii(docs, corpus_tagger(docs))
-    if "n_chars" not in docs.columns:
+    counter = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(counter, IntegralType):
         return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").try_cast(counter), "n_chars"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by its `ids` and their number, `n_tokens`. `starsift.llm.bpe.decode` reads them back."""
+    """Replace the text by its `ids` and their number, `n_tokens`. `starsift.llm.bpe.decode` reads them back.
+
+    Input columns of those two names are replaced. A null text has no tokens.
+    """
     _limit_buffers(spark)
     return encode(docs, word_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -76,7 +76,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None, text: str = "text") -> DataFrame:
-    """Replace the text by the `ids` of `encode` and their `decoded` text, in one Python worker instead of two."""
+    """Replace the text by the `ids` of `encode` and their `decoded` text, in one Python worker instead of two.
+
+    Whole texts are encoded, and a null or empty one gives no ids and the empty text. All rows and other columns
+    stay, repeated rows too, but input columns of those two names are replaced. An empty table stays empty.
+    """
     encoder, decoder = _encoder(docs, vocabulary, lexicon, text), _decoder(vocabulary)
     return _replace_column(
         docs, text, lambda texts: [ids := encoder(texts), decoder(ids)], "ids array<int>, decoded string"

@@ -66,7 +66,9 @@ def minimax_shards(
 def write_shards(docs: DataFrame, path: str, shards: int, id: str = "doc_id", text: str = "text") -> None:
     """Write documents to the new folder `path`, as Parquet subfolders `shard=<n>` of near equal text size.
 
-    Equal texts share a shard, and the order of their digests shuffles the corpus.
+    Equal texts share a shard, and the order of their digests shuffles the corpus. A null text goes with the empty
+    ones. All rows and columns are written, repeated rows too, but `shard` and `slot` replace columns of those names.
+    A shard without rows has no subfolder, so an empty table leaves the folder without data files.
     """
     placed = minimax_shards(docs, shards, text_digest(text), text_size(text), id)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starsift.llm.arrays import Ragged, offsets_of
-from starsift.llm.bpe import compile_lexicon, decode, encode
+from starsift.llm.bpe import compile_lexicon, decode, encode, round_trip
 from starsift.llm.lexicon import Lexicon
 from starsift.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
@@ -67,3 +67,13 @@ def test_odd_rows_keep_their_columns(spark):
     lists = spark.createDataFrame([(None,), ([],), ([0, None, -1, 10**6, 1],)], "ids array<int>")
     assert [row.decoded for row in decode(lists, vocabulary).collect()] == ["", "", '! "']
     assert encode(documents(spark, []), vocabulary).collect() == []
+
+
+def test_a_round_trip_of_odd_rows_and_of_an_empty_table(spark):
+    vocabulary = Vocabulary.load(vocabulary_path())
+    rows = [(None, "a b"), (None, "a b"), (1, None), (2, "")]
+    docs = with_clashing_columns(table(spark, rows)).selectExpr("*", "'old' as ids", "'old' as decoded")
+    both = round_trip(docs, vocabulary)
+    assert sorted((len(row.ids), row.decoded) for row in both.collect()) == [(0, "")] * 2 + [(2, "a</w> b</w>")] * 2
+    assert_clashing_columns_kept(both)
+    assert round_trip(documents(spark, []), vocabulary).collect() == []

@@ -1,9 +1,42 @@
+from itertools import count
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.fingerprints import fingerprint, likeness, with_fingerprints
+from starsift.llm.words import text_shingles
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
+from tests.llm.test_jaccard import shingle_set
+from tests.support import assert_rows
+
+
+def split_mix(number):
+    number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+    return number ^ number >> 31
+
+
+def plain_fingerprint(text, bins, bits):
+    """Bins, densification and packing, one shingle and one bit at a time."""
+    shingles = pa.array([b" ".join(words).decode() for words in shingle_set(text)] or [""])
+    by_bin = {}
+    for hashed in text_shingles(shingles, 5).values.tolist():
+        by_bin.setdefault((hashed >> 32) * bins >> 32, []).append(hashed)
+    packed = 0
+    for own in range(bins if by_bin else 0):
+        probes = (split_mix(attempt * bins + own) % bins if attempt else own for attempt in count())
+        least = min(by_bin[next(probe for probe in probes if probe in by_bin)])
+        packed = packed << bits | split_mix((least + split_mix(own)) % 2**64) % 2**bits
+    return f"{packed:0{bins * bits // 4}x}"
+
+
+@pytest.mark.parametrize("bins, bits", [(256, 4), (96, 1), (12, 8)])
+def test_fingerprints_equal_a_plain_version(spark, bins, bits):
+    texts = [*ODD_TEXTS, *(" ".join(prose(words, words)) for words in (4, 5, 6, 30, 300, 5000))]
+    found = with_fingerprints(documents(spark, texts), bins=bins, bits=bits).select("doc_id", "fingerprint")
+    assert_rows(found, [(number, plain_fingerprint(text, bins, bits)) for number, text in enumerate(texts)])
 
 
 @pytest.mark.parametrize("bits", [1, 4])

@@ -9,6 +9,7 @@ from starsift.llm.queries import word_vocabulary
 from starsift.workspace import materialize_as_table
 from tests.llm.corpora import assert_clashing_columns_kept, edited, prose, table, with_clashing_columns
 from tests.llm.test_toxicity import labelled_text
+from tests.support import assert_rows
 
 
 def write_warehouse(spark, folder, docs, labels, items):
@@ -54,3 +55,13 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
 def test_an_empty_warehouse_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_warehouse(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_foreign_columns_under_the_names_of_the_counts(spark):
+    rows = [(1, None, "many", "few"), (2, "to made.up@example.org", "many", "few"), (3, "x" * 300, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, n_chars string, n_tokens string")
+    masked = materialize_as_table(corpus_pipeline.mask_personal_data(spark, docs, ""))
+    encoded = corpus_pipeline.encode_tokens(spark, masked.where("doc_id < 3"), "")
+    assert_rows(encoded.select("doc_id", "n_chars", "n_tokens"), [(1, "many", 0), (2, "many", 4)])
+    narrow = corpus_pipeline.mask_personal_data(spark, docs.withColumn("n_chars", F.lit(-1).cast("byte")), "")
+    assert_rows(narrow.select("doc_id", "n_chars"), [(1, -1), (2, len("to [EMAIL]")), (3, -1)])

@@ -65,3 +65,10 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     write_shards(documents(spark, ODD_TEXTS * 2), str(tmp_path / "shards"), 3)
     stored = spark.read.parquet(str(tmp_path / "shards")).orderBy("doc_id").collect()
     assert [row.text for row in stored] == ODD_TEXTS * 2 and {row.shard for row in stored} == {0, 1, 2}
+
+
+def test_written_shards_keep_other_columns_and_an_empty_table_writes_no_data(spark, tmp_path):
+    write_shards(with_clashing_columns(documents(spark, ODD_TEXTS)), str(tmp_path / "odd"), 2)
+    assert_clashing_columns_kept(spark.read.parquet(str(tmp_path / "odd")))
+    write_shards(documents(spark, []), str(tmp_path / "empty"), 2)
+    assert not list((tmp_path / "empty").rglob("*.parquet"))
