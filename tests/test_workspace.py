@@ -11,7 +11,9 @@ from starsift.workspace import (
     scratch_folder,
     shared_folder,
     size_of,
+    temporary_table,
 )
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("keep", [materialize, materialize_as_table])
@@ -41,3 +43,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10485760b", 10 << 20), ("10MB", 10 << 20), ("2g", 2 << 30)])
 def test_byte_settings(text, size):
     assert byte_setting(SimpleNamespace(conf={"name": text}), "name") == size
+
+
+def test_a_filter_reads_only_its_part_of_a_partitioned_table(spark):
+    with temporary_table(spark.range(9).selectExpr("id % 3 as part", "id"), partition_by=["part"]) as table:
+        one = table.where("part = 1")
+        assert sorted(row.id for row in one.collect()) == [1, 4, 7]
+        assert "PartitionFilters: [isnotnull(part" in plan_of(one)
