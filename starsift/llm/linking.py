@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.operators.components import connected_components
-from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join, tasks_for, tiled_join
+from starsift.operators.joins import GROUP_SIZE, fanout_join, group_size, lookup_join, tasks_for
 from starsift.workspace import materialize, materialize_as_table, materialize_with, renamed, size_of
 
 # A block holds about this many small nodes, or this many shingles.
@@ -39,24 +39,25 @@ def linked_components(nodes: DataFrame, compare: Comparison) -> DataFrame:
 
     First each block is compared with itself and with the centre of its list. That gathers a group of near
     copies into one *star* at linear cost. A link inside a star connects nothing new, so the members of a list's
-    largest star then meet only the nodes outside it.
+    largest star then meet only the nodes outside it. For that the blocks are formed anew, with the outsiders in
+    blocks of their own: a few of them among the members would bring every member to every block.
     """
-    postings, homes = _blocks(nodes)
+    postings = _postings(nodes)
+    homes = _in_blocks(postings, F.col("centre"))
 
     def gather(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending"), ("node", "descending")])
         everyone = np.ones(len(tile), bool)
         root = _connected(tile, everyone, everyone, np.arange(len(tile)), compare)
-        stars = pa.table({"node": tile["node"], "block": tile["block"], "star": tile["node"].take(root)})
-        return stars.filter(tile["at_home"])
+        return pa.table({"node": tile["node"], "star": tile["node"].take(root)}).filter(tile["at_home"])
 
-    guests = homes.selectExpr("centre as node", "block", "0L as n").distinct().join(homes, ["node", "block"], "anti")
+    guests = homes.selectExpr("camp as node", "block", "0L as n").distinct().join(homes, ["node", "block"], "anti")
     gathering = homes.selectExpr("node", "block", "n", "true as at_home").union(guests.selectExpr("*", "false"))
     tiles = _tiles(nodes, gathering.withColumn("other", F.col("block")))
-    stars = materialize_as_table(tiles.applyInArrow(gather, "node long, block long, star long"))
+    stars = materialize_as_table(tiles.applyInArrow(gather, "node long, star long"))
     nested = stars.where("node != star").selectExpr("node as star", "star as outer")
     stars = lookup_join(stars, nested.join(stars.select("star").distinct(), "star", "left_semi"), ["star"], "left")
-    stars = materialize_as_table(stars.selectExpr("node", "block", "coalesce(outer, star) as star"))
+    stars = materialize_as_table(stars.selectExpr("node", "coalesce(outer, star) as star"))
 
     def bridge(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending")])
@@ -65,13 +66,13 @@ def linked_components(nodes: DataFrame, compare: Comparison) -> DataFrame:
         joined = firsts[root[firsts] != firsts]
         return pa.table({"a": tile["star"].take(joined), "b": tile["star"].take(root[joined])})
 
-    placed = materialize_as_table(postings.join(stars, "node"))
+    placed = materialize_as_table(postings.drop("centre").join(stars, "node"))
+    largest = F.max(F.struct("count", "star"))["star"].alias("largest")
     per_star = placed.groupBy("key", "star").count()
-    lists = per_star.groupBy("key").agg(
-        F.max_by("star", "count").alias("largest"), F.count("*").alias("stars"), F.sum("count").alias(GROUP_SIZE)
-    )
-    contested = lookup_join(placed, lists.where("stars > 1"), ["key"])
-    visits = _visits(contested, F.expr(f"marks + if(star = largest, {_IN_LARGEST_STAR}, 0)"), "star")
+    lists = per_star.groupBy("key").agg(largest, F.count("*").alias("stars"), F.sum("count").alias(GROUP_SIZE))
+    marks = F.expr(f"marks + if(star = largest, {_IN_LARGEST_STAR}, 0)")
+    contested = materialize_as_table(lookup_join(placed, lists.where("stars > 1"), ["key"]).withColumn("marks", marks))
+    visits = _visits(contested, _in_blocks(contested, F.expr("xxhash64(largest, star = largest)"), "star"))
     bridges = materialize_as_table(_tiles(nodes, visits).applyInArrow(bridge, "a long, b long"))
     if not size_of(bridges).rows:
         return stars.selectExpr("node", "star as component")
@@ -81,7 +82,7 @@ def linked_components(nodes: DataFrame, compare: Comparison) -> DataFrame:
 
 def linked_pairs(nodes: DataFrame, compare: Comparison) -> DataFrame:
     """Every link once: its nodes a and b, and their overlap."""
-    postings, homes = _blocks(nodes)
+    postings = _postings(nodes)
 
     def list_links(tile: pa.Table) -> pa.Table:
         left, right = map(np.flatnonzero, _sides(tile))
@@ -89,15 +90,12 @@ def linked_pairs(nodes: DataFrame, compare: Comparison) -> DataFrame:
         a, b = (np.triu(shared, 1) if len(left) == len(tile) else shared).nonzero()
         return pa.table({"a": tile["node"].take(left[a]), "b": tile["node"].take(right[b]), "overlap": shared[a, b]})
 
-    visits = _visits(postings.join(homes.select("node", "block"), "node"), F.col("marks"))
+    visits = _visits(postings, _in_blocks(postings, F.col("centre")))
     return _tiles(nodes, visits).applyInArrow(list_links, "a long, b long, overlap long")
 
 
-def _blocks(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The postings (key, node, n, marks) of the lists that can link anyone, and their nodes' n, centre and block.
-
-    A list's centre is its most central node. Nodes whose longest lists have the same centre share their blocks.
-    """
+def _postings(nodes: DataFrame) -> DataFrame:
+    """The lists that can link anyone: key, node, n, marks, and the list's length and most central node, its centre."""
     # A trace of the node's name breaks ties, so that the lists of one group agree on their centre.
     rank = F.col("centrality") + F.col("node") / 2.0**100
     postings = nodes.select("node", "n", "n_close", rank.alias("rank"), F.posexplode("keys").alias("place", "key"))
@@ -106,23 +104,35 @@ def _blocks(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by("node", "rank").alias("centre"), F.min("marks").alias("common"), F.count("*").alias("length")
     )
     useful = lists.where("length > 1 and common = 0").withColumn(GROUP_SIZE, F.col("length")).drop("common")
-    postings = materialize_as_table(lookup_join(postings.drop("rank"), useful, ["key"]))
+    return materialize_as_table(lookup_join(postings.drop("rank"), useful, ["key"]))
+
 
-    homes = materialize(postings.groupBy("node", "n").agg(F.max_by("centre", "length").alias("centre")))
+def _in_blocks(postings: DataFrame, camp: Column, *carried: str) -> DataFrame:
+    """node, n, camp and block. A node takes the `camp` of its longest list, and each camp is cut into blocks."""
+    homes = materialize(postings.groupBy("node", "n", *carried).agg(F.max_by(camp, "length").alias("camp")))
     needed = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES))
-    homes = lookup_join(homes, homes.groupBy("centre").agg(needed.alias("blocks"), group_size()), ["centre"])
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "blocks"))
-    return postings.drop("centre", "length"), materialize(homes.select("node", "n", "centre", block.alias("block")))
-
-
-def _visits(postings: DataFrame, marks: Column, *carried: str) -> DataFrame:
-    """For each node, every `other` block that holds a posting which one of its own must meet."""
-    postings = materialize_as_table(postings.withColumn("marks", marks))
-    partners = F.expr(f"explode(filter(sequence(0, {_FAR + _IN_LARGEST_STAR}), theirs -> theirs & marks = 0))")
-    hosts = postings.select("key", "block", partners.alias("marks"))
-    hosts = hosts.select(F.xxhash64("key", "marks").alias("meeting"), F.col("block").alias("other")).distinct()
-    visitors = postings.select(F.xxhash64("key", "marks").alias("meeting"), "node", "n", "block", *carried)
-    return tiled_join(visitors, hosts, "meeting").drop("meeting").distinct()
+    placed = lookup_join(homes, homes.groupBy("camp").agg(needed.alias("blocks"), group_size()), ["camp"])
+    block = F.xxhash64("camp", F.pmod(F.xxhash64("node"), "blocks"))
+    return materialize(placed.select(*homes.columns, block.alias("block")))
+
+
+def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each node of `homes`, every `other` block that holds a posting which one of its own must meet.
+
+    The lists of one group lead to the same blocks. So a node first collects its different *routes*, each a set
+    of blocks, and only those are spelt out. Sets that clash in their digest are united, which loses no visit.
+    """
+    meeting = F.xxhash64("key", "marks").alias("meeting")
+    held = postings.join(homes.selectExpr("node", "block as other"), "node").groupBy("key", "length", "other")
+    every_mark = f"sequence(0, {_FAR + _IN_LARGEST_STAR})"
+    partners = F.expr(f"explode(filter({every_mark}, theirs -> exists(kinds, own -> own & theirs = 0)))")
+    hosts = held.agg(F.collect_set("marks").alias("kinds")).withColumn("marks", partners)
+    hosts = materialize(hosts.select(meeting, "length", "other"))
+    route = F.bit_xor(F.xxhash64("other")).alias("route")
+    routes = materialize(hosts.groupBy("meeting").agg(route, F.max("length").alias(GROUP_SIZE)))
+    stops = lookup_join(hosts, routes, ["meeting"]).select("route", "other").distinct()
+    travellers = lookup_join(postings.select(meeting, "node"), routes, ["meeting"]).select("node", "route").distinct()
+    return fanout_join(travellers, stops, "route").drop("route").repartition("node").distinct().join(homes, "node")
 
 
 def _tiles(nodes: DataFrame, visits: DataFrame) -> GroupedData:

@@ -79,6 +79,15 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch,
     assert max(sum(tile_work.rows), tile_work.pairs.value) < 2 * len(texts)
 
 
+def test_a_few_outsiders_do_not_bring_a_large_group_to_all_its_blocks(spark, monkeypatch, tile_work):
+    monkeypatch.setattr(linking, "BLOCK_NODES", 50)
+    texts = [" ".join(edited(prose(1, 200), seed, 1 if seed % 30 else 5)) for seed in range(900)]
+    expected = brute_force_components(texts)
+    assert 10 < len({row[2] for row in expected}) <= 31
+    assert_rows(jaccard_components(documents(spark, texts)), expected)
+    assert sum(tile_work.rows) < 3 * len(texts)
+
+
 def test_pages_that_are_mostly_one_template_never_meet(spark, tile_work):
     pages = [prose(1, 174) + [f"own{page}x{place}" for place in range(30)] for page in range(500)]
     assert jaccard_links(documents(spark, pages)).links.isEmpty() and tile_work.rows == [0]
@@ -87,7 +96,7 @@ def test_pages_that_are_mostly_one_template_never_meet(spark, tile_work):
 def test_near_misses_are_compared_without_a_row_per_pair(spark, tile_work):
     pages = [" ".join(edited(prose(1, 400), page, 7 if page % 40 else 3)) for page in range(400)]
     expected = brute_force_components(pages)
-    assert 300 < len({row[2] for row in expected}) < 395
+    assert len({row[2] for row in expected}) == 178
     assert_rows(jaccard_components(documents(spark, pages)), expected)
     assert sum(tile_work.rows) <= 8 * len(pages)
 
