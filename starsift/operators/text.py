@@ -1,12 +1,10 @@
 """Counting the words, letters and tokens of a corpus. Texts are never shuffled, only their counts."""
 
 from collections.abc import Mapping, Sequence
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import once
 from starsift.functions.text import has_token, tokens, words
 from starsift.operators.joins import lookup_join, with_totals
 from starsift.operators.ranking import top_k
@@ -14,6 +12,9 @@ from starsift.workspace import materialize
 
 VOCABULARY_SIZE = 1000
 
+# The letters by their frequency in English.
+_LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
+
 
 def word_count(df: DataFrame, text: str = "text") -> DataFrame:
     """Count the lower-cased words between white space: word, n. `df` may be a stream."""
@@ -25,12 +26,17 @@ def letter_stats(df: DataFrame, text: str = "text") -> DataFrame:
 
     Always 26 rows of letter, count_sum, count_sq_sum, n, mean and stddev, the last two to 3 decimals.
     """
-    only_letters = once(F.regexp_replace(F.lower(text), "[^a-z]+", ""))
-    texts = df.where(F.col(text).isNotNull()).select(only_letters.alias("letters"))
-    occurrences = "bigint(octet_length(letters) - octet_length(replace(letters, '{0}'))) as {0}"
-    counts = texts.selectExpr(*map(occurrences.format, ascii_lowercase))
-    rows = (f"'{one}', coalesce(sum({one}), 0), coalesce(sum({one} * {one}), 0), count(*)" for one in ascii_lowercase)
-    sums = counts.selectExpr(f"stack(26, {', '.join(rows)}) as (letter, count_sum, count_sq_sum, n)")
+    # A null text counts for nothing, but gives each letter its row even if there is no other.
+    texts = df.select(F.lower(text).alias("text")).union(df.sparkSession.sql("select string(null)"))
+    sums = (
+        texts.select(F.inline(_letter_counts()))
+        .groupBy("letter")
+        .agg(
+            F.expr("coalesce(sum(times), 0) as count_sum"),
+            F.expr("coalesce(sum(times * times), 0) as count_sq_sum"),
+            F.expr("count(times) as n"),
+        )
+    )
     n, total, squares = (F.col(name).cast("decimal(38, 0)") for name in ("n", "count_sum", "count_sq_sum"))
     return sums.withColumns(
         {
@@ -40,6 +46,19 @@ def letter_stats(df: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _letter_counts() -> Column:
+    """Each letter and its `times` in the column `text`, which are the bytes that removing the letter saves.
+
+    Each removal works on what the commoner letters left, so all 26 together read a text only about six times.
+    """
+    letters = f"split('{_LETTERS}', '')"
+    start = "(replace(text, ' ') as rest, cast(array() as array<int>) as sizes)"
+    remove = "(replace(done.rest, letter) as rest, array_append(done.sizes, octet_length(done.rest)) as sizes)"
+    saved = "bigint(done.sizes[place] - coalesce(get(done.sizes, place + 1), octet_length(done.rest)))"
+    counts = f"transform({letters}, (letter, place) -> named_struct('letter', letter, 'times', {saved}))"
+    return F.expr(f"aggregate({letters}, {start}, (done, letter) -> {remove}, done -> {counts})")
+
+
 def tokenize(df: DataFrame, text: str) -> DataFrame:
     """Replace the text by its `tokens`, and drop the rows that have none."""
     return df.where(has_token(text)).withColumn("tokens", tokens(text)).drop(text)

@@ -1,3 +1,5 @@
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ def test_letter_stats_count_texts_without_the_letter(documents):
     assert "Arrow" not in plan_of(stats) and "Python" not in plan_of(stats)
 
 
+def test_letter_stats_equal_plain_counts_in_any_script(spark):
+    texts = [string.printable * 3, "İstanbul \u212aelvin ÉCOLE e\u0301 straße", "日本語 😀", "zq" * 50_000, "", None]
+    counts = {letter: [text.lower().count(letter) for text in texts[:-1]] for letter in string.ascii_lowercase}
+    stats = letter_stats(small_table(spark, [(text, text) for text in texts], "letter string, text string"), "letter")
+    expected = [(letter, sum(own), sum(times**2 for times in own), len(own)) for letter, own in counts.items()]
+    assert_rows(stats.drop("mean", "stddev"), expected)
+
+
 def test_vocabulary_breaks_ties_by_word(documents):
     docs = tokenize(documents, "text")
     assert_rows(term_counts(docs), [("red", 3, 2), ("fish", 2, 1), (",", 1, 1), ("blue", 1, 1)])
