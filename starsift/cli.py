@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from starsift.functions.hashing import DEFAULT_SEED, exact_fraction
 from starsift.jobs import analyses, ingest, refresh
+from starsift.models.selection import PENALTIES, VOCABULARY_SIZES
 from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS
 from starsift.operators.similarity import NEIGHBORS
 from starsift.operators.text import VOCABULARY_SIZE
@@ -43,12 +45,37 @@ def _recommend(args: argparse.Namespace) -> None:
     _report(analyses.recommend_from_files(spark, args.reviews, targets, args.output, args.strict, args.format, **model))
 
 
+def _history(args: argparse.Namespace) -> None:
+    """Write every rating with its period of validity, and how its product and reviewer stood just before."""
+    _report(analyses.history_from_files(start_session(), args.reviews, args.output, args.strict))
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Write the target ratings as they would have been on a past day, from a stored history."""
+    spark = start_session()
+    targets = args.targets or read_lines(spark, args.targets_file)
+    model = args.min_raters, args.min_products, args.neighbors
+    past = analyses.recommend_as_of(spark, args.history, args.time, targets, *model)
+    _preview(write_result(past, args.output, args.format))
+
+
 def _associate(args: argparse.Namespace) -> None:
     """Write the common words that go most with high and low ratings."""
     spark = start_session()
     _report(analyses.associations_from_files(spark, args.reviews, args.output, args.strict, args.format, args.words))
 
 
+def _select_model(args: argparse.Namespace) -> None:
+    """Try vocabulary sizes and penalties of the text regression on unseen reviewers, and store the best model."""
+    spark = start_session()
+    _report(analyses.select_model_from_files(spark, args.reviews, args.output, args.strict, args.words, args.penalties))
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Write the rating that a stored text model expects of each review."""
+    _report(analyses.score_from_files(start_session(), args.reviews, args.model, args.output, args.strict, args.format))
+
+
 def _sample(args: argparse.Namespace) -> None:
     """Show the mean and deviation of all amounts paid by a share of the users."""
     spark = start_session()
@@ -124,6 +151,14 @@ def _fraction(text: str) -> float:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _epoch_seconds(text: str) -> int:
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -133,10 +168,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    to_table = argparse.ArgumentParser(add_help=False)
+    to_table.add_argument("--output", required=True, help="a new folder for the result")
+    to_files = argparse.ArgumentParser(add_help=False, parents=[to_table])
+    to_files.add_argument("--format", choices=_FORMATS, default="parquet")
+
     of_reviews = argparse.ArgumentParser(add_help=False)
     of_reviews.add_argument("reviews", help="a file, folder or pattern of JSON-lines files")
-    of_reviews.add_argument("--output", required=True, help="a new folder for the result")
-    of_reviews.add_argument("--format", choices=_FORMATS, default="parquet")
     of_reviews.add_argument("--strict", action="store_true", help="fail on a malformed line instead of skipping it")
 
     of_payments = argparse.ArgumentParser(add_help=False)
@@ -145,15 +183,26 @@ def _parser() -> argparse.ArgumentParser:
     of_payments.add_argument("--user-field", type=int, default=USER_FIELD, help="the user's position, from 0")
     of_payments.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    recommend = command("recommend", _recommend, of_reviews)
-    recommend.add_argument("--min-raters", type=int, default=MIN_RATERS, help="raters that a product needs")
-    recommend.add_argument("--min-products", type=int, default=MIN_ITEMS, help="such products that a reviewer needs")
-    recommend.add_argument("--neighbors", type=int, default=NEIGHBORS, help="similar products kept per target")
-    targets = recommend.add_mutually_exclusive_group(required=True)
+    recommending = argparse.ArgumentParser(add_help=False)
+    recommending.add_argument("--min-raters", type=int, default=MIN_RATERS, help="raters that a product needs")
+    recommending.add_argument("--min-products", type=int, default=MIN_ITEMS, help="such products that a reviewer needs")
+    recommending.add_argument("--neighbors", type=int, default=NEIGHBORS, help="similar products kept per target")
+    targets = recommending.add_mutually_exclusive_group(required=True)
     targets.add_argument("--targets", nargs="+", metavar="ASIN")
     targets.add_argument("--targets-file", help="text files with one product per line")
-    associate = command("associate", _associate, of_reviews)
+    command("recommend", _recommend, of_reviews, to_files, recommending)
+    command("history", _history, of_reviews, to_table)
+    replay = command("replay", _replay, to_files, recommending)
+    replay.add_argument("history", help="a table written by the history command")
+    replay.add_argument("time", type=_epoch_seconds, help="an ISO date or time, in UTC unless it names a zone")
+
+    associate = command("associate", _associate, of_reviews, to_files)
     associate.add_argument("--words", type=int, default=VOCABULARY_SIZE, help="how many common words to test")
+    select = command("select-model", _select_model, of_reviews, to_table)
+    select.add_argument("--words", nargs="+", type=int, default=VOCABULARY_SIZES, help="the vocabulary sizes to try")
+    select.add_argument("--penalties", nargs="+", type=float, default=PENALTIES, help="the ridge penalties to try")
+    score = command("score", _score, of_reviews, to_files)
+    score.add_argument("--model", required=True, help="a folder written by the select-model command")
     command("sample", _sample, of_payments).add_argument("--method", choices=("exact", "hash"), default="exact")
 
     streaming = argparse.ArgumentParser(add_help=False)

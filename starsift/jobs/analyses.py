@@ -1,4 +1,4 @@
-"""From raw files to an answer: target ratings, word associations and sampled payment statistics."""
+"""From raw files to an answer: target ratings and their past, word associations, text models and payment samples."""
 
 import logging
 from collections.abc import Sequence
@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED, fraction_list, in_hash_sample
+from starsift.models.ridge import MODEL_SCHEMA, predict_outcome
+from starsift.models.selection import FOLDS, PENALTIES, VOCABULARY_SIZES, fold_by, select_text_ridge
 from starsift.operators.associations import corpus, top_associations, word_tests
+from starsift.operators.history import in_force_before, rating_history
 from starsift.operators.prediction import recommend
 from starsift.operators.ratings import MIN_ITEMS, MIN_RATERS, latest_ratings, rating_log, supported_ratings
 from starsift.operators.relational import Keys
@@ -20,7 +23,7 @@ from starsift.operators.text import VOCABULARY_SIZE
 from starsift.operators.word_sums import most_frequent, word_sums
 from starsift.sources.deliveries import read_deliveries, read_lines
 from starsift.sources.payments import USER_FIELD, parse_payments
-from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, parse_reviews, review_names
+from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, history_names, parse_reviews, review_names
 from starsift.sources.sinks import write_result
 from starsift.workspace import materialize, materialize_with
 
@@ -58,6 +61,31 @@ def recommend_from_files(
     return Outcome(write_result(result, output, format), **counts)
 
 
+def history_from_files(spark: SparkSession, reviews: str, output: str, strict: bool = False) -> Outcome:
+    """Write the `rating_history` of review files as a Parquet table, from which `recommend_as_of` can replay any day."""
+    lines = _counted(parse_reviews(read_lines(spark, reviews), RATING_COLUMNS, strict), ~F.col("well_formed"))
+    log, counts = _materialize_counting(rating_log(lines, *RATING_COLUMNS), lines)
+    return Outcome(write_result(history_names(rating_history(log)), output), **counts)
+
+
+def recommend_as_of(
+    spark: SparkSession,
+    history: str,
+    time: int,
+    targets: Keys,
+    min_raters: int = MIN_RATERS,
+    min_items: int = MIN_ITEMS,
+    neighbors: int = NEIGHBORS,
+) -> DataFrame:
+    """What `recommend_from_files` would have given from the reviews before `time`, in seconds since 1970.
+
+    One filtered scan of a stored history replaces the search for each pair's newest rating of that day.
+    """
+    ratings = in_force_before(spark.read.parquet(history), time).select("asin", "reviewer_id", "rating")
+    matrix = supported_ratings(ratings.toDF("item", "user_id", "rating"), min_raters, min_items)
+    return review_names(recommend(matrix, targets, neighbors))
+
+
 def associations_from_files(
     spark: SparkSession,
     reviews: str,
@@ -77,6 +105,39 @@ def associations_from_files(
     return Outcome(write_result(lists, output, format), **counts)
 
 
+def select_model_from_files(
+    spark: SparkSession,
+    reviews: str,
+    output: str,
+    strict: bool = False,
+    vocabulary_sizes: Sequence[int] = VOCABULARY_SIZES,
+    penalties: Sequence[float] = PENALTIES,
+) -> Outcome:
+    """Cross-validate the text regression over folds of reviewers, and store the winner for `score_from_files`.
+
+    The result is the table of errors, with one row per vocabulary size and penalty.
+    """
+    parsed = parse_reviews(read_lines(spark, reviews), [*WORD_COLUMNS, "reviewer_id"], strict)
+    lines = _counted(parsed, ~F.col("well_formed"))
+    typed, counts = _materialize_counting(lines.drop("well_formed"), lines)
+    docs, fold = corpus(typed, *WORD_COLUMNS, keep=["reviewer_id"]), fold_by("reviewer_id")
+    errors, model = select_text_ridge(docs, "overall", "verified", fold, FOLDS, vocabulary_sizes, penalties)
+    write_result(model, output)
+    return Outcome(errors, **counts)
+
+
+def score_from_files(
+    spark: SparkSession, reviews: str, model: str, output: str, strict: bool = False, format: str = "parquet"
+) -> Outcome:
+    """Write each review's rating beside the one that a stored text model has `predicted`, and the `gap` between them."""
+    names = ["asin", "reviewer_id", "unix_review_time"]
+    lines = _counted(parse_reviews(read_lines(spark, reviews), [*names, *WORD_COLUMNS], strict), ~F.col("well_formed"))
+    typed, counts = _materialize_counting(lines.withColumn("line_no", F.monotonically_increasing_id()), lines)
+    docs, weights = corpus(typed, *WORD_COLUMNS, ["line_no", *names]), spark.read.schema(MODEL_SCHEMA).parquet(model)
+    scored = predict_outcome(docs, ["line_no", *names, "overall"], "verified", weights).drop("line_no")
+    return Outcome(write_result(scored.selectExpr("*", "overall - predicted as gap"), output, format), **counts)
+
+
 def sample_stats_from_files(
     spark: SparkSession,
     payments: str,

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import hash_bucket
 from starsift.functions.numeric import NOISE
 from starsift.models.ridge import MODEL_SCHEMA, standardized_ridge
 from starsift.operators.relational import select_keys
@@ -45,6 +46,11 @@ class _Moments(NamedTuple):
     high: np.ndarray
 
 
+def fold_by(key: str, folds: int = FOLDS) -> Column:
+    """A fold that all documents of one key share, such as those of an author. Null counts as the empty key."""
+    return hash_bucket(F.coalesce(F.col(key).cast("string"), F.lit("")), folds)
+
+
 def select_text_ridge(
     docs: DataFrame,
     outcome: str,

@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import hash_bucket
 from starsift.functions.numeric import denoised
 from starsift.models.biases import fit_biases
 from starsift.models.factors import fit_factors, fit_interest
@@ -14,7 +13,7 @@ from starsift.models.peers import peer_predictions
 from starsift.models.polarity import favorable_probability, fit_polarity
 from starsift.models.ridge import fit_text_ridge, predict_outcome
 from starsift.models.segments import spending_segments
-from starsift.models.selection import FOLDS, PENALTIES, VOCABULARY_SIZES, select_text_ridge
+from starsift.models.selection import FOLDS, PENALTIES, VOCABULARY_SIZES, fold_by, select_text_ridge
 from starsift.models.top_items import best_unrated_items
 from starsift.models.topics import topic_effects
 from starsift.operators.associations import corpus
@@ -120,8 +119,7 @@ def text_model_selection(
 
     Reads reviews. Columns: n_words, penalty, n, rmse, baseline_rmse, chosen.
     """
-    docs = archive_corpus(spark, warehouse, keep=["reviewer_id"])
-    fold = hash_bucket(F.coalesce("reviewer_id", F.lit("")), FOLDS)
+    docs, fold = archive_corpus(spark, warehouse, keep=["reviewer_id"]), fold_by("reviewer_id")
     errors, model = select_text_ridge(docs, "overall", "verified", fold, FOLDS, vocabulary_sizes, penalties)
     write_result(model, output_folder(spark, output))
     return errors

@@ -9,7 +9,7 @@ from starsift.operators.moments import mean_center
 from starsift.operators.relational import require_fields
 from starsift.operators.text_similarity import text_neighbors
 from starsift.plans.inputs import archive_log, archive_matrix, output_folder, review_features, target_products
-from starsift.sources.reviews import RATING_COLUMNS, review_names
+from starsift.sources.reviews import RATING_COLUMNS, history_names, review_names
 from starsift.sources.sinks import write_result
 from starsift.sources.tables import load_table
 
@@ -57,9 +57,7 @@ def rating_history(spark: SparkSession, warehouse: str, output: str | None = Non
     Reads reviews. Columns: asin, reviewer_id, valid_from, valid_to, rating, product_raters, product_mean,
     reviewer_products, reviewer_mean.
     """
-    standing = {"item_n": "product_raters", "item_mean": "product_mean"}
-    standing |= {"user_n": "reviewer_products", "user_mean": "reviewer_mean"}
-    periods = review_names(history.rating_history(archive_log(spark, warehouse))).withColumnsRenamed(standing)
+    periods = history_names(history.rating_history(archive_log(spark, warehouse)))
     return write_result(periods, output_folder(spark, output))
 
 

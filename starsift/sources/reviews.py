@@ -30,3 +30,9 @@ def parse_reviews(lines: DataFrame, columns: Sequence[str] = tuple(REVIEW_FIELDS
 def review_names(df: DataFrame) -> DataFrame:
     """Rename the recommender's item, user_id and time to what reviews call them."""
     return df.withColumnsRenamed({"item": "asin", "user_id": "reviewer_id", "time": "unix_review_time"})
+
+
+def history_names(history: DataFrame) -> DataFrame:
+    """`review_names` for a rating history, which also says how each item and user stood."""
+    of_items = review_names(history).withColumnsRenamed({"item_n": "product_raters", "item_mean": "product_mean"})
+    return of_items.withColumnsRenamed({"user_n": "reviewer_products", "user_mean": "reviewer_mean"})

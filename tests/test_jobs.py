@@ -1,6 +1,7 @@
 """The file jobs and the command line. The reviews, payments and broken lines here are made up."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -165,6 +166,35 @@ def test_command_line_passes_on_the_model_settings(spark, tmp_path):
     assert pq.read_table(tmp_path / "b")["word"].to_pylist() == ["good"]
 
 
+def test_a_replayed_day_equals_a_run_on_the_reviews_before_it(spark, tmp_path):
+    chance, day = random.Random(0), 86_400
+    log = [
+        (f"p{chance.randrange(8)}", f"u{chance.randrange(30)}", chance.randint(1, 5), chance.randrange(10) * day)
+        for _ in range(600)
+    ]
+    everything = deliver(tmp_path / "all", 1, [*(review_line(*review) for review in log), "{broken"])
+    earlier = deliver(tmp_path / "earlier", 1, [review_line(*review) for review in log if review[3] < 5 * day])
+    model = ["--targets", "p0", "p1", "p2", "--min-raters", "5", "--min-products", "2"]
+    main(["history", everything, "--output", f"{tmp_path}/history"])
+    main(["replay", f"{tmp_path}/history", "1970-01-06", *model, "--output", f"{tmp_path}/replayed"])
+    main(["recommend", earlier, *model, "--output", f"{tmp_path}/then"])
+    assert set(pq.read_table(tmp_path / "then")["is_predicted"].to_pylist()) == {False, True}
+    assert_rows(pq.read_table(tmp_path / "replayed"), pq.read_table(tmp_path / "then"))
+
+
+def test_a_selected_model_scores_new_review_files(spark, tmp_path, capsys):
+    opinions = [("it is great", 5), ("it is awful", 1)]
+    archive = [review_line("p", f"u{user}", rating, 1, text) for user in range(40) for text, rating in opinions]
+    settings = ["--words", "2", "4", "--penalties", "0.000001", "1"]
+    main(["select-model", deliver(tmp_path / "old", 1, [*archive, "{"]), *settings, "--output", f"{tmp_path}/model"])
+    assert "read 81 lines, skipped 1" in capsys.readouterr().out
+
+    new = deliver(tmp_path / "new", 1, [review_line("q", "v", 5, 2, text) for text, _ in [*opinions, opinions[1]]])
+    main(["score", new, "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/scores"])
+    scores = pq.read_table(tmp_path / "scores").to_pandas().round(3).itertuples(index=False)
+    assert_rows(scores, [("q", "v", 2, 5.0, 5.0, 0.0), *[("q", "v", 2, 5.0, 1.0, 4.0)] * 2])
+
+
 def test_command_line_samples_a_file(spark, tmp_path, capsys):
     main(["sample", deliver(tmp_path, 1, [*PAYMENTS, "header"]), "0.5"])
     shown = capsys.readouterr().out.replace(" ", "")
