@@ -163,7 +163,7 @@ def _scored(items: DataFrame, visits: DataFrame, known: DataFrame, min_common: i
     targets = materialize(targets.select(*tile, *vector, F.lit(True).alias("is_target")))
     hosts = items.join(crowds, block).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
     entries = targets.union(hosts.select(*tile, *vector, F.lit(False)))
-    skipped = known.join(targets.selectExpr("item as target", *tile), ["target", *block])
+    skipped = materialize(known.join(targets.selectExpr("item as target", *tile), ["target", *block]))
 
     def score_tile(entries: pa.Table, skipped: pa.Table) -> pa.Table:
         members = pc.unique(entries["item"]).sort()
@@ -173,7 +173,9 @@ def _scored(items: DataFrame, visits: DataFrame, known: DataFrame, min_common: i
         return pa.table([members.take(target), members.take(neighbor), sim, n_common], Scores._fields)
 
     tasks = tasks_for(items.sparkSession, size_of(visits).rows * TILE_ITEMS)
-    entries, skipped = (df.repartition(tasks, *tile).groupBy(*tile) for df in (entries, materialize(skipped)))
+    # Both sides stem from `targets`, and only fresh aliases let Spark tell their columns apart.
+    sides = (df.selectExpr(*(f"{name} as {name}" for name in df.columns)) for df in (entries, skipped))
+    entries, skipped = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
     return entries.cogroup(skipped).applyInArrow(score_tile, _pair_schema(items))
 
 
