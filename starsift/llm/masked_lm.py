@@ -13,7 +13,8 @@ Tokens are the runs of letters and digits and the runs of other marks, with A-Z
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import product
+from contextlib import contextmanager
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ CLASSES_PER_OCTAVE = 2
 UNSEEN_COUNT = 0.5
 
 _RARE = -1
+_CHUNKS_PER_COUNT = 8
 # Changes of the weights are whole multiples of this, so they add up alike in any order.
 _RESOLUTION = 2.0**-20
 
@@ -56,6 +58,14 @@ class MaskedModel(NamedTuple):
     network: Network
 
 
+class _Shards(NamedTuple):
+    """Distinct texts, dealt to `count` shards."""
+
+    texts: DataFrame  # the columns of `_distinct_texts`, and shard
+    rare: DataFrame  # shard, token and rank
+    count: int
+
+
 def fit_masked_model(
     docs: DataFrame, radius: int = 2, epochs: int = 1, max_tokens: int = 1 << 18, seed: int = 0, text: str = "text"
 ) -> MaskedModel:
@@ -68,30 +78,10 @@ def fit_masked_model(
     Null and empty texts add nothing, repeated rows count as often as they come, and other columns are ignored.
     An empty table gives a model to which every token is unseen.
     """
-    if radius < 1:
-        raise ValueError("radius must be at least 1")
     texts = docs.select(F.col(text).alias("text"))
     tokens = _rank_tokens(texts, max_tokens)
-    model, total = MaskedModel(tokens, Network.untrained(tokens.occurrences, radius, seed)), tokens.occurrences.sum()
-    if not (total and epochs):
-        return model
-
-    # The copies of a text go round the shards, so that a large group of them overloads none.
-    shards = _shards_for(total)
-    turns = _distinct_texts(texts, tokens).selectExpr("*", f"explode(sequence(0, least(copies, {shards}) - 1)) as turn")
-    share = {
-        "shard": F.expr(f"(pmod(xxhash64(digest), {shards}) + turn) % {shards}"),
-        "copies": F.expr(f"(copies - turn + {shards - 1}) div {shards}"),
-    }
-    dealt = turns.withColumns(share).withColumn("rounds_left", F.expr(f"length(bin({shards} div (shard + 1))) - 1"))
-    with (
-        temporary_table(dealt, partition_by=["rounds_left"]) as dealt,
-        temporary_table(_rare_ranks(dealt, tokens, "rounds_left"), partition_by=["rounds_left"]) as rare,
-    ):
-        for done, (_, left) in enumerate(product(range(epochs), reversed(range(shards.bit_length())))):
-            now = (table.where(F.col("rounds_left") == left) for table in (dealt, rare))
-            model = _after_round(model, *now, (shards >> left) - (shards >> left + 1), total / shards, (seed, done))
-    return model
+    with _training_shards(texts, tokens) as shards:
+        return _fitted(shards, tokens, radius, epochs, seed)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
@@ -101,31 +91,28 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     saw is as likely as `UNSEEN_COUNT` occurrences, in any context. All rows stay, repeated ones too, and input
     columns of those three names are replaced. An empty table stays empty.
     """
-    network, starts = model.network, model.tokens.starts
-    unseen = UNSEEN_COUNT / (model.tokens.occurrences.sum() + 1)
+    with temporary_table(_distinct_texts(docs.select(F.col(text).alias("text")), model.tokens)) as texts:
+        count = _shards_for(texts.agg(F.sum("n_tokens")).first()[0] or 0)
+        dealt = texts.withColumn("shard", F.expr(f"pmod(xxhash64(digest), {count})"))
+        return _with_scores(docs, text, _Shards(dealt, _rare_ranks(dealt, model.tokens), count), model)
 
-    def score(texts: pa.Table, ranks: Ragged) -> pa.Table:
-        known, log_p = np.flatnonzero(ranks.values < starts[-1]), np.full(len(ranks.values), math.log(unseen))
-        windows = neighbours(ranks, network.radius).take(known, axis=0)
-        log_p[known] = log_probabilities(network, starts, windows, ranks.values[known]) + math.log1p(-unseen)
-        scores = {"pseudo_log_likelihood": ranks.holding(log_p).sums(), GROUP_SIZE: texts["copies"]}
-        return pa.table({"digest": texts["digest"], "n_tokens": texts["n_tokens"], **scores})
 
-    with temporary_table(_distinct_texts(docs.select(F.col(text).alias("text")), model.tokens)) as texts:
-        shards = _shards_for(texts.agg(F.sum("n_tokens")).first()[0] or 0)
-        dealt = texts.withColumn("shard", F.expr(f"pmod(xxhash64(digest), {shards})"))
-        schema = f"digest binary, n_tokens long, pseudo_log_likelihood double, {GROUP_SIZE} long"
-        scores = materialize_as_table(_per_shard(dealt, _rare_ranks(dealt, model.tokens), starts, shards, score, schema))
-    scored = lookup_join(pack(docs, digest=text_digest(text)), scores, ["digest"])
-    scored = scored.withColumn("pseudo_perplexity", F.exp(F.try_divide(-F.col("pseudo_log_likelihood"), "n_tokens")))
-    return unpack(scored, ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"])
+def score_corpus(
+    docs: DataFrame, radius: int = 2, epochs: int = 1, max_tokens: int = 1 << 18, seed: int = 0, text: str = "text"
+) -> DataFrame:
+    """`score_documents` under the `fit_masked_model` of the same documents, which are prepared once for both."""
+    texts = docs.select(F.col(text).alias("text"))
+    tokens = _rank_tokens(texts, max_tokens)
+    with _training_shards(texts, tokens) as shards:
+        each_once = shards._replace(texts=shards.texts.where("turn = 0"))
+        return _with_scores(docs, text, each_once, _fitted(shards, tokens, radius, epochs, seed))
 
 
 def _rank_tokens(texts: DataFrame, max_tokens: int) -> Tokens:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in chunks:
-            hashes = split_words(chunk["text"], WITH_PUNCTUATION).hashes()
-            yield np.unique(hashes.values.view(np.int64), return_counts=True)
+        hashes = (split_words(chunk["text"], WITH_PUNCTUATION).hashes().values for chunk in chunks)
+        while some := list(islice(hashes, _CHUNKS_PER_COUNT)):
+            yield np.unique(np.concatenate(some).view(np.int64), return_counts=True)
 
     counted = map_chunks(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     with temporary_table(counted) as counts:
@@ -163,37 +150,44 @@ def _rare_ranks(dealt: DataFrame, tokens: Tokens, *carried: str) -> DataFrame:
     return dealt.select("shard", F.explode("rare").alias("token"), *carried).distinct().join(tokens.rare, "token")
 
 
-def _per_shard(
-    dealt: DataFrame,
-    rare: DataFrame,
-    starts: np.ndarray,
-    shards: int,
-    kernel: Callable[[pa.Table, Ragged], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Give a kernel each shard's texts, in a fixed order, and their ranks. Unseen tokens rank after all others."""
+@contextmanager
+def _training_shards(texts: DataFrame, tokens: Tokens) -> Iterator[_Shards]:
+    """Stored shards, from which each round reads only its own, by `rounds_left`.
 
-    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        texts, lookup = texts.sort_by("digest"), KeyMap.of(known["token"].to_numpy(), known["rank"].to_numpy())
-        ranks = np.frombuffer(b"".join(texts["ranks"].to_pylist()), np.int32).astype(np.int64)
-        ranks[ranks == _RARE] = lookup.get(Ragged.of(texts["rare"]).values.view(np.uint64), starts[-1])
-        return kernel(texts, Ragged(ranks, offsets_of(texts["n_tokens"].to_numpy())))
+    The copies of a text go round the shards, so that a large group overloads none: each `turn` has a `share` of them.
+    """
+    count = _shards_for(tokens.occurrences.sum())
+    turns = _distinct_texts(texts, tokens).selectExpr("*", f"explode(sequence(0, least(copies, {count}) - 1)) as turn")
+    dealt = turns.selectExpr(
+        "*",
+        f"(copies - turn + {count - 1}) div {count} as share",
+        f"(pmod(xxhash64(digest), {count}) + turn) % {count} as shard",
+    ).withColumn("rounds_left", F.expr(f"length(bin({count} div (shard + 1))) - 1"))
+    with (
+        temporary_table(dealt, partition_by=["rounds_left"]) as dealt,
+        temporary_table(_rare_ranks(dealt, tokens, "rounds_left"), partition_by=["rounds_left"]) as rare,
+    ):
+        yield _Shards(dealt, rare, count)
 
-    tasks, asked = _tasks(dealt, shards), rare.selectExpr("shard as asker", "token", "rank")
-    texts, known = (df.repartition(tasks, key).groupBy(key) for df, key in ((dealt, "shard"), (asked, "asker")))
-    return texts.cogroup(known).applyInArrow(run, schema)
+
+def _fitted(shards: _Shards, tokens: Tokens, radius: int, epochs: int, seed: int) -> MaskedModel:
+    model = MaskedModel(tokens, Network.untrained(tokens.occurrences, radius, seed))
+    shard_tokens, rounds = tokens.occurrences.sum() / shards.count, range(shards.count.bit_length())
+    for done, (_, left) in enumerate(product(range(epochs if shard_tokens else 0), reversed(rounds))):
+        tables = (table.where(F.col("rounds_left") == left) for table in (shards.texts, shards.rare))
+        now = _Shards(*tables, (shards.count >> left) - (shards.count >> left + 1))
+        model = _after_round(model, now, shard_tokens, seed, done)
+    return model
 
 
-def _after_round(
-    model: MaskedModel, dealt: DataFrame, rare: DataFrame, shards: int, shard_tokens: float, step: tuple[int, int]
-) -> MaskedModel:
-    """Train on each of some shards, and average their changes by their tokens. `step` is the seed and round."""
+def _after_round(model: MaskedModel, shards: _Shards, shard_tokens: float, seed: int, done: int) -> MaskedModel:
+    """Train on each of the shards of a round, after `done` earlier ones, and average their changes by their tokens."""
     network, starts = model.network, model.tokens.starts
     size = len(network.flat()) + 1
 
     def train(texts: pa.Table, ranks: Ragged) -> pa.Table:
-        examples = ranks.take(np.repeat(np.arange(len(texts)), texts["copies"].to_numpy()))
-        after = trained(network, starts, examples, int(step[1] * shard_tokens), np.random.default_rng(step))
+        examples = ranks.take(np.repeat(np.arange(len(texts)), texts["share"].to_numpy()))
+        after = trained(network, starts, examples, int(done * shard_tokens), np.random.default_rng([seed, done]))
         weight = np.float32(len(examples.values) / shard_tokens / _RESOLUTION)
         change = np.rint(weight * np.append(after.flat() - network.flat(), np.float32(1)))
         return pa.table({"change": [change.tobytes()]})
@@ -202,10 +196,41 @@ def _after_round(
         changes = (np.frombuffer(one.as_buffer(), np.float32) for chunk in chunks for one in chunk["change"])
         return sum(changes, np.zeros(size))
 
-    changes = _per_shard(dealt, rare, starts, shards, train, "change binary")
-    total = sum_of_vectors(changes, add_up, size, _tasks(dealt, shards))
+    total = sum_of_vectors(_per_shard(shards, starts[-1], train, "change binary"), add_up, size, _tasks(shards))
     return model._replace(network=network.moved(total[:-1] / max(total[-1], 1)))
 
 
-def _tasks(df: DataFrame, shards: int) -> int:
-    return min(shards, parallelism(df.sparkSession))
+def _with_scores(docs: DataFrame, text: str, shards: _Shards, model: MaskedModel) -> DataFrame:
+    network, starts = model.network, model.tokens.starts
+    unseen = UNSEEN_COUNT / (model.tokens.occurrences.sum() + 1)
+
+    def score(texts: pa.Table, ranks: Ragged) -> pa.Table:
+        known, log_p = np.flatnonzero(ranks.values < starts[-1]), np.full(len(ranks.values), math.log(unseen))
+        windows = neighbours(ranks, network.radius).take(known, axis=0)
+        log_p[known] = log_probabilities(network, starts, windows, ranks.values[known]) + math.log1p(-unseen)
+        scores = {"pseudo_log_likelihood": ranks.holding(log_p).sums(), GROUP_SIZE: texts["copies"]}
+        return pa.table({"digest": texts["digest"], "n_tokens": texts["n_tokens"], **scores})
+
+    schema = f"digest binary, n_tokens long, pseudo_log_likelihood double, {GROUP_SIZE} long"
+    scores = materialize_as_table(_per_shard(shards, starts[-1], score, schema))
+    scored = lookup_join(pack(docs, digest=text_digest(text)), scores, ["digest"])
+    scored = scored.withColumn("pseudo_perplexity", F.exp(F.try_divide(-F.col("pseudo_log_likelihood"), "n_tokens")))
+    return unpack(scored, ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"])
+
+
+def _per_shard(shards: _Shards, unseen: int, kernel: Callable[[pa.Table, Ragged], pa.Table], schema: str) -> DataFrame:
+    """Give a kernel each shard's texts, in a fixed order, and their ranks. Unknown tokens get the rank `unseen`."""
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        texts, lookup = texts.sort_by("digest"), KeyMap.of(known["token"].to_numpy(), known["rank"].to_numpy())
+        ranks = np.frombuffer(b"".join(texts["ranks"].to_pylist()), np.int32).astype(np.int64)
+        ranks[ranks == _RARE] = lookup.get(Ragged.of(texts["rare"]).values.view(np.uint64), unseen)
+        return kernel(texts, Ragged(ranks, offsets_of(texts["n_tokens"].to_numpy())))
+
+    sides = (shards.texts, "shard"), (shards.rare.selectExpr("shard as asker", "token", "rank"), "asker")
+    texts, known = (side.repartition(_tasks(shards), key).groupBy(key) for side, key in sides)
+    return texts.cogroup(known).applyInArrow(run, schema)
+
+
+def _tasks(shards: _Shards) -> int:
+    return min(shards.count, parallelism(shards.texts.sparkSession))

@@ -15,7 +15,7 @@ from starsift.llm.bpe import round_trip
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.licenses import scan_licenses
-from starsift.llm.masked_lm import fit_masked_model, score_documents
+from starsift.llm.masked_lm import score_corpus
 from starsift.llm.minhash import minhash_duplicates
 from starsift.llm.page_labels import label_pages
 from starsift.llm.pii import find_pii, fit_pii_tagger
@@ -106,8 +106,7 @@ def pseudo_likelihoods(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Columns: doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity.
     """
-    docs = _documents(spark, warehouse)
-    return score_documents(docs, fit_masked_model(docs)).drop("text")
+    return score_corpus(_documents(spark, warehouse)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Tokens are known by their rank in frequency. The output is a hierarchical softmax in which every token of the
 vocabulary, however large, is a leaf. The root chooses a *class* of tokens of like frequency, and each fork
 below it one digit of the token's place in its class. Every choice is made from the context, and a token costs
-only the forks on its own path. `starts` holds each class's first rank, and then the size of the vocabulary.
+only the forks on its own path. `starts` holds the first rank of each of at most 256 classes, and then the size
+of the vocabulary.
 """
 
 import math
@@ -23,6 +24,7 @@ LAYER_RATE, ROW_RATE = 0.01, 0.1
 BATCH_SHARE, MIN_BATCH, MAX_BATCH = 0.004, 256, 2048
 
 _OUTSIDE = 0
+_FAR = 2.0**20
 
 
 class Network(NamedTuple):
@@ -37,6 +39,8 @@ class Network(NamedTuple):
     @classmethod
     def untrained(cls, occurrences: np.ndarray, radius: int, seed: int) -> "Network":
         """Weights that ignore the context, and give each class its share of the `occurrences`."""
+        if radius < 1:
+            raise ValueError("radius must be at least 1")
         random, inputs = np.random.default_rng(seed), 2 * radius * EMBEDDING
         spread = np.repeat([0.1, 0.01], [OWN_ROWS, SHARED_ROWS])[:, None]
         weights = (
@@ -74,7 +78,7 @@ class Forks(NamedTuple):
 
 def paths(starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, Forks]:
     """Each token's class and forks. The lowest digit comes first, so the branches of a fork are of equal size."""
-    classes = np.searchsorted(starts, ranks, side="right") - 1
+    classes = (ranks >= starts[1:-1, None]).view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.intp)
     token, fork, place, size = np.arange(len(ranks)), classes, ranks - starts[classes], np.diff(starts)[classes]
     levels = []
     while len(undecided := np.flatnonzero(size > 1)) or not levels:
@@ -168,9 +172,13 @@ class _Rows:
         return self._places.take(rows)
 
     def step(self, slopes: np.ndarray) -> None:
-        self._squares[self._used] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
-        slopes *= (ROW_RATE / np.sqrt(self._squares[self._used]))[:, None]
-        self._table[self._used] = self.picked - slopes
+        squares = self._squares.take(self._used) + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+        self._squares.put(self._used, squares)
+        slopes *= (ROW_RATE / np.sqrt(squares))[:, None]
+        self.picked -= slopes
+        # Seen as one value, a row is stored several times as fast.
+        row = np.dtype((np.void, self._table.strides[0]))
+        self._table.view(row).put(self._used, self.picked.view(row))
 
 
 def _row_of(numbers: np.ndarray) -> np.ndarray:
@@ -192,25 +200,30 @@ def _class_logits(network: Network, hidden: np.ndarray) -> np.ndarray:
 
 
 def _digit_logits(network: Network, gated: np.ndarray, forks: Forks) -> np.ndarray:
+    """A digit beyond its fork's width gets a ceiling far below any logit, and the others one far above."""
     logits = network.branch @ gated.T
-    logits += np.where(np.tri(BRANCHES, BRANCHES + 1), -np.inf, 0).astype(logits.dtype).take(forks.width, axis=1)
-    return logits
+    widths, digits = ((_FAR * numbers).astype(logits.dtype) for numbers in (forks.width, np.arange(BRANCHES) + 0.5))
+    return np.minimum(logits, widths - digits[:, None], out=logits)
 
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log-probability of each column's chosen row. This uses up the logits, as does `_softmax_error`."""
     logits -= logits.max(axis=0)
-    return logits[chosen, np.arange(len(chosen))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+    return logits.take(_cells_of(chosen)) - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 def _softmax_error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
     logits *= 1 / logits.sum(axis=0)
-    logits[chosen, np.arange(len(chosen))] -= 1
+    logits.ravel()[_cells_of(chosen)] -= 1
     return logits
 
 
+def _cells_of(chosen: np.ndarray) -> np.ndarray:
+    return chosen * len(chosen) + np.arange(len(chosen))
+
+
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Add each row of `values` to its one of `totals`. Seen as complex numbers, they take half the steps."""
     pairs, columns = np.result_type(values, 1j), values.shape[1] // 2

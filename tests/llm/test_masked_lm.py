@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.llm import masked_lm
-from starsift.llm.masked_lm import UNSEEN_COUNT, fit_masked_model, score_documents
+from starsift.llm.masked_lm import UNSEEN_COUNT, fit_masked_model, score_corpus, score_documents
 from starsift.llm.window_network import BRANCHES, OWN_ROWS, SHARED_ROWS, Network, gradient, log_probabilities, paths
 from starsift.llm.words import WITH_PUNCTUATION, split_words
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, table, with_clashing_columns
@@ -104,13 +104,17 @@ def test_scores_depend_neither_on_the_partitions_nor_on_what_is_broadcast(spark,
     monkeypatch.setattr(masked_lm, "SHARD_TOKENS", 4000)
     docs = documents(spark, [prose(seed, 100) for seed in range(300)] + [sentences(0, 20)] * 150 + ODD_TEXTS)
 
-    def scores(partitions, max_tokens):
-        dealt = docs.repartition(partitions)
-        scored = score_documents(dealt, fit_masked_model(dealt, max_tokens=max_tokens)).sort("doc_id")
-        return [row.pseudo_log_likelihood for row in scored.collect()]
+    def scores(scored):
+        return [row.pseudo_log_likelihood for row in scored.sort("doc_id").collect()]
 
-    expected = scores(2, 1 << 18)
-    assert scores(32, 1 << 18) == expected and scores(2, 10) == expected
+    expected = scores(score_documents(docs.repartition(2), fit_masked_model(docs.repartition(2))))
+    assert scores(score_corpus(docs.repartition(32))) == expected
+    assert scores(score_corpus(docs.repartition(2), max_tokens=10)) == expected
+
+
+def test_copies_of_one_text_are_dealt_to_all_shards_and_score_alike(spark):
+    scored = score_corpus(documents(spark, [prose(0, 50)] * 9), max_tokens=3).drop("doc_id", "text")
+    assert scored.count() == 9 and [row.n_tokens for row in scored.distinct().collect()] == [50]
 
 
 def test_held_out_documents_are_far_likelier_than_under_a_unigram_model(spark, warehouse):
