@@ -180,11 +180,15 @@ def with_fine_ratings(matrix, alike=0):
 @pytest.mark.parametrize("alike", [0, 1])
 def test_work_for_two_hubs_who_rated_everything_grows_in_proportion(spark, monkeypatch, hub_work, alike):
     monkeypatch.setattr(hubs, "TILE_ITEMS", 200)
+    # A run of alike items ends in a block that also holds others, so they visit that one as well.
+    most_visits, cells_per_item = 1.5 + alike / 3, []
     for items in (2_000, 20_000):
         hub_work.cells.value = hub_work.visits.value = 0
         matrix = with_fine_ratings(with_hubs(spark, items, 2, items), alike)
         assert catalogue_neighbors(matrix, k=10).count() == 10 * items
-        assert hub_work.visits.value <= 1.5 * items and hub_work.cells.value <= 1.5 * items * 200
+        assert hub_work.visits.value <= most_visits * items and hub_work.cells.value <= most_visits * items * 200
+        cells_per_item.append(hub_work.cells.value / items)
+    assert cells_per_item[1] <= 1.1 * cells_per_item[0]
 
 
 def test_two_opposed_families_of_hub_rated_items_cost_linear_work(spark, monkeypatch, hub_work):
