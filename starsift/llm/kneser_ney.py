@@ -85,8 +85,7 @@ def count_bigrams(examples: DataFrame, **selections: int) -> DataFrame:
 
     bigram = ["previous", "word", "stem"]
     trigrams = map_chunks(examples, list_trigrams, "before long, previous long, word long, stem long, groups long")
-    # The examples are bounded, so one shuffle can serve both aggregates.
-    distinct = trigrams.repartition(*bigram).groupBy("before", *bigram).agg(F.bit_or("groups").alias("groups"))
+    distinct = trigrams.groupBy("before", *bigram).agg(F.bit_or("groups").alias("groups"))
     counts = (F.expr(f"count_if(groups & {mask} != 0) as {name}") for name, mask in selections.items())
     return distinct.groupBy(*bigram).agg(*counts)
 
