@@ -2,8 +2,8 @@
 
 Each class has its own continuation counts of bigrams: the number of different words that came before each. A
 footer or a near copy therefore counts once, however often it comes. What the discounts take from these counts
-are the class's continuation counts of words, and what they take from those are its counts of stems. What both
-classes give up there is shared:
+are the class's continuation counts of words, and those add up to its counts of stems. What both classes give
+up of their words and stems is shared:
 
     P(word | previous) = (kept(previous, word) + freed(previous) * P(word)) / count(previous)
     P(word)            = (kept(word) + freed * P(stem) * shared P(word | stem)) / count
@@ -123,14 +123,15 @@ def _lower_orders(continuations: np.ndarray, stems: np.ndarray, texts: np.ndarra
     stems, stem_of = np.unique(stems, return_inverse=True)
     stem_of = np.append(stem_of, len(stems))
     own_word, word_backoff, freed_by_word = _discounted(continuations, texts)
-    by_stem = np.column_stack([np.bincount(stem_of, freed) for freed in freed_by_word.T])
+    by_stem = np.column_stack([np.bincount(stem_of, own) for own in continuations.T])
     own_stem, stem_backoff, freed_by_stem = _discounted(by_stem, texts)
 
     # The shared counts give one to the unseen stem, and within each stem one to the unseen word.
     shared_stems = np.append(freed_by_stem[:-1].sum(axis=1), 1)
     of_stem = own_stem + stem_backoff * (shared_stems / shared_stems.sum())[:, None]
-    of_unseen_word = word_backoff * of_stem / (by_stem.sum(axis=1, keepdims=True) + 1)
-    of_word = own_word + freed_by_word.sum(axis=1, keepdims=True) * of_unseen_word[stem_of]
+    shared_words = freed_by_word.sum(axis=1)
+    of_unseen_word = word_backoff * of_stem / (np.bincount(stem_of, shared_words)[:, None] + 1)
+    of_word = own_word + shared_words[:, None] * of_unseen_word[stem_of]
     return of_word, Level.of(stems, of_unseen_word)
 
 

@@ -68,17 +68,18 @@ def plain_models(texts, labels):
     contexts, freed_contexts = ([summed(own, itemgetter(0)) for own in counts] for counts in (bigrams, freed_bigrams))
     words = [summed(own, itemgetter(1)) for own in freed_bigrams]
     freed_words = list(discounted(words, kneser_ney.WORD_DISCOUNT))
-    stems = [summed(own, stem) for own in freed_words]
+    stems = [summed(own, stem) for own in words]
     freed_stems = list(discounted(stems, kneser_ney.WORD_DISCOUNT))
-    shared_words, shared_by_stem, shared_stems = (a + b for a, b in (freed_words, stems, freed_stems))
-    n_words, n_stems, n_freed = ([own.total() for own in counts] for counts in (words, stems, freed_stems))
+    shared_words, shared_stems = (a + b for a, b in (freed_words, freed_stems))
+    shared_by_stem = summed(shared_words, stem)
+    n_words, n_backoff, n_freed = ([own.total() for own in counts] for counts in (words, freed_words, freed_stems))
 
     def probability(c, previous, word):
         start = stem(word)
         shared = shared_stems.get(start, 1) / (sum(n_freed) + 1)
-        of_stem = (stems[c][start] - freed_stems[c][start] + n_freed[c] * shared) / n_stems[c]
+        of_stem = (stems[c][start] - freed_stems[c][start] + n_freed[c] * shared) / n_words[c]
         in_stem = shared_words.get(word, 1) / (shared_by_stem[start] + 1)
-        of_word = (words[c][word] - freed_words[c][word] + n_stems[c] * of_stem * in_stem) / n_words[c]
+        of_word = (words[c][word] - freed_words[c][word] + n_backoff[c] * of_stem * in_stem) / n_words[c]
         if previous not in contexts[c]:
             return of_word
         kept = bigrams[c][previous, word] - freed_bigrams[c][previous, word]
