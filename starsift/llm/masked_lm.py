@@ -194,7 +194,8 @@ def _after_round(model: MaskedModel, shards: _Shards, shard_tokens: float, seed:
 
     def add_up(chunks: Iterator[pa.RecordBatch]) -> np.ndarray:
         changes = (np.frombuffer(one.as_buffer(), np.float32) for chunk in chunks for one in chunk["change"])
-        return sum(changes, np.zeros(size))
+        total = sum(changes, np.zeros(size))
+        return total.astype(np.min_scalar_type(-1 - int(np.abs(total).max())))
 
     total = sum_of_vectors(_per_shard(shards, starts[-1], train, "change binary"), add_up, size, _tasks(shards))
     return model._replace(network=network.moved(total[:-1] / max(total[-1], 1)))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starsift.llm.arrays import Ragged
+from starsift.llm.arrays import Ragged, offsets_of
 from starsift.llm.training import Adam
 
 EMBEDDING, HIDDEN, DIGIT_BITS = 16, 32, 5
@@ -25,6 +25,8 @@ BATCH_SHARE, MIN_BATCH, MAX_BATCH = 0.004, 256, 2048
 
 _OUTSIDE = 0
 _FAR = 2.0**20
+# BLAS multiplies matrices of up to this many terms without repacking them, which for thin ones is half the work.
+_SMALL_PRODUCT = 1_000_000
 
 
 class Network(NamedTuple):
@@ -74,6 +76,7 @@ class Forks(NamedTuple):
     row: np.ndarray
     width: np.ndarray  # the digits that lead to any token
     digit: np.ndarray
+    levels: np.ndarray  # where each depth begins, within which no token comes twice
 
 
 def paths(starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, Forks]:
@@ -88,7 +91,8 @@ def paths(starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, Forks]:
         fork = len(starts) + (fork << DIGIT_BITS) + digit
         place, size = place >> DIGIT_BITS, (size - digit + (BRANCHES - 1)) >> DIGIT_BITS
     token, fork, size, digit = map(np.concatenate, zip(*levels))
-    return classes, Forks(token, _row_of(fork), np.minimum(size, BRANCHES), digit)
+    bounds = offsets_of([len(level[0]) for level in levels])
+    return classes, Forks(token, _row_of(fork), np.minimum(size, BRANCHES), digit, bounds)
 
 
 def neighbours(ranks: Ragged, radius: int) -> np.ndarray:
@@ -119,18 +123,20 @@ def gradient(network: Network, windows: np.ndarray, classes: np.ndarray, forks:
     gated = at_forks * gates
     d_class = _softmax_error(_class_logits(network, hidden), classes)
     d_digit = _softmax_error(_digit_logits(network, gated, forks), forks.digit)
-    d_gated = d_digit.T @ network.branch
-    d_hidden = _add_rows(d_class.T @ network.output, forks.token, np.multiply(gates, d_gated, out=gates))
+    d_gated, d_hidden = _product(d_digit.T, network.branch), _product(d_class.T, network.output)
+    gates *= d_gated
+    for level in map(slice, forks.levels, forks.levels[1:]):
+        _put_rows(d_hidden, forks.token[level], d_hidden.take(forks.token[level], axis=0) + gates[level])
     d_hidden *= hidden > 0
-    d_inputs = (d_hidden @ network.hidden.T).reshape(-1, EMBEDDING)
+    d_inputs = _product(d_hidden, network.hidden.T.copy()).reshape(-1, EMBEDDING)
     return Network(
         _add_rows(np.zeros_like(network.embedding), windows.ravel(), d_inputs),
         _add_rows(np.zeros_like(network.gate), forks.row, np.multiply(at_forks, d_gated, out=at_forks)),
-        inputs.T @ d_hidden,
+        _product(inputs.T, d_hidden),
         np.ones(len(hidden), hidden.dtype) @ d_hidden,
-        d_class @ hidden,
+        _product(d_class, hidden),
         d_class.sum(axis=1, keepdims=True),
-        d_digit @ gated,
+        _product(d_digit, gated),
     )
 
 
@@ -176,9 +182,7 @@ class _Rows:
         self._squares.put(self._used, squares)
         slopes *= (ROW_RATE / np.sqrt(squares))[:, None]
         self.picked -= slopes
-        # Seen as one value, a row is stored several times as fast.
-        row = np.dtype((np.void, self._table.strides[0]))
-        self._table.view(row).put(self._used, self.picked.view(row))
+        _put_rows(self._table, self._used, self.picked)
 
 
 def _row_of(numbers: np.ndarray) -> np.ndarray:
@@ -188,20 +192,20 @@ def _row_of(numbers: np.ndarray) -> np.ndarray:
 def _hidden(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The inputs [token, feature] and the hidden units [token, unit]."""
     inputs = network.embedding.take(windows, axis=0).reshape(len(windows), -1)
-    hidden = inputs @ network.hidden
+    hidden = _product(inputs, network.hidden)
     hidden += network.hidden_bias
     return inputs, np.maximum(hidden, 0, out=hidden)
 
 
 def _class_logits(network: Network, hidden: np.ndarray) -> np.ndarray:
-    logits = network.output @ hidden.T
+    logits = _product(np.asfortranarray(network.output), hidden.T)
     logits += network.output_bias
     return logits
 
 
 def _digit_logits(network: Network, gated: np.ndarray, forks: Forks) -> np.ndarray:
     """A digit beyond its fork's width gets a ceiling far below any logit, and the others one far above."""
-    logits = network.branch @ gated.T
+    logits = _product(np.asfortranarray(network.branch), gated.T)
     widths, digits = ((_FAR * numbers).astype(logits.dtype) for numbers in (forks.width, np.arange(BRANCHES) + 0.5))
     return np.minimum(logits, widths - digits[:, None], out=logits)
 
@@ -224,6 +228,26 @@ def _cells_of(chosen: np.ndarray) -> np.ndarray:
     return chosen * len(chosen) + np.arange(len(chosen))
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product, in strips along its longest dimension."""
+    sizes = rows, inner, columns = *left.shape, right.shape[1]
+    step = max(_SMALL_PRODUCT * max(sizes) // max(math.prod(sizes), 1) // 64, 1) * 64
+    strips = [slice(first, first + step) for first in range(0, max(sizes), step)]
+    if inner == max(sizes):
+        return sum(left[:, strip] @ right[strip] for strip in strips)
+    result = np.empty((rows, columns), left.dtype)
+    for strip in strips:
+        down, across = (strip, slice(None)) if rows > columns else (slice(None), strip)
+        np.matmul(left[down], right[:, across], out=result[down, across])
+    return result
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Store rows. Seen as one value each, they move several times as fast."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Add each row of `values` to its one of `totals`. Seen as complex numbers, they take half the steps."""
     pairs, columns = np.result_type(values, 1j), values.shape[1] // 2
