@@ -133,8 +133,8 @@ def _distinct_texts(texts: DataFrame, tokens: Tokens) -> DataFrame:
             hashes = split_words(chunk["text"], WITH_PUNCTUATION).hashes()
             ranks = frequent.value.get(hashes.values, _RARE).astype(np.int32)
             buffers = [None, pa.py_buffer(ranks.itemsize * hashes.offsets.astype(np.int32)), pa.py_buffer(ranks)]
-            rare = hashes.holding(hashes.values.view(np.int64)).where(ranks == _RARE)
-            yield chunk["digest"], hashes.sizes, pa.Array.from_buffers(pa.binary(), len(chunk), buffers), rare.to_arrow()
+            rare = hashes.holding(hashes.values.view(np.int64)).where(ranks == _RARE).to_arrow()
+            yield chunk["digest"], hashes.sizes, pa.Array.from_buffers(pa.binary(), len(chunk), buffers), rare
 
     schema = "digest binary, n_tokens long, ranks binary, rare array<long>"
     rows = map_chunks(texts.withColumn("digest", text_digest("text")), read, schema)

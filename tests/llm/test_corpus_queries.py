@@ -73,7 +73,8 @@ def test_low_quality_documents_stand_out_in_perplexity(spark, warehouse):
 
 def test_site_rules_come_first_and_mined_rules_hold_on_unseen_hosts(spark, warehouse):
     larger = os.path.join(os.path.dirname(warehouse), "sf0.1")
-    pages = queries.url_verdicts(spark, larger).toPandas().merge(pd.read_parquet(f"{larger}/pages.parquet"), how="outer")
+    pages = queries.url_verdicts(spark, larger).toPandas()
+    pages = pages.merge(pd.read_parquet(f"{larger}/pages.parquet"), how="outer")
     rules = {"example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "net/": "block"}
     for page in pages.itertuples():
         host, slash, path = (page.url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")

@@ -40,7 +40,7 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *one.span()) for kind, pattern, holds in kinds for one in re.finditer(pattern, text) if holds(one[0])]
+    return [(kind, *one.span()) for kind, form, holds in kinds for one in re.finditer(form, text) if holds(one[0])]
 
 
 def test_standard_forms_and_their_checks():

@@ -73,8 +73,8 @@ def test_long_urls_make_far_fewer_itemsets_than_they_have_subsets(spark, monkeyp
     grown, listed, urls = itemsets._grown, [], {}
     monkeypatch.setattr(itemsets, "_grown", lambda *arguments: listed.append(grown(*arguments)) or listed[0])
     for site, number in product("abcdefghij", range(5)):
-        names = [site + letter for letter in "abcdefghijklmnop"]
-        urls[f"a://{'.'.join(names)}/{number}"] = ({f"host:{name}" for name in names}, "block" if site < "d" else "allow")
+        names, verdict = [site + letter for letter in "abcdefghijklmnop"], "block" if site < "d" else "allow"
+        urls[f"a://{'.'.join(names)}/{number}"] = ({f"host:{name}" for name in names}, verdict)
     rows = [(url, verdict) for url, (_, verdict) in urls.items()]
     mined = mine_url_rules(table(spark, rows, LABELLED), max_tokens=max_tokens)
     assert_rows(mined.drop("anchor"), list(brute_force_rules(urls.values(), 2, max_tokens)))
