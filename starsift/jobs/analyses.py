@@ -62,7 +62,7 @@ def recommend_from_files(
 
 
 def history_from_files(spark: SparkSession, reviews: str, output: str, strict: bool = False) -> Outcome:
-    """Write the `rating_history` of review files as a Parquet table, from which `recommend_as_of` can replay any day."""
+    """Write the `rating_history` of review files as Parquet, from which `recommend_as_of` can replay any day."""
     lines = _counted(parse_reviews(read_lines(spark, reviews), RATING_COLUMNS, strict), ~F.col("well_formed"))
     log, counts = _materialize_counting(rating_log(lines, *RATING_COLUMNS), lines)
     return Outcome(write_result(history_names(rating_history(log)), output), **counts)
@@ -129,7 +129,7 @@ def select_model_from_files(
 def score_from_files(
     spark: SparkSession, reviews: str, model: str, output: str, strict: bool = False, format: str = "parquet"
 ) -> Outcome:
-    """Write each review's rating beside the one that a stored text model has `predicted`, and the `gap` between them."""
+    """Write each review's rating beside the one that a stored text model has `predicted`, and their `gap`."""
     names = ["asin", "reviewer_id", "unix_review_time"]
     lines = _counted(parse_reviews(read_lines(spark, reviews), [*names, *WORD_COLUMNS], strict), ~F.col("well_formed"))
     typed, counts = _materialize_counting(lines.withColumn("line_no", F.monotonically_increasing_id()), lines)
