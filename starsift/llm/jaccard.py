@@ -6,7 +6,8 @@ summed per pair. Four steps keep the work small, and none of them loses a link:
 
 - Documents with equal sets are one node, so a group of copies costs as much as one text.
 - A shingle that only one node has adds to no overlap. It leaves the segments, and a node with too
-  many such shingles leaves the join.
+  many such shingles leaves the join. Finding them is the one shuffle of all shingles. It takes the order
+  in `WAVES` ranges, one after the other, so that only that share of it is on disk at a time.
 - Two nodes must share one of their rarest shingles (the prefix filter), so a passage that many
   documents quote pairs nobody.
 - Nodes that do are compared in the tiles of `linking`. A task sums the fragments' overlaps for its whole
@@ -19,8 +20,9 @@ are compared by their 64-bit hashes.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,8 @@ from starsift.operators.joins import GROUP_SIZE, group_size, lookup_join
 from starsift.session import parallelism
 from starsift.workspace import materialize_as_table, materialize_with, temporary_table
 
+# All shingles with their holders are about three times the size of the texts. Each wave reads the texts once.
+WAVES = 4
 SLICE_SHINGLES = 1_000_000
 MAX_COMMON_SHINGLES = 250_000
 # A chunk of shingles is dealt into at most this many blocks. With more slices, it is dealt again.
@@ -155,14 +159,21 @@ def _prepare(docs: DataFrame, threshold: float, width: int, fragments: int, id:
         members.groupBy("node").agg(F.max("n").alias("n"), F.min("doc_id").alias("class_id"), group_size()),
         shingles=F.sum("n"),
     )
-    slices = max(parallelism(docs.sparkSession), (seen["shingles"] or 0) // SLICE_SHINGLES)
-    shared = _shared_shingles(texts.select("text"), width, slices, _common_shingles(census), clashes)
+    slices = max(parallelism(docs.sparkSession), (seen["shingles"] or 0) // (WAVES * SLICE_SHINGLES))
+    shared_in = partial(_shared_shingles, texts.select("text"), width, slices, _common_shingles(census), clashes)
+    with ExitStack() as stored:
+        waves = [stored.enter_context(temporary_table(shared_in(wave))) for wave in range(WAVES)]
+        sets = materialize_as_table(_linkable_sets(reduce(lambda some, more: some.union(more), waves), nodes, ratio))
+    return _Corpus(members, nodes, sets, partial(_compare, fragments, ratio))
 
+
+def _linkable_sets(shared: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """The nodes that share enough shingles to link, each with these in the order of their rarity."""
     # The first shingle that two linked nodes have in common is in both prefixes. The smaller of them has so
     # much left from there on that it could link with a set of its own size, which makes that key close.
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
     prefix, close = (F.size("shared") - _share_of_n(share) + 1 for share in (ratio, 2 * ratio / (1 + ratio)))
-    sets = (
+    return (
         shared.repartition("node")
         .groupBy("node")
         .agg(rarest_first.alias("shared"))
@@ -170,7 +181,6 @@ def _prepare(docs: DataFrame, threshold: float, width: int, fragments: int, id:
         .where(prefix > 0)
         .withColumns({"keys": F.slice("shared", 1, prefix), "n_close": close, "centrality": F.expr("size(shared) / n")})
     )
-    return _Corpus(members, nodes, materialize_as_table(sets), partial(_compare, fragments, ratio))
 
 
 def _census(texts: DataFrame, width: int) -> DataFrame:
@@ -198,8 +208,10 @@ def _common_shingles(census: DataFrame) -> KeyMap:
     return KeyMap.of(top["shingle"].to_numpy(), top["n"].to_numpy())
 
 
-def _shared_shingles(texts: DataFrame, width: int, slices: int, common: KeyMap, clashes: list[int]) -> DataFrame:
-    """node, shingle and frequency, for every shingle that at least two nodes have.
+def _shared_shingles(
+    texts: DataFrame, width: int, slices: int, common: KeyMap, clashes: list[int], wave: int
+) -> DataFrame:
+    """node, shingle and frequency, for every shingle of this wave that at least two nodes have.
 
     All holders of a shingle meet in one slice, packed in binary blocks. The frequency of a common
     shingle is known already, so its holders are salted over all slices instead.
@@ -218,7 +230,8 @@ def _shared_shingles(texts: DataFrame, width: int, slices: int, common: KeyMap,
 
     def deal(span: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for node, sets in new_sets(chunks, width, clashes):
-            yield dealt(np.repeat(node, sets.sizes), sets.values, span)
+            due = sets.where(_range_of(sets.values, WAVES) == wave)
+            yield dealt(np.repeat(node, due.sizes), due.values, span)
 
     def deal_again(span: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         return (dealt(*_unpacked(chunk), span) for chunk in chunks)
@@ -265,12 +278,17 @@ def _compare(fragments: int, threshold: Fraction, left: pa.Table, right: pa.Tabl
 
     def segments(nodes: pa.Table) -> Iterator[Ragged]:
         sets = Ragged.of(nodes["shared"])
-        fragment_of = (sets.values.view(np.uint64) >> 32) * fragments >> 32
+        fragment_of = _range_of(sets.values, fragments)
         return (sets.where(fragment_of == fragment) for fragment in range(fragments))
 
     return linking_overlaps(sum(map(overlaps, segments(left), segments(right))), left, right, threshold)
 
 
+def _range_of(shingles: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each shingle lies when the global order is cut into this many ranges of equal width."""
+    return (shingles.view(np.uint64) >> 32) * ranges >> 32
+
+
 def _share_of_n(share: Fraction) -> Column:
     """This share of a set's `n` shingles, rounded up."""
     return F.expr(f"int((n * {share.numerator} + {share.denominator - 1}) div {share.denominator})")
