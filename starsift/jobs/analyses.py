@@ -25,7 +25,7 @@ from starsift.sources.deliveries import read_deliveries, read_lines
 from starsift.sources.payments import USER_FIELD, parse_payments
 from starsift.sources.reviews import RATING_COLUMNS, WORD_COLUMNS, history_names, parse_reviews, review_names
 from starsift.sources.sinks import write_result
-from starsift.workspace import materialize, materialize_with
+from starsift.workspace import materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ def sample_stats_from_files(
     parsed = parse_payments(read_lines(spark, payments), key_index).select("user_id", "amount")
     lines = _counted(parsed, F.col("amount").isNull())
     usable = lines.dropna()
-    # A hash sample can be cut at once. An exact one takes two passes, over two columns in place of the text.
+    # A hash sample can be cut at once. An exact one must see all users first.
     if method == "hash":
         usable = usable.where(reduce(or_, (in_hash_sample("user_id", share, seed) for share in fractions)))
     rows, counts = _materialize_counting(usable, lines)
@@ -164,7 +164,7 @@ def compare_samplers_on_files(
 ) -> DataFrame:
     """Run both samplers on each delivery of a landing folder, beside the delivery's true mean."""
     payments = parse_payments(read_deliveries(spark, landing), key_index).select("batch_no", "user_id", "amount")
-    return compare_samplers(materialize(payments), "user_id", "amount", fractions, ["batch_no"], seed)
+    return compare_samplers(payments, "user_id", "amount", fractions, ["batch_no"], seed)
 
 
 def _counted(parsed: DataFrame, skipped: Column) -> DataFrame:

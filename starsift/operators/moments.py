@@ -37,6 +37,18 @@ def summarize(value: Column | str) -> list[Column]:
     ]
 
 
+def describe_parts(part: Column | str) -> list[Column]:
+    """The aggregates of `describe`, over rows that each hold the `summarize` columns of some values as a struct."""
+    part = as_column(part)
+    n, total = part["n"], part["total"]
+    own_mean, mean = F.try_divide(total, n), F.try_divide(F.sum(total), F.sum(n))
+    # The sum of n * (own_mean - mean)^2. As covariances it takes one pass, and large values keep their precision.
+    between = F.count(total) * (F.covar_pop(total, own_mean) - mean * F.covar_pop(n, own_mean))
+    variance = F.try_divide(F.sum(part["scatter"]) + F.greatest(between, F.lit(0.0)), F.sum(n))
+    stddev = F.when(F.min(part["low"]) == F.max(part["high"]), 0.0).otherwise(F.sqrt(variance))
+    return [F.coalesce(F.sum(n), F.lit(0)).alias("n"), mean.alias("mean"), stddev.alias("stddev")]
+
+
 def partial_moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The form of `moments` that can be stored and merged with later data."""
     number = F.col(value).cast("double")

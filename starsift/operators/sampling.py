@@ -22,7 +22,7 @@ from starsift.functions.hashing import (
 from starsift.functions.numeric import denoise, denoised
 from starsift.functions.statistics import deviation
 from starsift.operators.joins import lookup_join, with_totals
-from starsift.operators.moments import describe
+from starsift.operators.moments import describe, describe_parts, summarize
 from starsift.workspace import materialize, small_table
 
 # Tickets are counted by this many leading hexadecimal digits, which makes 4096 even bins.
@@ -44,7 +44,7 @@ def sample_keys_hash(df: DataFrame, key: str, fraction: float = 0.01, seed: int
 
 def sample_keys_exact(df: DataFrame, key: str, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows of exactly floor(fraction * distinct keys) keys. `df` is read twice."""
-    cutoffs = _cutoffs(df.select(key).distinct(), key, [fraction], seed)
+    cutoffs = _cutoffs(materialize(df.select(key).distinct()), key, [fraction], seed)
     return df.where(lottery_ticket(key, seed) <= materialize(cutoffs).select("_cutoff_0.ticket").scalar())
 
 
@@ -67,12 +67,14 @@ def describe_samples(
     """Draw several samples in one pass: by, method, fraction, n_keys, n, mean, stddev.
 
     Each group is sampled on its own and has a row for every sample, even an empty one. Only exact
-    samples know `n_keys`. Without exact samples, `df` may be a stream.
+    samples know `n_keys`. Without exact samples, `df` may be a stream. With them the keys must be grouped
+    anyway, so their values are summarized in that step, and the samples are drawn from one row per key.
     """
     fractions = [sample.fraction for sample in samples if sample.method == "exact"]
-    rows = df.select(*by, key, value)
+    rows, statistics = df.select(*by, key, F.col(value).alias("_values")), describe
     if fractions:
-        rows = lookup_join(rows, _cutoffs(df.select(*by, key).distinct(), key, fractions, seed, by=by), by, "left")
+        keys, statistics = _summaries(rows, [*by, key]), describe_parts
+        rows = lookup_join(keys, _cutoffs(keys, key, fractions, seed, by=by), by, "left")
 
     results = []
     for method, fraction in samples:
@@ -88,9 +90,9 @@ def describe_samples(
         else:
             raise ValueError(f"method must be exact, hash or full, got {method!r}")
         sampled = f"_sampled_{len(results)}"
-        rows = rows.withColumn(sampled, F.when(member, F.col(value)))
+        rows = rows.withColumn(sampled, F.when(member, F.col("_values")))
         label = [F.lit(method).alias("method"), F.lit(float(fraction)).alias("fraction")]
-        results.append(F.struct(*label, n_keys.cast("long").alias("n_keys"), *describe(sampled)))
+        results.append(F.struct(*label, n_keys.cast("long").alias("n_keys"), *statistics(sampled)))
 
     return rows.groupBy(*by).agg(F.array(*results).alias("_samples")).select(*by, F.inline("_samples"))
 
@@ -189,6 +191,15 @@ def stratified_sample_stats(
     )
 
 
+def _summaries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One stored row per key, whose `_values` have become a struct of their `summarize` columns."""
+    grouped = rows.groupBy(*keys).agg(F.struct(*summarize("_values")).alias("_values"))
+    fields = grouped.schema["_values"].dataType.names
+    # Plain numbers are much cheaper to measure and store than a struct.
+    stored = materialize(grouped.select(*keys, *(F.col("_values")[name].alias(f"_{name}") for name in fields)))
+    return stored.select(*keys, F.struct(*(F.col(f"_{name}").alias(name) for name in fields)).alias("_values"))
+
+
 def _cutoffs(
     keys: DataFrame,
     key: str,
@@ -197,13 +208,13 @@ def _cutoffs(
     by: Sequence[str] = (),
     to_whole: Callable[[Column], Column] = F.floor,
 ) -> DataFrame:
-    """Find the last winning ticket among the distinct `keys` of each group.
+    """Find the last winning ticket among the distinct `keys` of each group, which are read twice.
 
     Column `_cutoff_i` is a struct of ticket, size and population for the i-th fraction, or null if
     that sample is empty. A histogram locates the bin that holds the ticket, and only that bin is sorted.
     """
     sizes = [to_whole(F.col("population") * F.lit(exact_fraction(share))).cast("long") for share in fractions]
-    tickets = materialize(keys.where(F.col(key).isNotNull())).select(*by, lottery_ticket(key, seed).alias("ticket"))
+    tickets = keys.where(F.col(key).isNotNull()).select(*by, lottery_ticket(key, seed).alias("ticket"))
     tickets = tickets.withColumn("_bin", F.substring("ticket", 1, _BIN_DIGITS))
 
     bins_of_group = Window.partitionBy(*by)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.sampling import sample_keys_exact, sample_keys_hash, sample_stats
+from starsift.operators.sampling import Sample, describe_samples, sample_keys_exact, sample_keys_hash, sample_stats
 from starsift.operators.sketches import approx_quantiles, approx_top_tokens
 from starsift.plans import payments, text, text_sql
 from starsift.plans.inputs_sql import PAYMENTS, key_hash
@@ -40,6 +40,32 @@ def test_exact_sample_takes_all_rows_of_the_lowest_digests(spark, n_keys, fracti
     assert_rows(sample_keys_exact(rows, "key", fraction, seed=5), zip(winners * 3))
 
 
+@pytest.mark.parametrize(("level", "spread"), [(0, 50), (1e9, 1), (0.1, 0)])
+def test_summaries_per_key_keep_the_precision_of_the_rows(spark, level, spread):
+    random = np.random.default_rng(0)
+    users = np.where(random.random(3000) < 1 / 3, 0, random.integers(1, 900, 3000))
+    amounts = level + spread * (random.normal(size=3000) + users % 3)
+    rows = [*zip(users.tolist(), amounts.tolist()), (0, None), (900, None), (None, 5.0)]
+    table = small_table(spark, rows, "n long, total double")
+    (row,) = describe_samples(table, "n", "total", [Sample("exact")]).collect()
+    assert (row.n_keys, row.n) == (len(set(users)) + 1, 3000)
+    assert row.mean == pytest.approx(amounts.mean(), rel=1e-12)
+    assert row.stddev == (pytest.approx(amounts.std(), rel=1e-6) if spread else 0)
+
+
+def test_exact_samples_read_their_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(600).mapInArrow(counting, "id long").selectExpr("id % 20 as user", "id as amount")
+    stats = describe_samples(rows, "user", "amount", [Sample("exact", 0.5), Sample("full")])
+    assert [row.n for row in stats.collect()] == [300, 600] and reads.value == 600
+
+
 def test_hash_sample_needs_no_shuffle_and_ignores_other_rows(spark):
     first, second = spark.range(500), spark.range(300, 900)
     together = sample_keys_hash(first.union(second), "id", 0.1)
