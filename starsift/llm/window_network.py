@@ -25,6 +25,8 @@ BATCH_SHARE, MIN_BATCH, MAX_BATCH = 0.004, 256, 2048
 
 _OUTSIDE = 0
 _FAR = 2.0**20
+# The paths to this many of the most frequent tokens are worked out once, instead of at each occurrence.
+_TABLED_RANKS = 1 << 14
 # BLAS multiplies matrices of up to this many terms without repacking them, which for thin ones is half the work.
 _SMALL_PRODUCT = 1_000_000
 
@@ -95,6 +97,30 @@ def paths(starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, Forks]:
     return classes, Forks(token, _row_of(fork), np.minimum(size, BRANCHES), digit, bounds)
 
 
+class PathTable:
+    """The `paths` to a long run of tokens, which are then looked up a batch at a time."""
+
+    def __init__(self, starts: np.ndarray, ranks: np.ndarray):
+        tabled = min(_TABLED_RANKS, starts[-1], len(ranks))
+        others = np.flatnonzero(ranks >= tabled)
+        self._entries = ranks.astype(np.intp)
+        self._entries[others] = tabled + np.arange(len(others))
+        self._classes, forks = paths(starts, np.append(np.arange(tabled), ranks[others]))
+        # [depth, entry]: a fork's row, then a byte each for its width and digit; 0 below the end of a path.
+        self._forks = np.zeros((len(forks.levels) - 1, len(self._classes)), np.int32)
+        packed = forks.row << 16 | forks.width << 8 | forks.digit
+        for at_depth, level in zip(self._forks, map(slice, forks.levels, forks.levels[1:])):
+            at_depth[forks.token[level]] = packed[level]
+
+    def __getitem__(self, some: slice) -> tuple[np.ndarray, Forks]:
+        entries = self._entries[some]
+        packed = self._forks.take(entries, axis=1)
+        cells, firsts = np.flatnonzero(packed != 0), len(entries) * np.arange(len(packed) + 1)
+        packed, levels = packed.take(cells).astype(np.intp), cells.searchsorted(firsts)
+        token = cells - firsts[:-1].repeat(levels[1:] - levels[:-1])
+        return self._classes.take(entries), Forks(token, packed >> 16, packed >> 8 & 0xFF, packed & 0xFF, levels)
+
+
 def neighbours(ranks: Ragged, radius: int) -> np.ndarray:
     """[token, neighbour]: the rows of the embeddings around each token of some texts. Its own is left out."""
     padded = np.insert(_row_of(ranks.values + 1).astype(np.int32), np.repeat(ranks.offsets, radius), _OUTSIDE)
@@ -104,10 +130,10 @@ def neighbours(ranks: Ragged, radius: int) -> np.ndarray:
 
 def log_probabilities(network: Network, starts: np.ndarray, windows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Of each token, given its window of `neighbours`."""
-    log_p = np.empty(len(ranks))
+    log_p, table = np.empty(len(ranks)), PathTable(starts, ranks)
     for first in range(0, len(ranks), MAX_BATCH):
         some = slice(first, first + MAX_BATCH)
-        classes, forks = paths(starts, ranks[some])
+        classes, forks = table[some]
         hidden = _hidden(network, windows[some])[1]
         gated = hidden.take(forks.token, axis=0) * network.gate.take(forks.row, axis=0)
         log_p[some] = _log_softmax(_class_logits(network, hidden), classes)
@@ -148,10 +174,10 @@ def trained(network: Network, starts: np.ndarray, ranks: Ragged, seen: int, rand
     network, order = Network(*(part.copy() for part in network)), random.permutation(len(ranks.values))
     windows, targets = neighbours(ranks, network.radius).take(order, axis=0), ranks.values[order]
     embeddings, gates, layers = _Rows(network.embedding), _Rows(network.gate), Adam(network[2:])
-    done = 0
+    table, done = PathTable(starts, targets), 0
     while done < len(targets):
         some = slice(done, done + min(max(int((seen + done) * BATCH_SHARE), MIN_BATCH), MAX_BATCH))
-        classes, forks = paths(starts, targets[some])
+        classes, forks = table[some]
         batch, forks = embeddings.pick(windows[some]), forks._replace(row=gates.pick(forks.row))
         slopes = gradient(Network(embeddings.picked, gates.picked, *network[2:]), batch, classes, forks)
         embeddings.step(slopes.embedding)

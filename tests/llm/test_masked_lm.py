@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from starsift.llm import masked_lm
+from starsift.llm import masked_lm, window_network
 from starsift.llm.masked_lm import UNSEEN_COUNT, fit_masked_model, score_corpus, score_documents
 from starsift.llm.window_network import BRANCHES, OWN_ROWS, SHARED_ROWS, Network, gradient, log_probabilities, paths
 from starsift.llm.words import WITH_PUNCTUATION, split_words
@@ -147,6 +147,17 @@ def test_one_epoch_trains_on_every_position_even_of_the_shortest_texts(spark):
     assert all(row.pseudo_perplexity < 1.2 for row in score_documents(documents(spark, texts), model).collect())
 
 
+@pytest.mark.parametrize("starts", [[0, 1], [0, 1, 3, 40, 2000, 5_000_000]])
+def test_tabled_paths_equal_those_worked_out_per_batch(starts):
+    starts = np.array(starts)
+    ranks = (starts[-1] ** np.random.default_rng(0).random(40_000)).astype(np.int64) - 1
+    tabled = window_network.PathTable(starts, ranks)
+    for some in (slice(0, 1), slice(1, 3000), slice(39_000, 41_000)):
+        (classes, forks), (plain_classes, plain) = tabled[some], paths(starts, ranks[some])
+        assert all(map(np.array_equal, (classes, *forks[:-1]), (plain_classes, *plain[:-1])))
+        assert set(forks.levels) == set(plain.levels)
+
+
 def test_the_gradient_matches_finite_differences():
     chance, starts = np.random.default_rng(0), np.array([0, 1, 3, 40, 50_000])
     network, windows = random_network(len(starts) - 1), chance.integers(90, size=(20, 4))
