@@ -1,10 +1,13 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from starsift.llm import jaccard, linking
+from starsift.llm.arrays import KeyMap
 from starsift.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from starsift.llm.shingle_sets import without_clashes
 from tests.llm.corpora import (
@@ -60,6 +63,16 @@ def test_components_do_not_depend_on_the_plan(spark, as_if_large, monkeypatch):
     assert_rows(jaccard_components(documents(spark, texts), fragments=3), brute_force_components(texts))
 
 
+def test_the_waves_take_even_and_separate_parts_of_all_shared_shingles(spark):
+    texts = tangled_corpus()
+    holders = Counter(shingle for own in set(map(shingle_set, texts)) for shingle in own)
+    docs, no_common = documents(spark, texts).select("text"), KeyMap.of(*np.zeros((2, 0), np.int64))
+    waves = [jaccard._shared_shingles(docs, 5, 8, no_common, [], wave).toArrow() for wave in range(jaccard.WAVES)]
+    found = Counter(shingle for wave in waves for shingle in wave["shingle"].to_pylist())
+    assert sorted(found.values()) == sorted(n for n in holders.values() if n > 1)
+    assert max(map(len, waves)) < 1.1 * found.total() / jaccard.WAVES
+
+
 def test_links_are_all_pairs_of_different_sets(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_NODES", 10)
     texts = tangled_corpus()
