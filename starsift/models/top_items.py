@@ -1,23 +1,41 @@
 """Exact top lists from a factor model, without scoring every user against every item.
 
-Items are lined up by the length and direction of their factors, and runs of them form the nodes of a
-tree. A node's bounding box limits what a user can score on any item below it. Each user first scores
-the few longest vectors, which sets a bar, and then descends only into nodes that could beat that bar.
-Every level of the tree is one join, so no factor leaves the executors.
+Items are lined up by the length and direction of their factors. Each slice of the users meets one copy
+of the head of that line in a task, and multiplies its way along it until no later item is long enough
+to enter a user's list. That settles most lists without a row per scored pair.
+
+For the other users the head has set a bar. Runs of the remaining items form the nodes of a tree, and a
+node's bounding box limits what a user can score on any item below it. A user descends only into nodes
+that could beat their bar. Every level of the tree is one join, so no factor leaves the executors.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.models.factors import FactorModel
+from starsift.operators.arrays import to_matrix
 from starsift.operators.joins import fanout_join, lookup_join, with_totals
 from starsift.operators.ranking import number_rows, top_k
-from starsift.workspace import materialize, size_of
+from starsift.workspace import materialize, materialize_as_table, size_of
 
-# The unrated items, beyond the length of the list, on which a user's bar is set.
+# Beyond the length of the list, the head has FIRST_ITEMS items for every SHARING_USERS users, up to a full
+# slice of them. So copying it to the slices costs about as much as moving the users.
 FIRST_ITEMS = 30
+SHARING_USERS = 50
+SLICE_USERS = 60_000
 FAN_OUT = 8
 
+# The scores that a task holds at a time.
+_STRIP_USERS = 1024
+_STRIP_ITEMS = 256
+# The share by which rounding may lift a score above its bound.
+_ROUNDING = 1e-12
+
 
 def best_unrated_items(model: FactorModel, rated: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best other items for every user in `rated`, a table of item and user_id.
@@ -26,33 +44,35 @@ def best_unrated_items(model: FactorModel, rated: DataFrame, k: int = 10) -> Dat
     does not know gets the mean tastes of those it knows.
     """
     items = _lined_up(model)
-    placed = lookup_join(rated.select("item", "user_id"), items, ["item"])
-    taken = materialize(placed.select("user_id", "place").distinct())
+    placed = lookup_join(rated.select("item", "user_id"), items.select("item", "place"), ["item"], "left")
+    taken = materialize_as_table(placed.select("user_id", "place"))
+    n_users = taken.select("user_id").distinct().count()
+    n_first = k + FIRST_ITEMS * math.ceil(min(n_users, SLICE_USERS) / SHARING_USERS)
+    in_head = F.col("place") < n_first
+
     mean_tastes = F.array(*(F.avg(F.col("factors")[i]) for i in range(model.rank))).alias("mean_tastes")
-    users = rated.select("user_id").distinct().join(model.users, "user_id", "left")
-    users = with_totals(users.join(taken.groupBy("user_id").count(), "user_id", "left"), model.users.agg(mean_tastes))
-    users = materialize(
-        users.selectExpr(
-            "user_id",
-            "coalesce(bias, 0d) as user_bias",
-            "coalesce(factors, mean_tastes) as tastes",
-            f"coalesce(count, 0) + {k + FIRST_ITEMS} as n_first",
-        )
+    users = taken.groupBy("user_id").agg(F.collect_set(F.when(in_head, F.col("place"))).alias("taken"))
+    users = with_totals(users.join(model.users, "user_id", "left"), model.users.agg(mean_tastes)).selectExpr(
+        "user_id", "coalesce(bias, 0d) as user_bias", "coalesce(factors, mean_tastes) as tastes", "taken"
     )
-    match = F.expr(" + ".join(["bias", *(f"tastes[{i}] * factors[{i}]" for i in range(model.rank))]))
-
-    def unrated(scored: DataFrame) -> DataFrame:
-        listed = scored.select("user_id", "place", "item", "user_bias", match.alias("match"))
-        return listed.join(taken, ["user_id", "place"], "left_anti")
-
-    def best(scored: DataFrame) -> DataFrame:
-        return top_k(scored, [F.desc("match"), "place"], k, by=["user_id"])
-
-    openers = users.withColumn("place", F.expr("explode(sequence(0, n_first - 1))"))
-    first = materialize(best(unrated(lookup_join(openers, items, ["place"]))))
-    searching = users.join(first.where(F.col("rank") == k).selectExpr("user_id", "match as bar"), "user_id")
-    better = _promising_items(searching, items, model.rank).where((match > F.col("bar")) & F.expr("place >= n_first"))
-    lists = best(first.drop("rank").unionByName(unrated(better)))
+    beyond = items.where(~in_head).agg(F.max("length").alias("longest"), F.max("bias").alias("top_bias"))
+    first = with_totals(_head_lists(users, n_users, items.where(in_head), model.rank, k), beyond)
+    first = first.withColumn("searching", F.expr(_could_beat("reach * longest")).eqNullSafe(True))
+    first = first.withColumn("tastes", F.when(F.col("searching"), F.col("tastes")))
+    first = materialize_as_table(first.drop("reach", *beyond.columns))
+
+    def entries(lists: DataFrame) -> DataFrame:
+        listed = lists.selectExpr("user_id", "user_bias", "posexplode(arrays_zip(place, item, match))")
+        return listed.selectExpr("user_id", "user_bias", "col.*", "pos + 1 as rank")
+
+    lists, searching = entries(first.where("not searching")), first.where("searching")
+    if not searching.isEmpty():
+        match = F.expr(" + ".join(["bias", *(f"tastes[{i}] * factors[{i}]" for i in range(model.rank))]))
+        pairs = _promising_items(searching.select("user_id", "user_bias", "tastes", "bar"), items, n_first, model.rank)
+        better = pairs.where(match > F.col("bar")).select("user_id", "user_bias", "place", "item", match.alias("match"))
+        unrated = better.join(taken.where(~in_head), ["user_id", "place"], "left_anti")
+        contenders = entries(searching).drop("rank").unionByName(unrated)
+        lists = lists.unionByName(top_k(contenders, [F.desc("match"), "place"], k, by=["user_id"]))
     return lists.select("user_id", "rank", "item", (model.mean + F.col("user_bias") + F.col("match")).alias("score"))
 
 
@@ -65,18 +85,85 @@ def _lined_up(model: FactorModel) -> DataFrame:
     return materialize(placed.withColumn("place", F.col("place") - 1).drop("promise"))
 
 
-def _promising_items(users: DataFrame, items: DataFrame, rank: int) -> DataFrame:
-    """Join each user to the items whose nodes, from the root down, could all beat the user's `bar`."""
+def _head_lists(users: DataFrame, n_users: int, head: DataFrame, rank: int, k: int) -> DataFrame:
+    """Replace each user's `taken` places by lists of the place, item and match of their `k` best others in `head`.
+
+    Adds `reach`, the length of the tastes, and `bar`, the match that any further item has to beat.
+    """
+
+    def search(people: pa.Table, line: pa.Table) -> pa.Table:
+        line = line.sort_by("place")
+        traits, biases = to_matrix(line["factors"].combine_chunks(), rank), line["bias"].to_numpy()
+        names, parts = line["item"].combine_chunks(), []
+        for strip in people.to_batches(_STRIP_USERS):
+            tastes = to_matrix(strip["tastes"], rank)
+            user, place, match, bar = _scan(tastes, strip["taken"], traits, biases, k)
+            starts = np.searchsorted(user, np.arange(len(tastes) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(starts, values) for values in (place, names.take(place), match)]
+            columns = [*strip.select(kept).columns, np.linalg.norm(tastes, axis=1), bar, *lists]
+            parts.append(pa.table(columns, schema.names))
+        return pa.concat_tables(parts)
+
+    kept = ["user_id", "user_bias", "tastes"]
+    added = ["0d as reach", "0d as bar", "array(0L) as place", "array(item) as item", "array(0d) as match"]
+    schema = StructType([*users.select(kept).schema, *head.selectExpr(*added).schema]).toNullable()
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    slices = max(1, min(cores, n_users // _STRIP_USERS), math.ceil(n_users / SLICE_USERS))
+    sliced = users.withColumn("slice", F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int"))
+    copies = head.selectExpr("place", "item", "bias", "factors", f"explode(sequence(0, {slices - 1})) as slice")
+    left, right = (side.repartitionById(slices, "slice").groupBy("slice") for side in (sliced, copies))
+    return left.cogroup(right).applyInArrow(search, schema)
+
+
+def _scan(
+    tastes: np.ndarray, taken: pa.ListArray, traits: np.ndarray, biases: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The user, place and match of every user's `k` best entries, in order, and each user's bar.
+
+    Of equal matches the earlier place wins.
+    """
+    reach, lengths = np.linalg.norm(tastes, axis=1), np.linalg.norm(traits, axis=1)
+    taker, taken_place = np.repeat(np.arange(len(taken)), taken.value_lengths()), taken.flatten().to_numpy()
+    # Each row has its lowest match, the bar, in front.
+    best, active = np.full((len(tastes), k), -np.inf), np.arange(len(tastes))
+    found = [(active[:0], active[:0], reach[:0])]
+    for start in range(0, len(traits), _STRIP_ITEMS):
+        top_bias, most = biases[start:].max(), reach[active] * lengths[start:].max()
+        active = active[top_bias + most + _ROUNDING * (abs(top_bias) + most) > best[active, 0]]
+        if not len(active):
+            break
+        stop = start + _STRIP_ITEMS
+        matches = tastes[active] @ traits[start:stop].T
+        matches += biases[start:stop]
+        here = (taken_place >= start) & (taken_place < stop) & np.isin(taker, active)
+        matches[np.searchsorted(active, taker[here]), taken_place[here] - start] = -np.inf
+
+        gains = matches.max(axis=1) > best[active, 0]
+        gaining, matches = active[gains], matches[gains]
+        best[gaining] = np.partition(np.hstack([best[gaining], matches]), -k, axis=1)[:, -k:]
+        row, column = np.nonzero((matches >= best[gaining, :1]) & (matches > -np.inf))
+        found.append((gaining[row], start + column, matches[row, column]))
+
+    user, place, match = map(np.concatenate, zip(*found))
+    order = np.flatnonzero(match >= best[user, 0])
+    order = order[np.lexsort((place[order], -match[order], user[order]))]
+    order = order[np.arange(len(order)) - np.searchsorted(user[order], user[order]) < k]
+    return user[order], place[order], match[order], best[:, 0]
+
+
+def _promising_items(users: DataFrame, items: DataFrame, n_first: int, rank: int) -> DataFrame:
+    """Join each user to the items from `n_first` on whose nodes, from the root down, could all beat their `bar`."""
 
     def corner(extreme) -> Column:
         return F.array(*(extreme(F.col("factors")[i]) for i in range(rank)))
 
     in_box = " + ".join(f"greatest(tastes[{i}] * low[{i}], tastes[{i}] * high[{i}])" for i in range(rank))
-    could_beat = f"top_bias + least({in_box}, reach * longest) + 1e-12 > bar"
+    could_beat = _could_beat(f"least({in_box}, reach * longest)")
 
     span = 1
     while span * FAN_OUT < size_of(items).rows:
         span *= FAN_OUT
+    items = items.where(F.col("place") >= n_first)
     frontier = users.selectExpr("*", f"{_length('tastes')} as reach", "0L as parent")
     while span > 1:
         nodes = items.groupBy(F.expr(f"place div {span} as node")).agg(
@@ -86,10 +173,14 @@ def _promising_items(users: DataFrame, items: DataFrame, rank: int) -> DataFrame
             F.max("bias").alias("top_bias"),
         )
         visited = fanout_join(frontier, nodes.selectExpr("*", f"node div {FAN_OUT} as parent"), "parent")
-        frontier = visited.where(f"(node + 1) * {span} > n_first and {could_beat}")
+        frontier = visited.where(could_beat)
         frontier, span = frontier.selectExpr(*users.columns, "reach", "node as parent"), span // FAN_OUT
     return fanout_join(frontier, items.selectExpr("*", f"place div {FAN_OUT} as parent"), "parent")
 
 
+def _could_beat(product: str) -> str:
+    return f"top_bias + {product} + {_ROUNDING} * (abs(top_bias) + reach * longest) > bar"
+
+
 def _length(vector: str) -> str:
     return f"sqrt(aggregate({vector}, 0d, (total, x) -> total + x * x))"
