@@ -1,5 +1,7 @@
 """Latent tastes of users and traits of items: rating = mean + the two biases + tastes . traits."""
 
+from collections.abc import Callable
+from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.hashing import DEFAULT_SEED
 from starsift.models.biases import fit_biases
 from starsift.operators.arrays import to_lists, to_matrix
-from starsift.operators.joins import lookup_join, repeated_lookup
+from starsift.operators.joins import blocked_lookup, lookup_join
 from starsift.sources.sinks import write_result
 from starsift.workspace import materialize, size_of, small_table
 
@@ -87,7 +89,7 @@ def fit_interest(
 
 
 def least_squares_factors(
-    rows: DataFrame, key: str, rank: int, regularization: float, background: np.ndarray | float = 0.0
+    rows: DataFrame, key: str | list[str], rank: int, regularization: float, background: np.ndarray | float = 0.0
 ) -> DataFrame:
     """For each key, the `factors` that best predict its rows' `target` from the other side's `factors`.
 
@@ -104,7 +106,7 @@ def least_squares_factors(
 
     moments = F.expr(f"array({', '.join(f'sum(target * factors[{i}])' for i in range(rank))})")
     sums = rows.groupBy(key).agg(F.count("*").alias("n"), _products(rank).alias("products"), moments.alias("moments"))
-    return sums.select(key, solve("n", "products", "moments").alias("factors"))
+    return sums.withColumn("factors", solve("n", "products", "moments")).drop("n", "products", "moments")
 
 
 def _alternate(
@@ -117,14 +119,15 @@ def _alternate(
     if not size_of(rows).rows:
         return rows.select("item", start.alias("factors")), users
 
-    def solved(key: str, joined: DataFrame, other: DataFrame) -> DataFrame:
+    def solved(per_key: Callable[..., DataFrame], other: DataFrame) -> DataFrame:
         background = absence_weight and absence_weight * np.array(other.agg(_products(rank)).first()[0])
-        return materialize(least_squares_factors(joined, key, rank, regularization, background))
+        solve = partial(least_squares_factors, rank=rank, regularization=regularization, background=background)
+        return materialize(per_key(other, solve))
 
-    with repeated_lookup(rows, "item") as by_item, repeated_lookup(rows, "user_id") as by_user:
+    with blocked_lookup(rows, "user_id", "item") as per_item, blocked_lookup(rows, "item", "user_id") as per_user:
         for _ in range(iterations):
-            items = solved("item", by_user(users), users)
-            users = solved("user_id", by_item(items), items)
+            items = solved(per_item, users)
+            users = solved(per_user, items)
     return items, users
 
 

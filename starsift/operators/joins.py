@@ -18,6 +18,7 @@ from starsift.workspace import is_materialized, materialize, materialize_with, s
 
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 20_000_000
+MAX_BLOCK_ROWS = 2_000_000
 _MAX_TASKS = 50_000
 _SLICES_PER_TASK = 8
 
@@ -112,6 +113,46 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         cached.unpersist()
 
 
+@contextmanager
+def blocked_lookup(rows: DataFrame, key: str, group: str) -> Iterator[Callable[..., DataFrame]]:
+    """Like `repeated_lookup`, for a job that joins a vector on `key` and then takes wide sums per `group`.
+
+    The rows of a group are cached in one block, and an entry of the vector travels once to each block that
+    needs it. So neither rows nor sums are shuffled, except the sums of the few groups too hot for one block.
+
+    The yielded function takes the vector and `aggregate(joined rows, columns to group by)`, and returns
+    one aggregated row per group.
+    """
+    rows = materialize(rows)
+    # Every further block receives its own copies of the vector, so there are only as many as cores and memory ask for.
+    n_rows, cores = size_of(rows).rows, rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(2, cores if n_rows > MIN_TASK_ROWS else 0, math.ceil(n_rows / MAX_BLOCK_ROWS))
+    share = max(MIN_TASK_ROWS, n_rows / blocks) / _SLICES_PER_TASK
+    hot = materialize(rows.groupBy(group).count().where(F.col("count") > share).select(group))
+    ordinary, crowded = (_null_safe_join(rows, F.broadcast(hot), [group], how) for how in ("left_anti", "left_semi"))
+    placed = ordinary.withColumn("_block", F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int"))
+    cached = placed.repartitionById(blocks, "_block").sortWithinPartitions("_block", key).persist()
+    needs = cached.select("_block", key).distinct().repartition(blocks, key)
+    routes = needs.groupBy(key).agg(F.collect_list("_block").alias("_block")).sortWithinPartitions(key).persist()
+    crowded = crowded.repartition(blocks, key).sortWithinPartitions(key).persist()
+
+    def aggregated(vector: DataFrame, aggregate: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        vector = vector.repartition(blocks, key).hint("merge")
+        copies = routes.join(vector, key).withColumn("_block", F.explode("_block")).repartitionById(blocks, "_block")
+        result = aggregate(cached.join(copies.hint("merge"), ["_block", key]), ["_block", group]).drop("_block")
+        return result.union(aggregate(crowded.join(vector, key), [group])) if size_of(hot).rows else result
+
+    try:
+        # Spark relies on a cache's layout only once it is filled.
+        routes.count()
+        if size_of(hot).rows:
+            crowded.count()
+        yield aggregated
+    finally:
+        for table in (crowded, routes, cached):
+            table.unpersist()
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, through a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()
