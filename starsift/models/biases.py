@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup_join, repeated_lookup
+from starsift.operators.joins import blocked_lookup, lookup_join
 from starsift.workspace import materialize, renamed
 
 
@@ -34,16 +34,19 @@ def fit_biases(matrix: DataFrame, iterations: int = 10, shrinkage: float = 10.0)
     matrix = materialize(matrix)
     mean = matrix.agg(F.avg("rating")).first()[0] or 0.0
 
-    def refit(with_other_bias: DataFrame, key: str) -> DataFrame:
+    def refit(with_other_bias: DataFrame, keys: list[str]) -> DataFrame:
         residual = F.sum(F.col("rating") - mean - F.col("bias"))
-        return with_other_bias.groupBy(key).agg(
+        return with_other_bias.groupBy(keys).agg(
             F.count("*").alias("n"), (residual / (F.count("*") + shrinkage)).alias("bias")
         )
 
-    with repeated_lookup(matrix, "item") as by_item, repeated_lookup(matrix, "user_id") as by_user:
-        rated = matrix.withColumn("bias", F.lit(0.0))
+    with blocked_lookup(matrix, "user_id", "item") as per_item, blocked_lookup(matrix, "item", "user_id") as per_user:
+        users = None
         for _ in range(iterations):
-            items = refit(rated, "item")
-            users = materialize(refit(by_item(items.drop("n")), "user_id"))
-            rated = by_user(users.drop("n"))
-        return Biases(mean, materialize(items), users)
+            if users is None:
+                items = refit(matrix.withColumn("bias", F.lit(0.0)), ["item"])
+            else:
+                items = per_item(users.drop("n"), refit)
+            items = materialize(items)
+            users = materialize(per_user(items.drop("n"), refit))
+    return Biases(mean, items, users)

@@ -7,17 +7,22 @@ similarity (hashing-based kernel regression: Coleman and Shrivastava, 2020). A c
 larger sum, and nobody has to be left out of it.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED
 from starsift.models.biases import fit_biases
-from starsift.operators.joins import fanout_join, lookup_join
+from starsift.operators.joins import fanout_join, lookup_join, tasks_for
 from starsift.operators.prediction import exclude_observed
 from starsift.operators.ratings import PAIR
 from starsift.operators.relational import Keys, select_keys
 from starsift.session import parallelism
-from starsift.workspace import materialize
+from starsift.workspace import materialize, size_of
+
+# A bucket's votes on about this many targets travel to each of its members as one row.
+BALLOT_TARGETS = 64
 
 
 def peer_predictions(
@@ -46,10 +51,18 @@ def peer_predictions(
         .groupBy("bucket", "item")
         .agg((F.sum("surprise") / hashes).alias("surprise"), (F.count("*") / hashes).alias("evidence"))
     )
+    n_targets = observed.select("item").distinct().count()
+    sheet = F.pmod(F.xxhash64("item"), F.lit(max(1, math.ceil(n_targets / BALLOT_TARGETS)))).alias("sheet")
+    ballots = votes.groupBy("bucket", sheet).agg(F.expr("collect_list(struct(item, surprise, evidence)) as votes"))
+    members = signatures.select("user_id", F.explode("buckets").alias("bucket"))
     # Every user fans out into hashes x targets rows, which their size in bytes does not tell Spark.
-    members = signatures.repartition(parallelism(matrix.sparkSession), "user_id")
+    spark = matrix.sparkSession
+    tasks = max(parallelism(spark), tasks_for(spark, size_of(signatures).rows * hashes * n_targets))
     polled = (
-        fanout_join(members.select("user_id", F.explode("buckets").alias("bucket")), votes, "bucket")
+        fanout_join(members, ballots.drop("sheet"), "bucket")
+        .select("user_id", "votes")
+        .repartition(tasks, "user_id")
+        .select("user_id", F.inline("votes"))
         .groupBy(*PAIR)
         .agg(F.sum("surprise").alias("surprise"), F.sum("evidence").alias("evidence"))
     )
