@@ -20,7 +20,14 @@ from starsift.operators.ranking import top_k
 from starsift.operators.regression import false_discovery_rates, significance
 from starsift.operators.relational import Keys, key_table, require_fields
 from starsift.operators.text import VOCABULARY_SIZE, term_frequencies, tokenize, with_every_word, word_list
-from starsift.operators.word_sums import corpus_totals, frequent_words, most_frequent, word_correlations, word_sums
+from starsift.operators.word_sums import (
+    corpus_totals,
+    frequent_words,
+    most_frequent,
+    within_group_sums,
+    word_correlations,
+    word_sums,
+)
 from starsift.workspace import materialize
 
 LIST_LENGTH = 20
@@ -146,13 +153,9 @@ def within_group_associations(docs: DataFrame, outcome: str, key: str, n_words:
     vocab = materialize(frequent_words(sums, n_words))
     pooled = word_correlations(sums.where("_keyed"), vocab=vocab).select("word", denoise("r_xy").alias("beta_pooled"))
 
-    grouped = materialize(word_sums(docs.where(keyed), outcome, by=[key], only=word_list(vocab)))
-    centred = word_correlations(grouped, [key]).groupBy("word").agg(
-        F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy")
-    )
-    within = with_totals(centred, corpus_totals(grouped, [key]).agg(F.sum("syy").alias("syy"))).select(
-        "word", denoise(pearson("sxy", "sxx", "syy")).alias("beta_within")
-    )
+    n_cells = lookup_join(sums.where("_keyed"), vocab, ["word"], "left_semi").agg(F.sum("n")).first()[0] or 0
+    centred = within_group_sums(docs.where(keyed), outcome, key, word_list(vocab), n_cells)
+    within = centred.select("word", denoise(pearson("sxy", "sxx", "syy")).alias("beta_within"))
     return vocab.join(pooled, "word", "left").join(within, "word", "left")
 
 

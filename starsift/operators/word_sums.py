@@ -7,20 +7,25 @@ document has. One pass over the text and one shuffle of partial sums then give t
 corpus totals and all correlations, in a table that can be stored, merged or kept as stream state.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import pearson
-from starsift.operators.joins import lookup_join
+from starsift.operators.joins import lookup_join, tasks_for, with_totals
 from starsift.operators.moments import summarize
 from starsift.operators.text import term_frequencies
+from starsift.workspace import materialize, materialize_with
 
 # No token holds a bracket, so these names cannot clash with a word.
 OUTCOME = "[outcome]"
 CONTROL = "[control]"
 
+# The pairs of document and word that one task of `within_group_sums` should sum.
+TASK_CELLS = 2_000_000
+
 
 def word_sums(
     docs: DataFrame,
@@ -87,11 +92,10 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
     sums sxx, sxy and sxc, and the correlations r_xy, r_xc and r_cy, which are null for a constant variable.
     """
     words = sums.where(_is_word()) if vocab is None else lookup_join(sums, vocab, ["word"], "left_semi")
-    zeros = F.expr("total * total / n * ((n_docs - n) / n_docs)")
     centred = lookup_join(words, corpus_totals(sums, by), by).withColumns(
         {
-            "sxx": _scatter() + zeros,
-            "sxy": F.expr("sum_xy - total * mean_y"),
+            "sxx": _sxx(),
+            "sxy": _sxy(),
             "sxc": F.expr("sum_xc - total * mean_c"),
         }
     )
@@ -111,6 +115,40 @@ def word_correlations(sums: DataFrame, by: Sequence[str] = (), vocab: DataFrame
     )
 
 
+def within_group_sums(docs: DataFrame, outcome: str, key: str, words: Sequence[str], n_cells: int) -> DataFrame:
+    """The sums of `words`, centred on each group's own means and added over the groups: word, sxx, sxy, syy.
+
+    `n_cells` is the number of pairs of a document and one of its `words`. Sums per group and word are nearly
+    as many, so they are neither shuffled nor stored. Instead a group's documents meet in a task of bounded
+    size, which finishes them. Only groups too large for that are summed where their documents lie.
+    """
+    tasks = max(tasks_for(docs.sparkSession, n_cells), math.ceil(n_cells / TASK_CELLS))
+    docs = docs.select(key, outcome, "tokens")
+    sizes, seen = materialize_with(docs.groupBy(key).agg(F.count("*").alias("_size")), n_docs=F.sum("_size"))
+    large = materialize(sizes.where(F.col("_size") > (seen["n_docs"] or 0) / tasks).select(key))
+    gathered = lookup_join(docs, large, [key], "left_anti").repartition(tasks, key)
+
+    def of_group(value: str) -> Column:
+        return F.max(F.when(F.col("word") == OUTCOME, F.expr(value))).over(Window.partitionBy(key))
+
+    def centred(part: DataFrame) -> DataFrame:
+        sums = word_sums(part, outcome, by=[key], only=words)
+        sums = sums.withColumns({"n_docs": of_group("n"), "mean_y": of_group("total / n")})
+        return sums.select("word", _sxx().alias("sxx"), _sxy().alias("sxy"))
+
+    parts = centred(gathered).union(centred(lookup_join(docs, large, [key], "left_semi")))
+    totals = materialize(parts.groupBy("word").agg(F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy")))
+    return with_totals(totals.where(_is_word()), totals.where(F.col("word") == OUTCOME).agg(F.sum("sxx").alias("syy")))
+
+
+def _sxx() -> Column:
+    return _scatter() + F.expr("total * total / n * ((n_docs - n) / n_docs)")
+
+
+def _sxy() -> Column:
+    return F.expr("sum_xy - total * mean_y")
+
+
 def _is_word() -> Column:
     return ~F.col("word").isin(OUTCOME, CONTROL)
 
