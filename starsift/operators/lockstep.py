@@ -8,6 +8,9 @@ everyone coincides with thousands, so pairs are not sought item by item. Three e
   must leave room for the others, so nobody is sought on their most common ratings (the prefix filter).
 - A user in a crowd looks there for those who share their next coincidence too, if that means fewer
   candidates. A crowd on two or three popular items is thereby split by all of them at once.
+
+Most candidates still share little more than the rating on which they met. So two lists of hashes are compared
+for each, and only the pairs that could be linked are expanded into one row per rating.
 """
 
 from functools import reduce
@@ -25,6 +28,8 @@ MIN_ITEMS = 3
 WINDOW_SECONDS = 30 * 24 * 60 * 60
 # Splitting a crowd of at most this many users is not worth a step.
 SMALL_CROWD = 32
+# A user with more ratings gets no list of hashes, and all their candidates are checked rating by rating.
+MAX_LISTED = 2000
 
 
 def lockstep_groups(ratings: DataFrame, min_items: int = MIN_ITEMS, window: int = WINDOW_SECONDS) -> DataFrame:
@@ -43,7 +48,8 @@ def lockstep_groups(ratings: DataFrame, min_items: int = MIN_ITEMS, window: int
     searched = materialize(lookup_join(shared, leaders, ["user_id"]))
 
     among_twins = leaders.where("copies > 1").selectExpr("user_id", "user_id as other")
-    coincidences = _coincidences(_candidates(searched, min_items, window).union(among_twins), searched, window)
+    plausible = _plausible(_candidates(searched, min_items, window), searched, min_items, window)
+    coincidences = _coincidences(plausible.union(among_twins), searched, window)
     linking = _with_size(materialize(coincidences), ["user_id", "other"], "n").where(F.col("n") >= min_items)
     each_way = "stack(2, user_id, other, other_copies, other, user_id, copies) as (leader, other, copies)"
     linking = materialize(linking.selectExpr("item", each_way))
@@ -109,6 +115,25 @@ def _meetings(seekers: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.where("a != b").selectExpr("least(a, b).user_id as user_id", "greatest(a, b).user_id as other")
 
 
+def _plausible(pairs: DataFrame, ratings: DataFrame, min_items: int, window: int) -> DataFrame:
+    """Drop the pairs that cannot coincide on `min_items` items. A clash of hashes can only keep a pair.
+
+    Each rating of the first user is marked with its stretch of two windows, and each of the other's with the
+    two stretches in which a close time can lie.
+    """
+    period = f"(time div {max(window, 1)})"
+
+    def marks(*shifts: int) -> DataFrame:
+        hashes = ", ".join(f"hash(item, rating, shiftright(try_add({period}, {shift}), 1))" for shift in shifts)
+        listed = ratings.where(F.col("n") <= MAX_LISTED).groupBy("user_id")
+        return listed.agg(F.expr(f"flatten(collect_list(array({hashes}))) as marks"))
+
+    both = lookup_join(pairs, marks(0), ["user_id"], "left")
+    both = lookup_join(both, marks(-1, 1).toDF("other", "other_marks"), ["other"], "left")
+    at_most = F.array_size("marks") - F.array_size(F.array_except("marks", "other_marks"))
+    return both.where(F.coalesce(at_most, F.lit(min_items)) >= min_items).select("user_id", "other")
+
+
 def _coincidences(pairs: DataFrame, ratings: DataFrame, window: int) -> DataFrame:
     """The items on which each pair coincides. The first user's ratings are looked up among the other's."""
     own_columns = ("time", "copies", "n", "commonness")

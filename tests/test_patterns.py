@@ -102,3 +102,27 @@ def test_popular_items_and_a_farm_of_bots_make_few_candidates(spark, monkeypatch
     assert_rows(groups.where("user_id < 0").drop("user_id").distinct(), [(-5000, 5000, 4999, 3)])
     # On any one of the three items, over five million pairs of the crowd coincide.
     assert sum(met) < 10 * 30_000
+
+
+def test_candidates_with_one_coincidence_are_not_expanded_into_ratings(spark, monkeypatch):
+    expanded, expand = [], lockstep._coincidences
+
+    def counting(pairs, *arguments):
+        expanded.append(pairs.count())
+        return expand(pairs, *arguments)
+
+    monkeypatch.setattr(lockstep, "_coincidences", counting)
+    pairs = [*combinations(range(30), 2), (0, 1), (0, 1)]
+    ratings = [(item, f"u{user}", 5.0, 0) for item, pair in enumerate(pairs) for user in pair]
+    assert_rows(lockstep_groups(small_table(spark, ratings, RATINGS)), [("u0", "u0", 2, 1, 3), ("u1", "u0", 2, 1, 3)])
+    assert expanded == [1]
+
+
+def test_close_times_and_users_too_busy_for_a_list_stay_plausible(spark, monkeypatch):
+    monkeypatch.setattr(lockstep, "MAX_LISTED", 3)
+    times = range(-25, 25)
+    ratings = [(item, str(time), 5.0, time, 3) for time in times for item in range(3)]
+    ratings += [(item, "busy", 5.0, 0, 4) for item in range(4)]
+    close = [(str(a), str(b)) for a in times for b in times if abs(a - b) <= 10] + [("busy", "0"), ("0", "busy")]
+    pairs = small_table(spark, [*close, ("-25", "24")], "user_id string, other string")
+    assert_rows(lockstep._plausible(pairs, small_table(spark, ratings, f"{RATINGS}, n long"), 3, 10), close)
