@@ -3,6 +3,8 @@
 The pairs let the model learn negations.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
@@ -18,6 +20,9 @@ from starsift.workspace import materialize, size_of, small_table
 FAVORABLE = 4
 UNFAVORABLE = 2
 
+# The tokens whose features one task should hold and read in each step of the fit.
+TASK_TOKENS = 3_000_000
+
 
 def fit_polarity(
     docs: DataFrame, rating: str, n_terms: int = 5000, n_buckets: int = 4096, prior_variance: float = 0.25
@@ -30,7 +35,7 @@ def fit_polarity(
     examples = docs.where(is_finite(rating)).select("tokens", label.alias("label")).where("label is not null")
     # One blank example of each class keeps the fit defined when a class is missing.
     prior = small_table(docs.sparkSession, [([""], 0.0), ([""], 1.0)], "tokens array<string>, label double")
-    training = materialize(_with_terms(examples.union(prior.coalesce(1))))
+    training = materialize(_with_terms(_in_bounded_tasks(examples).union(prior.coalesce(1))))
     penalty = 1 / (prior_variance * size_of(training).rows)
     stages = [
         CountVectorizer(inputCol="terms", outputCol="own", vocabSize=n_terms, binary=True),
@@ -47,5 +52,18 @@ def favorable_probability(docs: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(*docs.drop("tokens").columns, vector_to_array("probability")[1].alias("p_favorable"))
 
 
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """Deal the examples out anew if a task has over `TASK_TOKENS`.
+
+    Spark sizes a scan's tasks by compressed text, and the features of that text are many times larger.
+    """
+    per_task = examples.groupBy(F.spark_partition_id()).agg(F.sum(F.array_size("tokens")).alias("n"))
+    total, largest = per_task.agg(F.sum("n"), F.max("n")).first()
+    if (largest or 0) <= TASK_TOKENS:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(cores * math.ceil(total / TASK_TOKENS / cores))
+
+
 def _with_terms(docs: DataFrame) -> DataFrame:
     return docs.withColumn("terms", F.concat("tokens", phrases("tokens"))).drop("tokens")
