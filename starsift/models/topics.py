@@ -3,6 +3,7 @@
 The fit is batch variational Bayes (Blei, Ng and Jordan, 2003): every pass reads every document.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ TOPIC_SCHEMA = "topic int, top_words string, mean_share double, n long, beta dou
 
 _TOP_WORDS = 10
 _STEPS_PER_DOCUMENT = 10
+# Few enough terms for their affinities to stay in the processor's cache through all steps.
+_BLOCK_TERMS = 16_384
 
 
 def topic_effects(
@@ -103,15 +106,34 @@ def _with_terms(docs: DataFrame, words: list[str], ignored: list[str], n_buckets
 
 def _infer(bags: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each document's topic shares, and the counts by topic and term that these documents are expected to have."""
-    terms, sizes, prior = bags.flatten().to_numpy(), bags.value_lengths().to_numpy(), 1 / len(weights)
-    filled = np.flatnonzero(sizes)
-    affinity = (_exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True))).take(terms, axis=1)
-    mixtures = np.ones((len(weights), len(sizes)))
-    for _ in range(_STEPS_PER_DOCUMENT):
-        claims = affinity * np.repeat(_exp_digamma(mixtures), sizes, axis=1)
-        claims /= claims.sum(axis=0) + 1e-300
-        mixtures[:, filled] = prior + np.add.reduceat(claims, (np.cumsum(sizes) - sizes)[filled], axis=1)
-    return (mixtures / mixtures.sum(axis=0)).T, np.array([np.bincount(terms, own, weights.shape[1]) for own in claims])
+    terms, sizes = bags.flatten().to_numpy(), bags.value_lengths().to_numpy()
+    n_topics, n_terms = weights.shape
+    # One more term, which no topic claims, pads the documents of a block to the same length.
+    affinity = np.pad(_exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True)), [(0, 0), (0, 1)])
+    mixtures, counts = np.ones((n_topics, len(sizes))), np.zeros_like(affinity)
+    for docs, block in _blocks(terms, sizes, n_terms):
+        of_block, mixture = affinity.take(block, axis=1), np.ones((n_topics, 1))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            leaning = _exp_digamma(mixture)
+            scale = 1 / (np.einsum("twd,td->wd", of_block, leaning) + 1e-300)
+            mixture = 1 / n_topics + leaning * np.einsum("twd,wd->td", of_block, scale)
+        mixtures[:, docs] = mixture
+        for total, own in zip(counts, leaning):
+            total += np.bincount(block.ravel(), (scale * own).ravel(), n_terms + 1)
+    return (mixtures / mixtures.sum(axis=0)).T, counts[:, :-1] * affinity[:, :-1]
+
+
+def _blocks(terms: np.ndarray, sizes: np.ndarray, padding: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The non-empty documents, some of similar length at a time: their numbers, and their terms as columns."""
+    starts, filled = np.cumsum(sizes) - sizes, np.flatnonzero(sizes)
+    bands = np.ceil(2 * np.log2(sizes[filled]))
+    for band in np.unique(bands):
+        alike = filled[bands == band]
+        places = np.arange(sizes[alike].max())[:, None]
+        width = max(1, _BLOCK_TERMS // len(places))
+        for docs in np.array_split(alike, math.ceil(len(alike) / width)):
+            block = terms.take(starts[docs] + places, mode="clip").astype(np.intp)
+            yield docs, np.where(places < sizes[docs], block, padding)
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
